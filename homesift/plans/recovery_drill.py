@@ -1,0 +1,58 @@
+"""A drill that proves on real storage that a run which dies halfway does no harm."""
+
+from contextlib import suppress
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from homesift.functions.sql import exprs, quote
+from homesift.operators.ledger import seen_urls
+from homesift.plans.ingest import DEFAULT_RULES, SiteRules, ingest
+from homesift.sources.listing_store import LEDGER, LISTINGS, REJECTS, RUNS, whole_ledger
+from homesift.sources.store import Store
+
+_COUNTS = ("n_listings", "n_seen_urls", "n_attempts", "n_rejects", "n_inserted")
+
+
+class _Stopped(Exception):
+    """The drill's stand-in for a crash."""
+
+
+def recovery_drill(
+    snapshots: DataFrame, store_path: str, run_id: int, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Stop a run between its listings and its ledger entries, restart it, and start it once more.
+
+    Returns what a reader of the store counts in each ``phase``.
+    """
+
+    def stop_after_listings(table: str) -> None:
+        if table == LISTINGS.name:
+            raise _Stopped
+
+    def look(phase: str) -> DataFrame:
+        return _counts(Store(snapshots.sparkSession, store_path), run_id, phase)
+
+    phases = [look("before")]
+    with suppress(_Stopped):
+        ingest(snapshots, store_path, run_id, rules, stop_after_listings)
+    phases.append(look("stopped"))
+    for phase in ("resumed", "repeated"):
+        ingest(snapshots, store_path, run_id, rules)
+        phases.append(look(phase))
+    return reduce(DataFrame.unionByName, phases)
+
+
+def _counts(store: Store, run_id: int, phase: str) -> DataFrame:
+    """Stored files never change, so this counts the store as it is now, whenever it is run."""
+    of_run = f"run_id = {run_id}"
+    amounts = [
+        store.read(LISTINGS).selectExpr("1L AS amount"),
+        seen_urls(whole_ledger(store)).selectExpr("1L AS amount"),
+        store.read(LEDGER).where(of_run).selectExpr("1L AS amount"),
+        store.read(REJECTS).where(of_run).selectExpr("1L AS amount"),
+        store.read(RUNS).where(of_run).selectExpr("sum(inserted) AS amount"),
+    ]
+    named = [rows.selectExpr(f"'{name}' AS name", "amount") for name, rows in zip(_COUNTS, amounts)]
+    totals = [f"coalesce(sum(amount) FILTER (WHERE name = '{n}'), 0) AS {n}" for n in _COUNTS]
+    return reduce(DataFrame.union, named).agg(*exprs(f"{quote(phase)} AS phase", *totals))

@@ -1,0 +1,61 @@
+"""Where a site keeps things: its URLs and the elements that hold each part of an ad."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+
+@dataclass(frozen=True)
+class Selector:
+    """Elements with one of the space-separated ``tags`` whose class meets every given condition.
+
+    ``any_class`` lists classes of which the element must have at least one, ``exact_classes`` all
+    of its classes in order, and ``class_contains`` is a text that its class attribute must hold.
+    """
+
+    tags: str
+    any_class: str = ""
+    exact_classes: str = ""
+    class_contains: str = ""
+
+
+@dataclass(frozen=True)
+class SiteProfile:
+    """The layout of one site. The defaults describe the Greek site of ads for homes."""
+
+    base_url: str = "https://ads.example"
+    index_path: str = "/category/katoikies"
+    # A printf pattern that takes the region and the page number.
+    index_query: str = "pref=%d&page=%d&ads-per-page=100"
+    page_parameter: str = "page"
+
+    card: Selector = Selector("article", class_contains="classi-list-item")
+    # The part of a card that holds its link; None to search the whole card.
+    card_body: Selector | None = Selector("div", any_class="classi-list-item-body")
+    card_link: Selector = Selector("a", any_class="image-content")
+
+    table_cell: Selector = Selector("td", any_class="title value")
+    attribute_list: Selector = Selector("dl", any_class="attribute")
+    list_cell: Selector = Selector("dt dd")
+
+    heading: Selector = Selector("h1")
+    text_block: Selector = Selector("div", exact_classes="classi-text mrg-top-md")
+    paragraph: Selector = Selector("p")
+    # Counted from 0; the first paragraph of the block is its caption.
+    description_paragraph: int = 1
+    map_button: Selector = Selector("a", exact_classes="btn btn-secondary")
+    map_path: str = "/maps/place/"
+
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> "SiteProfile":
+        """Build a profile from plain data, such as parsed JSON. Nested mappings are selectors."""
+        return replace(
+            cls(),
+            **{
+                name: Selector(**value) if isinstance(value, Mapping) else value
+                for name, value in settings.items()
+            },
+        )
+
+
+DEFAULT_SITE = SiteProfile()
