@@ -116,7 +116,7 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger entries of one run: every attempted URL with its outcome."""
     tables = InputTables(spark, data_dir)
-    store = new_store(spark, tables)
+    store = start_store(spark, new_work_folder(spark, "store"), ledger=tables.path("url_ledger"))
     run_id = ingest.next_run_id(store)
     rules = ingest.SiteRules(labels=tables.labels())
     work = ingest.work_list(store, tables.snapshots_to_parse(), run_id, rules.site)

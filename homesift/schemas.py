@@ -101,6 +101,19 @@ FIELD_LABELS = {"label": "string", "field": "string", "precedence": "int"}
 VOCABULARY = {"term": "string", "field": "string", "step_no": "int", "replacement": "string"}
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 
+INPUT_TABLES = {
+    "page_snapshots": PAGE_SNAPSHOTS,
+    "crawl_plan": CRAWL_PLAN,
+    "url_ledger": URL_LEDGER,
+    "raw_listings": RAW_LISTINGS,
+    "listings": LISTINGS,
+    "legacy_files": LEGACY_FILES,
+    "log_lines": LOG_LINES,
+    "field_labels": FIELD_LABELS,
+    "vocabulary": VOCABULARY,
+    "pages": PAGES,
+}
+
 
 def ddl(schema: Schema) -> str:
     """Render a schema in the form that ``DataFrameReader.schema`` takes."""

@@ -58,7 +58,7 @@ class InputTables:
 
     def page_snapshots(self) -> DataFrame:
         """One row per stored fetch of an index page or an ad page."""
-        return self._read("page_snapshots", schemas.PAGE_SNAPSHOTS)
+        return self._read("page_snapshots")
 
     def snapshots_to_parse(self) -> DataFrame:
         """``page_snapshots`` for jobs that spend their time in the bodies."""
@@ -66,35 +66,35 @@ class InputTables:
 
     def crawl_plan(self) -> DataFrame:
         """One row per scheduled crawl of a region."""
-        return self._read("crawl_plan", schemas.CRAWL_PLAN)
+        return self._read("crawl_plan")
 
     def url_ledger(self) -> DataFrame:
         """One row per line of the list of attempted URLs."""
-        return self._read("url_ledger", schemas.URL_LEDGER)
+        return self._read("url_ledger")
 
     def raw_listings(self) -> DataFrame:
         """A feed of ad records that are not cleaned yet."""
-        return self._read("raw_listings", schemas.RAW_LISTINGS)
+        return self._read("raw_listings")
 
     def listings(self) -> DataFrame:
         """The typed ads that earlier runs stored."""
-        return self._read("listings", schemas.LISTINGS)
+        return self._read("listings")
 
     def legacy_files(self) -> DataFrame:
         """One row per CSV file of an old installation."""
-        return on_all_cores(self._read("legacy_files", schemas.LEGACY_FILES), ["file_id"])
+        return on_all_cores(self._read("legacy_files"), ["file_id"])
 
     def log_lines(self) -> DataFrame:
         """One row per line of those installations' logs."""
-        return self._read("log_lines", schemas.LOG_LINES)
+        return self._read("log_lines")
 
     def pages(self) -> DataFrame:
         """Pages of other sites."""
-        return on_all_cores(self._read("pages", schemas.PAGES), ["page_id"])
+        return on_all_cores(self._read("pages"), ["page_id"])
 
     def labels(self) -> Labels:
         """The site's labels, from the table ``field_labels``."""
-        rows = self._wording("field_labels", schemas.FIELD_LABELS)
+        rows = self._wording("field_labels")
         labels: dict[str, list[str]] = {}
         for row in sorted(rows, key=lambda row: (row.precedence, row.label)):
             labels.setdefault(row.field, []).append(row.label)
@@ -102,17 +102,17 @@ class InputTables:
 
     def vocabulary(self) -> Vocabulary:
         """The site's terms, from the table ``vocabulary``."""
-        rows = self._wording("vocabulary", schemas.VOCABULARY)
+        rows = self._wording("vocabulary")
         vocabulary: dict[str, dict[str, str]] = {}
         for row in sorted(rows, key=lambda row: (row.step_no, row.term)):
             vocabulary.setdefault(row.field, {})[row.term] = row.replacement
         return vocabulary
 
-    def _read(self, name: str, schema: Schema) -> DataFrame:
-        return read_table(self._spark, schema, self.path(name))
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, schemas.INPUT_TABLES[name], self.path(name))
 
-    def _wording(self, name: str, schema: Schema) -> list[Row]:
-        rows = self._read(name, schema).take(_MAX_WORDING_ROWS + 1)
+    def _wording(self, name: str) -> list[Row]:
+        rows = self._read(name).take(_MAX_WORDING_ROWS + 1)
         if len(rows) > _MAX_WORDING_ROWS:
             raise ValueError(f"The table {name} has more than {_MAX_WORDING_ROWS} rows.")
         return rows
