@@ -81,7 +81,7 @@ def inventory_churn(
 def ad_lifetimes(
     snapshots: DataFrame, crawl_plan: DataFrame, site: SiteProfile = DEFAULT_SITE
 ) -> DataFrame:
-    """When each region first and last listed each URL, and when a complete crawl first missed it."""
+    """When each region first and last listed each URL, and when a complete crawl missed it."""
     covered = coverage(snapshots, site)
     crawls = _planned_crawls(covered, crawl_plan)
     times = crawls.groupBy("pref", "planned_at").agg(

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from homesift.functions.sql import quote, with_columns, with_costly_columns
-from homesift.functions.text import extract
+from homesift.functions.text import matched
 
 _YEAR = r"\s+(?:(?:το|του)\s+)?((?:18|19|20)[0-9]{2})(?![0-9])"
 _COUNT = r"(?<![0-9.,])([0-9]{1,2})"
@@ -29,12 +29,12 @@ class _Rule(NamedTuple):
 
 
 def _year_after(words: str) -> Callable[[str], str]:
-    return lambda text: f"try_cast({extract(text, f'(?iu)(?:{words}){_YEAR}')} AS date)"
+    return lambda text: f"try_cast({matched(text, f'(?iu)(?:{words}){_YEAR}')} AS date)"
 
 
 def _count_before(words: str, data_type: str = "int") -> Callable[[str], str]:
     pattern = rf"(?iu){_COUNT}\s*(?:{words})"
-    return lambda text: f"{data_type}(try_cast({extract(text, pattern)} AS int))"
+    return lambda text: f"{data_type}(try_cast({matched(text, pattern)} AS int))"
 
 
 def _named_type(text: str) -> str:

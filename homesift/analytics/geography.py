@@ -36,10 +36,12 @@ def nearest_comparables(listings: DataFrame, n: int = 5, radius_m: float = 1000)
     )
 
 
-def same_home_pairs(listings: DataFrame, radius_m: float = 50, max_area_gap: float = 1) -> DataFrame:
+def same_home_pairs(
+    listings: DataFrame, radius_m: float = 50, max_area_gap: float = 1
+) -> DataFrame:
     """The pairs of distinct ads that agree in kind and floor, and nearly in area and position.
 
-    Areas are banded as positions are, so the ads that meet are at most a few times those that match.
+    Areas are banded as positions are, so the work is in proportion to the pairs that match.
     """
     ads = located(first_per_ad(listings)).where(is_positive("area"))
     # As a struct the columns compare with null equal to null.
@@ -87,7 +89,9 @@ def price_grid(listings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     )
 
 
-def supply_hotspots(listings: DataFrame, cells_per_degree: int = 200, min_ads: int = 3) -> DataFrame:
+def supply_hotspots(
+    listings: DataFrame, cells_per_degree: int = 200, min_ads: int = 3
+) -> DataFrame:
     """The dense grid cells, grouped into areas of cells that touch at an edge or a corner."""
     cells = (
         located(first_per_ad(listings))

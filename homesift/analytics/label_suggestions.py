@@ -32,11 +32,12 @@ def suggest_fields(attributes: DataFrame) -> DataFrame:
         .groupBy("label", "field")
         .agg(*exprs("least(sum(sqrt(label_share * field_share)), 1) AS value_similarity"))
     )
-    beside = unknown.selectExpr("label", "explode(filled) AS field").groupBy("label", "field").count()
+    neighbours = unknown.selectExpr("label", "explode(filled) AS field")
+    beside = neighbours.groupBy("label", "field").agg(*exprs("count(*) AS n_beside"))
     labels = unknown.groupBy("label").agg(*exprs("count(*) AS n_pages"))
     candidates = labels.join(similar, "label", "left").join(beside, ["label", "field"], "left")
     candidates = with_columns(
-        with_columns(candidates, vacancy="if(field IS NULL, NULL, 1 - nvl(count, 0) / n_pages)"),
+        with_columns(candidates, vacancy="if(field IS NULL, NULL, 1 - nvl(n_beside, 0) / n_pages)"),
         score="coalesce(value_similarity * vacancy, 0)",
     )
     return first_per_key(candidates, ["label"], ["score DESC", "field"]).selectExpr(

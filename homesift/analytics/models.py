@@ -24,9 +24,10 @@ RECENT_DAYS = 90
 
 _MAX_TOKENS = 2_000
 # A location's level is trusted as if this many more of its ads had had the overall level.
-_PRIOR_ADS = 1.0
+_PRIOR_ADS = 1
 # Mistyped prices are off by orders of magnitude; this limits their pull on least squares.
 _MAX_LOG_RESIDUAL = 0.7
+_MAX_LOG_DOUBLE = 700
 
 _PRICE_ATTRIBUTES = {
     "size": "floor(ln(area) * 4)",
@@ -61,27 +62,21 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
             f"{_tokens(_PRICE_ATTRIBUTES)} AS tokens",
         )
     )
-    older = ads.where("NOT is_recent")
-    columns = ("listing_id", "transaction", "price")
-    overall = grouped_medians(older, ["transaction"], {"level": "level"}).collect()
-    if not overall:
-        return ads.selectExpr(*columns, "double(NULL) AS predicted_price")
-
-    keys = ["transaction", "place"]
-    places = grouped_medians(older, keys, {"place_level": "level"}, ["count(*) AS n_ads"])
-    prior = f"try_element_at({constant(dict(map(tuple, overall)), 'map<string,double>')}, transaction)"
-    base = f"coalesce((n_ads * place_level + {_PRIOR_ADS} * {prior}) / (n_ads + {_PRIOR_ADS}), {prior})"
+    ads = _with_base_level(ads)
     quarter = f"'quarter=' || greatest(age_days DIV {RECENT_DAYS}, 1)"
     ads = with_columns(
-        look_up(ads, places, keys, "left"),
-        base=base,
-        label=_limited(f"level - {base}"),
+        ads,
+        label=_limited("level - base"),
         tokens=f"transform(tokens || array({quarter}), token -> transaction || ':' || token)",
     )
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    scored = _learn(regression, ads.where("NOT is_recent"), ads.where("is_recent"))
-    log_price = f"greatest(least(ln(area) + base + {_limited('prediction')}, 700), -700)"
-    return scored.selectExpr(*columns, f"if(base IS NULL, NULL, exp({log_price})) AS predicted_price")
+    older, recent = ads.where("NOT is_recent"), ads.where("is_recent")
+    if older.isEmpty():
+        scored = with_columns(recent, prediction="0D")
+    else:
+        scored = _learn(LinearRegression(solver="normal", regParam=0.01), older, recent)
+    log_price = _limited(f"ln(area) + base + {_limited('prediction')}", _MAX_LOG_DOUBLE)
+    predicted = f"if(base IS NULL, NULL, exp({log_price})) AS predicted_price"
+    return scored.selectExpr("listing_id", "transaction", "price", predicted)
 
 
 def predict_types(listings: DataFrame, known_types: Iterable[str]) -> DataFrame:
@@ -117,21 +112,20 @@ def market_segments(listings: DataFrame, n_segments: int = 6) -> DataFrame:
     """The homes for sale, clustered by k-means on their standardised log size and unit price."""
     ads = priced_ads(listings).where("transaction = 'Sale'")
     ads = saved(ads.selectExpr("listing_id", "ln(area) AS size", "ln(unit_price) AS price"))
-    scores = ("size", "price")
-    moments = ads.selectExpr(
-        *(f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in scores)
-    ).first()
+    moments = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), NULL)".format
+    size, price = ads.selectExpr(moments("size"), moments("price")).first()
     scored = ads.selectExpr(
         "listing_id",
-        *(
-            f"coalesce(({x} - {known[0]}D) / {known[1]}D, 0) AS {x}_score" if known else f"0D AS {x}_score"
-            for x, known in zip(scores, moments)
-        ),
+        f"{_standardised('size', size)} AS size_score",
+        f"{_standardised('price', price)} AS price_score",
     )
-    if not any(moments):
+    if not (size or price):
         return with_columns(scored, segment="0")
     points = with_columns(scored, features="array(size_score, price_score)")
-    k_means = KMeans(k=n_segments, predictionCol="segment", seed=1, maxIter=100, tol=0.01)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=n_segments, predictionCol="segment", solver="row", seed=1, maxIter=100, tol=0.01
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 
@@ -152,11 +146,27 @@ def _with_age(ads: DataFrame) -> DataFrame:
     )
 
 
-def _limited(residual: str) -> str:
-    return f"greatest(least({residual}, {_MAX_LOG_RESIDUAL}D), -{_MAX_LOG_RESIDUAL}D)"
+def _with_base_level(ads: DataFrame) -> DataFrame:
+    """Add ``base``: the older ads' median level in the place, drawn toward the overall one."""
+    older = ads.where("NOT is_recent")
+    market = ["transaction", "place"]
+    overall = grouped_medians(older, ["transaction"], {"overall": "level"})
+    local = grouped_medians(older, market, {"local": "level"}, ["count(*) AS n_ads"])
+    blended = f"(n_ads * local + {_PRIOR_ADS} * overall) / (n_ads + {_PRIOR_ADS})"
+    ads = look_up(look_up(ads, overall, ["transaction"], "left"), local, market, "left")
+    return with_columns(ads, base=f"coalesce({blended}, overall)")
+
+
+def _standardised(value: str, moments: list[float] | None) -> str:
+    """The distance from the mean in standard deviations; 0 if the values don't vary."""
+    return "coalesce(({} - {}D) / {}D, 0)".format(value, *moments) if moments else "0D"
+
+
+def _limited(value: str, limit: float = _MAX_LOG_RESIDUAL) -> str:
+    return f"greatest(least({value}, {limit}D), -{limit}D)"
 
 
 def _learn(learner: Estimator, training: DataFrame, others: DataFrame) -> DataFrame:
-    """Fit ``label`` on the commonest ``tokens`` of ``training``; add ``prediction`` to ``others``."""
+    """Fit ``label`` on the ``tokens`` of ``training``, and add a ``prediction`` to ``others``."""
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_TOKENS)
     return Pipeline(stages=[encoder, learner]).fit(training).transform(others)

@@ -52,12 +52,9 @@ def untranslated_values(records: DataFrame, vocabulary: Vocabulary = GREEK_VOCAB
     )
     values = saved(with_columns(counts, translated_value=f"CASE field {by_field} END"))
     per_field = values.groupBy("field").agg(*exprs("sum(count) AS n_stated"))
-    return (
-        values.where(has_greek("translated_value"))
-        .join(F.broadcast(per_field), "field")
-        .selectExpr(
-            "field", "raw_value", "translated_value", "count AS n_records", "count / n_stated AS share"
-        )
+    greek = values.where(has_greek("translated_value")).join(F.broadcast(per_field), "field")
+    return greek.selectExpr(
+        "field", "raw_value", "translated_value", "count AS n_records", "count / n_stated AS share"
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from itertools import product
 
 from homesift.functions.sql import constant, quote
-from homesift.functions.text import extract
+from homesift.functions.text import matched
 from homesift.wording import TODAY_MARKER
 
 _ENGLISH_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -19,27 +19,27 @@ _ISO_DATE = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?: 00:00:00)?\z"
 def posting_date(text: str, today: str, months: Mapping[str, str]) -> str:
     """A date such as ``Δευτέρα, 4 Ιαν 2021``. The word for today gives the date ``today``."""
     words = f"replace({text}, ',')"
-    day, month, year = (extract(words, _WORDED_DATE, group) for group in (1, 2, 3))
+    day, month, year = (matched(words, _WORDED_DATE, group) for group in (1, 2, 3))
     stated = _date(year, f"try_element_at({_month_numbers(months)}, {month})", day)
     return f"if(contains({text}, {quote(TODAY_MARKER)}), {today}, {stated})"
 
 
 def availability_date(text: str, months: Mapping[str, str]) -> str:
     """``5/Ιαν/2021``, ``Mar/2021`` or ``2021``. A missing day or month is the first."""
-    day, month, year = (extract(text, _SLASHED_DATE, group) for group in (1, 2, 3))
+    day, month, year = (matched(text, _SLASHED_DATE, group) for group in (1, 2, 3))
     numbers = _month_numbers({**months, "": _ENGLISH_MONTHS[0]})
     return _date(year, f"try_element_at({numbers}, {month})", f"if({day} = '', '1', {day})")
 
 
 def year_start(text: str) -> str:
     """The first day of the one four-digit year in a text such as ``περίπου 1995``."""
-    year = extract(f"regexp_replace({text}, '[^0-9.-]', '')", rf"^{_YEAR}\z")
+    year = matched(f"regexp_replace({text}, '[^0-9.-]', '')", rf"^{_YEAR}\z")
     return f"try_cast({year} AS date)"
 
 
 def iso_date(text: str) -> str:
     """``2021-01-04``, alone or with the time of midnight."""
-    return f"try_cast({extract(text, _ISO_DATE)} AS date)"
+    return f"try_cast({matched(text, _ISO_DATE)} AS date)"
 
 
 def month_start(moment: str) -> str:

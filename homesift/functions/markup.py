@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from homesift.functions.entities import REFERENCE, decode_attribute, decode_reference
 from homesift.functions.sql import let, quote
-from homesift.functions.text import extract, extract_all
+from homesift.functions.text import extract, extract_all, matched
 from homesift.profile import Selector
 
 # Elements that have no content and no end tag.
@@ -42,7 +42,9 @@ _LONE_BRACKET = r"(?![a-zA-Z/!?])"
 
 def elements(html: str, selector: Selector) -> str:
     """The content of every element that ``selector`` matches, in document order."""
-    found = extract_all("page", rf"\G{_element_pattern(selector)}", 2)
+    # Matches can't overlap, so an element that may hold another selected one is left to the stack.
+    pattern = _element_pattern(selector, guard=f"(?!{_named(selector.tags)})")
+    found = extract_all("page", rf"\G{pattern}", 2)
     contents = f"""if(array_contains(found, ''),
                       {_elements_by_stack("page", selector)},
                       transform(found, content -> substr(content, 2)))"""
@@ -61,13 +63,9 @@ def first_element(html: str, selector: Selector) -> str:
 
 def first_attribute(html: str, selector: Selector, name: str) -> str:
     """The attribute ``name`` of the first element that ``selector`` matches, or null."""
-    pattern = (
-        rf"^{_up_to(selector)}{_TAG_NAME}(?={_ATTRIBUTES}/?>){_attributes_before(name)}"
-        rf"((?i:{name})(?:\s*={_VALUE})?)"
-    )
-    assignment = r"""^[^=]+(?:=\s*(?:"([^"]*)"|'([^']*)')?)?"""
-    value = f"if(written = '', NULL, regexp_replace(written, {quote(assignment)}, '$1$2'))"
-    return decode_attribute(let("written", extract(html, pattern), value))
+    tag = f"^{_up_to(selector)}{_TAG_NAME}(?={_ATTRIBUTES}/?>)"
+    value = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
+    return decode_attribute(matched(html, f"{tag}{_attributes_before(name)}(?i:{name}){value}"))
 
 
 def text_of(html: str) -> str:
@@ -88,6 +86,12 @@ def _one_of(words: str) -> str:
     return "|".join(map(re.escape, words.split()))
 
 
+def _letters(tags: list[str], place: int) -> str:
+    """The letters that the tags have at one place, in both cases."""
+    letters = "".join(sorted({tag[place].lower() for tag in tags}))
+    return letters + letters.upper()
+
+
 def _named(tags: str) -> str:
     return f"(?i:{_one_of(tags)}){_NAME_ENDS}"
 
@@ -136,36 +140,37 @@ def _selected_name(selector: Selector) -> str:
 def _up_to(selector: Selector) -> str:
     """Everything up to and including the bracket of the next start tag that is selected."""
     # Most tags are passed on their first letter, without trying the longer alternatives.
-    initials = "".join(tag[0] for tag in f"{selector.tags} {_VERBATIM_TAGS}".split())
-    unrelated = f"{_END_TAG}|(?![{initials.lower()}{initials.upper()}]){_START_TAG}"
+    initials = _letters(f"{selector.tags} {_VERBATIM_TAGS}".split(), 0)
+    unrelated = f"{_END_TAG}|(?![{initials}]){_START_TAG}"
     skipped = f"{unrelated}|(?!{_selected_name(selector)})(?:{_markup()}|)"
     return f"(?>[^<]*)(?:<(?:{skipped})[^<]*)*+<"
 
 
-def _content_pattern(depth: int) -> str:
-    """Text and elements, nested up to ``depth``, as far as an end tag that closes none of them."""
-    children = [
-        _verbatim_element(),
-        f"{_named(_VOID_TAGS)}{_ATTRIBUTES}>",
-        f"{_TAG_NAME}{_ATTRIBUTES}/>",
-        _COMMENT,
-        _LONE_BRACKET,
-    ]
+def _content_pattern(depth: int, guard: str) -> str:
+    """Text and elements, nested up to ``depth``, as far as an end tag that closes none of them.
+
+    It also stops before a tag that fails the look-ahead ``guard``.
+    """
+    childless = f"{_VOID_TAGS} {_VERBATIM_TAGS}".split()
+    # Two letters rule out most tags, which saves trying each of these names.
+    initials = "".join(f"[{_letters(childless, place)}]" for place in (0, 1))
+    children = [f"(?={initials})(?:{_verbatim_element()}|{_named(_VOID_TAGS)}{_ATTRIBUTES}>)"]
     if depth:
-        start = f"(?<tag{depth}>{_TAG_NAME}){_ATTRIBUTES}>"
         end = rf"</(?i:\k<tag{depth}>){_NAME_ENDS}[^>]*>?|(?=</[a-zA-Z])|\z"
-        children.insert(2, f"{start}{_content_pattern(depth - 1)}(?:{end})")
-    return f"(?>[^<]*)(?:<(?!/[a-zA-Z])(?:{'|'.join(children)})[^<]*)*+"
+        rest = f">{_content_pattern(depth - 1, guard)}(?:{end})|/>"
+        children.append(f"(?<tag{depth}>{_TAG_NAME}){_ATTRIBUTES}(?:{rest})")
+    child = "|".join([*children, _COMMENT, _LONE_BRACKET])
+    return f"(?>[^<]*)(?:<(?!/[a-zA-Z]){guard}(?:{child})[^<]*)*+"
 
 
-def _element_pattern(selector: Selector) -> str:
-    """The next selected start tag, with one closing character and the content as group 2.
+def _element_pattern(selector: Selector, guard: str = "") -> str:
+    """The next selected element, with one character of its start tag and its content as group 2.
 
     The group is empty when a pattern can't tell where the element ends: the nesting is too deep, or
     the content stops at a foreign end tag, which may close a parent or be a stray.
     """
-    content = rf">{_content_pattern(_PATTERN_DEPTH)}(?=</(?i:\1){_NAME_ENDS}|\z)"
-    return f"{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}(?=({content}|/(?=>)|))/?>"
+    content = rf">{_content_pattern(_PATTERN_DEPTH, guard)}(?=</(?i:\1){_NAME_ENDS}|\z)"
+    return f"{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}({content}|/|)"
 
 
 def _elements_by_stack(html: str, selector: Selector) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from homesift.functions.sql import constant, quote
-from homesift.functions.text import extract, strip
+from homesift.functions.text import matched, strip
 from homesift.wording import CELL_DECORATION, NEGOTIABLE_MARKER, ORDINAL_SUFFIX
 
 # Narrower than a cast, which also takes "1e3", "NaN" and "1d".
@@ -16,13 +16,13 @@ ABBREVIATION_BANDS = {10: (9.5, 10.5), 100: (95, 105), 1000: (950, 1050)}
 
 def decimal(text: str) -> str:
     """A plain decimal with a dot, such as ``-12.5``."""
-    digits = extract(text, rf"^({DECIMAL})\z")
+    digits = matched(text, rf"^({DECIMAL})\z")
     return f"try_cast({digits} AS double)"
 
 
 def integer(text: str) -> str:
     """A whole number that fits 32 bits, with any white space around it."""
-    digits = extract(strip(text), r"^([+-]?[0-9]++)\z")
+    digits = matched(strip(text), r"^([+-]?[0-9]++)\z")
     return f"try_cast({digits} AS int)"
 
 

@@ -24,6 +24,14 @@ def extract_all(text: str, pattern: str, group: int = 1) -> str:
     return f"regexp_extract_all({text}, {quote(pattern)}, {group})"
 
 
+def matched(text: str, pattern: str, group: int = 1) -> str:
+    """A group of the first match of ``pattern``; null if there is none.
+
+    This is what to cast: ``try_cast`` builds an exception for every text that it can't read.
+    """
+    return f"get({extract_all(text, pattern, group)}, 0)"
+
+
 def comma_separated(text: str) -> str:
     """The distinct, stripped and non-empty pieces of a comma-separated list."""
     pieces = f"transform(split({text}, ','), piece -> {strip('piece')})"

@@ -4,7 +4,7 @@ import re
 
 from homesift.functions.numbers import DECIMAL
 from homesift.functions.sql import let, quote
-from homesift.functions.text import extract
+from homesift.functions.text import matched
 from homesift.profile import SiteProfile
 
 
@@ -21,15 +21,11 @@ def index_page_no(url: str, site: SiteProfile) -> str:
         rf"^(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?+(?://[^/?#]*+)?+{re.escape(site.index_path)}\?"
         rf"(?:(?!{parameter}[=&])[^&#]*+&)*+{parameter}=(?=0*+[1-9])([0-9]{{1,9}})(?![^&#])"
     )
-    return f"try_cast({extract(url, pattern)} AS int)"
+    return f"int({matched(url, pattern)})"
 
 
 def map_position(url: str, site: SiteProfile) -> str:
     """The ``struct<lat, lon>`` that a map link points at; null for any other link."""
-    position = extract(url, f"{re.escape(site.map_path)}({DECIMAL},{DECIMAL})")
-    return let(
-        "degrees",
-        f"split({position}, ',')",
-        "if(size(degrees) = 2, named_struct('lat', double(degrees[0]), 'lon', double(degrees[1])),"
-        " NULL)",
-    )
+    position = matched(url, f"{re.escape(site.map_path)}({DECIMAL},{DECIMAL})")
+    point = "named_struct('lat', double(degrees[0]), 'lon', double(degrees[1]))"
+    return let("degrees", f"split({position}, ',')", f"if(degrees IS NULL, NULL, {point})")

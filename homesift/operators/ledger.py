@@ -8,7 +8,7 @@ from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import with_ad_key
 from homesift.operators.pages import IS_FETCHED, ad_pages
-from homesift.operators.skew import first_per_key, look_up, measured, narrowed
+from homesift.operators.skew import first_per_key, known_keys, look_up, measured
 from homesift.profile import DEFAULT_SITE, SiteProfile
 from homesift.wording import GREEK_LABELS, GREEK_VOCABULARY, Labels, Vocabulary
 
@@ -82,6 +82,6 @@ def recoverable_ads(
     columns = ("url", "old_outcome", "fetched_at", "code", "transaction", "price", "area")
     earliest = first_per_key(ads, ["url"], ["fetched_at", "crawl_id"]).select(*columns)
     found = measured(with_ad_key(earliest))
-    stored = narrowed(with_ad_key(listings).select("ad_key"), found, ["ad_key"]).distinct()
+    stored = known_keys(with_ad_key(listings), found, ["ad_key"])
     matched = found.rows.join(stored.selectExpr("ad_key", "true AS is_stored"), "ad_key", "left")
     return matched.selectExpr(*columns, "is_stored IS NULL AS is_new")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from homesift.functions import csv_text, dates, numbers
 from homesift.functions.sql import exprs, quote, quote_all, with_columns, with_costly_columns
-from homesift.functions.text import extract, strip
+from homesift.functions.text import matched, strip
 from homesift.operators.cleaning import date_conversions
 from homesift.operators.sequences import in_order
 from homesift.operators.skew import look_up
@@ -35,9 +35,9 @@ def file_states(files: DataFrame) -> DataFrame:
         WHEN {csv_text.is_unclosed("try_element_at(records, -1)")}
             OR size(array_distinct({widths})) > 1 THEN 'corrupt'
         ELSE 'ok' END"""
-    return with_costly_columns(tables, state=state).selectExpr(
-        "pref", "file_id", "file_name", "state", "if(state = 'ok', size(records) - 1L, NULL) AS n_rows"
-    )
+    n_rows = "if(state = 'ok', size(records) - 1L, NULL) AS n_rows"
+    checked = with_costly_columns(tables, state=state)
+    return checked.selectExpr("pref", "file_id", "file_name", "state", n_rows)
 
 
 def restore_choices(files: DataFrame, states: DataFrame) -> DataFrame:
@@ -85,9 +85,9 @@ def imported_listings(
         extra_columns=f"""filter(transform(header, (label, place) -> struct(label, place)),
                                  extra -> NOT array_contains({known}, extra.label))""",
     )
-    rows = tables.selectExpr(
-        "pref", "file_id", "known_places", "extra_columns", "posexplode(records) AS (row_no, record)"
-    ).where("row_no > 0")
+    rows = tables.selectExpr("*", "posexplode(records) AS (row_no, record)").where("row_no > 0")
+    pair = "named_struct('label', extra.label, 'value', cells[extra.place])"
+    extras = f"filter(transform(extra_columns, extra -> {pair}), pair -> pair.value != '')"
     texts = with_costly_columns(rows, cells=csv_text.values("record")).selectExpr(
         "pref",
         "bigint(row_no) AS row_no",
@@ -97,9 +97,7 @@ def imported_listings(
             f"nullif(get(cells, known_places[{number}]), '') AS {column}"
             for number, column in enumerate(_KNOWN_HEADERS)
         ),
-        """filter(transform(extra_columns,
-                            extra -> named_struct('label', extra.label, 'value', cells[extra.place])),
-                  pair -> pair.value != '') AS extra_attrs""",
+        f"{extras} AS extra_attrs",
     )
     return with_columns(texts, **_conversions(vocabulary))
 
@@ -121,7 +119,7 @@ def damaged_prices(imported: DataFrame) -> DataFrame:
 def read_log_lines(lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, null for an unreadable line, and its ``new_urls`` or ``accepted``."""
     day, month, year, time, new_urls, accepted = (
-        extract(strip("log_text"), _LOG_LINE, group) for group in range(1, 7)
+        matched(strip("log_text"), _LOG_LINE, group) for group in range(1, 7)
     )
     moment = f"concat({year}, '-', {month}, '-', {day}, ' ', {time})"
     return with_costly_columns(
@@ -148,15 +146,24 @@ def logged_runs(read_lines: DataFrame) -> DataFrame:
     )
 
 
+def as_log_lines(runs: DataFrame) -> DataFrame:
+    """A store's runs as the two ``log_text`` lines each that the old installations wrote."""
+    messages = "array('Got ' || new_urls || ' new urls.', 'Scraped ' || accepted || ' entities.')"
+    lines = runs.selectExpr("run_id", "run_stamp", f"posexplode({messages}) AS (place, message)")
+    return lines.selectExpr(
+        "run_id", "place + 1 AS line_no", "concat_ws(' : ', run_stamp, message) AS log_text"
+    )
+
+
 def _conversions(vocabulary: Vocabulary) -> dict[str, str]:
     """How the values that a dataframe library once printed are read back."""
     item = rf"'({numbers.DECIMAL})'"
     printed_list = rf"^\[{item}, *{item}(?s:,.*)?\]\z"
-    lat, lon = (f"double({extract('coordinates', printed_list, group)})" for group in (1, 2))
+    lat, lon = (f"double({matched('coordinates', printed_list, group)})" for group in (1, 2))
     count = r"^([0-9]{1,9})(?:\.0)?\z"
     return {
         **{name: numbers.decimal(name) for name in ("area", "price", "price_per_sqm", "floor")},
-        **{name: f"try_cast({extract(name, count)} AS int)" for name in ("bedrooms", "bathrooms")},
+        **{name: f"try_cast({matched(name, count)} AS int)" for name in ("bedrooms", "bathrooms")},
         **{
             name: f"coalesce({dates.iso_date(name)}, {from_page_text})"
             for name, from_page_text in date_conversions(vocabulary, today="NULL").items()

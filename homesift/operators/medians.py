@@ -44,4 +44,4 @@ def grouped_medians(
 
 def _clamp(value: str, bracket: str) -> str:
     low, high = f"{bracket}[0]", f"{bracket}[1]"
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"

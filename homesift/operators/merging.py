@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, with_columns
-from homesift.operators.skew import first_per_key, not_in
+from homesift.operators.sequences import in_order
+from homesift.operators.skew import first_per_key, known_keys, measured
 
 # The columns that identify an ad, best first, with the prefix that each gives its key.
 _IDENTITIES = {"code": "code", "url": "url", "listing_id": "listing", "record_id": "record"}
@@ -44,8 +45,20 @@ def new_ads(batch: DataFrame, order: Sequence[str], history: DataFrame) -> DataF
     """The first row of each ad in ``batch`` that ``history`` lacks.
 
     History always wins, so appending these rows is the whole merge and no stored row moves.
+    ``batch`` is read twice, the first time for its keys alone.
     """
-    return not_in(first_per_ad(batch, order), with_ad_key(history), ["ad_key"])
+    keys = measured(with_ad_key(batch).select("ad_key"))
+    stored = known_keys(with_ad_key(history), keys, ["ad_key"])
+    return first_per_ad(batch, order).join(stored, "ad_key", "left_anti")
+
+
+def with_listing_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each row without a ``listing_id`` the next free one, in ``order``."""
+    highest = rows.selectExpr("coalesce(max(listing_id), 0)").first()[0]
+    unnumbered = with_columns(rows.where("listing_id IS NULL"), listing_id=f"{highest}L")
+    counted = in_order(unnumbered, ["listing_id"], order).with_running_count("turn").rows
+    numbered = with_columns(counted, listing_id="listing_id + turn").drop("turn")
+    return rows.where("listing_id IS NOT NULL").unionByName(numbered)
 
 
 def as_ad_states(rows: DataFrame) -> DataFrame:

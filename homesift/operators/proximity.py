@@ -22,7 +22,9 @@ _GRID_LEVELS = 5
 _POINTS_PER_TASK = 2_000
 
 
-def close_pairs(points: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+def close_pairs(
+    points: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float
+) -> DataFrame:
     """Each point with each of the ``others`` that has its ``keys`` and is within the radius.
 
     The other point's columns are in the struct ``other``; ``distance_m`` is added.
@@ -45,7 +47,8 @@ def nearest(points: DataFrame, keys: Sequence[str], k: int, radius_m: float) ->
     """
     spot = [*keys, "lat", "lon"]
     eligible = top_per_key(points, spot, ["listing_id"], k + 1, "turn")
-    curve = in_order(with_columns(eligible, place=z_order("lat", "lon")), keys, ["place", "listing_id"])
+    eligible = with_columns(eligible, place=z_order("lat", "lon"))
+    curve = in_order(eligible, keys, ["place", "listing_id"])
 
     around = curve.with_surrounding("around", "struct(lat, lon)", k).rows.where("turn = 1")
     distances = f"transform(around, near -> {distance_m('lat', 'lon', 'near.lat', 'near.lon')})"

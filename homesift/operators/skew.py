@@ -5,7 +5,7 @@ is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond whic
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,13 +23,17 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_TASK: 500_000}
 _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
+JoinKind = Literal["inner", "left", "left_semi"]
+
 
 class Measured(NamedTuple):
-    """Rows that were computed once and saved, with their size."""
+    """Rows that were computed once and saved, with what is known about them."""
 
     rows: DataFrame
     n_rows: int
     fits_broadcast: bool
+    # A condition that all the rows meet, with which a joined table can skip files at its scan.
+    span: str = "true"
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -43,15 +47,26 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, broadcast_columns: Sequence[str] | None = None) -> Measured:
-    """Save ``rows``, and in the same pass count them and the bytes that a broadcast would take."""
+def measured(
+    rows: DataFrame, broadcast_columns: Sequence[str] = (), span_of: str | None = None
+) -> Measured:
+    """Save ``rows``, and in the same pass count them and the bytes that a broadcast would take.
+
+    ``span_of`` names a whole-number column, such as the crawl id, whose range is noted too.
+    """
     fields = [rows.schema[name] for name in broadcast_columns or rows.columns]
     width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, fields)])
-    size = Observation()
-    rows = saved(rows.observe(size, *exprs("count(*) AS n_rows", f"sum({width}) AS n_bytes")))
-    totals = size.get
-    fits = (totals["n_bytes"] or 0) <= setting(rows, BROADCAST_BYTES)
-    return Measured(rows, totals["n_rows"], fits)
+    span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
+    observation = Observation()
+    measures = exprs(
+        "count(*) AS n_rows",
+        f"coalesce(sum({width}), 0) AS n_bytes",
+        f"coalesce({span}, 'false') AS span" if span_of else "'true' AS span",
+    )
+    rows = saved(rows.observe(observation, *measures))
+    found = observation.get
+    fits = found["n_bytes"] <= setting(rows, BROADCAST_BYTES)
+    return Measured(rows, found["n_rows"], fits, found["span"])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -86,14 +101,14 @@ def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: JoinKind = "inner",
     spread_by: str = "spark_partition_id()",
     rows_per_task: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each hot key of ``rows`` out to several tasks.
 
     Only the hot keys of ``other`` are repeated, once per task. By default a key's rows stay as
-    spread out as they arrive. ``how`` must not keep unmatched rows of ``other``.
+    spread out as they arrive.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
@@ -108,11 +123,13 @@ def salted_join(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: JoinKind = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table of one row per key: by broadcast if it is small, else salted."""
     if not isinstance(table, Measured):
         table = measured(table)
+    if how != "left":
+        rows = rows.where(table.span)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), list(keys), how)
     return salted_join(rows, table.rows, keys, how)
@@ -122,18 +139,22 @@ def narrowed(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFr
     """At least those rows of ``history`` that share their key with a row of ``batch``.
 
     A small batch filters the history at its scan, so that the join which follows doesn't shuffle
-    years of data for a day's work. For a large batch all rows are returned.
+    years of data for a day's work. A large batch filters it only by its span.
     """
+    history = history.where(batch.span)
     if batch.fits_broadcast:
         return history.join(F.broadcast(batch.rows.select(*keys)), list(keys), "left_semi")
     return history
 
 
-def not_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def known_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+    """Each key of ``history`` that ``batch`` may also have, once."""
+    return narrowed(history.select(*keys), batch, keys).distinct()
+
+
+def not_in(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch``, which holds each key only a few times, whose key ``history`` lacks."""
-    sized = measured(batch, keys)
-    known = narrowed(history.select(*keys), sized, keys).distinct()
-    return sized.rows.join(known, list(keys), "left_anti")
+    return batch.rows.join(known_keys(history, batch, keys), list(keys), "left_anti")
 
 
 def _bytes_of(field: T.StructField) -> str:

@@ -93,7 +93,7 @@ def ingest_by_day(snapshots: DataFrame, store_path: str, rules: SiteRules = DEFA
     crawls = _crawl_starts(snapshots)
     starts = [
         start
-        for start in _day_starts(crawls.rows)
+        for start in _day_starts(crawls)
         if start.date().isoformat() not in store.notes.get("run_days", ())
     ]
     if starts:
@@ -109,8 +109,8 @@ def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAUL
     Crawls that come late for a finished day get a further run, so their ads are not lost.
     """
     crawls = _crawl_starts(snapshots)
-    if crawls.n_rows:
-        _run_days(store, snapshots, crawls, _day_starts(crawls.rows), rules)
+    if starts := _day_starts(crawls):
+        _run_days(store, snapshots, crawls, starts, rules)
 
 
 def next_run_id(store: Store) -> int:
@@ -144,24 +144,24 @@ def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -
         recorded.extend(run_ids)
 
 
-def _crawl_starts(snapshots: DataFrame) -> Measured:
-    return measured(snapshots.groupBy("crawl_id").agg(*exprs("min(fetched_at) AS started_at")))
+def _crawl_starts(snapshots: DataFrame) -> DataFrame:
+    return saved(snapshots.groupBy("crawl_id").agg(*exprs("min(fetched_at) AS started_at")))
 
 
 def _day_starts(crawls: DataFrame) -> list[datetime]:
     """The start of each day's first crawl: one value per calendar day."""
-    days = crawls.groupBy(*exprs("date(started_at) AS day")).agg(*exprs("min(started_at) AS started_at"))
-    return sorted(row.started_at for row in days.collect())
+    days = crawls.groupBy(*exprs("date(started_at) AS day"))
+    return sorted(row.start for row in days.agg(*exprs("min(started_at) AS start")).collect())
 
 
 def _run_days(
-    store: Store, snapshots: DataFrame, crawls: Measured, starts: list[datetime], rules: SiteRules
+    store: Store, snapshots: DataFrame, crawls: DataFrame, starts: list[datetime], rules: SiteRules
 ) -> None:
     runs = [_Run(run_id, start) for run_id, start in enumerate(starts, next_run_id(store))]
     run_ids = {run.started_at.date().isoformat(): run.run_id for run in runs}
     run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
-    schedule = crawls.rows.selectExpr("crawl_id", f"{run_id} AS run_id").where("run_id IS NOT NULL")
-    snapshots = look_up(snapshots, crawls._replace(rows=schedule), ["crawl_id"])
+    schedule = crawls.selectExpr("crawl_id", f"{run_id} AS run_id").where("run_id IS NOT NULL")
+    snapshots = look_up(snapshots, measured(schedule, span_of="crawl_id"), ["crawl_id"])
 
     links = new_links(covered_links(snapshots, rules.site), whole_ledger(store), ["run_id"])
     work = measured(links, ["run_id", "url"])

@@ -11,15 +11,19 @@ from homesift.sources.store import Store
 from homesift.sources.tables import conformed
 
 
+def drop_repeats(store: Store) -> None:
+    """Rewrite a history that was taken over with only the first row of each ad, once."""
+    if store.has(LISTINGS) and not store.notes.get("listings_are_distinct"):
+        store.replace(LISTINGS, first_per_ad(store.read(LISTINGS)))
+    store.notes["listings_are_distinct"] = True
+
+
 def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append the ads that the listings lack, the first of each by ``order``, and return them.
 
-    A history that was taken over may repeat ads, so the first merge rewrites it without repeats.
-    Every later one only reads the stored keys.
+    Only a store's first merge rewrites its history. Every later one just reads the stored keys.
     """
-    if store.has(LISTINGS) and not store.notes.get("listings_are_distinct"):
-        store.replace(LISTINGS, first_per_ad(store.read(LISTINGS)))
-    store.notes["listings_are_distinct"] = True
+    drop_repeats(store)
     return store.add(LISTINGS, new_ads(ads, order, store.read(LISTINGS)))
 
 

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from homesift.functions.sql import with_columns
 from homesift.operators import legacy
+from homesift.operators.merging import with_listing_ids
+from homesift.plans.merge import drop_repeats
+from homesift.sources.listing_store import start_store
+from homesift.sources.store import Store
 from homesift.sources.tables import write_table
 from homesift.wording import GREEK_VOCABULARY, Vocabulary
 
@@ -19,8 +24,28 @@ def import_tables(
     return write_table(listings, f"{folder}/listings")
 
 
+def start_store_from_tables(
+    files: DataFrame,
+    store_path: str,
+    ledger: str | None = None,
+    vocabulary: Vocabulary = GREEK_VOCABULARY,
+) -> Store:
+    """Start one store from the histories of all installations, with each ad once.
+
+    The old rows have no ids, so they are numbered by region and position. ``ledger`` is a Parquet
+    table of the URLs that the installations had seen.
+    """
+    folder = f"{store_path}/migration"
+    imported = with_columns(import_tables(files, folder, vocabulary), listing_id="bigint(NULL)")
+    write_table(with_listing_ids(imported, ["pref", "row_no"]), f"{folder}/numbered")
+    store = start_store(files.sparkSession, store_path, f"{folder}/numbered", ledger)
+    drop_repeats(store)
+    store.commit()
+    return store
+
+
 def import_logs(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the logged runs to ``<folder>/runs`` and unreadable lines to ``<folder>/quarantine``."""
+    """Write the runs to ``<folder>/runs`` and unreadable lines to ``<folder>/quarantine``."""
     read = legacy.read_log_lines(lines)
     write_table(read.where("logged_at IS NULL").select(*lines.columns), f"{folder}/quarantine")
     return write_table(legacy.logged_runs(read), f"{folder}/runs")

@@ -62,6 +62,6 @@ def parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same extraction on another site's pages, with only the selectors changed."""
     pages = InputTables(spark, data_dir).pages()
-    return extraction.page_outlines(pages, SiteProfile.from_dict(ARTICLE_SITE)).selectExpr(
-        "page_id", "name", "block_text", "size(hrefs) AS n_cards", r"array_join(hrefs, '\n') AS hrefs"
-    )
+    outlines = extraction.page_outlines(pages, SiteProfile.from_dict(ARTICLE_SITE))
+    hrefs = r"array_join(hrefs, '\n') AS hrefs"
+    return outlines.selectExpr("page_id", "name", "block_text", "size(hrefs) AS n_cards", hrefs)

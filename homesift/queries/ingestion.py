@@ -34,7 +34,7 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
     run_id = ingest.next_run_id(store)
-    store = ingest.ingest(tables.page_snapshots(), store.path, run_id, site_rules(tables))
+    store = ingest.ingest(tables.snapshots_to_parse(), store.path, run_id, site_rules(tables))
     listings = with_ad_key(store.read(LISTINGS))
     return listings.selectExpr("ad_key", "listing_id", "url", "fetched_at", *views.CLEAN_AD)
 
@@ -43,7 +43,8 @@ def ingest_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one run per crawl day, each on the store that the run before left."""
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
-    return ingest.ingest_by_day(tables.page_snapshots(), store.path, site_rules(tables)).read(RUNS)
+    store = ingest.ingest_by_day(tables.snapshots_to_parse(), store.path, site_rules(tables))
+    return store.read(RUNS)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
     run_id = ingest.next_run_id(store)
-    return recovery_drill(tables.page_snapshots(), store.path, run_id, site_rules(tables))
+    return recovery_drill(tables.snapshots_to_parse(), store.path, run_id, site_rules(tables))
 
 
 def rebuild_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +67,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "snapshots")
     write_snapshots_json(InputTables(spark, data_dir).snapshots_to_parse(), f"{folder}/json")
     snapshots = read_snapshots(spark, f"{folder}/json", "json", f"{folder}/unreadable")
-    return pages.classify(snapshots).selectExpr(
-        "crawl_id", "url", "status", "fetched_at", "page_no", "fetched", "length(html) AS html_chars"
-    )
+    return pages.classify(snapshots).selectExpr("* EXCEPT (html)", "length(html) AS html_chars")
 
 
 def index_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

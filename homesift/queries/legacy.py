@@ -1,11 +1,15 @@
-"""Taking over from the old single-machine installations."""
+"""Taking over from the old single-machine installations, and serving tools made for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.operators import legacy
+from homesift.operators.ledger import seen_urls
 from homesift.plans import migration
 from homesift.queries import views
+from homesift.queries.ingestion import ingest_scheduled_runs
 from homesift.session import new_work_folder
+from homesift.sources import ledger_files
+from homesift.sources.listing_store import LISTINGS
 from homesift.sources.tables import InputTables
 
 
@@ -35,3 +39,27 @@ def import_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs in the installations' text logs, and whether each one saved its listings."""
     lines = InputTables(spark, data_dir).log_lines()
     return migration.import_logs(lines, new_work_folder(spark, "legacy-logs"))
+
+
+def migrate_installations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of a store that starts from all installations' histories, with each ad once."""
+    tables = InputTables(spark, data_dir)
+    store = migration.start_store_from_tables(
+        tables.legacy_files(),
+        new_work_folder(spark, "store"),
+        tables.path("url_ledger"),
+        tables.vocabulary(),
+    )
+    return store.read(LISTINGS).selectExpr("listing_id", "run_id", *views.CLEAN_AD, views.N_EXTRA)
+
+
+def export_ledger_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempted URLs after they are published as text with one per line, and loaded again."""
+    folder = new_work_folder(spark, "ledger-text")
+    ledger_files.write_ledger_text(seen_urls(InputTables(spark, data_dir).url_ledger()), folder)
+    return ledger_files.read_ledger(spark, folder, "text").select("url")
+
+
+def export_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily runs as lines in the format of the old logs."""
+    return legacy.as_log_lines(ingest_scheduled_runs(spark, data_dir))

@@ -8,7 +8,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (changed) OVER (PARTITION BY url ORDER BY fetched_at, crawl_id) AS version_no
+        count(*) FILTER (changed) OVER (PARTITION BY url ORDER BY fetched_at, crawl_id)
+            AS version_no
     FROM marked
 )
 SELECT url, version_no, status, min(fetched_at) AS first_fetched_at,

@@ -9,7 +9,10 @@ SELECT url,
     coalesce(logged.n, 0) AS n_ledger_rows,
     greatest(stored.run_id, logged.run_id) AS last_run_id
 FROM (
-    SELECT url, count(*) AS n, max(run_id) AS run_id FROM listings WHERE url IS NOT NULL GROUP BY url
+    SELECT url, count(*) AS n, max(run_id) AS run_id
+    FROM listings
+    WHERE url IS NOT NULL
+    GROUP BY url
 ) AS stored
 FULL JOIN (
     SELECT url, count(*) AS n, max(run_id) AS run_id, count(outcome) AS n_outcomes,

@@ -6,6 +6,7 @@ SELECT crawl_id, url, status, fetched_at,
 FROM (
     SELECT *,
         regexp_extract(url, '^(?:[a-zA-Z]+:)?(?://[^/?#]*)?([^?#]*)', 1) AS path,
-        regexp_extract('&' || regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&page=([^&]*)', 1) AS page
+        regexp_extract(url, '^[^?#]*[?]([^#]*)', 1) AS query,
+        regexp_extract('&' || query, '&page=([^&]*)', 1) AS page
     FROM page_snapshots
 )

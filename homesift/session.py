@@ -13,6 +13,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark then removes the files of a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Markup compresses some fifteenfold, so far fewer bytes than usual are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run has more generated classes than the default keeps, and every micro-batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Saves several calls into the JVM for every column that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,5 +18,11 @@ def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if not Files(spark, path).exists(path):
         return read_table(spark, URL_LEDGER)
     if file_format == "text":
-        return conformed(spark.read.text(path).selectExpr("value AS url", "0 AS run_id"), URL_LEDGER)
+        lines = spark.read.text(path).selectExpr("value AS url", "0 AS run_id")
+        return conformed(lines, URL_LEDGER)
     return read_table(spark, URL_LEDGER, path)
+
+
+def write_ledger_text(seen: DataFrame, path: str) -> None:
+    """Write each ``url`` as a line of a new folder of text files."""
+    seen.select("url").write.text(path)

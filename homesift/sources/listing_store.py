@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
 from homesift.operators.ledger import clean_lines
+from homesift.operators.merging import with_listing_ids
 from homesift.sources.store import Store, Table
 
 # Taken-over rows are placed by ``listing_id``, fed ones by ``record_id``, crawled ones by link.
@@ -15,6 +16,8 @@ INHERITED_LEDGER = Table("inherited_ledger", schemas.URL_LEDGER)
 LEDGER = Table("ledger", schemas.URL_LEDGER)
 REJECTS = Table("rejects", schemas.REJECTED_PAGES)
 RUNS = Table("runs", schemas.RUNS)
+RUN_TABLES = (LISTINGS, LEDGER, REJECTS, RUNS)
+
 LATEST_LISTINGS = Table(
     "latest_listings",
     {
@@ -46,3 +49,8 @@ def start_store(
 def whole_ledger(store: Store) -> DataFrame:
     """The inherited and the store's own ledger entries."""
     return clean_lines(store.read(INHERITED_LEDGER)).unionByName(store.read(LEDGER))
+
+
+def numbered_listings(store: Store) -> DataFrame:
+    """The listings with a ``listing_id`` in every row, which is how reports expect them."""
+    return with_listing_ids(store.read(LISTINGS), ["run_id", *_PLACES]).select(*schemas.LISTINGS)

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import constant, quote, with_columns
 from homesift.schemas import LISTINGS, Schema, ddl
+from homesift.sources.files import Files
 from homesift.sources.tables import conformed
 
 # RFC 4180, with every one of Spark's defaults switched off that would alter a value.
@@ -27,7 +29,13 @@ _MAX_COLUMNS = 16_384
 
 
 def write_listings_csv(listings: DataFrame, path: str, schema: Schema = LISTINGS) -> None:
-    """Write a CSV folder in place of any earlier export. Nested columns become JSON."""
+    """Write a CSV folder in place of any earlier export. Nested columns become JSON.
+
+    A path that holds anything but an earlier export is refused.
+    """
+    found = Files(listings.sparkSession, path).names_in(path)
+    if not all(fnmatch(name, "part-*.csv") for name in found):
+        raise FileExistsError(f"{path} holds something other than an earlier export.")
     nested = {name: f"to_json({name})" for name in schema if _is_nested(schema[name])}
     flat = with_columns(conformed(listings, schema), **nested)
     _write(flat, path, mode="overwrite")

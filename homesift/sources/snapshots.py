@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homesift.functions.sql import with_columns
 from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY, ddl
 from homesift.sources.tables import read_table
 
 # By default JSON keeps only milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_IS_IDENTIFIED = " AND ".join(f"{column} IS NOT NULL" for column in SNAPSHOT_KEY)
+_IDENTIFIED = " AND ".join(f"{column} IS NOT NULL" for column in SNAPSHOT_KEY)
 
 
 def write_snapshots_json(snapshots: DataFrame, path: str) -> None:
@@ -23,22 +24,29 @@ def read_snapshots(
     A record is unreadable if it is malformed or lacks its crawl, URL or time. Such records are
     written to the new table ``quarantine``, with their file. Without one, they fail the job.
     """
-    if file_format == "parquet":
-        records = read_table(spark, PAGE_SNAPSHOTS, path)
-        malformed = "string(NULL)"
-    elif file_format == "json":
-        schema = ddl({**PAGE_SNAPSHOTS, "malformed": "string"})
-        records = spark.read.json(path, schema, columnNameOfCorruptRecord="malformed")
-        malformed = "malformed"
-    else:
+    if file_format not in _READERS:
         raise ValueError(f"Snapshots are stored as parquet or json, not as {file_format}.")
-
-    readable = f"{malformed} IS NULL AND {_IS_IDENTIFIED}"
+    records = _READERS[file_format](spark, path)
     if quarantine is None:
-        failure = "raise_error('Unreadable snapshot in ' || _metadata.file_path)"
-        return records.where(f"if({readable}, true, {failure})").select(*PAGE_SNAPSHOTS)
+        failure = "raise_error('Unreadable snapshot in ' || file_path)"
+        return records.where(f"if(is_readable, true, {failure})").select(*PAGE_SNAPSHOTS)
+    records.where("NOT is_readable").select("file_path", "record").write.parquet(quarantine)
+    return records.where("is_readable").select(*PAGE_SNAPSHOTS)
+
+
+def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, PAGE_SNAPSHOTS, path).selectExpr(
+        "*", "_metadata.file_path", "to_json(struct(*)) AS record", f"{_IDENTIFIED} AS is_readable"
+    )
+
+
+def _json_records(spark: SparkSession, path: str) -> DataFrame:
+    """Parse whole lines. Spark's JSON source would overlook a flaw in a column that it prunes."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path", "value AS record")
+    schema = ddl({**PAGE_SNAPSHOTS, "flawed": "string"})
+    parsed = f"from_json(record, '{schema}', map('columnNameOfCorruptRecord', 'flawed'))"
+    records = lines.where(r"record RLIKE '\\S'").selectExpr("*", f"inline_outer(array({parsed}))")
+    return with_columns(records, is_readable=f"flawed IS NULL AND {_IDENTIFIED}")
+
 
-    record = f"coalesce({malformed}, to_json(struct({', '.join(PAGE_SNAPSHOTS)}))) AS record"
-    unreadable = records.where(f"NOT ({readable})").selectExpr("_metadata.file_path", record)
-    unreadable.write.parquet(quarantine)
-    return records.where(readable).select(*PAGE_SNAPSHOTS)
+_READERS = {"parquet": _parquet_records, "json": _json_records}

@@ -35,7 +35,7 @@ class Table:
     @property
     def file_schema(self) -> Schema:
         """The columns in the table's files."""
-        return {**self.schema, "_version": "bigint"} if self.key else self.schema
+        return {**self.schema, "_layer": "int"} if self.key else self.schema
 
 
 class Store:
@@ -66,24 +66,16 @@ class Store:
         folders = self._folders.get(table.name, [])
         rows = read_table(self.spark, table.file_schema, *map(self._locate, folders))
         if table.key and len(folders) > 1:
-            rows = first_per_key(rows, table.key, ["_version DESC"])
-        return rows.drop("_version") if table.key else rows
+            rows = first_per_key(rows, table.key, ["_layer DESC"])
+        return rows.drop("_layer") if table.key else rows
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key. Returns them as written."""
-        version = self._version + 1
-        folder = f"{table.name}/{version:09d}-{uuid.uuid4().hex[:12]}"
-        if table.key:
-            rows = with_columns(rows, _version=str(version))
-        conformed(rows, table.file_schema).write.parquet(self._locate(folder))
-        self._folders.setdefault(table.name, []).append(folder)
-        return read_table(self.spark, table.schema, self._locate(folder))
+        return self._write(table, rows, after=self._folders.get(table.name, []))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        written = self.add(table, rows)
-        self._folders[table.name] = self._folders[table.name][-1:]
-        return written
+        return self._write(table, rows, after=[])
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of a table where it lies, without copying it."""
@@ -109,5 +101,13 @@ class Store:
             if (folder := f"{table}/{name}") not in used
         ]
 
+    def _write(self, table: Table, rows: DataFrame, after: list[str]) -> DataFrame:
+        folder = f"{table.name}/{self._version + 1:09d}-{uuid.uuid4().hex[:12]}"
+        if table.key:
+            rows = with_columns(rows, _layer=str(len(after)))
+        conformed(rows, table.file_schema).write.parquet(self._locate(folder))
+        self._folders[table.name] = [*after, folder]
+        return read_table(self.spark, table.schema, self._locate(folder))
+
     def _locate(self, folder: str) -> str:
         return folder if ":" in folder else f"{self.path}/{folder}"

@@ -62,7 +62,7 @@ def queue_new_urls(
     def apply(store: Store, links: DataFrame) -> None:
         urls = links.groupBy("url").agg(*exprs("min(crawl_id) AS crawl_id"))
         known = whole_ledger(store).select("url").union(store.read(URL_QUEUE).select("url"))
-        store.add(URL_QUEUE, not_in(urls, known, ["url"]))
+        store.add(URL_QUEUE, not_in(measured(urls), known, ["url"]))
 
     pages = with_card_hrefs(index_pages(snapshots, site).where("fetched"), site)
     links = card_links(pages.select("crawl_id", "hrefs"), site)
@@ -75,7 +75,8 @@ def watch_fetch_health(
     """Keep ``HOURLY_HEALTH`` up to date. A fetch counts once, in its own hour, however late."""
 
     def apply(store: Store, fetches: DataFrame) -> None:
-        unseen = not_in(fetches.distinct(), store.read(FETCH_RESULTS), SNAPSHOT_KEY)
+        distinct = measured(fetches.distinct(), SNAPSHOT_KEY, span_of="crawl_id")
+        unseen = not_in(distinct, store.read(FETCH_RESULTS), SNAPSHOT_KEY)
         counts = store.add(FETCH_RESULTS, unseen).selectExpr(
             f"{hour_start('fetched_at')} AS hour_start",
             "page_kind",
@@ -83,12 +84,9 @@ def watch_fetch_health(
             *(f"if(result = '{result}', 1L, 0L) AS n_{result}" for result in _RESULTS),
             "true AS is_new",
         )
-        hours = (
-            counts.unionByName(store.read(HOURLY_HEALTH), allowMissingColumns=True)
-            .groupBy(*HOURLY_HEALTH.key)
-            .agg(*exprs("bool_or(is_new) AS changed", *(f"sum({n}) AS {n}" for n in _HOURLY_COUNTS)))
-        )
-        store.add(HOURLY_HEALTH, hours.where("changed"))
+        hours = counts.unionByName(store.read(HOURLY_HEALTH), allowMissingColumns=True)
+        sums = exprs("bool_or(is_new) AS changed", *(f"sum({n}) AS {n}" for n in _HOURLY_COUNTS))
+        store.add(HOURLY_HEALTH, hours.groupBy(*HOURLY_HEALTH.key).agg(*sums).where("changed"))
 
     fetches = classify(snapshots, site).selectExpr(
         *SNAPSHOT_KEY,
@@ -112,14 +110,14 @@ def match_links_to_pages(
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        touched = measured(store.add(SIGHTINGS, batch).select(*_LINK).distinct())
-        sightings = look_up(store.read(SIGHTINGS), touched, _LINK, "left_semi")
-        links = sightings.where("is_link").groupBy(*_LINK)
-        links = links.agg(*exprs("min(fetched_at) AS linked_at"))
+        touched = store.add(SIGHTINGS, batch).select(*_LINK).distinct()
+        sightings = store.read(SIGHTINGS)
+        links = look_up(sightings, measured(touched, span_of="crawl_id"), _LINK).where("is_link")
+        first_links = links.groupBy(*_LINK).agg(*exprs("min(fetched_at) AS linked_at"))
+        linked = look_up(sightings, measured(first_links, span_of="crawl_id"), _LINK)
         follows = f"NOT is_link AND fetched_at BETWEEN linked_at AND linked_at + {_LONGEST_DELAY}"
-        matches = look_up(store.read(SIGHTINGS), links, _LINK).groupBy(*_LINK, "linked_at")
         page_at = f"min(fetched_at) FILTER (WHERE {follows}) AS page_at"
-        store.add(LINK_DELAYS, matches.agg(*exprs(page_at)))
+        store.add(LINK_DELAYS, linked.groupBy(*_LINK, "linked_at").agg(*exprs(page_at)))
 
     # A snapshot is a sighting of its own URL, which comes first, and of each URL that it links.
     pages = classify(snapshots, site).where("fetched")

@@ -18,12 +18,15 @@ from tests import site
 from tests.helpers import Row, arrow_table
 
 _NAN, _INF = float("nan"), float("inf")
+_ODD_PRICES = [1e5, 0.1, 1e12, 0, -1, _INF]
 _TEXTS = [
     *(None, "", " ", "None", "nan", "null", "007", "#1", "a,b", 'say "a"', '"', '""', "\\", '\\"'),
-    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", " a\t", "\xa0a", "﻿a", "a\x00b", "🏠", "${x}", "ά"),
+    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", " a\t", "\xa0a", "\ufeffa", "a\x00b", "🏠", "${x}", "ά"),
 ]
 _CODES = [None, None, "", "hot", "hot", "hot", "Hot", "01", "1", *map(str, range(100, 120))]
-_LABELS = ["Κήπος:", "ΚΉΠΟΣ:", "κήπος:", "a.b", "`", "x,\ny", '"q"', " a ", "listing_id", "Listing_ID"]
+_LABELS = [
+    *("Κήπος:", "ΚΉΠΟΣ:", "κήπος:", "a.b", "`", "x,\ny", '"q"', " a ", "listing_id", "Listing_ID")
+]
 _PATHS = [f"/ad/{n}" for n in range(45)] + ["/ad/hot"] * 20 + ["/ad/1/", "/ad/1?page=2", "/ad/σ#a"]
 _NUMBERS = ["1.234,50", "\xa012 ", "+3", "0", "-5", "1e3", "", "NaN", "1,2,3", "5,", "١٢", "1 2"]
 _FIELD_TEXTS = {
@@ -43,15 +46,17 @@ _FIELD_TEXTS = {
     "view": ["Θέα θάλασσα, Θέα βουνό", "Θέα", "ἀ", None],
     "other": ["a\n\nb", "a\r\nb", "", None],
     "upload_date": [
-        *("Δευτέρα, 4 Ιαν 2021", "4 jAn 2021", " 04\xa0Μάι  2021 ", "a b 4 Ιαν 2021", "29 Φεβ 2023"),
-        *("29 Φεβ 2024", "1 2 Ιαν 2021", "4 Ιαν 0000", "0 Ιαν 2021", "4 ιαν 2021", "Τρίτη,4 Ιαν 2021"),
-        *("σήμερα 10:00", "Σήμερα", "4 January 2021", "10 Οκτ 1582", "", None),
+        *("Δευτέρα, 4 Ιαν 2021", "4 jAn 2021", " 04\xa0Μάι  2021 ", "a b 4 Ιαν 2021"),
+        *("29 Φεβ 2023", "29 Φεβ 2024", "1 2 Ιαν 2021", "4 Ιαν 0000", "0 Ιαν 2021", "4 ιαν 2021"),
+        *("Τρίτη,4 Ιαν 2021", "σήμερα 10:00", "Σήμερα", "4 January 2021", "10 Οκτ 1582", "", None),
     ],
     "available_date": [
         *("5/Jan/2021", "Μαρ/2021", "2021", "31/Feb/2021", "5/1/2021", "/2021", "5//2021", " 2021"),
         *("2021\n", "5/2021", "0001", "", None),
     ],
-    "construction_year": ["περίπου 1995", "περ. 1995", "1990-1995", "95", "0000", "19 95", "", None],
+    "construction_year": [
+        *("περίπου 1995", "περ. 1995", "1990-1995", "95", "0000", "19 95", "", None),
+    ],
     "renovation_year": ["2010", "20100", None],
 }
 # A crowded town, both sides of the date line, and the North Pole.
@@ -80,8 +85,9 @@ def write_empty_tables(folder: Path) -> None:
 def tag_soup(random: Random) -> str:
     """Markup with unclosed, stray and deeply nested tags."""
     pieces = [
-        *("<li>", "</li>", "<LI class=a>", "<ul>", "</ul>", "<h1>", "</H1 >", "<b>", "</b>", "<br>"),
-        *("<article>", "</article>", "<p>", "</p>", "<li/>", "</i>", "<a>", "</a>", "<i>" * 7),
+        *("<li>", "</li>", "<LI class=a>", "<ul>", "</ul>", "<h1>", "</H1 >", "<b>", "</b>"),
+        *("<br>", "<article>", "</article>", "<p>", "</p>", "<li/>", "</i>", "<a>", "</a>"),
+        "<i>" * 7,
         *('<a href="/x?a=1&amp;b">', "<A title='>' HREF=/y/>", '<a data-href="no" href>', "<ab>"),
         *("<!-- <li> -->", "<script>'</li>&amp;'</script>", "<style>a>b{}</style>", "<!DOCTYPE x>"),
         *("α", " ", "\n", "1 < 2", "&amp;lt;", "&euro;", "&zzz;", "&#932;", "&#x3a4 ", "&notit; "),
@@ -140,8 +146,8 @@ def _snapshots(random: Random) -> list[Row]:
             site.snapshot(day, path, random.choice([_ad_html(random)] * 15 + [None, ""]), **fetch())
             for path in random.choices(_PATHS, k=25)
         ]
-        unchanged = [{**ad, "fetched_at": ad["fetched_at"] + timedelta(seconds=1)} for ad in ads[:5]]
-        for row in index + ads + unchanged:
+        again = [{**ad, "fetched_at": ad["fetched_at"] + timedelta(seconds=1)} for ad in ads[:5]]
+        for row in index + ads + again:
             rows[crawl_id, row["url"], row["fetched_at"]] = {**row, "crawl_id": crawl_id}
     distinct = list(rows.values())
     return random.sample(distinct, len(distinct)) + random.choices(distinct, k=60)
@@ -162,7 +168,7 @@ def _crawl_plan(random: Random) -> list[Row]:
 def _ledger(random: Random) -> list[Row]:
     return [
         {
-            "url": random.choice(["", " ", "\xa0"]) + url + random.choice(["", "\r", "　"]),
+            "url": random.choice(["", " ", "\xa0"]) + url + random.choice(["", "\r", "\u3000"]),
             "outcome": random.choice([None, "accepted", "bad_area", "bad_price", "fetch_failed"]),
             "run_id": random.randint(1, 3),
         }
@@ -203,7 +209,7 @@ def _listing(random: Random, number: int) -> Row:
         "type": random.choice(["Studio"] * 4 + ["Condo", "", None]),
         "location": random.choice(["Κέντρο"] * 5 + ["Λόφος", "Λόφος ", "", None]),
         "area": random.choice([47.5, 48, 48.5, 49.5, 100.1, 101.1] * 6 + [0, -1, _NAN, _INF]),
-        "price": random.choice([random.lognormvariate(12, 0.3)] * 20 + [1e5, 0.1, 1e12, 0, -1, _INF]),
+        "price": random.choice([random.lognormvariate(12, 0.3)] * 20 + _ODD_PRICES),
         "price_per_sqm": random.choice([0.1 + 0.2, 1e-300, -_INF, _NAN]),
         "floor": random.choice([None, 0.0, 1.0]),
         "bedrooms": random.choice([None, -1, 2]),
@@ -252,7 +258,8 @@ def _legacy_files(random: Random) -> list[Row]:
 
 def _log_lines(random: Random) -> list[Row]:
     def text() -> str:
-        day = random.choice(["01-12-2022"] * 9 + ["27-03-2022", "29-02-2022", "01-01-0000", "1-1-2022"])
+        odd_days = ["27-03-2022", "29-02-2022", "01-01-0000", "1-1-2022"]
+        day = random.choice(["01-12-2022"] * 9 + odd_days)
         time = random.choice(["03:30"] * 9 + ["23:59", "24:00", "10:60"])
         count = random.choice(["0", "007", "12", "12", "9" * 18, "9" * 19, "-1"])
         message = random.choice([f"Got {count} new urls.", f"Scraped {count} entities."])

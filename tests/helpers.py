@@ -48,7 +48,8 @@ def arrow_table(schema: Schema, rows: Iterable[Row]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Row]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
+    """The rows in one partition, which keeps the optimizer from evaluating them itself."""
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema)).coalesce(1)
 
 
 def rows_of(result: DataFrame) -> list[Row]:

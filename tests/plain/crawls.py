@@ -33,7 +33,8 @@ def grouped(rows: Iterable[Row], key: Callable[[Row], Hashable]) -> dict[Hashabl
 
 
 def _best(snapshots: list[Row]) -> Row:
-    return min(snapshots, key=lambda s: (not s["fetched"], s["fetched_at"], s["crawl_id"], s["url"]))
+    fetched = [snapshot for snapshot in snapshots if snapshot["fetched"]]
+    return min(fetched or snapshots, key=itemgetter("fetched_at", "crawl_id", "url"))
 
 
 def _links(page: Row) -> list[Row]:
@@ -210,6 +211,17 @@ class PlainCrawls:
         runs = enumerate(self._after_daily_runs.runs, first_id)
         return [{**run, "run_id": run_id} for run_id, run in runs]
 
+    def export_run_log(self) -> list[Row]:
+        lines = (
+            "{run_stamp} : Got {new_urls} new urls.",
+            "{run_stamp} : Scraped {accepted} entities.",
+        )
+        return [
+            {"run_id": run["run_id"], "line_no": line_no, "log_text": line.format(**run)}
+            for run in self.ingest_scheduled_runs()
+            for line_no, line in enumerate(lines, start=1)
+        ]
+
     def ingest_stream(self) -> list[Row]:
         listings = self._after_daily_runs.listings.values()
         return [pick(ad, "run_day", *_LISTING) for ad in listings if "run_day" in ad]

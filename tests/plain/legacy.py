@@ -103,6 +103,14 @@ class PlainLegacy:
             if low <= row["price_per_sqm"] * row["area"] / row["price"] <= high
         ]
 
+    def migrate_installations(self) -> list[Row]:
+        imported = sorted(self.import_legacy_csv(), key=lambda row: (row["pref"], row["row_no"]))
+        ads = {}
+        for listing_id, row in enumerate(imported, start=1):
+            ad = pick(row, *(row.keys() - {"pref", "row_no", "file_id"}))
+            ads.setdefault(row["code"] or listing_id, {**ad, "listing_id": listing_id, "run_id": 0})
+        return list(ads.values())
+
     def _texts(self) -> list[Row]:
         rows = []
         chosen = [choice["chosen_file_id"] for choice in self.check_legacy_files()]
