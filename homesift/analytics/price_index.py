@@ -4,8 +4,13 @@ The model is ``ln(unit price) = location effect + month effect``, fitted by leas
 are many and months are few, so the location effects are eliminated algebraically (the theorem of
 Frisch, Waugh and Lovell). Spark sums what remains: one equation per calendar month, which is solved
 exactly, with no iterations over the data.
+
+The functions that run in tasks are nested, so that they are pickled whole and executors need not
+have the package installed.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,7 +19,8 @@ from homesift.analytics.market import MARKET, priced_ads
 from homesift.functions.dates import month_start
 from homesift.functions.sql import exprs
 
-_INDEX_SCHEMA = "transaction string, month_start date, n_ads bigint, price_index double"
+_TERMS = "transaction string, month int, other_month int, overlap double, n_ads long, excess double"
+_INDEX = "transaction string, month int, n_ads long, price_index double"
 
 
 def price_index(listings: DataFrame) -> DataFrame:
@@ -22,11 +28,60 @@ def price_index(listings: DataFrame) -> DataFrame:
 
     The index is null for a month that no chain of shared locations ties to the earliest.
     """
+    solved = _solved(_month_equations(_monthly_totals(listings)))
+    return solved.selectExpr(
+        "transaction", "date_from_unix_date(month) AS month_start", "n_ads", "price_index"
+    )
+
+
+def _monthly_totals(listings: DataFrame) -> DataFrame:
+    """One row per market: its months, with the number and the summed log prices of their ads."""
+    ads = priced_ads(listings).where("location IS NOT NULL AND transaction IN ('Sale', 'Rent')")
+    return (
+        ads.groupBy(*exprs(*MARKET, f"unix_date({month_start('fetched_at')}) AS month"))
+        .agg(*exprs("count(*) AS n", "sum(ln(price) - ln(area)) AS total"))
+        .groupBy(*MARKET)
+        .agg(*exprs("collect_list(struct(month, n, total)) AS months"))
+        .select("transaction", "months.month", "months.n", "months.total")
+    )
+
+
+def _month_equations(markets: DataFrame) -> DataFrame:
+    """The normal equations, as the non-zero entries of a matrix of months by months.
+
+    ``overlap`` is how strongly shared locations tie two months. The diagonal also has the month's
+    ``n_ads`` and its ``excess``, the sum of its log prices above their locations' means.
+    """
 
-    # Defined here so that it is pickled whole, and executors need not have the package installed.
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for transaction, own in batch.groupby("transaction"):
+                cells = own.explode(["month", "n", "total"]).astype({"n": float, "total": float})
+                grid = cells.pivot(columns="month", values=["n", "total"]).fillna(0)
+                months, n, total = grid.n.columns, grid.n.to_numpy(), grid.total.to_numpy()
+                share = n / n.sum(axis=1, keepdims=True)
+                excess = (total - share * total.sum(axis=1, keepdims=True)).sum(axis=0)
+                overlap = share.T @ n
+                row, column = overlap.nonzero()
+                yield pd.DataFrame(
+                    {
+                        "transaction": transaction,
+                        "month": months[row],
+                        "other_month": months[column],
+                        "overlap": overlap[row, column],
+                        "n_ads": n.sum(axis=0).astype("int64")[row],
+                        "excess": excess[row],
+                    }
+                )
+
+    terms = markets.mapInPandas(partial_sums, _TERMS).groupBy("transaction", "month", "other_month")
+    return terms.agg(*exprs(*(f"sum({x}) AS {x}" for x in ("overlap", "n_ads", "excess"))))
+
+
+def _solved(equations: DataFrame) -> DataFrame:
     def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        months = terms[terms.month_start == terms.other_month].sort_values("month_start")
-        overlap = terms.pivot(index="month_start", columns="other_month", values="overlap")
+        months = terms[terms.month == terms.other_month].sort_values("month")
+        overlap = terms.pivot(index="month", columns="other_month", values="overlap")
         overlap = overlap.fillna(0).to_numpy()
         tied = np.arange(len(months)) == 0
         while not np.array_equal(tied, reached := overlap[tied].any(axis=0)):
@@ -35,38 +90,6 @@ def price_index(listings: DataFrame) -> DataFrame:
         system = np.diag(months.n_ads) - overlap
         effects = np.where(tied, 0.0, np.nan)
         effects[free] = np.linalg.solve(system[np.ix_(free, free)], months.excess.to_numpy()[free])
-        index = months[["transaction", "month_start", "n_ads"]]
-        return index.assign(price_index=100 * np.exp(effects))
-
-    return _month_equations(listings).groupBy("transaction").applyInPandas(solve, _INDEX_SCHEMA)
-
-
-def _month_equations(listings: DataFrame) -> DataFrame:
-    """The normal equations, as one row per transaction and two months that share a location.
+        return months[["transaction", "month", "n_ads"]].assign(price_index=100 * np.exp(effects))
 
-    ``n_ads`` and ``excess``, a month's log prices above their locations' means, are complete in the
-    rows that pair a month with itself.
-    """
-    ads = priced_ads(listings).where("location IS NOT NULL AND transaction IN ('Sale', 'Rent')")
-    cells = ads.groupBy(*exprs(*MARKET, f"{month_start('fetched_at')} AS month")).agg(
-        *exprs("count(*) AS n", "sum(ln(price) - ln(area)) AS total")
-    )
-    markets = cells.groupBy(*MARKET).agg(
-        *exprs(
-            "collect_list(struct(month, n, total)) AS months",
-            "sum(n) AS n_market",
-            "sum(total) / sum(n) AS market_mean",
-        )
-    )
-    terms = markets.selectExpr("*", "explode(months) AS own")
-    return (
-        terms.selectExpr("*", "explode(months) AS other")
-        .groupBy(*exprs("transaction", "own.month AS month_start", "other.month AS other_month"))
-        .agg(
-            *exprs(
-                "sum(own.n / n_market * other.n) AS overlap",
-                "sum(own.n) AS n_ads",
-                "sum(own.total - own.n * market_mean) AS excess",
-            )
-        )
-    )
+    return equations.groupBy("transaction").applyInPandas(solve, _INDEX)

@@ -29,10 +29,14 @@ def decode_reference(reference: str) -> str:
 
 def decode_attribute(value: str) -> str:
     """An attribute value with its references decoded once."""
-    pieces = extract_all("encoded", _ATTRIBUTE_PIECE, 0)
-    decoded = f"if(startswith(piece, '&'), {_decode('piece', [])}, piece)"
-    joined = f"array_join(transform({pieces}, piece -> {decoded}), '')"
-    return let("encoded", value, f"if(contains(encoded, '&'), {joined}, encoded)")
+
+    def decoded(encoded: str) -> str:
+        pieces = extract_all(encoded, _ATTRIBUTE_PIECE, 0)
+        piece_text = f"if(startswith(piece, '&'), {_decode('piece', [])}, piece)"
+        joined = f"array_join(transform({pieces}, piece -> {piece_text}), '')"
+        return f"if(contains({encoded}, '&'), {joined}, {encoded})"
+
+    return let("encoded", value, decoded)
 
 
 def _decode(reference: str, prefix_lengths: list[int]) -> str:
@@ -61,10 +65,14 @@ def _numbered_character(reference: str) -> str:
     # Eight significant digits are beyond Unicode in either base, so further ones don't matter.
     digits = extract(reference, "^&#[xX]?0*([0-9a-fA-F]{1,8})")
     base = f"if(substr({reference}, 3, 1) IN ('x', 'X'), 16, 10)"
+    return let("point", f"bigint(conv({digits}, {base}, 10))", _character)
+
+
+def _character(point: str) -> str:
     # The byte order mark keeps the decoder from swallowing a reference to U+FEFF.
-    character = f"""CASE
-        WHEN point = 0 OR point > {0x10FFFF} OR (point >= {0xD800} AND point <= {0xDFFF})
-            THEN '\ufffd'
-        WHEN point >= 128 AND point < 160 THEN substr({quote(_WINDOWS_1252)}, int(point) - 127, 1)
-        ELSE decode(unhex('0000FEFF' || lpad(hex(point), 8, '0')), 'UTF-32') END"""
-    return let("point", f"bigint(conv({digits}, {base}, 10))", character)
+    return f"""CASE
+        WHEN {point} = 0 OR {point} > {0x10FFFF} OR ({point} >= {0xD800} AND {point} <= {0xDFFF})
+            THEN '\N{REPLACEMENT CHARACTER}'
+        WHEN {point} >= 128 AND {point} < 160
+            THEN substr({quote(_WINDOWS_1252)}, int({point}) - 127, 1)
+        ELSE decode(unhex('0000FEFF' || lpad(hex({point}), 8, '0')), 'UTF-32') END"""

@@ -5,194 +5,114 @@ Nothing inside a comment, script or style is an element. An end tag closes the n
 of its name and everything still open inside it, and is ignored if there is none. What is never
 closed ends with the page.
 
-An element is represented by its content, which is HTML again, so selections nest.
-
-Groups in the patterns repeat possessively, so they neither backtrack nor use stack however long a
-page is. Runs of characters are greedy, which Java matches several times faster, and are either
-atomic or followed by something that can't fail.
+An element is represented by its content, which is HTML again, so selections nest. One pattern
+finds nearly all elements. Where it reports that it can't tell an element's end, a slower fold over
+the page's tags, with a stack of the open ones, takes over.
 """
 
-import re
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
+from homesift.functions import markup_patterns as patterns
 from homesift.functions.entities import REFERENCE, decode_attribute, decode_reference
 from homesift.functions.sql import let, quote
 from homesift.functions.text import extract, extract_all, matched
 from homesift.profile import Selector
 
-# Elements that have no content and no end tag.
-_VOID_TAGS = "area base br col embed hr img input link meta param source track wbr"
-# Elements whose content is verbatim text.
-_VERBATIM_TAGS = "script style"
-# How many levels of elements inside a selected one a single pattern follows.
-_PATTERN_DEPTH = 6
-
-_TAG_NAME = r"(?>[a-zA-Z][^\s/>]*)"
-_NAME_ENDS = r"(?![^\s/>])"
-_VALUE = r"""(?>\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))"""
-# Everything between the name of a start tag and its closing ">" or "/>".
-_ATTRIBUTES = rf"(?:[^>=/]+|={_VALUE}|/(?!>))*+"
-
-# The following patterns start after an opening bracket.
-_END_TAG = r"/[^>]*>?"
-_START_TAG = rf"[a-zA-Z][^>=]*(?:={_VALUE}[^>=]*)*+>?"
-_COMMENT = r"!--(?s:-?>|.*?(?:--!?>|\z))|(?:[!?]|/(?![a-zA-Z]))[^>]*>?"
-_LONE_BRACKET = r"(?![a-zA-Z/!?])"
-
 
 def elements(html: str, selector: Selector) -> str:
     """The content of every element that ``selector`` matches, in document order."""
-    # Matches can't overlap, so an element that may hold another selected one is left to the stack.
-    pattern = _element_pattern(selector, guard=f"(?!{_named(selector.tags)})")
-    found = extract_all("page", rf"\G{pattern}", 2)
-    contents = f"""if(array_contains(found, ''),
-                      {_elements_by_stack("page", selector)},
-                      transform(found, content -> substr(content, 2)))"""
-    return let("page", html, let("found", found, contents))
-
-
-def first_element(html: str, selector: Selector) -> str:
-    """The content of the first element that ``selector`` matches, or null."""
-    found = extract("page", f"^{_element_pattern(selector)}", 2)
-    content = f"""CASE
-        WHEN found != '' THEN substr(found, 2)
-        WHEN page RLIKE {quote("^" + _up_to(selector))}
-            THEN get({_elements_by_stack("page", selector)}, 0) END"""
-    return let("page", html, let("found", found, content))
-
-
-def first_attribute(html: str, selector: Selector, name: str) -> str:
-    """The attribute ``name`` of the first element that ``selector`` matches, or null."""
-    tag = f"^{_up_to(selector)}{_TAG_NAME}(?={_ATTRIBUTES}/?>)"
-    value = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
-    return decode_attribute(matched(html, f"{tag}{_attributes_before(name)}(?i:{name}){value}"))
-
-
-def text_of(html: str) -> str:
-    """All text outside tags, joined without separators and with references decoded once."""
-    markup = quote(f"<(?:{_markup(verbatim_content='(.*?)')})")
-    pieces = extract_all("source", f"(?:[^<&]+|<(?:{_markup()}|))++|{REFERENCE}", 0)
-    piece_text = f"""if(startswith(piece, '&'),
-                        {decode_reference("piece")},
-                        regexp_replace(piece, {markup}, '$1$2'))"""
-    text = f"""CASE
-        WHEN contains(source, '&') THEN array_join(transform({pieces}, piece -> {piece_text}), '')
-        WHEN contains(source, '<') THEN regexp_replace(source, {markup}, '$1$2')
-        ELSE source END"""
-    return let("source", html, text)
-
 
-def _one_of(words: str) -> str:
-    return "|".join(map(re.escape, words.split()))
+    def contents(page: str, found: str) -> str:
+        return f"""if(array_contains({found}, ''),
+                      {_elements_by_stack(page, selector)},
+                      transform({found}, content -> substr(content, 2)))"""
 
+    def search(page: str) -> str:
+        found = extract_all(page, patterns.each_element(selector), 2)
+        return let("found", found, partial(contents, page))
 
-def _letters(tags: list[str], place: int) -> str:
-    """The letters that the tags have at one place, in both cases."""
-    letters = "".join(sorted({tag[place].lower() for tag in tags}))
-    return letters + letters.upper()
+    return let("page", html, search)
 
 
-def _named(tags: str) -> str:
-    return f"(?i:{_one_of(tags)}){_NAME_ENDS}"
+def first_element(html: str, selector: Selector) -> str:
+    """The content of the first element that ``selector`` matches, or null."""
 
+    def content(page: str, found: str) -> str:
+        return f"""CASE
+            WHEN {found} != '' THEN substr({found}, 2)
+            WHEN {page} RLIKE {quote(patterns.selected_tag(selector))}
+                THEN get({_elements_by_stack(page, selector)}, 0) END"""
 
-def _verbatim_element(content: str = ".*?") -> str:
-    """A whole script or style element, after its opening bracket."""
-    return "|".join(
-        rf"{_named(tag)}{_ATTRIBUTES}>(?s:{content})(?:</{_named(tag)}[^>]*>?|\z)"
-        for tag in _VERBATIM_TAGS.split()
-    )
+    def search(page: str) -> str:
+        found = extract(page, patterns.first_element(selector), 2)
+        return let("found", found, partial(content, page))
 
+    return let("page", html, search)
 
-def _markup(verbatim_content: str = ".*?") -> str:
-    """A tag, comment, script or style, after its opening bracket."""
-    return f"{_END_TAG}|{_verbatim_element(verbatim_content)}|{_START_TAG}|{_COMMENT}"
 
+def first_attribute(
+    html: str, selector: Selector, name: str, inside: Selector | None = None
+) -> str:
+    """The attribute ``name`` of the first element that ``selector`` matches, or null.
 
-def _attributes_before(name: str) -> str:
-    """From the end of a tag's name to the start of its attribute ``name``."""
-    return rf"(?:[\s/]+|(?!(?i:{name})[\s/>=])[^\s/>][^\s/>=]*(?:\s*={_VALUE})?)*+"
+    With ``inside``, only the first element that it matches is searched.
+    """
+    anywhere = patterns.first_attribute(selector, name)
+    if inside is None:
+        return decode_attribute(matched(html, anywhere))
+    # Whatever comes before any end tag is certainly inside, which mostly saves finding the end.
+    early = matched(html, patterns.leading_attribute(inside, selector, name))
+    return decode_attribute(f"coalesce({early}, {matched(first_element(html, inside), anywhere)})")
 
 
-def _class_conditions(selector: Selector) -> str:
-    """Look-aheads, for the end of a tag's name, that test its class attribute."""
-    conditions = []
-    if selector.any_class:
-        word = f"(?:{_one_of(selector.any_class)})"
-        quoted = [rf"{q}(?:[^{q}]*\s)??{word}[\s{q}]" for q in "\"'"]
-        conditions.append([*quoted, rf"{word}[\s>]"])
-    if selector.exact_classes:
-        words = [re.escape(word) for word in selector.exact_classes.split()]
-        quoted = [rf"{q}\s*" + r"\s+".join(words) + rf"\s*{q}" for q in "\"'"]
-        conditions.append(quoted if len(words) > 1 else [*quoted, rf"{words[0]}[\s>]"])
-    if selector.class_contains:
-        part = re.escape(selector.class_contains)
-        quoted = [f"{q}[^{q}]*?{part}" for q in "\"'"]
-        conditions.append([*quoted, rf"""(?!["'])[^\s>]*?{part}"""])
-    assignment = rf"{_attributes_before('class')}(?i:class)\s*=\s*+"
-    return "".join(f"(?={assignment}(?:{'|'.join(forms)}))" for forms in conditions)
+def text_of(html: str) -> str:
+    """All text outside tags, joined without separators and with references decoded once."""
 
+    def without_markup(source: str) -> str:
+        return f"regexp_replace({source}, {quote(patterns.markup())}, '$1$2')"
 
-def _selected_name(selector: Selector) -> str:
-    return _named(selector.tags) + _class_conditions(selector)
+    def text(source: str) -> str:
+        pieces = extract_all(source, f"(?:[^<&]+|{patterns.markup()}|<)++|{REFERENCE}", 0)
+        read = f"if(startswith(piece, '&'), {decode_reference('piece')}, {without_markup('piece')})"
+        return f"""CASE
+            WHEN contains({source}, '&') THEN array_join(transform({pieces}, piece -> {read}), '')
+            WHEN contains({source}, '<') THEN {without_markup(source)}
+            ELSE {source} END"""
 
+    return let("source", html, text)
 
-def _up_to(selector: Selector) -> str:
-    """Everything up to and including the bracket of the next start tag that is selected."""
-    # Most tags are passed on their first letter, without trying the longer alternatives.
-    initials = _letters(f"{selector.tags} {_VERBATIM_TAGS}".split(), 0)
-    unrelated = f"{_END_TAG}|(?![{initials}]){_START_TAG}"
-    skipped = f"{unrelated}|(?!{_selected_name(selector)})(?:{_markup()}|)"
-    return f"(?>[^<]*)(?:<(?:{skipped})[^<]*)*+<"
 
+def _elements_by_stack(html: str, selector: Selector) -> str:
+    """``elements`` for any markup at all."""
 
-def _content_pattern(depth: int, guard: str) -> str:
-    """Text and elements, nested up to ``depth``, as far as an end tag that closes none of them.
+    def contents(tokens: str) -> str:
+        between = f"array_join(slice({tokens}, span[0] + 2, span[1] - span[0] - 1), '')"
+        return f"transform({_spans(_tags(tokens, selector), f'size({tokens})')}, span -> {between})"
 
-    It also stops before a tag that fails the look-ahead ``guard``.
-    """
-    childless = f"{_VOID_TAGS} {_VERBATIM_TAGS}".split()
-    # Two letters rule out most tags, which saves trying each of these names.
-    initials = "".join(f"[{_letters(childless, place)}]" for place in (0, 1))
-    children = [f"(?={initials})(?:{_verbatim_element()}|{_named(_VOID_TAGS)}{_ATTRIBUTES}>)"]
-    if depth:
-        end = rf"</(?i:\k<tag{depth}>){_NAME_ENDS}[^>]*>?|(?=</[a-zA-Z])|\z"
-        rest = f">{_content_pattern(depth - 1, guard)}(?:{end})|/>"
-        children.append(f"(?<tag{depth}>{_TAG_NAME}){_ATTRIBUTES}(?:{rest})")
-    child = "|".join([*children, _COMMENT, _LONE_BRACKET])
-    return f"(?>[^<]*)(?:<(?!/[a-zA-Z]){guard}(?:{child})[^<]*)*+"
-
-
-def _element_pattern(selector: Selector, guard: str = "") -> str:
-    """The next selected element, with one character of its start tag and its content as group 2.
-
-    The group is empty when a pattern can't tell where the element ends: the nesting is too deep, or
-    the content stops at a foreign end tag, which may close a parent or be a stray.
-    """
-    content = rf">{_content_pattern(_PATTERN_DEPTH, guard)}(?=</(?i:\1){_NAME_ENDS}|\z)"
-    return f"{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}({content}|/|)"
+    return let("tokens", extract_all(html, f"[^<]+|{patterns.markup()}|<", 0), contents)
 
 
-def _elements_by_stack(html: str, selector: Selector) -> str:
-    """``elements`` for any markup at all, by one fold over the tags with a stack of open ones."""
-    tokens = extract_all(html, f"[^<]+|<(?:{_markup()}|)", 0)
-    childless = _named(f"{_VOID_TAGS} {_VERBATIM_TAGS}")
-    name = extract("token", f"^<(/{_TAG_NAME}|(?!{childless}){_TAG_NAME}(?={_ATTRIBUTES}>))")
-    selected = quote(f"^<{_selected_name(selector)}{_ATTRIBUTES}/?>")
-    # An end tag's name keeps its slash, and a tag that closes itself has an empty name.
-    tags = f"""filter(
-        transform(tokens, (token, place) -> named_struct(
+def _tags(tokens: str, selector: Selector) -> str:
+    """The tokens that matter. An end tag's name keeps its slash; a self-closed tag has none."""
+    name = extract("token", patterns.tag_name())
+    return f"""filter(
+        transform({tokens}, (token, place) -> named_struct(
             'name', translate({name}, '{ascii_uppercase}', '{ascii_lowercase}'),
             'place', place,
-            'selected', token RLIKE {selected})),
+            'selected', token RLIKE {quote(patterns.selected_tag(selector))})),
         tag -> tag.name != '' OR tag.selected)"""
 
+
+def _spans(tags: str, n_tokens: str) -> str:
+    """For each selected element, the places of its start tag and of whatever ends it."""
+
     def spans_with(closed: str, until: str) -> str:
         return f"""state.spans || transform(
             filter({closed}, opened -> opened.selected), opened -> array(opened.place, {until}))"""
 
     n_closed = "int(array_position(state.open.name, substr(tag.name, 2)))"
-    spans = f"""aggregate(
+    return f"""aggregate(
         {tags},
         CAST(struct(array(), array()) AS struct<
             open: array<struct<name: string, place: int, selected: boolean>>,
@@ -204,6 +124,4 @@ def _elements_by_stack(html: str, selector: Selector) -> str:
                 'open', slice(state.open, {n_closed} + 1, size(state.open)),
                 'spans', {spans_with(f"slice(state.open, 1, {n_closed})", "tag.place")})
             ELSE named_struct('open', array(tag) || state.open, 'spans', state.spans) END,
-        state -> sort_array({spans_with("state.open", "size(tokens)")}))"""
-    content = "array_join(slice(tokens, span[0] + 2, span[1] - span[0] - 1), '')"
-    return let("tokens", tokens, f"transform({spans}, span -> {content})")
+        state -> sort_array({spans_with("state.open", n_tokens)}))"""

@@ -1,7 +1,7 @@
 """Helpers for composing Spark SQL expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,11 @@ def constant(value: Any, data_type: str) -> str:
     return f"from_json({quote(json.dumps(value, ensure_ascii=False))}, '{data_type}')"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, and then ``body`` with the result known as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(name: str, value: str, body: Callable[[str], str]) -> str:
+    """An expression ``body`` that may use ``value`` many times, yet evaluates it once."""
+    if value.isidentifier():
+        return body(value)
+    return f"transform(array({value}), {name} -> {body(name)})[0]"
 
 
 def exprs(*expressions: str) -> list[Column]:

@@ -26,6 +26,10 @@ def index_page_no(url: str, site: SiteProfile) -> str:
 
 def map_position(url: str, site: SiteProfile) -> str:
     """The ``struct<lat, lon>`` that a map link points at; null for any other link."""
+
+    def point(degrees: str) -> str:
+        fields = f"'lat', double({degrees}[0]), 'lon', double({degrees}[1])"
+        return f"if({degrees} IS NULL, NULL, named_struct({fields}))"
+
     position = matched(url, f"{re.escape(site.map_path)}({DECIMAL},{DECIMAL})")
-    point = "named_struct('lat', double(degrees[0]), 'lon', double(degrees[1]))"
-    return let("degrees", f"split({position}, ',')", f"if(degrees IS NULL, NULL, {point})")
+    return let("degrees", f"split({position}, ',')", point)

@@ -23,8 +23,7 @@ def page_texts(snapshots: DataFrame) -> DataFrame:
 
 def with_card_hrefs(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Add ``hrefs``, with one entry for each card on the page: its link, or null if it has none."""
-    body = first_element("card", site.card_body) if site.card_body else "card"
-    href = first_attribute(body, site.card_link, "href")
+    href = first_attribute("card", site.card_link, "href", inside=site.card_body)
     hrefs = f"transform({elements('html', site.card)}, card -> {href})"
     return with_costly_columns(pages, hrefs=hrefs)
 

@@ -134,6 +134,5 @@ def match_links_to_pages(
 def link_delays(store: Store) -> DataFrame:
     """The links that the fetcher followed in time, with ``delay_seconds``."""
     followed = store.read(LINK_DELAYS).where("page_at IS NOT NULL")
-    return with_columns(
-        followed, delay_seconds="timestampdiff(MICROSECOND, linked_at, page_at) / 1e6"
-    )
+    delay = "CAST(page_at - linked_at AS INTERVAL SECOND)"
+    return with_columns(followed, delay_seconds=f"double(CAST({delay} AS decimal(18, 6)))")

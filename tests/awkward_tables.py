@@ -21,13 +21,14 @@ _NAN, _INF = float("nan"), float("inf")
 _ODD_PRICES = [1e5, 0.1, 1e12, 0, -1, _INF]
 _TEXTS = [
     *(None, "", " ", "None", "nan", "null", "007", "#1", "a,b", 'say "a"', '"', '""', "\\", '\\"'),
-    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", " a\t", "\xa0a", "\ufeffa", "a\x00b", "🏠", "${x}", "ά"),
+    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", " a\t", "\xa0a", "\ufeffa", "a\x00b", "🏠"),
+    *("${x}", "α\N{COMBINING ACUTE ACCENT}"),
 ]
 _CODES = [None, None, "", "hot", "hot", "hot", "Hot", "01", "1", *map(str, range(100, 120))]
 _LABELS = [
     *("Κήπος:", "ΚΉΠΟΣ:", "κήπος:", "a.b", "`", "x,\ny", '"q"', " a ", "listing_id", "Listing_ID")
 ]
-_PATHS = [f"/ad/{n}" for n in range(45)] + ["/ad/hot"] * 20 + ["/ad/1/", "/ad/1?page=2", "/ad/σ#a"]
+_PATHS = [f"/ad/{n}" for n in range(90)] + ["/ad/hot"] * 40 + ["/ad/1/", "/ad/1?page=2", "/ad/σ#a"]
 _NUMBERS = ["1.234,50", "\xa012 ", "+3", "0", "-5", "1e3", "", "NaN", "1,2,3", "5,", "١٢", "1 2"]
 _FIELD_TEXTS = {
     "code": _CODES,
@@ -126,7 +127,10 @@ def _ad_html(random: Random) -> str:
         '<a class="btn btn-secondary" href="/maps/place/-35.5,+25,17z">',
         '<a class="btn btn-secondary" href="/signin">',
     ]
-    return site.ad_html(**_field_texts(random)) + "".join(random.sample(extras, 2))
+    fields = _field_texts(random)
+    if random.random() < 0.75:
+        fields["code"] = f"new{random.randrange(20)}"
+    return site.ad_html(**fields) + "".join(random.sample(extras, 2))
 
 
 def _snapshots(random: Random) -> list[Row]:
@@ -144,7 +148,7 @@ def _snapshots(random: Random) -> list[Row]:
         ]
         ads = [
             site.snapshot(day, path, random.choice([_ad_html(random)] * 15 + [None, ""]), **fetch())
-            for path in random.choices(_PATHS, k=25)
+            for path in random.choices(_PATHS, k=40)
         ]
         again = [{**ad, "fetched_at": ad["fetched_at"] + timedelta(seconds=1)} for ad in ads[:5]]
         for row in index + ads + again:

@@ -1,6 +1,7 @@
 """Selecting elements, attributes and text from HTML. The broken markup is made up for the tests."""
 
 from html.entities import html5
+from itertools import islice
 from random import Random
 
 import pytest
@@ -113,6 +114,16 @@ def test_tag_soup_reads_as_the_standard_parser_reads_it(spark, tags):
     check(spark, text_of(first_element("text", Selector(tags))), dict(zip(pages, firsts)))
 
 
+def test_an_attribute_is_sought_only_inside_the_first_container(spark):
+    def href(page: str) -> str | None:
+        links = [link for item in islice(parse(page).find("li"), 1) for link in item.find("a")]
+        return links[0].attributes.get("href") if links else None
+
+    random = Random(0)
+    cases = {page: href(page) for page in (tag_soup(random) for _ in range(3000))}
+    check(spark, first_attribute("text", Selector("a"), "href", inside=Selector("li")), cases)
+
+
 def test_a_page_of_megabytes_is_read_to_its_end(spark):
     filler = '<b id="x">a &amp; b</b><br>' * 100_000
     pages = [f"{filler}<p>{filler}{stray}end</p>" for stray in ("", "</i>")]
