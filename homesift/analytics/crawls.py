@@ -8,8 +8,8 @@ from homesift.operators.extraction import card_links
 from homesift.operators.pages import IS_FETCHED
 from homesift.operators.sequences import in_order
 from homesift.operators.skew import look_up, measured, saved
-from homesift.profile import DEFAULT_SITE, SiteProfile
 from homesift.schemas import SNAPSHOT_KEY
+from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # Only a crawl that reached the end of its list shows that an ad is absent.
 _IS_COMPLETE = "stop_reason = 'end_of_list'"

@@ -10,20 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
 from homesift.plans import fetcher, ingest, maintenance, migration
-from homesift.profile import SiteProfile
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
+from homesift.site_profile import SiteRules
 from homesift.sources import installations, listing_store
 from homesift.sources.listings_csv import write_listings_csv
 from homesift.sources.snapshots import read_snapshots
 from homesift.sources.store import Store
 from homesift.sources.tables import read_table, write_table
-from homesift.streaming.crawls import ingest_crawls
+from homesift.streaming import crawls, records
 from homesift.streaming.feeds import arrivals
 
+# Each stream job with the schema of its input and the further arguments that it takes.
+_STREAM_JOBS = {
+    "ingest": (crawls.ingest_crawls, schemas.PAGE_SNAPSHOTS, ["rules"]),
+    "new-urls": (crawls.queue_new_urls, schemas.PAGE_SNAPSHOTS, ["site"]),
+    "fetch-health": (crawls.watch_fetch_health, schemas.PAGE_SNAPSHOTS, ["site"]),
+    "link-delays": (crawls.match_links_to_pages, schemas.PAGE_SNAPSHOTS, ["site"]),
+    "clean": (records.clean_records, schemas.RAW_LISTINGS, ["vocabulary"]),
+    "prices": (records.track_prices, schemas.RAW_LISTINGS, []),
+    "bargains": (records.alert_on_bargains, schemas.RAW_LISTINGS, ["listings", "vocabulary"]),
+}
+
 _ARGUMENTS = {
     "store": {"help": "folder of the store"},
     "snapshots": {"help": "folder of page snapshots"},
+    "landing": {"help": "folder where Parquet files of snapshots or raw records arrive"},
     "plan": {"help": "Parquet table of planned crawls"},
     "installations": {"help": "folder with one old installation per region number"},
     "output": {"help": "folder to write"},
@@ -36,6 +48,7 @@ _ARGUMENTS = {
     "--quarantine": {"help": "new folder for unreadable snapshots, which otherwise fail the job"},
     "--rules": {"help": "JSON file that overrides the site, its labels or its vocabulary"},
     "--run-id": {"help": "the next free one by default", "type": int},
+    "--job": {"help": "ingest by default", "choices": _STREAM_JOBS, "default": "ingest"},
     "--every": {"help": "keep running and look for new files this often, such as '10 minutes'"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
@@ -83,9 +96,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Ingest the Parquet snapshot files that have arrived since the last start."""
-    stream = arrivals(spark, schemas.PAGE_SNAPSHOTS, args.snapshots)
-    writer = ingest_crawls(stream, args.store, _rules(args))
+    """Run a stream job on the files that have arrived since its last start."""
+    rules = _rules(args)
+    listings = Store(spark, args.store).read(listing_store.LISTINGS)
+    known = dict(rules=rules, site=rules.site, vocabulary=rules.vocabulary, listings=listings)
+    job, schema, needs = _STREAM_JOBS[args.job]
+    options = {name: known[name] for name in needs}
+    writer = job(arrivals(spark, schema, args.landing), args.store, **options)
     if args.every:
         writer = writer.trigger(processingTime=args.every)
     writer.start().awaitTermination()
@@ -130,7 +147,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "discover": (_discover, ["snapshots", "store", "output", *_SNAPSHOT_OPTIONS]),
     "ingest": (_ingest, ["snapshots", "store", "--run-id", *_SNAPSHOT_OPTIONS]),
     "catch-up": (_catch_up, ["snapshots", "store", *_SNAPSHOT_OPTIONS]),
-    "stream": (_stream, ["snapshots", "store", "--every", "--rules"]),
+    "stream": (_stream, ["landing", "store", "--job", "--every", "--rules"]),
     "export": (_export, ["store", "output", "--csv"]),
     "back-up": (_back_up, ["store", "--backup"]),
     "restore": (_restore, ["store", "--backup"]),
@@ -158,6 +175,6 @@ def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_snapshots(spark, args.snapshots, args.format, args.quarantine)
 
 
-def _rules(args: Namespace) -> ingest.SiteRules:
-    rules = json.loads(Path(args.rules).read_text(encoding="utf-8")) if args.rules else {}
-    return ingest.SiteRules(SiteProfile.from_dict(rules.pop("site", {})), **rules)
+def _rules(args: Namespace) -> SiteRules:
+    settings = json.loads(Path(args.rules).read_text(encoding="utf-8")) if args.rules else {}
+    return SiteRules.from_dict(settings)

@@ -17,7 +17,7 @@ from homesift.functions import markup_patterns as patterns
 from homesift.functions.entities import REFERENCE, decode_attribute, decode_reference
 from homesift.functions.sql import let, quote
 from homesift.functions.text import extract, extract_all, matched
-from homesift.profile import Selector
+from homesift.site_profile import Selector
 
 
 def elements(html: str, selector: Selector) -> str:

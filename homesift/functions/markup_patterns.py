@@ -7,7 +7,7 @@ something that can't fail.
 
 import re
 
-from homesift.profile import Selector
+from homesift.site_profile import Selector
 
 # Elements that have no content and no end tag.
 _VOID_TAGS = "area base br col embed hr img input link meta param source track wbr"

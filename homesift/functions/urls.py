@@ -5,7 +5,7 @@ import re
 from homesift.functions.numbers import DECIMAL
 from homesift.functions.sql import let, quote
 from homesift.functions.text import matched
-from homesift.profile import SiteProfile
+from homesift.site_profile import SiteProfile
 
 
 def index_url(region: str, page_no: str, site: SiteProfile) -> str:

@@ -17,7 +17,7 @@ from homesift.operators.skew import (
     not_in,
     saved,
 )
-from homesift.profile import DEFAULT_SITE, SiteProfile
+from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # The order in which links are met, which decides between two ads with one code.
 LINK_ORDER = ("crawl_id", "page_no", "link_pos")

@@ -7,8 +7,8 @@ from homesift.functions.sql import constant, quote, with_columns, with_costly_co
 from homesift.functions.text import strip
 from homesift.functions.urls import map_position
 from homesift.operators.pages import IS_FETCHED, ad_pages, index_pages, without_copies
-from homesift.profile import DEFAULT_SITE, SiteProfile
 from homesift.schemas import FIELDS, RAW_AD, SNAPSHOT_KEY
+from homesift.site_profile import DEFAULT_SITE, SiteProfile
 from homesift.wording import CELL_DECORATION, GREEK_LABELS, Labels
 
 # Cells pair by position, so one stray cell would shift every later value to the wrong label.

@@ -9,8 +9,7 @@ from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import with_ad_key
 from homesift.operators.pages import IS_FETCHED, ad_pages
 from homesift.operators.skew import first_per_key, known_keys, look_up, measured
-from homesift.profile import DEFAULT_SITE, SiteProfile
-from homesift.wording import GREEK_LABELS, GREEK_VOCABULARY, Labels, Vocabulary
+from homesift.site_profile import DEFAULT_RULES, SiteRules
 
 
 def clean_lines(ledger: DataFrame) -> DataFrame:
@@ -69,16 +68,12 @@ def shut_out_urls(ledger: DataFrame) -> DataFrame:
 
 
 def recoverable_ads(
-    snapshots: DataFrame,
-    ledger: DataFrame,
-    listings: DataFrame,
-    labels: Labels = GREEK_LABELS,
-    vocabulary: Vocabulary = GREEK_VOCABULARY,
-    site: SiteProfile = DEFAULT_SITE,
+    snapshots: DataFrame, ledger: DataFrame, listings: DataFrame, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
     """The earliest usable page of each shut-out URL, and whether its ad ``is_new``."""
-    pages = look_up(ad_pages(snapshots, site).where(IS_FETCHED), shut_out_urls(ledger), ["url"])
-    ads = cleaned(validate(parse_ads(pages, labels, site)), vocabulary)
+    fetched = ad_pages(snapshots, rules.site).where(IS_FETCHED)
+    pages = look_up(fetched, shut_out_urls(ledger), ["url"])
+    ads = cleaned(validate(parse_ads(pages, rules.labels, rules.site)), rules.vocabulary)
     columns = ("url", "old_outcome", "fetched_at", "code", "transaction", "price", "area")
     earliest = first_per_key(ads, ["url"], ["fetched_at", "crawl_id"]).select(*columns)
     found = measured(with_ad_key(earliest))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from homesift.functions.sql import with_columns
 from homesift.functions.urls import index_page_no, index_url
 from homesift.operators.skew import first_per_key
-from homesift.profile import DEFAULT_SITE, SiteProfile
 from homesift.schemas import SNAPSHOT_KEY
+from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # An empty body counts as fetched; other success codes, such as 203, don't.
 IS_FETCHED = "status <=> 200 AND html IS NOT NULL"

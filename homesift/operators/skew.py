@@ -7,11 +7,11 @@ is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond whic
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homesift.functions.sql import exprs, with_columns
+from homesift.functions.sql import with_columns
 from homesift.session import ensure_checkpoint_dir
 
 BROADCAST_BYTES = "spark.homesift.broadcastBytes"
@@ -50,23 +50,18 @@ def saved(rows: DataFrame) -> DataFrame:
 def measured(
     rows: DataFrame, broadcast_columns: Sequence[str] = (), span_of: str | None = None
 ) -> Measured:
-    """Save ``rows``, and in the same pass count them and the bytes that a broadcast would take.
+    """Save ``rows``, and count them and the bytes that a broadcast would take.
 
     ``span_of`` names a whole-number column, such as the crawl id, whose range is noted too.
     """
     fields = [rows.schema[name] for name in broadcast_columns or rows.columns]
     width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, fields)])
     span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
-    observation = Observation()
-    measures = exprs(
-        "count(*) AS n_rows",
-        f"coalesce(sum({width}), 0) AS n_bytes",
-        f"coalesce({span}, 'false') AS span" if span_of else "'true' AS span",
-    )
-    rows = saved(rows.observe(observation, *measures))
-    found = observation.get
-    fits = found["n_bytes"] <= setting(rows, BROADCAST_BYTES)
-    return Measured(rows, found["n_rows"], fits, found["span"])
+    rows = saved(rows)
+    n_rows, n_bytes, condition = rows.selectExpr(
+        "count(*)", f"coalesce(sum({width}), 0)", f"nvl({span}, 'false')" if span_of else "'true'"
+    ).first()
+    return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), condition)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import first_per_ad
 from homesift.operators.pages import IS_FETCHED, ad_pages, without_copies
-from homesift.plans.ingest import DEFAULT_RULES, SiteRules
+from homesift.site_profile import DEFAULT_RULES, SiteRules
 from homesift.sources.tables import write_table
 
 _OFFER_COLUMNS = "ad_key url fetched_at code transaction location price area price_per_sqm".split()

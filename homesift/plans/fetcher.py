@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from homesift.operators.discovery import covered_links, new_links
 from homesift.operators.pages import index_requests
-from homesift.profile import DEFAULT_SITE, SiteProfile
+from homesift.site_profile import DEFAULT_SITE, SiteProfile
 from homesift.sources.tables import write_table
 
 

@@ -9,7 +9,6 @@ the first row per key. Catching up on a year of crawls is therefore one job, not
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,13 +17,19 @@ from pyspark.sql import DataFrame
 from homesift.functions.dates import minute_stamp
 from homesift.functions.sql import constant, exprs, with_columns
 from homesift.operators.cleaning import cleaned, rejected, validate
-from homesift.operators.discovery import LINK_ORDER, attach_pages, covered_links, new_links
-from homesift.operators.extraction import parse_ads
+from homesift.operators.discovery import (
+    LINK_ORDER,
+    attach_pages,
+    coverage,
+    covered_links,
+    new_links,
+)
+from homesift.operators.extraction import card_links, parse_ads
 from homesift.operators.ledger import ledger_entries
-from homesift.operators.skew import Measured, first_per_key, look_up, measured, saved
+from homesift.operators.skew import Measured, first_per_key, look_up, measured, narrowed, saved
 from homesift.plans.maintenance import back_up_listings
 from homesift.plans.merge import merge_ads
-from homesift.profile import DEFAULT_SITE, SiteProfile
+from homesift.site_profile import DEFAULT_RULES, SiteProfile, SiteRules
 from homesift.sources.listing_store import (
     INHERITED_LEDGER,
     LEDGER,
@@ -34,7 +39,7 @@ from homesift.sources.listing_store import (
     whole_ledger,
 )
 from homesift.sources.store import Store
-from homesift.wording import GREEK_LABELS, GREEK_VOCABULARY, Labels, Vocabulary
+from homesift.wording import Vocabulary
 
 _log = logging.getLogger(__name__)
 
@@ -42,18 +47,6 @@ _log = logging.getLogger(__name__)
 Progress = Callable[[str], None]
 
 
-@dataclass(frozen=True)
-class SiteRules:
-    """Everything that ingestion needs to know about a site."""
-
-    site: SiteProfile = DEFAULT_SITE
-    labels: Labels = field(default_factory=lambda: GREEK_LABELS)
-    vocabulary: Vocabulary = field(default_factory=lambda: GREEK_VOCABULARY)
-
-
-DEFAULT_RULES = SiteRules()
-
-
 class _Run(NamedTuple):
     run_id: int
     # The run's earliest fetch; the clock is never used, so that a replay gives the same rows.
@@ -161,11 +154,13 @@ def _run_days(
     run_ids = {run.started_at.date().isoformat(): run.run_id for run in runs}
     run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
     schedule = crawls.selectExpr("crawl_id", f"{run_id} AS run_id").where("run_id IS NOT NULL")
-    snapshots = look_up(snapshots, measured(schedule, span_of="crawl_id"), ["crawl_id"])
+    schedule = measured(schedule, span_of="crawl_id")
 
-    links = new_links(covered_links(snapshots, rules.site), whole_ledger(store), ["run_id"])
-    work = measured(links, ["run_id", "url"])
-    attempts = first_per_key(attempt(work, snapshots, rules, ["run_id"]), ["url"], ["run_id"])
+    index = coverage(narrowed(snapshots, schedule, ["crawl_id"]), rules.site).pages
+    links = card_links(look_up(index, schedule, ["crawl_id"]), rules.site)
+    work = measured(new_links(links, whole_ledger(store), ["run_id"]), ["run_id", "url"])
+    pages = look_up(snapshots, schedule, ["crawl_id"])
+    attempts = first_per_key(attempt(work, pages, rules, ["run_id"]), ["url"], ["run_id"])
     _save(store, runs, work.rows, saved(attempts), rules.vocabulary, _log_progress)
     store.notes["run_days"] = sorted({*store.notes.get("run_days", ()), *run_ids})
 

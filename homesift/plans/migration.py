@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from homesift.functions.sql import with_columns
 from homesift.operators import legacy
 from homesift.operators.merging import with_listing_ids
-from homesift.plans.merge import drop_repeats
+from homesift.plans.merge import merge_ads
 from homesift.sources.listing_store import start_store
 from homesift.sources.store import Store
 from homesift.sources.tables import write_table
@@ -35,11 +35,10 @@ def start_store_from_tables(
     The old rows have no ids, so they are numbered by region and position. ``ledger`` is a Parquet
     table of the URLs that the installations had seen.
     """
-    folder = f"{store_path}/migration"
-    imported = with_columns(import_tables(files, folder, vocabulary), listing_id="bigint(NULL)")
-    write_table(with_listing_ids(imported, ["pref", "row_no"]), f"{folder}/numbered")
-    store = start_store(files.sparkSession, store_path, f"{folder}/numbered", ledger)
-    drop_repeats(store)
+    imported = import_tables(files, f"{store_path}/migration", vocabulary)
+    ads = with_listing_ids(with_columns(imported, listing_id="bigint(NULL)"), ["pref", "row_no"])
+    store = start_store(files.sparkSession, store_path, ledger=ledger)
+    merge_ads(store, ads, ["listing_id"])
     store.commit()
     return store
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, quote
 from homesift.operators.ledger import seen_urls
-from homesift.plans.ingest import DEFAULT_RULES, SiteRules, ingest
+from homesift.plans.ingest import ingest
+from homesift.site_profile import DEFAULT_RULES, SiteRules
 from homesift.sources.listing_store import LEDGER, LISTINGS, REJECTS, RUNS, whole_ledger
 from homesift.sources.store import Store
 

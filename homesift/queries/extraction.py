@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift.operators import extraction
 from homesift.plans.archive import write_raw_records
-from homesift.plans.ingest import SiteRules
-from homesift.profile import SiteProfile
 from homesift.queries import views
 from homesift.schemas import SNAPSHOT_KEY
 from homesift.session import new_work_folder
+from homesift.site_profile import SiteProfile, SiteRules
 from homesift.sources.tables import InputTables
 
 # A site of articles whose navigation lists stand in for cards.

@@ -11,6 +11,7 @@ from homesift.plans.archive import write_offers
 from homesift.plans.recovery_drill import recovery_drill
 from homesift.queries import views
 from homesift.session import new_work_folder
+from homesift.site_profile import SiteRules
 from homesift.sources import ledger_files
 from homesift.sources.listing_store import LEDGER, LISTINGS, RUNS, start_store
 from homesift.sources.snapshots import read_snapshots, write_snapshots_json
@@ -24,17 +25,12 @@ def new_store(spark: SparkSession, tables: InputTables) -> Store:
     return start_store(spark, folder, tables.path("listings"), tables.path("url_ledger"))
 
 
-def site_rules(tables: InputTables) -> ingest.SiteRules:
-    """The default site with the given labels and vocabulary."""
-    return ingest.SiteRules(labels=tables.labels(), vocabulary=tables.vocabulary())
-
-
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings after one whole run over all stored crawls."""
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
     run_id = ingest.next_run_id(store)
-    store = ingest.ingest(tables.snapshots_to_parse(), store.path, run_id, site_rules(tables))
+    store = ingest.ingest(tables.snapshots_to_parse(), store.path, run_id, tables.rules())
     listings = with_ad_key(store.read(LISTINGS))
     return listings.selectExpr("ad_key", "listing_id", "url", "fetched_at", *views.CLEAN_AD)
 
@@ -43,7 +39,7 @@ def ingest_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one run per crawl day, each on the store that the run before left."""
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
-    store = ingest.ingest_by_day(tables.snapshots_to_parse(), store.path, site_rules(tables))
+    store = ingest.ingest_by_day(tables.snapshots_to_parse(), store.path, tables.rules())
     return store.read(RUNS)
 
 
@@ -52,14 +48,14 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = new_store(spark, tables)
     run_id = ingest.next_run_id(store)
-    return recovery_drill(tables.snapshots_to_parse(), store.path, run_id, site_rules(tables))
+    return recovery_drill(tables.snapshots_to_parse(), store.path, run_id, tables.rules())
 
 
 def rebuild_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct homes on offer and their unit prices, from the page archive alone."""
     tables = InputTables(spark, data_dir)
     folder = new_work_folder(spark, "offers")
-    return write_offers(tables.snapshots_to_parse(), folder, site_rules(tables))
+    return write_offers(tables.snapshots_to_parse(), folder, tables.rules())
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +113,7 @@ def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = start_store(spark, new_work_folder(spark, "store"), ledger=tables.path("url_ledger"))
     run_id = ingest.next_run_id(store)
-    rules = ingest.SiteRules(labels=tables.labels())
+    rules = SiteRules(labels=tables.labels())
     work = ingest.work_list(store, tables.snapshots_to_parse(), run_id, rules.site)
     ingest.record_attempts(store, ingest.attempt(work, tables.page_snapshots(), rules), [run_id])
     store.commit()

@@ -44,11 +44,7 @@ def recover_rejected_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that the ledger shut out after a failed attempt, but that have a usable page now."""
     tables = InputTables(spark, data_dir)
     return ledger.recoverable_ads(
-        tables.page_snapshots(),
-        tables.url_ledger(),
-        tables.listings(),
-        tables.labels(),
-        tables.vocabulary(),
+        tables.page_snapshots(), tables.url_ledger(), tables.listings(), tables.rules()
     )
 
 

@@ -8,7 +8,7 @@ from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import look_up
 from homesift.plans.records import CLEAN_RECORDS, QUARANTINE
 from homesift.queries import views
-from homesift.queries.ingestion import new_store, site_rules
+from homesift.queries.ingestion import new_store
 from homesift.session import new_work_folder
 from homesift.sources.listing_store import LISTINGS, RUNS
 from homesift.sources.tables import InputTables
@@ -19,7 +19,7 @@ from homesift.streaming.replay import in_any_order, in_day_order, replay
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the ingest adds as crawls arrive, each with the day that added it."""
     tables = InputTables(spark, data_dir)
-    job = partial(crawls.ingest_crawls, rules=site_rules(tables))
+    job = partial(crawls.ingest_crawls, rules=tables.rules())
     store = replay(in_day_order(tables.page_snapshots()), job, new_store(spark, tables).path)
     added = look_up(store.read(LISTINGS), store.read(RUNS).select("run_id", "run_day"), ["run_id"])
     return with_ad_key(added).selectExpr("ad_key", "run_day", "url", "fetched_at", *views.CLEAN_AD)

@@ -1,9 +1,11 @@
 """Where a site keeps things: its URLs and the elements that hold each part of an ad."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from typing import Any
 
+from homesift.wording import GREEK_LABELS, GREEK_VOCABULARY, Labels, Vocabulary
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -49,13 +51,27 @@ class SiteProfile:
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> "SiteProfile":
         """Build a profile from plain data, such as parsed JSON. Nested mappings are selectors."""
-        return replace(
-            cls(),
+        return cls(
             **{
                 name: Selector(**value) if isinstance(value, Mapping) else value
                 for name, value in settings.items()
-            },
+            }
         )
 
 
-DEFAULT_SITE = SiteProfile()
+@dataclass(frozen=True)
+class SiteRules:
+    """Everything that it takes to get listings from a site: its layout and its wording."""
+
+    site: SiteProfile = field(default_factory=SiteProfile)
+    labels: Labels = field(default_factory=lambda: GREEK_LABELS)
+    vocabulary: Vocabulary = field(default_factory=lambda: GREEK_VOCABULARY)
+
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> "SiteRules":
+        """Build the rules from plain data. Whatever it leaves out keeps its default."""
+        return cls(**{**settings, "site": SiteProfile.from_dict(settings.get("site", {}))})
+
+
+DEFAULT_RULES = SiteRules()
+DEFAULT_SITE = DEFAULT_RULES.site

@@ -53,4 +53,6 @@ def whole_ledger(store: Store) -> DataFrame:
 
 def numbered_listings(store: Store) -> DataFrame:
     """The listings with a ``listing_id`` in every row, which is how reports expect them."""
+    if not store.has(LISTINGS):
+        raise FileNotFoundError(f"There are no listings at {store.path}.")
     return with_listing_ids(store.read(LISTINGS), ["run_id", *_PLACES]).select(*schemas.LISTINGS)

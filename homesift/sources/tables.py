@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from homesift import schemas
 from homesift.schemas import Schema, ddl
+from homesift.site_profile import SiteRules
 from homesift.wording import Labels, Vocabulary
 
 # Labels and terms are compiled into expressions, which only makes sense for a site's own wording.
@@ -108,6 +109,10 @@ class InputTables:
             vocabulary.setdefault(row.field, {})[row.term] = row.replacement
         return vocabulary
 
+    def rules(self) -> SiteRules:
+        """The default layout with these labels and this vocabulary."""
+        return SiteRules(labels=self.labels(), vocabulary=self.vocabulary())
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, schemas.INPUT_TABLES[name], self.path(name))
 

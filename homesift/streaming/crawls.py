@@ -10,9 +10,9 @@ from homesift.functions.sql import exprs, quote, with_columns
 from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import classify, index_pages
 from homesift.operators.skew import look_up, measured, not_in
-from homesift.plans.ingest import DEFAULT_RULES, SiteRules, add_daily_runs
-from homesift.profile import DEFAULT_SITE, SiteProfile
+from homesift.plans.ingest import add_daily_runs
 from homesift.schemas import SNAPSHOT_KEY
+from homesift.site_profile import DEFAULT_RULES, DEFAULT_SITE, SiteProfile, SiteRules
 from homesift.sources.listing_store import whole_ledger
 from homesift.sources.store import Store, Table
 from homesift.streaming.feeds import into_store

@@ -62,6 +62,12 @@ def test_rules_come_from_a_json_file(spark, data_root, tmp_path):
     assert {url.split("/")[2] for url in urls} == {"other.example"}
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_store_is_not_exported_as_an_empty_table(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["export", f"{tmp_path}/stroe", f"{tmp_path}/csv", "--csv"])
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_query_is_run_by_its_name(data_root, capsys):
     main(["query", "read_ledger", f"{data_root}/sf0.001"])

@@ -9,7 +9,7 @@ from homesift.functions.urls import index_page_no
 from homesift.operators.discovery import coverage
 from homesift.operators.extraction import parse_ads
 from homesift.operators.pages import index_requests
-from homesift.profile import DEFAULT_SITE
+from homesift.site_profile import DEFAULT_SITE
 from tests.helpers import column_of, evaluate, frame, rows_of
 from tests.site import START, index_page, snapshot, table
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from homesift.functions.markup import elements, first_attribute, first_element, text_of
-from homesift.profile import Selector
+from homesift.site_profile import Selector
 from tests.awkward_tables import tag_soup
 from tests.helpers import evaluate
 from tests.plain.markup import parse
