@@ -1,6 +1,6 @@
 """Exact neighbour searches among points with a ``listing_id``, a ``lat`` and a ``lon``.
 
-Both join on the cubes of a grid in space. A point lives in one cube and looks into the at most
+They join on the cubes of a grid in space. A point lives in one cube and looks into the at most
 eight that its search radius touches, so only points that are near each other ever meet.
 """
 
@@ -9,17 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homesift.functions.geo import cartesian, distance_m, z_order
-from homesift.functions.sql import exprs, with_columns
-from homesift.operators.sequences import in_order
-from homesift.operators.skew import look_up, salted_join, top_per_key
+from homesift.functions.sql import exprs, with_columns, with_costly_columns
+from homesift.operators.sequences import OrderedRows, in_order
+from homesift.operators.skew import Measured, look_up, measured, salted_join, top_per_key
 
 _AXES = ("x", "y", "z")
 _CUBE = ("edge", "cube_x", "cube_y", "cube_z")
+_DISTANCE = distance_m("lat", "lon", "other.lat", "other.lon")
 # Covers rounding in the coordinates; true distances decide in the end.
 _SLACK_M = 0.001
 _GRID_LEVELS = 5
 # The work in a cube grows with the square of its points, so it is split far earlier than a key.
 _POINTS_PER_TASK = 2_000
+# A speck is a cube so small that all distances within it round to 0 metres.
+_SPECK_M = 0.25
+_SPECK = f"array({', '.join(f'floor({v} / {_SPECK_M})' for v in cartesian('lat', 'lon').values())})"
 
 
 def close_pairs(
@@ -30,8 +34,7 @@ def close_pairs(
     The other point's columns are in the struct ``other``; ``distance_m`` is added.
     """
     grid = {"edge": f"{4 * radius_m}D", "radius": f"{radius_m}D"}
-    searches = _searched_cubes(with_columns(points, **grid))
-    return _meet(searches, _home_cubes(others, keys, grid["edge"]), keys)
+    return _meet(with_columns(points, **grid), _home_cubes(others, keys, grid["edge"]), keys)
 
 
 def nearest(points: DataFrame, keys: Sequence[str], k: int, radius_m: float) -> DataFrame:
@@ -40,40 +43,81 @@ def nearest(points: DataFrame, keys: Sequence[str], k: int, radius_m: float) ->
     Neighbours are ordered by distance in whole metres, then by id. Adds ``rank``, ``distance_m``
     and the neighbour's columns as the struct ``other``. ``points`` is read twice.
 
-    Two steps keep a crowded town centre from costing the square of its size. Of points on one spot
-    only the first ``k + 1`` can be anyone's neighbour, and one search serves them all. And each
-    search goes only as far as it must, on a grid of matching fineness: any ``k`` other points bound
-    the distance of the ``k``-th nearest, and those next to a point in Z-order bound it tightly.
+    Three steps keep a crowded place from costing the square of its size. Of the points on one spot
+    only the first few can be anyone's neighbour, and one search serves them all. A search goes only
+    as far as it must. And where spots are so dense that distances tie, only low ids are looked at.
     """
     spot = [*keys, "lat", "lon"]
-    eligible = top_per_key(points, spot, ["listing_id"], k + 1, "turn")
-    eligible = with_columns(eligible, place=z_order("lat", "lon"))
-    curve = in_order(eligible, keys, ["place", "listing_id"])
-
-    around = curve.with_surrounding("around", "struct(lat, lon)", k).rows.where("turn = 1")
-    distances = f"transform(around, near -> {distance_m('lat', 'lon', 'near.lat', 'near.lon')})"
-    # One more metre takes in everything that rounds to the same distance.
-    radius = f"least(get(sort_array({distances}), {k}) + 1, {radius_m}D) AS radius"
-    edges = ", ".join(f"{2 * radius_m / 4**level}D" for level in range(_GRID_LEVELS))
-    searches = with_columns(
-        around.selectExpr(*spot, radius),
-        edge=f"array_min(filter(array({edges}), length -> length >= 2 * radius))",
-    )
-    homes = _home_cubes(curve.rows.drop("turn", "place"), keys, f"explode(array({edges}))")
-
-    order = ["round(distance_m)", "other.listing_id"]
-    closest = top_per_key(_meet(_searched_cubes(searches), homes, keys), spot, order, k + 1, "turn")
+    # A spot's shortlist has room for the asking point itself.
+    length = k + 1
+    eligible = top_per_key(points, spot, ["listing_id"], length, "turn")
+    curve = in_order(eligible, keys, [z_order("lat", "lon"), "listing_id"])
+    eligible = curve.rows.drop("turn")
+    spots = _with_search_radius(curve, length, radius_m).where("turn = 1").select(*spot, "radius")
+
+    crowds = _crowded_specks(curve.rows.where("turn = 1"), keys, length)
+    if crowds.n_rows:
+        spots = look_up(with_columns(spots, speck=_SPECK), crowds, [*keys, "speck"], "left")
+        apart = spots.where("crowd IS NULL").select(*spot, "radius")
+        found = _search(apart, eligible, keys, radius_m).unionByName(
+            _search_crowds(spots, crowds.rows, eligible, keys)
+        )
+    else:
+        found = _search(spots, eligible, keys, radius_m)
+
+    closest = top_per_key(found, spot, ["round(distance_m)", "other.listing_id"], length, "turn")
     shortlists = closest.groupBy(*spot).agg(
         *exprs("sort_array(collect_list(struct(turn, distance_m, other))) AS shortlist")
     )
-    others = f"slice(filter(shortlist, found -> found.other.listing_id != listing_id), 1, {k})"
+    others = f"slice(filter(shortlist, entry -> entry.other.listing_id != listing_id), 1, {k})"
     return (
-        look_up(points, shortlists, spot)
-        .selectExpr("*", f"posexplode({others}) AS (place, found)")
-        .selectExpr(*points.columns, "place + 1 AS rank", "found.distance_m", "found.other")
+        salted_join(points, shortlists, spot, spread_by="listing_id")
+        .selectExpr("*", f"posexplode({others}) AS (place, entry)")
+        .selectExpr(*points.columns, "place + 1 AS rank", "entry.distance_m", "entry.other")
     )
 
 
+def _with_search_radius(curve: OrderedRows, length: int, max_radius_m: float) -> DataFrame:
+    """Add a ``radius`` that certainly holds a point's shortlist.
+
+    Any ``length`` points bound it, and those around the point in Z-order bound it tightly. The half
+    metre takes in everything that rounds to the same distance.
+    """
+    around = curve.with_surrounding("around", "struct(lat, lon)", length - 1).rows
+    bound = f"get(sort_array(transform(around, other -> {_DISTANCE})), {length - 1})"
+    return with_costly_columns(around, radius=f"least(round({bound}) + 0.5, {max_radius_m}D)")
+
+
+def _search(
+    spots: DataFrame, others: DataFrame, keys: Sequence[str], max_radius_m: float
+) -> DataFrame:
+    """Each spot with the others in its ``radius``, on the finest grid that suits the radius."""
+    edges = f"array({', '.join(f'{2 * max_radius_m / 4**n}D' for n in range(_GRID_LEVELS))})"
+    searches = with_columns(spots, edge=f"array_min(filter({edges}, size -> size >= 2 * radius))")
+    return _meet(searches, _home_cubes(others, keys, f"explode({edges})"), keys)
+
+
+def _crowded_specks(spots: DataFrame, keys: Sequence[str], length: int) -> Measured:
+    """The specks with enough spots to fill a shortlist; ``crowd`` is the last of those by id."""
+    placed = with_columns(spots, speck=_SPECK, crowd="struct(listing_id, lat, lon)")
+    lowest = top_per_key(placed, [*keys, "speck"], ["listing_id"], length, "place")
+    return measured(lowest.where(f"place = {length}").select(*keys, "speck", "crowd"))
+
+
+def _search_crowds(
+    spots: DataFrame, crowds: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Each spot of a crowd with the others that could displace the crowd's own first spots.
+
+    Those are at 0 metres too and have a lower id. The larger a crowd is, the fewer they are.
+    """
+    rivals = close_pairs(crowds.select(*keys, "crowd.*"), others, keys, 0.5 + 3**0.5 * _SPECK_M)
+    rivals = rivals.where("other.listing_id <= listing_id").select("listing_id", "other")
+    members = spots.where("crowd IS NOT NULL").select(*keys, "lat", "lon", "crowd.listing_id")
+    met = salted_join(members, rivals, ["listing_id"], "inner", "lat, lon", _POINTS_PER_TASK)
+    return with_columns(met, distance_m=_DISTANCE).where("distance_m < 0.5").drop("listing_id")
+
+
 def _home_cubes(points: DataFrame, keys: Sequence[str], edge: str) -> DataFrame:
     placed = with_columns(points, other="struct(*)", **cartesian("lat", "lon"))
     return with_columns(placed, edge=edge).selectExpr(
@@ -90,8 +134,7 @@ def _searched_cubes(searches: DataFrame) -> DataFrame:
 
 
 def _meet(searches: DataFrame, homes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    met = salted_join(
-        homes, searches, [*keys, *_CUBE], "inner", "other.listing_id", _POINTS_PER_TASK
-    )
-    met = with_columns(met, distance_m=distance_m("lat", "lon", "other.lat", "other.lon"))
-    return met.where("distance_m <= radius").drop("radius", *_CUBE)
+    cubes, on = _searched_cubes(searches), [*keys, *_CUBE]
+    met = salted_join(homes, cubes, on, "inner", "other.listing_id", _POINTS_PER_TASK)
+    near = with_columns(met, distance_m=_DISTANCE).where("distance_m <= radius")
+    return near.drop("radius", *_CUBE)
