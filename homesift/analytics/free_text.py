@@ -37,7 +37,8 @@ def _count_before(words: str, data_type: str = "int") -> Callable[[str], str]:
     return lambda text: f"{data_type}(try_cast({matched(text, pattern)} AS int))"
 
 
-def _named_type(text: str) -> str:
+def named_type(text: str) -> str:
+    """The type of home that a text names, or null."""
     cases = " ".join(
         f"WHEN {text} RLIKE {quote(f'(?iu){words}')} THEN {quote(name)}"
         for name, words in _TYPE_WORDS.items()
@@ -46,7 +47,7 @@ def _named_type(text: str) -> str:
 
 
 _RULES = (
-    _Rule("type", _named_type),
+    _Rule("type", named_type),
     _Rule("floor", _count_before(r"(?:ος|ου|ο)\s+[όο]ρ[όο]φ", "double")),
     _Rule("bedrooms", _count_before("υ/δ|υπνοδωμ")),
     _Rule("bathrooms", _count_before("μπ[άα]νι[οα]")),

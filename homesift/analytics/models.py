@@ -5,6 +5,7 @@ Attributes enter as tokens such as ``floor=2.0``, so a null or unseen value simp
 """
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -13,20 +14,23 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from homesift.analytics.free_text import named_type
 from homesift.analytics.market import priced_ads
 from homesift.functions.sql import constant, with_columns
-from homesift.functions.text import extract, strip
+from homesift.functions.text import strip
 from homesift.operators.medians import grouped_medians
 from homesift.operators.merging import first_per_ad
 from homesift.operators.skew import look_up, saved
 
 RECENT_DAYS = 90
 
+# The size of a model. Rarer attribute values are treated like unseen ones.
 _MAX_TOKENS = 2_000
 # A location's level is trusted as if this many more of its ads had had the overall level.
 _PRIOR_ADS = 1
 # Mistyped prices are off by orders of magnitude; this limits their pull on least squares.
 _MAX_LOG_RESIDUAL = 0.7
+# Keeps a predicted price finite and above 0, whatever the area.
 _MAX_LOG_DOUBLE = 700
 
 _PRICE_ATTRIBUTES = {
@@ -38,7 +42,7 @@ _PRICE_ATTRIBUTES = {
 }
 _TYPE_ATTRIBUTES = {
     "size": "floor(ln(area) * 12)",
-    "heading": extract("name", r"(\p{L}+)"),
+    "named": f"coalesce({named_type('name')}, {named_type('description')})",
     **{name: name for name in ("transaction", "bedrooms", "floor", "type_of_type", "stone")},
 }
 
@@ -112,8 +116,7 @@ def market_segments(listings: DataFrame, n_segments: int = 6) -> DataFrame:
     """The homes for sale, clustered by k-means on their standardised log size and unit price."""
     ads = priced_ads(listings).where("transaction = 'Sale'")
     ads = saved(ads.selectExpr("listing_id", "ln(area) AS size", "ln(unit_price) AS price"))
-    moments = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), NULL)".format
-    size, price = ads.selectExpr(moments("size"), moments("price")).first()
+    size, price = ads.selectExpr(_moments("size"), _moments("price")).first()
     scored = ads.selectExpr(
         "listing_id",
         f"{_standardised('size', size)} AS size_score",
@@ -137,8 +140,8 @@ def _tokens(attributes: Mapping[str, str]) -> str:
 def _with_age(ads: DataFrame) -> DataFrame:
     """Save ``ads`` and add ``age_days`` and ``is_recent``, counted from their latest fetch."""
     ads = saved(ads)
-    latest = ads.selectExpr("string(max(fetched_at))").first()[0]
-    latest = f"try_cast('{latest}' AS timestamp_ntz)"
+    last_fetch = ads.selectExpr("max(fetched_at)").first()[0]
+    latest = f"TIMESTAMP_NTZ '{last_fetch or datetime.max}'"
     return with_columns(
         ads,
         age_days=f"timestampdiff(DAY, fetched_at, {latest})",
@@ -157,9 +160,14 @@ def _with_base_level(ads: DataFrame) -> DataFrame:
     return with_columns(ads, base=f"coalesce({blended}, overall)")
 
 
+def _moments(value: str) -> str:
+    """The mean and the standard deviation; null if the values don't vary."""
+    return f"if(min({value}) < max({value}), array(avg({value}), stddev_pop({value})), NULL)"
+
+
 def _standardised(value: str, moments: list[float] | None) -> str:
-    """The distance from the mean in standard deviations; 0 if the values don't vary."""
-    return "coalesce(({} - {}D) / {}D, 0)".format(value, *moments) if moments else "0D"
+    """The distance from the mean in standard deviations, declared as never null for MLlib."""
+    return f"coalesce(({value} - {moments[0]}D) / {moments[1]}D, 0)" if moments else "0D"
 
 
 def _limited(value: str, limit: float = _MAX_LOG_RESIDUAL) -> str:

@@ -23,7 +23,7 @@ from homesift.streaming.feeds import arrivals
 
 # Each stream job with the schema of its input and the further arguments that it takes.
 _STREAM_JOBS = {
-    "ingest": (crawls.ingest_crawls, schemas.PAGE_SNAPSHOTS, ["rules"]),
+    "ingest": (crawls.ingest_crawls, schemas.PAGE_SNAPSHOTS, ["rules", "landing"]),
     "new-urls": (crawls.queue_new_urls, schemas.PAGE_SNAPSHOTS, ["site"]),
     "fetch-health": (crawls.watch_fetch_health, schemas.PAGE_SNAPSHOTS, ["site"]),
     "link-delays": (crawls.match_links_to_pages, schemas.PAGE_SNAPSHOTS, ["site"]),
@@ -98,8 +98,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job on the files that have arrived since its last start."""
     rules = _rules(args)
-    listings = Store(spark, args.store).read(listing_store.LISTINGS)
-    known = dict(rules=rules, site=rules.site, vocabulary=rules.vocabulary, listings=listings)
+    known = {
+        "rules": rules,
+        "site": rules.site,
+        "vocabulary": rules.vocabulary,
+        "landing": args.landing,
+        "listings": Store(spark, args.store).read(listing_store.LISTINGS),
+    }
     job, schema, needs = _STREAM_JOBS[args.job]
     options = {name: known[name] for name in needs}
     writer = job(arrivals(spark, schema, args.landing), args.store, **options)

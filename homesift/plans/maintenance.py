@@ -17,7 +17,7 @@ def back_up_listings(store: Store, path: str | None = None) -> None:
 
 
 def restore_listings(store: Store, path: str | None = None) -> None:
-    """Put the safety copy in place of the listings."""
+    """Put the safety copy in place of the listings. The ledger and the runs stay as they are."""
     store.replace(LISTINGS, read_backup(store.spark, LISTINGS.schema, path or backup_path(store)))
     store.notes["listings_are_distinct"] = False
     store.commit()

@@ -1,7 +1,5 @@
 """Jobs on a stream of page snapshots. Each returns a writer for the caller to start."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,11 +9,11 @@ from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import classify, index_pages
 from homesift.operators.skew import look_up, measured, not_in
 from homesift.plans.ingest import add_daily_runs
-from homesift.schemas import SNAPSHOT_KEY
+from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_RULES, DEFAULT_SITE, SiteProfile, SiteRules
 from homesift.sources.listing_store import whole_ledger
 from homesift.sources.store import Store, Table
-from homesift.streaming.feeds import into_store
+from homesift.streaming.feeds import arrived, into_store
 
 _RESULTS = ("ok", "gone", "throttled", "server_error", "other")
 _HOURLY_COUNTS = ("n_fetches", *(f"n_{result}" for result in _RESULTS))
@@ -48,10 +46,24 @@ LINK_DELAYS = Table(
 
 
 def ingest_crawls(
-    snapshots: DataFrame, store_path: str, rules: SiteRules = DEFAULT_RULES
+    snapshots: DataFrame,
+    store_path: str,
+    rules: SiteRules = DEFAULT_RULES,
+    landing: str | None = None,
 ) -> DataStreamWriter:
-    """Ingest crawls as they arrive, with one run per crawl day. Crawls must arrive whole."""
-    return into_store(snapshots, store_path, "ingest", partial(add_daily_runs, rules=rules))
+    """Ingest crawls as they arrive, with one run per crawl day of each batch.
+
+    If a crawl's ad pages may arrive apart from its index pages, name the stream's ``landing``
+    folder. Each batch then rereads the crawls that it touches, and the ledger skips what is done.
+    """
+
+    def apply(store: Store, batch: DataFrame) -> None:
+        if landing:
+            touched = measured(batch.select("crawl_id").distinct(), span_of="crawl_id")
+            batch = look_up(arrived(store.spark, PAGE_SNAPSHOTS, landing), touched, ["crawl_id"])
+        add_daily_runs(store, batch, rules)
+
+    return into_store(snapshots, store_path, "ingest", apply)
 
 
 def queue_new_urls(

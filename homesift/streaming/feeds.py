@@ -24,6 +24,11 @@ def arrivals(
     return reader.parquet(folder)
 
 
+def arrived(spark: SparkSession, schema: Schema, folder: str) -> DataFrame:
+    """Everything under a landing folder so far, as a plain table."""
+    return spark.read.schema(ddl(schema)).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def into_store(
     stream: DataFrame, store_path: str, job: str, apply: Callable[[Store, DataFrame], None]
 ) -> DataStreamWriter:

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from homesift import schemas
+from homesift.sources.listing_store import LISTINGS
 from homesift.sources.store import Store, Table
 from homesift.streaming import crawls, records
 from homesift.streaming.feeds import arrivals, into_store
 from homesift.streaming.replay import replay
 from tests.helpers import arrow_table, column_of, frame, rows_of
-from tests.site import BASE_URL, index_page, snapshot
+from tests.site import BASE_URL, ad_page, index_page, snapshot
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 
@@ -47,6 +48,19 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(
     assert column_of(Store(spark, f"{tmp_path}/store").read(NUMBERS), "id") == [0, 1, 2]
 
 
+def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
+    landing, store = f"{tmp_path}/landing", f"{tmp_path}/store"
+    pieces = [
+        [index_page(1, 1, "/a", "/b"), ad_page(1, "/a", code="A"), ad_page(1, "/c", code="C")],
+        [index_page(1, 2, "/c"), ad_page(1, "/b", code="B")],
+    ]
+    for number, piece in enumerate(pieces):
+        frame(spark, schemas.PAGE_SNAPSHOTS, piece).write.parquet(f"{landing}/{number}")
+        stream = arrivals(spark, schemas.PAGE_SNAPSHOTS, landing)
+        crawls.ingest_crawls(stream, store, landing=landing).start().awaitTermination()
+    assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B", "C"]
+
+
 def test_a_late_record_takes_its_place_among_the_prices(spark, tmp_path):
     def record(day: int, price: str):
         offer = {"code": "A", "transaction": "Πώληση", "area": "50", "price": price}
