@@ -87,7 +87,8 @@ def _elements_by_stack(html: str, selector: Selector) -> str:
     """``elements`` for any markup at all."""
 
     def contents(tokens: str) -> str:
-        between = f"array_join(slice({tokens}, span[0] + 2, span[1] - span[0] - 1), '')"
+        start, end = "int(shiftright(span, 32))", f"int(span % {2**32})"
+        between = f"array_join(slice({tokens}, {start} + 2, {end} - {start} - 1), '')"
         return f"transform({_spans(_tags(tokens, selector), f'size({tokens})')}, span -> {between})"
 
     return let("tokens", extract_all(html, f"[^<]+|{patterns.markup()}|<", 0), contents)
@@ -105,18 +106,22 @@ def _tags(tokens: str, selector: Selector) -> str:
 
 
 def _spans(tags: str, n_tokens: str) -> str:
-    """For each selected element, the places of its start tag and of whatever ends it."""
+    """For each selected element, the places of its start tag and of whatever ends it.
+
+    The two share one long, because a fold copies its state at every step and numbers copy fastest.
+    """
 
     def spans_with(closed: str, until: str) -> str:
         return f"""state.spans || transform(
-            filter({closed}, opened -> opened.selected), opened -> array(opened.place, {until}))"""
+            filter({closed}, opened -> opened.selected),
+            opened -> shiftleft(bigint(opened.place), 32) + {until})"""
 
     n_closed = "int(array_position(state.open.name, substr(tag.name, 2)))"
     return f"""aggregate(
         {tags},
         CAST(struct(array(), array()) AS struct<
             open: array<struct<name: string, place: int, selected: boolean>>,
-            spans: array<array<int>>>),
+            spans: array<bigint>>),
         (state, tag) -> CASE
             WHEN tag.name = '' THEN named_struct(
                 'open', state.open, 'spans', {spans_with("array(tag)", "tag.place + 1")})

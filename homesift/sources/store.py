@@ -7,7 +7,7 @@ could see and nothing that its next attempt must clean up, and no stored file is
     <store>/manifests/000000007.json
     <store>/<table>/000000007-<random>/part-*.parquet
 
-A store has one writer at a time.
+A store has one writer at a time. Manifests before the newest are only a record of its history.
 """
 
 import json

@@ -10,6 +10,7 @@ from homesift.operators.discovery import attach_pages
 from homesift.operators.extraction import ad_attributes, page_links, parse_ads
 from homesift.operators.merging import new_ads
 from homesift.operators.skew import measured, narrowed
+from homesift.sources.snapshots import read_snapshots
 from homesift.sources.tables import InputTables
 from tests.helpers import LARGE_SCALE_SETTINGS, session_settings
 
@@ -70,5 +71,7 @@ def test_reports_limit_each_group_before_the_shuffle_and_skip_the_texts(tables,
 
 def test_the_span_of_a_batch_reaches_the_scan_of_the_history(spark, tables, plan_of):
     batch = measured(spark.range(5, 8).toDF("crawl_id"), span_of="crawl_id")
-    plan = plan_of(narrowed(tables.page_snapshots(), batch, ["crawl_id"]))
+    snapshots = read_snapshots(spark, tables.path("page_snapshots"))
+    plan = plan_of(narrowed(snapshots, batch, ["crawl_id"]).select("url"))
+    assert "html" not in plan
     assert "GreaterThanOrEqual(crawl_id,5), LessThanOrEqual(crawl_id,7)" in plan
