@@ -1,40 +1,29 @@
 """A summary of the ledger, at about three bytes per URL, that tells which URLs are certainly new.
 
-A URL's hash picks a bucket and gives a 24-bit fingerprint. The summary is a table with one row of
-fingerprints per bucket. Unlike one Bloom filter, it is built and probed in parallel, never has to
-fit one machine, and lets a fetcher load only the buckets that it needs.
+It is a table of small Bloom filters, so it is built and probed in parallel, never has to fit one
+machine, and lets a fetcher load only the blocks that it needs.
 """
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import exprs
+from homesift.functions.sql import with_columns
+from homesift.operators import bloom
 from homesift.operators.skew import look_up
 
-# A new URL then matches by chance about once in 20,000 times.
-_URLS_PER_BUCKET = 256
-_FINGERPRINT = "unhex(lpad(hex(xxhash64(url) & 16777215), 6, '0'))"
+_BYTES_PER_URL = 3
 
 
 def summarise(seen: DataFrame) -> DataFrame:
     """The summary of the URLs in ``seen``, which may repeat."""
-    n_buckets = seen.selectExpr("approx_count_distinct(url)").first()[0] // _URLS_PER_BUCKET + 1
-    entries = seen.selectExpr(f"{_bucket(n_buckets)} AS bucket", f"{_FINGERPRINT} AS fingerprint")
-    return (
-        entries.distinct()
-        .groupBy("bucket")
-        .agg(*exprs("listagg(fingerprint) AS fingerprints", f"{n_buckets}L AS n_buckets"))
-    )
+    n_urls = seen.selectExpr("hll_sketch_estimate(hll_sketch_agg(url))").first()[0]
+    n_blocks = n_urls * _BYTES_PER_URL // bloom.BYTES_PER_BLOCK + 1
+    return with_columns(bloom.build(seen, ["url"], n_blocks), n_blocks=f"{n_blocks}L")
 
 
 def probe(urls: DataFrame, summary: DataFrame) -> DataFrame:
     """Each distinct ``url`` with ``maybe_seen``, which is true for every summarised URL."""
-    any_bucket = summary.select("n_buckets").first()
-    bucket = _bucket(any_bucket.n_buckets if any_bucket else 1)
-    asked = urls.select("url").distinct().selectExpr("url", f"{bucket} AS bucket")
-    return look_up(asked, summary, ["bucket"], "left").selectExpr(
-        "url", f"coalesce(contains(fingerprints, {_FINGERPRINT}), false) AS maybe_seen"
-    )
-
-
-def _bucket(n_buckets: int) -> str:
-    return f"shiftrightunsigned(xxhash64(url), 24) % {n_buckets}"
+    any_block = summary.select("n_blocks").first()
+    n_blocks = any_block.n_blocks if any_block else 1
+    asked = bloom.hashed(urls.select("url").distinct(), ["url"], n_blocks)
+    answers = look_up(asked, summary, ["block"], "left")
+    return answers.selectExpr("url", f"coalesce({bloom.MIGHT_CONTAIN}, false) AS maybe_seen")

@@ -56,7 +56,7 @@ def new_links(links: DataFrame, seen: DataFrame, scope: Sequence[str] = ()) -> D
     With ``scope``, such as the run, a URL has one first sighting for each value of those columns.
     """
     first = first_per_key(links.select(*scope, "url", *LINK_ORDER), [*scope, "url"], LINK_ORDER)
-    return not_in(measured(first, ["url"]), seen, ["url"])
+    return not_in(measured(first), seen, ["url"])
 
 
 def attach_pages(

@@ -1,7 +1,7 @@
 """Joins and per-key choices that stay balanced when one key holds much of a table.
 
-Two session settings tune them: ``spark.homesift.broadcastBytes``, the largest measured table that
-is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond which a key is hot.
+Two session settings tune them: ``spark.homesift.broadcastBytes``, the size of the largest table
+that is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond which a key is hot.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homesift.functions.sql import with_columns
+from homesift.operators import bloom
 from homesift.session import ensure_checkpoint_dir
 
 BROADCAST_BYTES = "spark.homesift.broadcastBytes"
@@ -47,15 +48,12 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(
-    rows: DataFrame, broadcast_columns: Sequence[str] = (), span_of: str | None = None
-) -> Measured:
+def measured(rows: DataFrame, span_of: str | None = None) -> Measured:
     """Save ``rows``, and count them and the bytes that a broadcast would take.
 
     ``span_of`` names a whole-number column, such as the crawl id, whose range is noted too.
     """
-    fields = [rows.schema[name] for name in broadcast_columns or rows.columns]
-    width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, fields)])
+    width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, rows.schema)])
     span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
     rows = saved(rows)
     n_rows, n_bytes, condition = rows.selectExpr(
@@ -123,23 +121,33 @@ def look_up(
     """Join ``rows`` to a table of one row per key: by broadcast if it is small, else salted."""
     if not isinstance(table, Measured):
         table = measured(table)
-    if how != "left":
-        rows = rows.where(table.span)
+    drops_unmatched = how != "left"
     if table.fits_broadcast:
+        rows = rows.where(table.span) if drops_unmatched else rows
         return rows.join(F.broadcast(table.rows), list(keys), how)
+    rows = narrowed(rows, table, keys) if drops_unmatched else rows
     return salted_join(rows, table.rows, keys, how)
 
 
 def narrowed(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` that share their key with a row of ``batch``.
 
-    A small batch filters the history at its scan, so that the join which follows doesn't shuffle
-    years of data for a day's work. A large batch filters it only by its span.
+    Thinning the history out at its scan keeps the exact join that follows from shuffling years of
+    data for a day's work. A batch that is too large to broadcast is represented by a Bloom filter
+    within the same limit, which by default serves up to 80 million rows.
     """
     history = history.where(batch.span)
     if batch.fits_broadcast:
         return history.join(F.broadcast(batch.rows.select(*keys)), list(keys), "left_semi")
-    return history
+    room = setting(history, BROADCAST_BYTES) // (bloom.BYTES_PER_BLOCK + _ROW_OVERHEAD_BYTES)
+    if batch.n_rows >= room * bloom.MAX_USEFUL_KEYS_PER_BLOCK:
+        return history
+    n_blocks = min(batch.n_rows // bloom.KEYS_PER_BLOCK + 1, room)
+    # Equal values hash alike only if they have the same type.
+    wanted = batch.rows.select(*(F.col(key).cast(history.schema[key].dataType) for key in keys))
+    blocks = F.broadcast(bloom.build(wanted, keys, n_blocks))
+    probed = bloom.hashed(history, keys, n_blocks).join(blocks, "block")
+    return probed.where(bloom.MIGHT_CONTAIN).drop("key_hash", *blocks.columns)
 
 
 def known_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:

@@ -118,7 +118,7 @@ def next_run_id(store: Store) -> int:
 def work_list(store: Store, snapshots: DataFrame, run_id: int, site: SiteProfile) -> Measured:
     """The links that one run has to follow: those that the store's ledger lacks."""
     links = new_links(covered_links(snapshots, site), whole_ledger(store))
-    return measured(with_columns(links, run_id=f"{run_id}L"), ["url"])
+    return measured(with_columns(links, run_id=f"{run_id}L"))
 
 
 def attempt(
@@ -158,7 +158,7 @@ def _run_days(
 
     index = coverage(narrowed(snapshots, schedule, ["crawl_id"]), rules.site).pages
     links = card_links(look_up(index, schedule, ["crawl_id"]), rules.site)
-    work = measured(new_links(links, whole_ledger(store), ["run_id"]), ["run_id", "url"])
+    work = measured(new_links(links, whole_ledger(store), ["run_id"]))
     pages = look_up(snapshots, schedule, ["crawl_id"])
     attempts = first_per_key(attempt(work, pages, rules, ["run_id"]), ["url"], ["run_id"])
     _save(store, runs, work.rows, saved(attempts), rules.vocabulary, _log_progress)

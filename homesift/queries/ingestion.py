@@ -96,7 +96,7 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page to use for each new URL, or that it still waits for the fetcher."""
     tables = InputTables(spark, data_dir)
     links = discovery.covered_links(tables.snapshots_to_parse())
-    work = measured(discovery.new_links(links, clean_lines(tables.url_ledger())), ["url"])
+    work = measured(discovery.new_links(links, clean_lines(tables.url_ledger())))
     return discovery.attach_pages(work, tables.page_snapshots()).selectExpr(
         "url",
         "CASE fetched WHEN true THEN 'fetched' WHEN false THEN 'fetch_failed' ELSE 'pending' END"

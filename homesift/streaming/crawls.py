@@ -87,7 +87,7 @@ def watch_fetch_health(
     """Keep ``HOURLY_HEALTH`` up to date. A fetch counts once, in its own hour, however late."""
 
     def apply(store: Store, fetches: DataFrame) -> None:
-        distinct = measured(fetches.distinct(), SNAPSHOT_KEY, span_of="crawl_id")
+        distinct = measured(fetches.distinct(), span_of="crawl_id")
         unseen = not_in(distinct, store.read(FETCH_RESULTS), SNAPSHOT_KEY)
         counts = store.add(FETCH_RESULTS, unseen).selectExpr(
             f"{hour_start('fetched_at')} AS hour_start",

@@ -9,7 +9,7 @@ from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.discovery import attach_pages
 from homesift.operators.extraction import ad_attributes, page_links, parse_ads
 from homesift.operators.merging import new_ads
-from homesift.operators.skew import measured, narrowed
+from homesift.operators.skew import BROADCAST_BYTES, measured, narrowed
 from homesift.sources.snapshots import read_snapshots
 from homesift.sources.tables import InputTables
 from tests.helpers import LARGE_SCALE_SETTINGS, session_settings
@@ -69,6 +69,15 @@ def test_reports_limit_each_group_before_the_shuffle_and_skip_the_texts(tables,
     assert "description" not in plan
 
 
+def test_a_batch_too_large_to_broadcast_still_filters_history_at_its_scan(spark, tables, plan_of):
+    with session_settings(spark, {BROADCAST_BYTES: "1000"}):
+        batch = measured(tables.url_ledger().select("url"))
+        plan = plan_of(narrowed(tables.page_snapshots(), batch, ["url"]))
+    assert not batch.fits_broadcast
+    assert "BroadcastHashJoin" in plan
+    assert n_shuffles_of("html", plan) == 0
+
+
 def test_the_span_of_a_batch_reaches_the_scan_of_the_history(spark, tables, plan_of):
     batch = measured(spark.range(5, 8).toDF("crawl_id"), span_of="crawl_id")
     snapshots = read_snapshots(spark, tables.path("page_snapshots"))

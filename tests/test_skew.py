@@ -10,7 +10,7 @@ import pytest
 from homesift.operators.components import with_components
 from homesift.operators.medians import grouped_medians
 from homesift.operators.sequences import in_order, with_stretches
-from homesift.operators.skew import BROADCAST_BYTES, look_up, measured, salted_join
+from homesift.operators.skew import BROADCAST_BYTES, look_up, measured, narrowed, salted_join
 from tests.helpers import LARGE_SCALE_SETTINGS, frame, rows_of, session_settings
 
 
@@ -29,11 +29,29 @@ def test_a_table_is_broadcast_only_if_its_bytes_are_within_the_limit(spark):
 @pytest.mark.usefixtures("at_any_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_look_up_equals_a_plain_join(spark, how):
-    rows, table = hot_rows(spark), spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    rows, table = hot_rows(spark), spark.range(0, 900, 2).selectExpr("int(id) AS key", "-id AS v")
     joined = look_up(rows, measured(table, span_of="key"), ["key"], how)
     assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize(("limit", "most_passed"), [(10**5, 3_500), (4_000, 20_000), (0, 100_000)])
+def test_narrowing_keeps_every_match_however_little_room_the_filter_has(spark, limit, most_passed):
+    history = spark.range(100_000).selectExpr("id", "'/ad/' || id AS url")
+    with session_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        batch = measured(history.where("id < 3000").select("url"))
+        passed = narrowed(history, batch, ["url"])
+        assert passed.columns == history.columns
+        assert passed.where("id < 3000").count() == 3000 <= passed.count() <= most_passed
+        assert look_up(history, batch, ["url"]).count() == 3000
+
+
+def test_narrowing_matches_keys_of_different_widths(spark):
+    with session_settings(spark, {BROADCAST_BYTES: "1000"}):
+        batch = measured(spark.range(50).selectExpr("int(id) AS id"))
+        assert not batch.fits_broadcast
+        assert narrowed(spark.range(50), batch, ["id"]).count() == 50
+
+
 def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
     with session_settings(spark, LARGE_SCALE_SETTINGS):
         joined = salted_join(hot_rows(spark), spark.range(3000).toDF("key"), ["key"])
