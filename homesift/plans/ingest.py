@@ -31,6 +31,9 @@ from homesift.plans.maintenance import back_up_listings
 from homesift.plans.merge import merge_ads
 from homesift.site_profile import DEFAULT_RULES, SiteProfile, SiteRules
 from homesift.sources.listing_store import (
+    FINISHED_DAYS,
+    FINISHED_RUNS,
+    HIGHEST_INHERITED_RUN,
     INHERITED_LEDGER,
     LEDGER,
     LISTINGS,
@@ -53,6 +56,16 @@ class _Run(NamedTuple):
     started_at: datetime | None
 
 
+class _Results(NamedTuple):
+    """What some runs found, before any of it is written to the store."""
+
+    runs: list[_Run]
+    links: DataFrame
+    attempts: DataFrame
+    # The crawl days that these runs finish.
+    days: Sequence[str] = ()
+
+
 def _log_progress(table: str) -> None:
     _log.info("Wrote %s", table)
 
@@ -64,18 +77,18 @@ def ingest(
     rules: SiteRules = DEFAULT_RULES,
     progress: Progress = _log_progress,
 ) -> Store:
-    """Do one run over all of ``snapshots``, after backing up the listings.
+    """Do one run over all of ``snapshots``. The listings are backed up before they change.
 
     A run that was stopped is simply started again. One that finished does nothing.
     """
     store = Store(snapshots.sparkSession, store_path)
-    if run_id in store.notes.get("run_ids", ()):
+    if run_id in store.notes.get(FINISHED_RUNS, ()):
         return store
-    back_up_listings(store)
     work = work_list(store, snapshots, run_id, rules.site)
     attempts = saved(attempt(work, snapshots, rules))
     run = _Run(run_id, snapshots.selectExpr("min(fetched_at)").first()[0])
-    _save(store, [run], work.rows, attempts, rules.vocabulary, progress)
+    back_up_listings(store)
+    _save(store, _Results([run], work.rows, attempts), rules.vocabulary, progress)
     store.commit()
     return store
 
@@ -87,11 +100,12 @@ def ingest_by_day(snapshots: DataFrame, store_path: str, rules: SiteRules = DEFA
     starts = [
         start
         for start in _day_starts(crawls)
-        if start.date().isoformat() not in store.notes.get("run_days", ())
+        if start.date().isoformat() not in store.notes.get(FINISHED_DAYS, ())
     ]
     if starts:
+        results = _daily_results(store, snapshots, crawls, starts, rules)
         back_up_listings(store)
-        _run_days(store, snapshots, crawls, starts, rules)
+        _save(store, results, rules.vocabulary)
         store.commit()
     return store
 
@@ -103,16 +117,16 @@ def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAUL
     """
     crawls = _crawl_starts(snapshots)
     if starts := _day_starts(crawls):
-        _run_days(store, snapshots, crawls, starts, rules)
+        _save(store, _daily_results(store, snapshots, crawls, starts, rules), rules.vocabulary)
 
 
 def next_run_id(store: Store) -> int:
     """One more than the highest run id in the store."""
-    if "inherited_run_id" not in store.notes:
+    if HIGHEST_INHERITED_RUN not in store.notes:
         listings, ledger = (store.read(t).select("run_id") for t in (LISTINGS, INHERITED_LEDGER))
         highest = listings.union(ledger).selectExpr("coalesce(max(run_id), 0)").first()[0]
-        store.notes["inherited_run_id"] = highest
-    return max([store.notes["inherited_run_id"], *store.notes.get("run_ids", ())]) + 1
+        store.notes[HIGHEST_INHERITED_RUN] = highest
+    return max([store.notes[HIGHEST_INHERITED_RUN], *store.notes.get(FINISHED_RUNS, ())]) + 1
 
 
 def work_list(store: Store, snapshots: DataFrame, run_id: int, site: SiteProfile) -> Measured:
@@ -131,7 +145,7 @@ def attempt(
 
 def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -> None:
     """Add the attempts of these runs to the ledger, unless it has them already."""
-    recorded = store.notes.setdefault("run_ids", [])
+    recorded = store.notes.setdefault(FINISHED_RUNS, [])
     if not set(run_ids) <= set(recorded):
         store.add(LEDGER, ledger_entries(attempts))
         recorded.extend(run_ids)
@@ -147,9 +161,10 @@ def _day_starts(crawls: DataFrame) -> list[datetime]:
     return sorted(row.start for row in days.agg(*exprs("min(started_at) AS start")).collect())
 
 
-def _run_days(
+def _daily_results(
     store: Store, snapshots: DataFrame, crawls: DataFrame, starts: list[datetime], rules: SiteRules
-) -> None:
+) -> _Results:
+    """One run per day of ``starts``. A URL belongs to the first run that has its link and page."""
     runs = [_Run(run_id, start) for run_id, start in enumerate(starts, next_run_id(store))]
     run_ids = {run.started_at.date().isoformat(): run.run_id for run in runs}
     run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
@@ -161,18 +176,14 @@ def _run_days(
     work = measured(new_links(links, whole_ledger(store), ["run_id"]))
     pages = look_up(snapshots, schedule, ["crawl_id"])
     attempts = first_per_key(attempt(work, pages, rules, ["run_id"]), ["url"], ["run_id"])
-    _save(store, runs, work.rows, saved(attempts), rules.vocabulary, _log_progress)
-    store.notes["run_days"] = sorted({*store.notes.get("run_days", ()), *run_ids})
+    return _Results(runs, work.rows, saved(attempts), days=list(run_ids))
 
 
 def _save(
-    store: Store,
-    runs: list[_Run],
-    links: DataFrame,
-    attempts: DataFrame,
-    vocabulary: Vocabulary,
-    progress: Progress,
+    store: Store, results: _Results, vocabulary: Vocabulary, progress: Progress = _log_progress
 ) -> None:
+    runs, links, attempts, days = results
+    store.notes[FINISHED_DAYS] = sorted({*store.notes.get(FINISHED_DAYS, ()), *days})
     inserted = merge_ads(store, cleaned(attempts, vocabulary), ["run_id", *LINK_ORDER])
     progress(LISTINGS.name)
     store.add(REJECTS, rejected(attempts))

@@ -1,7 +1,7 @@
 """Looking after a store: its safety copy, and the growing number of its folders."""
 
 from homesift.sources.backup import read_backup, write_backup
-from homesift.sources.listing_store import LISTINGS
+from homesift.sources.listing_store import LISTINGS, LISTINGS_ARE_DISTINCT
 from homesift.sources.store import Store, Table
 
 
@@ -19,7 +19,7 @@ def back_up_listings(store: Store, path: str | None = None) -> None:
 def restore_listings(store: Store, path: str | None = None) -> None:
     """Put the safety copy in place of the listings. The ledger and the runs stay as they are."""
     store.replace(LISTINGS, read_backup(store.spark, LISTINGS.schema, path or backup_path(store)))
-    store.notes["listings_are_distinct"] = False
+    store.notes[LISTINGS_ARE_DISTINCT] = False
     store.commit()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from homesift.operators.merging import as_ad_states, first_per_ad, latest_ad_states, new_ads
 from homesift.operators.skew import look_up, measured
-from homesift.sources.listing_store import LATEST_LISTINGS, LISTINGS
+from homesift.sources.listing_store import LATEST_LISTINGS, LISTINGS, LISTINGS_ARE_DISTINCT
 from homesift.sources.store import Store
 from homesift.sources.tables import conformed
 
@@ -17,9 +17,9 @@ def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
     A history that was taken over may repeat ads, so the first merge rewrites it without repeats.
     Every later one only reads the stored keys.
     """
-    if store.has(LISTINGS) and not store.notes.get("listings_are_distinct"):
+    if store.has(LISTINGS) and not store.notes.get(LISTINGS_ARE_DISTINCT):
         store.replace(LISTINGS, first_per_ad(store.read(LISTINGS)))
-    store.notes["listings_are_distinct"] = True
+    store.notes[LISTINGS_ARE_DISTINCT] = True
     return store.add(LISTINGS, new_ads(ads, order, store.read(LISTINGS)))
 
 

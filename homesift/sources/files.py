@@ -20,13 +20,13 @@ class Files:
         """The absolute form of ``path``, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder, apart from hidden ones; none if the folder is missing."""
+    def names_in(self, folder: str, with_hidden: bool = False) -> list[str]:
+        """The sorted names in a folder; none if it is missing. Spark hides ``.*`` and ``_*``."""
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if with_hidden or not name.startswith((".", "_")))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""

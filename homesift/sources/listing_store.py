@@ -30,6 +30,12 @@ LATEST_LISTINGS = Table(
     key=("ad_key",),
 )
 
+# The store's notes.
+FINISHED_RUNS = "run_ids"
+FINISHED_DAYS = "run_days"
+HIGHEST_INHERITED_RUN = "inherited_run_id"
+LISTINGS_ARE_DISTINCT = "listings_are_distinct"
+
 
 def start_store(
     spark: SparkSession, path: str, listings: str | None = None, ledger: str | None = None

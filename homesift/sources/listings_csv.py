@@ -1,8 +1,8 @@
 """Listings as CSV, for spreadsheets and dataframe libraries."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,8 @@ _DIALECT = {
 _RECORDS_PER_FILE = 250_000
 # The most columns that a spreadsheet opens.
 _MAX_COLUMNS = 16_384
+# What Spark leaves in the folder of an export, finished or not.
+_EXPORTED_NAME = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 
 def write_listings_csv(listings: DataFrame, path: str, schema: Schema = LISTINGS) -> None:
@@ -33,8 +35,8 @@ def write_listings_csv(listings: DataFrame, path: str, schema: Schema = LISTINGS
 
     A path that holds anything but an earlier export is refused.
     """
-    found = Files(listings.sparkSession, path).names_in(path)
-    if not all(fnmatch(name, "part-*.csv") for name in found):
+    found = Files(listings.sparkSession, path).names_in(path, with_hidden=True)
+    if not all(map(_EXPORTED_NAME.fullmatch, found)):
         raise FileExistsError(f"{path} holds something other than an earlier export.")
     nested = {name: f"to_json({name})" for name in schema if _is_nested(schema[name])}
     flat = with_columns(conformed(listings, schema), **nested)

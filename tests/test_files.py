@@ -81,11 +81,12 @@ def test_an_export_replaces_the_one_before_and_is_standard_csv(spark, tmp_path):
     assert_same_rows(rows_of(read_back), rows_of(listings))
 
 
-def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path, name):
+    (tmp_path / name).write_text("not ours")
     with pytest.raises(FileExistsError):
         listings_csv.write_listings_csv(frame(spark, schemas.LISTINGS, []), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):

@@ -105,10 +105,13 @@ def test_a_run_that_dies_after_its_last_write_shows_nothing_and_can_be_redone(sp
     assert len(store.unused_folders()) == 4
 
 
-def test_an_unreadable_history_fails_the_run_and_stays_untouched(spark, tmp_path):
+@pytest.mark.parametrize("corrupt", ["listings", "ledger"])
+def test_an_unreadable_table_fails_the_run_and_leaves_the_store_untouched(spark, tmp_path, corrupt):
+    frame(spark, schemas.LISTINGS, [{"listing_id": 1}]).write.parquet(f"{tmp_path}/listings")
+    frame(spark, schemas.URL_LEDGER, [{"url": "a"}]).write.parquet(f"{tmp_path}/ledger")
     # A corrupt file, made up for the test.
-    (tmp_path / "listings.parquet").write_text("not Parquet")
-    start_store(spark, f"{tmp_path}/store", f"{tmp_path}/listings.parquet")
+    (tmp_path / corrupt / "torn.parquet").write_text("not Parquet")
+    start_store(spark, f"{tmp_path}/store", f"{tmp_path}/listings", f"{tmp_path}/ledger")
     before = files_under(tmp_path)
     with pytest.raises(Py4JJavaError):
         ingest(crawls(spark, FIRST_CRAWL), f"{tmp_path}/store", 1)
