@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from homesift.analytics.free_text import named_type
-from homesift.analytics.market import priced_ads
+from homesift.analytics.market import is_positive, priced_ads
 from homesift.functions.sql import constant, with_columns
 from homesift.functions.text import strip
 from homesift.operators.medians import grouped_medians
@@ -115,7 +115,9 @@ def predict_types(listings: DataFrame, known_types: Iterable[str]) -> DataFrame:
 def market_segments(listings: DataFrame, n_segments: int = 6) -> DataFrame:
     """The homes for sale, clustered by k-means on their standardised log size and unit price."""
     ads = priced_ads(listings).where("transaction = 'Sale'")
-    ads = saved(ads.selectExpr("listing_id", "ln(area) AS size", "ln(unit_price) AS price"))
+    # The quotient of two absurd amounts may overflow, where their logarithms don't.
+    level = f"if({is_positive('unit_price')}, ln(unit_price), ln(price) - ln(area))"
+    ads = saved(ads.selectExpr("listing_id", "ln(area) AS size", f"{level} AS price"))
     size, price = ads.selectExpr(_moments("size"), _moments("price")).first()
     scored = ads.selectExpr(
         "listing_id",

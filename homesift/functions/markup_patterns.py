@@ -25,7 +25,7 @@ _ATTRIBUTES = rf"(?:[^>=/]+|={_VALUE}|/(?!>))*+"
 
 # The following patterns start after an opening bracket.
 _END_TAG = r"/[^>]*>?"
-_START_TAG = rf"[a-zA-Z][^>=]*(?:={_VALUE}[^>=]*)*+>?"
+_START_TAG = rf"[a-zA-Z][^\s/>]*[^>=]*(?:={_VALUE}[^>=]*)*+>?"
 _COMMENT = r"!--(?s:-?>|.*?(?:--!?>|\z))|(?:[!?]|/(?![a-zA-Z]))[^>]*>?"
 _LONE_BRACKET = r"(?![a-zA-Z/!?])"
 

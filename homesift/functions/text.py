@@ -1,6 +1,8 @@
-"""Trimming and splitting of text."""
+"""Trimming, matching and splitting of text."""
 
-from homesift.functions.sql import quote
+from itertools import chain
+
+from homesift.functions.sql import quote, quote_all
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -32,6 +34,12 @@ def matched(text: str, pattern: str, group: int = 1) -> str:
     return f"get({extract_all(text, pattern, group)}, 0)"
 
 
+def parsed_json(text: str, data_type: str, **options: str) -> str:
+    """``from_json`` without its default limit of 20 million characters per string."""
+    settings = chain.from_iterable({"maxStringLen": str(2**31 - 1), **options}.items())
+    return f"from_json({text}, {quote(data_type)}, map({quote_all(settings)}))"
+
+
 def comma_separated(text: str) -> str:
     """The distinct, stripped and non-empty pieces of a comma-separated list."""
     pieces = f"transform(split({text}, ','), piece -> {strip('piece')})"

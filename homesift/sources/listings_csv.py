@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import constant, quote, with_columns
+from homesift.functions.text import parsed_json
 from homesift.schemas import LISTINGS, Schema, ddl
 from homesift.sources.files import Files
 from homesift.sources.tables import conformed
@@ -53,7 +54,7 @@ def read_listings_csv(spark: SparkSession, path: str, schema: Schema = LISTINGS)
     flat = {name: "string" if name in nested else schema.get(name, "string") for name in header}
     reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
     rows = reader.schema(ddl(flat)).csv(path)
-    parsed = {name: f"from_json({name}, '{schema[name]}')" for name in nested}
+    parsed = {name: parsed_json(name, schema[name], mode="FAILFAST") for name in nested}
     return conformed(with_columns(rows, **parsed), schema)
 
 

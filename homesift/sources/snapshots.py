@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import with_columns
+from homesift.functions.text import parsed_json
 from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY, ddl
 from homesift.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def _json_records(spark: SparkSession, path: str) -> DataFrame:
     """Parse whole lines. Spark's JSON source would overlook a flaw in a column that it prunes."""
     lines = spark.read.text(path).selectExpr("_metadata.file_path", "value AS record")
     schema = ddl({**PAGE_SNAPSHOTS, "flawed": "string"})
-    parsed = f"from_json(record, '{schema}', map('columnNameOfCorruptRecord', 'flawed'))"
+    parsed = parsed_json("record", schema, columnNameOfCorruptRecord="flawed")
     records = lines.where(r"record RLIKE '\\S'").selectExpr("*", f"inline_outer(array({parsed}))")
     return with_columns(records, is_readable=f"flawed IS NULL AND {_IDENTIFIED}")
 

@@ -89,6 +89,13 @@ def test_an_export_replaces_nothing_but_an_export(spark, tmp_path, name):
     assert (tmp_path / name).exists()
 
 
+def test_a_huge_nested_value_survives_an_export(spark, tmp_path):
+    pairs = "array(named_struct('label', 'a', 'value', repeat('b', 21000000))) AS extra_attrs"
+    listings_csv.write_listings_csv(spark.range(0, 1, 1, 1).selectExpr(pairs), str(tmp_path))
+    read_back = listings_csv.read_listings_csv(spark, str(tmp_path))
+    assert read_back.selectExpr("length(extra_attrs[0].value)").first()[0] == 21_000_000
+
+
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     (tmp_path / "edited.csv").write_text("price,remark,listing_id\n1.5,x,7\n")
     [row] = rows_of(listings_csv.read_listings_csv(spark, str(tmp_path)))

@@ -33,6 +33,7 @@ def test_text_loses_markup_and_keeps_everything_else(spark):
         "<style>a>b{}$1\\</style><scripts><b>c": "a>b{}$1\\c",
         "a<!-- never closed <b>b": "a",
         "cut <a href='x": "cut ",
+        "<a='>'>": "'>",
         "&am<b>p; &amp<b>;": "&amp; &;",
         "": "",
         None: None,
@@ -130,6 +131,15 @@ def test_a_page_of_megabytes_is_read_to_its_end(spark):
     assert evaluate(spark, texts_of(Selector("p")), pages) == [["a & b" * 100_000 + "end"]] * 2
 
 
+def test_a_stray_end_tag_changes_nothing_however_garbled_the_rest_is(spark):
+    pieces = [*"<>/=\"' x&", "<p", "<p>", "</p>", "<b>", "</b", "<br", "<!--", "-->", "<script"]
+    random = Random(1)
+    rests = ["".join(random.choices(pieces, k=15)) for _ in range(20_000)]
+    first = text_of(first_element("text", Selector("p")))
+    with_stray = evaluate(spark, first, (f"<p></stray>{rest}" for rest in rests))
+    assert evaluate(spark, first, (f"<p>{rest}" for rest in rests)) == with_stray
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text("<>/!-=\"' pP&#x;1a\n", max_size=30), min_size=200, max_size=200))
 def test_no_text_makes_a_selection_fail(spark, pages):

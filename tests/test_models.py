@@ -114,8 +114,10 @@ def test_segments_are_compact_and_settled(spark, data_root, scale):
     assert ((points - centres[segments]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
-def test_equal_homes_score_zero_and_share_a_segment(spark):
-    rows = rows_of(models.market_segments(few_listings(spark, {}, {}, {"price": 3000})))
+@pytest.mark.parametrize("other_price", [3000, 1.7e308])
+def test_equal_homes_score_zero_and_share_a_segment(spark, other_price):
+    homes = [{"area": 0.5, "price": price} for price in (1000, 1000, other_price)]
+    rows = rows_of(models.market_segments(few_listings(spark, *homes)))
     assert [row["size_score"] for row in rows] == [0, 0, 0]
     assert sorted(Counter(row["segment"] for row in rows).values()) == [1, 2]
 
