@@ -7,10 +7,31 @@ from homesift.functions.categories import has_greek, translated
 from homesift.functions.dates import month_start
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.cleaning import count_conversions, date_conversions, with_amounts
+from homesift.operators.pages import without_copies
 from homesift.operators.skew import saved
-from homesift.schemas import CATEGORY_FIELDS
+from homesift.schemas import CATEGORY_FIELDS, SNAPSHOT_KEY
 from homesift.wording import GREEK_VOCABULARY, Vocabulary
 
+# Each part of an ad page that a selector of its own finds, and a column that it feeds.
+_PAGE_PARTS = {"price": "price", "heading": "name", "text": "description", "map": "coordinates"}
+
+
+def extraction_health(records: DataFrame) -> DataFrame:
+    """From ``parse_ads`` of fetched pages, the share of each day's pages that gave each part.
+
+    When a site changes its markup nothing fails: a selector just stops matching, and a share drops.
+    """
+    found = without_copies(
+        records.selectExpr(
+            *SNAPSHOT_KEY,
+            "reject_reason IS NULL AS paired",
+            *(f"{column} IS NOT NULL AS {part}" for part, column in _PAGE_PARTS.items()),
+        )
+    )
+    shares = [f"avg(int({part})) AS {part}_share" for part in ("paired", *_PAGE_PARTS)]
+    days = found.groupBy(*exprs("date(fetched_at) AS fetch_day"))
+    return days.agg(*exprs("count(*) AS n_pages", *shares))
+
 
 def unknown_labels(attributes: DataFrame) -> DataFrame:
     """From ``ad_attributes``, each label that feeds no field, with its reach and its top value."""

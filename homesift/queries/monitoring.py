@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from homesift.analytics import crawls, quality, seen_filter, sketches
 from homesift.analytics.label_suggestions import suggest_fields
 from homesift.operators import ledger
-from homesift.operators.pages import ad_pages
+from homesift.operators.extraction import parse_ads
+from homesift.operators.pages import IS_FETCHED, ad_pages
 from homesift.queries.extraction import collect_attributes
 from homesift.session import new_work_folder
 from homesift.sources.tables import InputTables, write_table
@@ -48,6 +49,13 @@ def recover_rejected_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By day, the share of fetched ad pages with paired cells, a price, heading, text and map."""
+    tables = InputTables(spark, data_dir)
+    pages = ad_pages(tables.snapshots_to_parse()).where(IS_FETCHED)
+    return quality.extraction_health(parse_ads(pages, tables.labels()))
+
+
 def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page labels that feed no field, which is how a change of the site shows."""
     return quality.unknown_labels(collect_attributes(spark, data_dir))

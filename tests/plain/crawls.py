@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
 from operator import itemgetter
+from statistics import fmean
 
 from homesift import schemas
 from homesift.queries.statements import statement
@@ -139,6 +140,22 @@ class PlainCrawls:
     def parse_listings(self) -> list[Row]:
         return [pick(self._record(ad), *_KEY, "reject_reason", *_AD, "n_extra") for ad in self._ads]
 
+    def extraction_health(self) -> list[Row]:
+        parts = {"price": "price", "heading": "name", "text": "description", "map": "lat"}
+        days = grouped(map(self._record, self._fetched_ads), lambda ad: ad["fetched_at"].date())
+        return [
+            {
+                "fetch_day": day,
+                "n_pages": len(ads),
+                "paired_share": fmean("reject_reason" not in ad for ad in ads),
+                **{
+                    f"{part}_share": fmean(ad.get(column) is not None for ad in ads)
+                    for part, column in parts.items()
+                },
+            }
+            for day, ads in days.items()
+        ]
+
     def unknown_labels(self) -> list[Row]:
         unknown = [row for row in self.collect_attributes() if row["field"] is None]
         result = []

@@ -90,6 +90,12 @@ def test_the_stored_seen_filter_takes_under_four_bytes_per_url(spark, tmp_path):
     assert seen_filter.probe(urls, summary).where("maybe_seen").count() < 100_100
 
 
+def test_an_empty_ledger_has_seen_nothing(spark):
+    urls = spark.range(50).selectExpr("string(id) AS url")
+    answers = rows_of(seen_filter.probe(urls, seen_filter.summarise(urls.limit(0))))
+    assert [row["maybe_seen"] for row in answers] == [False] * 50
+
+
 def test_the_price_index_is_the_least_squares_fit(spark, data_root):
     ads = run_sql(statement("priced_ads"), f"{data_root}/sf0.01")
     expected = []
