@@ -147,7 +147,8 @@ def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -
     """Add the attempts of these runs to the ledger, unless it has them already."""
     recorded = store.notes.setdefault(FINISHED_RUNS, [])
     if not set(run_ids) <= set(recorded):
-        store.add(LEDGER, ledger_entries(attempts))
+        # Every later run reads these files, so they are worth a shuffle into few and full ones.
+        store.add(LEDGER, ledger_entries(attempts).hint("rebalance", "url"))
         recorded.extend(run_ids)
 
 

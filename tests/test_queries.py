@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cache
+from importlib.resources import files
 
 import pytest
 
@@ -31,6 +32,12 @@ def plain_version(plain: type, folder: str):
     return plain(folder)
 
 
+def documented_columns(name: str) -> list[tuple[str, str]]:
+    text = (files("homesift.queries") / "README.md").read_text(encoding="utf-8")
+    _purpose, columns, *_ = text.partition(f"### {name}\n\n")[2].split("\n\n")
+    return [tuple(column.split()) for column in columns.split(",")]
+
+
 def expected_rows(name: str, folder: str) -> list[Row]:
     if name in PLAIN_VERSIONS:
         return getattr(plain_version(PLAIN_VERSIONS[name], folder), name)()
@@ -72,6 +79,7 @@ def test_url_queue_holds_each_new_url_once_with_a_crawl_that_links_it(spark, fol
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_folder, name):
-    expected = expected_rows(name, empty_folder) if name in EXACT else []
-    assert_same_rows(rows_of(QUERIES[name](spark, empty_folder)), expected)
+def test_query_has_its_documented_columns_and_copes_with_empty_tables(spark, empty_folder, name):
+    result = QUERIES[name](spark, empty_folder)
+    assert result.dtypes == documented_columns(name)
+    assert_same_rows(rows_of(result), expected_rows(name, empty_folder) if name in EXACT else [])
