@@ -23,7 +23,8 @@ def suggest_fields(attributes: DataFrame) -> DataFrame:
     """
     page = f"PARTITION BY {', '.join(SNAPSHOT_KEY)}"
     filled = f"if(field IS NULL, sort_array(collect_set(field) OVER ({page})), NULL) AS filled"
-    shown = saved(attributes.selectExpr("label", "field", "label_value", filled))
+    shown = attributes.selectExpr("label", "field", "label_value", filled)
+    shown = saved(shown.groupBy(*shown.columns).agg(*exprs("count(*) AS n")))
     unknown = shown.where("field IS NULL")
 
     known_tokens = _token_shares(shown.where("field IS NOT NULL"), "field", "field_share")
@@ -32,9 +33,9 @@ def suggest_fields(attributes: DataFrame) -> DataFrame:
         .groupBy("label", "field")
         .agg(*exprs("least(sum(sqrt(label_share * field_share)), 1) AS value_similarity"))
     )
-    neighbours = unknown.selectExpr("label", "explode(filled) AS field")
-    beside = neighbours.groupBy("label", "field").agg(*exprs("count(*) AS n_beside"))
-    labels = unknown.groupBy("label").agg(*exprs("count(*) AS n_pages"))
+    neighbours = unknown.selectExpr("label", "n", "explode(filled) AS field")
+    beside = neighbours.groupBy("label", "field").agg(*exprs("sum(n) AS n_beside"))
+    labels = unknown.groupBy("label").agg(*exprs("sum(n) AS n_pages"))
     candidates = labels.join(similar, "label", "left").join(beside, ["label", "field"], "left")
     candidates = with_columns(
         with_columns(candidates, vacancy="if(field IS NULL, NULL, 1 - nvl(n_beside, 0) / n_pages)"),
@@ -55,7 +56,7 @@ def _token_shares(values: DataFrame, owner: str, share: str) -> DataFrame:
     """Each token's share of an owner's tokens. A number stands for its magnitude."""
     words = extract_all("label_value", r"[0-9]+|\p{L}+", 0)
     token = "if(word < ':', '#' || floor(4 * log1p(double(word))), word)"
-    tokens = values.selectExpr(owner, f"explode(transform({words}, word -> {token})) AS token")
-    counts = saved(tokens.groupBy(owner, "token").count())
-    totals = counts.groupBy(owner).agg(*exprs("sum(count) AS total"))
-    return look_up(counts, totals, [owner]).selectExpr(owner, "token", f"count / total AS {share}")
+    tokens = values.selectExpr(owner, "n", f"explode(transform({words}, word -> {token})) AS token")
+    counts = saved(tokens.groupBy(owner, "token").agg(*exprs("sum(n) AS n")))
+    totals = counts.groupBy(owner).agg(*exprs("sum(n) AS total"))
+    return look_up(counts, totals, [owner]).selectExpr(owner, "token", f"n / total AS {share}")
