@@ -1,39 +1,47 @@
 """Connected components of a graph of any diameter."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.skew import ROWS_PER_TASK, Measured, look_up, measured, setting
 
 
-def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which rows share if ``edges`` (``a``, ``b``) connect their ``node`` ids.
+def component_labels(edges: DataFrame) -> Measured:
+    """A ``label`` for each ``node`` that ``edges`` (``a``, ``b``) link to another one.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each pass moves every node to
-    the member of its neighbourhood with the lowest hash, which removes a constant share of the
-    nodes whatever the graph's shape. Once the edges left are counted to be no more than one task's
-    share of rows, a task finishes them, which saves the long tail of nearly empty passes.
+    Connected nodes share their label, which is one of them. This is randomised contraction
+    (Bögeholz, Brand and Todor, 2020): each pass moves every node to the member of its neighbourhood
+    with the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
+    When no edge is left, the moves are followed back from the last to the first.
     """
-    moves: list[DataFrame] = []
-    remaining = _distinct_edges(edges)
-    while remaining.n_rows > setting(edges, ROWS_PER_TASK):
-        move = measured(_leaders(remaining.rows, seed=len(moves)))
-        moves.append(move.rows)
-        remaining = _distinct_edges(_relabel(_relabel(remaining.rows, "a", move), "b", move))
+    moves: list[Measured] = []
+    remaining = measured(_distinct(edges))
+    while remaining.n_rows or not moves:
+        n_tasks = _tasks_for(remaining)
+        move = measured(_leaders(remaining.rows, seed=len(moves)).coalesce(n_tasks))
+        moves.append(move)
+        moved = _relabel(_relabel(remaining.rows, "a", move), "b", move)
+        remaining = measured(_distinct(moved).coalesce(n_tasks))
+
+    labels = moves.pop()
+    while moves:
+        labels = measured(_relabel(moves.pop().rows, "label", labels))
+    return labels
 
-    labels = _small_graph_labels(remaining.rows)
-    for move in reversed(moves):
-        labels = _relabel(move, "label", labels)
-    return _relabel(with_columns(rows, component=node), "component", labels)
+
+def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``, which rows share if ``edges`` (``a``, ``b``) link their ``node`` ids."""
+    return _relabel(with_columns(rows, component=node), "component", component_labels(edges))
 
 
-def _distinct_edges(edges: DataFrame) -> Measured:
-    ends = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return measured(ends.distinct())
+def _distinct(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _tasks_for(edges: Measured) -> int:
+    """The graph shrinks with every pass, and so do its tasks, down to one for each core."""
+    cores = edges.rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, edges.n_rows // setting(edges.rows, ROWS_PER_TASK) + 1)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,28 +53,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame | Measured) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
     """Replace each node in ``column`` by its label, if it has one."""
-    if not isinstance(labels, Measured):
-        labels = measured(labels)
     table = labels._replace(rows=labels.rows.selectExpr(f"node AS {column}", "label AS _label"))
     labelled = look_up(rows, table, [column], "left")
     return with_columns(labelled, **{column: f"coalesce(_label, {column})"}).drop("_label")
-
-
-def _small_graph_labels(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is pickled whole, and executors need not have the package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
