@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homesift.functions.sql import exprs, with_columns
-from homesift.operators.skew import hot_keys
+from homesift.operators.skew import HotKeys
 
 # ``percentile_approx`` is off by at most 1 / accuracy in rank, which the margin covers thrice.
 _ACCURACY = 20_000
@@ -25,7 +25,7 @@ def grouped_medians(
     ``rows`` is read up to three times, so it should be saved or cheap.
     """
     rows = with_columns(rows, _group=f"struct({', '.join(keys)})")
-    hot_rows = rows.join(F.broadcast(hot_keys(rows, ["_group"])), "_group", "left_semi")
+    hot_rows = HotKeys(rows, ["_group"]).with_task_counts(rows).where("_n_tasks > 1")
     ranks = f"array({0.5 - _MARGIN}D, {0.5 + _MARGIN}D)"
     brackets = hot_rows.groupBy("_group").agg(
         *exprs(

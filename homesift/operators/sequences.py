@@ -43,7 +43,10 @@ class OrderedRows:
 
     def with_running_count(self, name: str, condition: str = "true") -> "OrderedRows":
         """Add how many of the key's rows, up to and including this one, meet ``condition``."""
-        value = f"if({condition}, 1L, 0L)"
+        return self.with_running_total(name, f"if({condition}, 1L, 0L)")
+
+    def with_running_total(self, name: str, value: str) -> "OrderedRows":
+        """Add the sum of the never-null ``value`` over the key's rows, up to and with this one."""
         return self._with_earlier(
             name,
             value,

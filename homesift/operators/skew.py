@@ -5,13 +5,13 @@ that is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond
 """
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homesift.functions.sql import with_columns
+from homesift.functions.sql import exprs, with_columns
 from homesift.operators import bloom
 from homesift.session import ensure_checkpoint_dir
 
@@ -19,9 +19,8 @@ BROADCAST_BYTES = "spark.homesift.broadcastBytes"
 ROWS_PER_TASK = "spark.homesift.rowsPerTask"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_TASK: 500_000}
 
-# Bounds the table of hot keys, which is broadcast. A key that misses the list holds at most one
-# ten-thousandth of the rows, and takes the ordinary path to the same result.
-_MAX_HOT_KEYS = 10_000
+# Hot keys are broadcast as cells of their hash, so the table is small however many there are.
+_KEY_CELLS = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 JoinKind = Literal["inner", "left", "left_semi"]
@@ -48,6 +47,13 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """Save ``rows``, and compute ``aggregates`` of bounded size over them in the same pass."""
+    figures = Observation()
+    named = exprs(*(f"{aggregate} AS figure_{n}" for n, aggregate in enumerate(aggregates)))
+    return saved(rows.observe(figures, *named)), list(figures.get.values())
+
+
 def measured(rows: DataFrame, span_of: str | None = None) -> Measured:
     """Save ``rows``, and count them and the bytes that a broadcast would take.
 
@@ -55,10 +61,10 @@ def measured(rows: DataFrame, span_of: str | None = None) -> Measured:
     """
     width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, rows.schema)])
     span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
-    rows = saved(rows)
-    n_rows, n_bytes, condition = rows.selectExpr(
-        "count(*)", f"coalesce(sum({width}), 0)", f"nvl({span}, 'false')" if span_of else "'true'"
-    ).first()
+    span = f"coalesce({span}, 'false')" if span_of else "'true'"
+    rows, (n_rows, n_bytes, condition) = saved_with(
+        rows, "count(*)", f"coalesce(sum({width}), 0)", span
+    )
     return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), condition)
 
 
@@ -78,16 +84,30 @@ def top_per_key(
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
-    """A bounded list of the keys that are too large for one task, with the ``_n_tasks`` of each."""
-    limit = rows_per_task or setting(rows, ROWS_PER_TASK)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {limit})) AS _n_tasks"))
-        .where("_n_tasks > 1")
-        .orderBy(F.desc("_n_tasks"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
+class HotKeys:
+    """The keys of ``rows`` that are too large for one task."""
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
+    ) -> None:
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        limit = rows_per_task or setting(rows, ROWS_PER_TASK)
+        sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _n_tasks"))
+        hot = self._with_cell(sizes.where("_n_tasks > 1"))
+        self._cells = F.broadcast(hot.groupBy("_cell").agg(F.expr("max(_n_tasks) AS _n_tasks")))
+
+    def with_task_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_n_tasks``, which is at least the number of tasks that the row's key needs.
+
+        It is 1 for an ordinary key, unless that happens to share its cell with a hot one.
+        """
+        counted = self._with_cell(rows).join(self._cells, "_cell", "left").drop("_cell")
+        return with_columns(counted, _n_tasks="coalesce(_n_tasks, 1)")
+
+    def _with_cell(self, rows: DataFrame) -> DataFrame:
+        # Equal values hash alike only if they have the same type.
+        keys = (F.col(key).try_cast(data_type) for key, data_type in self._types.items())
+        return rows.withColumn("_cell", F.pmod(F.xxhash64(*keys), F.lit(_KEY_CELLS)))
 
 
 def salted_join(
@@ -103,15 +123,13 @@ def salted_join(
     Only the hot keys of ``other`` are repeated, once per task. By default a key's rows stay as
     spread out as they arrive.
     """
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
-    n_tasks = "coalesce(_n_tasks, 1)"
+    hot = HotKeys(rows, keys, rows_per_task)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return with_columns(side.join(hot, keys, "left"), _salt=salt).drop("_n_tasks")
+        return with_columns(hot.with_task_counts(side), _salt=salt).drop("_n_tasks")
 
-    dealt = salted(rows, f"int(pmod(xxhash64({spread_by}), {n_tasks}))")
-    repeated = salted(other, f"explode(sequence(0, {n_tasks} - 1))")
+    dealt = salted(rows, f"int(pmod(xxhash64({spread_by}), _n_tasks))")
+    repeated = salted(other, "explode(sequence(0, _n_tasks - 1))")
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
