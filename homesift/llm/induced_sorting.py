@@ -10,8 +10,8 @@ A scan takes tuples of a position and a common-prefix length from a queue on dis
 tuples of the suffixes that precede them. It works on all the tuples at the front whose order is
 already settled at once, and induces a whole run of equal symbols in one step.
 
-Whatever the shard's size, memory holds a fixed number of arrays of ``block`` items. The text and
-all other arrays are files, which are read through the operating system's page cache.
+Whatever the shard's size, memory holds a fixed number of arrays of at most ``block`` items. Longer
+ones, such as the text, are files, which are read through the operating system's page cache.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,8 @@ from homesift.llm import spill
 from homesift.llm.arrays import run_bounds, slices, unrolled, weighted_slices
 
 MAX_PREFIX = 255
-_WAVE_TUPLES = 1 << 14
+# So many items are worked on at once, which keeps the temporary arrays in the processor's cache.
+_STRIDE = 1 << 13
 
 Tuples = tuple[np.ndarray, np.ndarray]
 
@@ -43,7 +44,8 @@ def sort_suffixes(text: np.ndarray, n_symbols: int, max_prefix: int, block: int)
     if not len(text):
         return SuffixArray(np.zeros(0, np.int32), np.zeros(0, np.uint8))
     level = _Level(text, n_symbols, block)
-    return _induce(level, _sorted_seeds(level, _reduced_order(level, max_prefix), max_prefix), max_prefix)
+    seeds = _sorted_seeds(level, _reduced_order(level, max_prefix), max_prefix)
+    return _induce(level, seeds, max_prefix)
 
 
 class _Level:
@@ -56,8 +58,9 @@ class _Level:
 
     def __init__(self, text: np.ndarray, n_symbols: int, block: int) -> None:
         self.text, self.size, self.block = text, len(text), block
+        self.stride = min(block, _STRIDE)
         self.index_type = np.int32 if len(text) < 1 << 30 else np.int64
-        run_edges = spill.joined(self._run_edges(), self.index_type)
+        run_edges = self.joined(self._run_edges())
 
         self.longest_run = self.zeros(2 * n_symbols)
         for edges, sides in self._runs(run_edges):
@@ -72,27 +75,32 @@ class _Level:
         for edges, sides in self._runs(run_edges):
             lengths, is_small = np.diff(edges), sides & 1
             step = 1 - 2 * is_small
-            run, offset = unrolled(lengths)
-            first = self.first_bucket[sides + is_small] - is_small + step * (lengths - 1)
-            buckets = first[run] - step[run] * offset
+            last = self.first_bucket.take(sides + is_small) - is_small
+            run = np.arange(len(lengths)).repeat(lengths)
+            buckets = (last + step * (edges[1:] - 1)).take(run)
+            buckets -= step.take(run) * np.arange(edges[0], edges[-1])
             self.bucket[edges[0] : edges[-1]] = buckets
             self.run_before[edges[1:]] = step * lengths
             np.add.at(bucket_sizes, buckets, self.index_type(1))
         self.first_rank = self.zeros(len(bucket_sizes) + 1)
         np.cumsum(bucket_sizes, dtype=self.index_type, out=self.first_rank[1:])
 
-        self.is_large = spill.joined(self._large_ranks(), bool)
+        self.is_large = spill.joined(self._large_ranks(), bool, block)
         # The end of the text closes the last seed's substring.
-        self.seeds = spill.joined(self._seed_positions(run_edges), self.index_type)
+        self.seeds = self.joined(self._seed_positions(run_edges))
         self.n_seeds = len(self.seeds) - 1
 
     def zeros(self, length: int) -> np.ndarray:
         """An array for positions or ranks of this text."""
         return spill.zeros(length, self.index_type, self.block)
 
+    def joined(self, parts: Iterable[np.ndarray]) -> np.ndarray:
+        """Positions or ranks of this text as one array."""
+        return spill.joined(parts, self.index_type, self.block)
+
     def _run_edges(self) -> Iterator[np.ndarray]:
         yield np.array([0])
-        for part in slices(self.size - 1, self.block):
+        for part in slices(self.size - 1, self.stride):
             yield (self.text[1:][part] != self.text[part]).nonzero()[0] + part.start + 1
         yield np.array([self.size])
 
@@ -100,10 +108,10 @@ class _Level:
         """The edges and the sides of the runs, for about a block of the text at a time."""
         first = 0
         while first < len(run_edges) - 1:
-            reach = self.index_type(min(int(run_edges[first]) + self.block, self.size))
+            reach = self.index_type(min(int(run_edges[first]) + self.stride, self.size))
             last = int(run_edges.searchsorted(reach))
             edges = run_edges[first : last + 1]
-            symbols = self.text[np.minimum(edges, self.size - 1)].astype(np.int64)
+            symbols = self.text.take(edges, mode="clip").astype(np.int64)
             yield edges, 2 * symbols[:-1] + (symbols[:-1] < symbols[1:])
             first = last
 
@@ -115,9 +123,10 @@ class _Level:
                 yield is_large.repeat(np.diff(bounds.clip(start, start + self.block)))
 
     def _seed_positions(self, run_edges: np.ndarray) -> Iterator[np.ndarray]:
-        for edges, sides in self._runs(run_edges):
-            small_starts = edges[(sides & 1).nonzero()[0]]
-            yield small_starts[self.run_before[small_starts] > 0]
+        for part in slices(len(run_edges) - 1, self.stride):
+            edges = run_edges[part.start : part.stop + 1]
+            runs = self.run_before.take(edges)
+            yield edges[:-1].compress((runs[:-1] > 0) & (runs[1:] < 0))
         yield np.array([self.size])
 
 
@@ -143,51 +152,65 @@ class _Scan:
     def enqueue(self, positions: np.ndarray, common: np.ndarray) -> None:
         """Append suffixes to their buckets, in the order given."""
         by_bucket, keys, _, _ = self._claim(positions)
-        self._queue.push(keys, (positions.astype(np.int64) << 8 | common)[by_bucket])
+        self._queue.push(keys, (positions.astype(np.int64) << 8 | common).take(by_bucket))
 
     def run(self, result: SuffixArray) -> None:
         """Empty the queue into ``result``, inducing from every suffix on the way."""
         order, common = result.order[:: self._direction], result.common[:: self._direction]
         is_large = self._level.is_large[:: self._direction]
-        key = 0
+        key = size = 0
         while key < len(order):
-            tuples = self._queue.front(key)[: min(_WAVE_TUPLES, len(order) - key)]
-            is_queued = tuples != spill.EMPTY
+            reach = min(2 * size + 512, self._level.stride, len(order) - key)
+            tuples = self._queue.front(key)[:reach]
             # The order is settled up to the first rank that this pass has yet to fill.
-            is_settled = is_queued | (is_large[key : key + len(tuples)] != (self._direction > 0))
-            size = int(is_settled.argmin()) or len(tuples)
-            wave, queued = slice(key, key + size), is_queued[:size].nonzero()[0]
-            tuples = tuples[queued]
-            order[wave][queued], common[wave][queued] = tuples >> 8, tuples & 255
-            self.induce_from(order[wave].astype(np.int64), common[wave])
+            is_awaited = (tuples < 0) & (is_large[key : key + len(tuples)] == (self._direction > 0))
+            size = int(is_awaited.argmax()) or len(tuples)
+            wave, tuples = slice(key, key + size), tuples[:size]
+            # An empty place has all bits set, so it takes on what an earlier pass left there.
+            earlier = order[wave].astype(np.int64) << 8 | common[wave]
+            tuples = tuples & (earlier | ~(tuples >> 63))
+            order[wave], common[wave] = positions, shared = tuples >> 8, tuples.astype(np.uint8)
+            self.induce_from(positions, shared)
             key += size
 
     def induce_from(self, positions: np.ndarray, common: np.ndarray) -> None:
         """Queue the runs that precede these suffixes, which have just left the queue."""
-        lengths = np.maximum(self._level.run_before[positions] * self._direction, 0)
-        for part in weighted_slices(lengths, self._level.block):
-            inducers, depths = unrolled(lengths[part])
-            induced = positions[part][inducers] - depths - 1
-            by_bucket, keys, buckets, bounds = self._claim(induced)
-            tuples = induced[by_bucket] << 8
-            if self._max_prefix:
-                shared = self._shared_by_inducers(common[part], inducers[by_bucket], buckets, bounds)
-                tuples |= np.minimum(shared + depths[by_bucket] + 1, self._max_prefix)
-            self._queue.push(keys, tuples)
+        lengths = self._level.run_before.take(positions) * self._direction
+        inducers = (lengths > 0).nonzero()[0]
+        lengths = lengths.take(inducers)
+        if len(inducers) > 1 and lengths.sum() > self._level.block:
+            middle = inducers[len(inducers) // 2]
+            self.induce_from(positions[:middle], common[:middle])
+            self.induce_from(positions[middle:], common[middle:])
+            return
+
+        steps_back = np.ones(len(inducers), np.int64)
+        if len(longer := (lengths > 1).nonzero()[0]):
+            run, further = unrolled(lengths[longer] - 1)
+            inducers = np.concatenate([inducers, inducers[longer][run]])
+            steps_back = np.concatenate([steps_back, further + 2])
+        induced = positions.take(inducers) - steps_back
+        by_bucket, keys, buckets, bounds = self._claim(induced)
+        tuples = induced.take(by_bucket) << 8
+        if self._max_prefix:
+            shared = self._shared_by_inducers(common, inducers.take(by_bucket), buckets, bounds)
+            tuples |= np.minimum(shared + steps_back.take(by_bucket), self._max_prefix)
+        self._queue.push(keys, tuples)
 
     def _claim(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Group suffixes by bucket and give them its next keys.
 
         Returns the grouping order, the keys in that order, and the groups' buckets and bounds.
         """
-        places = np.arange(len(positions))
-        packed = self._level.bucket[positions].astype(np.int64) * len(places) + places
+        place_bits = len(positions).bit_length()
+        packed_type = np.int32 if len(self._next_key) << place_bits < 1 << 31 else np.int64
+        places = np.arange(len(positions), dtype=packed_type)
+        packed = self._level.bucket.take(positions).astype(packed_type) << place_bits | places
         packed.sort()
-        buckets = packed // max(len(places), 1)
-        by_bucket = packed - buckets * len(places)
+        by_bucket, buckets = (packed & (1 << place_bits) - 1).astype(np.int64), packed >> place_bits
         bounds = run_bounds(buckets)
-        buckets, sizes = buckets[bounds[:-1]], bounds[1:] - bounds[:-1]
-        first_keys = self._next_key[buckets]
+        buckets, sizes = buckets.take(bounds[:-1]).astype(np.int64), bounds[1:] - bounds[:-1]
+        first_keys = self._next_key.take(buckets)
         self._next_key[buckets] = first_keys + sizes
         return by_bucket, (first_keys - bounds[:-1]).repeat(sizes) + places, buckets, bounds
 
@@ -241,57 +264,99 @@ def _induce(level: _Level, seeds: Iterable[Tuples], max_prefix: int) -> SuffixAr
 
 
 def _reduced_order(level: _Level, max_prefix: int) -> SuffixArray:
-    """The suffix array of the text that names each substring from one seed to the next."""
-    parts = list(slices(level.n_seeds, level.block))
+    """The suffix array of the text that names each substring from one seed to the next.
+
+    Equal substrings have one name, and the names ascend with the substrings.
+    """
+    names = _names_by_radix(level) if level.n_seeds <= level.block else _names_by_induction(level)
+    n_names = int(names.max(initial=-1)) + 1
+    if n_names < level.n_seeds:
+        return sort_suffixes(names, n_names, max_prefix, level.block)
+    order = level.zeros(level.n_seeds)
+    for part in slices(level.n_seeds, level.stride):
+        order[names[part]] = np.arange(part.start, part.stop)
+    return SuffixArray(order, spill.zeros(level.n_seeds, np.uint8, level.block))
+
+
+def _names_by_induction(level: _Level) -> np.ndarray:
+    """Inducing from seeds in any order sorts their substrings, however many there are."""
+    parts = list(slices(level.n_seeds, level.stride))
     seed_no = level.zeros(level.size)
     for part in parts:
         seed_no[level.seeds[part]] = np.arange(part.start, part.stop) + 1
-    # Inducing from seeds in any order sorts those substrings.
     unsorted = ((level.seeds[part], np.zeros(1, np.uint8)) for part in parts)
     rough = _induce(level, unsorted, max_prefix=0).order
-    found = (seed_no[rough[part]] for part in slices(level.size, level.block))
-    by_substring = spill.joined((numbers[numbers > 0] - 1 for numbers in found), level.index_type)
-    del seed_no, rough
+    found = (seed_no[rough[part]] for part in slices(level.size, level.stride))
+    by_substring = level.joined(numbers[numbers > 0] - 1 for numbers in found)
 
     names, last_name = level.zeros(level.n_seeds), 0
-    for part in slices(level.n_seeds - 1, level.block):
+    for part in slices(level.n_seeds - 1, level.stride):
         left, right = by_substring[part], by_substring[1:][part]
         a, b = level.seeds[left], level.seeds[right]
         length = level.seeds[1:][left] - a + 1
         comparable = np.where(length == level.seeds[1:][right] - b + 1, length, 0)
         new_names = last_name + np.cumsum(_matching(level.text, a, b, comparable) < length)
         names[right], last_name = new_names, int(new_names[-1])
-
-    if last_name + 1 >= level.n_seeds:
-        return SuffixArray(by_substring, spill.zeros(level.n_seeds, np.uint8, level.block))
-    return sort_suffixes(names, last_name + 1, max_prefix, level.block)
+    return names
+
+
+def _names_by_radix(level: _Level) -> np.ndarray:
+    """Substrings that are few enough for memory are sorted there, a machine word at a time."""
+    symbol_bits = (len(level.longest_run) // 2 + 1).bit_length()
+    ranks = np.zeros(level.n_seeds, np.int64)
+    tied, done = np.arange(level.n_seeds), 0
+    while len(tied):
+        width = (63 - (level.n_seeds.bit_length() if done else 0)) // symbol_bits
+        keys = ranks.take(tied)
+        for part in slices(len(tied), level.stride):
+            starts = level.seeds.take(tied[part]).astype(np.int64) + done
+            ends = level.seeds[1:].take(tied[part])
+            for offset in range(width):
+                at = starts + offset
+                # The end of the text sorts first. A substring's end sorts last, as it is small.
+                symbols = (level.text.take(at, mode="clip") + np.int64(1)) * (at < level.size)
+                padding = (ends - at) >> 63 & (1 << symbol_bits) - 1
+                keys[part] = keys[part] << symbol_bits | symbols | padding
+        order = keys.argsort()
+        tied, keys, done = tied.take(order), keys.take(order), done + width
+        bounds = run_bounds(keys)
+        firsts, sizes = tied.take(bounds[:-1]), np.diff(bounds)
+        splits = run_bounds(ranks.take(firsts))
+        new_ranks = ranks.take(firsts) + bounds[:-1] - bounds[splits[:-1]].repeat(np.diff(splits))
+        ranks[tied] = new_ranks.repeat(sizes)
+        goes_on = level.seeds.take(firsts) + done <= level.seeds[1:].take(firsts) + 1
+        tied = tied[((sizes > 1) & goes_on).repeat(sizes)]
+    is_used = np.zeros(level.n_seeds, bool)
+    is_used[ranks] = True
+    return (is_used.cumsum(dtype=level.index_type) - 1).take(ranks)
 
 
 def _sorted_seeds(level: _Level, reduced: SuffixArray, max_prefix: int) -> Iterator[Tuples]:
     """The seeds in order, with their common prefixes converted from names to symbols."""
-    for part in slices(level.n_seeds, level.block):
-        numbers = reduced.order[part]
-        here = level.seeds[numbers]
-        before = level.seeds[reduced.order[np.arange(part.start, part.stop) - 1]]
-        common = level.seeds[numbers + reduced.common[part]] - here
+    last = np.array([level.size])
+    for part in slices(level.n_seeds, level.stride):
+        numbers = reduced.order[part].astype(np.int64)
+        here = level.seeds.take(numbers).astype(np.int64)
+        before, last = np.concatenate([last, here[:-1]]), here[-1:]
+        common = level.seeds.take(numbers + reduced.common[part]) - here
         common += _matching(level.text, before + common, here + common, max_prefix - common)
-        if not part.start:
-            common[0] = 0
         # The first seed of a symbol follows that symbol's large suffix with the longest run.
-        large_side = 2 * level.text[here].astype(np.int64)
-        run = level.first_bucket[large_side + 2] - level.bucket[here]
-        common = np.where(common, common, np.minimum(level.longest_run[large_side], run))
+        firsts = (common == 0).nonzero()[0]
+        large_side = 2 * level.text[here[firsts]].astype(np.int64)
+        run = level.first_bucket[large_side + 2] - level.bucket[here[firsts]]
+        common[firsts] = np.minimum(level.longest_run[large_side], run)
         yield here, np.minimum(common, max_prefix)
 
 
 def _matching(text: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """How many symbols match from the positions ``a`` and ``b`` on, up to ``limits``."""
     limits = np.minimum(limits, len(text) - np.maximum(a, b))
-    matched = np.zeros(len(a), a.dtype)
+    matched = np.zeros(len(a), np.int64)
     active, length = (limits > 0).nonzero()[0], 0
     while len(active):
-        active = active[text[length:][a[active]] == text[length:][b[active]]]
+        rest = text[length:]
+        active = active.compress(rest.take(a.take(active)) == rest.take(b.take(active)))
         length += 1
         matched[active] = length
-        active = active[limits[active] > length]
+        active = active.compress(limits.take(active) > length)
     return matched

@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import Counter
 from collections.abc import Iterable
+from itertools import chain
 from typing import BinaryIO, Self
 
 import numpy as np
@@ -39,10 +40,16 @@ def zeros(length: int, dtype: DTypeLike, block: int) -> np.ndarray:
         return mapped(file, dtype)
 
 
-def joined(parts: Iterable[np.ndarray], dtype: DTypeLike) -> np.ndarray:
-    """The parts in one array on disk. Only one of them is in memory at a time."""
+def joined(parts: Iterable[np.ndarray], dtype: DTypeLike, block: int) -> np.ndarray:
+    """The parts as one array, which is on disk if it is longer than ``block``."""
+    parts, head, length = iter(parts), [np.zeros(0, dtype)], 0
+    while length <= block:
+        if (part := next(parts, None)) is None:
+            return np.concatenate(head)
+        head.append(part.astype(dtype))
+        length += len(part)
     with spill_file() as file:
-        for part in parts:
+        for part in chain(head, parts):
             file.write(np.ascontiguousarray(part, dtype))
         return mapped(file, dtype)
 

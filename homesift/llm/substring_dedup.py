@@ -13,6 +13,7 @@ shard, so the corpus is dealt into shards such that equal windows always meet:
 Hashes only choose the shard. Whether two windows are equal is decided on their bytes.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -38,11 +39,12 @@ _REPEATS = "doc_id bigint, start int, n_windows int"
 # Ends every piece. UTF-8 never has this byte, so matches and runs stop at it.
 _PIECE_END = b"\xff"
 _STRETCHES_AT_ONCE = 1 << 14
-_REMEMBERED_PIECES = 1 << 18
+_SUFFIXES_AT_ONCE = 1 << 15
+_REMEMBERED_BYTES = 1 << 25
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20, block: int = 1 << 18
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 << 19, block: int = 1 << 21
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
 
@@ -114,6 +116,24 @@ def _pieces(texts: DataFrame, stretches: DataFrame, min_bytes: int) -> DataFrame
     )
 
 
+class _RecentPieces:
+    """A set of bounded size. What it forgets is found again by the suffix array."""
+
+    def __init__(self) -> None:
+        self._pieces: set[bytes] = set()
+        self._n_bytes = 0
+
+    def add(self, piece: bytes) -> bool:
+        """Remember a piece, and say whether it is new."""
+        if piece in self._pieces:
+            return False
+        if self._n_bytes > _REMEMBERED_BYTES:
+            self._pieces, self._n_bytes = set(), 0
+        self._pieces.add(piece)
+        self._n_bytes += sys.getsizeof(piece)
+        return True
+
+
 def _cut_pieces(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the routed stretches out of documents that arrive in the order of their ids.
 
@@ -121,20 +141,13 @@ def _cut_pieces(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     pieces only once. And a hot anchor, whose pieces may well all differ, is given up: each of its
     windows is routed by its own hash.
     """
-    sent: set[bytes] = set()
-
-    def is_new(piece: bytes) -> bool:
-        if len(sent) >= _REMEMBERED_PIECES:
-            sent.clear()
-        size = len(sent)
-        sent.add(piece)
-        return len(sent) > size
+    sent = _RecentPieces()
 
     def pieces_of(text, doc_id, start, n_windows, route, is_frequent, is_hot) -> Iterator[tuple]:
         piece = text[start : start + n_windows + min_bytes - 1]
         if is_hot and n_windows == 1:
             route, is_hot = xxhash.xxh64_intdigest(piece) >> 1, False
-        if is_frequent and not is_new(piece):
+        if is_frequent and not sent.add(piece):
             yield doc_id, doc_id, start, n_windows, None
         elif is_hot:
             for window in range(start, start + n_windows):
@@ -177,10 +190,20 @@ def _joined_stretches(per_document: pa.ListArray) -> Iterator[tuple]:
 def _repeats_in_task(
     min_bytes: int, shard_bytes: int, block: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for _, numbered in groupby(_numbered_shards(batches, shard_bytes), key=lambda pair: pair[0]):
+    shards = _numbered_shards(_without_copied_bytes(batches), shard_bytes)
+    for _, numbered in groupby(shards, key=lambda pair: pair[0]):
         yield from _repeats_in_shard((batch for _, batch in numbered), min_bytes, block)
 
 
+def _without_copied_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Several tasks may have sent the same piece, which needs to be sorted only once."""
+    received = _RecentPieces()
+    for batch in batches:
+        pieces = batch["bytes"].to_pylist()
+        firsts = [piece if piece and received.add(piece) else None for piece in pieces]
+        yield batch.drop_columns("bytes").append_column("bytes", pa.array(firsts, pa.binary()))
+
+
 def _numbered_shards(
     batches: Iterable[pa.RecordBatch], shard_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -215,7 +238,7 @@ def _repeats_in_shard(
         offsets, doc_ids, starts, n_windows = spill.mapped(piece_file, np.int64).reshape(-1, 4).T
 
     parts = list(_piece_blocks(n_windows, min_bytes, block))
-    is_window = spill.joined((_window_starts(n_windows[part], min_bytes) for part in parts), bool)
+    is_window = spill.joined((_window_starts(n_windows[part], min_bytes) for part in parts), bool, block)
     suffixes = sort_suffixes(text, 256, min_bytes, block)
     is_repeat = _later_occurrences(suffixes, is_window, min_bytes, block)
     for part in parts:
@@ -251,9 +274,9 @@ def _later_occurrences(
     is_repeat = spill.zeros(len(is_window), bool, block)
     # The earliest window so far of the range that is still open when a block ends, if it has any.
     carried = np.zeros(0, suffixes.order.dtype)
-    for part in slices(len(is_window), block):
+    for part in slices(len(is_window), min(block, _SUFFIXES_AT_ONCE)):
         range_nos = np.cumsum(suffixes.common[part] < min_bytes)
-        whole = is_window[suffixes.order[part]].nonzero()[0]
+        whole = is_window.take(suffixes.order[part]).nonzero()[0]
         windows = np.concatenate([carried, suffixes.order[part][whole]])
         ranges = np.concatenate([np.zeros_like(carried), range_nos[whole]])
         bounds = run_bounds(ranges)
