@@ -19,13 +19,18 @@ from homesift.functions.sql import let, quote
 from homesift.functions.text import extract, extract_all, matched
 from homesift.site_profile import Selector
 
+_TAGS_PER_STRETCH = 128
 
-def elements(html: str, selector: Selector) -> str:
-    """The content of every element that ``selector`` matches, in document order."""
+
+def elements(html: str, selector: Selector, outermost: bool = False) -> str:
+    """The content of every element that ``selector`` matches, in document order.
+
+    With ``outermost``, those inside another match are left out, so that no markup appears twice.
+    """
 
     def contents(page: str, found: str) -> str:
         return f"""if(array_contains({found}, ''),
-                      {_elements_by_stack(page, selector)},
+                      {_elements_by_stack(page, selector, outermost)},
                       transform({found}, content -> substr(content, 2)))"""
 
     def search(page: str) -> str:
@@ -83,13 +88,14 @@ def text_of(html: str) -> str:
     return let("source", html, text)
 
 
-def _elements_by_stack(html: str, selector: Selector) -> str:
+def _elements_by_stack(html: str, selector: Selector, outermost: bool = False) -> str:
     """``elements`` for any markup at all."""
 
     def contents(tokens: str) -> str:
         start, end = "int(shiftright(span, 32))", f"int(span % {2**32})"
         between = f"array_join(slice({tokens}, {start} + 2, {end} - {start} - 1), '')"
-        return f"transform({_spans(_tags(tokens, selector), f'size({tokens})')}, span -> {between})"
+        spans = partial(_spans, n_tokens=f"size({tokens})", outermost=outermost)
+        return f"transform({let('tags', _tags(tokens, selector), spans)}, span -> {between})"
 
     return let("tokens", extract_all(html, f"[^<]+|{patterns.markup()}|<", 0), contents)
 
@@ -105,10 +111,11 @@ def _tags(tokens: str, selector: Selector) -> str:
         tag -> tag.name != '' OR tag.selected)"""
 
 
-def _spans(tags: str, n_tokens: str) -> str:
+def _spans(tags: str, n_tokens: str, outermost: bool) -> str:
     """For each selected element, the places of its start tag and of whatever ends it.
 
-    The two share one long, because a fold copies its state at every step and numbers copy fastest.
+    A fold copies its state at every step. So the two places share one long, and the tags are folded
+    in short stretches, each of which starts without the spans that were found before it.
     """
 
     def spans_with(closed: str, until: str) -> str:
@@ -116,17 +123,27 @@ def _spans(tags: str, n_tokens: str) -> str:
             filter({closed}, opened -> opened.selected),
             opened -> shiftleft(bigint(opened.place), 32) + {until})"""
 
-    n_closed = "int(array_position(state.open.name, substr(tag.name, 2)))"
-    return f"""aggregate(
-        {tags},
-        CAST(struct(array(), array()) AS struct<
+    def starting_with(open_tags: str) -> str:
+        return f"""CAST(struct({open_tags}, array()) AS struct<
             open: array<struct<name: string, place: int, selected: boolean>>,
-            spans: array<bigint>>),
+            spans: array<bigint>>)"""
+
+    is_outermost = "tag.selected AND NOT array_contains(state.open.selected, true)"
+    new = f"struct(tag.name, tag.place, {is_outermost} AS selected)" if outermost else "tag"
+    n_closed = "int(array_position(state.open.name, substr(tag.name, 2)))"
+    stretch = f"""aggregate(
+        slice({tags}, first_tag, {_TAGS_PER_STRETCH}),
+        {starting_with("so_far.open")},
         (state, tag) -> CASE
             WHEN tag.name = '' THEN named_struct(
-                'open', state.open, 'spans', {spans_with("array(tag)", "tag.place + 1")})
+                'open', state.open, 'spans', {spans_with(f"array({new})", "tag.place + 1")})
             WHEN startswith(tag.name, '/') THEN named_struct(
                 'open', slice(state.open, {n_closed} + 1, size(state.open)),
                 'spans', {spans_with(f"slice(state.open, 1, {n_closed})", "tag.place")})
-            ELSE named_struct('open', array(tag) || state.open, 'spans', state.spans) END,
+            ELSE named_struct('open', array({new}) || state.open, 'spans', state.spans) END,
+        state -> named_struct('open', state.open, 'spans', so_far.spans || state.spans))"""
+    return f"""aggregate(
+        sequence(1, size({tags}) + 1, {_TAGS_PER_STRETCH}),
+        {starting_with("array()")},
+        (so_far, first_tag) -> {stretch},
         state -> sort_array({spans_with("state.open", n_tokens)}))"""

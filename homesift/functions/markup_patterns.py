@@ -112,19 +112,28 @@ def _tag_with_attribute(name: str) -> str:
     return f"{_TAG_NAME}(?={_ATTRIBUTES}/?>){_attribute_named(name)}{value}"
 
 
+def _spelled(text: str) -> str:
+    """A text in which any character may be written as a numeric reference."""
+    return "".join(f"(?:{re.escape(c)}|&#(?i:0*{ord(c)}|x0*{ord(c):x});)" for c in text)
+
+
+def _class_name(words: str) -> str:
+    return f"(?:{'|'.join([_one_of(words), *map(_spelled, words.split())])})"
+
+
 def _class_conditions(selector: Selector) -> str:
-    """Look-aheads, for the end of a tag's name, that test its class attribute as it is written."""
+    """Look-aheads, for the end of a tag's name, that test its class attribute."""
     conditions = []
     if selector.any_class:
-        word = f"(?:{_one_of(selector.any_class)})"
+        word = _class_name(selector.any_class)
         quoted = [rf"{q}(?:[^{q}]*\s)??{word}[\s{q}]" for q in "\"'"]
         conditions.append([*quoted, rf"{word}[\s>]"])
     if selector.exact_classes:
-        words = [re.escape(word) for word in selector.exact_classes.split()]
+        words = [_class_name(word) for word in selector.exact_classes.split()]
         quoted = [rf"{q}\s*" + r"\s+".join(words) + rf"\s*{q}" for q in "\"'"]
         conditions.append(quoted if len(words) > 1 else [*quoted, rf"{words[0]}[\s>]"])
     if selector.class_contains:
-        part = re.escape(selector.class_contains)
+        part = _spelled(selector.class_contains)
         quoted = [f"{q}[^{q}]*?{part}" for q in "\"'"]
         conditions.append([*quoted, rf"""(?!["'])[^\s>]*?{part}"""])
     assignment = rf"{_attribute_named('class')}\s*=\s*+"

@@ -114,7 +114,7 @@ def parse_ads(
 
 def _with_cells(pages: DataFrame, site: SiteProfile) -> DataFrame:
     """Add the trimmed texts as ``cells``, ``n_table_cells`` and ``cells_pair_up``."""
-    lists = elements("html", site.attribute_list)
+    lists = elements("html", site.attribute_list, outermost=True)
     pages = with_costly_columns(
         pages,
         table_cells=elements("html", site.table_cell),

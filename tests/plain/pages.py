@@ -34,9 +34,10 @@ def card_urls(html: str) -> list[str | None]:
 def cells(html: str) -> dict[str, list[str]]:
     page = parse(html)
     lists = [dl for dl in page.find("dl") if "attribute" in dl.classes]
+    listed = {id(cell) for dl in lists for cell in dl.find("dt", "dd")}
     sections = {
         "table": [td for td in page.find("td") if {"title", "value"} & set(td.classes)],
-        "list": [cell for dl in lists for cell in dl.find("dt", "dd")],
+        "list": [cell for cell in page.find("dt", "dd") if id(cell) in listed],
     }
     return {name: [c.text.strip("(),.€ \n") for c in found] for name, found in sections.items()}
 

@@ -9,10 +9,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from homesift.functions.markup import elements, first_attribute, first_element, text_of
-from homesift.site_profile import Selector
+from homesift.operators.extraction import ad_cells, parse_ads
+from homesift.schemas import PAGE_SNAPSHOTS
+from homesift.site_profile import DEFAULT_SITE, Selector
 from tests.awkward_tables import tag_soup
-from tests.helpers import evaluate
+from tests.helpers import evaluate, frame, rows_of
 from tests.plain.markup import parse
+from tests.site import snapshot
 
 
 def texts_of(selector: Selector) -> str:
@@ -144,3 +147,29 @@ def test_a_stray_end_tag_changes_nothing_however_garbled_the_rest_is(spark):
 @given(st.lists(st.text("<>/!-=\"' pP&#x;1a\n", max_size=30), min_size=200, max_size=200))
 def test_no_text_makes_a_selection_fail(spark, pages):
     assert None not in evaluate(spark, texts_of(Selector("p")), pages)
+
+
+def test_a_class_may_be_written_with_numeric_references(spark):
+    cases = {
+        '<td class="ti&#116;le">a</td><td class=&#X74;itle>b</td>': ["a", "b"],
+        '<td class="ti&#84;le">a</td><td class="ti&amp;#116;le">b</td>': [],
+    }
+    check(spark, texts_of(DEFAULT_SITE.table_cell), cases)
+
+
+def test_each_cell_of_nested_or_unclosed_lists_counts_once(spark):
+    start = '<dl class="attribute">'
+    cases = {
+        f"{start}<dt>A</dt><dd>1</dd>{start}<dt>B</dt><dd>2</dd></dl>": "A1B2",
+        f"{start}{start}<dt>A</dt><dd>1</dd></dl><dt>B</dt></dl><dd>outside</dd>": "A1B",
+        f"{start}<dt>A</dt><dd>1</dd>{start}<dt>B</dt>": "A1B",
+        f"<div>{start}<dt>A</dt></div><dd>outside</dd><dl>{start}<dd>1</dd></dl></dl>": "A1",
+        f"{start}<dt>A</dt><dd>1</dd>" * 200: "A1" * 200,
+    }
+    rows = (snapshot(number, "/ad", html) for number, html in enumerate(cases))
+    pages = frame(spark, PAGE_SNAPSHOTS, rows)
+    cells = rows_of(ad_cells(pages).sort("cell_pos"))
+    reasons = dict(map(tuple, parse_ads(pages).select("crawl_id", "reject_reason").collect()))
+    for number, expected in enumerate(cases.values()):
+        assert [c["cell_text"] for c in cells if c["crawl_id"] == number] == list(expected)
+        assert reasons[number] == ("odd_cells" if len(expected) % 2 else None)
