@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -24,8 +24,8 @@ from homesift.operators.skew import look_up, saved
 
 RECENT_DAYS = 90
 
-# The size of a model. Rarer attribute values are treated like unseen ones.
-_MAX_TOKENS = 2_000
+# Every token is hashed to one of this many weights, however many different tokens there are.
+_N_FEATURES = 1 << 16
 # A location's level is trusted as if this many more of its ads had had the overall level.
 _PRIOR_ADS = 1
 # Mistyped prices are off by orders of magnitude; this limits their pull on least squares.
@@ -74,10 +74,12 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
         tokens=f"transform(tokens || array({quarter}), token -> transaction || ':' || token)",
     )
     older, recent = ads.where("NOT is_recent"), ads.where("is_recent")
-    if older.isEmpty():
-        scored = with_columns(recent, prediction="0D")
+    if n_older := older.count():
+        # Unscaled, the penalty weighs like a few ads, so a rare value can't explain much away.
+        ridge = LinearRegression(regParam=1 / n_older, standardization=False, maxIter=25, tol=1e-4)
+        scored = _learn(ridge, older, recent)
     else:
-        scored = _learn(LinearRegression(solver="normal", regParam=0.01), older, recent)
+        scored = with_columns(recent, prediction="0D")
     log_price = _limited(f"ln(area) + base + {_limited('prediction')}", _MAX_LOG_DOUBLE)
     predicted = f"if(base IS NULL, NULL, exp({log_price})) AS predicted_price"
     return scored.selectExpr("listing_id", "transaction", "price", predicted)
@@ -108,7 +110,7 @@ def predict_types(listings: DataFrame, known_types: Iterable[str]) -> DataFrame:
 
     types = constant(learnable, "array<string>")
     training = with_columns(training, label=f"double(array_position({types}, type) - 1)")
-    scored = _learn(NaiveBayes(smoothing=0.1), training, others)
+    scored = _learn(NaiveBayes(smoothing=0.02), training, others)
     return scored.selectExpr(*columns, f"{types}[int(prediction)] AS predicted_type")
 
 
@@ -178,5 +180,5 @@ def _limited(value: str, limit: float = _MAX_LOG_RESIDUAL) -> str:
 
 def _learn(learner: Estimator, training: DataFrame, others: DataFrame) -> DataFrame:
     """Fit ``label`` on the ``tokens`` of ``training``, and add a ``prediction`` to ``others``."""
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_TOKENS)
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES)
     return Pipeline(stages=[encoder, learner]).fit(training).transform(others)
