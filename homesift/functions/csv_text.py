@@ -34,6 +34,11 @@ def values(record: str) -> str:
     return f"transform({written_values(record)}, written -> {unquoted})"
 
 
+def quoted(value: str) -> str:
+    """A value as it can be written whatever it holds."""
+    return f"""concat('"', replace({value}, '"', '""'), '"')"""
+
+
 def is_unclosed(record: str) -> str:
     """Whether the record ends inside a quoted value, as the last one of a torn file may."""
     return f"{record} RLIKE {quote(_UNCLOSED_RECORD)}"

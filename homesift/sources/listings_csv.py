@@ -1,12 +1,11 @@
 """Listings as CSV, for spreadsheets and dataframe libraries."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesift.functions.sql import constant, quote, with_columns
+from homesift.functions import csv_text
+from homesift.functions.sql import constant, quote, with_columns, with_costly_columns
 from homesift.functions.text import parsed_json
 from homesift.schemas import LISTINGS, Schema, ddl
 from homesift.sources.files import Files
@@ -25,8 +24,9 @@ _DIALECT = {
 }
 # A file with line breaks inside values can't be split, so its size limits a reader's parallelism.
 _RECORDS_PER_FILE = 250_000
-# The most columns that a spreadsheet opens.
-_MAX_COLUMNS = 16_384
+# A file with a column for every label is read whole. It holds the fewer records the wider they are.
+_WIDE_FILE_BYTES = 16 * 1024 * 1024
+_VALUE_BYTES_PER_RECORD = 256
 # What Spark leaves in the folder of an export, finished or not.
 _EXPORTED_NAME = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
@@ -41,7 +41,8 @@ def write_listings_csv(listings: DataFrame, path: str, schema: Schema = LISTINGS
         raise FileExistsError(f"{path} holds something other than an earlier export.")
     nested = {name: f"to_json({name})" for name in schema if _is_nested(schema[name])}
     flat = with_columns(conformed(listings, schema), **nested)
-    _write(flat, path, mode="overwrite")
+    writer = flat.write.options(**_DIALECT, header=True, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.mode("overwrite").csv(path)
 
 
 def read_listings_csv(spark: SparkSession, path: str, schema: Schema = LISTINGS) -> DataFrame:
@@ -59,46 +60,59 @@ def read_listings_csv(spark: SparkSession, path: str, schema: Schema = LISTINGS)
 
 
 def write_label_columns_csv(listings: DataFrame, path: str) -> None:
-    """Write a new CSV folder with ``listing_id`` and one column per label in ``extra_attrs``."""
+    """Write a new CSV folder with ``listing_id`` and one column per label in ``extra_attrs``.
+
+    The records are built as text, so there may be any number of labels, with any names.
+    """
     found = listings.selectExpr("explode(extra_attrs.label) AS label")
     found = found.where("label NOT IN ('', 'listing_id')").distinct()
-    labels = sorted(row.label for row in found.take(_MAX_COLUMNS))
-    if len(labels) == _MAX_COLUMNS:
-        raise ValueError(f"A CSV file has no room for {_MAX_COLUMNS} or more label columns.")
-
-    pairs = listings.selectExpr(
-        "listing_id",
-        "reverse(extra_attrs.label) AS labels",
-        "reverse(extra_attrs.value) AS label_values",
-    )
-    cells = [
-        f"get(label_values, int(array_position(labels, {quote(label)})) - 1)" for label in labels
-    ]
-    with _case_sensitive(listings.sparkSession):
-        wide = pairs.selectExpr("listing_id", *cells).toDF("listing_id", *labels)
-        _write(wide, path, mode="errorifexists")
+    # Together these are the header, which each file holds as one line.
+    labels = sorted(row.label for row in found.collect())
+    names = constant(labels, "array<string>")
+    header = quote(",".join(["listing_id", *map(_quoted, labels)]))
+
+    def last_value(label: str) -> str:
+        position = f"int(array_position(reverse(extra_attrs.label), {label}))"
+        return f"nullif(element_at(extra_attrs.value, -{position}), '')"
+
+    cells = f"""sort_array(transform(
+        array_except(array_compact(extra_attrs.label), array('', 'listing_id')),
+        label -> named_struct('place', int(array_position({names}, label)),
+                              'text', {csv_text.quoted(last_value("label"))})))"""
+    commas = "repeat(',', cell.place - coalesce(get(cells, n - 1).place, 0))"
+    record = f"""concat_ws('', string(listing_id),
+        transform(cells, (cell, n) -> concat_ws('', {commas}, cell.text)),
+        repeat(',', {len(labels)} - coalesce(array_max(cells.place), 0)))"""
+    # The first task writes a file even without rows, so it gets a row that is only the header.
+    no_record = listings.sparkSession.range(0, 1, 1, 1).selectExpr("string(NULL) AS record")
+    records = no_record.union(with_costly_columns(listings, cells=cells).selectExpr(record))
+    per_file = max(1, _WIDE_FILE_BYTES // (len(labels) + _VALUE_BYTES_PER_RECORD))
+    # The low 33 bits of this id count the rows of a task, which starts a new file every so many.
+    starts_file = f"monotonically_increasing_id() % {2**33} % {per_file} = 0"
+    lines = records.selectExpr(rf"concat_ws('\n', if({starts_file}, {header}, NULL), record)")
+    lines.write.option("maxRecordsPerFile", per_file).text(path)
 
 
 def read_label_columns_csv(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty cells of such a folder, as ``listing_id``, ``label`` and ``label_value``."""
-    labels = _header(spark, path)[1:]
-    # Labels make poor column names: they hold dots and may differ only by case.
-    cells = [f"cell_{number}" for number in range(len(labels))]
-    schema = ddl({"listing_id": "bigint", **dict.fromkeys(cells, "string")})
-    rows = spark.read.options(**_DIALECT, header=True, mode="FAILFAST").schema(schema).csv(path)
-    values = f"CAST(array({', '.join(cells)}) AS array<string>)"
+    files = with_costly_columns(spark.read.text(path, wholetext=True), records=csv_text.records("value"))
+    header = files.selectExpr(csv_text.values("records[0]")).first()[0]
+    records = files.selectExpr("posexplode(records) AS (record_no, record)").where("record_no > 0")
+    cells = """filter(transform(texts, (text, place) -> struct(place, text)),
+                      cell -> cell.place > 0 AND cell.text != '')"""
     return (
-        rows.selectExpr("listing_id", f"posexplode({values}) AS (place, label_value)")
-        .where("label_value IS NOT NULL")
+        with_costly_columns(records, texts=csv_text.values("record"))
+        .selectExpr("bigint(texts[0]) AS listing_id", f"{cells} AS cells")
+        .selectExpr("listing_id", "inline_outer(cells)")
+        .where("text IS NOT NULL")
         .selectExpr(
-            "listing_id", f"get({constant(labels, 'array<string>')}, place) AS label", "label_value"
+            "listing_id", f"{constant(header, 'array<string>')}[place] AS label", "text AS label_value"
         )
     )
 
 
-def _write(rows: DataFrame, path: str, mode: str) -> None:
-    writer = rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.mode(mode).csv(path)
+def _quoted(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"'
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -107,14 +121,3 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 def _is_nested(data_type: str) -> bool:
     return "<" in data_type
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Let Spark write columns whose names differ only by case."""
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
