@@ -1,74 +1,155 @@
-"""Facts that an ad states in its heading or description instead of in their fields."""
+"""Facts that an ad states in its heading or description instead of in their fields.
 
-from collections.abc import Callable
+A wrong value is worse than a gap. So a text gives a value only if it states exactly one, as a whole
+word, not as a range, and not in a remark about a plan or about something other than the home.
+"""
+
+import unicodedata
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import quote, with_columns, with_costly_columns
-from homesift.functions.text import matched
+from homesift.functions.sql import constant, let, quote, with_columns, with_costly_columns
+from homesift.functions.text import extract_all
+from homesift.schemas import FIELD_TYPES
+
+# All wording below is as ``_plain`` leaves it: in lower case, without accents or final sigma.
+_ACCENTED = "άέήίόύώϊϋΐΰ"
+_BARE = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
+# How Greek ads name each type of home, each small number and each floor in running text.
+_TYPES = {
+    **dict.fromkeys(["γκαρσονιερα", "στουντιο"], "Studio"),
+    **dict.fromkeys(["δυαρι", "2αρι"], "Two Room"),
+    **dict.fromkeys(["τριαρι", "3αρι"], "Three Room"),
+    **dict.fromkeys(["μεγαλο διαμερισμα", "τεσσαρι", "4αρι", "πενταρι"], "Bigger Appartment"),
+    **dict.fromkeys(["μονοκατοικια", "αυτονομο κτιριο"], "Condo"),
+    **dict.fromkeys(["εξοχικη κατοικια", "εξοχικο σπιτι", "εξοχικο"], "Cottage"),
+}
+_NUMBERS = {word: n for n, word in enumerate("ενα δυο τρια τεσσερα πεντε εξι".split(), 1)}
+_ORDINALS = {stem: n for n, stem in enumerate("πρωτ δευτερ τριτ τεταρτ πεμπτ εκτ εβδομ".split(), 1)}
+_LEVELS = {"υπογειο": -1, "ημιυπογειο": -0.5, "ισογειο": 0, "ημιωροφο": 0.5}
+
+# Words for the home or its building, and words that turn to something nearby, apart or planned.
+_HOME = "ακινητο σπιτι διαμερισμα κατοικια μεζονετα κτιριο οικοδομη πολυκατοικια ετοσ"
+_ELSEWHERE = "διπλα απεναντι κοντα χωριστα σχεδιαζεται προβλεπεται προβλεπονται δυνατοτητα θα"
+_ANNEXES = "αποθηκη παρκινγκ γκαραζ σταθμευσησ καταστημα"
 
-_YEAR = r"\s+(?:(?:το|του)\s+)?((?:18|19|20)[0-9]{2})(?![0-9])"
-_COUNT = r"(?<![0-9.,])([0-9]{1,2})"
+_STARTS = r"(?<![\p{L}\p{N}])"
+_ENDS = r"(?![\p{L}\p{N}])"
 
-# How Greek ads name each type of home in running text.
-_TYPE_WORDS = {
-    "Studio": "γκαρσονι[έε]ρα",
-    "Two Room": "δυ[άα]ρι",
-    "Three Room": "τρι[άα]ρι",
-    "Bigger Appartment": r"μεγ[άα]λο\s+διαμ[έε]ρισμα|τεσσ[άα]ρι",
-    "Condo": "μονοκατοικ[ίι]α",
-    "Cottage": "εξοχικ[όοήη]",
-}
+
+def _any_of(words: Iterable[str]) -> str:
+    return "|".join(words.split() if isinstance(words, str) else words)
+
+
+# A sentence whose subject is not the home, or its rest from a word that turns away from the home.
+_OTHER_SUBJECT = (
+    rf"(?<![\p{{L}}\p{{N}}] )(?:ο|η|το|οι|τα) (?![0-9])"
+    rf"(?!(?:\p{{L}}+ )?(?:{_any_of(_HOME)}|{_any_of(_TYPES)}){_ENDS})"
+)
+_TURN = rf"(?:{_any_of(_ELSEWHERE)}){_ENDS}|(?:{_any_of(_ANNEXES)}) στ"
+_ASIDE = rf"{_STARTS}(?:{_OTHER_SUBJECT}|{_TURN})[^.,!;\n]*"
+
+_NUMBER = rf"[0-9]{{1,2}}|{_any_of(_NUMBERS)}"
+_TO = r" ?[-–/] ?| (?:η|εωσ|ωσ) "
+_NO_RANGE_BEFORE = rf"(?<!{_STARTS}(?:{_NUMBER})(?:ο|οσ|ου)?(?:{_TO}))(?<![0-9][.,])"
+_NO_RANGE_AFTER = rf"(?!(?:{_TO})(?:{_NUMBER})|[.,][0-9]|\+)"
 
 
 class _Rule(NamedTuple):
     field: str
-    # From the expression of a text to that of the value it states, or null.
-    read: Callable[[str], str]
-
+    # Group 1 of each pattern is the value, in digits or as one of the ``words``.
+    patterns: list[str]
+    words: Mapping[str, object]
 
-def _year_after(words: str) -> Callable[[str], str]:
-    return lambda text: f"try_cast({matched(text, f'(?iu)(?:{words}){_YEAR}')} AS date)"
+    def read(self, text: str) -> str:
+        """The distinct values that a text from ``_about_the_home`` states."""
+        found = " || ".join(extract_all(text, f"{_STARTS}{p}{_ENDS}") for p in self.patterns)
+        words = constant({word: str(v) for word, v in self.words.items()}, "map<string,string>")
+        value = f"try_cast(coalesce(try_element_at({words}, it), it) AS {FIELD_TYPES[self.field]})"
+        return f"array_distinct(transform({found}, it -> {value}))"
 
 
-def _count_before(words: str, data_type: str = "int") -> Callable[[str], str]:
-    pattern = rf"(?iu){_COUNT}\s*(?:{words})"
-    return lambda text: f"{data_type}(try_cast({matched(text, pattern)} AS int))"
+def _count_of(rooms: str) -> list[str]:
+    return [
+        rf"(?=(?:{_NUMBER}) ?(?:{rooms})(?![:\p{{L}}])){_NO_RANGE_BEFORE}({_NUMBER}) ?(?:{rooms})",
+        rf"(?:{rooms}): ?({_NUMBER}){_NO_RANGE_AFTER}(?! ?τ\.?μ)",
+    ]
 
 
-def named_type(text: str) -> str:
-    """The type of home that a text names, or null."""
-    cases = " ".join(
-        f"WHEN {text} RLIKE {quote(f'(?iu){words}')} THEN {quote(name)}"
-        for name, words in _TYPE_WORDS.items()
-    )
-    return f"CASE {cases} END"
+def _year_after(words: str) -> list[str]:
+    return [rf"(?:{words}):? (?:πληρωσ |ριζικα )?(?:το |του )?((?:18|19|20)[0-9]{{2}}){_NO_RANGE_AFTER}"]
 
 
+_ORDINAL = rf"([0-9]{{1,2}}|{_any_of(_ORDINALS)})(?:οσ|ου|ο)"
+# Alone, "εξοχικό" is a holiday home. Before another noun it only means "rural".
+_TYPE = _Rule("type", [rf"(?!εξοχικο (?!σπιτι|με |σε |στ)\p{{L}})({_any_of(_TYPES)})"], _TYPES)
 _RULES = (
-    _Rule("type", named_type),
-    _Rule("floor", _count_before(r"(?:ος|ου|ο)\s+[όο]ρ[όο]φ", "double")),
-    _Rule("bedrooms", _count_before("υ/δ|υπνοδωμ")),
-    _Rule("bathrooms", _count_before("μπ[άα]νι[οα]")),
-    _Rule("construction_year", _year_after("χτ[ίι]στηκε|κατασκευ[άα]στηκε|κατασκευ[ήη]ς:?")),
-    _Rule("renovation_year", _year_after("ανακαιν[ίι]στηκε|ανακαινισμ[έε]ν[οη]|ανακα[ίι]νισης?:?")),
+    _TYPE,
+    _Rule(
+        "floor",
+        [
+            rf"{_NO_RANGE_BEFORE}{_ORDINAL} οροφ(?:οσ|ου|ο)",
+            rf"οροφοσ: ?{_ORDINAL}?{_NO_RANGE_AFTER}",
+            rf"(?:οροφοσ: ?|στον? )({_any_of(_LEVELS)})σ?",
+        ],
+        {**_ORDINALS, **_LEVELS},
+    ),
+    _Rule("bedrooms", _count_of("υ/δ|υπνοδωματι[οα]|υπνοδωμ"), _NUMBERS),
+    _Rule("bathrooms", _count_of("μπανι[οα]|λουτρ[οα]"), _NUMBERS),
+    _Rule("construction_year", _year_after("χτιστηκε|κατασκευαστηκε|κατασκευησ?|οικοδομη"), {}),
+    _Rule("renovation_year", _year_after("ανακαινιστηκε|ανακαινισμεν[οη]|ανακαινισησ?"), {}),
 )
 TEXT_FIELDS = tuple(rule.field for rule in _RULES)
 
 
+def named_type(text: str) -> str:
+    """The one type of home that a text names, or null."""
+    return _only(let("plain", _about_the_home(text), _TYPE.read))
+
+
 def fill_from_text(listings: DataFrame) -> DataFrame:
     """Fill the ``TEXT_FIELDS`` that are null from the heading, or else from the description.
 
     A stated value is never changed. ``filled_fields`` names those that were filled.
     """
-    found = {
-        f"_{field}": f"if({field} IS NULL, coalesce({read('name')}, {read('description')}), NULL)"
-        for field, read in _RULES
-    }
-    names = ", ".join(f"if(_{field} IS NULL, NULL, '{field}')" for field in TEXT_FIELDS)
+    names = (f"if({f} IS NULL AND _{f} IS NOT NULL, '{f}', NULL)" for f in TEXT_FIELDS)
     return with_columns(
-        with_costly_columns(listings, **found),
+        _with_text_values(listings),
         **{field: f"coalesce({field}, _{field})" for field in TEXT_FIELDS},
-        filled_fields=f"concat_ws(',', {names})",
-    ).drop(*found)
+        filled_fields=f"concat_ws(',', {', '.join(names)})",
+    ).drop(*(f"_{field}" for field in TEXT_FIELDS))
+
+
+def text_conflicts(listings: DataFrame) -> DataFrame:
+    """Each ``field`` of a listing whose ``form_value`` differs from the ``text_value``."""
+    pairs = (f"'{field}', string({field}), string(_{field})" for field in TEXT_FIELDS)
+    stacked = f"stack({len(TEXT_FIELDS)}, {', '.join(pairs)}) AS (field, form_value, text_value)"
+    compared = _with_text_values(listings).selectExpr("listing_id", stacked)
+    return compared.where("form_value != text_value")
+
+
+def _with_text_values(listings: DataFrame) -> DataFrame:
+    """Add each field's value by the texts, under its name after an underscore."""
+    texts = {"_heading": _about_the_home("name"), "_body": _about_the_home("description")}
+    values = {
+        f"_{rule.field}": f"coalesce({_only(rule.read('_heading'))}, {_only(rule.read('_body'))})"
+        for rule in _RULES
+    }
+    return with_costly_columns(with_costly_columns(listings, **texts), **values).drop(*texts)
+
+
+def _plain(text: str) -> str:
+    bare = f"translate(lower({text}), '{_ACCENTED}ς', '{_BARE}σ')"
+    unmarked = f"regexp_replace({bare}, {quote(r'\p{M}')}, '')"
+    return f"regexp_replace({unmarked}, {quote(r'\h{2,}|[\h&&[^ ]]')}, ' ')"
+
+
+def _about_the_home(text: str) -> str:
+    return f"regexp_replace({_plain(text)}, {quote(_ASIDE)}, '.')"
+
+
+def _only(values: str) -> str:
+    return let("stated", values, lambda stated: f"if(size({stated}) = 1, {stated}[0], NULL)")
