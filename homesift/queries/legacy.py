@@ -10,7 +10,7 @@ from homesift.queries.ingestion import ingest_scheduled_runs
 from homesift.session import new_work_folder
 from homesift.sources import ledger_files
 from homesift.sources.listing_store import LISTINGS
-from homesift.sources.tables import InputTables
+from homesift.sources.tables import InputTables, read_table
 
 
 def check_legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,10 @@ def migrate_installations(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ledger_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempted URLs after they are published as text with one per line, and loaded again."""
     folder = new_work_folder(spark, "ledger-text")
-    ledger_files.write_ledger_text(seen_urls(InputTables(spark, data_dir).url_ledger()), folder)
-    return ledger_files.read_ledger(spark, folder, "text").select("url")
+    seen = seen_urls(InputTables(spark, data_dir).url_ledger())
+    ledger_files.write_ledger_text(seen, f"{folder}/lines", unwritable=f"{folder}/unwritable")
+    lines = ledger_files.read_ledger(spark, f"{folder}/lines", "text").select("url")
+    return lines.union(read_table(spark, {"url": "string"}, f"{folder}/unwritable"))
 
 
 def export_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

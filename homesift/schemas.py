@@ -47,6 +47,8 @@ CATEGORY_FIELDS = (
 
 # Snapshot rows that agree in these columns are copies of one fetch.
 SNAPSHOT_KEY = ("crawl_id", "url", "fetched_at")
+# An archive of snapshots may be partitioned by this column, into index pages and ad pages.
+PAGE_KIND = "page_kind"
 
 _AD_DETAILS = {
     "name": "string",
@@ -97,6 +99,17 @@ RUNS = {
 }
 LEGACY_FILES = {"file_id": "bigint", "pref": "bigint", "file_name": "string", "csv_text": "string"}
 LOG_LINES = {"line_id": "bigint", "pref": "bigint", "log_text": "string"}
+DESCRIBED_LISTINGS = {
+    "listing_id": "bigint",
+    "name": "string",
+    "description": "string",
+    "type": "string",
+    "floor": "double",
+    "bedrooms": "int",
+    "bathrooms": "int",
+    "construction_year": "date",
+    "renovation_year": "date",
+}
 FIELD_LABELS = {"label": "string", "field": "string", "precedence": "int"}
 VOCABULARY = {"term": "string", "field": "string", "step_no": "int", "replacement": "string"}
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
@@ -109,10 +122,25 @@ INPUT_TABLES = {
     "listings": LISTINGS,
     "legacy_files": LEGACY_FILES,
     "log_lines": LOG_LINES,
+    "described_listings": DESCRIBED_LISTINGS,
     "field_labels": FIELD_LABELS,
     "vocabulary": VOCABULARY,
     "pages": PAGES,
 }
+# Files without these columns are some other table. Any other column may be absent, and is then null.
+REQUIRED_COLUMNS = {
+    "page_snapshots": SNAPSHOT_KEY,
+    "crawl_plan": ("crawl_id", "pref", "planned_at"),
+    "url_ledger": ("url", "run_id"),
+    "raw_listings": ("record_id", "fetched_at"),
+    "listings": ("listing_id", "run_id", "fetched_at", "transaction", "price", "area"),
+    "legacy_files": ("file_id", "pref", "file_name"),
+    "log_lines": ("line_id", "pref"),
+    "described_listings": ("listing_id",),
+    "field_labels": tuple(FIELD_LABELS),
+    "vocabulary": tuple(VOCABULARY),
+    "pages": ("page_id",),
+}
 
 
 def ddl(schema: Schema) -> str:

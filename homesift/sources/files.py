@@ -1,7 +1,10 @@
 """The few file operations that Spark has no API for, on whatever storage a path names."""
 
+import re
 import uuid
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,8 @@ class Files:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,6 +32,28 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if with_hidden or not name.startswith((".", "_")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def parquet_columns(self, path: str) -> list[str] | None:
+        """The columns of one of the Parquet files under ``path``; ``None`` if there is none.
+
+        A file that can't be read is passed over here, since any scan will fail on it.
+        """
+        files = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        entries, root = self._system.listFiles(self._path(path), True), self.qualified(path)
+        while entries.hasNext():
+            entry = entries.next()
+            if re.search("/[._]", entry.getPath().toString().removeprefix(root)):
+                continue
+            file = files.fromStatus(entry, self._system.getConf())
+            with suppress(Py4JJavaError), closing(readers.open(file)) as reader:
+                fields = reader.getFileMetaData().getSchema().getFields()
+                return [field.getName() for field in fields]
+        return None
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
@@ -41,18 +67,23 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+
+    def try_read_text(self, path: str) -> str:
+        """Like ``read_text``, but nothing if the file is missing or is just being rewritten."""
+        try:
+            return self.read_text(path) if self.exists(path) else ""
+        except Py4JJavaError:
+            return ""
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create or rewrite a small file in place."""
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file so that it appears whole or not at all, unless the path is taken."""
         hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(hidden), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_text(hidden, text)
         self.rename(hidden, path)

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homesift.functions.sql import quote
 from homesift.schemas import URL_LEDGER
 from homesift.sources.files import Files
-from homesift.sources.tables import conformed, read_table
+from homesift.sources.tables import conformed, never_null, read_input, read_table
+
+# A reader ends a line at either line break, and drops a byte order mark at the start of a file.
+_FITS_A_LINE = f"url NOT RLIKE {quote(r'[\r\n]|^\x{FEFF}')}"
 
 
 def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -20,9 +24,19 @@ def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if file_format == "text":
         lines = spark.read.text(path).selectExpr("value AS url", "0 AS run_id")
         return conformed(lines, URL_LEDGER)
-    return read_table(spark, URL_LEDGER, path)
+    return never_null(read_input(spark, "url_ledger", path), ["url"])
+
 
+def write_ledger_text(seen: DataFrame, path: str, unwritable: str | None = None) -> None:
+    """Write each ``url`` as a line of a new folder of text files.
 
-def write_ledger_text(seen: DataFrame, path: str) -> None:
-    """Write each ``url`` as a line of a new folder of text files."""
-    seen.select("url").write.text(path)
+    A URL with a line break in it would be read back as two. Such URLs are written to the new
+    Parquet table ``unwritable`` instead. Without one, they fail the job.
+    """
+    urls = seen.select("url")
+    if unwritable is None:
+        failure = "raise_error('This URL does not fit on one line: ' || url)"
+        urls.where(f"if({_FITS_A_LINE}, true, {failure})").write.text(path)
+    else:
+        urls.where(f"NOT ({_FITS_A_LINE})").write.parquet(unwritable)
+        urls.where(_FITS_A_LINE).write.text(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from homesift import schemas
 from homesift.schemas import Schema, ddl
 from homesift.site_profile import SiteRules
+from homesift.sources.files import Files
 from homesift.wording import Labels, Vocabulary
 
 # Labels and terms are compiled into expressions, which only makes sense for a site's own wording.
@@ -20,6 +21,29 @@ def read_table(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(*paths)
 
 
+def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One of the ``INPUT_TABLES``. Files that are plainly some other table are refused."""
+    rows = read_table(spark, schemas.INPUT_TABLES[name], path)
+    require_columns(spark, path, schemas.REQUIRED_COLUMNS[name])
+    return rows
+
+
+def require_columns(spark: SparkSession, path: str, required: Sequence[str]) -> None:
+    """Raise if the Parquet data at ``path`` lacks a column, which would otherwise read as null."""
+    files = Files(spark, path)
+    present = files.parquet_columns(path) if files.exists(path) else None
+    if present is not None and (missing := set(required) - set(map(str.lower, present))):
+        raise ValueError(f"The table at {path} lacks the columns {', '.join(sorted(missing))}.")
+
+
+def never_null(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Let a scan fail on any file that has a row without one of these values."""
+    for column in columns:
+        failure = f"raise_error('A row has no {column} in ' || _metadata.file_path)"
+        scan = scan.where(f"if({column} IS NOT NULL, true, {failure})")
+    return scan
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, and return it as it is stored. The path must be free."""
     rows.write.parquet(path)
@@ -81,6 +105,10 @@ class InputTables:
         """The typed ads that earlier runs stored."""
         return self._read("listings")
 
+    def described_listings(self) -> DataFrame:
+        """Typed ads whose advertisers put the facts in the text and left much of the form blank."""
+        return on_all_cores(self._read("described_listings"), ["listing_id"])
+
     def legacy_files(self) -> DataFrame:
         """One row per CSV file of an old installation."""
         return on_all_cores(self._read("legacy_files"), ["file_id"])
@@ -114,7 +142,7 @@ class InputTables:
         return SiteRules(labels=self.labels(), vocabulary=self.vocabulary())
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self._spark, schemas.INPUT_TABLES[name], self.path(name))
+        return read_input(self._spark, name, self.path(name))
 
     def _wording(self, name: str) -> list[Row]:
         rows = self._read(name).take(_MAX_WORDING_ROWS + 1)

@@ -12,7 +12,7 @@ from homesift.functions import csv_text
 from homesift.operators.ledger import seen_urls
 from homesift.plans.migration import import_logs, import_tables
 from homesift.sources import listings_csv
-from homesift.sources.ledger_files import read_ledger
+from homesift.sources.ledger_files import read_ledger, write_ledger_text
 from homesift.sources.snapshots import read_snapshots
 from tests.helpers import assert_same_rows, column_of, evaluate, frame, rows_of
 
@@ -24,7 +24,7 @@ def csv_records(folder: Path) -> list[list[list[str]]]:
         with path.open(encoding="utf-8", newline="") as file:
             return list(csv.reader(file, strict=True))
 
-    return [read(path) for path in sorted(folder.glob("*.csv"))]
+    return [read(path) for path in sorted(folder.glob("part-*"))]
 
 
 def test_unreadable_snapshots_are_quarantined_or_fail_the_job(spark, tmp_path):
@@ -59,6 +59,21 @@ def test_an_unreadable_ledger_fails(spark, tmp_path):
         read_ledger(spark, str(tmp_path)).collect()
 
 
+def test_a_foreign_table_is_not_taken_for_an_empty_ledger(spark, data_root):
+    with pytest.raises(ValueError, match="lacks the columns run_id, url"):
+        read_ledger(spark, f"{data_root}/sf0.001/crawl_plan.parquet")
+
+
+def test_a_url_with_a_line_break_is_set_aside_or_fails_the_export(spark, tmp_path):
+    broken = ["a\nb", "c\rd", "\ufeffe"]
+    seen = frame(spark, schemas.URL_LEDGER, [{"url": url} for url in [*broken, "f\u2028g"]])
+    write_ledger_text(seen, f"{tmp_path}/lines", unwritable=f"{tmp_path}/aside")
+    assert column_of(read_ledger(spark, f"{tmp_path}/lines", "text"), "url") == ["f\u2028g"]
+    assert column_of(spark.read.parquet(f"{tmp_path}/aside"), "url") == broken
+    with pytest.raises((PySparkException, Py4JJavaError), match="does not fit on one line"):
+        write_ledger_text(seen, f"{tmp_path}/strict")
+
+
 def test_an_export_replaces_the_one_before_and_is_standard_csv(spark, tmp_path):
     names = ['a "b", c', "line\r\nbreak", "lone\rreturn", " \\ ", "None"]
     ads = [
@@ -112,6 +127,21 @@ def test_label_files_share_one_header_and_keep_rows_without_labels(spark, tmp_pa
     assert rows == [["0", "", ""], ["1", "", "1"], ["2", "2", "1"]]
 
 
+def test_twenty_thousand_labels_survive_a_trip_through_several_files(spark, tmp_path):
+    cells = {(n % 1000, f'label "{n}",\r\n'): f' {n},"\r' for n in range(20_000)}
+    ads = {number: [] for number in range(1000)}
+    for (number, label), value in cells.items():
+        ads[number].append({"label": label, "value": value})
+    listings = [{"listing_id": number, "extra_attrs": pairs} for number, pairs in ads.items()]
+    listings_csv.write_label_columns_csv(frame(spark, schemas.LISTINGS, listings), f"{tmp_path}/wide")
+
+    files = csv_records(tmp_path / "wide")
+    assert len(files) > 2 and len({tuple(header) for header, *_ in files}) == 1
+    assert {len(record) for file in files for record in file} == {20_001}
+    read_back = listings_csv.read_label_columns_csv(spark, f"{tmp_path}/wide").collect()
+    assert {(row.listing_id, row.label): row.label_value for row in read_back} == cells
+
+
 def test_csv_text_is_split_into_records_and_values(spark):
     cases = {
         'a,"b,""c""\n\n",\r\n\r\n,': [["a", 'b,"c"\n\n', ""], ["", ""]],
