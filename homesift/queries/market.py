@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.analytics import geography, market, models
-from homesift.analytics.free_text import TEXT_FIELDS, fill_from_text
+from homesift.analytics.free_text import TEXT_FIELDS, fill_from_text, text_conflicts
 from homesift.analytics.price_index import price_index
 from homesift.analytics.sketches import unit_price_quantiles
 from homesift.sources.tables import InputTables
@@ -89,3 +89,14 @@ def fields_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's type, floor, rooms and years, with gaps filled from its free text."""
     filled = fill_from_text(InputTables(spark, data_dir).listings())
     return filled.select("listing_id", *TEXT_FIELDS, "filled_fields")
+
+
+def fill_described_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the ads that leave most of the form blank and tell it all in their text."""
+    filled = fill_from_text(InputTables(spark, data_dir).described_listings())
+    return filled.select("listing_id", *TEXT_FIELDS, "filled_fields")
+
+
+def form_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of those ads on which the form and the text disagree, mostly by a typing error."""
+    return text_conflicts(InputTables(spark, data_dir).described_listings())

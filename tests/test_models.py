@@ -2,13 +2,14 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unicodedata import normalize
 
 import numpy as np
 import pytest
 
 from homesift import schemas
 from homesift.analytics import models
-from homesift.analytics.free_text import fill_from_text
+from homesift.analytics.free_text import TEXT_FIELDS, fill_from_text
 from homesift.analytics.label_suggestions import suggest_fields
 from homesift.functions.sql import with_columns
 from homesift.operators.extraction import ad_attributes
@@ -16,7 +17,7 @@ from homesift.queries import market, monitoring
 from homesift.queries.statements import statement
 from homesift.sources.tables import InputTables
 from homesift.wording import GREEK_LABELS, GREEK_VOCABULARY
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, stored_rows
 
 TYPES = list(GREEK_VOCABULARY["type"].values())
 
@@ -161,3 +162,54 @@ def test_free_text_recovers_values_that_were_hidden(spark, folder, field):
     found, right = fill_from_text(hidden).selectExpr(*shares).first()
     assert found > 0.25
     assert right > 0.95
+
+
+def test_free_text_gives_the_right_value_or_none(spark):
+    cases = {
+        "μονοκατοικία με ανεξάρτητη γκαρσονιέρα": {},
+        "Διαμέρισμα σε εξοχική περιοχή": {},
+        "Διαμέρισμα σε εξοχικό περιβάλλον": {},
+        "Οδός Πατριαρικού 5": {},
+        "2-3 υπνοδωμάτια, ένα ή δύο μπάνια, 1ος ή 2ος όροφος. Χτίστηκε το 1980-85.": {},
+        "Με 2 υπνοδωμάτια. Έχει 3 υπνοδωμάτια.": {},
+        "Το σχολείο χτίστηκε το 1950. Ο ιδιοκτήτης μένει στον 2ο όροφο.": {},
+        "Έχει αποθήκη στο υπόγειο. Σχεδιάζεται ανακαίνιση το 2030. Υπνοδωμάτιο: 14 τ.μ.": {},
+        "ΕΞΟΧΙΚΗ\xa0ΚΑΤΟΙΚΙΑ ΜΕ ΔΥΟ ΛΟΥΤΡΑ": {"type": "Cottage", "bathrooms": 2},
+        normalize("NFD", "Το δυάρι είναι στον τρίτο όροφο"): {"type": "Two Room", "floor": 3},
+        "Όροφος: Ημιυπόγειο. Υ/Δ: 1 Μπάνια: 2": {"floor": -0.5, "bedrooms": 1, "bathrooms": 2},
+        "Η οικοδομή χτίστηκε το 1975": {"construction_year": date(1975, 1, 1)},
+    }
+    filled = rows_of(fill_from_text(few_listings(spark, *({"description": c} for c in cases))))
+    found = [{field: ad[field] for field in TEXT_FIELDS if ad[field] is not None} for ad in filled]
+    assert dict(zip(cases, found)) == cases
+
+
+def test_free_text_recovers_the_hidden_forms_of_wordy_ads(spark, folder):
+    forms = {ad["listing_id"]: ad for ad in stored_rows(folder, "described_listings")}
+    blanks = {field: f"nullif({field}, {field})" for field in TEXT_FIELDS}
+    hidden = with_columns(InputTables(spark, folder).described_listings(), **blanks)
+    filled = rows_of(fill_from_text(hidden))
+    conflicts = Counter(row["field"] for row in rows_of(market.form_text_conflicts(spark, folder)))
+    for field in TEXT_FIELDS:
+        pairs = [(ad[field], forms[ad["listing_id"]][field]) for ad in filled]
+        stated = [(text, form) for text, form in pairs if form is not None]
+        agreements = [text == form for text, form in stated if text is not None]
+        assert len(agreements) > 0.45 * len(stated)
+        assert np.mean(agreements) > 0.97
+        assert conflicts[field] == agreements.count(False)
+
+
+def test_the_models_learn_from_every_one_of_thousands_of_attribute_values(spark):
+    n_values, old = 3000, datetime(2020, 1, 1)
+    ads = [
+        {"stone": f"kind {n}", "type": TYPES[n % 2], "price": 1000 + 500 * (n % 2), **when}
+        for when in [{"fetched_at": old}] * 8 + [{}]
+        for n in range(n_values)
+    ]
+    listings = few_listings(spark, *ads)
+    types = rows_of(models.predict_types(listings, TYPES))
+    assert np.mean([row["predicted_type"] == row["type"] for row in types]) > 0.97
+    prices = rows_of(models.estimate_prices(listings))
+    errors = abs(np.log([row["predicted_price"] / row["price"] for row in prices]))
+    assert len(prices) == n_values
+    assert np.quantile(errors, 0.95) < 0.6 * np.log(1.5) / 2
