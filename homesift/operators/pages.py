@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import with_columns
+from homesift.functions.sql import quote, with_columns
 from homesift.functions.urls import index_page_no, index_url
 from homesift.operators.skew import first_per_key
-from homesift.schemas import SNAPSHOT_KEY
+from homesift.schemas import PAGE_KIND, SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # An empty body counts as fetched; other success codes, such as 203, don't.
@@ -30,12 +30,20 @@ def classify(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFram
 
 def index_pages(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The snapshots of index pages, with ``page_no`` and ``fetched``."""
-    return classify(snapshots, site).where("page_no IS NOT NULL")
+    # Unlike the exact test of the URL, these two reach the scan.
+    candidates = _of_kind(snapshots, "index").where(f"contains(url, {quote(site.index_path)})")
+    return classify(candidates, site).where("page_no IS NOT NULL")
 
 
 def ad_pages(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The snapshots of all other pages."""
-    return snapshots.where(f"{index_page_no('url', site)} IS NULL")
+    return _of_kind(snapshots, "ad").where(f"{index_page_no('url', site)} IS NULL")
+
+
+def with_page_kind(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Add ``page_kind``: ``index`` or ``ad``."""
+    kind = f"if({index_page_no('url', site)} IS NULL, 'ad', 'index')"
+    return with_columns(snapshots, **{PAGE_KIND: kind})
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -46,3 +54,9 @@ def without_copies(rows: DataFrame) -> DataFrame:
 def best_snapshot(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key the earliest snapshot that is ``fetched``, or else the earliest failure."""
     return first_per_key(snapshots, keys, ["fetched DESC", "fetched_at", "crawl_id", "url"])
+
+
+def _of_kind(snapshots: DataFrame, kind: str) -> DataFrame:
+    """Skip the other kind's files, if the snapshots are stored by kind."""
+    is_sorted = PAGE_KIND in snapshots.columns
+    return snapshots.where(f"{PAGE_KIND} = '{kind}'").drop(PAGE_KIND) if is_sorted else snapshots

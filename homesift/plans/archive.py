@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame
 from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import first_per_ad
-from homesift.operators.pages import IS_FETCHED, ad_pages, without_copies
+from homesift.operators.pages import IS_FETCHED, ad_pages, with_page_kind, without_copies
+from homesift.schemas import PAGE_KIND
 from homesift.site_profile import DEFAULT_RULES, SiteRules
 from homesift.sources.tables import write_table
 
 _OFFER_COLUMNS = "ad_key url fetched_at code transaction location price area price_per_sqm".split()
 
 
+def write_by_page_kind(snapshots: DataFrame, path: str, rules: SiteRules = DEFAULT_RULES) -> None:
+    """Append snapshots to an archive in which discovery need not read the ad pages' bodies."""
+    with_page_kind(snapshots, rules.site).write.mode("append").partitionBy(PAGE_KIND).parquet(path)
+
+
 def write_raw_records(
     snapshots: DataFrame, path: str, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import with_columns
 from homesift.functions.text import parsed_json
-from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY, ddl
+from homesift.schemas import PAGE_KIND, PAGE_SNAPSHOTS, SNAPSHOT_KEY, ddl
 from homesift.sources.tables import read_table
 
 # By default JSON keeps only milliseconds.
@@ -28,11 +28,12 @@ def read_snapshots(
     if file_format not in _READERS:
         raise ValueError(f"Snapshots are stored as parquet or json, not as {file_format}.")
     records = _READERS[file_format](spark, path)
+    columns = [name for name in (*PAGE_SNAPSHOTS, PAGE_KIND) if name in records.columns]
     if quarantine is None:
         failure = "raise_error('Unreadable snapshot in ' || file_path)"
-        return records.where(f"if(is_readable, true, {failure})").select(*PAGE_SNAPSHOTS)
+        return records.where(f"if(is_readable, true, {failure})").select(*columns)
     records.where("NOT is_readable").select("file_path", "record").write.parquet(quarantine)
-    return records.where("is_readable").select(*PAGE_SNAPSHOTS)
+    return records.where("is_readable").select(*columns)
 
 
 def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
