@@ -21,7 +21,7 @@ _BITS = {
 }
 BYTES_PER_BLOCK = 8 * (1 + len(_BITS))
 # Holds for a hashed row joined to its block, unless its key is certainly not in the filter.
-MIGHT_CONTAIN = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
+_MIGHT_CONTAIN = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
 
 def hashed(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
@@ -31,7 +31,16 @@ def hashed(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
     return with_columns(rows, block=f"coalesce(pmod(key_hash, {n_blocks}), 0)")
 
 
-def build(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
-    """The filter of the keys in ``rows``: at most ``n_blocks`` rows, each with its ``block``."""
+def build(rows: DataFrame, keys: Sequence[str], n_blocks: int, *groups: str) -> DataFrame:
+    """The filter of the keys in ``rows``: at most ``n_blocks`` rows, each with its ``block``.
+
+    With ``groups``, which are expressions of ``key_hash``, each group gets a filter of its own.
+    """
     words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in _BITS.items()))
-    return hashed(rows.select(*keys), keys, n_blocks).groupBy("block").agg(*words)
+    return hashed(rows.select(*keys), keys, n_blocks).groupBy("block", *exprs(*groups)).agg(*words)
+
+
+def probed(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows whose key may be in a filter that is small enough to broadcast."""
+    joined = hashed(rows, keys, n_blocks).join(blocks.hint("broadcast"), "block")
+    return joined.where(_MIGHT_CONTAIN).drop("key_hash", *blocks.columns)

@@ -5,6 +5,8 @@ that is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +25,9 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_TASK: 500_000}
 _KEY_CELLS = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
 
+# Where a table that is searched by a key may store that key's ``xxhash64``.
+KEY_HASH = "_key_hash"
+
 JoinKind = Literal["inner", "left", "left_semi"]
 
 
@@ -34,6 +39,8 @@ class Measured(NamedTuple):
     fits_broadcast: bool
     # A condition that all the rows meet, with which a joined table can skip files at its scan.
     span: str = "true"
+    # The values of any further aggregates that were asked for.
+    figures: Sequence[Any] = ()
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -54,18 +61,24 @@ def saved_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]
     return saved(rows.observe(figures, *named)), list(figures.get.values())
 
 
-def measured(rows: DataFrame, span_of: str | None = None) -> Measured:
-    """Save ``rows``, and count them and the bytes that a broadcast would take.
+def measured(
+    rows: DataFrame,
+    span_of: str | None = None,
+    figures: Sequence[str] = (),
+    broadcast_columns: Sequence[str] | None = None,
+) -> Measured:
+    """Save ``rows``, and count them and the bytes that a broadcast of them would take.
 
     ``span_of`` names a whole-number column, such as the crawl id, whose range is noted too.
     """
-    width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, rows.schema)])
+    fields = [rows.schema[name] for name in broadcast_columns or rows.columns]
+    width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, fields)])
     span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
     span = f"coalesce({span}, 'false')" if span_of else "'true'"
-    rows, (n_rows, n_bytes, condition) = saved_with(
-        rows, "count(*)", f"coalesce(sum({width}), 0)", span
+    rows, (n_rows, n_bytes, condition, *values) = saved_with(
+        rows, "count(*)", f"coalesce(sum({width}), 0)", span, *figures
     )
-    return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), condition)
+    return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), condition, values)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -157,20 +170,43 @@ def narrowed(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFr
     history = history.where(batch.span)
     if batch.fits_broadcast:
         return history.join(F.broadcast(batch.rows.select(*keys)), list(keys), "left_semi")
-    room = setting(history, BROADCAST_BYTES) // (bloom.BYTES_PER_BLOCK + _ROW_OVERHEAD_BYTES)
+    room = _filter_blocks(history)
     if batch.n_rows >= room * bloom.MAX_USEFUL_KEYS_PER_BLOCK:
         return history
     n_blocks = min(batch.n_rows // bloom.KEYS_PER_BLOCK + 1, room)
-    # Equal values hash alike only if they have the same type.
-    wanted = batch.rows.select(*(F.col(key).cast(history.schema[key].dataType) for key in keys))
-    blocks = F.broadcast(bloom.build(wanted, keys, n_blocks))
-    probed = bloom.hashed(history, keys, n_blocks).join(blocks, "block")
-    return probed.where(bloom.MIGHT_CONTAIN).drop("key_hash", *blocks.columns)
+    blocks = bloom.build(_keys_like(history, batch, keys), keys, n_blocks)
+    return bloom.probed(history, keys, blocks, n_blocks)
+
+
+def matching_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of at least those rows of ``history`` that share them with a row of ``batch``.
+
+    Unlike ``narrowed``, this thins the history out for a batch of any size. One that is too large
+    for a single filter is taken a range of key hashes at a time, each with a filter of its own. A
+    history that is sorted by a stored ``KEY_HASH`` is still read only once in all.
+    """
+    n_blocks = _filter_blocks(history)
+    n_parts = ceil(batch.n_rows / (2 * bloom.KEYS_PER_BLOCK * n_blocks)) if n_blocks > 0 else 1
+    if batch.fits_broadcast or n_parts <= 1:
+        return narrowed(history.select(*keys), batch, keys)
+
+    width = 2**64 // n_parts + 1
+    part = f"int((CAST(key_hash AS decimal(20)) + {2**63}) DIV {width}) AS part"
+    filters = saved(bloom.build(_keys_like(history, batch, keys), keys, n_blocks, part))
+    key_hash = KEY_HASH if KEY_HASH in history.columns else f"xxhash64({', '.join(keys)})"
+    parts = []
+    for number, low in enumerate(range(-(2**63), 2**63, width)):
+        is_in_part = f"{key_hash} BETWEEN {low}L AND {min(low + width, 2**63) - 1}L"
+        rows = history.where(batch.span).where(is_in_part).select(*keys)
+        blocks = filters.where(f"part = {number}").drop("part")
+        # Saved one by one, so that executors never hold more than one filter.
+        parts.append(saved(bloom.probed(rows, keys, blocks, n_blocks)))
+    return reduce(DataFrame.union, parts)
 
 
 def known_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
     """Each key of ``history`` that ``batch`` may also have, once."""
-    return narrowed(history.select(*keys), batch, keys).distinct()
+    return matching_keys(history, batch, keys).distinct()
 
 
 def not_in(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,6 +214,16 @@ def not_in(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.rows.join(known_keys(history, batch, keys), list(keys), "left_anti")
 
 
+def _filter_blocks(rows: DataFrame) -> int:
+    """The size of the largest Bloom filter that may be broadcast."""
+    return setting(rows, BROADCAST_BYTES) // (bloom.BYTES_PER_BLOCK + _ROW_OVERHEAD_BYTES)
+
+
+def _keys_like(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+    """Equal values hash alike only if they have the same type."""
+    return batch.rows.select(*(F.col(key).cast(history.schema[key].dataType) for key in keys))
+
+
 def _bytes_of(field: T.StructField) -> str:
     name = f"`{field.name}`"
     if isinstance(field.dataType, T.StringType | T.BinaryType):

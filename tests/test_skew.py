@@ -10,8 +10,17 @@ import pytest
 from homesift.operators.components import with_components
 from homesift.operators.medians import grouped_medians
 from homesift.operators.sequences import in_order, with_stretches
-from homesift.operators.skew import BROADCAST_BYTES, look_up, measured, narrowed, salted_join
-from tests.helpers import LARGE_SCALE_SETTINGS, frame, rows_of, session_settings
+from homesift.operators.skew import (
+    BROADCAST_BYTES,
+    KEY_HASH,
+    HotKeys,
+    look_up,
+    matching_keys,
+    measured,
+    narrowed,
+    salted_join,
+)
+from tests.helpers import LARGE_SCALE_SETTINGS, column_of, frame, rows_of, session_settings
 
 
 def hot_rows(spark, n=3000):
@@ -45,6 +54,22 @@ def test_narrowing_keeps_every_match_however_little_room_the_filter_has(spark, l
         assert look_up(history, batch, ["url"]).count() == 3000
 
 
+@pytest.mark.parametrize("stored_hash", [[], [f"xxhash64(url) AS {KEY_HASH}"]])
+def test_a_batch_beyond_any_one_filter_still_thins_out_the_history(spark, stored_hash):
+    urls = spark.range(100_000).selectExpr("id", "'/ad/' || id AS url")
+    with session_settings(spark, {BROADCAST_BYTES: "1500"}):
+        batch = measured(urls.where("id < 3000").select("url"))
+        passed = column_of(matching_keys(urls.selectExpr("url", *stored_hash), batch, ["url"]), "url")
+    assert set(passed) >= {f"/ad/{n}" for n in range(3000)}
+    assert len(passed) < 9000
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(90_000).selectExpr("nullif(id % 30000, 0) AS key")
+    counted = HotKeys(rows, ["key"], rows_per_task=2).with_task_counts(rows)
+    assert counted.selectExpr("min(_n_tasks)", "count(*)").first() == (2, 90_000)
+
+
 def test_narrowing_matches_keys_of_different_widths(spark):
     with session_settings(spark, {BROADCAST_BYTES: "1000"}):
         batch = measured(spark.range(50).selectExpr("int(id) AS id"))
