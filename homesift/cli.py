@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
-from homesift.plans import fetcher, ingest, maintenance, migration
+from homesift.plans import archive, fetcher, ingest, maintenance, migration
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
 from homesift.site_profile import SiteRules
@@ -17,14 +17,14 @@ from homesift.sources import installations, listing_store
 from homesift.sources.listings_csv import write_listings_csv
 from homesift.sources.snapshots import read_snapshots
 from homesift.sources.store import Store
-from homesift.sources.tables import read_table, write_table
+from homesift.sources.tables import read_input, write_table
 from homesift.streaming import crawls, records
 from homesift.streaming.feeds import arrivals
 
 # Each stream job with the schema of its input and the further arguments that it takes.
 _STREAM_JOBS = {
-    "ingest": (crawls.ingest_crawls, schemas.PAGE_SNAPSHOTS, ["rules", "landing"]),
-    "new-urls": (crawls.queue_new_urls, schemas.PAGE_SNAPSHOTS, ["site"]),
+    "ingest": (crawls.ingest_crawls, schemas.PAGE_SNAPSHOTS, ["rules", "in_pieces"]),
+    "new-urls": (crawls.queue_new_urls, schemas.PAGE_SNAPSHOTS, ["site", "ledger_store"]),
     "fetch-health": (crawls.watch_fetch_health, schemas.PAGE_SNAPSHOTS, ["site"]),
     "link-delays": (crawls.match_links_to_pages, schemas.PAGE_SNAPSHOTS, ["site"]),
     "clean": (records.clean_records, schemas.RAW_LISTINGS, ["vocabulary"]),
@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "--run-id": {"help": "the next free one by default", "type": int},
     "--job": {"help": "ingest by default", "choices": _STREAM_JOBS, "default": "ingest"},
     "--every": {"help": "keep running and look for new files this often, such as '10 minutes'"},
+    "--read-from": {"help": "store whose ledger or listings to use, so as to run beside its writer"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
 }
@@ -73,10 +74,15 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _requests(spark: SparkSession, args: Namespace) -> None:
     """Write the index pages that the fetcher has to request."""
-    plan = read_table(spark, schemas.CRAWL_PLAN, args.plan)
+    plan = read_input(spark, "crawl_plan", args.plan)
     fetcher.write_index_requests(plan, args.output, _rules(args).site)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Append snapshots to a Parquet archive that keeps index pages and ad pages apart."""
+    archive.write_by_page_kind(_snapshots(spark, args), args.output, _rules(args))
+
+
 def _discover(spark: SparkSession, args: Namespace) -> None:
     """Write the new ad URLs that the fetcher has to request."""
     seen = listing_store.whole_ledger(Store(spark, args.store))
@@ -102,8 +108,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         "rules": rules,
         "site": rules.site,
         "vocabulary": rules.vocabulary,
-        "landing": args.landing,
-        "listings": Store(spark, args.store).read(listing_store.LISTINGS),
+        "in_pieces": True,
+        "ledger_store": args.read_from,
+        "listings": Store(spark, args.read_from or args.store).read(listing_store.LISTINGS),
     }
     job, schema, needs = _STREAM_JOBS[args.job]
     options = {name: known[name] for name in needs}
@@ -125,15 +132,16 @@ def _back_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
-    """Put the safety copy in place of the listings."""
+    """Put the safety copy in place of the listings, and withdraw the runs since it was taken."""
     maintenance.restore_listings(Store(spark, args.store), args.backup)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one folder, and list the folders that are no longer used."""
     store = Store(spark, args.store)
-    maintenance.compact(store, *listing_store.RUN_TABLES)
-    print(*store.unused_folders(), sep="\n")
+    maintenance.compact(store)
+    backup = Store(spark, maintenance.backup_path(store))
+    print(*store.unused_folders(), *backup.unused_folders(), sep="\n")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,10 +157,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "init": (_init, ["store", "--listings", "--ledger"]),
     "migrate": (_migrate, ["installations", "store", "--rules"]),
     "requests": (_requests, ["plan", "output", "--rules"]),
+    "archive": (_archive, ["snapshots", "output", *_SNAPSHOT_OPTIONS]),
     "discover": (_discover, ["snapshots", "store", "output", *_SNAPSHOT_OPTIONS]),
     "ingest": (_ingest, ["snapshots", "store", "--run-id", *_SNAPSHOT_OPTIONS]),
     "catch-up": (_catch_up, ["snapshots", "store", *_SNAPSHOT_OPTIONS]),
-    "stream": (_stream, ["landing", "store", "--job", "--every", "--rules"]),
+    "stream": (_stream, ["landing", "store", "--job", "--every", "--read-from", "--rules"]),
     "export": (_export, ["store", "output", "--csv"]),
     "back-up": (_back_up, ["store", "--backup"]),
     "restore": (_restore, ["store", "--backup"]),

@@ -1,6 +1,7 @@
 """From crawled index pages to the ad URLs that are new, and the page to use for each."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from homesift.operators.skew import (
     Measured,
     first_per_key,
     look_up,
+    matching_keys,
     measured,
     narrowed,
     not_in,
@@ -32,17 +34,34 @@ class Coverage(NamedTuple):
     stops: DataFrame
 
 
+class DatedCrawls(NamedTuple):
+    """The crawls among some snapshots."""
+
+    # The links on their covered index pages, each with its crawl's ``started_at``.
+    links: DataFrame
+    # The earliest fetch of each ``crawl_id``, as ``started_at``.
+    starts: Measured
+    # The days on which any of them started, in order.
+    days: list[str]
+
+
 def coverage(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Coverage:
     """Follow each crawl from page 1 up to its first page that is empty, failed or missing.
 
     Pages beyond that one are not part of the list, even if they hold cards.
     """
-    pages = with_columns(index_pages(snapshots, site), html="if(fetched, html, NULL)")
-    pages = with_card_hrefs(pages, site).drop("html", "status")
-    pages = saved(best_snapshot(pages, ["crawl_id", "page_no"]).drop("url"))
-    stops = measured(_stops(pages))
-    covered = look_up(pages, stops, ["crawl_id"]).where("page_no <= n_pages")
-    return Coverage(covered.drop("fetched", "n_pages", "stop_reason"), stops.rows)
+    pages = _best_index_pages(snapshots, site)
+    stops = measured(_crawls(pages).drop("started_at"))
+    return Coverage(_covered(pages, stops), stops.rows)
+
+
+def dated_crawls(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DatedCrawls:
+    """Find when each crawl started in the same pass as how far it got."""
+    pages = _best_index_pages(snapshots, site)
+    days = "sort_array(collect_set(string(date(started_at))))"
+    crawls = measured(_crawls(pages, snapshots), span_of="crawl_id", figures=[days])
+    starts = crawls._replace(rows=crawls.rows.select("crawl_id", "started_at"))
+    return DatedCrawls(card_links(_covered(pages, crawls), site), starts, list(crawls.figures[0]))
 
 
 def covered_links(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -50,13 +69,36 @@ def covered_links(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
     return card_links(coverage(snapshots, site).pages, site)
 
 
-def new_links(links: DataFrame, seen: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The first sighting of each URL that is not among the ``seen`` ones.
+def new_links(links: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first sighting of each URL that is not among the ``seen`` ones."""
+    first = first_per_key(links.select("url", *LINK_ORDER), ["url"], LINK_ORDER)
+    return not_in(measured(first), seen, ["url"])
+
+
+def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: DataFrame) -> DataFrame:
+    """``new_links`` for each ``run_id`` of the links and snapshots, as if the runs came in turn.
 
-    With ``scope``, such as the run, a URL has one first sighting for each value of those columns.
+    A URL is new to each run that links it, up to the first that also has a snapshot of it. In that
+    one it ``has_page``. This is settled on the URLs alone, so that only one body of each is parsed.
     """
-    first = first_per_key(links.select(*scope, "url", *LINK_ORDER), [*scope, "url"], LINK_ORDER)
-    return not_in(measured(first), seen, ["url"])
+    links = measured(links.select("run_id", "url", *LINK_ORDER), broadcast_columns=["url"])
+    sightings = [
+        links.rows.selectExpr("url", "run_id", f"struct({', '.join(LINK_ORDER)}) AS link"),
+        narrowed(snapshots, links, ["url"]).selectExpr("url", "run_id", "true AS has_page"),
+        matching_keys(seen, links, ["url"]).selectExpr("url", "true AS is_seen"),
+    ]
+    per_run = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
+        .groupBy("url", "run_id")
+        .agg(*exprs("min(link) AS link", "count(has_page) > 0 AS has_page", "any(is_seen) AS is_seen"))
+    )
+    settled = with_columns(
+        per_run.where("link IS NOT NULL OR is_seen"),
+        is_new="any(is_seen) OVER (PARTITION BY url) IS NULL",
+        last_run_id="min(if(has_page, run_id, NULL)) OVER (PARTITION BY url)",
+    )
+    new = settled.where("is_new AND run_id <= coalesce(last_run_id, run_id)")
+    return new.select("run_id", "url", "link.*", "has_page")
 
 
 def attach_pages(
@@ -73,21 +115,40 @@ def attach_pages(
     return links.rows.join(pages.hint("merge"), keys, how)
 
 
-def _stops(pages: DataFrame) -> DataFrame:
-    """Find each crawl's first bad page by aggregation, so that no task holds a whole crawl.
+def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
+    pages = with_columns(index_pages(snapshots, site), html="if(fetched, html, NULL)")
+    pages = with_card_hrefs(pages, site).drop("html", "status")
+    return saved(best_snapshot(pages, ["crawl_id", "page_no"]).drop("url"))
+
+
+def _covered(pages: DataFrame, crawls: Measured) -> DataFrame:
+    covered = look_up(pages, crawls, ["crawl_id"]).where("page_no <= n_pages")
+    return covered.drop("fetched", "n_pages", "stop_reason")
+
+
+def _crawls(pages: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Find each crawl's first bad page and first fetch by aggregation, so no task holds a crawl.
 
     Every page also announces page 1 and its own successor. An announcement that no real page
     answers is a gap.
     """
     state = """CASE WHEN NOT fetched THEN 'page_failed'
                     WHEN size(hrefs) = 0 THEN 'end_of_list' ELSE 'good' END"""
-    states = pages.selectExpr(
-        "crawl_id", f"stack(3, page_no, {state}, page_no + 1, NULL, 1, NULL) AS (page_no, state)"
-    )
+    announced = f"stack(3, page_no, {state}, page_no + 1, NULL, 1, NULL) AS (page_no, state)"
+    states = pages.selectExpr("crawl_id", "fetched_at", announced)
+    if snapshots is not None:
+        fetches = snapshots.select("crawl_id", "fetched_at")
+        states = states.unionByName(fetches, allowMissingColumns=True)
+    bad_page = "if(state = 'good', NULL, page_no)"
     return (
         states.groupBy("crawl_id", "page_no")
-        .agg(*exprs("coalesce(max(state), 'page_missing') AS state"))
-        .where("state != 'good'")
+        .agg(*exprs("coalesce(max(state), 'page_missing') AS state", "min(fetched_at) AS earliest"))
         .groupBy("crawl_id")
-        .agg(*exprs("min(page_no) - 1 AS n_pages", "min_by(state, page_no) AS stop_reason"))
+        .agg(
+            *exprs(
+                f"min({bad_page}) - 1 AS n_pages",
+                f"min_by(state, {bad_page}) AS stop_reason",
+                "min(earliest) AS started_at",
+            )
+        )
     )

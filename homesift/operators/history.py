@@ -2,20 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import exprs
-from homesift.operators.cleaning import accepted, validate
+from homesift.functions.sql import exprs, with_columns
+from homesift.operators.cleaning import accepted, cleaned, validate
 from homesift.operators.components import with_components
+from homesift.operators.discovery import covered_links
+from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import with_ad_key
-from homesift.operators.pages import without_copies
+from homesift.operators.pages import IS_FETCHED, ad_pages, without_copies
 from homesift.operators.sequences import in_order, with_stretches
-from homesift.operators.skew import look_up
+from homesift.operators.skew import Measured, first_per_key, look_up, measured, narrowed, saved
 from homesift.schemas import SNAPSHOT_KEY
+from homesift.site_profile import DEFAULT_RULES, SiteRules
+
+# An ad's records follow each other in this order, however they arrive.
+RECORD_ORDER = "struct(fetched_at, record_id)"
 
 
 def page_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of a URL's fetches with equal status and body, with that body.
 
-    The stretches are found on SHA-256 digests, so bodies are shuffled only for the final join.
+    The stretches are found on SHA-256 digests, and only the bodies that start one pass the scan.
     """
     digests = snapshots.selectExpr(*SNAPSHOT_KEY, "status", "unhex(sha2(html, 256)) AS digest")
     fetches = with_stretches(
@@ -29,9 +35,10 @@ def page_versions(snapshots: DataFrame) -> DataFrame:
             "count(*) AS n_fetches",
         )
     )
+    versions = measured(versions, broadcast_columns=SNAPSHOT_KEY)
     # Bodies compress so well that Spark could take them for small enough to broadcast.
-    bodies = without_copies(snapshots).hint("merge")
-    return versions.join(bodies, list(SNAPSHOT_KEY)).selectExpr(
+    bodies = without_copies(narrowed(snapshots, versions, SNAPSHOT_KEY)).hint("merge")
+    return versions.rows.join(bodies, list(SNAPSHOT_KEY)).selectExpr(
         "url",
         "stretch_no AS version_no",
         "status",
@@ -76,24 +83,75 @@ def price_periods(listings: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def price_summaries(prices: DataFrame) -> DataFrame:
-    """From ``asking_prices``, each ad's first, current and lowest price and its changes."""
-    ordered = in_order(prices, ["ad_key"], ["fetched_at", "record_id"])
-    return (
-        ordered.with_previous("previous_price", "price")
-        .rows.groupBy("ad_key")
-        .agg(
-            *exprs(
-                "min_by(price, struct(fetched_at, record_id)) AS first_price",
-                "max_by(price, struct(fetched_at, record_id)) AS current_price",
-                "min(price) AS lowest_price",
-                "max(fetched_at) AS last_seen",
-                "count(*) AS n_records",
-                "count_if(price < previous_price) AS n_cuts",
-                "count_if(price > previous_price) AS n_rises",
-            )
+def prices_around(history: DataFrame, ads: Measured) -> DataFrame:
+    """Of each of the ``ads``, the ``asking_prices`` after its ``since`` and the last one before."""
+    rows = saved(look_up(history, ads, ["ad_key"]))
+    earlier = rows.where(f"{RECORD_ORDER} < since")
+    last = first_per_key(earlier, ["ad_key"], ["fetched_at DESC", "record_id DESC"])
+    return rows.where(f"{RECORD_ORDER} >= since").union(last).select(*history.columns)
+
+
+def updated_price_summaries(summaries: DataFrame, new: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Fold ``new`` asking prices into the ``summaries`` of their ads' earlier ones.
+
+    ``nearby`` are those earlier prices among which the new ones fall, as in ``prices_around``. The
+    cuts and rises between them are taken back, and those of the merged sequence are added.
+    """
+    prices = with_columns(new, is_new="true").unionByName(with_columns(nearby, is_new="false"))
+    ordered = in_order(prices, ["ad_key"], ["fetched_at", "record_id", "is_new"])
+    ordered = ordered.with_previous("before", "price")
+    ordered = ordered.with_previous("once_before", "if(is_new, NULL, price)")
+    changes = ordered.rows.groupBy("ad_key").agg(
+        *exprs(
+            f"min_by(if(is_new, price, NULL), {RECORD_ORDER}) AS new_first_price",
+            "max(struct(fetched_at, record_id, price)) AS latest",
+            "min(price) AS new_lowest_price",
+            "count_if(is_new) AS n_new",
+            "count_if(price < before) - count_if(NOT is_new AND price < once_before) AS more_cuts",
+            "count_if(price > before) - count_if(NOT is_new AND price > once_before) AS more_rises",
         )
     )
+    return changes.join(summaries, "ad_key", "left").selectExpr(
+        "ad_key",
+        "coalesce(new_first_price, first_price) AS first_price",
+        "latest.price AS current_price",
+        "least(lowest_price, new_lowest_price) AS lowest_price",
+        "latest.fetched_at AS last_seen",
+        "latest.record_id AS last_record_id",
+        "coalesce(n_records, 0) + n_new AS n_records",
+        "coalesce(n_cuts, 0) + more_cuts AS n_cuts",
+        "coalesce(n_rises, 0) + more_rises AS n_rises",
+    )
+
+
+def offers_as_of(
+    snapshots: DataFrame, listings: DataFrame, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each URL that a crawl listed, with the last that was known about it when the crawl ended.
+
+    That is its latest stored row or usable page; a page wins a tie. This as-of join is one pass
+    along each URL's links and observations in the order of time, so it never pairs them all.
+    """
+    values = ("code", "transaction", "location", "price", "area")
+    ends = snapshots.groupBy("crawl_id").agg(*exprs("max(fetched_at) AS as_of"))
+    links = covered_links(snapshots, rules.site).select("crawl_id", "url").distinct()
+    listed = measured(look_up(links, ends, ["crawl_id"]), broadcast_columns=["url"])
+
+    def observations(rows: DataFrame, source: str, rank: int, row_id: str) -> DataFrame:
+        seen = f"struct('{source}' AS source, fetched_at AS observed_at, {', '.join(values)})"
+        order = ("fetched_at AS as_of", f"{rank} AS rank", f"{row_id} AS row_id")
+        return rows.selectExpr("url", *order, f"{seen} AS seen")
+
+    pages = narrowed(ad_pages(snapshots, rules.site).where(IS_FETCHED), listed, ["url"])
+    ads = cleaned(validate(parse_ads(pages, rules.labels, rules.site)), rules.vocabulary)
+    stored = narrowed(listings.where("url IS NOT NULL"), listed, ["url"])
+    events = saved(
+        observations(stored, "stored", 0, "listing_id")
+        .union(observations(ads, "page", 1, "crawl_id"))
+        .union(listed.rows.selectExpr("url", "as_of", "2", "crawl_id", "NULL"))
+    )
+    timeline = in_order(events, ["url"], ["as_of", "rank", "row_id"]).with_previous("known", "seen")
+    return timeline.rows.where("rank = 2").selectExpr("row_id AS crawl_id", "url", "as_of", "known.*")
 
 
 def repost_groups(records: DataFrame) -> DataFrame:

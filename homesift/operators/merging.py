@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.sequences import in_order
-from homesift.operators.skew import first_per_key, known_keys, measured
+from homesift.operators.skew import Measured, first_per_key, matching_keys, measured
 
 # The columns that identify an ad, best first, with the prefix that each gives its key.
 _IDENTITIES = {"code": "code", "url": "url", "listing_id": "listing", "record_id": "record"}
@@ -41,15 +41,20 @@ def counted_first_per_ad(listings: DataFrame) -> DataFrame:
     )
 
 
-def new_ads(batch: DataFrame, order: Sequence[str], history: DataFrame) -> DataFrame:
+def new_ads(batch: DataFrame | Measured, order: Sequence[str], history: DataFrame) -> DataFrame:
     """The first row of each ad in ``batch`` that ``history`` lacks.
 
-    History always wins, so appending these rows is the whole merge and no stored row moves.
-    ``batch`` is read twice, the first time for its keys alone.
+    History always wins, so appending these rows is the whole merge and no stored row moves. Unless
+    the size of its keys was measured, ``batch`` is read twice, the first time for them alone.
     """
-    keys = measured(with_ad_key(batch).select("ad_key"))
-    stored = known_keys(with_ad_key(history), keys, ["ad_key"])
-    return first_per_ad(batch, order).join(stored, "ad_key", "left_anti")
+    if isinstance(batch, Measured):
+        batch, keys = batch.rows, batch._replace(rows=with_ad_key(batch.rows))
+    else:
+        keys = measured(with_ad_key(batch).select("ad_key"))
+    stored = with_columns(matching_keys(with_ad_key(history), keys, ["ad_key"]), _is_stored="true")
+    rivals = with_ad_key(batch).unionByName(stored, allowMissingColumns=True)
+    winners = first_per_key(rivals, ["ad_key"], ["_is_stored NULLS LAST", *order])
+    return winners.where("_is_stored IS NULL").drop("_is_stored")
 
 
 def with_listing_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:

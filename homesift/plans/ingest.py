@@ -9,24 +9,25 @@ the first row per key. Catching up on a year of crawls is therefore one job, not
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from homesift.functions.dates import minute_stamp
-from homesift.functions.sql import constant, exprs, with_columns
+from homesift.functions.sql import constant, exprs, quote_all, with_columns
 from homesift.operators.cleaning import cleaned, rejected, validate
 from homesift.operators.discovery import (
     LINK_ORDER,
     attach_pages,
-    coverage,
     covered_links,
+    dated_crawls,
     new_links,
+    new_links_by_run,
 )
-from homesift.operators.extraction import card_links, parse_ads
+from homesift.operators.extraction import parse_ads
 from homesift.operators.ledger import ledger_entries
-from homesift.operators.skew import Measured, first_per_key, look_up, measured, narrowed, saved
+from homesift.operators.skew import Measured, look_up, measured
 from homesift.plans.maintenance import back_up_listings
 from homesift.plans.merge import merge_ads
 from homesift.site_profile import DEFAULT_RULES, SiteProfile, SiteRules
@@ -39,7 +40,8 @@ from homesift.sources.listing_store import (
     LISTINGS,
     REJECTS,
     RUNS,
-    whole_ledger,
+    add_inherited_urls,
+    attempted_urls,
 )
 from homesift.sources.store import Store
 from homesift.wording import Vocabulary
@@ -50,18 +52,14 @@ _log = logging.getLogger(__name__)
 Progress = Callable[[str], None]
 
 
-class _Run(NamedTuple):
-    run_id: int
-    # The run's earliest fetch; the clock is never used, so that a replay gives the same rows.
-    started_at: datetime | None
-
-
 class _Results(NamedTuple):
-    """What some runs found, before any of it is written to the store."""
+    """What some runs found, before any of it is written to the store. All rows have a run id."""
 
-    runs: list[_Run]
+    run_ids: list[int]
+    # The earliest ``started_at`` dates a run. The clock is never used, so a replay gives equal rows.
+    starts: DataFrame
     links: DataFrame
-    attempts: DataFrame
+    attempts: Measured
     # The crawl days that these runs finish.
     days: Sequence[str] = ()
 
@@ -85,10 +83,10 @@ def ingest(
     if run_id in store.notes.get(FINISHED_RUNS, ()):
         return store
     work = work_list(store, snapshots, run_id, rules.site)
-    attempts = saved(attempt(work, snapshots, rules))
-    run = _Run(run_id, snapshots.selectExpr("min(fetched_at)").first()[0])
+    starts = snapshots.selectExpr(f"{run_id}L AS run_id", "fetched_at AS started_at")
+    results = _Results([run_id], starts, work.rows, _saved_attempts(work, snapshots, rules))
     back_up_listings(store)
-    _save(store, _Results([run], work.rows, attempts), rules.vocabulary, progress)
+    _save(store, results, rules.vocabulary, progress)
     store.commit()
     return store
 
@@ -96,14 +94,9 @@ def ingest(
 def ingest_by_day(snapshots: DataFrame, store_path: str, rules: SiteRules = DEFAULT_RULES) -> Store:
     """Do one run for each crawl day that the store has not done yet, in order of the days."""
     store = Store(snapshots.sparkSession, store_path)
-    crawls = _crawl_starts(snapshots)
-    starts = [
-        start
-        for start in _day_starts(crawls)
-        if start.date().isoformat() not in store.notes.get(FINISHED_DAYS, ())
-    ]
-    if starts:
-        results = _daily_results(store, snapshots, crawls, starts, rules)
+    if finished := store.notes.get(FINISHED_DAYS):
+        snapshots = _without_days(snapshots, finished)
+    if results := _daily_results(store, snapshots, rules):
         back_up_listings(store)
         _save(store, results, rules.vocabulary)
         store.commit()
@@ -115,9 +108,8 @@ def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAUL
 
     Crawls that come late for a finished day get a further run, so their ads are not lost.
     """
-    crawls = _crawl_starts(snapshots)
-    if starts := _day_starts(crawls):
-        _save(store, _daily_results(store, snapshots, crawls, starts, rules), rules.vocabulary)
+    if results := _daily_results(store, snapshots, rules):
+        _save(store, results, rules.vocabulary)
 
 
 def next_run_id(store: Store) -> int:
@@ -131,7 +123,7 @@ def next_run_id(store: Store) -> int:
 
 def work_list(store: Store, snapshots: DataFrame, run_id: int, site: SiteProfile) -> Measured:
     """The links that one run has to follow: those that the store's ledger lacks."""
-    links = new_links(covered_links(snapshots, site), whole_ledger(store))
+    links = new_links(covered_links(snapshots, site), attempted_urls(store))
     return measured(with_columns(links, run_id=f"{run_id}L"))
 
 
@@ -152,77 +144,73 @@ def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -
         recorded.extend(run_ids)
 
 
-def _crawl_starts(snapshots: DataFrame) -> DataFrame:
-    return saved(snapshots.groupBy("crawl_id").agg(*exprs("min(fetched_at) AS started_at")))
+def _without_days(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
+    crawls = snapshots.groupBy("crawl_id").agg(*exprs("string(date(min(fetched_at))) AS day"))
+    others = crawls.where(f"day NOT IN ({quote_all(days)})").select("crawl_id")
+    return look_up(snapshots, measured(others, span_of="crawl_id"), ["crawl_id"], "left_semi")
 
 
-def _day_starts(crawls: DataFrame) -> list[datetime]:
-    """The start of each day's first crawl: one value per calendar day."""
-    days = crawls.groupBy(*exprs("date(started_at) AS day"))
-    return sorted(row.start for row in days.agg(*exprs("min(started_at) AS start")).collect())
+def _daily_results(store: Store, snapshots: DataFrame, rules: SiteRules) -> _Results | None:
+    """One run per crawl day. A URL belongs to the first run that has its link and its page."""
+    crawls = dated_crawls(snapshots, rules.site)
+    if not crawls.days:
+        return None
+    run_ids = {day: run_id for run_id, day in enumerate(crawls.days, next_run_id(store))}
+    run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
+    starts = with_columns(crawls.starts.rows, run_id=run_id)
+    pages = look_up(snapshots, crawls.starts._replace(rows=starts.drop("started_at")), ["crawl_id"])
 
+    links = new_links_by_run(with_columns(crawls.links, run_id=run_id), pages, attempted_urls(store))
+    links = measured(links)
+    work = links._replace(rows=links.rows.where("has_page").drop("has_page"))
+    attempts = _saved_attempts(work, pages, rules, ["run_id"])
+    return _Results(list(run_ids.values()), starts, links.rows, attempts, crawls.days)
 
-def _daily_results(
-    store: Store, snapshots: DataFrame, crawls: DataFrame, starts: list[datetime], rules: SiteRules
-) -> _Results:
-    """One run per day of ``starts``. A URL belongs to the first run that has its link and page."""
-    runs = [_Run(run_id, start) for run_id, start in enumerate(starts, next_run_id(store))]
-    run_ids = {run.started_at.date().isoformat(): run.run_id for run in runs}
-    run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
-    schedule = crawls.selectExpr("crawl_id", f"{run_id} AS run_id").where("run_id IS NOT NULL")
-    schedule = measured(schedule, span_of="crawl_id")
 
-    index = coverage(narrowed(snapshots, schedule, ["crawl_id"]), rules.site).pages
-    links = card_links(look_up(index, schedule, ["crawl_id"]), rules.site)
-    work = measured(new_links(links, whole_ledger(store), ["run_id"]))
-    pages = look_up(snapshots, schedule, ["crawl_id"])
-    attempts = first_per_key(attempt(work, pages, rules, ["run_id"]), ["url"], ["run_id"])
-    return _Results(runs, work.rows, saved(attempts), days=list(run_ids))
+def _saved_attempts(
+    work: Measured, snapshots: DataFrame, rules: SiteRules, scope: Sequence[str] = ()
+) -> Measured:
+    return measured(attempt(work, snapshots, rules, scope), broadcast_columns=["code", "url"])
 
 
 def _save(
     store: Store, results: _Results, vocabulary: Vocabulary, progress: Progress = _log_progress
 ) -> None:
-    runs, links, attempts, days = results
-    store.notes[FINISHED_DAYS] = sorted({*store.notes.get(FINISHED_DAYS, ()), *days})
-    inserted = merge_ads(store, cleaned(attempts, vocabulary), ["run_id", *LINK_ORDER])
+    attempts = results.attempts.rows
+    store.notes[FINISHED_DAYS] = sorted({*store.notes.get(FINISHED_DAYS, ()), *results.days})
+    ads = results.attempts._replace(rows=cleaned(attempts, vocabulary))
+    inserted = merge_ads(store, ads, ["run_id", *LINK_ORDER])
     progress(LISTINGS.name)
     store.add(REJECTS, rejected(attempts))
     progress(REJECTS.name)
-    record_attempts(store, attempts, [run.run_id for run in runs])
+    add_inherited_urls(store)
+    record_attempts(store, attempts, results.run_ids)
     progress(LEDGER.name)
-    store.add(RUNS, _run_counts(runs, links, attempts, inserted))
+    store.add(RUNS, _run_counts(results, inserted))
     progress(RUNS.name)
 
 
-def _run_counts(
-    runs: list[_Run], links: DataFrame, attempts: DataFrame, inserted: DataFrame
-) -> DataFrame:
-    """One row per run. A link is new to every run up to the one that attempts it."""
-    settled = attempts.selectExpr("url", "run_id AS settled_in", "reject_reason")
-    outcome = """CASE WHEN NOT run_id <=> settled_in THEN 'pending'
-                      WHEN reject_reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome"""
-    outcomes = (
-        links.join(settled, "url", "left")
-        .where("settled_in IS NULL OR run_id <= settled_in")
-        .selectExpr("run_id", outcome)
-        .union(inserted.selectExpr("run_id", "'inserted'"))
-    )
-    listed = constant(
-        [{"run_id": run_id, "started_at": start and start.isoformat()} for run_id, start in runs],
-        "array<struct<run_id:bigint,started_at:timestamp_ntz>>",
-    )
-    every_run = links.sparkSession.range(0, 1, 1, 1).selectExpr(f"inline({listed})")
-    counted = ("pending", "rejected", "accepted", "inserted")
-    return (
-        outcomes.unionByName(every_run, allowMissingColumns=True)
+def _run_counts(results: _Results, inserted: DataFrame) -> DataFrame:
+    """One row per run, even for one that had no snapshot at all."""
+    listed = f"explode({constant(results.run_ids, 'array<bigint>')}) AS run_id"
+    verdict = "if(reject_reason IS NULL, 'accepted', 'rejected') AS outcome"
+    events = [
+        inserted.sparkSession.range(0, 1, 1, 1).selectExpr(listed),
+        results.starts.select("run_id", "started_at"),
+        results.links.selectExpr("run_id", "'new_urls' AS outcome"),
+        results.attempts.rows.selectExpr("run_id", verdict),
+        inserted.selectExpr("run_id", "'inserted' AS outcome"),
+    ]
+    counted = ("new_urls", "rejected", "accepted", "inserted")
+    counts = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
         .groupBy("run_id")
         .agg(
             *exprs(
                 "date(min(started_at)) AS run_day",
                 f"{minute_stamp('min(started_at)')} AS run_stamp",
-                "count_if(outcome != 'inserted') AS new_urls",
                 *(f"count_if(outcome = '{name}') AS {name}" for name in counted),
             )
         )
     )
+    return with_columns(counts, pending="new_urls - rejected - accepted")

@@ -1,9 +1,22 @@
-"""Looking after a store: its safety copy, and the growing number of its folders."""
+"""Looking after a store: its safety copy, and the growing number of its files."""
 
-from homesift.sources.backup import read_backup, write_backup
-from homesift.sources.listing_store import LISTINGS, LISTINGS_ARE_DISTINCT
+from homesift.sources.backup import SOURCE_NOTES, open_backup, write_backup
+from homesift.sources.files import Files
+from homesift.sources.listing_store import (
+    FINISHED_DAYS,
+    FINISHED_RUNS,
+    HIGHEST_INHERITED_RUN,
+    LEDGER,
+    LISTINGS,
+    LISTINGS_ARE_DISTINCT,
+    REJECTS,
+    RUNS,
+)
 from homesift.sources.store import Store, Table
 
+_FILE_BYTES = 128 * 1024 * 1024
+_MIN_TASKS = 4
+
 
 def backup_path(store: Store) -> str:
     """Where the safety copy of the listings is kept unless another place is named."""
@@ -13,18 +26,44 @@ def backup_path(store: Store) -> str:
 def back_up_listings(store: Store, path: str | None = None) -> None:
     """Replace the safety copy. It stays as it is if the listings are missing or unreadable."""
     if store.has(LISTINGS):
-        write_backup(store.read(LISTINGS), path or backup_path(store))
+        write_backup(store, LISTINGS, path or backup_path(store))
 
 
 def restore_listings(store: Store, path: str | None = None) -> None:
-    """Put the safety copy in place of the listings. The ledger and the runs stay as they are."""
-    store.replace(LISTINGS, read_backup(store.spark, LISTINGS.schema, path or backup_path(store)))
-    store.notes[LISTINGS_ARE_DISTINCT] = False
+    """Put the safety copy in place of the listings, and withdraw every run since it was taken.
+
+    The ledger entries, rejects and counts of those runs go in the same commit, and the runs and
+    their days no longer count as finished. Their ads can therefore be ingested again.
+    """
+    backup = open_backup(store.spark, path or backup_path(store))
+    then = backup.notes[SOURCE_NOTES]
+    store.replace(LISTINGS, backup.read(LISTINGS))
+
+    if withdrawn := set(store.notes.get(FINISHED_RUNS, ())) - set(then.get(FINISHED_RUNS, ())):
+        is_kept = f"run_id NOT IN ({', '.join(map(str, withdrawn))})"
+        for table in filter(store.has, (LEDGER, REJECTS, RUNS)):
+            store.replace(table, store.read(table).where(is_kept))
+    for note in (FINISHED_RUNS, FINISHED_DAYS):
+        store.notes[note] = sorted(set(store.notes.get(note, ())) & set(then.get(note, ())))
+    store.notes[LISTINGS_ARE_DISTINCT] = then.get(LISTINGS_ARE_DISTINCT, False)
+    store.notes.pop(HIGHEST_INHERITED_RUN, None)
     store.commit()
 
 
 def compact(store: Store, *tables: Table) -> None:
-    """Rewrite each table as one folder, without the rows that later ones replaced."""
-    for table in filter(store.has, tables):
-        store.replace(table, store.read(table))
+    """Rewrite the tables, by default all, as few large files without the rows that were replaced.
+
+    Readers see the same rows before and after. A table that is compact already is left alone.
+    """
+    for table in filter(store.has, tables or store.tables()):
+        paths = [store.locate(folder) for folder in store.folders(table)]
+        n_bytes = sum(Files(store.spark, path).size(path) for path in paths)
+        n_tasks = max(_MIN_TASKS, n_bytes // _FILE_BYTES)
+        if len(paths) > 1 or n_files(store, table) > 2 * n_tasks:
+            store.replace(table, store.read(table).coalesce(n_tasks))
     store.commit()
+
+
+def n_files(store: Store, table: Table) -> int:
+    """How many data files a reader of the whole table opens."""
+    return len(store.read_files(table).inputFiles())

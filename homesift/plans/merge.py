@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homesift.operators.merging import as_ad_states, first_per_ad, latest_ad_states, new_ads
-from homesift.operators.skew import look_up, measured
+from homesift.operators.skew import Measured, measured
 from homesift.sources.listing_store import LATEST_LISTINGS, LISTINGS, LISTINGS_ARE_DISTINCT
 from homesift.sources.store import Store
 from homesift.sources.tables import conformed
 
 
-def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
+def merge_ads(store: Store, ads: DataFrame | Measured, order: Sequence[str]) -> DataFrame:
     """Append the ads that the listings lack, the first of each by ``order``, and return them.
 
     A history that was taken over may repeat ads, so the first merge rewrites it without repeats.
@@ -26,11 +26,10 @@ def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
 def upsert_latest(store: Store, ads: DataFrame) -> None:
     """Update the table of each ad's latest state with stored listings or cleaned records.
 
-    Only the ads in the batch are written.
+    Only the ads in the batch are shuffled and written.
     """
     states = conformed(as_ad_states(conformed(ads, LISTINGS.schema)), LATEST_LISTINGS.schema)
     if store.has(LATEST_LISTINGS):
         touched = measured(states.select("ad_key").distinct())
-        before = look_up(store.read(LATEST_LISTINGS), touched, ["ad_key"], "left_semi")
-        states = states.unionByName(before)
+        states = states.unionByName(store.read_matching(LATEST_LISTINGS, touched))
     store.add(LATEST_LISTINGS, latest_ad_states(states))

@@ -8,7 +8,7 @@ from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import measured
 from homesift.plans import fetcher, ingest
 from homesift.plans.archive import write_offers
-from homesift.plans.recovery_drill import recovery_drill
+from homesift.plans.drills import recovery_drill, restore_drill
 from homesift.queries import views
 from homesift.session import new_work_folder
 from homesift.site_profile import SiteRules
@@ -51,6 +51,14 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery_drill(tables.snapshots_to_parse(), store.path, run_id, tables.rules())
 
 
+def restore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see as a run is done, withdrawn by restoring the safety copy, and done again."""
+    tables = InputTables(spark, data_dir)
+    store = new_store(spark, tables)
+    run_id = ingest.next_run_id(store)
+    return restore_drill(tables.snapshots_to_parse(), store.path, run_id, tables.rules())
+
+
 def rebuild_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct homes on offer and their unit prices, from the page archive alone."""
     tables = InputTables(spark, data_dir)

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesift import schemas
 from homesift.operators import history
 from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.merging import counted_first_per_ad, with_ad_key
+from homesift.plans.drills import compaction_drill
 from homesift.plans.maintenance import back_up_listings
 from homesift.plans.merge import merge_ads, upsert_latest
 from homesift.queries import views
 from homesift.session import new_work_folder
 from homesift.sources import listings_csv
-from homesift.sources.backup import read_backup
-from homesift.sources.listing_store import LATEST_LISTINGS, LISTINGS, start_store
+from homesift.sources.backup import open_backup
+from homesift.sources.listing_store import INHERITED_LEDGER, LATEST_LISTINGS, LISTINGS, start_store
 from homesift.sources.store import Store
 from homesift.sources.tables import InputTables, write_table
 
@@ -48,12 +48,24 @@ def upsert_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The safety copy of the listings, after it has replaced an earlier one."""
-    folder = new_work_folder(spark, "backup")
-    store = start_store(spark, f"{folder}/store", InputTables(spark, data_dir).path("listings"))
-    for _ in ("earlier", "current"):
+    """The safety copy of the listings, after it has replaced that from before their last run."""
+    tables, folder = InputTables(spark, data_dir), new_work_folder(spark, "backup")
+    last_run_id = tables.listings().selectExpr("coalesce(max(run_id), 0)").first()[0]
+    earlier = Store(spark, f"{folder}/earlier")
+    earlier.add(LISTINGS, tables.listings().where(f"run_id < {last_run_id}"))
+    for store in (earlier, start_store(spark, f"{folder}/store", tables.path("listings"))):
         back_up_listings(store, f"{folder}/copy")
-    return read_backup(spark, schemas.LISTINGS, f"{folder}/copy").selectExpr(*views.STORED_LISTING)
+    return open_backup(spark, f"{folder}/copy").read(LISTINGS).selectExpr(*views.STORED_LISTING)
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers count in a store that had files for every run, after it is compacted."""
+    tables, folder = InputTables(spark, data_dir), new_work_folder(spark, "compaction")
+    for name, rows in (("listings", tables.listings()), ("ledger", tables.url_ledger())):
+        by_run = rows.selectExpr("*", "run_id AS run").hint("rebalance", "run")
+        by_run.write.partitionBy("run").parquet(f"{folder}/{name}")
+    store = start_store(spark, f"{folder}/store", f"{folder}/listings", f"{folder}/ledger")
+    return compaction_drill(store, {"listings": LISTINGS, "ledger": INHERITED_LEDGER})
 
 
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +89,13 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(periods, new_work_folder(spark, "price-history"))
 
 
+def offers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crawl found on offer, at the price that was known when it ended."""
+    tables = InputTables(spark, data_dir)
+    offers = history.offers_as_of(tables.snapshots_to_parse(), tables.listings(), tables.rules())
+    return write_table(offers, new_work_folder(spark, "offers-as-of"))
+
+
 def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot archive shrunk to one row per unchanged stretch of each URL."""
     versions = history.page_versions(InputTables(spark, data_dir).page_snapshots())

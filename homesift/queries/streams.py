@@ -64,7 +64,7 @@ def stream_price_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's current price and its cuts and rises, with late records in their place."""
     feed = in_any_order(InputTables(spark, data_dir).raw_listings())
     store = replay(feed, records.track_prices, new_work_folder(spark, "store"))
-    return store.read(records.TRACKED_PRICES)
+    return store.read(records.TRACKED_PRICES).drop("last_record_id")
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,43 @@
-"""The one safety copy of a table."""
+"""The one safety copy of a table, which is a store of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from homesift.functions.sql import with_columns
-from homesift.schemas import Schema
 from homesift.sources.files import Files
-from homesift.sources.tables import read_table
+from homesift.sources.store import Store, Table, is_adopted
 
-_COPY = "generation=latest"
+# The copy's notes: which folder of the source each of its own holds, and the source's notes then.
+_COPIES = "copies"
+SOURCE_NOTES = "source_notes"
 
 
-def write_backup(rows: DataFrame, path: str) -> None:
-    """Make ``rows`` the copy under ``path``. The earlier copy stays until the new one is whole.
+def write_backup(source: Store, table: Table, path: str) -> None:
+    """Make the copy under ``path`` equal to the table. The earlier one counts until it is whole.
 
-    The copy is a partition, because Spark replaces partitions only when the write has succeeded,
-    whereas it empties a plain folder before it starts. Nothing else under ``path`` is touched.
+    A store's folders never change, so only those that the copy lacks are read and written.
     """
-    if rows.isEmpty():
-        rows.write.mode("overwrite").parquet(f"{path}/{_COPY}")
-        return
-    writer = with_columns(rows, generation="'latest'").write.partitionBy("generation")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-
-
-def read_backup(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    backup = Store(source.spark, path)
+    is_source = Files(source.spark, path).qualified(path) == _qualified(source)
+    if is_source or (backup.tables() and _COPIES not in backup.notes):
+        raise FileExistsError(f"{path} holds a store that is not a safety copy.")
+
+    earlier, copies = backup.notes.get(_COPIES, {}), {}
+    for folder in source.folders(table):
+        if folder not in earlier or is_adopted(folder):
+            backup.add(table, source.read_files(table, [folder]))
+            earlier[folder] = backup.folders(table)[-1]
+        copies[folder] = earlier[folder]
+    backup.set_folders(table, list(copies.values()))
+    backup.notes = {_COPIES: copies, SOURCE_NOTES: source.notes}
+    backup.commit()
+
+
+def open_backup(spark: SparkSession, path: str) -> Store:
     """The copy under ``path``."""
-    copy = f"{path}/{_COPY}"
-    if not Files(spark, path).exists(copy):
+    backup = Store(spark, path)
+    if _COPIES not in backup.notes:
         raise FileNotFoundError(f"There is no backup under {path}.")
-    return read_table(spark, schema, copy)
+    return backup
+
+
+def _qualified(store: Store) -> str:
+    return Files(store.spark, store.path).qualified(store.path)

@@ -5,18 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from homesift import schemas
 from homesift.operators.ledger import clean_lines
 from homesift.operators.merging import with_listing_ids
+from homesift.operators.skew import KEY_HASH
 from homesift.sources.store import Store, Table
 
 # Taken-over rows are placed by ``listing_id``, fed ones by ``record_id``, crawled ones by link.
 _PLACES = {"record_id": "bigint", "crawl_id": "bigint", "page_no": "int", "link_pos": "int"}
 
-LISTINGS = Table("listings", {**schemas.LISTINGS, **_PLACES})
+LISTINGS = Table(
+    "listings", {**schemas.LISTINGS, **_PLACES}, required=schemas.REQUIRED_COLUMNS["listings"]
+)
 # Lines that were taken over may have stray white space; the store's own entries are exact.
-INHERITED_LEDGER = Table("inherited_ledger", schemas.URL_LEDGER)
-LEDGER = Table("ledger", schemas.URL_LEDGER)
+INHERITED_LEDGER = Table(
+    "inherited_ledger", schemas.URL_LEDGER, required=schemas.REQUIRED_COLUMNS["url_ledger"]
+)
+# The URLs of those lines, which the first run cleans for all later ones.
+INHERITED_URLS = Table("inherited_urls", {"url": "string"}, searched_by=("url",))
+LEDGER = Table("ledger", schemas.URL_LEDGER, searched_by=("url",))
 REJECTS = Table("rejects", schemas.REJECTED_PAGES)
 RUNS = Table("runs", schemas.RUNS)
-RUN_TABLES = (LISTINGS, LEDGER, REJECTS, RUNS)
 
 LATEST_LISTINGS = Table(
     "latest_listings",
@@ -57,6 +63,20 @@ def whole_ledger(store: Store) -> DataFrame:
     return clean_lines(store.read(INHERITED_LEDGER)).unionByName(store.read(LEDGER))
 
 
+def attempted_urls(store: Store) -> DataFrame:
+    """The ``url`` of every entry of the whole ledger, in the form that is quickest to search."""
+    own = store.read_files(LEDGER).select("url", KEY_HASH)
+    if store.has(INHERITED_URLS):
+        return own.union(store.read_files(INHERITED_URLS))
+    return own.union(clean_lines(store.read(INHERITED_LEDGER)).selectExpr("url", "xxhash64(url)"))
+
+
+def add_inherited_urls(store: Store) -> None:
+    """Write ``INHERITED_URLS``, unless that was done before."""
+    if store.has(INHERITED_LEDGER) and not store.has(INHERITED_URLS):
+        store.add(INHERITED_URLS, clean_lines(store.read(INHERITED_LEDGER)))
+
+
 def numbered_listings(store: Store) -> DataFrame:
     """The listings with a ``listing_id`` in every row, which is how reports expect them."""
     if not store.has(LISTINGS):

@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own, and a small manifest, written last, lists the folders that
 make up each table. Readers follow the newest manifest. So a job that dies leaves nothing that they
-could see and nothing that its next attempt must clean up, and no stored file is ever changed.
+could see and nothing that its next attempt must clean up, and no data file is ever changed.
 
     <store>/manifests/000000007.json
     <store>/<table>/000000007-<random>/part-*.parquet
@@ -12,30 +12,38 @@ A store has one writer at a time. Manifests before the newest are only a record
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homesift.functions.sql import with_columns
-from homesift.operators.skew import first_per_key
+from homesift.operators.skew import KEY_HASH, Measured, first_per_key, measured, narrowed
 from homesift.schemas import Schema
 from homesift.sources.files import Files
-from homesift.sources.tables import conformed, read_table
+from homesift.sources.tables import conformed, never_null, read_table, require_columns
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. If it has a ``key``, a later row replaces an earlier one of that key."""
+    """A table of a store."""
 
     name: str
     schema: Schema
-    key: tuple[str, ...] = ()
+    # If there is a key, a later row replaces an earlier one of that key.
+    key: Sequence[str] = ()
+    # The files are sorted by a stored hash of these columns, so a search can skip most of each.
+    searched_by: Sequence[str] = ()
+    # The columns that adopted files must have. The first is never null in them.
+    required: Sequence[str] = ()
 
     @property
     def file_schema(self) -> Schema:
         """The columns in the table's files."""
-        return {**self.schema, "_layer": "int"} if self.key else self.schema
+        layer = {"_layer": "int"} if self.key else {}
+        return {**self.schema, **layer, **({KEY_HASH: "bigint"} if self.searched_by else {})}
 
 
 class Store:
@@ -48,30 +56,64 @@ class Store:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        manifests = self._files.names_in(f"{path}/manifests")
-        manifest = {"version": 0, "tables": {}, "notes": {}}
-        if manifests:
-            manifest = json.loads(self._files.read_text(f"{path}/manifests/{manifests[-1]}"))
-        self._version: int = manifest["version"]
+        self._version = self._newest_version()
+        manifest = {"tables": {}, "notes": {}}
+        if self._version:
+            manifest = json.loads(self._files.read_text(self._manifest(self._version)))
         self._folders: dict[str, list[str]] = manifest["tables"]
+        self._tables = {entry["name"]: Table(**entry) for entry in manifest.get("definitions", ())}
         # Small facts that are committed together with the tables, such as which runs are done.
         self.notes: dict[str, Any] = manifest["notes"]
 
+    def tables(self) -> list[Table]:
+        """Every table that any job has written."""
+        return list(self._tables.values())
+
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
         return table.name in self._folders
 
+    def folders(self, table: Table) -> list[str]:
+        """The names of the table's folders, oldest first. Only adopted ones hold a colon."""
+        return list(self._folders.get(table.name, ()))
+
+    def locate(self, folder: str) -> str:
+        """The path of one of those folders."""
+        return folder if is_adopted(folder) else f"{self.path}/{folder}"
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
-        folders = self._folders.get(table.name, [])
-        rows = read_table(self.spark, table.file_schema, *map(self._locate, folders))
-        if table.key and len(folders) > 1:
-            rows = first_per_key(rows, table.key, ["_layer DESC"])
-        return rows.drop("_layer") if table.key else rows
+        folders = self.folders(table)
+        if not table.key or len(folders) < 2:
+            return self.read_files(table, folders).select(*table.schema)
+        # The first layer is usually far the largest, and need not be shuffled for a few changes.
+        changes = self.read_files(table, folders[1:])
+        changed = measured(changes.select(*table.key))
+        if not changed.fits_broadcast:
+            return _newest(table, self.read_files(table, folders))
+        first = self.read_files(table, folders[:1])
+        same_key = [first[column].eqNullSafe(changed.rows[column]) for column in table.key]
+        unchanged = first.join(F.broadcast(changed.rows), same_key, "left_anti")
+        return unchanged.select(*table.schema).union(_newest(table, changes))
+
+    def read_matching(self, table: Table, batch: Measured) -> DataFrame:
+        """The rows of a table with a key whose key ``batch`` has. No other row is shuffled."""
+        rows = _newest(table, narrowed(self.read_files(table), batch, table.key))
+        return rows if batch.fits_broadcast else rows.join(batch.rows, list(table.key), "left_semi")
+
+    def read_files(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """Everything that is stored in the table's folders, or in some of them."""
+        folders = self.folders(table) if folders is None else folders
+        own = [self.locate(folder) for folder in folders if not is_adopted(folder)]
+        rows = read_table(self.spark, table.file_schema, *own)
+        if adopted := list(filter(is_adopted, folders)):
+            foreign = read_table(self.spark, table.file_schema, *adopted)
+            rows = never_null(foreign, table.required[:1]).select(*rows.columns).union(rows)
+        return rows
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key. Returns them as written."""
-        return self._write(table, rows, after=self._folders.get(table.name, []))
+        return self._write(table, rows, after=self.folders(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its whole content."""
@@ -82,32 +124,67 @@ class Store:
         files = Files(self.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        self._folders.setdefault(table.name, []).append(files.qualified(path))
+        require_columns(self.spark, path, table.required)
+        self.set_folders(table, [*self.folders(table), files.qualified(path)])
+
+    def set_folders(self, table: Table, folders: Sequence[str]) -> None:
+        """Let the table consist of these folders, which are already written."""
+        self._tables[table.name], self._folders[table.name] = table, list(folders)
 
     def commit(self) -> None:
         """Show all changes to readers at once. Fails if another writer committed meanwhile."""
-        manifest = {"version": self._version + 1, "tables": self._folders, "notes": self.notes}
-        path = f"{self.path}/manifests/{manifest['version']:09d}.json"
-        self._files.publish_text(path, json.dumps(manifest, indent=1))
-        self._version += 1
+        version = self._version + 1
+        manifest = {"version": version, "tables": self._folders, "notes": self.notes}
+        manifest["definitions"] = [asdict(table) for table in self.tables()]
+        self._files.publish_text(self._manifest(version), json.dumps(manifest, indent=1))
+        self._version = version
+        self._files.write_text(self._hint, str(version))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed attempts, for a retention policy to remove."""
         used = {folder for folders in self._folders.values() for folder in folders}
         return [
-            self._locate(folder)
+            self.locate(folder)
             for table in self._folders
             for name in self._files.names_in(f"{self.path}/{table}")
             if (folder := f"{table}/{name}") not in used
         ]
 
+    @property
+    def _hint(self) -> str:
+        return f"{self.path}/manifests/_recent"
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:09d}.json"
+
+    def _newest_version(self) -> int:
+        """Go on from the version that the hint names. Only without one are the manifests listed."""
+        hint = self._files.try_read_text(self._hint)
+        if hint.isdigit() and self._files.exists(self._manifest(int(hint))):
+            version = int(hint)
+            while self._files.exists(self._manifest(version + 1)):
+                version += 1
+            return version
+        names = self._files.names_in(f"{self.path}/manifests")
+        return int(names[-1].removesuffix(".json")) if names else 0
+
     def _write(self, table: Table, rows: DataFrame, after: list[str]) -> DataFrame:
         folder = f"{table.name}/{self._version + 1:09d}-{uuid.uuid4().hex[:12]}"
+        rows = conformed(rows, table.schema)
         if table.key:
             rows = with_columns(rows, _layer=str(len(after)))
-        conformed(rows, table.file_schema).write.parquet(self._locate(folder))
-        self._folders[table.name] = [*after, folder]
-        return read_table(self.spark, table.schema, self._locate(folder))
+        if table.searched_by:
+            rows = rows.withColumn(KEY_HASH, F.xxhash64(*table.searched_by))
+            rows = rows.sortWithinPartitions(KEY_HASH)
+        rows.write.parquet(self.locate(folder))
+        self.set_folders(table, [*after, folder])
+        return read_table(self.spark, table.schema, self.locate(folder))
+
+
+def is_adopted(folder: str) -> bool:
+    """Whether a folder of a table lies outside the store, where others might change it."""
+    return ":" in folder
+
 
-    def _locate(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.path}/{folder}"
+def _newest(table: Table, layers: DataFrame) -> DataFrame:
+    return first_per_key(layers, table.key, ["_layer DESC"]).select(*table.schema)

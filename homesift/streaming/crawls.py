@@ -11,7 +11,7 @@ from homesift.operators.skew import look_up, measured, not_in
 from homesift.plans.ingest import add_daily_runs
 from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_RULES, DEFAULT_SITE, SiteProfile, SiteRules
-from homesift.sources.listing_store import whole_ledger
+from homesift.sources.listing_store import add_inherited_urls, attempted_urls
 from homesift.sources.store import Store, Table
 from homesift.streaming.feeds import arrived, into_store
 
@@ -21,7 +21,8 @@ _FETCH = {"crawl_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz"}
 _LINK = ("crawl_id", "url")
 _LONGEST_DELAY = "INTERVAL 24 HOURS"
 
-URL_QUEUE = Table("url_queue", {"url": "string", "crawl_id": "bigint"})
+CRAWL_FILES = Table("crawl_files", {"crawl_id": "bigint", "file_path": "string"})
+URL_QUEUE = Table("url_queue", {"url": "string", "crawl_id": "bigint"}, searched_by=("url",))
 FETCH_RESULTS = Table("fetch_results", {**_FETCH, "page_kind": "string", "result": "string"})
 HOURLY_HEALTH = Table(
     "hourly_health",
@@ -46,35 +47,40 @@ LINK_DELAYS = Table(
 
 
 def ingest_crawls(
-    snapshots: DataFrame,
-    store_path: str,
-    rules: SiteRules = DEFAULT_RULES,
-    landing: str | None = None,
+    snapshots: DataFrame, store_path: str, rules: SiteRules = DEFAULT_RULES, in_pieces: bool = False
 ) -> DataStreamWriter:
     """Ingest crawls as they arrive, with one run per crawl day of each batch.
 
-    If a crawl's ad pages may arrive apart from its index pages, name the stream's ``landing``
-    folder. Each batch then rereads the crawls that it touches, and the ledger skips what is done.
+    If a crawl may arrive ``in_pieces``, the store notes which files hold it. A batch then rereads
+    the files of the crawls that it continues, and no others; the ledger skips what is done.
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        if landing:
-            touched = measured(batch.select("crawl_id").distinct(), span_of="crawl_id")
-            batch = look_up(arrived(store.spark, PAGE_SNAPSHOTS, landing), touched, ["crawl_id"])
-        add_daily_runs(store, batch, rules)
+        add_daily_runs(store, _with_earlier_pieces(store, batch) if in_pieces else batch, rules)
 
+    if in_pieces:
+        snapshots = snapshots.select("*", "_metadata.file_path")
     return into_store(snapshots, store_path, "ingest", apply)
 
 
 def queue_new_urls(
-    snapshots: DataFrame, store_path: str, site: SiteProfile = DEFAULT_SITE
+    snapshots: DataFrame,
+    store_path: str,
+    site: SiteProfile = DEFAULT_SITE,
+    ledger_store: str | None = None,
 ) -> DataStreamWriter:
-    """Append to ``URL_QUEUE`` each linked URL that is neither queued nor in the store's ledger."""
+    """Append to ``URL_QUEUE`` each linked URL that is neither queued nor in the ledger.
+
+    To run beside the ingest, give this job a store of its own and name that of the ingest as its
+    ``ledger_store``, which it only reads.
+    """
 
     def apply(store: Store, links: DataFrame) -> None:
         urls = links.groupBy("url").agg(*exprs("min(crawl_id) AS crawl_id"))
-        known = whole_ledger(store).select("url").union(store.read(URL_QUEUE).select("url"))
+        attempted = attempted_urls(Store(store.spark, ledger_store) if ledger_store else store)
+        known = attempted.union(store.read_files(URL_QUEUE).select(*attempted.columns))
         store.add(URL_QUEUE, not_in(measured(urls), known, ["url"]))
+        add_inherited_urls(store)
 
     pages = with_card_hrefs(index_pages(snapshots, site).where("fetched"), site)
     links = card_links(pages.select("crawl_id", "hrefs"), site)
@@ -94,11 +100,11 @@ def watch_fetch_health(
             "page_kind",
             "1L AS n_fetches",
             *(f"if(result = '{result}', 1L, 0L) AS n_{result}" for result in _RESULTS),
-            "true AS is_new",
         )
-        hours = counts.unionByName(store.read(HOURLY_HEALTH), allowMissingColumns=True)
-        sums = exprs("bool_or(is_new) AS changed", *(f"sum({n}) AS {n}" for n in _HOURLY_COUNTS))
-        store.add(HOURLY_HEALTH, hours.groupBy(*HOURLY_HEALTH.key).agg(*sums).where("changed"))
+        touched = measured(counts.select(*HOURLY_HEALTH.key).distinct())
+        hours = counts.unionByName(store.read_matching(HOURLY_HEALTH, touched))
+        sums = exprs(*(f"sum({name}) AS {name}" for name in _HOURLY_COUNTS))
+        store.add(HOURLY_HEALTH, hours.groupBy(*HOURLY_HEALTH.key).agg(*sums))
 
     fetches = classify(snapshots, site).selectExpr(
         *SNAPSHOT_KEY,
@@ -148,3 +154,13 @@ def link_delays(store: Store) -> DataFrame:
     followed = store.read(LINK_DELAYS).where("page_at IS NOT NULL")
     delay = "CAST(page_at - linked_at AS INTERVAL SECOND)"
     return with_columns(followed, delay_seconds=f"double(CAST({delay} AS decimal(18, 6)))")
+
+
+def _with_earlier_pieces(store: Store, batch: DataFrame) -> DataFrame:
+    """The batch's snapshots, and those that earlier batches brought of the same crawls."""
+    noted = store.read(CRAWL_FILES)
+    pieces = store.add(CRAWL_FILES, batch.select(*CRAWL_FILES.schema).distinct())
+    touched = measured(pieces.select("crawl_id").distinct(), span_of="crawl_id")
+    files = look_up(noted, touched, ["crawl_id"]).select("file_path").distinct().collect()
+    earlier = arrived(store.spark, PAGE_SNAPSHOTS, [file.file_path for file in files])
+    return batch.drop("file_path").unionByName(look_up(earlier, touched, ["crawl_id"]))

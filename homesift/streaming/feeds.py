@@ -5,13 +5,16 @@ keep it in the store's tables rather than in executors' state stores: there it c
 shared with batch jobs, and a hot key can be aggregated before it is shuffled.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from homesift.schemas import Schema, ddl
 from homesift.sources.store import Store
+from homesift.sources.tables import read_table
 
 
 def arrivals(
@@ -24,9 +27,11 @@ def arrivals(
     return reader.parquet(folder)
 
 
-def arrived(spark: SparkSession, schema: Schema, folder: str) -> DataFrame:
-    """Everything under a landing folder so far, as a plain table."""
-    return spark.read.schema(ddl(schema)).option("recursiveFileLookup", "true").parquet(folder)
+def arrived(spark: SparkSession, schema: Schema, file_uris: Iterable[str]) -> DataFrame:
+    """Some files that a stream has read, by their ``_metadata.file_path``, as a plain table."""
+    # Spark reports a path as an encoded URI, but expects one as a glob pattern.
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in file_uris)
+    return read_table(spark, schema, *paths)
 
 
 def into_store(

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from homesift.analytics.market import bargains, benchmarks
+from homesift.functions.sql import exprs, with_columns
 from homesift.operators.cleaning import cleaned, validate
-from homesift.operators.history import asking_prices, price_summaries
-from homesift.operators.skew import look_up, measured
+from homesift.operators.history import (
+    RECORD_ORDER,
+    asking_prices,
+    prices_around,
+    updated_price_summaries,
+)
+from homesift.operators.skew import measured
 from homesift.plans.records import sort_records
 from homesift.sources.store import Store, Table
 from homesift.streaming.feeds import into_store
@@ -26,6 +32,7 @@ TRACKED_PRICES = Table(
         "current_price": "double",
         "lowest_price": "double",
         "last_seen": "timestamp_ntz",
+        "last_record_id": "bigint",
         "n_records": "bigint",
         "n_cuts": "bigint",
         "n_rises": "bigint",
@@ -56,14 +63,26 @@ def clean_records(
 def track_prices(records: DataFrame, store_path: str) -> DataStreamWriter:
     """Upsert into ``TRACKED_PRICES`` the ads that each batch has records of.
 
-    A late record may fall between any two earlier ones, so every price is kept and the changed
-    ads are summarised anew.
+    Prices that come in order are folded into the ad's summary. A late one may fall between any two
+    earlier ones, so every price is kept, but they are read again only for the ads with a late one.
     """
 
-    def apply(store: Store, prices: DataFrame) -> None:
-        changed = store.add(ASKING_PRICES, prices).select("ad_key").distinct()
-        history = look_up(store.read(ASKING_PRICES), changed, ["ad_key"], "left_semi")
-        store.add(TRACKED_PRICES, price_summaries(history))
+    def apply(store: Store, batch: DataFrame) -> None:
+        earlier_folders = store.folders(ASKING_PRICES)
+        prices = store.add(ASKING_PRICES, batch)
+        changed = measured(prices.groupBy("ad_key").agg(*exprs(f"min({RECORD_ORDER}) AS since")))
+        last = ("last_seen AS fetched_at", "last_record_id AS record_id")
+        known = store.read_matching(TRACKED_PRICES, changed).join(changed.rows, "ad_key")
+        known = with_columns(known, is_late=f"since < struct({', '.join(last)})")
+        known = measured(known, figures=["count_if(is_late)"])
+
+        in_order = known.rows.where("NOT is_late")
+        nearby = in_order.selectExpr("ad_key", *last, "current_price AS price")
+        if known.figures[0]:
+            late = known._replace(rows=known.rows.where("is_late").select("ad_key", "since"))
+            history = store.read_files(ASKING_PRICES, earlier_folders)
+            nearby = nearby.unionByName(prices_around(history, late))
+        store.add(TRACKED_PRICES, updated_price_summaries(known.rows, prices, nearby))
 
     return into_store(asking_prices(records), store_path, "prices", apply)
 

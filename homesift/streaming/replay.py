@@ -23,8 +23,9 @@ def in_any_order(rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame
 def in_day_order(snapshots: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Give each delivery the whole crawls that started in one stretch of days."""
     first_day = "unix_date(date(min(fetched_at))) AS day"
-    crawls = measured(snapshots.groupBy("crawl_id").agg(*exprs(first_day)))
-    first, last = crawls.rows.selectExpr("nvl(min(day), 0)", "nvl(max(day), 0)").first()
+    crawls = snapshots.groupBy("crawl_id").agg(*exprs(first_day))
+    crawls = measured(crawls, figures=["coalesce(min(day), 0)", "coalesce(max(day), 0)"])
+    first, last = crawls.figures
     delivery = f"(day - {first}) * {n_deliveries} DIV {last - first + 1}"
     return with_columns(look_up(snapshots, crawls, ["crawl_id"]), delivery=delivery).drop("day")
 

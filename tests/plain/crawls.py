@@ -222,6 +222,32 @@ class PlainCrawls:
         phases = {"before": before, "stopped": before, "resumed": after, "repeated": after}
         return [{"phase": phase, **dict(zip(names, counts))} for phase, counts in phases.items()]
 
+    def restore_listings(self) -> list[Row]:
+        names = ("n_listings", "n_seen_urls", "n_attempts", "n_rejects")
+        before, _, after, _ = (pick(row, *names) for row in self.ingest_restart())
+        n_runs = {"before": 0, "ingested": 1, "restored": 0, "restored_again": 0, "reingested": 1}
+        return [
+            {"phase": phase, **(after if n else before), "n_runs": n} for phase, n in n_runs.items()
+        ]
+
+    def offers_as_of(self) -> list[Row]:
+        values = ("code", "transaction", "location", "price", "area")
+        known = defaultdict(list)
+        for ad in self._stored:
+            known[ad["url"]].append(((ad["fetched_at"], 0, ad["listing_id"]), "stored", ad))
+        for page in self._ads:
+            if ad := self._cleaned.get(page["record_id"]):
+                known[page["url"]].append(((page["fetched_at"], 1, page["crawl_id"]), "page", ad))
+        rows = []
+        for crawl_id, snapshots in self._crawls.items():
+            as_of = max(snapshot["fetched_at"] for snapshot in snapshots)
+            for url in self._walk(crawl_id).urls:
+                earlier = [seen for seen in known[url] if seen[0][0] <= as_of]
+                _, source, ad = max(earlier, key=itemgetter(0), default=(None, None, {}))
+                seen = {"source": source, "observed_at": ad.get("fetched_at"), **pick(ad, *values)}
+                rows.append({"crawl_id": crawl_id, "url": url, "as_of": as_of, **seen})
+        return rows
+
     def ingest_scheduled_runs(self) -> list[Row]:
         earlier = self._stored + stored_rows(self._folder, "url_ledger")
         first_id = max((row["run_id"] for row in earlier), default=0) + 1

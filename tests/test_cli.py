@@ -6,10 +6,12 @@ import pytest
 
 from homesift import schemas
 from homesift.cli import main
+from homesift.plans import records as record_plans
 from homesift.sources.listing_store import LISTINGS, RUNS
 from homesift.sources.listings_csv import read_listings_csv
 from homesift.sources.snapshots import write_snapshots_json
-from homesift.sources.store import Store
+from homesift.sources.store import Store, Table
+from homesift.streaming import crawls, records
 from tests.helpers import column_of, frame, rows_of
 from tests.site import BASE_URL, ad_page, index_page
 
@@ -72,3 +74,19 @@ def test_a_mistyped_store_is_not_exported_as_an_empty_table(tmp_path):
 def test_a_query_is_run_by_its_name(data_root, capsys):
     main(["query", "read_ledger", f"{data_root}/sf0.001"])
     assert "n_lines" in capsys.readouterr().out
+
+
+def test_compacting_leaves_one_folder_for_every_table_of_every_stream_job(spark, tmp_path):
+    modules = (crawls, records, record_plans)
+    tables = [it for module in modules for it in vars(module).values() if isinstance(it, Table)]
+    store = Store(spark, str(tmp_path))
+    for table in tables * 2:
+        store.add(table, frame(spark, table.schema, [{}]))
+    store.commit()
+
+    main(["compact", str(tmp_path)])
+    store = Store(spark, str(tmp_path))
+    assert {"url_queue", "tracked_prices", "quarantine"} <= {table.name for table in tables}
+    for table in tables:
+        assert len(store.folders(table)) == 1
+        assert len(rows_of(store.read(table))) == (1 if table.key else 2)

@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from homesift import schemas
+from homesift.operators.discovery import LINK_ORDER, new_links_by_run
 from homesift.plans.ingest import ingest, ingest_by_day, record_attempts
-from homesift.plans.maintenance import restore_listings
+from homesift.plans.maintenance import back_up_listings, compact, restore_listings
 from homesift.sources.listing_store import LEDGER, LISTINGS, REJECTS, RUNS, start_store
 from homesift.sources.store import Store
 from tests.helpers import column_of, frame, rows_of
@@ -125,3 +126,56 @@ def test_recording_a_run_twice_leaves_one_entry_per_url(spark, tmp_path):
         record_attempts(store, attempts, [1])
         store.commit()
     assert column_of(store.read(LEDGER), "outcome") == ["accepted"]
+
+
+def contents(store):
+    tables = (LISTINGS, LEDGER, REJECTS, RUNS)
+    return [sorted(map(repr, rows_of(store.read(written)))) for written in tables]
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_run_that_is_withdrawn_and_redone_equals_an_undisturbed_one(spark, tmp_path, by_day):
+    def second_run():
+        if by_day:
+            return ingest_by_day(crawls(spark, FIRST_CRAWL, SECOND_CRAWL), str(tmp_path))
+        return ingest(crawls(spark, SECOND_CRAWL), str(tmp_path), 2)
+
+    before = contents(ingest_by_day(crawls(spark, FIRST_CRAWL), str(tmp_path)))
+    store = second_run()
+    undisturbed = contents(store)
+    compact(store)
+    assert contents(store) == undisturbed != before
+
+    backup = files_under(tmp_path / "backup")
+    restore_listings(store)
+    assert contents(Store(spark, str(tmp_path))) == before
+    assert files_under(tmp_path / "backup") == backup
+    assert contents(second_run()) == undisturbed
+
+
+def test_a_missing_or_unreadable_backup_leaves_the_store_untouched(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.add(LISTINGS, frame(spark, schemas.LISTINGS, [{"listing_id": 1}]))
+    store.commit()
+    with pytest.raises(FileNotFoundError):
+        restore_listings(store)
+
+    back_up_listings(store)
+    # A corrupt file, made up for the test.
+    (next(tmp_path.glob("backup/listings/*")) / "torn.parquet").write_text("not Parquet")
+    before = files_under(tmp_path / "manifests")
+    with pytest.raises(Py4JJavaError):
+        restore_listings(store)
+    assert files_under(tmp_path / "manifests") == before
+
+
+def test_a_url_gets_its_page_in_one_run_only(spark):
+    def rows(*sightings):
+        fields = ({"url": url, "run_id": n, "crawl_id": n} for url, runs in sightings for n in runs)
+        return frame(spark, {"url": "string", **dict.fromkeys(["run_id", *LINK_ORDER], "int")}, fields)
+
+    links = rows(("late", [1, 3, 4]), ("pending", [1, 2]), ("seen", [1]))
+    pages = rows(("late", [2, 3, 3, 4]), ("seen", [1]), ("unlinked", [1]))
+    found = new_links_by_run(links, pages, rows(("seen", [0]))).select("url", "run_id", "has_page")
+    expected = [("late", 1, False), ("late", 3, True), ("pending", 1, False), ("pending", 2, False)]
+    assert sorted(map(tuple, found.collect())) == expected

@@ -5,14 +5,20 @@ import re
 import pytest
 
 from homesift.analytics.market import cheapest_offers
+from homesift.operators import skew
 from homesift.operators.cleaning import cleaned, validate
+from homesift.operators.components import component_labels
 from homesift.operators.discovery import attach_pages
 from homesift.operators.extraction import ad_attributes, page_links, parse_ads
+from homesift.operators.history import page_versions
 from homesift.operators.merging import new_ads
+from homesift.operators.pages import index_pages
 from homesift.operators.skew import BROADCAST_BYTES, measured, narrowed
+from homesift.plans.archive import write_by_page_kind
 from homesift.sources.snapshots import read_snapshots
+from homesift.sources.store import Store, Table
 from homesift.sources.tables import InputTables
-from tests.helpers import LARGE_SCALE_SETTINGS, session_settings
+from tests.helpers import LARGE_SCALE_SETTINGS, column_of, session_settings
 
 
 @pytest.fixture
@@ -84,3 +90,46 @@ def test_the_span_of_a_batch_reaches_the_scan_of_the_history(spark, tables, plan
     plan = plan_of(narrowed(snapshots, batch, ["crawl_id"]).select("url"))
     assert "html" not in plan
     assert "GreaterThanOrEqual(crawl_id,5), LessThanOrEqual(crawl_id,7)" in plan
+
+
+def operators_above_scans(plan: str) -> list[str]:
+    """The names of the operators, each listed before those that feed it."""
+    return re.findall(r"- (?:\* )?(\w+)", plan.partition("\n\n")[0])
+
+
+def test_discovery_skips_ad_pages_at_the_scan(spark, tables, plan_of, tmp_path):
+    assert "StringContains(url,/category/katoikies)" in plan_of(index_pages(tables.page_snapshots()))
+
+    write_by_page_kind(tables.page_snapshots(), str(tmp_path))
+    pages = index_pages(read_snapshots(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: .*page_kind#\d+ = index", plan_of(pages))
+    assert pages.count() == index_pages(tables.page_snapshots()).count() > 0
+
+
+@pytest.mark.parametrize("limit", ["100000", "1000"])
+def test_an_upsert_filters_the_layers_before_it_shuffles_them(spark, plan_of, tmp_path, limit):
+    store, table = Store(spark, str(tmp_path)), Table("t", {"id": "bigint", "v": "int"}, ["id"])
+    for layer in range(3):
+        store.add(table, spark.range(10 * layer, 1000).selectExpr("id", f"{layer} AS v"))
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        matching = store.read_matching(table, measured(spark.range(40)))
+    operators = operators_above_scans(plan_of(matching))
+    assert "BroadcastHashJoin" in operators[operators.index("Exchange") : operators.index("Scan")]
+    assert column_of(matching, "v") == [0] * 10 + [1] * 10 + [2] * 20
+
+
+def test_page_versions_filters_the_bodies_before_it_shuffles_them(spark, data_root, plan_of):
+    plan = plan_of(page_versions(InputTables(spark, f"{data_root}/sf0.001").page_snapshots()))
+    # Operators are numbered from the scan upwards.
+    [filtering] = re.findall(r"BroadcastHashJoin LeftSemi BuildRight \((\d+)\)", plan)
+    [scanning] = re.findall(r"Scan parquet +\((\d+)\)", plan)
+    shuffling = map(int, re.findall(r" Exchange \((\d+)\)", plan))
+    assert min(number for number in shuffling if number > int(scanning)) > int(filtering)
+
+
+def test_components_need_neither_python_nor_a_single_task(spark, plan_of, monkeypatch):
+    plans, save = [], skew.saved
+    monkeypatch.setattr(skew, "saved", lambda rows: plans.append(plan_of(rows)) or save(rows))
+    component_labels(spark.range(3).selectExpr("id AS a", "id + 1 AS b"))
+    assert plans
+    assert not re.search(r"Python|Pandas|Arrow|SinglePartition|Arguments: 1\n", "".join(plans))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from homesift import schemas
+from homesift.plans.ingest import ingest
 from homesift.sources.listing_store import LISTINGS
 from homesift.sources.store import Store, Table
 from homesift.streaming import crawls, records
@@ -49,7 +50,7 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(
 
 
 def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
-    landing, store = f"{tmp_path}/landing", f"{tmp_path}/store"
+    landing, store = f"{tmp_path}/landing zone", f"{tmp_path}/store"
     pieces = [
         [index_page(1, 1, "/a", "/b"), ad_page(1, "/a", code="A"), ad_page(1, "/c", code="C")],
         [index_page(1, 2, "/c"), ad_page(1, "/b", code="B")],
@@ -57,7 +58,7 @@ def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
     for number, piece in enumerate(pieces):
         frame(spark, schemas.PAGE_SNAPSHOTS, piece).write.parquet(f"{landing}/{number}")
         stream = arrivals(spark, schemas.PAGE_SNAPSHOTS, landing)
-        crawls.ingest_crawls(stream, store, landing=landing).start().awaitTermination()
+        crawls.ingest_crawls(stream, store, in_pieces=True).start().awaitTermination()
     assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B", "C"]
 
 
@@ -84,3 +85,37 @@ def test_a_late_link_moves_or_undoes_a_match(spark, tmp_path):
     )
     [delay] = rows_of(crawls.link_delays(replay(feed, crawls.match_links_to_pages, str(tmp_path))))
     assert (delay["url"], delay["delay_seconds"]) == (f"{BASE_URL}/moved", 24 * 3600)
+
+
+def test_prices_that_come_in_order_never_read_the_earlier_ones(spark, tmp_path):
+    def deliver(day: int, price: str) -> None:
+        offer = {"code": "A", "transaction": "Πώληση", "area": "50", "price": price}
+        record = {**offer, "record_id": day, "fetched_at": datetime(2025, 1, day)}
+        frame(spark, schemas.RAW_LISTINGS, [record]).write.parquet(f"{tmp_path}/landing/{day}")
+        stream = arrivals(spark, schemas.RAW_LISTINGS, f"{tmp_path}/landing")
+        records.track_prices(stream, f"{tmp_path}/store").start().awaitTermination()
+
+    deliver(1, "500")
+    for path in tmp_path.glob("store/asking_prices/*/*.parquet"):
+        # Corrupted for the test, so that any read of the history would fail.
+        path.write_text("not Parquet")
+    deliver(2, "400")
+    [ad] = rows_of(Store(spark, f"{tmp_path}/store").read(records.TRACKED_PRICES))
+    assert (ad["first_price"], ad["current_price"], ad["n_records"], ad["n_cuts"]) == (500, 400, 2, 1)
+
+
+def test_the_url_queue_runs_beside_the_ingest_and_reads_its_ledger(spark, tmp_path):
+    landing, homes, queue = (f"{tmp_path}/{name}" for name in ("landing", "homes", "queue"))
+    first = [index_page(1, 1, "/a"), ad_page(1, "/a", code="A")]
+    ingest(frame(spark, schemas.PAGE_SNAPSHOTS, first), homes, 1)
+    second = [index_page(2, 1, "/a", "/b", "/c"), ad_page(2, "/b", code="B")]
+    frame(spark, schemas.PAGE_SNAPSHOTS, second).write.parquet(landing)
+
+    stream = arrivals(spark, schemas.PAGE_SNAPSHOTS, landing)
+    ingesting = crawls.ingest_crawls(stream, homes).start()
+    queueing = crawls.queue_new_urls(stream, queue, ledger_store=homes).start()
+    ingesting.awaitTermination()
+    queueing.awaitTermination()
+    assert column_of(Store(spark, homes).read(LISTINGS), "code") == ["A", "B"]
+    queued = set(column_of(Store(spark, queue).read(crawls.URL_QUEUE), "url"))
+    assert queued - {f"{BASE_URL}/b"} == {f"{BASE_URL}/c"}
