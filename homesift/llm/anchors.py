@@ -52,21 +52,21 @@ def routed_windows(texts: DataFrame, window_bytes: int, total_bytes: int) -> Dat
     )
 
 
-def window_anchors(data: bytes, window_bytes: int) -> np.ndarray:
-    """The anchor of the window at each position that has a whole one."""
+def _window_anchors(data: bytes, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each whole window, and the windows that end in a further copy of theirs."""
     n_words = max(1, window_bytes * 2 // 5 // 8)
     n_hashes, per_window = len(data) - 8 * n_words + 1, window_bytes - 8 * n_words + 1
     words = eight_bytes(data) * GOLDEN_RATIO
     words ^= words >> 29
-    least = np.zeros(n_hashes, np.uint64)
+    hashes = np.zeros(n_hashes, np.uint64)
     for offset in range(0, 8 * n_words, 8):
-        least += words[offset : offset + n_hashes]
-        least *= GOLDEN_RATIO
-    covered = 1
+        hashes += words[offset : offset + n_hashes]
+        hashes *= GOLDEN_RATIO
+    least, covered = hashes, 1
     while covered < per_window:
         step = min(covered, per_window - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.view(np.int64)
+    return least.view(np.int64), np.flatnonzero(hashes[per_window:] == least[:-1]) + 1
 
 
 def _deal(
@@ -84,18 +84,23 @@ def _stretches(
     data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, part: slice, window_bytes: int
 ) -> np.ndarray:
     """The stretches of the windows that start in ``part`` of the texts, laid end to end."""
-    changes, anchors = [], []
+    changes, anchors, recurrences = [], [], []
     for low in range(part.start, part.stop, _HASHED_AT_ONCE):
         high = min(low + _HASHED_AT_ONCE, part.stop) + window_bytes - 1
-        least = window_anchors(data[low:high].tobytes(), window_bytes)
+        least, recurring = _window_anchors(data[low:high].tobytes(), window_bytes)
         first = run_bounds(least)[:-1]
         changes.append(low + first)
         anchors.append(least[first])
+        recurrences.append(low + recurring)
     changes, anchors = np.concatenate(changes), np.concatenate(anchors)
 
     window_ends = offsets[1:] - window_bytes + 1
     borders = np.concatenate([offsets, window_ends]).clip(part.start, part.stop)
     cuts = np.sort(np.concatenate([changes, borders]))
+    # A stretch in which its anchor recurs may repeat itself. Cut in two, it counts as repeated.
+    recurrences = np.concatenate([*recurrences, [part.stop]])
+    following = recurrences.take(recurrences.searchsorted(cuts, "right"), mode="clip")
+    cuts = np.sort(np.concatenate([cuts, following[run_bounds(following)[:-1]]]))
     rows = np.minimum(offsets.searchsorted(cuts[:-1], "right"), len(doc_ids)) - 1
     lengths = np.where(cuts[:-1] < window_ends[rows], np.diff(cuts), 0)
     # A periodic text has one anchor throughout. Cut short, its stretches recur and are sent once.
