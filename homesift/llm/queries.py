@@ -1,5 +1,7 @@
 """Each operator with its production settings, over a whole table of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import with_columns
@@ -25,6 +27,10 @@ from homesift.llm.warc import read_archives, write_archives
 from homesift.operators.skew import saved
 from homesift.session import new_work_folder
 
+# Plain DuckDB SQL that states what the queries of these names return, with no regard for scale.
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_text("utf-8")
+ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text("utf-8")
+
 
 def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired at the least cost, rendered for training."""
