@@ -80,7 +80,8 @@ def _count_of(rooms: str) -> list[str]:
 
 
 def _year_after(words: str) -> list[str]:
-    return [rf"(?:{words}):? (?:πληρωσ |ριζικα )?(?:το |του )?((?:18|19|20)[0-9]{{2}}){_NO_RANGE_AFTER}"]
+    filler = "(?:πληρωσ |ριζικα )?(?:το |του )?"
+    return [rf"(?:{words}):? {filler}((?:18|19|20)[0-9]{{2}}){_NO_RANGE_AFTER}"]
 
 
 _ORDINAL = rf"([0-9]{{1,2}}|{_any_of(_ORDINALS)})(?:οσ|ου|ο)"

@@ -50,7 +50,7 @@ _ARGUMENTS = {
     "--run-id": {"help": "the next free one by default", "type": int},
     "--job": {"help": "ingest by default", "choices": _STREAM_JOBS, "default": "ingest"},
     "--every": {"help": "keep running and look for new files this often, such as '10 minutes'"},
-    "--read-from": {"help": "store whose ledger or listings to use, so as to run beside its writer"},
+    "--read-from": {"help": "another job's store, whose ledger or listings this one only reads"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
 }

@@ -90,7 +90,7 @@ def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: DataFrame) ->
     per_run = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
         .groupBy("url", "run_id")
-        .agg(*exprs("min(link) AS link", "count(has_page) > 0 AS has_page", "any(is_seen) AS is_seen"))
+        .agg(*exprs("min(link) AS link", "any(has_page) AS has_page", "any(is_seen) AS is_seen"))
     )
     settled = with_columns(
         per_run.where("link IS NOT NULL OR is_seen"),
@@ -98,7 +98,7 @@ def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: DataFrame) ->
         last_run_id="min(if(has_page, run_id, NULL)) OVER (PARTITION BY url)",
     )
     new = settled.where("is_new AND run_id <= coalesce(last_run_id, run_id)")
-    return new.select("run_id", "url", "link.*", "has_page")
+    return new.selectExpr("run_id", "url", "link.*", "has_page IS NOT NULL AS has_page")
 
 
 def attach_pages(
@@ -110,9 +110,12 @@ def attach_pages(
     each task sends at most one per URL.
     """
     keys = [*scope, "url"]
-    candidates = with_columns(narrowed(snapshots, links, keys), fetched=IS_FETCHED)
-    pages = best_snapshot(candidates, keys).withColumnRenamed("crawl_id", "page_crawl_id")
-    return links.rows.join(pages.hint("merge"), keys, how)
+    pages = snapshots.withColumnRenamed("crawl_id", "page_crawl_id")
+    pages = with_columns(pages, fetched=IS_FETCHED)
+    if how == "inner" and links.fits_broadcast:
+        return best_snapshot(look_up(pages, links, keys), keys, "page_crawl_id")
+    best = best_snapshot(narrowed(pages, links, keys), keys, "page_crawl_id")
+    return links.rows.join(best.hint("merge"), keys, how)
 
 
 def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:

@@ -151,7 +151,8 @@ def offers_as_of(
         .union(listed.rows.selectExpr("url", "as_of", "2", "crawl_id", "NULL"))
     )
     timeline = in_order(events, ["url"], ["as_of", "rank", "row_id"]).with_previous("known", "seen")
-    return timeline.rows.where("rank = 2").selectExpr("row_id AS crawl_id", "url", "as_of", "known.*")
+    offers = timeline.rows.where("rank = 2")
+    return offers.selectExpr("row_id AS crawl_id", "url", "as_of", "known.*")
 
 
 def repost_groups(records: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(SNAPSHOT_KEY))
 
 
-def best_snapshot(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+def best_snapshot(snapshots: DataFrame, keys: Sequence[str], crawl: str = "crawl_id") -> DataFrame:
     """For each key the earliest snapshot that is ``fetched``, or else the earliest failure."""
-    return first_per_key(snapshots, keys, ["fetched DESC", "fetched_at", "crawl_id", "url"])
+    return first_per_key(snapshots, keys, ["fetched DESC", "fetched_at", crawl, "url"])
 
 
 def _of_kind(snapshots: DataFrame, kind: str) -> DataFrame:

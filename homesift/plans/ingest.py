@@ -48,6 +48,10 @@ from homesift.wording import Vocabulary
 
 _log = logging.getLogger(__name__)
 
+# Every later run reads the ledger, so a run adds few and full files to it.
+_ENTRIES_PER_FILE = 1_000_000
+_MIN_LEDGER_FILES = 2
+
 # Called with a table's name once a run has written its rows for that table.
 Progress = Callable[[str], None]
 
@@ -56,7 +60,7 @@ class _Results(NamedTuple):
     """What some runs found, before any of it is written to the store. All rows have a run id."""
 
     run_ids: list[int]
-    # The earliest ``started_at`` dates a run. The clock is never used, so a replay gives equal rows.
+    # The earliest ``started_at`` dates a run, not the clock, so a replay gives the same rows.
     starts: DataFrame
     links: DataFrame
     attempts: Measured
@@ -139,8 +143,7 @@ def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -
     """Add the attempts of these runs to the ledger, unless it has them already."""
     recorded = store.notes.setdefault(FINISHED_RUNS, [])
     if not set(run_ids) <= set(recorded):
-        # Every later run reads these files, so they are worth a shuffle into few and full ones.
-        store.add(LEDGER, ledger_entries(attempts).hint("rebalance", "url"))
+        store.add(LEDGER, ledger_entries(attempts))
         recorded.extend(run_ids)
 
 
@@ -160,8 +163,8 @@ def _daily_results(store: Store, snapshots: DataFrame, rules: SiteRules) -> _Res
     starts = with_columns(crawls.starts.rows, run_id=run_id)
     pages = look_up(snapshots, crawls.starts._replace(rows=starts.drop("started_at")), ["crawl_id"])
 
-    links = new_links_by_run(with_columns(crawls.links, run_id=run_id), pages, attempted_urls(store))
-    links = measured(links)
+    links = with_columns(crawls.links, run_id=run_id)
+    links = measured(new_links_by_run(links, pages, attempted_urls(store)))
     work = links._replace(rows=links.rows.where("has_page").drop("has_page"))
     attempts = _saved_attempts(work, pages, rules, ["run_id"])
     return _Results(list(run_ids.values()), starts, links.rows, attempts, crawls.days)
@@ -184,7 +187,8 @@ def _save(
     store.add(REJECTS, rejected(attempts))
     progress(REJECTS.name)
     add_inherited_urls(store)
-    record_attempts(store, attempts, results.run_ids)
+    n_files = max(_MIN_LEDGER_FILES, results.attempts.n_rows // _ENTRIES_PER_FILE)
+    record_attempts(store, attempts.coalesce(n_files), results.run_ids)
     progress(LEDGER.name)
     store.add(RUNS, _run_counts(results, inserted))
     progress(RUNS.name)

@@ -127,7 +127,7 @@ INPUT_TABLES = {
     "vocabulary": VOCABULARY,
     "pages": PAGES,
 }
-# Files without these columns are some other table. Any other column may be absent, and is then null.
+# Files without these columns are some other table. Any other column is null where it is absent.
 REQUIRED_COLUMNS = {
     "page_snapshots": SNAPSHOT_KEY,
     "crawl_plan": ("crawl_id", "pref", "planned_at"),

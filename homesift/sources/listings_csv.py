@@ -95,7 +95,8 @@ def write_label_columns_csv(listings: DataFrame, path: str) -> None:
 
 def read_label_columns_csv(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty cells of such a folder, as ``listing_id``, ``label`` and ``label_value``."""
-    files = with_costly_columns(spark.read.text(path, wholetext=True), records=csv_text.records("value"))
+    files = spark.read.text(path, wholetext=True)
+    files = with_costly_columns(files, records=csv_text.records("value"))
     header = files.selectExpr(csv_text.values("records[0]")).first()[0]
     records = files.selectExpr("posexplode(records) AS (record_no, record)").where("record_no > 0")
     cells = """filter(transform(texts, (text, place) -> struct(place, text)),
@@ -106,7 +107,9 @@ def read_label_columns_csv(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("listing_id", "inline_outer(cells)")
         .where("text IS NOT NULL")
         .selectExpr(
-            "listing_id", f"{constant(header, 'array<string>')}[place] AS label", "text AS label_value"
+            "listing_id",
+            f"{constant(header, 'array<string>')}[place] AS label",
+            "text AS label_value",
         )
     )
 

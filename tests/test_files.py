@@ -133,7 +133,8 @@ def test_twenty_thousand_labels_survive_a_trip_through_several_files(spark, tmp_
     for (number, label), value in cells.items():
         ads[number].append({"label": label, "value": value})
     listings = [{"listing_id": number, "extra_attrs": pairs} for number, pairs in ads.items()]
-    listings_csv.write_label_columns_csv(frame(spark, schemas.LISTINGS, listings), f"{tmp_path}/wide")
+    listings = frame(spark, schemas.LISTINGS, listings)
+    listings_csv.write_label_columns_csv(listings, f"{tmp_path}/wide")
 
     files = csv_records(tmp_path / "wide")
     assert len(files) > 2 and len({tuple(header) for header, *_ in files}) == 1

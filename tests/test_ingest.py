@@ -172,7 +172,8 @@ def test_a_missing_or_unreadable_backup_leaves_the_store_untouched(spark, tmp_pa
 def test_a_url_gets_its_page_in_one_run_only(spark):
     def rows(*sightings):
         fields = ({"url": url, "run_id": n, "crawl_id": n} for url, runs in sightings for n in runs)
-        return frame(spark, {"url": "string", **dict.fromkeys(["run_id", *LINK_ORDER], "int")}, fields)
+        schema = {"url": "string", **dict.fromkeys(["run_id", *LINK_ORDER], "int")}
+        return frame(spark, schema, fields)
 
     links = rows(("late", [1, 3, 4]), ("pending", [1, 2]), ("seen", [1]))
     pages = rows(("late", [2, 3, 3, 4]), ("seen", [1]), ("unlinked", [1]))

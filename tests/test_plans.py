@@ -98,7 +98,8 @@ def operators_above_scans(plan: str) -> list[str]:
 
 
 def test_discovery_skips_ad_pages_at_the_scan(spark, tables, plan_of, tmp_path):
-    assert "StringContains(url,/category/katoikies)" in plan_of(index_pages(tables.page_snapshots()))
+    plan = plan_of(index_pages(tables.page_snapshots()))
+    assert re.search(r"PushedFilters: .*StringContains\(url,/category/katoikies\)", plan)
 
     write_by_page_kind(tables.page_snapshots(), str(tmp_path))
     pages = index_pages(read_snapshots(spark, str(tmp_path)))

@@ -59,7 +59,8 @@ def test_a_batch_beyond_any_one_filter_still_thins_out_the_history(spark, stored
     urls = spark.range(100_000).selectExpr("id", "'/ad/' || id AS url")
     with session_settings(spark, {BROADCAST_BYTES: "1500"}):
         batch = measured(urls.where("id < 3000").select("url"))
-        passed = column_of(matching_keys(urls.selectExpr("url", *stored_hash), batch, ["url"]), "url")
+        history = urls.selectExpr("url", *stored_hash)
+        passed = column_of(matching_keys(history, batch, ["url"]), "url")
     assert set(passed) >= {f"/ad/{n}" for n in range(3000)}
     assert len(passed) < 9000
 

@@ -101,7 +101,8 @@ def test_prices_that_come_in_order_never_read_the_earlier_ones(spark, tmp_path):
         path.write_text("not Parquet")
     deliver(2, "400")
     [ad] = rows_of(Store(spark, f"{tmp_path}/store").read(records.TRACKED_PRICES))
-    assert (ad["first_price"], ad["current_price"], ad["n_records"], ad["n_cuts"]) == (500, 400, 2, 1)
+    assert (ad["first_price"], ad["current_price"]) == (500, 400)
+    assert (ad["n_records"], ad["n_cuts"]) == (2, 1)
 
 
 def test_the_url_queue_runs_beside_the_ingest_and_reads_its_ledger(spark, tmp_path):
