@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep one row, that with the smallest id. Blank texts are a group."""
+    """Keep the row with the smallest id of each group of near copies. Blank texts are a group."""
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 

@@ -125,7 +125,8 @@ def _by_bucket(stretches: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     counts = np.diff(run_bounds(anchors))
     group, nth = unrolled(counts)
     is_frequent = counts[group] > _RARE_LIMIT
-    buckets = (scrambled(anchors + nth * is_frequent) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    buckets = scrambled(anchors + nth * is_frequent) % n_buckets
+    buckets = buckets.astype(np.min_scalar_type(n_buckets))
 
     by_bucket = buckets.argsort(kind="stable")
     stretches = stretches.take(order[by_bucket])

@@ -17,7 +17,8 @@ from homesift.llm.turn_automaton import ROLES, START, STATES, UNKNOWN, Step, Tur
 from homesift.operators.skew import HotKeys
 
 _PART = ["conversation", "first_turn", "tie"]
-_RENDERED = """text string, roles array<string>, assistant_spans array<struct<start: int, stop: int>>,
+_RENDERED = """text string, roles array<string>,
+    assistant_spans array<struct<start: int, stop: int>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, cost double"""
 _TURNS_AT_ONCE = 4096
 _REMEMBERED_REPAIRS = 256
@@ -52,29 +53,32 @@ def repair_and_render(
     into the message before it, relabelling it, and inserting empty messages. No text is lost.
 
     The result has a row for each ``conv_id`` and ``part``: the rendered ``text``, the ``roles`` of
-    the messages that start in it, the ``assistant_spans`` of characters to train on, and its numbers
-    of turns and repairs and their ``cost``. A part covers a range of ``part_turns`` turn numbers, so
-    an ordinary conversation has only part 0. A longer one is still repaired as a whole, though no
-    task holds it: each part reduces to a small matrix of costs, and these decide the states between
-    the parts. The texts of the parts, joined in order, are the conversation.
+    the messages that start in it, the ``assistant_spans`` of characters to train on, and its
+    numbers of turns and repairs and their ``cost``. A part covers a range of ``part_turns`` turn
+    numbers, so an ordinary conversation has only part 0. A longer one is still repaired as a whole,
+    though no task holds it: each part reduces to a small matrix of costs, and these decide the
+    states between the parts. The texts of the parts, joined in order, are the conversation.
 
     Roles are read without regard to case and surrounding spaces; any other role, or null, is
-    unknown. A null text is empty, a null turn number comes last, and rows without a ``conv_id`` form
-    one conversation. Exact repeats of a turn count once. Turns with one number are ordered by role
-    and text, or if they overflow a part, first by a hash. Other columns are ignored.
+    unknown. A null text is empty, a null turn number comes last, and rows without a ``conv_id``
+    form one conversation. Exact repeats of a turn count once. Turns with one number are ordered by
+    role and text, or if they overflow a part, first by a hash. Other columns are ignored.
     """
     rows = _with_parts(turns, part_turns)
     # A text's hash stands for it here, so that planning shuffles no text.
     outlines = rows.groupBy(*_PART).agg(
         F.expr("sort_array(collect_set(struct(turn, role, xxhash64(text)))).role AS roles")
     )
-    parts = rows.groupBy(*_PART).agg(F.expr("sort_array(collect_set(struct(turn, role, text))) AS turns"))
+    parts = rows.groupBy(*_PART).agg(
+        F.expr("sort_array(collect_set(struct(turn, role, text))) AS turns")
+    )
     planned = parts.join(_plan(outlines, rules), _PART).selectExpr(
         "conversation.conv_id", "part", "before", "after", "is_last", "turns.role", "turns.text"
     )
     rendered = StructType.fromDDL(_RENDERED)
     schema = StructType([planned.schema["conv_id"], planned.schema["part"], *rendered])
-    return planned.mapInArrow(partial(_render_parts, rules, template, to_arrow_schema(rendered)), schema)
+    render = partial(_render_parts, rules, template, to_arrow_schema(rendered))
+    return planned.mapInArrow(render, schema)
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -101,12 +105,14 @@ def _plan(outlines: DataFrame, rules: TurnRules) -> DataFrame:
     @F.arrow_udf("binary")
     def transfer_of(role_lists: pa.Array) -> pa.Array:
         costs = lru_cache(_REMEMBERED_REPAIRS)(rules.transfer_costs)
-        return pa.array([costs(tuple(roles.as_py())).tobytes() for roles in role_lists], pa.binary())
+        packed = [costs(tuple(roles.as_py())).tobytes() for roles in role_lists]
+        return pa.array(packed, pa.binary())
 
     @F.arrow_udf("array<int>")
     def states_of(transfer_lists: pa.Array) -> pa.Array:
         packed = (np.frombuffer(b"".join(transfers.as_py())) for transfers in transfer_lists)
-        states = [rules.states_between(costs.reshape(-1, len(STATES), len(STATES))) for costs in packed]
+        shape = (-1, len(STATES), len(STATES))
+        states = [rules.states_between(costs.reshape(shape)) for costs in packed]
         return pa.array(states, pa.list_(pa.int32()))
 
     plan = """transform(parts, (it, n) -> named_struct(
@@ -150,7 +156,7 @@ class _PartWriter:
         self._length = 0
         self._roles: list[str] = []
         self._spans: list[dict[str, int]] = []
-        self._totals = {"n_turns": 0, "n_merged": 0, "n_relabelled": 0, "n_inserted": 0, "cost": 0.0}
+        self._totals = dict.fromkeys("n_turns n_merged n_relabelled n_inserted cost".split(), 0)
 
     def add_turn(self, step: Step, given_role: int, text: str) -> None:
         """Write a turn as ``step`` says."""

@@ -51,10 +51,13 @@ def drop_contaminated(
     return restored(found.where("size(hit_words) = 0"), docs)
 
 
-def _searched(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
+) -> DataFrame:
     work = with_columns(set_aside(docs, "text"), hit_words="array()", item_ids="array()")
     for block_no, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        windows = _Windows([item.item_id for item in items], [item.bytes for item in items], window_words)
+        item_ids, texts = [item.item_id for item in items], [item.bytes for item in items]
+        windows = _Windows(item_ids, texts, window_words)
         # Saving the earlier passes keeps their tables out of this one's tasks.
         work = _with_hits_of(saved(work) if block_no else work, windows)
     return work

@@ -29,8 +29,8 @@ class DomainClassifier:
         """For each value of ``keys``, which must determine ``text``: how its text is made up.
 
         That is ``n_rows``, the text's ``n_tokens``, and its posterior ``share_<n>`` of each domain.
-        Tokens are not independent as naive Bayes has it, so their evidence is divided by the root of
-        their number. A text that mixes domains then belongs to each of them in part.
+        Tokens are not independent as naive Bayes has it, so their evidence is divided by the root
+        of their number. A text that mixes domains then belongs to each of them in part.
         """
         numbers = range(len(self.domains))
         sums = (
@@ -83,7 +83,8 @@ def train_domain_classifier(
         for n, total in enumerate(totals)
     )
     log_priors = (log(sizes[n] / sum(sizes.values())) if n in sizes else -1e9 for n in numbers)
-    return DomainClassifier(tuple(domains), tuple(log_priors), counts.selectExpr("feature", *weights))
+    table = counts.selectExpr("feature", *weights)
+    return DomainClassifier(tuple(domains), tuple(log_priors), table)
 
 
 def uniform(*values: str) -> str:

@@ -41,7 +41,13 @@ class Forest:
 
     @classmethod
     def sized_for(
-        cls, n_vectors: int, min_cosine: float, recall: float, leaf_size: int, spill: float, seed: int
+        cls,
+        n_vectors: int,
+        min_cosine: float,
+        recall: float,
+        leaf_size: int,
+        spill: float,
+        seed: int,
     ) -> "Forest":
         """Trees deep enough for leaves of ``leaf_size`` on average, and enough of them.
 
@@ -78,8 +84,8 @@ def with_embedding_groups(
     """Link the rows whose ``embedding`` vectors have a cosine of at least ``min_cosine``.
 
     Each row gains ``n_links``, the number of other rows that it is linked to, ``component_id``, the
-    smallest ``vec_id`` that links lead to, and ``kept``, which marks that row. Every link is verified
-    in double precision; see ``Forest.sized_for`` for the chance of finding one.
+    smallest ``vec_id`` that links lead to, and ``kept``, which marks that row. Every link is
+    verified in double precision; see ``Forest.sized_for`` for the chance of finding one.
 
     Equal vectors go through the forest as one. No pair ever becomes a row: a leaf returns only each
     member's number of links and one edge. A leaf that no plane can split, such as one of very many
@@ -130,7 +136,11 @@ def _compared(distinct: DataFrame, forest: Forest, min_cosine: float, tile_size:
         other="explode(sequence(0, _n_tasks - 1))",
     )
     tiles = members.selectExpr(
-        *placed.columns, "leaf", "least(block, other) AS low", "greatest(block, other) AS high", "block"
+        *placed.columns,
+        "leaf",
+        "block",
+        "least(block, other) AS low",
+        "greatest(block, other) AS high",
     )
 
     def links(tile: pa.Table) -> pa.Table:
@@ -176,7 +186,9 @@ def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "n_links": n_links[linked], "hub": nodes[hubs]})
 
 
-def _share_smaller_leaf(leaves: pa.ListArray, left: np.ndarray, right: np.ndarray, leaf: int) -> np.ndarray:
+def _share_smaller_leaf(
+    leaves: pa.ListArray, left: np.ndarray, right: np.ndarray, leaf: int
+) -> np.ndarray:
     """Which pairs also meet in a leaf with a smaller number, where alone they are counted."""
     lists = leaves.take(np.concatenate([left, right]))
     rows = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
@@ -189,7 +201,9 @@ def _share_smaller_leaf(leaves: pa.ListArray, left: np.ndarray, right: np.ndarra
     return of_left[:, on_both].astype(np.float32) @ of_right[:, on_both].T.astype(np.float32) > 0
 
 
-def _least_connected(n_rows: int, left: np.ndarray, right: np.ndarray, is_link: np.ndarray) -> np.ndarray:
+def _least_connected(
+    n_rows: int, left: np.ndarray, right: np.ndarray, is_link: np.ndarray
+) -> np.ndarray:
     """For each row of a tile, the first one that the tile's links connect it to."""
     a, b = is_link.nonzero()
     a, b, roots = left[a], right[b], np.arange(n_rows)

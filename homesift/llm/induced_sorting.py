@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 
 from homesift.llm import spill
-from homesift.llm.arrays import run_bounds, slices, unrolled, weighted_slices
+from homesift.llm.arrays import run_bounds, slices, unrolled
 
 MAX_PREFIX = 255
 # So many items are worked on at once, which keeps the temporary arrays in the processor's cache.
@@ -239,7 +239,8 @@ class _Scan:
 
 def _induce(level: _Level, seeds: Iterable[Tuples], max_prefix: int) -> SuffixArray:
     """All suffixes in the order that follows from that of the ``seeds``."""
-    result = SuffixArray(level.zeros(level.size), spill.zeros(level.size + 1, np.uint8, level.block))
+    lengths = spill.zeros(level.size + 1, np.uint8, level.block)
+    result = SuffixArray(level.zeros(level.size), lengths)
     result.common.fill(MAX_PREFIX)
     page_keys = min(level.block, level.size)
 

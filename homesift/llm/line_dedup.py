@@ -42,12 +42,14 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) ->
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window_lines: int = 2, mean_lines: int = 3
+) -> DataFrame:
     """Remove every chunk of ``line_chunks`` whose exact bytes are also an earlier chunk.
 
-    Earlier means in a document with a smaller ``doc_id``, or further up in the same one. ``text`` is
-    replaced by the remaining lines, and each row gains ``removed_chunks`` (``start``, ``stop``) and
-    ``n_removed_lines``. Lines end at LF alone, and single lines are never removed.
+    Earlier means in a document with a smaller ``doc_id``, or further up in the same one. ``text``
+    is replaced by the remaining lines, and each row gains ``removed_chunks`` (``start``, ``stop``)
+    and ``n_removed_lines``. Lines end at LF alone, and single lines are never removed.
 
     Hashes select the candidates, so that only their bytes are shuffled and compared.
 

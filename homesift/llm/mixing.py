@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when a document may belong to several domains in part.
 
-A document with ``n`` tokens, the posteriors ``p`` and the rate ``r`` is expected to add ``r n p[d]``
-tokens to each domain ``d``. The rates are fitted so that these totals meet the targets, by least
-squares with one unknown per document. Everything runs in built-in functions.
+A document with ``n`` tokens, the posteriors ``p`` and the rate ``r`` is expected to add ``r n
+p[d]`` tokens to each domain ``d``. The rates are fitted so that these totals meet the targets, by
+least squares with one unknown per document. Everything runs in built-in functions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,8 +27,8 @@ class Mixture:
     By default it is that of the corpus, or less if a domain would run out at ``max_rate``. A domain
     without any tokens is left out, and targets that can't be met are approached as far as they can.
 
-    The fit stops when the totals are within ``tolerance`` of the mix's size from their targets, when
-    they no longer move, or after ``max_steps``.
+    The fit stops when the totals are within ``tolerance`` of the mix's size from their targets,
+    when they no longer move, or after ``max_steps``.
     """
 
     weights: Mapping[str, float]
@@ -40,7 +40,7 @@ class Mixture:
 
     def __post_init__(self) -> None:
         if min(self.weights.values()) < 0 or sum(self.weights.values()) <= 0 or self.max_rate <= 0:
-            raise ValueError("No weight may be negative, and their sum and max_rate must be positive.")
+            raise ValueError("Weights can't be negative. Their sum and max_rate must be positive.")
 
     def targets(self, domains: Sequence[str], supplies: Sequence[float]) -> list[float]:
         """The number of tokens wanted from each domain, given how many it has."""
@@ -65,7 +65,8 @@ def with_mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mi
     """
     shares = ", ".join(f"{quote(name)}, share_{n}" for n, name in enumerate(classifier.domains))
     results = {"n_tokens": "n_tokens", "posteriors": f"map({shares})"}
-    return restored(_rated(docs, classifier, mixture), docs, **results, rate="rate", n_copies="n_copies")
+    rated = _rated(docs, classifier, mixture)
+    return restored(rated, docs, **results, rate="rate", n_copies="n_copies")
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -97,7 +98,7 @@ def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture)
             break
         momentum = streak / (streak + 3)
         ahead = [now + momentum * (now - last) for now, last in zip(totals, last_totals)]
-        slopes = [(a - target) / max(supply, 1) for a, target, supply in zip(ahead, targets, supplies)]
+        slopes = [(a - b) / max(supply, 1) for a, b, supply in zip(ahead, targets, supplies)]
         gradient = " + ".join(f"share_{n} * {slope:.12f}D" for n, slope in enumerate(slopes))
         moved = f"rate + {momentum!r}D * (rate - last_rate) - ({gradient})"
         projected = f"least(greatest({moved}, 0D), double('{mixture.max_rate}'))"
@@ -123,7 +124,8 @@ def _rated(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> D
     memberships = classifier.memberships(work.select("doc_key.*", "text"), fields)
     memberships = with_columns(memberships, doc_key=f"struct({', '.join(fields)})").drop(*fields)
     rated = work.join(fit_rates(memberships, classifier.domains, mixture), "doc_key")
-    return with_columns(rated, n_copies=f"int(floor(rate + {uniform('doc_key', str(mixture.seed))}))")
+    chance = uniform("doc_key", str(mixture.seed))
+    return with_columns(rated, n_copies=f"int(floor(rate + {chance}))")
 
 
 def _distance(totals: Sequence[float], others: Sequence[float]) -> float:

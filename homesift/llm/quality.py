@@ -68,7 +68,8 @@ class Examples:
             return np.zeros((0, 2), int)
         random = np.random.default_rng(0)
         n_pairs = _PAIRS_PER_EXAMPLE * max(len(good), len(bad), 1000)
-        return np.column_stack([random.permutation(np.resize(side, n_pairs)) for side in (good, bad)])
+        sides = [random.permutation(np.resize(side, n_pairs)) for side in (good, bad)]
+        return np.column_stack(sides)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Examples:
@@ -77,7 +78,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     Other labels are ignored, and so are those of absent documents. A document with both labels is
     bad, and an id with several texts is represented by one of them, always the same.
     """
-    usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    usable = labels.where("quality IN (0, 1)").groupBy("doc_id")
+    usable = usable.agg(F.min("quality").alias("label"))
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
@@ -140,7 +142,8 @@ def strength_quantiles(strengths: DataFrame, levels: np.ndarray) -> np.ndarray:
     if not len(bins):
         return np.zeros(len(levels))
     edges, counts = bins["bin"].to_numpy() * _BIN_WIDTH, bins["count"].to_numpy()
-    cuts = np.concatenate([edges[:1], (edges[:-1] + _BIN_WIDTH + edges[1:]) / 2, edges[-1:] + _BIN_WIDTH])
+    ends = edges + _BIN_WIDTH
+    cuts = np.concatenate([edges[:1], (ends[:-1] + edges[1:]) / 2, ends[-1:]])
     shares = np.concatenate([[0], counts.cumsum()]) / counts.sum()
     return cuts[((shares[:-1] + shares[1:]) / 2).searchsorted(levels)]
 
@@ -170,7 +173,9 @@ class QualityModel:
         return float(max(best, key=lambda cut: np.abs(own - cut).min()))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> QualityModel:
     """Learn to prefer the documents with ``labels.quality`` 1 to those with 0.
 
     It learns from at most ``max_examples`` labelled documents; see ``labelled_examples``. Unless
@@ -185,7 +190,9 @@ def score_of(strength: str, threshold: float) -> str:
     return f"1 / (1 + exp({threshold!r}D - {strength}))"
 
 
-def with_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
+def with_quality(
+    docs: DataFrame, model: QualityModel, reject_share: float | None = None
+) -> DataFrame:
     """Add ``score``, from 0 to 1, which is at least 0.5 for texts at or above the threshold.
 
     The threshold is a quantile of ``docs``; see ``QualityModel.threshold``. Only the whole ``text``
@@ -195,7 +202,9 @@ def with_quality(docs: DataFrame, model: QualityModel, reject_share: float | Non
     return restored(_scored(docs, model, reject_share), docs, score="score")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, reject_share: float | None = None
+) -> DataFrame:
     """The rows that ``with_quality`` scores at 0.5 or more, with their columns unchanged."""
     return restored(_scored(docs, model, reject_share).where("score >= 0.5"), docs)
 
@@ -203,7 +212,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float |
 def _scored(docs: DataFrame, model: QualityModel, reject_share: float | None) -> DataFrame:
     # Measuring the texts twice costs less than saving or shuffling them in between.
     work = set_aside(docs, "text").withColumn("strength", model.ranker.strength_of_text())
-    return work.withColumn("score", F.expr(score_of("strength", model.threshold(work, reject_share))))
+    threshold = model.threshold(work, reject_share)
+    return work.withColumn("score", F.expr(score_of("strength", threshold)))
 
 
 def _signals(texts: pa.Array) -> np.ndarray:

@@ -42,7 +42,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     docs = with_columns(docs, size=f"length({TEXT_BYTES}) + 1L", text_crc32=f"crc32({TEXT_BYTES})")
     return with_shards(docs, N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_no"
+        *("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot"),
+        *("int(NULL) AS grown_shard", "row_no"),
     )
 
 
@@ -111,4 +112,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(docs, table(spark, data_dir, "labels"))
     strengths = saved(docs.select("doc_id", model.ranker.strength_of_text().alias("strength")))
     scored = with_columns(strengths, score=score_of("strength", model.threshold(strengths)))
-    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+    predicted = "int(score >= 0.5) AS predicted"
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted)

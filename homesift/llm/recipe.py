@@ -24,4 +24,5 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def language_classifier(docs: DataFrame) -> DomainClassifier:
     """A classifier of the mix's domains, learned from the documents that state their ``lang``."""
-    return train_domain_classifier(docs.selectExpr("text", "lang AS domain"), list(LANGUAGE_WEIGHTS))
+    labelled = docs.selectExpr("text", "lang AS domain")
+    return train_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))

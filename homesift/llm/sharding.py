@@ -71,9 +71,9 @@ class FeistelPermutation:
 def with_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Shuffle the rows and deal them out, so that the shards' counts are at most one apart.
 
-    Each row gains ``row_no``, its place from 0 in the order of ``doc_id``, and the ``shard`` and the
-    gapless ``slot`` that follow from it by ``FeistelPermutation(n_rows, seed)``. They depend on the
-    rows and the seed alone, not on how the input is partitioned or ordered.
+    Each row gains ``row_no``, its place from 0 in the order of ``doc_id``, and the ``shard`` and
+    the gapless ``slot`` that follow from it by ``FeistelPermutation(n_rows, seed)``. They depend on
+    the rows and the seed alone, not on how the input is partitioned or ordered.
 
     Rows without an id come last, and rows with one id are ordered by their other columns. Repeated
     rows get a place each. Other columns are carried along, unless a result has their name.

@@ -54,7 +54,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     variants = fingerprints.selectExpr("fingerprint", f"explode({flips}) AS flip").selectExpr(
         "fingerprint ^ flip AS variant", "flip"
     )
-    nearest = "first(flip) OVER (PARTITION BY variant ORDER BY bit_count(flip), flip ROWS UNBOUNDED PRECEDING)"
+    by_distance = "PARTITION BY variant ORDER BY bit_count(flip), flip"
+    nearest = f"first(flip) OVER ({by_distance} ROWS UNBOUNDED PRECEDING)"
     return (
         with_columns(variants, nearest=nearest)
         .where("flip != nearest")
@@ -65,7 +66,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def with_simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def with_simhash_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Each row gains its ``fingerprint`` (the 64 bits as a signed number), ``component_id``, the
@@ -104,7 +107,8 @@ def _groups(work: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     distinct = members.groupBy("fingerprint").agg(F.min("doc_key").alias("first_key"))
     distinct = saved(distinct.repartition(n_tasks, "fingerprint"))
 
-    linked = saved(with_components(distinct, "fingerprint", fingerprint_links(distinct, max_distance)))
+    links = fingerprint_links(distinct, max_distance)
+    linked = saved(with_components(distinct, "fingerprint", links))
     firsts = linked.groupBy("component").agg(F.min("first_key").alias("first_key"))
     groups = salted_join(linked.drop("first_key"), firsts, ["component"]).drop("component")
     return salted_join(members, groups, ["fingerprint"])

@@ -77,7 +77,8 @@ def remove_repeated_strings(
     spans = repeats.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
 
     is_document = "bytes = max(bytes) OVER (PARTITION BY doc_id)"
-    found = with_columns(named.join(spans, "doc_id", "left"), spans=f"if({is_document}, spans, NULL)")
+    found = named.join(spans, "doc_id", "left")
+    found = with_columns(found, spans=f"if({is_document}, spans, NULL)")
     found = found.unionByName(work.where("doc_id IS NULL"), allowMissingColumns=True)
     return restored(_with_runs(found), docs, removed="removed", kept=_KEPT_BYTES)
 
@@ -96,7 +97,8 @@ def _with_runs(found: DataFrame) -> DataFrame:
     """Merge ``spans``, whose starts and stops both ascend, into the runs ``removed``."""
     opening = "filter(spans, (span, n) -> n = 0 OR span.start > spans[n - 1].stop)"
     closing = "filter(spans, (span, n) -> n = size(spans) - 1 OR span.stop < spans[n + 1].start)"
-    runs = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a.start, 'stop', b.stop))"
+    run = "named_struct('start', first.start, 'stop', last.stop)"
+    runs = f"zip_with({opening}, {closing}, (first, last) -> {run})"
     return with_costly_columns(found, removed=f"coalesce({runs}, array())")
 
 
@@ -238,7 +240,8 @@ def _repeats_in_shard(
         offsets, doc_ids, starts, n_windows = spill.mapped(piece_file, np.int64).reshape(-1, 4).T
 
     parts = list(_piece_blocks(n_windows, min_bytes, block))
-    is_window = spill.joined((_window_starts(n_windows[part], min_bytes) for part in parts), bool, block)
+    window_starts = (_window_starts(n_windows[part], min_bytes) for part in parts)
+    is_window = spill.joined(window_starts, bool, block)
     suffixes = sort_suffixes(text, 256, min_bytes, block)
     is_repeat = _later_occurrences(suffixes, is_window, min_bytes, block)
     for part in parts:

@@ -1,7 +1,8 @@
-"""Measures of a whole text's form, from which its quality is learned. None depends on a language."""
+"""Measures of a whole text's form, from which its quality is learned in any language."""
 
 import zlib
 from math import ceil, log1p
+from operator import eq
 
 import numpy as np
 
@@ -24,7 +25,7 @@ _KIND_OF = bytes(
 )
 _STRETCH_BYTES = 8192
 
-N_SUMMARIES = 7
+N_SUMMARIES = 8
 N_SIGNALS = N_SUMMARIES + _N_KINDS**2
 
 
@@ -50,6 +51,7 @@ def _of_stretch(text: bytes) -> np.ndarray:
         log1p(size / (len(lines) + 1)),
         (len(vocabulary) + 1) / (len(words) + 1),
         sum(map(len, vocabulary)) / size,
+        sum(map(eq, words, words[1:])) / (len(words) + 1),
         (sum(map(len, set(lines))) + len(lines)) / size,
         min(len(zlib.compress(text, 1, -13)) / size, 1),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import product, starmap
 from math import inf
 from typing import NamedTuple
 
@@ -77,7 +78,8 @@ class TurnRules:
 
     def _step(self, role: int, state: int, new_role: int) -> Step:
         naming = 0 if role == new_role else self.label if role == UNKNOWN else self.relabel
-        options = [Step(new_role, (), True, naming + self.merge if new_role == state != START else inf)]
+        merging = self.merge if new_role == state != START else inf
+        options = [Step(new_role, (), True, naming + merging)]
         if path := self._paths[state].get(new_role):
             options.append(Step(new_role, path[:-1], False, naming + self.insert * (len(path) - 1)))
         return min(options, key=lambda step: step.cost)
@@ -85,7 +87,8 @@ class TurnRules:
     @cached_property
     def _step_costs(self) -> np.ndarray:
         numbers = range(len(STATES))
-        return np.array([[[self._step(r, a, b).cost for b in numbers] for a in numbers] for r in numbers])
+        steps = starmap(self._step, product(numbers, repeat=3))
+        return np.array([step.cost for step in steps]).reshape([len(STATES)] * 3)
 
     @cached_property
     def _paths(self) -> list[dict[int, tuple[int, ...]]]:

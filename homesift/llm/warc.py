@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +31,7 @@ from homesift.sources.files import Files
 from homesift.sources.tables import write_table
 
 _MANIFEST = "manifest.parquet"
+_PLACE = ["path", "offset"]
 _CANDIDATES = "path string, offset bigint, successor bigint, exit bigint"
 _RECORDS = """path string, offset bigint, record_type string, page_id bigint, url string,
     refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"""
@@ -79,7 +79,8 @@ def write_archives(
         "page_id", "url", "payload", "if(page_id = original.page_id, NULL, original) AS original"
     )
     write = partial(_write_files, files.qualified(folder), compress, file_bytes, date)
-    return write_table(records.mapInArrow(write, "path string, length bigint"), f"{folder}/{_MANIFEST}")
+    manifest = records.mapInArrow(write, "path string, length bigint")
+    return write_table(manifest, f"{folder}/{_MANIFEST}")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +95,8 @@ def read_archives(archives: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     """One row for each record of the ``archives``, which are read in splits of ``split_bytes``.
 
     A row has the record's ``path``, ``offset``, ``record_type``, ``page_id``, ``url``, ``payload``,
-    ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest``. A revisit has no payload, but the size
-    and digest of the full one, and the page that it ``refers_to``.
+    ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest``. A revisit has no payload, but the
+    size and digest of the full one, and the page that it ``refers_to``.
 
     Files named ``*.gz`` must have one gzip member per record. An empty file has no records. Where a
     file's chain breaks, as in one that was cut short, reading fails and names the offset.
@@ -124,14 +125,15 @@ def _entries(starts: DataFrame, candidates: DataFrame, n_hops: int) -> DataFrame
     pass follows the pointers from all that is reached, and then doubles their length.
     """
     targets = candidates.selectExpr("path", "exit AS offset").union(starts.select("path", "offset"))
-    pointers = candidates.join(targets.distinct(), ["path", "offset"], "left_semi").drop("successor")
+    pointers = candidates.drop("successor").join(targets.distinct(), _PLACE, "left_semi")
     reached = starts
     for _ in range(n_hops.bit_length()):
         pointers = saved(pointers)
-        further = reached.join(pointers, ["path", "offset"]).where("exit < length")
+        further = reached.join(pointers, _PLACE).where("exit < length")
         reached = saved(reached.unionByName(further.selectExpr("path", "length", "exit AS offset")))
         onward = pointers.selectExpr("path", "offset AS exit", "exit AS beyond")
-        pointers = pointers.join(onward, ["path", "exit"]).selectExpr("path", "offset", "beyond AS exit")
+        doubled = pointers.join(onward, ["path", "exit"])
+        pointers = doubled.selectExpr(*_PLACE, "beyond AS exit")
     return reached
 
 
@@ -157,7 +159,9 @@ def _write_files(
         yield pa.record_batch({"path": [path], "length": [length]})
 
 
-def _find_candidates(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_candidates(
+    split_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         path, start = split["path"], split["offset"]
         is_compressed = path.endswith(".gz")

@@ -36,7 +36,8 @@ def page_record(
     """A response with the payload, or a revisit of the ``original`` (``page_id``, ``url``)."""
     digest = base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    block = f"{head}Content-Length: {len(payload)}\r\n\r\n".encode() + (b"" if original else payload)
+    head += f"Content-Length: {len(payload)}\r\n\r\n"
+    block = head.encode() + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest),
@@ -64,7 +65,7 @@ def gzip_member(record: bytes) -> bytes:
 
 
 def read_record(file: BinaryIO, is_compressed: bool, with_block: bool) -> Record | None:
-    """The record at the file's position, which is left behind it; ``None`` if there is no whole one."""
+    """Read past the record at the file's position; ``None`` if there is no whole one."""
     if is_compressed:
         file = io.BytesIO(_inflated_member(file))
     fields = _read_fields(file)
@@ -149,7 +150,8 @@ def _uri(url: str | None) -> str:
 
 
 def _number(text: str) -> int | None:
-    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+    is_number = re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if is_number else None
 
 
 def _hex_sha1(labelled: str) -> str | None:

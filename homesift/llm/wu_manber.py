@@ -35,7 +35,9 @@ class PatternSet:
             for positions, patterns in tables.candidates(words):
                 yield self._confirmed(words, positions, patterns)
 
-    def _confirmed(self, words: np.ndarray, positions: np.ndarray, patterns: np.ndarray) -> Occurrences:
+    def _confirmed(
+        self, words: np.ndarray, positions: np.ndarray, patterns: np.ndarray
+    ) -> Occurrences:
         """Compare each candidate with its pattern, eight bytes at a time."""
         starts, lengths = self._starts[patterns], self._lengths[patterns]
         is_equal = positions + lengths <= len(words)

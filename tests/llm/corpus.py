@@ -27,7 +27,9 @@ def prose(random: Random, n_words: int, syllables: str = "ka lo mi nu pe ra si t
     return " ".join(word + random.choice([""] * 9 + [",", "."]) for word in words).capitalize()
 
 
-def documents(spark: SparkSession, rows: Mapping[int, str | None] | Iterable[Document]) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Mapping[int, str | None] | Iterable[Document]
+) -> DataFrame:
     """Pairs of an id and a text, dealt over a few partitions."""
     pairs = rows.items() if isinstance(rows, Mapping) else rows
     return frame(spark, DOCUMENTS, (dict(zip(DOCUMENTS, pair)) for pair in pairs)).repartition(3)

@@ -24,10 +24,15 @@ def ascii_lower(text: str | None) -> str:
 def simhash(text: str | None, size: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
     starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = [xxhash.xxh64(" ".join(words[at : at + size]).encode(), 42).intdigest() for at in starts]
+    shingles = (" ".join(words[at : at + size]) for at in starts)
+    hashes = [xxhash.xxh64(shingle.encode(), 42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def simhash_groups(prints: Mapping[int, int]) -> dict[int, int]:
+    return smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+
+
 def benchmark_hits(
     texts: Mapping[int, str | None], items: Iterable[tuple[object, str | None]], size: int = 10
 ) -> dict[int, dict]:
@@ -63,7 +68,7 @@ def without_repeated_strings(texts: Mapping[int, str | None], size: int = 100) -
                 marks[at : at + size] = b"x" * size
             seen.add(data[at : at + size])
         results[doc_id] = {
-            "removed": [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"x+", marks)],
+            "removed": [{"start": m.start(), "stop": m.end()} for m in re.finditer(b"x+", marks)],
             "kept": bytes(byte for byte, mark in zip(data, marks) if not mark),
         }
     return results

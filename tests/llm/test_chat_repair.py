@@ -57,7 +57,9 @@ def least_cost(letters: str, done: str = "") -> float:
     costs = []
     for role in "sua":
         naming = 0 if role == letters[0] else 1 if letters[0] == "?" else 3.5
-        costs += [naming + 3 * len(i) + least_cost(letters[1:], done + i + role) for i in insertions]
+        for inserted in insertions:
+            rest = least_cost(letters[1:], done + inserted + role)
+            costs.append(naming + 3 * len(inserted) + rest)
         if done.endswith(role):
             costs.append(naming + 2 + least_cost(letters[1:], done))
     return min(costs)
@@ -72,7 +74,8 @@ def test_every_short_conversation_gets_a_legal_repair_of_the_least_cost(spark, p
         assert LEGAL.fullmatch("".join(role[0] for role, _ in repaired))
         assert [role for part in parts for role in part["roles"]] == [role for role, _ in repaired]
         assert sum(part["cost"] for part in parts) == least_cost(letters)
-        assert " ".join(body for _, body in repaired).split() == [f"t{n}" for n in range(len(letters))]
+        bodies = " ".join(body for _, body in repaired)
+        assert bodies.split() == [f"t{n}" for n in range(len(letters))]
 
 
 def test_each_kind_of_repair_is_rendered_and_counted(spark):
@@ -80,7 +83,8 @@ def test_each_kind_of_repair_is_rendered_and_counted(spark):
     assert messages(found[0]) == [("user", "t0\n\nt1"), ("assistant", "t2")]
     assert messages(found[1]) == list(zip(["user", "assistant"] * 2, ["t0", "t1", "t2", "t3"]))
     assert messages(found[2]) == [("system", "t0"), ("user", "t1"), ("assistant", "")]
-    counts = [(p["n_merged"], p["n_relabelled"], p["n_inserted"]) for n in range(3) for p in found[n]]
+    kinds = ("n_merged", "n_relabelled", "n_inserted")
+    counts = [tuple(map(part.get, kinds)) for n in range(3) for part in found[n]]
     assert counts == [(1, 0, 0), (0, 1, 0), (0, 0, 1)]
     [part] = found[1]
     assert [part["text"][s["start"] : s["stop"]] for s in part["assistant_spans"]] == ["t1", "t3"]

@@ -1,4 +1,4 @@
-"""The search finds exactly what trying every position would. The items are made up for the tests."""
+"""The search finds what trying every position would. The items are made up for the tests."""
 
 from random import Random
 
@@ -33,7 +33,7 @@ def test_wu_manber_finds_every_occurrence_of_patterns_of_any_length(random, alph
     starts = [random.randrange(len(source) - length) for length in lengths]
 
     patterns = PatternSet(source, np.array(starts, int), np.array(lengths, int))
-    found = [pair for positions, numbers in patterns.search(text) for pair in zip(positions, numbers)]
+    found = [pair for portion in patterns.search(text) for pair in zip(*portion)]
     assert sorted(found) == [
         (position, number)
         for position in range(len(text))
@@ -51,7 +51,8 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, block_bytes):
     texts = [None, "", "ÉA b2", "éa b2", "xÉa b2", "ha " * 40, "No ID, at all", "a second\ttext."]
     for _, item in items[:6] * 8:
         cut = item[random.choice([0, 0, 4]) : len(item) - random.choice([0, 0, 9])]
-        texts.append(f"{prose(random, 5)} {cut.replace(' ', random.choice([' ', ' -- ', '\n']))} ka")
+        gap = random.choice([" ", " -- ", "\n"])
+        texts.append(f"{prose(random, 5)} {cut.replace(' ', gap)} ka")
     # A window never runs from one document into the next.
     texts = dict(enumerate([*texts, *["no id", "at all"] * 6]))
 
@@ -62,7 +63,7 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, block_bytes):
 
 def test_a_very_long_text_is_searched_to_its_end(spark):
     found = hits_of(spark, {1: "word " * 1_000_000 + "The End"}, [(5, "the end")])
-    assert found == {1: {"n_words": 1_000_002, "hit_words": [1_000_000, 1_000_001], "item_ids": ["5"]}}
+    assert list(found[1].values()) == [1_000_002, [1_000_000, 1_000_001], ["5"]]
 
 
 def test_odd_rows_and_clashing_columns(spark):

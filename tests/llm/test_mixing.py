@@ -81,7 +81,7 @@ def test_odd_rows_and_clashing_columns(spark, classifier):
     rows = [(1, north)] * 3 + [(None, south), (2, None), (2, " \n")]
     docs = with_clashing_columns(documents(spark, rows))
     mixture = Mixture({"north": 1, "south": 1}, n_tokens=1_200_000)
-    rated, mixed = rows_of(with_mixing_rates(docs, classifier, mixture)), rows_of(mix(docs, classifier, mixture))
+    rated, mixed = (rows_of(job(docs, classifier, mixture)) for job in (with_mixing_rates, mix))
     assert_carried(rated, "RATE")
     assert_carried(mixed)
     null, blank, *others = sorted((row["n_tokens"], round(row["rate"], 3)) for row in rated)

@@ -33,7 +33,8 @@ def texts_with_junk(seed: int) -> dict[int, str]:
 @pytest.fixture(scope="module")
 def model(spark):
     texts = texts_with_junk(1)
-    return train_quality_model(documents(spark, texts), labels(spark, ((n, int(n % 4 > 0)) for n in texts)))
+    judged = labels(spark, ((n, int(n % 4 > 0)) for n in texts))
+    return train_quality_model(documents(spark, texts), judged)
 
 
 def test_noisy_preferences_recover_the_strengths_behind_them():
@@ -77,7 +78,8 @@ def test_examples_are_bounded_and_skip_odd_labels(spark):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     good = prose(Random(5), 90)
-    docs = with_clashing_columns(documents(spark, [(None, good), (1, good), (1, good), (2, None), (3, "")]))
+    rows = [(None, good), (1, good), (1, good), (2, None), (3, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     rows = rows_of(with_quality(docs, model))
     assert_carried(rows, "Score")
     assert_carried(rows_of(drop_low_quality(docs, model)))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -33,7 +34,8 @@ def texts(folder) -> dict[int, str]:
 
 def write_tables(source: str, target, change) -> str:
     for name in PIPELINE_TABLES:
-        pq.write_table(change(name, pq.read_table(f"{source}/{name}.parquet")), target / f"{name}.parquet")
+        stored = pq.read_table(f"{source}/{name}.parquet")
+        pq.write_table(change(name, stored), target / f"{name}.parquet")
     return str(target)
 
 
@@ -67,13 +69,14 @@ def test_deduplicated_strings_equal_brute_force(spark, folder, texts):
 
 
 def test_deduplicated_lines_equal_a_plain_loop(spark, folder, texts):
-    found = {row["doc_id"]: row["text"] for row in rows_of(queries.deduplicated_lines(spark, folder))}
+    rows = rows_of(queries.deduplicated_lines(spark, folder))
+    found = {row["doc_id"]: row["text"] for row in rows}
     assert found == plain.without_repeated_chunks(texts) != texts
 
 
 def test_simhash_groups_equal_brute_force(spark, folder, texts):
     prints = {doc_id: plain.simhash(text) for doc_id, text in texts.items()}
-    firsts = plain.smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    firsts = plain.simhash_groups(prints)
     expected = [
         {"doc_id": n, "fingerprint": f"{prints[n]:016x}", "component_id": first, "kept": n == first}
         for n, first in firsts.items()
@@ -85,7 +88,8 @@ def test_embedding_groups_recall_the_links_of_brute_force(spark, data_root):
     stored = stored_rows(f"{data_root}/sf0.1", "embeddings")
     vectors = np.array([row["embedding"] for row in stored])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    expected = dict(zip((row["vec_id"] for row in stored), (vectors @ vectors.T >= 0.9).sum(axis=1) - 1))
+    n_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    expected = {row["vec_id"]: n for row, n in zip(stored, n_links)}
     found = rows_of(queries.embedding_groups(spark, f"{data_root}/sf0.1"))
     assert len(found) == len(stored)
     assert all(row["n_links"] <= expected[row["vec_id"]] for row in found)
@@ -94,7 +98,8 @@ def test_embedding_groups_recall_the_links_of_brute_force(spark, data_root):
 
 def test_shuffled_shards_hold_every_document_once(spark, folder, texts):
     rows = rows_of(queries.shuffled_shards(spark, folder))
-    assert {row["doc_id"]: row["size"] for row in rows} == {n: len(t.encode()) + 1 for n, t in texts.items()}
+    expected = {n: (len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == expected
     assert_even_gapless_shards(rows)
 
 
@@ -115,7 +120,9 @@ def test_mixing_rates_give_each_language_its_share(spark, folder):
 
 
 @pytest.mark.parametrize("query", [queries.mixing_rates, queries.deduplicated_lines])
-def test_mixing_and_line_dedup_run_no_python_on_the_executors(spark, data_root, query, monkeypatch, capsys):
+def test_mixing_and_line_dedup_run_no_python_on_the_executors(
+    spark, data_root, query, monkeypatch, capsys
+):
     save = skew.saved
     monkeypatch.setattr(skew, "saved", lambda rows: rows.explain() or save(rows))
     query(spark, f"{data_root}/sf0.001").explain()
@@ -134,7 +141,8 @@ def test_quality_scores_are_right_on_labels_that_they_never_saw(spark, folder, t
         flipped = quality | {row["doc_id"]: 1 - quality[row["doc_id"]] for row in held_out}
         return pa.table({"doc_id": list(flipped), "quality": list(flipped.values())})
 
-    assert_same_rows(rows_of(queries.quality_scores(spark, write_tables(folder, tmp_path, flip_held_out))), rows)
+    flipped_folder = write_tables(folder, tmp_path, flip_held_out)
+    assert_same_rows(rows_of(queries.quality_scores(spark, flipped_folder)), rows)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tmp_path):
@@ -148,7 +156,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tmp_path)
     labels = stored_rows(folder, "labels")
     assert np.mean([(row["doc_id"] in kept["quality"]) == row["quality"] for row in labels]) >= 0.98
     prints = {doc_id: plain.simhash(texts[doc_id]) for doc_id in kept["quality"]}
-    firsts = plain.smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    firsts = plain.simhash_groups(prints)
     assert set(kept["near_dedup"]) == set(firsts.values()) < set(kept["quality"])
 
     items = [(row["item_id"], row["text"]) for row in stored_rows(folder, "benchmark")]
@@ -156,7 +164,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tmp_path)
     assert set(kept["decontamination"]) == {n for n in hits if not hits[n]["hit_words"]} < set(hits)
 
     def english_share(rows) -> float:
-        return np.average([r["lang"] == "en" for r in rows], weights=[len(r["text"].split()) for r in rows])
+        n_tokens = [len(row["text"].split()) for row in rows]
+        return np.average([row["lang"] == "en" for row in rows], weights=n_tokens)
 
     before, after = (english_share(kept[name].values()) for name in ("decontamination", "mixing"))
     assert abs(after - LANGUAGE_WEIGHTS["en"]) < abs(before - LANGUAGE_WEIGHTS["en"]) / 2
@@ -169,9 +178,11 @@ def test_the_pipeline_copes_with_odd_rows_and_clashing_columns(spark, data_root,
         rows = stored.to_pylist()
         holes = [{**row, column: None} for row, column in zip(rows[10:], stored.column_names * 3)]
         rows = [*rows, *rows[:10], *holes, dict.fromkeys(stored.column_names)]
-        return pa.Table.from_pylist([row | dict(zip(CLASHING_NAMES, CLASHING_NAMES)) for row in rows])
+        clashing = {name: name for name in CLASHING_NAMES}
+        return pa.Table.from_pylist([row | clashing for row in rows])
 
-    rows = rows_of(corpus_pipeline.run(spark, write_tables(f"{data_root}/sf0.001", tmp_path, make_odd)))
+    odd_folder = write_tables(f"{data_root}/sf0.001", tmp_path, make_odd)
+    rows = rows_of(corpus_pipeline.run(spark, odd_folder))
     assert_carried(rows, "Shard")
     assert_even_gapless_shards(rows)
     assert len({row["text"] for row in rows}) == len(rows) > 50

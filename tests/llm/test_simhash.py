@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from homesift.llm.simhash import drop_near_copies, fingerprint, fingerprint_links, with_simhash_groups
+from homesift.llm.simhash import (
+    drop_near_copies,
+    fingerprint,
+    fingerprint_links,
+    with_simhash_groups,
+)
 from tests.helpers import frame, rows_of
 from tests.llm import plain
 from tests.llm.corpus import assert_carried, documents, prose, with_clashing_columns
@@ -52,7 +57,7 @@ def test_a_chain_of_edits_and_a_large_group_of_copies_equal_brute_force(spark):
     texts = dict(zip(random.sample(range(-500, 500), len(texts)), texts))
 
     prints = {doc_id: plain.simhash(text) for doc_id, text in texts.items()}
-    expected = plain.smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    expected = plain.simhash_groups(prints)
     found = rows_of(with_simhash_groups(documents(spark, texts)))
     assert len(set(expected.values())) < len(set(prints.values()))
     assert {row["doc_id"]: row["component_id"] for row in found} == expected

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -20,7 +21,8 @@ def pages_of(spark, rows):
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(block)
+    return head + block + b"\r\n\r\n"
 
 
 def read_folder(spark, folder, **options):
@@ -54,8 +56,9 @@ def test_foreign_files_with_archives_inside_their_records(spark, tmp_path):
 
 @pytest.mark.usefixtures("at_any_scale")
 def test_large_equal_payloads_revisit_the_one_with_the_largest_id(spark, tmp_path):
-    htmls = {**dict.fromkeys(range(-9, 80), "é" * 500), 90: "x" * 999, 91: "x" * 999, 92: "y" * 1000}
-    write_archives(pages_of(spark, ((n, f"u:{n}", html) for n, html in htmls.items())), str(tmp_path))
+    htmls = dict.fromkeys(range(-9, 80), "é" * 500) | {90: "x" * 999, 91: "x" * 999, 92: "y" * 1000}
+    pages = pages_of(spark, ((n, f"u:{n}", html) for n, html in htmls.items()))
+    write_archives(pages, str(tmp_path))
     columns = ("record_type", "refers_to", "payload_bytes", "payload_digest")
     found = {row["page_id"]: tuple(map(row.get, columns)) for row in read_folder(spark, tmp_path)}
     assert found == {
@@ -84,18 +87,20 @@ def test_a_broken_chain_fails_the_read_instead_of_losing_records(spark, tmp_path
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
     long = "long " * 2_000_000
-    rows = [(1, None, None), (2, "a\r\nb: é", ""), (3, "u" * 100_000, long), (3, "", long), (None, "x", long)]
+    rows = [(1, None, None), (2, "a\r\nb: é", ""), (None, "x", long)]
+    rows += [(3, "u" * 100_000, long), (3, "", long), (3, "", long)]
     write_archives(with_clashing_columns(pages_of(spark, rows)), str(tmp_path))
     # What a lost task left behind is not in the manifest.
     Path(tmp_path, "pages-lost.warc.gz").write_bytes(b"torn")
     found = read_folder(spark, tmp_path)
-    assert {row["url"]: (row["page_id"], row["payload_bytes"], row["refers_to"]) for row in found if row["page_id"] != 1} == {
-        "a%0D%0Ab:%20%C3%A9": (2, 0, None),
-        "u" * 100_000: (3, len(long), None),
-        "about:blank": (3, len(long), None),
-        "x": (None, len(long), 3),
+    columns = ("page_id", "url", "payload_bytes", "refers_to")
+    assert Counter(tuple(map(row.get, columns)) for row in found) == {
+        (1, "about:blank", 0, None): 1,
+        (2, "a%0D%0Ab:%20%C3%A9", 0, None): 1,
+        (None, "x", len(long), 3): 1,
+        (3, "u" * 100_000, len(long), None): 1,
+        (3, "about:blank", len(long), None): 2,
     }
-    assert [(r["url"], r["payload"]) for r in found if r["page_id"] == 1] == [("about:blank", b"")]
     with pytest.raises(FileExistsError):
         write_archives(pages_of(spark, rows), str(tmp_path))
 
