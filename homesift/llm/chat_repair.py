@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homesift.functions.sql import exprs, quote_all, with_columns
+from homesift.functions.sql import quote_all, with_columns
 from homesift.llm.arrays import weighted_slices
-from homesift.llm.turn_automaton import ROLES, START, STATES, UNKNOWN, Step, TurnRules
-from homesift.operators.skew import HotKeys
-
-_PART = ["conversation", "first_turn", "tie"]
+from homesift.llm.turn_automaton import ROLES, START, STATES, UNKNOWN, Step, TurnRules, chained
+from homesift.operators.sequences import in_order
+from homesift.operators.skew import HotKeys, saved_with
+
+_PART = ["conversation", "part"]
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
+# The states around a whole conversation. The last is open, and follows from the cheapest ending.
+_WHOLE = {"before": str(START), "after": "int(NULL)", "is_last": "true"}
 _RENDERED = """text string, roles array<string>,
     assistant_spans array<struct<start: int, stop: int>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, cost double"""
@@ -54,77 +58,96 @@ def repair_and_render(
 
     The result has a row for each ``conv_id`` and ``part``: the rendered ``text``, the ``roles`` of
     the messages that start in it, the ``assistant_spans`` of characters to train on, and its
-    numbers of turns and repairs and their ``cost``. A part covers a range of ``part_turns`` turn
-    numbers, so an ordinary conversation has only part 0. A longer one is still repaired as a whole,
-    though no task holds it: each part reduces to a small matrix of costs, and these decide the
-    states between the parts. The texts of the parts, joined in order, are the conversation.
+    numbers of turns and repairs and their ``cost``. A part has at most ``part_turns`` turns, so an
+    ordinary conversation has only part 0. A longer one is still repaired as a whole, though no task
+    ever holds it. The texts of its parts, joined in order, are the conversation.
 
     Roles are read without regard to case and surrounding spaces; any other role, or null, is
     unknown. A null text is empty, a null turn number comes last, and rows without a ``conv_id``
-    form one conversation. Exact repeats of a turn count once. Turns with one number are ordered by
-    role and text, or if they overflow a part, first by a hash. Other columns are ignored.
+    form one conversation. Exact repeats of a turn count once, and turns with one number are ordered
+    by role and text. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = _with_parts(turns, part_turns)
-    # A text's hash stands for it here, so that planning shuffles no text.
-    outlines = rows.groupBy(*_PART).agg(
-        F.expr("sort_array(collect_set(struct(turn, role, xxhash64(text)))).role AS roles")
-    )
-    parts = rows.groupBy(*_PART).agg(
-        F.expr("sort_array(collect_set(struct(turn, role, text))) AS turns")
-    )
-    planned = parts.join(_plan(outlines, rules), _PART).selectExpr(
-        "conversation.conv_id", "part", "before", "after", "is_last", "turns.role", "turns.text"
-    )
-    rendered = StructType.fromDDL(_RENDERED)
-    schema = StructType([planned.schema["conv_id"], planned.schema["part"], *rendered])
-    render = partial(_render_parts, rules, template, to_arrow_schema(rendered))
-    return planned.mapInArrow(render, schema)
-
-
-def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    if part_turns < 2:
+        raise ValueError("A part must have room for two turns.")
     role_no = f"array_position(array({quote_all(ROLES)}), lower(trim(role)))"
     rows = turns.selectExpr(
         "struct(conv_id) AS conversation",
-        f"coalesce(bigint(turn), {np.iinfo(np.int64).max}) AS turn",
+        "turn IS NULL AS is_unnumbered",
+        "turn",
         f"int(coalesce(nullif({role_no}, 0) - 1, {UNKNOWN})) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    rows = with_columns(rows, first_turn=f"turn - pmod(turn, {part_turns})")
-    # Only turns with equal numbers can overflow a part. Each number is then split on its own.
-    crowded = HotKeys(rows, ["conversation", "first_turn"], 4 * part_turns)
-    return with_columns(
-        crowded.with_task_counts(rows),
-        first_turn="if(_n_tasks > 1, turn, first_turn)",
-        tie="pmod(xxhash64(role, text), _n_tasks)",
-    )
+    rows = HotKeys(rows, ["conversation"], part_turns).with_task_counts(rows)
+    short = _as_parts(with_columns(rows.where("_n_tasks = 1"), part="0L"))
+    long = _long_conversations(rows.where("_n_tasks > 1"), rules, part_turns)
+    parts = with_columns(short, **_WHOLE).unionByName(long)
+    parts = with_columns(parts, conv_id="conversation.conv_id").drop("conversation")
+
+    rendered = StructType.fromDDL(_RENDERED)
+    schema = StructType([parts.schema["conv_id"], parts.schema["part"], *rendered])
+    render = partial(_render_parts, rules, template, to_arrow_schema(rendered))
+    return parts.mapInArrow(render, schema)
+
+
+def _as_parts(rows: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
+    parts = rows.groupBy(*_PART).agg(turns)
+    return parts.selectExpr(*_PART, "turns.role AS roles", "turns.text AS texts")
 
 
-def _plan(outlines: DataFrame, rules: TurnRules) -> DataFrame:
-    """Number the parts of each conversation, and choose the state before and after each."""
+def _long_conversations(rows: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
+    """Their parts, each with the states that the cheapest repair of the whole has around it."""
 
     @F.arrow_udf("binary")
     def transfer_of(role_lists: pa.Array) -> pa.Array:
-        costs = lru_cache(_REMEMBERED_REPAIRS)(rules.transfer_costs)
-        packed = [costs(tuple(roles.as_py())).tobytes() for roles in role_lists]
-        return pa.array(packed, pa.binary())
+        return _packed(rules.transfer_costs(roles.as_py()) for roles in role_lists)
+
+    numbered = in_order(rows.distinct(), ["conversation"], _TURN_ORDER).with_running_count("nth")
+    numbered = with_columns(numbered.rows, part=f"(nth - 1) DIV {part_turns}")
+    parts, (last_part,) = saved_with(_as_parts(numbered), "coalesce(max(part), 0)")
+    transfers = parts.select(*_PART, transfer_of("roles").alias("transfer"))
+    return parts.join(_states(transfers, last_part, rules, part_turns), _PART)
+
+
+def _states(parts: DataFrame, last_part: int, rules: TurnRules, group_size: int) -> DataFrame:
+    """From each part's matrix of ``transfer`` costs, the states ``before`` and ``after`` it.
+
+    Parts are taken in groups. If a conversation has several groups, each is first reduced to one
+    matrix, and the states around the groups are found in the same way.
+    """
+
+    @F.arrow_udf("binary")
+    def product_of(groups: pa.Array) -> pa.Array:
+        return _packed(map(chained, _unpacked(groups)))
 
     @F.arrow_udf("array<int>")
-    def states_of(transfer_lists: pa.Array) -> pa.Array:
-        packed = (np.frombuffer(b"".join(transfers.as_py())) for transfers in transfer_lists)
-        shape = (-1, len(STATES), len(STATES))
-        states = [rules.states_between(costs.reshape(shape)) for costs in packed]
-        return pa.array(states, pa.list_(pa.int32()))
-
-    plan = """transform(parts, (it, n) -> named_struct(
-        'first_turn', it.first_turn, 'tie', it.tie, 'part', n,
-        'before', states[n], 'after', states[n + 1], 'is_last', n = size(parts) - 1))"""
-    return (
-        outlines.withColumn("transfer", transfer_of("roles"))
-        .groupBy("conversation")
-        .agg(*exprs("sort_array(collect_list(struct(first_turn, tie, transfer))) AS parts"))
-        .withColumn("states", states_of("parts.transfer"))
-        .selectExpr("conversation", f"inline({plan})")
-    )
+    def states_of(groups: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        states = map(rules.states_around, _unpacked(groups), before.to_pylist(), after.to_pylist())
+        return pa.array(list(states), pa.list_(pa.int32()))
+
+    groups = parts.groupBy("conversation", F.expr(f"part DIV {group_size} AS group_no"))
+    groups = groups.agg(F.expr("sort_array(collect_list(struct(part, transfer))) AS members"))
+    groups = groups.selectExpr("conversation", "group_no AS part", "members.transfer AS transfers")
+    if last_part < group_size:
+        groups = with_columns(groups, **_WHOLE)
+    else:
+        products = groups.select(*_PART, product_of("transfers").alias("transfer"))
+        groups = groups.join(_states(products, last_part // group_size, rules, group_size), _PART)
+
+    members = f"""transform(transfers, (transfer, n) -> named_struct(
+        'part', part * {group_size} + n, 'before', states[n], 'after', states[n + 1],
+        'is_last', is_last AND n = size(transfers) - 1))"""
+    solved = groups.withColumn("states", states_of("transfers", "before", "after"))
+    return solved.selectExpr("conversation", f"inline({members})")
+
+
+def _packed(transfers: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([transfer.tobytes() for transfer in transfers], pa.binary())
+
+
+def _unpacked(groups: pa.Array) -> Iterator[np.ndarray]:
+    shape = (-1, len(STATES), len(STATES))
+    return (np.frombuffer(b"".join(group.as_py())).reshape(shape) for group in groups)
 
 
 def _render_parts(
@@ -132,15 +155,15 @@ def _render_parts(
 ) -> Iterator[pa.RecordBatch]:
     repair = lru_cache(_REMEMBERED_REPAIRS)(rules.repair)
     for batch in batches:
-        for some in weighted_slices(batch["role"].value_lengths().to_numpy(), _TURNS_AT_ONCE):
+        for some in weighted_slices(batch["roles"].value_lengths().to_numpy(), _TURNS_AT_ONCE):
             rendered = []
             for part in batch[some].to_pylist():
                 writer = _PartWriter(template, part["before"])
-                steps = repair(tuple(part["role"]), part["before"], part["after"])
-                for step, role, text in zip(steps, part["role"], part["text"]):
+                steps = repair(tuple(part["roles"]), part["before"], part["after"])
+                for step, role, text in zip(steps, part["roles"], part["texts"]):
                     writer.add_turn(step, role, text)
                 if part["is_last"]:
-                    writer.finish(rules.ending(part["after"]), rules.insert)
+                    writer.finish(rules.ending(steps[-1].role), rules.insert)
                 rendered.append(writer.result())
             columns = pa.RecordBatch.from_pylist(rendered, schema).columns
             keys = batch[some].select(["conv_id", "part"])

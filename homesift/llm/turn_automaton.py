@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import product, starmap
 from math import inf
 from typing import NamedTuple
@@ -54,20 +54,30 @@ class TurnRules:
 
     def transfer_costs(self, roles: Sequence[int]) -> np.ndarray:
         """The least cost of repairing these turns, by the state before them and that after them."""
-        costs = np.where(np.eye(len(STATES), dtype=bool), 0, inf)
-        for role in roles:
-            costs = (costs[:, :, None] + self._step_costs[role]).min(axis=1)
-        return costs
-
-    def states_between(self, transfers: Sequence[np.ndarray]) -> list[int]:
-        """The states around the parts of a whole conversation, on its cheapest repair."""
-        endings = [self.insert * len(self.ending(state)) for state in range(len(STATES))]
-        return _cheapest_states(START, transfers, np.array(endings))
-
-    def repair(self, roles: Sequence[int], before: int, after: int) -> list[Step]:
-        """The cheapest steps for these turns that lead from one given state to another."""
-        endings = np.where(np.arange(len(STATES)) == after, 0, inf)
-        states = _cheapest_states(before, [self._step_costs[role] for role in roles], endings)
+        return chained(self._step_costs[list(roles)])
+
+    def states_around(self, transfers: np.ndarray, before: int, after: int | None) -> list[int]:
+        """The states before, between and after some stretches of turns, on the cheapest repair.
+
+        This is the Viterbi path through their ``transfer_costs``. Unless a state is given for
+        ``after`` them, the conversation ends there. Ties go to the state with the lower number.
+        """
+        numbers = np.arange(len(STATES))
+        costs, choices = np.where(numbers == before, 0, inf), []
+        for transfer in transfers:
+            through = costs[:, None] + transfer
+            choices.append(through.argmin(axis=0))
+            costs = through.min(axis=0)
+        if after is None:
+            after = (costs + [self.insert * len(self.ending(state)) for state in numbers]).argmin()
+        states = [int(after)]
+        for choice in reversed(choices):
+            states.append(int(choice[states[-1]]))
+        return states[::-1]
+
+    def repair(self, roles: Sequence[int], before: int, after: int | None) -> list[Step]:
+        """The cheapest steps for these turns, between states as in ``states_around``."""
+        states = self.states_around(self._step_costs[list(roles)], before, after)
         return list(map(self._step, roles, states, states[1:]))
 
     def ending(self, state: int) -> tuple[int, ...] | None:
@@ -105,14 +115,6 @@ class TurnRules:
         return all_paths
 
 
-def _cheapest_states(first: int, transfers: Sequence[np.ndarray], endings: np.ndarray) -> list[int]:
-    """The Viterbi path through matrices of costs. Ties go to the state with the lower number."""
-    costs, choices = np.where(np.arange(len(STATES)) == first, 0, inf), []
-    for transfer in transfers:
-        through = costs[:, None] + transfer
-        choices.append(through.argmin(axis=0))
-        costs = through.min(axis=0)
-    states = [int((costs + endings).argmin())]
-    for choice in reversed(choices):
-        states.append(int(choice[states[-1]]))
-    return states[::-1]
+def chained(transfers: np.ndarray) -> np.ndarray:
+    """The transfer costs of consecutive stretches of turns as one: their min-plus product."""
+    return reduce(lambda first, second: (first[:, :, None] + second).min(axis=1), transfers)

@@ -106,8 +106,7 @@ def test_huge_conversations_are_split_into_bounded_parts_at_no_extra_cost(spark)
     found = parts_of(repair_and_render(long.union(tied), part_turns=50))
     assert sum(part["cost"] for part in found[0]) == whole["cost"]
     for parts in found.values():
-        assert max(part["n_turns"] for part in parts) <= 300
-        assert sum(part["n_turns"] for part in parts) == 3000
+        assert [(part["part"], part["n_turns"]) for part in parts] == [(n, 50) for n in range(60)]
         assert LEGAL.fullmatch("".join(role[0] for role, _ in messages(parts)))
 
 
