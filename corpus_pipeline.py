@@ -4,7 +4,8 @@ Each stage takes what the one before it kept. Its result is written to the share
 again, so a lost executor never sends the job back further than the start of the current stage.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,9 @@ from homesift.llm import recipe
 from homesift.llm.decontamination import drop_contaminated
 from homesift.llm.mixing import Mixture, mix
 from homesift.llm.quality import drop_low_quality
-from homesift.llm.sharding import with_shards
+from homesift.llm.sharding import with_shards, write_shards
 from homesift.llm.simhash import drop_near_copies
-from homesift.session import new_work_folder
+from homesift.session import new_work_folder, start_session
 from homesift.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -64,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or start_session()
+    write_shards(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -191,3 +191,9 @@ def test_the_pipeline_copes_with_odd_rows_and_clashing_columns(spark, data_root,
 def test_the_pipeline_copes_with_empty_tables(spark, folder, tmp_path):
     empty = write_tables(folder, tmp_path, lambda _, stored: stored[:0])
     assert rows_of(corpus_pipeline.run(spark, empty)) == []
+
+
+def test_the_command_line_writes_a_folder_for_each_shard(spark, data_root, tmp_path):
+    corpus_pipeline.main([f"{data_root}/sf0.001", f"{tmp_path}/shards"])
+    assert len(list(tmp_path.glob("shards/shard=*"))) == N_SHARDS
+    assert_even_gapless_shards(rows_of(spark.read.parquet(f"{tmp_path}/shards")))
