@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homesift.functions.sql import exprs, with_columns
-from homesift.operators.skew import HotKeys
+from homesift.operators.skew import HotKeys, look_up
 
 # ``percentile_approx`` is off by at most 1 / accuracy in rank, which the margin covers thrice.
 _ACCURACY = 20_000
@@ -22,7 +21,7 @@ def grouped_medians(
     sketch therefore first brackets the middle, and all values are clamped into the bracket. That
     leaves the median as it is, and at most one value in 2,500 distinct.
 
-    ``rows`` is read up to three times, so it should be saved or cheap.
+    ``rows`` is read several times, so it should be saved or cheap.
     """
     rows = with_columns(rows, _group=f"struct({', '.join(keys)})")
     hot_rows = HotKeys(rows, ["_group"]).with_task_counts(rows).where("_n_tasks > 1")
@@ -38,7 +37,7 @@ def grouped_medians(
     clamped = [
         f"median({_clamp(value, f'_around_{name}')}) AS {name}" for name, value in medians.items()
     ]
-    bracketed = rows.join(F.broadcast(brackets), "_group", "left")
+    bracketed = look_up(rows, brackets, ["_group"], "left")
     return bracketed.groupBy(*keys).agg(*exprs(*others, *clamped))
 
 
