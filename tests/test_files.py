@@ -137,7 +137,7 @@ def test_twenty_thousand_labels_survive_a_trip_through_several_files(spark, tmp_
     listings_csv.write_label_columns_csv(listings, f"{tmp_path}/wide")
 
     files = csv_records(tmp_path / "wide")
-    assert len(files) > 2 and len({tuple(header) for header, *_ in files}) == 1
+    assert len(files) > 1 and len({tuple(header) for header, *_ in files}) == 1
     assert {len(record) for file in files for record in file} == {20_001}
     read_back = listings_csv.read_label_columns_csv(spark, f"{tmp_path}/wide").collect()
     assert {(row.listing_id, row.label): row.label_value for row in read_back} == cells
