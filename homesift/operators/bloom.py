@@ -21,7 +21,7 @@ _BITS = {
 }
 BYTES_PER_BLOCK = 8 * (1 + len(_BITS))
 # Holds for a hashed row joined to its block, unless its key is certainly not in the filter.
-_MIGHT_CONTAIN = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
+MIGHT_CONTAIN = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
 
 def hashed(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
@@ -43,4 +43,4 @@ def build(rows: DataFrame, keys: Sequence[str], n_blocks: int, *groups: str) ->
 def probed(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, n_blocks: int) -> DataFrame:
     """The rows whose key may be in a filter that is small enough to broadcast."""
     joined = hashed(rows, keys, n_blocks).join(blocks.hint("broadcast"), "block")
-    return joined.where(_MIGHT_CONTAIN).drop("key_hash", *blocks.columns)
+    return joined.where(MIGHT_CONTAIN).drop("key_hash", *blocks.columns)
