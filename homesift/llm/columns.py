@@ -11,7 +11,9 @@ DOCUMENT_KEY = "named_struct('no_id', doc_id IS NULL, 'id', doc_id, 'text_hash',
 
 def set_aside(rows: DataFrame, *used: str) -> DataFrame:
     """Give all but the ``used`` columns names that no working column can clash with."""
-    return rows.toDF(*(name if name in used else _aside(n) for n, name in enumerate(rows.columns)))
+    names = [name if name in used else _aside(n) for n, name in enumerate(rows.columns)]
+    # Even an alias that changes nothing can keep Spark from reusing a shuffle.
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def restored(work: DataFrame, original: DataFrame, /, **results: str) -> DataFrame:
