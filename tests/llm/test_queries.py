@@ -13,7 +13,6 @@ import pytest
 import corpus_pipeline
 from homesift.llm import queries
 from homesift.llm.recipe import LANGUAGE_WEIGHTS, N_SHARDS, table
-from homesift.operators import skew
 from homesift.sources.tables import write_table
 from tests.helpers import assert_same_rows, rows_of, run_sql, stored_rows
 from tests.llm import plain
@@ -123,8 +122,9 @@ def test_mixing_rates_give_each_language_its_share(spark, folder):
 def test_mixing_and_line_dedup_run_no_python_on_the_executors(
     spark, data_root, query, monkeypatch, capsys
 ):
-    save = skew.saved
-    monkeypatch.setattr(skew, "saved", lambda rows: rows.explain() or save(rows))
+    frames = type(spark.range(0))
+    save = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: rows.explain() or save(rows))
     query(spark, f"{data_root}/sf0.001").explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
