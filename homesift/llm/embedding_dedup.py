@@ -15,17 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import exprs, with_columns
+from homesift.functions.sql import exprs, let, with_columns
 from homesift.llm.arrays import offsets_of, scrambled, slices
 from homesift.llm.columns import restored, set_aside
 from homesift.operators.components import with_components
-from homesift.operators.skew import HotKeys, salted_join, saved, saved_with
+from homesift.operators.skew import look_up, measured, salted_join, saved, saved_with
+from homesift.schemas import ddl
 
 _NORMAL = NormalDist()
 _MIN_TREES = 8
 _VALUES_AT_ONCE = 1 << 19
 # Single precision errs by far less than this, so the first comparison loses no pair.
 _SCREENING_SLACK = 1e-3
+# The same for double precision, so that no clique holds a pair that is not linked.
+_ROUNDING_SLACK = 1e-9
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
 
@@ -88,8 +91,9 @@ def with_embedding_groups(
     verified in double precision; see ``Forest.sized_for`` for the chance of finding one.
 
     Equal vectors go through the forest as one. No pair ever becomes a row: a leaf returns only each
-    member's number of links and one edge. A leaf that no plane can split, such as one of very many
-    near copies, is compared whole, in tiles that are spread over the tasks.
+    member's number of links and one edge. In a leaf that no plane can split, the near copies of one
+    vector are proven to be linked without comparing their pairs. All its other pairs are compared,
+    in tiles that are spread over the tasks.
 
     A vector that is null or zero or has a null or non-finite component links with nothing, nor does
     one without an id, which is kept with a null ``component_id``. Only vectors of one length are
@@ -105,7 +109,10 @@ def with_embedding_groups(
     distinct, (n_vectors,) = saved_with(distinct, "count(*)")
 
     forest = Forest.sized_for(n_vectors, min_cosine, recall, leaf_size, spill, seed)
-    found = saved(_compared(distinct, forest, min_cosine, tile_size=2 * leaf_size))
+    schema = ddl({**dict(distinct.dtypes), "leaves": "array<bigint>"})
+    placed = saved(distinct.mapInArrow(partial(_with_leaves, forest), schema))
+    placed = _with_cliques(placed, min_cosine, 2 * leaf_size)
+    found = saved(_compared(placed, min_cosine, 2 * leaf_size).union(_clique_links(placed)))
     counts = found.groupBy("node").agg(*exprs("sum(n_links) AS n_links"))
     edges = found.selectExpr("node AS a", "hub AS b")
     linked = saved(with_components(counts, "node", edges))
@@ -122,18 +129,73 @@ def with_embedding_groups(
     )
 
 
-def _compared(distinct: DataFrame, forest: Forest, min_cosine: float, tile_size: int) -> DataFrame:
-    """Rows of a ``node``, some of its ``n_links``, and a ``hub`` that they connect it to."""
-    types = dict(distinct.dtypes)
-    schema = f"vector {types['vector']}, node bigint, n_copies bigint, leaves array<bigint>"
-    placed = saved(distinct.mapInArrow(partial(_with_leaves, forest), schema))
+def _with_cliques(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+    """Add the ``clique`` of each vector that has one. Any two members of a clique are linked.
+
+    Each crowded leaf has a random member for its pivot, which most likely belongs to the crowd. Two
+    vectors within half the greatest linking angle of one pivot are within that angle of each other.
+    """
+    members = with_columns(placed, leaf="explode(leaves)")
+    crowded = measured(members.groupBy("leaf").count().where(f"count > {tile_size}"))
+    if not crowded.n_rows:
+        return with_columns(placed, clique="bigint(NULL)")
+
+    pivots = look_up(members, crowded, ["leaf"]).groupBy("leaf", "count")
+    pivots = pivots.agg(*exprs("min_by(vector, xxhash64(vector)) AS pivot"))
+    pivots = with_columns(pivots, pivot=_unit("pivot"))
+    products = f"zip_with({_unit('vector')}, pivot, (a, b) -> a * b)"
+    is_near = f"{_sum(products)} >= {sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK!r}D"
+    near = look_up(members, pivots, ["leaf"]).where(is_near)
+    # The largest leaf is the likeliest to hold the whole crowd.
+    cliques = near.groupBy("vector").agg(*exprs("max(struct(count, leaf)).leaf AS clique"))
+    return saved(placed.join(cliques, "vector", "left"))
+
+
+def _unit(vector: str) -> str:
+    def divided(values: str, by: str) -> str:
+        return let("divisor", by, lambda divisor: f"transform({values}, x -> x / {divisor})")
+
+    scaled = divided(vector, f"array_max(transform({vector}, x -> double(abs(x))))")
+    return let("scaled", scaled, lambda it: divided(it, f"sqrt({_sum(it, 'x * x')})"))
+
+
+def _sum(values: str, term: str = "x") -> str:
+    return f"aggregate({values}, 0D, (total, x) -> total + {term})"
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """The links within the cliques, in the form of ``_compared``."""
+    members = placed.where("clique IS NOT NULL").select("clique", "node", "n_copies")
+    totals = members.groupBy("clique").agg(*exprs("sum(n_copies) AS n_rows", "min(node) AS hub"))
+    return look_up(members, totals, ["clique"]).selectExpr("node", "n_rows - n_copies", "hub")
+
+
+def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+    """Rows of a ``node``, some of its ``n_links`` outside its clique, and a ``hub`` they reach."""
     members = with_columns(placed, leaf="explode(leaves)")
-    members = HotKeys(members, ["leaf"], tile_size).with_task_counts(members)
-    # A large leaf is cut into blocks, and a tile is one block or a pair of them.
+    # A large leaf is cut into blocks, of which the last hold its largest clique. A tile is one
+    # block or a pair of them, unless it would lie wholly within that clique.
+    in_clique = "if(clique IS NULL, 0, count)"
+    shapes = (
+        members.groupBy("leaf", "clique")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            *exprs(
+                f"sum(count) > {tile_size} AS is_large",
+                f"max(struct({in_clique}, clique)).clique AS crowd",
+                f"int(ceil((sum(count) - max({in_clique})) / {tile_size})) AS n_loose",
+                f"int(ceil(max({in_clique}) / {tile_size})) AS n_crowded",
+            )
+        )
+        .where("is_large")
+    )
+    members = look_up(members, shapes, ["leaf"], "left").fillna({"n_loose": 1, "n_crowded": 0})
+    lot = "xxhash64(vector, leaf)"
     members = with_columns(
-        members,
-        block="int(pmod(xxhash64(vector, leaf), _n_tasks))",
-        other="explode(sequence(0, _n_tasks - 1))",
+        members.where("n_loose > 0"),
+        block=f"int(if(clique = crowd, n_loose + pmod({lot}, n_crowded), pmod({lot}, n_loose)))",
+        other="explode(sequence(0, n_loose - 1 + if(clique = crowd, 0, n_crowded)))",
     )
     tiles = members.selectExpr(
         *placed.columns,
@@ -146,7 +208,7 @@ def _compared(distinct: DataFrame, forest: Forest, min_cosine: float, tile_size:
     def links(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, min_cosine)
 
-    n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_tile = tiles.repartition(n_tasks, "leaf", "low", "high").groupBy("leaf", "low", "high")
     return by_tile.applyInArrow(links, "node bigint, n_links bigint, hub bigint")
 
@@ -173,6 +235,10 @@ def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     is_close = units[left] @ units[right].T >= min_cosine - _SCREENING_SLACK
     if low == high:
         is_close &= left[:, None] < right
+    if tile["clique"].null_count < len(tile):
+        numbered = tile["clique"].combine_chunks().dictionary_encode()
+        cliques = numbered.indices.fill_null(-1).to_numpy()
+        is_close &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
     in_left, in_right = is_close.any(axis=1), is_close.any(axis=0)
     left, right, is_link = left[in_left], right[in_right], is_close[in_left][:, in_right]
 
