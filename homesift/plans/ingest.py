@@ -197,12 +197,12 @@ def _save(
 def _run_counts(results: _Results, inserted: DataFrame) -> DataFrame:
     """One row per run, even for one that had no snapshot at all."""
     listed = f"explode({constant(results.run_ids, 'array<bigint>')}) AS run_id"
-    verdict = "if(reject_reason IS NULL, 'accepted', 'rejected') AS outcome"
+    outcome = "if(reject_reason IS NULL, 'accepted', 'rejected') AS outcome"
     events = [
         inserted.sparkSession.range(0, 1, 1, 1).selectExpr(listed),
         results.starts.select("run_id", "started_at"),
         results.links.selectExpr("run_id", "'new_urls' AS outcome"),
-        results.attempts.rows.selectExpr("run_id", verdict),
+        results.attempts.rows.selectExpr("run_id", outcome),
         inserted.selectExpr("run_id", "'inserted' AS outcome"),
     ]
     counted = ("new_urls", "rejected", "accepted", "inserted")
