@@ -3,6 +3,10 @@
 Each node of a tree splits its vectors by a random hyperplane through the origin, and those close to
 the plane spill into both children (Dasgupta and Sinha, 2013). A node's plane follows from a hash of
 its path, so no tree is ever stored, and each task walks its own vectors down the whole forest.
+
+Only coarse codes travel to the leaves. A leaf narrows its members down to *buckets* of those that
+may be linked, and whole vectors are shuffled only to be verified in these. A bucket that many trees
+agree on is verified once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,24 +17,24 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from homesift.functions.sql import exprs, let, with_columns
-from homesift.llm.arrays import offsets_of, scrambled, slices
+from homesift.llm.arrays import flat_bytes, offsets_of, scrambled, slices
+from homesift.llm.coarse_vectors import SCREENING_SLACK, encoded, may_be_close
 from homesift.llm.columns import restored, set_aside
 from homesift.operators.components import with_components
 from homesift.operators.skew import look_up, measured, salted_join, saved, saved_with
-from homesift.schemas import ddl
 
 _NORMAL = NormalDist()
 _MIN_TREES = 8
 _VALUES_AT_ONCE = 1 << 19
-# Single precision errs by far less than this, so the first comparison loses no pair.
-_SCREENING_SLACK = 1e-3
-# The same for double precision, so that no clique holds a pair that is not linked.
+# Double precision errs by far less than this, so no clique holds a pair that is not linked.
 _ROUNDING_SLACK = 1e-9
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
+# These 128 bits stand for a vector when the results are joined back to the rows.
+_DIGEST = "struct(xxhash64(0, vector), xxhash64(1, vector))"
 
 
 @dataclass(frozen=True)
@@ -90,38 +94,40 @@ def with_embedding_groups(
     smallest ``vec_id`` that links lead to, and ``kept``, which marks that row. Every link is
     verified in double precision; see ``Forest.sized_for`` for the chance of finding one.
 
-    Equal vectors go through the forest as one. No pair ever becomes a row: a leaf returns only each
-    member's number of links and one edge. In a leaf that no plane can split, the near copies of one
-    vector are proven to be linked without comparing their pairs. All its other pairs are compared,
-    in tiles that are spread over the tasks.
+    Equal vectors go through the forest as one. No pair ever becomes a row: a bucket returns only
+    each member's number of links and one edge. In a leaf that no plane can split, the near copies
+    of one vector are proven to be linked without comparing their pairs. All its other pairs are
+    compared, in tiles that are spread over the tasks.
 
     A vector that is null or zero or has a null or non-finite component links with nothing, nor does
     one without an id, which is kept with a null ``component_id``. Only vectors of one length are
-    compared. Repeated rows are linked to each other, and rows with one id should not differ. Other
-    columns are carried along, unless a result has their name.
+    compared. Repeated rows are linked to each other, and rows that only share an id are each judged
+    by their own vector. Other columns are carried along, unless a result has their name.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 <= spill <= 1):
         raise ValueError("min_cosine, recall and spill must lie between 0 and 1.")
     work = set_aside(vectors, "vec_id", "embedding")
     work = with_columns(work, vector=f"if({_IS_USABLE}, embedding, array())")
     distinct = work.where("size(vector) > 0").groupBy("vector")
-    distinct = distinct.agg(*exprs("bigint(min(vec_id)) AS node", "count(*) AS n_copies"))
+    distinct = distinct.agg(*exprs("bigint(min(vec_id)) AS first_id", "count(*) AS n_copies"))
+    distinct = with_columns(distinct, node="monotonically_increasing_id()")
     distinct, (n_vectors,) = saved_with(distinct, "count(*)")
 
     forest = Forest.sized_for(n_vectors, min_cosine, recall, leaf_size, spill, seed)
-    schema = ddl({**dict(distinct.dtypes), "leaves": "array<bigint>"})
-    placed = saved(distinct.mapInArrow(partial(_with_leaves, forest), schema))
+    buckets = _buckets(distinct, forest, min_cosine, 4 * leaf_size)
+    placed = saved(look_up(distinct.drop("first_id"), buckets, ["node"]))
     placed = _with_cliques(placed, min_cosine, 2 * leaf_size)
     found = saved(_compared(placed, min_cosine, 2 * leaf_size).union(_clique_links(placed)))
     counts = found.groupBy("node").agg(*exprs("sum(n_links) AS n_links"))
-    edges = found.selectExpr("node AS a", "hub AS b")
-    linked = saved(with_components(counts, "node", edges))
-    firsts = linked.groupBy("component").agg(*exprs("min(node) AS first_node"))
-    nodes = distinct.join(salted_join(linked, firsts, ["component"]), "node", "left")
+    nodes = with_columns(distinct, digest=_DIGEST).drop("vector").join(counts, "node", "left")
+    nodes = nodes.where("n_links > 0 OR n_copies > 1")
+    linked = saved(with_components(nodes, "node", found.selectExpr("node AS a", "hub AS b")))
+    firsts = linked.groupBy("component").agg(*exprs("min(first_id) AS first_id"))
+    groups = salted_join(linked.drop("first_id"), firsts, ["component"])
 
-    component = "coalesce(first_node, node, vec_id)"
+    component = "coalesce(first_id, vec_id)"
     return restored(
-        salted_join(work, nodes, ["vector"], "left"),
+        salted_join(with_columns(work, digest=_DIGEST), groups, ["digest"], "left"),
         vectors,
         n_links="coalesce(n_links, 0) + coalesce(n_copies - 1, 0)",
         component_id=component,
@@ -129,26 +135,55 @@ def with_embedding_groups(
     )
 
 
+def _buckets(distinct: DataFrame, forest: Forest, min_cosine: float, max_size: int) -> DataFrame:
+    """The ``buckets`` of each ``node`` that has any. Linked nodes that share a leaf share a bucket.
+
+    A leaf of more than ``max_size`` members is too much for one task, and is a bucket as it stands.
+    """
+    schema = "node bigint, code binary, leaves array<bigint>"
+    coded = saved(distinct.select("node", "vector").mapInArrow(partial(_coded, forest), schema))
+    members = coded.selectExpr("node", "code", "explode(leaves) AS leaf")
+    large = members.groupBy("leaf").count().where(f"count > {max_size}")
+    members = look_up(members, large, ["leaf"], "left")
+
+    def narrowed(leaf: pa.Table) -> pa.Table:
+        return _buckets_in_leaf(leaf, min_cosine)
+
+    by_leaf = _spread(members.where("count IS NULL").drop("count"), "leaf")
+    return (
+        by_leaf.applyInArrow(narrowed, "node bigint, bucket bigint")
+        .union(members.where("count IS NOT NULL").select("node", "leaf"))
+        .groupBy("node")
+        .agg(*exprs("collect_set(bucket) AS buckets"))
+    )
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups whose work is far greater than their bytes, so that their tasks must not be merged."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
 def _with_cliques(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
     """Add the ``clique`` of each vector that has one. Any two members of a clique are linked.
 
-    Each crowded leaf has a random member for its pivot, which most likely belongs to the crowd. Two
+    A crowded bucket has a random member for its pivot, which most likely belongs to the crowd. Two
     vectors within half the greatest linking angle of one pivot are within that angle of each other.
     """
-    members = with_columns(placed, leaf="explode(leaves)")
-    crowded = measured(members.groupBy("leaf").count().where(f"count > {tile_size}"))
+    members = with_columns(placed, bucket="explode(buckets)")
+    crowded = measured(members.groupBy("bucket").count().where(f"count > {tile_size}"))
     if not crowded.n_rows:
         return with_columns(placed, clique="bigint(NULL)")
 
-    pivots = look_up(members, crowded, ["leaf"]).groupBy("leaf", "count")
+    pivots = look_up(members, crowded, ["bucket"]).groupBy("bucket", "count")
     pivots = pivots.agg(*exprs("min_by(vector, xxhash64(vector)) AS pivot"))
     pivots = with_columns(pivots, pivot=_unit("pivot"))
     products = f"zip_with({_unit('vector')}, pivot, (a, b) -> a * b)"
     is_near = f"{_sum(products)} >= {sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK!r}D"
-    near = look_up(members, pivots, ["leaf"]).where(is_near)
-    # The largest leaf is the likeliest to hold the whole crowd.
-    cliques = near.groupBy("vector").agg(*exprs("max(struct(count, leaf)).leaf AS clique"))
-    return saved(placed.join(cliques, "vector", "left"))
+    near = look_up(members, pivots, ["bucket"]).where(is_near)
+    # The largest bucket is the likeliest to hold the whole crowd.
+    cliques = near.groupBy("node").agg(*exprs("max(struct(count, bucket)).bucket AS clique"))
+    return saved(placed.join(cliques, "node", "left"))
 
 
 def _unit(vector: str) -> str:
@@ -172,14 +207,14 @@ def _clique_links(placed: DataFrame) -> DataFrame:
 
 def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
     """Rows of a ``node``, some of its ``n_links`` outside its clique, and a ``hub`` they reach."""
-    members = with_columns(placed, leaf="explode(leaves)")
-    # A large leaf is cut into blocks, of which the last hold its largest clique. A tile is one
+    members = with_columns(placed, bucket="explode(buckets)")
+    # A large bucket is cut into blocks, of which the last hold its largest clique. A tile is one
     # block or a pair of them, unless it would lie wholly within that clique.
     in_clique = "if(clique IS NULL, 0, count)"
     shapes = (
-        members.groupBy("leaf", "clique")
+        members.groupBy("bucket", "clique")
         .count()
-        .groupBy("leaf")
+        .groupBy("bucket")
         .agg(
             *exprs(
                 f"sum(count) > {tile_size} AS is_large",
@@ -190,8 +225,8 @@ def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame
         )
         .where("is_large")
     )
-    members = look_up(members, shapes, ["leaf"], "left").fillna({"n_loose": 1, "n_crowded": 0})
-    lot = "xxhash64(vector, leaf)"
+    members = look_up(members, shapes, ["bucket"], "left").fillna({"n_loose": 1, "n_crowded": 0})
+    lot = "xxhash64(vector, bucket)"
     members = with_columns(
         members.where("n_loose > 0"),
         block=f"int(if(clique = crowd, n_loose + pmod({lot}, n_crowded), pmod({lot}, n_loose)))",
@@ -199,7 +234,7 @@ def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame
     )
     tiles = members.selectExpr(
         *placed.columns,
-        "leaf",
+        "bucket",
         "block",
         "least(block, other) AS low",
         "greatest(block, other) AS high",
@@ -208,31 +243,44 @@ def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame
     def links(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, min_cosine)
 
-    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_tile = tiles.repartition(n_tasks, "leaf", "low", "high").groupBy("leaf", "low", "high")
+    by_tile = _spread(tiles, "bucket", "low", "high")
     return by_tile.applyInArrow(links, "node bigint, n_links bigint, hub bigint")
 
 
-def _with_leaves(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             for part in slices(len(alike), _VALUES_AT_ONCE // (length * forest.n_trees) + 1):
                 values, norms = _matrix(alike["vector"][part])
-                rows, leaves = forest.leaves(values / norms[:, None])
+                units = values / norms[:, None]
+                codes = pa.array([code.tobytes() for code in encoded(units)], pa.binary())
+                rows, leaves = forest.leaves(units)
                 lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), leaves)
-                yield alike[part].append_column("leaves", lists)
+                yield pa.record_batch({"node": alike["node"][part], "code": codes, "leaves": lists})
+
+
+def _buckets_in_leaf(leaf: pa.Table, min_cosine: float) -> pa.Table:
+    """The sets of members that possible links connect, each named by a hash of who is in it."""
+    nodes, rows = leaf["node"].to_numpy(), np.arange(len(leaf))
+    codes = flat_bytes(leaf["code"].combine_chunks())[0].reshape(len(leaf), -1)
+    is_close = np.triu(may_be_close(codes, min_cosine), 1)
+    roots = _least_connected(len(leaf), rows, rows, is_close)
+    names = np.zeros(len(leaf), np.uint64)
+    np.add.at(names, roots, scrambled(nodes))
+    has_company = np.bincount(roots)[roots] > 1
+    return pa.table({"node": nodes, "bucket": names[roots].view(np.int64)}).filter(has_company)
 
 
 def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, n_copies, blocks = (tile[name].to_numpy() for name in ("node", "n_copies", "block"))
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
+    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     values, norms = _matrix(tile["vector"].combine_chunks())
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
     units = (values / norms[:, None]).astype(np.float32)
-    is_close = units[left] @ units[right].T >= min_cosine - _SCREENING_SLACK
+    is_close = units[left] @ units[right].T >= min_cosine - SCREENING_SLACK
     if low == high:
         is_close &= left[:, None] < right
     if tile["clique"].null_count < len(tile):
@@ -243,7 +291,7 @@ def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     left, right, is_link = left[in_left], right[in_right], is_close[in_left][:, in_right]
 
     is_link &= values[left] @ values[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-    is_link &= ~_share_smaller_leaf(tile["leaves"].combine_chunks(), left, right, leaf)
+    is_link &= ~_share_smaller_bucket(tile["buckets"].combine_chunks(), left, right, bucket)
     n_links = np.zeros(len(nodes), np.int64)
     n_links[left] += is_link @ n_copies[right]
     n_links[right] += n_copies[left] @ is_link
@@ -252,16 +300,16 @@ def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "n_links": n_links[linked], "hub": nodes[hubs]})
 
 
-def _share_smaller_leaf(
-    leaves: pa.ListArray, left: np.ndarray, right: np.ndarray, leaf: int
+def _share_smaller_bucket(
+    buckets: pa.ListArray, left: np.ndarray, right: np.ndarray, bucket: int
 ) -> np.ndarray:
-    """Which pairs also meet in a leaf with a smaller number, where alone they are counted."""
-    lists = leaves.take(np.concatenate([left, right]))
+    """Which pairs also meet in a bucket with a smaller number, where alone they are counted."""
+    lists = buckets.take(np.concatenate([left, right]))
     rows = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
     numbers = lists.flatten().to_numpy()
-    distinct, columns = np.unique(numbers[numbers < leaf], return_inverse=True)
+    distinct, columns = np.unique(numbers[numbers < bucket], return_inverse=True)
     is_member = np.zeros((len(lists), len(distinct)), bool)
-    is_member[rows[numbers < leaf], columns] = True
+    is_member[rows[numbers < bucket], columns] = True
     of_left, of_right = is_member[: len(left)], is_member[len(left) :]
     on_both = of_left.any(axis=0) & of_right.any(axis=0)
     return of_left[:, on_both].astype(np.float32) @ of_right[:, on_both].T.astype(np.float32) > 0
