@@ -12,6 +12,7 @@ from homesift.functions.sql import exprs, with_columns
 from homesift.llm.arrays import scrambled
 from homesift.llm.columns import keyed, restored
 from homesift.operators.sequences import in_order
+from homesift.operators.skew import ROWS_PER_TASK, look_up, saved, setting
 
 _ROUNDS = 6
 
@@ -76,20 +77,18 @@ def with_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     the rows and the seed alone, not on how the input is partitioned or ordered.
 
     Rows without an id come last, and rows with one id are ordered by their other columns. Repeated
-    rows get a place each. Other columns are carried along, unless a result has their name.
+    rows get a place each, however many there are. Other columns are carried along, unless a result
+    has their name.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     work = keyed(docs)
     counts = work.groupBy("doc_key").agg(*exprs("count(*) AS n_rows", "0 AS corpus"))
     ordered = in_order(counts, ["corpus"], ["doc_key"])
-    permutation = FeistelPermutation(ordered.rows.agg(F.sum("n_rows")).first()[0] or 0, seed)
-    offsets = ordered.with_running_total("end", "n_rows").rows
-    offsets = offsets.selectExpr("doc_key", "end - n_rows AS first_row_no")
-
-    others = ", ".join(name for name in work.columns if name != "text")
-    nth = f"row_number() OVER (PARTITION BY doc_key ORDER BY string(struct({others}))) - 1"
-    numbered = with_columns(work.join(offsets, "doc_key"), row_no=f"first_row_no + {nth}")
+    n_rows, most_repeats = ordered.rows.agg(F.sum("n_rows"), F.max("n_rows")).fillna(0).first()
+    permutation = FeistelPermutation(n_rows, seed)
+    offsets = ordered.with_running_total("end", "n_rows").rows.select("doc_key", "n_rows", "end")
+    numbered = with_columns(_with_nth(work, offsets, most_repeats), row_no="end - n_rows + nth - 1")
 
     @F.arrow_udf("bigint")
     def position_of(row_numbers: pa.Array) -> pa.Array:
@@ -107,3 +106,27 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _with_nth(work: DataFrame, offsets: DataFrame, most_repeats: int) -> DataFrame:
+    """Join ``offsets``, and number the rows of each ``doc_key`` from 1 in the column ``nth``.
+
+    A key with too many rows for one task, such as that of all failed fetches without an id or a
+    text, is numbered in slices instead of one window.
+    """
+    others = ", ".join(name for name in work.columns if name != "text")
+    rest = f"string(struct({others}))"
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        nth = f"row_number() OVER (PARTITION BY doc_key ORDER BY {rest})"
+        return with_columns(rows.join(offsets, "doc_key"), nth=nth)
+
+    limit = setting(work, ROWS_PER_TASK)
+    if most_repeats <= limit:
+        return in_windows(work)
+    marked = look_up(work, offsets.where(f"n_rows > {limit}"), ["doc_key"], "left")
+    hot = marked.where("n_rows IS NOT NULL")
+    hot = saved(with_columns(hot, rest=rest, copy="monotonically_increasing_id()"))
+    hot = in_order(hot, ["doc_key"], ["rest", "copy"]).with_running_count("nth").rows
+    ordinary = marked.where("n_rows IS NULL").select(*work.columns)
+    return in_windows(ordinary).unionByName(hot.drop("rest", "copy"))

@@ -1,5 +1,6 @@
 """The shuffle is a reproducible permutation, and its shards are even and gapless."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from homesift.llm.sharding import FeistelPermutation, with_shards, write_shards
-from tests.helpers import rows_of
+from homesift.operators.skew import ROWS_PER_TASK
+from tests.helpers import rows_of, session_settings
 from tests.llm.corpus import assert_carried, documents, with_clashing_columns
 
 
@@ -42,6 +44,19 @@ def test_places_follow_from_the_order_of_the_ids_alone(spark):
     assert found == [(number, *divmod(position, 7)) for number, position in enumerate(positions)]
 
 
+def test_a_row_that_fills_the_table_is_numbered_alike_by_many_tasks(spark):
+    docs = spark.range(3000).selectExpr(
+        "if(id < 1000, id DIV 2, NULL) AS doc_id", "string(NULL) AS text", "id % 3 AS source"
+    )
+    expected = Counter(with_shards(docs, 7).collect())
+    settings = {ROWS_PER_TASK: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        found = with_shards(docs, 7).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 2000
+
+
+@pytest.mark.usefixtures("at_any_scale")
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None)] * 3 + [(1, "a")] * 3 + [(1, "b"), (2, ""), (3, "long " * 1_000_000)]
     found = rows_of(with_shards(with_clashing_columns(documents(spark, rows)), 4))
