@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homesift.operators.skew import ROWS_PER_TASK, HotKeys, setting
+
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
 # Never null, and different for different texts under one id. Documents without an id sort last.
@@ -37,5 +39,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return set_aside(docs, "doc_id", "text").withColumn("doc_key", F.expr(DOCUMENT_KEY))
 
 
+def split_off_hot_ids(work: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be shuffled by ``doc_id``, and those whose id has too many for one task.
+
+    Such an id is typically null or a placeholder. Finding it reads no other column.
+    """
+    most_rows = work.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    if most_rows <= setting(work, ROWS_PER_TASK):
+        return work, work.where("false")
+    marked = HotKeys(work, ["doc_id"]).with_task_counts(work)
+    ordinary, hot = (marked.where(test) for test in ("_n_tasks = 1", "_n_tasks > 1"))
+    return ordinary.drop("_n_tasks"), hot.drop("_n_tasks")
+
+
 def _aside(position: int) -> str:
     return f"_carried_{position}"

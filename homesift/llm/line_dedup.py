@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homesift.functions.sql import let, with_columns, with_costly_columns
-from homesift.llm.columns import keyed, restored
-from homesift.operators.skew import salted_join, saved
+from homesift.llm.columns import keyed, restored, split_off_hot_ids
+from homesift.operators.skew import JoinKind, salted_join, saved
 
 _LINES = r"split(text, '\n')"
 
@@ -62,23 +62,27 @@ def remove_repeated_chunks(
     repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     candidates = saved(_per_document(salted_join(chunks, repeated, ["chunk_hash"]), "candidates"))
 
+    ordinary, hot = (rows.drop("doc_id") for rows in split_off_hot_ids(keyed(docs)))
     # Both uses of the texts read this one shuffle.
-    work = keyed(docs).drop("doc_id").repartition("doc_key")
+    ordinary = ordinary.repartition("doc_key")
+
+    def texts_with(table: DataFrame, how: JoinKind) -> DataFrame:
+        spread = salted_join(hot, table, ["doc_key"], how)
+        return ordinary.join(table, "doc_key", how).unionByName(spread)
+
     content = rf"named_struct('chunk', chunk, 'content', array_join({_part('lines')}, '\n'))"
     contents = let("lines", _LINES, lambda _: f"transform(candidates, chunk -> {content})")
     firsts = (
-        work.join(candidates, "doc_key")
+        texts_with(candidates, "inner")
         .selectExpr("doc_key", f"inline({contents})")
         .groupBy("content")
         .agg(F.expr("min(struct(doc_key, chunk)) AS first"))
         .select("first.*")
     )
-    marked = work.join(candidates, "doc_key", "left").join(
-        _per_document(firsts, "firsts"), "doc_key", "left"
-    )
+    verdicts = candidates.join(_per_document(firsts, "firsts"), "doc_key", "left")
     removed = "sort_array(array_except(coalesce(candidates, array()), coalesce(firsts, array())))"
     return restored(
-        with_columns(marked, doc_id="doc_key.id", removed=removed),
+        with_columns(texts_with(verdicts, "left"), doc_id="doc_key.id", removed=removed),
         docs,
         text=f"if(size(removed) = 0, text, {let('lines', _LINES, _remaining_text)})",
         removed_chunks="removed",

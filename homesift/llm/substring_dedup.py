@@ -28,9 +28,9 @@ from homesift.functions.sql import exprs, with_columns, with_costly_columns
 from homesift.llm import spill
 from homesift.llm.anchors import routed_windows
 from homesift.llm.arrays import flat_bytes, run_bounds, slices, weighted_slices
-from homesift.llm.columns import TEXT_BYTES, restored, set_aside
+from homesift.llm.columns import TEXT_BYTES, restored, set_aside, split_off_hot_ids
 from homesift.llm.induced_sorting import MAX_PREFIX, SuffixArray, sort_suffixes
-from homesift.operators.skew import HotKeys
+from homesift.operators.skew import HotKeys, salted_join
 
 # A piece without bytes is an exact copy of an earlier one, so all its windows are repeats.
 _PIECES = "route bigint, doc_id bigint, start int, n_windows int, bytes binary"
@@ -63,9 +63,10 @@ def remove_repeated_strings(
     if not 8 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_PREFIX}.")
     work = with_columns(set_aside(docs, "doc_id", "text"), bytes=TEXT_BYTES)
+    ordinary, hot = split_off_hot_ids(work.where("doc_id IS NOT NULL"))
     # All three uses of the texts read this one shuffle.
-    named = work.where("doc_id IS NOT NULL").repartition("doc_id")
-    texts = named.groupBy("doc_id").agg(F.expr("max(bytes) AS bytes"))
+    ordinary = ordinary.repartition("doc_id")
+    texts = _one_per_id(ordinary).union(_one_per_id(hot))
 
     pieces = _pieces(texts, routed_windows(texts, min_bytes, _total_bytes(work)), min_bytes)
     repeats = (
@@ -77,8 +78,10 @@ def remove_repeated_strings(
     spans = repeats.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
 
     is_document = "bytes = max(bytes) OVER (PARTITION BY doc_id)"
-    found = named.join(spans, "doc_id", "left")
+    found = ordinary.join(spans, "doc_id", "left")
     found = with_columns(found, spans=f"if({is_document}, spans, NULL)")
+    hot_spans = _one_per_id(hot).join(spans, "doc_id")
+    found = found.unionByName(salted_join(hot, hot_spans, ["doc_id", "bytes"], "left"))
     found = found.unionByName(work.where("doc_id IS NULL"), allowMissingColumns=True)
     return restored(_with_runs(found), docs, removed="removed", kept=_KEPT_BYTES)
 
@@ -89,6 +92,10 @@ _KEPT_BYTES = """CAST(array_join(zip_with(
     (low, high) -> CAST(substring(bytes, low + 1, high - low) AS string)), '') AS binary)"""
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.expr("max(bytes) AS bytes"))
+
+
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
