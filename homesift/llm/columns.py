@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.operators.skew import ROWS_PER_TASK, HotKeys, setting
+from homesift.operators.skew import ROWS_PER_TASK, HotKeys, JoinKind, salted_join, setting
 
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
@@ -52,5 +52,12 @@ def split_off_hot_ids(work: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ordinary.drop("_n_tasks"), hot.drop("_n_tasks")
 
 
+def joined_by_key(work: DataFrame, table: DataFrame, how: JoinKind = "inner") -> DataFrame:
+    """Join ``keyed`` rows to a table of one row per ``doc_key``; those of a hot id with salt."""
+    ordinary, hot = split_off_hot_ids(work)
+    spread = salted_join(hot, table, ["doc_key"], how)
+    return ordinary.join(table, "doc_key", how).unionByName(spread)
+
+
 def _aside(position: int) -> str:
     return f"_carried_{position}"

@@ -146,12 +146,12 @@ def _buckets(distinct: DataFrame, forest: Forest, min_cosine: float, max_size: i
     large = members.groupBy("leaf").count().where(f"count > {max_size}")
     members = look_up(members, large, ["leaf"], "left")
 
-    def narrowed(leaf: pa.Table) -> pa.Table:
+    def buckets_in(leaf: pa.Table) -> pa.Table:
         return _buckets_in_leaf(leaf, min_cosine)
 
     by_leaf = _spread(members.where("count IS NULL").drop("count"), "leaf")
     return (
-        by_leaf.applyInArrow(narrowed, "node bigint, bucket bigint")
+        by_leaf.applyInArrow(buckets_in, "node bigint, bucket bigint")
         .union(members.where("count IS NOT NULL").select("node", "leaf"))
         .groupBy("node")
         .agg(*exprs("collect_set(bucket) AS buckets"))

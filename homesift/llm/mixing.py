@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from homesift.functions.sql import quote, with_columns
-from homesift.llm.columns import keyed, restored
+from homesift.llm.columns import joined_by_key, keyed, restored
 from homesift.llm.domains import DomainClassifier, uniform
 from homesift.operators.skew import saved_with
 
@@ -123,7 +123,7 @@ def _rated(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> D
     fields = work.select("doc_key.*").columns
     memberships = classifier.memberships(work.select("doc_key.*", "text"), fields)
     memberships = with_columns(memberships, doc_key=f"struct({', '.join(fields)})").drop(*fields)
-    rated = work.join(fit_rates(memberships, classifier.domains, mixture), "doc_key")
+    rated = joined_by_key(work, fit_rates(memberships, classifier.domains, mixture))
     chance = uniform("doc_key", str(mixture.seed))
     return with_columns(rated, n_copies=f"int(floor(rate + {chance}))")
 

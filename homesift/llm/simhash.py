@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homesift.functions.sql import constant, with_columns
 from homesift.llm.arrays import word_lists
-from homesift.llm.columns import TEXT_BYTES, keyed, restored
+from homesift.llm.columns import TEXT_BYTES, joined_by_key, keyed, restored
 from homesift.operators.components import with_components
 from homesift.operators.skew import salted_join, saved
 
@@ -80,7 +80,7 @@ def with_simhash_groups(
     id and text get equal results. Other columns are carried along, unless a result has their name.
     """
     work = keyed(docs)
-    grouped = work.join(_groups(work, shingle_words, max_distance), "doc_key")
+    grouped = joined_by_key(work, _groups(work, shingle_words, max_distance))
     results = {"component_id": "first_key.id", "kept": "doc_key = first_key"}
     return restored(grouped, docs, fingerprint="fingerprint", **results)
 
@@ -89,7 +89,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Exactly one row of each group of ``with_simhash_groups``, with its columns unchanged."""
     work = keyed(docs)
     firsts = _groups(work, shingle_words, max_distance).where("doc_key = first_key")
-    return restored(work.join(firsts, "doc_key", "left_semi").dropDuplicates(["doc_key"]), docs)
+    return restored(joined_by_key(work, firsts, "left_semi").dropDuplicates(["doc_key"]), docs)
 
 
 def _groups(work: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -5,13 +5,24 @@ from random import Random
 
 import pytest
 
+from homesift.llm.domains import train_domain_classifier
 from homesift.llm.line_dedup import remove_repeated_chunks
+from homesift.llm.mixing import Mixture, mix
+from homesift.llm.simhash import with_simhash_groups
 from homesift.llm.substring_dedup import remove_repeated_strings
 from tests.helpers import LARGE_SCALE_SETTINGS, rows_of, session_settings
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_chunks, remove_repeated_strings])
+def mix_of_one_domain(docs):
+    classifier = train_domain_classifier(docs.selectExpr("text", "'web' AS domain"), ["web"])
+    return mix(docs, classifier, Mixture({"web": 1}))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [remove_repeated_chunks, remove_repeated_strings, with_simhash_groups, mix_of_one_domain],
+)
 def test_the_rows_of_a_placeholder_id_stay_spread_over_the_tasks(spark, operator):
     random = Random(1)
     texts = sorted("\n".join(prose(random, 6) for _ in range(15)) for _ in range(4))

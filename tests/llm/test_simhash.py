@@ -76,5 +76,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted(row["text"] for row in kept) == [" ", "A  B\nc", "alone", "other"]
 
 
+@pytest.mark.usefixtures("at_any_scale")
+def test_one_row_stays_of_many_that_repeat_an_id_and_a_text(spark):
+    docs = documents(spark, [(None, None)] * 90 + [(1, "a b c")] * 90 + [(2, "a b c"), (3, "d")])
+    kept = drop_near_copies(docs).sort("doc_id").collect()
+    assert kept == [(None, None), (1, "a b c"), (3, "d")]
+
+
 def test_an_empty_table(spark):
     assert rows_of(with_simhash_groups(documents(spark, {}))) == []
