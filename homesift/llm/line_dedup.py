@@ -2,7 +2,8 @@
 
 Texts are cut into chunks after each line at which a rolling hash of the last few lines' hashes is a
 multiple of a small number. Such boundaries depend only on nearby content, so a block of lines is
-cut alike wherever it stands, and whatever was inserted above it.
+cut alike wherever it stands, and whatever was inserted above it. Each chunk starts with the last
+line of the one before it, so none is a single line.
 """
 
 from pyspark.sql import DataFrame
@@ -16,29 +17,25 @@ _LINES = r"split(text, '\n')"
 
 
 def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) -> DataFrame:
-    """The chunks of at least two non-blank lines: ``doc_key``, ``chunk`` and ``chunk_hash``.
+    """Overlapping chunks of two or more non-blank lines: ``doc_key``, ``chunk``, ``chunk_hash``.
 
     A ``chunk`` is the lines from ``start`` up to ``stop``, counted from 0. The rolling hash covers
-    ``window_lines`` lines, and ends a chunk at one line in ``mean_lines``.
+    ``window_lines`` lines, and ends a chunk at one non-blank line in ``mean_lines``. If a text has
+    two non-blank lines, all its lines lie in a chunk.
     """
     if not 1 <= window_lines <= 64 or mean_lines < 2:
         raise ValueError("window_lines must lie between 1 and 64, and mean_lines be at least 2.")
     lines = with_costly_columns(keyed(docs).where("text IS NOT NULL"), lines=_LINES)
     hashed = with_costly_columns(
-        lines.select("doc_key", "lines"), hashes="transform(lines, line -> xxhash64(line))"
+        lines.select("doc_key", "lines"),
+        hashes="transform(lines, line -> xxhash64(line))",
+        filled=r"filter(sequence(1, size(lines)), stop -> lines[stop - 1] RLIKE '\\S')",
     )
-    is_cut = f"stop IN (0, size(lines)) OR pmod({_rolling_hash(window_lines)}, {mean_lines}) = 0"
-    chunks = let(
-        "cuts",
-        f"filter(sequence(0, size(lines)), stop -> {is_cut})",
-        lambda cuts: f"""transform(slice({cuts}, 2, size({cuts})),
-            (stop, n) -> named_struct('start', {cuts}[n], 'stop', stop))""",
-    )
-    n_filled = rf"size(filter({_part('lines')}, line -> line RLIKE '\\S'))"
+    is_cut = f"n IN (0, size(filled) - 1) OR pmod({_rolling_hash(window_lines)}, {mean_lines}) = 0"
+    chunks = let("cuts", f"filter(filled, (stop, n) -> {is_cut})", _chunks_between)
     described = f"named_struct('chunk', chunk, 'chunk_hash', xxhash64({_part('hashes')}))"
-    return hashed.selectExpr(
-        "doc_key",
-        f"inline(transform(filter({chunks}, chunk -> {n_filled} > 1), chunk -> {described}))",
+    return hashed.where("size(filled) > 1").selectExpr(
+        "doc_key", f"inline(transform({chunks}, chunk -> {described}))"
     )
 
 
@@ -48,8 +45,9 @@ def remove_repeated_chunks(
     """Remove every chunk of ``line_chunks`` whose exact bytes are also an earlier chunk.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. ``text``
-    is replaced by the remaining lines, and each row gains ``removed_chunks`` (``start``, ``stop``)
-    and ``n_removed_lines``. Lines end at LF alone, and single lines are never removed.
+    is replaced by the remaining lines, and each row gains ``removed_chunks``, the maximal removed
+    runs (``start``, ``stop``), and ``n_removed_lines``. Lines end at LF alone, and a line that
+    recurs without a non-blank neighbour is never removed.
 
     Hashes select the candidates, so that only their bytes are shuffled and compared.
 
@@ -79,8 +77,8 @@ def remove_repeated_chunks(
         .agg(F.expr("min(struct(doc_key, chunk)) AS first"))
         .select("first.*")
     )
-    verdicts = candidates.join(_per_document(firsts, "firsts"), "doc_key", "left")
-    removed = "sort_array(array_except(coalesce(candidates, array()), coalesce(firsts, array())))"
+    verdicts = _removed_runs(candidates.join(_per_document(firsts, "firsts"), "doc_key", "left"))
+    removed = "coalesce(runs, array())"
     return restored(
         with_columns(texts_with(verdicts, "left"), doc_id="doc_key.id", removed=removed),
         docs,
@@ -99,6 +97,24 @@ def _rolling_hash(window_lines: int) -> str:
     return " ^ ".join(terms)
 
 
+def _chunks_between(cuts: str) -> str:
+    """The chunks from each cut's line to the next one's.
+
+    Blank lines at an end of the text get a further chunk, so that they hide no repeat beside them.
+    """
+    head = _chunk("0", f"{cuts}[1]")
+    inner = _chunk(f"{cuts}[n] - 1", "stop")
+    tail = _chunk(f"element_at({cuts}, -2) - 1", "size(lines)")
+    return f"""concat(
+        if({cuts}[0] > 1, array({head}), array()),
+        transform(slice({cuts}, 2, size({cuts})), (stop, n) -> {inner}),
+        if(element_at({cuts}, -1) < size(lines), array({tail}), array()))"""
+
+
+def _chunk(start: str, stop: str) -> str:
+    return f"named_struct('start', {start}, 'stop', {stop})"
+
+
 def _part(array: str) -> str:
     return f"slice({array}, chunk.start + 1, chunk.stop - chunk.start)"
 
@@ -107,6 +123,20 @@ def _per_document(chunks: DataFrame, name: str) -> DataFrame:
     return chunks.groupBy("doc_key").agg(F.collect_set("chunk").alias(name))
 
 
+def _removed_runs(found: DataFrame) -> DataFrame:
+    """Merge each document's ``candidates`` that are not among its ``firsts`` into ``runs``."""
+    # Sorted together, the firsts stand twice. array_except would take quadratic time on structs.
+    found = with_costly_columns(
+        found, listed="sort_array(concat(candidates, coalesce(firsts, array())))"
+    )
+    is_first = "chunk <=> get(listed, n - 1) OR chunk <=> get(listed, n + 1)"
+    found = with_costly_columns(found, later=f"filter(listed, (chunk, n) -> NOT ({is_first}))")
+    opening = "filter(later, (chunk, n) -> n = 0 OR chunk.start > later[n - 1].stop)"
+    closing = "filter(later, (chunk, n) -> n = size(later) - 1 OR chunk.stop < later[n + 1].start)"
+    runs = f"zip_with({opening}, {closing}, (first, last) -> {_chunk('first.start', 'last.stop')})"
+    return found.selectExpr("doc_key", f"{runs} AS runs")
+
+
 def _remaining_text(lines: str) -> str:
     gaps = f"""zip_with(
         concat(array(0), removed.stop), concat(removed.start, array(size({lines}))),

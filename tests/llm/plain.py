@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Hashable, Iterable, Mapping
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -74,27 +74,31 @@ def without_repeated_strings(texts: Mapping[int, str | None], size: int = 100) -
     return results
 
 
-def line_chunks(text: str, window: int = 2, mean: int = 3) -> list[list[str]]:
-    lines = text.split("\n")
+def filled_lines(lines: list[str]) -> list[int]:
+    return [number for number, line in enumerate(lines) if line.strip(" \t\r\v\f")]
+
+
+def line_chunks(lines: list[str], window: int = 2, mean: int = 3) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64(line.encode(), 42).intdigest() for line in lines]
-    chunks: list[list[str]] = [[]]
-    for number, line in enumerate(lines):
-        chunks[-1].append(line)
+    filled, borders = filled_lines(lines), []
+    for number in filled:
         rolling = 0
         for age, value in enumerate(reversed(hashes[max(0, number - window + 1) : number + 1])):
             rolling ^= (value << age | value >> 64 - age) % 2**64
-        if (rolling - (rolling >> 63 << 64)) % mean == 0:
-            chunks.append([])
-    return [chunk for chunk in chunks if chunk]
+        if number in (filled[0], filled[-1]) or (rolling - (rolling >> 63 << 64)) % mean == 0:
+            borders.append(number)
+    chunks = [(first, last + 1) for first, last in pairwise(borders)]
+    return sorted({(0, chunks[0][1]), *chunks, (chunks[-1][0], len(lines))}) if chunks else []
 
 
 def without_repeated_chunks(texts: Mapping[int, str | None], **sizes: int) -> dict[int, str | None]:
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept = []
-        for chunk in map(tuple, line_chunks(text or "", **sizes)):
-            if chunk not in seen or sum(bool(line.strip(" \t\r\v\f")) for line in chunk) < 2:
-                kept += chunk
+        lines, removed = (text or "").split("\n"), set()
+        for start, stop in line_chunks(lines, **sizes):
+            if (chunk := tuple(lines[start:stop])) in seen:
+                removed.update(range(start, stop))
             seen.add(chunk)
+        kept = (line for number, line in enumerate(lines) if number not in removed)
         results[doc_id] = None if text is None else "\n".join(kept)
     return results
