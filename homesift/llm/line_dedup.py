@@ -1,9 +1,11 @@
 """Removing blocks of lines that recur across a corpus, with built-in functions only.
 
-Texts are cut into chunks after each line at which a rolling hash of the last few lines' hashes is a
-multiple of a small number. Such boundaries depend only on nearby content, so a block of lines is
-cut alike wherever it stands, and whatever was inserted above it. Each chunk starts with the last
-line of the one before it, so none is a single line.
+Texts are cut into chunks, each of which starts with the last line of the one before it. By default
+every non-blank line is a boundary, so a chunk is two such lines and the blank ones between them.
+Any repeated block is a chain of these, and is found whole whatever stands around it.
+
+A caller may ask for fewer boundaries, and then misses short blocks and the ends of long ones. They
+lie where a rolling hash of the last few lines' hashes is a multiple of a small number.
 """
 
 from pyspark.sql import DataFrame
@@ -16,15 +18,15 @@ from homesift.operators.skew import JoinKind, salted_join, saved
 _LINES = r"split(text, '\n')"
 
 
-def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) -> DataFrame:
+def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 1) -> DataFrame:
     """Overlapping chunks of two or more non-blank lines: ``doc_key``, ``chunk``, ``chunk_hash``.
 
     A ``chunk`` is the lines from ``start`` up to ``stop``, counted from 0. The rolling hash covers
     ``window_lines`` lines, and ends a chunk at one non-blank line in ``mean_lines``. If a text has
     two non-blank lines, all its lines lie in a chunk.
     """
-    if not 1 <= window_lines <= 64 or mean_lines < 2:
-        raise ValueError("window_lines must lie between 1 and 64, and mean_lines be at least 2.")
+    if not 1 <= window_lines <= 64 or mean_lines < 1:
+        raise ValueError("window_lines must lie between 1 and 64, and mean_lines be at least 1.")
     lines = with_costly_columns(keyed(docs).where("text IS NOT NULL"), lines=_LINES)
     hashed = with_costly_columns(
         lines.select("doc_key", "lines"),
@@ -40,7 +42,7 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) ->
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window_lines: int = 2, mean_lines: int = 3
+    docs: DataFrame, window_lines: int = 2, mean_lines: int = 1
 ) -> DataFrame:
     """Remove every chunk of ``line_chunks`` whose exact bytes are also an earlier chunk.
 

@@ -78,7 +78,7 @@ def filled_lines(lines: list[str]) -> list[int]:
     return [number for number, line in enumerate(lines) if line.strip(" \t\r\v\f")]
 
 
-def line_chunks(lines: list[str], window: int = 2, mean: int = 3) -> list[tuple[int, int]]:
+def line_chunks(lines: list[str], window: int = 2, mean: int = 1) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64(line.encode(), 42).intdigest() for line in lines]
     filled, borders = filled_lines(lines), []
     for number in filled:
