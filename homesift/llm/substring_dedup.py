@@ -28,9 +28,9 @@ from homesift.functions.sql import exprs, with_columns, with_costly_columns
 from homesift.llm import spill
 from homesift.llm.anchors import routed_windows
 from homesift.llm.arrays import flat_bytes, run_bounds, slices, weighted_slices
-from homesift.llm.columns import TEXT_BYTES, restored, set_aside, split_off_hot_ids
+from homesift.llm.columns import TEXT_BYTES, keyed, restored, set_aside, split_off_hot_ids
 from homesift.llm.induced_sorting import MAX_PREFIX, SuffixArray, sort_suffixes
-from homesift.operators.skew import HotKeys, salted_join
+from homesift.operators.skew import HotKeys, look_up, salted_join
 
 # A piece without bytes is an exact copy of an earlier one, so all its windows are repeats.
 _PIECES = "route bigint, doc_id bigint, start int, n_windows int, bytes binary"
@@ -56,19 +56,21 @@ def remove_repeated_strings(
     A shard is closed once it has ``shard_bytes``, but never within a route, so it may be much
     larger. It is sorted on disk, with ``block`` suffixes in memory at a time.
 
-    A null text is empty. A row without an id has no place in the order, and is left whole. Of
-    several texts under one id the greatest is that document, in each row that has it, and the
-    others are left whole. Other columns are carried along, unless a result has their name.
+    A null text is empty. Rows without an id come last, and different texts under one id are
+    ordered by their hash. Rows with equal id and text are one document, and each gets its result.
+    Other columns are carried along, unless a result has their name.
     """
     if not 8 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_PREFIX}.")
-    work = with_columns(set_aside(docs, "doc_id", "text"), bytes=TEXT_BYTES)
-    ordinary, hot = split_off_hot_ids(work.where("doc_id IS NOT NULL"))
-    # All three uses of the texts read this one shuffle.
-    ordinary = ordinary.repartition("doc_id")
+    needs_numbers = _has_null_or_shared_ids(docs)
+    work = _numbered(docs) if needs_numbers else set_aside(docs, "doc_id", "text")
+    ordinary, hot = split_off_hot_ids(with_columns(work, bytes=TEXT_BYTES))
+    # All three uses of the texts read this one shuffle. No id is null by now, but Spark would add
+    # that filter to only some of them, and then shuffle twice.
+    ordinary = ordinary.where("doc_id IS NOT NULL").repartition("doc_id")
     texts = _one_per_id(ordinary).union(_one_per_id(hot))
 
-    pieces = _pieces(texts, routed_windows(texts, min_bytes, _total_bytes(work)), min_bytes)
+    pieces = _pieces(texts, routed_windows(texts, min_bytes, _total_bytes(docs)), min_bytes)
     repeats = (
         pieces.repartition("route")
         .sortWithinPartitions("route", "doc_id", "start")
@@ -77,12 +79,10 @@ def remove_repeated_strings(
     span = f"named_struct('start', start, 'stop', start + n_windows + {min_bytes - 1})"
     spans = repeats.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
 
-    is_document = "bytes = max(bytes) OVER (PARTITION BY doc_id)"
     found = ordinary.join(spans, "doc_id", "left")
-    found = with_columns(found, spans=f"if({is_document}, spans, NULL)")
-    hot_spans = _one_per_id(hot).join(spans, "doc_id")
-    found = found.unionByName(salted_join(hot, hot_spans, ["doc_id", "bytes"], "left"))
-    found = found.unionByName(work.where("doc_id IS NULL"), allowMissingColumns=True)
+    found = found.unionByName(salted_join(hot, spans, ["doc_id"], "left"))
+    if needs_numbers:
+        found = with_columns(found, doc_id="doc_key.id")
     return restored(_with_runs(found), docs, removed="removed", kept=_KEPT_BYTES)
 
 
@@ -92,12 +92,27 @@ _KEPT_BYTES = """CAST(array_join(zip_with(
     (low, high) -> CAST(substring(bytes, low + 1, high - low) AS string)), '') AS binary)"""
 
 
+def _has_null_or_shared_ids(docs: DataFrame) -> bool:
+    return not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``keyed`` rows whose ``doc_id`` is replaced by one number per document, in the same order."""
+    # The digest keeps apart the texts of one id whose short hashes collide.
+    rows = with_columns(keyed(docs).drop("doc_id"), digest=f"unhex(sha2({TEXT_BYTES}, 256))")
+    keys = ["doc_key", "digest"]
+    in_order = rows.select(*keys).distinct().orderBy(*keys)
+    numbers = with_columns(in_order, doc_id="monotonically_increasing_id()")
+    return look_up(rows, numbers, keys, "left").drop("digest")
+
+
 def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Each document once. All rows of an id have the same bytes by now."""
     return rows.groupBy("doc_id").agg(F.expr("max(bytes) AS bytes"))
 
 
-def _total_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+def _total_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.expr(f"sum(length({TEXT_BYTES}))")).first()[0] or 0
 
 
 def _with_runs(found: DataFrame) -> DataFrame:
