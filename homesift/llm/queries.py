@@ -9,8 +9,10 @@ from homesift.llm.chat_repair import repair_and_render
 from homesift.llm.columns import TEXT_BYTES
 from homesift.llm.decontamination import with_benchmark_hits
 from homesift.llm.embedding_dedup import with_embedding_groups
+from homesift.llm.lexical_search import rank_documents
 from homesift.llm.line_dedup import remove_repeated_chunks
 from homesift.llm.mixing import Mixture, with_mixing_rates
+from homesift.llm.neighbours import index_vectors
 from homesift.llm.quality import score_of
 from homesift.llm.recipe import (
     IS_HELD_OUT,
@@ -30,6 +32,7 @@ from homesift.session import new_work_folder
 # Plain DuckDB SQL that states what the queries of these names return, with no regard for scale.
 BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_text("utf-8")
 ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text("utf-8")
+RANKED_DOCUMENTS_SQL = (files(__package__) / "sql/ranked_documents.sql").read_text("utf-8")
 
 
 def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +117,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_columns(strengths, score=score_of("strength", model.threshold(strengths)))
     predicted = "int(score >= 0.5) AS predicted"
     return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to each one whose id is divisible by 20, by inner product."""
+    vectors = table(spark, data_dir, "embeddings")
+    return index_vectors(vectors, k=20).nearest(vectors.where("vec_id % 20 = 0"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=50)

@@ -1,6 +1,8 @@
 """Brute-force versions of the operators, which share no code with them."""
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from itertools import combinations, pairwise
 
@@ -102,3 +104,31 @@ def without_repeated_chunks(texts: Mapping[int, str | None], **sizes: int) -> di
         kept = (line for number, line in enumerate(lines) if number not in removed)
         results[doc_id] = None if text is None else "\n".join(kept)
     return results
+
+
+def bm25_rankings(docs: Iterable[tuple], items: Iterable[tuple], k: int, k1: int, b: int) -> list:
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    counted = [(doc_id, Counter(terms)) for doc_id, text in docs if (terms := terms_of(text))]
+    n_docs, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    asked: dict[object, set[str]] = {}
+    for item_id, text in items:
+        asked.setdefault(item_id, set()).update(terms_of(text))
+
+    def score(terms: set[str], counts: Counter) -> int:
+        m = 100 - b + b * counts.total() * n_docs // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + k1 * m))
+            for term in terms & counts.keys()
+        )
+
+    rows = []
+    for item_id, terms in asked.items():
+        scored = [(-score(terms, counts), doc_id is None, doc_id) for doc_id, counts in counted]
+        for rank, (loss, _, doc_id) in enumerate(sorted(scored)[:k], start=1):
+            if loss < 0:
+                rows.append({"item_id": item_id, "rank": rank, "doc_id": doc_id, "score": -loss})
+    return rows

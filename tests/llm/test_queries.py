@@ -53,6 +53,27 @@ def test_archived_pages_equal_their_statement(spark, folder):
     assert_same_rows(rows_of(queries.archived_pages(spark, folder)), expected)
 
 
+def test_ranked_documents_equal_their_statement(spark, data_root):
+    expected = run_sql(queries.RANKED_DOCUMENTS_SQL, f"{data_root}/sf0.1")
+    assert expected
+    assert_same_rows(rows_of(queries.ranked_documents(spark, f"{data_root}/sf0.1")), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_nearest_neighbours_recall_those_of_brute_force(spark, data_root, scale):
+    stored = stored_rows(f"{data_root}/{scale}", "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in stored}
+    expected = set()
+    for query in (vec_id for vec_id in vectors if vec_id % 20 == 0):
+        nearest = sorted(vectors.keys() - {query}, key=lambda n: -vectors[n] @ vectors[query])
+        expected.update((query, vec_id) for vec_id in nearest[:20])
+    found = rows_of(queries.nearest_neighbours(spark, f"{data_root}/{scale}"))
+    scores = {(row["query_id"], row["vec_id"]): row["score"] for row in found}
+    assert len(scores) == len(found) == len(expected)
+    assert scores == pytest.approx({(a, b): vectors[a] @ vectors[b] for a, b in scores}, rel=1e-12)
+    assert len(scores.keys() & expected) >= 0.9 * len(expected)
+
+
 def test_deduplicated_strings_equal_brute_force(spark, folder, texts):
     expected = [
         {
