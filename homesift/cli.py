@@ -4,16 +4,19 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
-from homesift.plans import archive, fetcher, ingest, maintenance, migration
+from homesift.plans import archive, fetcher, ingest, maintenance, migration, open_crawls
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
 from homesift.site_profile import SiteRules
 from homesift.sources import installations, listing_store
+from homesift.sources.backup import damage_in, open_backup
 from homesift.sources.listings_csv import write_listings_csv
 from homesift.sources.snapshots import read_snapshots
 from homesift.sources.store import Store
@@ -28,6 +31,7 @@ _STREAM_JOBS = {
     "fetch-health": (crawls.watch_fetch_health, schemas.PAGE_SNAPSHOTS, ["site"]),
     "link-delays": (crawls.match_links_to_pages, schemas.PAGE_SNAPSHOTS, ["site"]),
     "clean": (records.clean_records, schemas.RAW_LISTINGS, ["vocabulary"]),
+    "merge": (records.merge_records, schemas.RAW_LISTINGS, ["vocabulary"]),
     "prices": (records.track_prices, schemas.RAW_LISTINGS, []),
     "bargains": (records.alert_on_bargains, schemas.RAW_LISTINGS, ["listings", "vocabulary"]),
 }
@@ -53,6 +57,10 @@ _ARGUMENTS = {
     "--read-from": {"help": "another job's store, whose ledger or listings this one only reads"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
+    "--close-before": {
+        "help": "stop waiting for more pieces of the crawls that started before this day",
+        "type": date.fromisoformat,
+    },
 }
 _SNAPSHOT_OPTIONS = ("--format", "--quarantine", "--rules")
 
@@ -68,7 +76,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     ledger = f"{folder}/ledger"
     write_table(installations.read_seen_lines(spark, root), ledger)
     migration.import_logs(installations.read_log_lines(spark, root), folder)
-    files = installations.read_table_files(spark, root)
+    files = installations.read_table_records(spark, root)
     migration.start_store_from_tables(files, args.store, ledger, _rules(args).vocabulary)
 
 
@@ -85,7 +93,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _discover(spark: SparkSession, args: Namespace) -> None:
     """Write the new ad URLs that the fetcher has to request."""
-    seen = listing_store.whole_ledger(Store(spark, args.store))
+    seen = partial(listing_store.attempted_urls, Store(spark, args.store))
     fetcher.write_work_list(_snapshots(spark, args), seen, args.output, _rules(args).site)
 
 
@@ -127,10 +135,17 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _back_up(spark: SparkSession, args: Namespace) -> None:
-    """Replace the safety copy of the listings."""
+    """Replace the safety copy of the listings, and any of its files that are damaged."""
     maintenance.back_up_listings(Store(spark, args.store), args.backup)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Read the whole safety copy, and fail with a list of its files that are damaged."""
+    backup = open_backup(spark, args.backup or maintenance.backup_path(Store(spark, args.store)))
+    if damage := damage_in(backup):
+        raise SystemExit("\n".join(f"{it.fault}: {it.folder}/{it.name}" for it in damage))
+
+
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Put the safety copy in place of the listings, and withdraw the runs since it was taken."""
     maintenance.restore_listings(Store(spark, args.store), args.backup)
@@ -139,6 +154,8 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one folder, and list the folders that are no longer used."""
     store = Store(spark, args.store)
+    if args.close_before:
+        open_crawls.close_crawls(store, args.close_before)
     maintenance.compact(store)
     backup = Store(spark, maintenance.backup_path(store))
     print(*store.unused_folders(), *backup.unused_folders(), sep="\n")
@@ -164,8 +181,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "stream": (_stream, ["landing", "store", "--job", "--every", "--read-from", "--rules"]),
     "export": (_export, ["store", "output", "--csv"]),
     "back-up": (_back_up, ["store", "--backup"]),
+    "verify": (_verify, ["store", "--backup"]),
     "restore": (_restore, ["store", "--backup"]),
-    "compact": (_compact, ["store"]),
+    "compact": (_compact, ["store", "--close-before"]),
     "query": (_query, ["name", "data_dir", "--output"]),
 }
 

@@ -19,7 +19,8 @@ _BITS = {
     f"word_{n}": f"shiftleft(1L, int(shiftright(xxhash64(key_hash), {6 * n}) & 63))"
     for n in range(8)
 }
-BYTES_PER_BLOCK = 8 * (1 + len(_BITS))
+SCHEMA = dict.fromkeys(["block", *_BITS], "bigint")
+BYTES_PER_BLOCK = 8 * len(SCHEMA)
 # Holds for a hashed row joined to its block, unless its key is certainly not in the filter.
 MIGHT_CONTAIN = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
@@ -36,8 +37,13 @@ def build(rows: DataFrame, keys: Sequence[str], n_blocks: int, *groups: str) ->
 
     With ``groups``, which are expressions of ``key_hash``, each group gets a filter of its own.
     """
+    return blocks_of(hashed(rows.select(*keys), keys, n_blocks), *groups)
+
+
+def blocks_of(hashes: DataFrame, *groups: str) -> DataFrame:
+    """The filter of rows that have a ``key_hash`` and a ``block`` already."""
     words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in _BITS.items()))
-    return hashed(rows.select(*keys), keys, n_blocks).groupBy("block", *exprs(*groups)).agg(*words)
+    return hashes.groupBy("block", *exprs(*groups)).agg(*words)
 
 
 def probed(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, n_blocks: int) -> DataFrame:

@@ -10,6 +10,7 @@ from homesift.functions.sql import exprs, with_columns
 from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import IS_FETCHED, best_snapshot, index_pages
 from homesift.operators.skew import (
+    History,
     Measured,
     first_per_key,
     look_up,
@@ -57,9 +58,13 @@ def coverage(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Coverage
 
 def dated_crawls(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DatedCrawls:
     """Find when each crawl started in the same pass as how far it got."""
-    pages = _best_index_pages(snapshots, site)
+    return date_crawls(_best_index_pages(snapshots, site), snapshots, site)
+
+
+def date_crawls(pages: DataFrame, fetches: DataFrame, site: SiteProfile) -> DatedCrawls:
+    """``dated_crawls`` from the saved best of the ``parsed_index_pages``, and the fetch times."""
     days = "sort_array(collect_set(string(date(started_at))))"
-    crawls = measured(_crawls(pages, snapshots), span_of="crawl_id", figures=[days])
+    crawls = measured(_crawls(pages, fetches), span_of="crawl_id", figures=[days])
     starts = crawls._replace(rows=crawls.rows.select("crawl_id", "started_at"))
     return DatedCrawls(card_links(_covered(pages, crawls), site), starts, list(crawls.figures[0]))
 
@@ -69,13 +74,13 @@ def covered_links(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
     return card_links(coverage(snapshots, site).pages, site)
 
 
-def new_links(links: DataFrame, seen: DataFrame) -> DataFrame:
+def new_links(links: DataFrame, seen: History) -> DataFrame:
     """The first sighting of each URL that is not among the ``seen`` ones."""
     first = first_per_key(links.select("url", *LINK_ORDER), ["url"], LINK_ORDER)
     return not_in(measured(first), seen, ["url"])
 
 
-def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: DataFrame) -> DataFrame:
+def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: History) -> DataFrame:
     """``new_links`` for each ``run_id`` of the links and snapshots, as if the runs came in turn.
 
     A URL is new to each run that links it, up to the first that also has a snapshot of it. In that
@@ -118,9 +123,14 @@ def attach_pages(
     return links.rows.join(best.hint("merge"), keys, how)
 
 
-def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
+def parsed_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
+    """Each snapshot of an index page, with the ``hrefs`` of its cards in place of its body."""
     pages = with_columns(index_pages(snapshots, site), html="if(fetched, html, NULL)")
-    pages = with_card_hrefs(pages, site).drop("html", "status")
+    return with_card_hrefs(pages, site).drop("html", "status")
+
+
+def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
+    pages = parsed_index_pages(snapshots, site)
     return saved(best_snapshot(pages, ["crawl_id", "page_no"]).drop("url"))
 
 

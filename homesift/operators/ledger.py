@@ -8,7 +8,7 @@ from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.extraction import parse_ads
 from homesift.operators.merging import with_ad_key
 from homesift.operators.pages import IS_FETCHED, ad_pages
-from homesift.operators.skew import first_per_key, known_keys, look_up, measured
+from homesift.operators.skew import History, first_per_key, known_keys, look_up, measured, not_in
 from homesift.site_profile import DEFAULT_RULES, SiteRules
 
 
@@ -27,6 +27,14 @@ def ledger_entries(attempts: DataFrame) -> DataFrame:
     return attempts.selectExpr("url", "coalesce(reject_reason, 'accepted') AS outcome", "run_id")
 
 
+def unattempted_urls(records: DataFrame, seen: History) -> DataFrame:
+    """The URLs that a feed of records shows but no run has ``seen``: ads that the crawls miss."""
+    sightings = ("min(fetched_at) AS first_seen", "max(fetched_at) AS last_seen")
+    urls = records.where("url IS NOT NULL").groupBy("url")
+    urls = urls.agg(*exprs("count(*) AS n_records", *sightings))
+    return not_in(measured(urls, broadcast_columns=["url"]), seen, ["url"])
+
+
 def disagreements(ledger: DataFrame, listings: DataFrame) -> DataFrame:
     """The URLs on which the two tables disagree, each with its ``issue``.
 

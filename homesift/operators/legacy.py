@@ -13,6 +13,7 @@ from homesift.wording import GREEK_VOCABULARY, Vocabulary
 
 # The files that an installation keeps, by their role.
 _FILE_NAMES = {"data": "data.csv", "backup": "data_backup.csv"}
+_IS_TABLE_FILE = f"file_name IN ({quote_all(_FILE_NAMES.values())})"
 _KNOWN_HEADERS = [column for column in CLEAN_AD if column != "extra_attrs"]
 
 # The two lines that an installation logs in a run: after discovery, and after saving.
@@ -27,7 +28,7 @@ _DAMAGE_BANDS = {0.1: (0.095, 0.105), **numbers.ABBREVIATION_BANDS}
 
 def file_states(files: DataFrame) -> DataFrame:
     """The ``state`` of each table file, ``missing``, ``corrupt`` or ``ok``, and its ``n_rows``."""
-    tables = files.where(f"file_name IN ({quote_all(_FILE_NAMES.values())})")
+    tables = files.where(_IS_TABLE_FILE)
     tables = with_costly_columns(tables, records=csv_text.records("coalesce(csv_text, '')"))
     widths = f"transform(records, record -> size({csv_text.written_values('record')}))"
     state = f"""CASE
@@ -40,6 +41,17 @@ def file_states(files: DataFrame) -> DataFrame:
     return checked.selectExpr("pref", "file_id", "file_name", "state", n_rows)
 
 
+def record_states(records: DataFrame) -> DataFrame:
+    """``file_states`` from one row per ``record`` of the files. A file without any has no row."""
+    width = f"size({csv_text.written_values('record')})"
+    files = with_columns(records.where(_IS_TABLE_FILE), width=width)
+    files = files.groupBy("pref", "file_id", "file_name").agg(
+        *exprs("count(record) = count(*) AND min(width) = max(width) AS is_ok", "count(*) AS n")
+    )
+    state, n_rows = "if(is_ok, 'ok', 'corrupt') AS state", "if(is_ok, n - 1, NULL) AS n_rows"
+    return files.selectExpr("pref", "file_id", "file_name", state, n_rows)
+
+
 def restore_choices(files: DataFrame, states: DataFrame) -> DataFrame:
     """For each installation, the state of its two files and the one to restore from.
 
@@ -73,33 +85,19 @@ def imported_listings(
 
     Values are only converted: they were translated and repaired when they were first stored.
     """
-    chosen = choices.where("chosen_file_id IS NOT NULL").selectExpr("chosen_file_id AS file_id")
-    tables = with_costly_columns(
-        look_up(files, chosen, ["file_id"], "left_semi"), records=csv_text.records("csv_text")
-    )
-    tables = with_costly_columns(tables, header=csv_text.values("get(records, 0)"))
-    known = f"array({quote_all(_KNOWN_HEADERS)})"
-    tables = with_costly_columns(
-        tables,
-        known_places=f"transform({known}, known -> int(array_position(header, known)) - 1)",
-        extra_columns=f"""filter(transform(header, (label, place) -> struct(label, place)),
-                                 extra -> NOT array_contains({known}, extra.label))""",
-    )
-    rows = tables.selectExpr("*", "posexplode(records) AS (row_no, record)").where("row_no > 0")
-    pair = "named_struct('label', extra.label, 'value', cells[extra.place])"
-    extras = f"filter(transform(extra_columns, extra -> {pair}), pair -> pair.value != '')"
-    texts = with_costly_columns(rows, cells=csv_text.values("record")).selectExpr(
-        "pref",
-        "bigint(row_no) AS row_no",
-        "file_id",
-        "0L AS run_id",
-        *(
-            f"nullif(get(cells, known_places[{number}]), '') AS {column}"
-            for number, column in enumerate(_KNOWN_HEADERS)
-        ),
-        f"{extras} AS extra_attrs",
-    )
-    return with_columns(texts, **_conversions(vocabulary))
+    tables = with_costly_columns(_chosen(files, choices), records=csv_text.records("csv_text"))
+    tables = _with_column_places(tables, header="get(records, 0)")
+    rows = tables.selectExpr("*", "posexplode(records) AS (row_no, record)")
+    return _typed(rows.where("row_no > 0"), vocabulary)
+
+
+def imported_records(
+    records: DataFrame, choices: DataFrame, vocabulary: Vocabulary = GREEK_VOCABULARY
+) -> DataFrame:
+    """``imported_listings`` from one row per ``record``, so that many tasks share a file."""
+    headers = _with_column_places(_chosen(records.where("row_no = 0"), choices), header="record")
+    headers = headers.select("file_id", "known_places", "extra_columns")
+    return _typed(look_up(records.where("row_no > 0"), headers, ["file_id"]), vocabulary)
 
 
 def damaged_prices(imported: DataFrame) -> DataFrame:
@@ -155,6 +153,38 @@ def as_log_lines(runs: DataFrame) -> DataFrame:
     )
 
 
+def _chosen(files: DataFrame, choices: DataFrame) -> DataFrame:
+    chosen = choices.where("chosen_file_id IS NOT NULL").selectExpr("chosen_file_id AS file_id")
+    return look_up(files, chosen, ["file_id"], "left_semi")
+
+
+def _with_column_places(files: DataFrame, header: str) -> DataFrame:
+    known = f"array({quote_all(_KNOWN_HEADERS)})"
+    return with_costly_columns(
+        with_costly_columns(files, header=csv_text.values(header)),
+        known_places=f"transform({known}, known -> int(array_position(header, known)) - 1)",
+        extra_columns=f"""filter(transform(header, (label, place) -> struct(label, place)),
+                                 extra -> NOT array_contains({known}, extra.label))""",
+    )
+
+
+def _typed(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    pair = "named_struct('label', extra.label, 'value', cells[extra.place])"
+    extras = f"filter(transform(extra_columns, extra -> {pair}), pair -> pair.value != '')"
+    texts = with_costly_columns(rows, cells=csv_text.values("record")).selectExpr(
+        "pref",
+        "bigint(row_no) AS row_no",
+        "file_id",
+        "0L AS run_id",
+        *(
+            f"nullif(get(cells, known_places[{number}]), '') AS {column}"
+            for number, column in enumerate(_KNOWN_HEADERS)
+        ),
+        f"{extras} AS extra_attrs",
+    )
+    return with_columns(texts, **_conversions(vocabulary))
+
+
 def _conversions(vocabulary: Vocabulary) -> dict[str, str]:
     """How the values that a dataframe library once printed are read back."""
     item = rf"'({numbers.DECIMAL})'"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.sequences import in_order
-from homesift.operators.skew import Measured, first_per_key, matching_keys, measured
+from homesift.operators.skew import History, Measured, first_per_key, matching_keys, measured
 
 # The columns that identify an ad, best first, with the prefix that each gives its key.
 _IDENTITIES = {"code": "code", "url": "url", "listing_id": "listing", "record_id": "record"}
@@ -41,22 +41,26 @@ def counted_first_per_ad(listings: DataFrame) -> DataFrame:
     )
 
 
-def new_ads(batch: DataFrame | Measured, order: Sequence[str], history: DataFrame) -> DataFrame:
+def new_ads(batch: DataFrame | Measured, order: Sequence[str], history: History) -> DataFrame:
     """The first row of each ad in ``batch`` that ``history`` lacks.
 
-    History always wins, so appending these rows is the whole merge and no stored row moves. Unless
-    the size of its keys was measured, ``batch`` is read twice, the first time for them alone.
+    History always wins, so appending these rows is the whole merge and no stored row moves. It is
+    given as listings, or as a function that reads the ``ad_key`` of those that may matter.
     """
-    if isinstance(batch, Measured):
-        batch, keys = batch.rows, batch._replace(rows=with_ad_key(batch.rows))
-    else:
-        keys = measured(with_ad_key(batch).select("ad_key"))
-    stored = with_columns(matching_keys(with_ad_key(history), keys, ["ad_key"]), _is_stored="true")
-    rivals = with_ad_key(batch).unionByName(stored, allowMissingColumns=True)
+    batch = batch if isinstance(batch, Measured) else measured_ads(batch)
+    ads = with_ad_key(batch.rows)
+    history = history if callable(history) else with_ad_key(history)
+    stored = matching_keys(history, batch._replace(rows=ads), ["ad_key"])
+    rivals = ads.unionByName(with_columns(stored, _is_stored="true"), allowMissingColumns=True)
     winners = first_per_key(rivals, ["ad_key"], ["_is_stored NULLS LAST", *order])
     return winners.where("_is_stored IS NULL").drop("_is_stored")
 
 
+def measured_ads(ads: DataFrame) -> Measured:
+    """Save some ads, and measure whether their keys fit a broadcast."""
+    return measured(ads, broadcast_columns=[name for name in _IDENTITIES if name in ads.columns])
+
+
 def with_listing_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give each row without a ``listing_id`` the next free one, in ``order``."""
     highest = rows.selectExpr("coalesce(max(listing_id), 0)").first()[0]

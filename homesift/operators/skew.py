@@ -4,7 +4,7 @@ Two session settings tune them: ``spark.homesift.broadcastBytes``, the size of t
 that is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond which a key is hot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import ceil
 from typing import Any, Literal, NamedTuple
@@ -43,6 +43,10 @@ class Measured(NamedTuple):
     figures: Sequence[Any] = ()
 
 
+# A large table, or a function that reads only those of its files that may match a batch.
+History = DataFrame | Callable[[Measured], DataFrame]
+
+
 def setting(rows: DataFrame, name: str) -> int:
     """The value of ``BROADCAST_BYTES`` or ``ROWS_PER_TASK`` in the session of ``rows``."""
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -178,13 +182,14 @@ def narrowed(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFr
     return bloom.probed(history, keys, blocks, n_blocks)
 
 
-def matching_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+def matching_keys(history: History, batch: Measured, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` of at least those rows of ``history`` that share them with a row of ``batch``.
 
     Unlike ``narrowed``, this thins the history out for a batch of any size. One that is too large
     for a single filter is taken a range of key hashes at a time, each with a filter of its own. A
     history that is sorted by a stored ``KEY_HASH`` is still read only once in all.
     """
+    history = history(batch) if callable(history) else history
     n_blocks = _filter_blocks(history)
     n_parts = ceil(batch.n_rows / (2 * bloom.KEYS_PER_BLOCK * n_blocks)) if n_blocks > 0 else 1
     if batch.fits_broadcast or n_parts <= 1:
@@ -204,12 +209,12 @@ def matching_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> D
     return reduce(DataFrame.union, parts)
 
 
-def known_keys(history: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+def known_keys(history: History, batch: Measured, keys: Sequence[str]) -> DataFrame:
     """Each key of ``history`` that ``batch`` may also have, once."""
     return matching_keys(history, batch, keys).distinct()
 
 
-def not_in(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_in(batch: Measured, history: History, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch``, which holds each key only a few times, whose key ``history`` lacks."""
     return batch.rows.join(known_keys(history, batch, keys), list(keys), "left_anti")
 

@@ -2,17 +2,26 @@
 
 from collections.abc import Mapping
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.sql import exprs, quote
+from homesift.functions.sql import exprs, quote, with_columns
 from homesift.operators.ledger import seen_urls
 from homesift.plans.ingest import ingest
-from homesift.plans.maintenance import compact, n_files, restore_listings
+from homesift.plans.maintenance import back_up_listings, compact, n_files, restore_listings
 from homesift.site_profile import DEFAULT_RULES, SiteRules
-from homesift.sources.listing_store import LEDGER, LISTINGS, REJECTS, RUNS, whole_ledger
+from homesift.sources.listing_store import (
+    FINISHED_DAYS,
+    LEDGER,
+    LISTINGS,
+    REJECTS,
+    RUNS,
+    whole_ledger,
+)
 from homesift.sources.store import Store, Table
+from homesift.streaming.crawls import ingest_crawls
+from homesift.streaming.replay import deliver, last_day_apart
 
 
 class _Stopped(Exception):
@@ -66,6 +75,35 @@ def restore_drill(
     return reduce(DataFrame.unionByName, [*phases, look("reingested")])
 
 
+def rewind_drill(
+    snapshots: DataFrame, store_path: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Stream the crawls, undo the batch of the last day by a restore, and start the stream again.
+
+    Returns what a reader of the store counts in each ``phase``.
+    """
+    spark = snapshots.sparkSession
+
+    def look(phase: str) -> DataFrame:
+        store = Store(spark, store_path)
+        amounts = {
+            "n_added": (store.read(LISTINGS).where("crawl_id IS NOT NULL"), "1L"),
+            "n_attempts": (store.read(LEDGER), "1L"),
+            "n_rejects": (store.read(REJECTS), "1L"),
+        }
+        last_day = max(map(quote, store.notes.get(FINISHED_DAYS, ())), default="NULL")
+        return with_columns(_totals(phase, amounts), last_day=f"date({last_day})")
+
+    writer = deliver(last_day_apart(snapshots), partial(ingest_crawls, rules=rules), store_path)
+    phases, store = [look("streamed")], Store(spark, store_path)
+    if not store.has(RUNS):
+        back_up_listings(store)
+    restore_listings(store)
+    phases.append(look("restored"))
+    writer.start().awaitTermination()
+    return reduce(DataFrame.unionByName, [*phases, look("resumed")])
+
+
 def compaction_drill(store: Store, tables: Mapping[str, Table]) -> DataFrame:
     """Compact a store, and count the rows and URLs of each run in the named tables afterwards."""
     before = {name: n_files(store, table) for name, table in tables.items()}
@@ -84,7 +122,6 @@ def compaction_drill(store: Store, tables: Mapping[str, Table]) -> DataFrame:
 
 
 def _counts(store: Store, phase: str, total_name: str, per_run: str) -> DataFrame:
-    """Stored files never change, so this counts the store as it is now, whenever it is run."""
     amounts = {
         "n_listings": (store.read(LISTINGS), "1L"),
         "n_seen_urls": (seen_urls(whole_ledger(store)), "1L"),
@@ -92,6 +129,11 @@ def _counts(store: Store, phase: str, total_name: str, per_run: str) -> DataFram
         "n_rejects": (store.read(REJECTS), "1L"),
         total_name: (store.read(RUNS), per_run),
     }
+    return _totals(phase, amounts)
+
+
+def _totals(phase: str, amounts: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Stored files never change, so this sums the tables as they are now, whenever it is run."""
     named = [
         rows.selectExpr(f"'{name}' AS name", f"{amount} AS amount")
         for name, (rows, amount) in amounts.items()

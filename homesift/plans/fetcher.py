@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from homesift.operators.discovery import covered_links, new_links
 from homesift.operators.pages import index_requests
+from homesift.operators.skew import History
 from homesift.site_profile import DEFAULT_SITE, SiteProfile
 from homesift.sources.tables import write_table
 
@@ -16,7 +17,7 @@ def write_index_requests(
 
 
 def write_work_list(
-    snapshots: DataFrame, seen: DataFrame, folder: str, site: SiteProfile = DEFAULT_SITE
+    snapshots: DataFrame, seen: History, folder: str, site: SiteProfile = DEFAULT_SITE
 ) -> DataFrame:
     """Write the new ad URLs to ``<folder>/urls`` and their number to ``<folder>/summary``."""
     work = write_table(new_links(covered_links(snapshots, site), seen), f"{folder}/urls")

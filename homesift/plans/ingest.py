@@ -19,6 +19,7 @@ from homesift.functions.sql import constant, exprs, quote_all, with_columns
 from homesift.operators.cleaning import cleaned, rejected, validate
 from homesift.operators.discovery import (
     LINK_ORDER,
+    DatedCrawls,
     attach_pages,
     covered_links,
     dated_crawls,
@@ -27,9 +28,11 @@ from homesift.operators.discovery import (
 )
 from homesift.operators.extraction import parse_ads
 from homesift.operators.ledger import ledger_entries
-from homesift.operators.skew import Measured, look_up, measured
-from homesift.plans.maintenance import back_up_listings
-from homesift.plans.merge import merge_ads
+from homesift.operators.merging import measured_ads
+from homesift.operators.skew import History, Measured, look_up, measured
+from homesift.plans.maintenance import back_up_before_run, compact_recent
+from homesift.plans.merge import append_new_ads, drop_repeats
+from homesift.session import side_by_side
 from homesift.site_profile import DEFAULT_RULES, SiteProfile, SiteRules
 from homesift.sources.listing_store import (
     FINISHED_DAYS,
@@ -40,32 +43,30 @@ from homesift.sources.listing_store import (
     LISTINGS,
     REJECTS,
     RUNS,
+    add_ad_keys,
     add_inherited_urls,
     attempted_urls,
 )
 from homesift.sources.store import Store
-from homesift.wording import Vocabulary
 
 _log = logging.getLogger(__name__)
 
-# Every later run reads the ledger, so a run adds few and full files to it.
-_ENTRIES_PER_FILE = 1_000_000
-_MIN_LEDGER_FILES = 2
-
 # Called with a table's name once a run has written its rows for that table.
 Progress = Callable[[str], None]
 
 
-class _Results(NamedTuple):
-    """What some runs found, before any of it is written to the store. All rows have a run id."""
+class Runs(NamedTuple):
+    """What some runs have discovered, before any ad page is read. All rows have a run id."""
 
     run_ids: list[int]
     # The earliest ``started_at`` dates a run, not the clock, so a replay gives the same rows.
     starts: DataFrame
+    # The new links of each run, and those of them that may have a page.
     links: DataFrame
-    attempts: Measured
-    # The crawl days that these runs finish.
+    work: Measured
+    # The crawl days that these runs finish, and the run of each crawl, if there is one per day.
     days: Sequence[str] = ()
+    run_of_crawl: Measured | None = None
 
 
 def _log_progress(table: str) -> None:
@@ -88,9 +89,8 @@ def ingest(
         return store
     work = work_list(store, snapshots, run_id, rules.site)
     starts = snapshots.selectExpr(f"{run_id}L AS run_id", "fetched_at AS started_at")
-    results = _Results([run_id], starts, work.rows, _saved_attempts(work, snapshots, rules))
-    back_up_listings(store)
-    _save(store, results, rules.vocabulary, progress)
+    do_runs(store, Runs([run_id], starts, work.rows, work), snapshots, rules, progress)
+    compact_recent(store)
     store.commit()
     return store
 
@@ -100,20 +100,74 @@ def ingest_by_day(snapshots: DataFrame, store_path: str, rules: SiteRules = DEFA
     store = Store(snapshots.sparkSession, store_path)
     if finished := store.notes.get(FINISHED_DAYS):
         snapshots = _without_days(snapshots, finished)
-    if results := _daily_results(store, snapshots, rules):
-        back_up_listings(store)
-        _save(store, results, rules.vocabulary)
+    if add_daily_runs(store, snapshots, rules):
+        compact_recent(store)
         store.commit()
     return store
 
 
-def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAULT_RULES) -> None:
-    """Write, without committing, one run for each crawl day in ``snapshots``.
+def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAULT_RULES) -> int:
+    """Write, without committing, one run for each crawl day in ``snapshots``. Returns how many.
 
     Crawls that come late for a finished day get a further run, so their ads are not lost.
     """
-    if results := _daily_results(store, snapshots, rules):
-        _save(store, results, rules.vocabulary)
+    crawls = dated_crawls(snapshots, rules.site)
+    if crawls.days:
+        runs = daily_runs(store, crawls, snapshots, partial(attempted_urls, store))
+        do_runs(store, runs, snapshots, rules)
+    return len(crawls.days)
+
+
+def daily_runs(store: Store, crawls: DatedCrawls, snapshots: DataFrame, seen: History) -> Runs:
+    """One run per crawl day. A URL belongs to the first run that has its link and its page."""
+    run_ids = {day: run_id for run_id, day in enumerate(crawls.days, next_run_id(store))}
+    run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
+    starts = with_columns(crawls.starts.rows, run_id=run_id)
+    run_of_crawl = crawls.starts._replace(rows=starts.drop("started_at"))
+    pages = look_up(snapshots, run_of_crawl, ["crawl_id"])
+
+    links = measured(new_links_by_run(with_columns(crawls.links, run_id=run_id), pages, seen))
+    work = links._replace(rows=links.rows.where("has_page").drop("has_page"))
+    return Runs(list(run_ids.values()), starts, links.rows, work, crawls.days, run_of_crawl)
+
+
+def do_runs(
+    store: Store,
+    runs: Runs,
+    snapshots: DataFrame,
+    rules: SiteRules,
+    progress: Progress = _log_progress,
+) -> None:
+    """Back the store up, attempt the pages of the runs, and write all tables without committing."""
+
+    def parse() -> Measured:
+        if runs.run_of_crawl is None:
+            return measured_ads(attempt(runs.work, snapshots, rules))
+        pages = look_up(snapshots, runs.run_of_crawl, ["crawl_id"])
+        return measured_ads(attempt(runs.work, pages, rules, ["run_id"]))
+
+    def prepare() -> None:
+        back_up_before_run(store)
+        side_by_side(store.spark, partial(drop_repeats, store), partial(add_inherited_urls, store))
+
+    attempts, _ = side_by_side(store.spark, parse, prepare)
+    ads = attempts._replace(rows=cleaned(attempts.rows, rules.vocabulary))
+    inserted, _ = side_by_side(
+        store.spark,
+        lambda: append_new_ads(store, ads, ["run_id", *LINK_ORDER]),
+        lambda: store.add(REJECTS, rejected(attempts.rows)),
+    )
+    progress(LISTINGS.name)
+    progress(REJECTS.name)
+    side_by_side(
+        store.spark,
+        lambda: add_ad_keys(store),
+        lambda: record_attempts(store, attempts.rows, runs.run_ids, attempts.n_rows),
+        lambda: store.add(RUNS, _run_counts(runs, attempts.rows, inserted)),
+    )
+    store.notes[FINISHED_DAYS] = sorted({*store.notes.get(FINISHED_DAYS, ()), *runs.days})
+    progress(LEDGER.name)
+    progress(RUNS.name)
 
 
 def next_run_id(store: Store) -> int:
@@ -127,7 +181,7 @@ def next_run_id(store: Store) -> int:
 
 def work_list(store: Store, snapshots: DataFrame, run_id: int, site: SiteProfile) -> Measured:
     """The links that one run has to follow: those that the store's ledger lacks."""
-    links = new_links(covered_links(snapshots, site), attempted_urls(store))
+    links = new_links(covered_links(snapshots, site), partial(attempted_urls, store))
     return measured(with_columns(links, run_id=f"{run_id}L"))
 
 
@@ -139,11 +193,13 @@ def attempt(
     return validate(parse_ads(pages, rules.labels, rules.site))
 
 
-def record_attempts(store: Store, attempts: DataFrame, run_ids: Sequence[int]) -> None:
+def record_attempts(
+    store: Store, attempts: DataFrame, run_ids: Sequence[int], n_attempts: int | None = None
+) -> None:
     """Add the attempts of these runs to the ledger, unless it has them already."""
     recorded = store.notes.setdefault(FINISHED_RUNS, [])
     if not set(run_ids) <= set(recorded):
-        store.add(LEDGER, ledger_entries(attempts))
+        store.add(LEDGER, ledger_entries(attempts), n_attempts)
         recorded.extend(run_ids)
 
 
@@ -153,56 +209,15 @@ def _without_days(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
     return look_up(snapshots, measured(others, span_of="crawl_id"), ["crawl_id"], "left_semi")
 
 
-def _daily_results(store: Store, snapshots: DataFrame, rules: SiteRules) -> _Results | None:
-    """One run per crawl day. A URL belongs to the first run that has its link and its page."""
-    crawls = dated_crawls(snapshots, rules.site)
-    if not crawls.days:
-        return None
-    run_ids = {day: run_id for run_id, day in enumerate(crawls.days, next_run_id(store))}
-    run_id = f"try_element_at({constant(run_ids, 'map<string,bigint>')}, string(date(started_at)))"
-    starts = with_columns(crawls.starts.rows, run_id=run_id)
-    pages = look_up(snapshots, crawls.starts._replace(rows=starts.drop("started_at")), ["crawl_id"])
-
-    links = with_columns(crawls.links, run_id=run_id)
-    links = measured(new_links_by_run(links, pages, attempted_urls(store)))
-    work = links._replace(rows=links.rows.where("has_page").drop("has_page"))
-    attempts = _saved_attempts(work, pages, rules, ["run_id"])
-    return _Results(list(run_ids.values()), starts, links.rows, attempts, crawls.days)
-
-
-def _saved_attempts(
-    work: Measured, snapshots: DataFrame, rules: SiteRules, scope: Sequence[str] = ()
-) -> Measured:
-    return measured(attempt(work, snapshots, rules, scope), broadcast_columns=["code", "url"])
-
-
-def _save(
-    store: Store, results: _Results, vocabulary: Vocabulary, progress: Progress = _log_progress
-) -> None:
-    attempts = results.attempts.rows
-    store.notes[FINISHED_DAYS] = sorted({*store.notes.get(FINISHED_DAYS, ()), *results.days})
-    ads = results.attempts._replace(rows=cleaned(attempts, vocabulary))
-    inserted = merge_ads(store, ads, ["run_id", *LINK_ORDER])
-    progress(LISTINGS.name)
-    store.add(REJECTS, rejected(attempts))
-    progress(REJECTS.name)
-    add_inherited_urls(store)
-    n_files = max(_MIN_LEDGER_FILES, results.attempts.n_rows // _ENTRIES_PER_FILE)
-    record_attempts(store, attempts.coalesce(n_files), results.run_ids)
-    progress(LEDGER.name)
-    store.add(RUNS, _run_counts(results, inserted))
-    progress(RUNS.name)
-
-
-def _run_counts(results: _Results, inserted: DataFrame) -> DataFrame:
+def _run_counts(runs: Runs, attempts: DataFrame, inserted: DataFrame) -> DataFrame:
     """One row per run, even for one that had no snapshot at all."""
-    listed = f"explode({constant(results.run_ids, 'array<bigint>')}) AS run_id"
+    listed = f"explode({constant(runs.run_ids, 'array<bigint>')}) AS run_id"
     outcome = "if(reject_reason IS NULL, 'accepted', 'rejected') AS outcome"
     events = [
         inserted.sparkSession.range(0, 1, 1, 1).selectExpr(listed),
-        results.starts.select("run_id", "started_at"),
-        results.links.selectExpr("run_id", "'new_urls' AS outcome"),
-        results.attempts.rows.selectExpr("run_id", outcome),
+        runs.starts.select("run_id", "started_at"),
+        runs.links.selectExpr("run_id", "'new_urls' AS outcome"),
+        attempts.selectExpr("run_id", outcome),
         inserted.selectExpr("run_id", "'inserted' AS outcome"),
     ]
     counted = ("new_urls", "rejected", "accepted", "inserted")

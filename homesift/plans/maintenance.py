@@ -1,21 +1,47 @@
 """Looking after a store: its safety copy, and the growing number of its files."""
 
-from homesift.sources.backup import SOURCE_NOTES, open_backup, write_backup
+from collections import Counter
+from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate, takewhile
+
+from homesift.session import side_by_side
+from homesift.sources.backup import (
+    SOURCE_FOLDERS,
+    SOURCE_NOTES,
+    Damage,
+    DamagedBackupError,
+    damage_in,
+    has_backup,
+    open_backup,
+    write_backup,
+)
 from homesift.sources.files import Files
 from homesift.sources.listing_store import (
+    AD_KEYS,
     FINISHED_DAYS,
     FINISHED_RUNS,
     HIGHEST_INHERITED_RUN,
+    INGEST_JOB,
     LEDGER,
     LISTINGS,
     LISTINGS_ARE_DISTINCT,
+    OPEN_CRAWL_TABLES,
     REJECTS,
     RUNS,
 )
 from homesift.sources.store import Store, Table
+from homesift.sources.stream_progress import withdraw_batches
+
+# How much of the safety copy a run reads again to verify it.
+SCRUB_BYTES = "spark.homesift.scrubBytes"
+_DEFAULT_SCRUB_BYTES = 4 * 1024**3
 
 _FILE_BYTES = 128 * 1024 * 1024
 _MIN_TASKS = 4
+# So many folders of about one size are merged into one.
+_FAN_IN = 4
+_BACKED_UP = (LISTINGS, *OPEN_CRAWL_TABLES)
 
 
 def backup_path(store: Store) -> str:
@@ -23,28 +49,51 @@ def backup_path(store: Store) -> str:
     return f"{store.path}/backup"
 
 
-def back_up_listings(store: Store, path: str | None = None) -> None:
-    """Replace the safety copy. It stays as it is if the listings are missing or unreadable."""
-    if store.has(LISTINGS):
-        write_backup(store, LISTINGS, path or backup_path(store))
+def back_up_listings(store: Store, path: str | None = None) -> list[Damage]:
+    """Replace the safety copy. It stays as it is if the listings are missing or unreadable.
+
+    Every file that is kept of the earlier copy is verified. Returns those that had to be replaced.
+    """
+    if not store.has(LISTINGS):
+        return []
+    return write_backup(store, _BACKED_UP, path or backup_path(store))
+
+
+def back_up_before_run(store: Store) -> None:
+    """Let the next run be undone alone, even the first. At most ``SCRUB_BYTES`` are read again."""
+    path = backup_path(store)
+    if store.has(LISTINGS) or not has_backup(store.spark, path):
+        scrub_bytes = int(store.spark.conf.get(SCRUB_BYTES, str(_DEFAULT_SCRUB_BYTES)))
+        write_backup(store, _BACKED_UP, path, scrub_bytes)
 
 
 def restore_listings(store: Store, path: str | None = None) -> None:
     """Put the safety copy in place of the listings, and withdraw every run since it was taken.
 
-    The ledger entries, rejects and counts of those runs go in the same commit, and the runs and
-    their days no longer count as finished. Their ads can therefore be ingested again.
+    The ledger entries, rejects and counts of those runs go in the same commit. The runs, their days
+    and their batches of the stream no longer count as finished, so their ads are ingested again.
     """
     backup = open_backup(store.spark, path or backup_path(store))
-    then = backup.notes[SOURCE_NOTES]
-    store.replace(LISTINGS, backup.read(LISTINGS))
+    if damage := damage_in(backup):
+        raise DamagedBackupError(f"{backup.path} has {len(damage)} bad files, first {damage[0]}.")
+    for table in _BACKED_UP:
+        if backup.folders(table):
+            store.replace(table, backup.read(table))
+        elif store.has(table):
+            store.set_folders(table, [])
+    if store.has(AD_KEYS):
+        store.set_folders(AD_KEYS, [])
 
+    then = backup.notes[SOURCE_NOTES]
     if withdrawn := set(store.notes.get(FINISHED_RUNS, ())) - set(then.get(FINISHED_RUNS, ())):
         is_kept = f"run_id NOT IN ({', '.join(map(str, withdrawn))})"
+        is_older = set(backup.notes.get(SOURCE_FOLDERS, ())).__contains__
         for table in filter(store.has, (LEDGER, REJECTS, RUNS)):
-            store.replace(table, store.read(table).where(is_kept))
+            n_older = len(list(takewhile(is_older, store.folders(table))))
+            store.rewrite(table, n_older, lambda rows: rows.where(is_kept))
     for note in (FINISHED_RUNS, FINISHED_DAYS):
         store.notes[note] = sorted(set(store.notes.get(note, ())) & set(then.get(note, ())))
+    withdraw_batches(store, INGEST_JOB, then)
     store.notes[LISTINGS_ARE_DISTINCT] = then.get(LISTINGS_ARE_DISTINCT, False)
     store.notes.pop(HIGHEST_INHERITED_RUN, None)
     store.commit()
@@ -56,14 +105,62 @@ def compact(store: Store, *tables: Table) -> None:
     Readers see the same rows before and after. A table that is compact already is left alone.
     """
     for table in filter(store.has, tables or store.tables()):
-        paths = [store.locate(folder) for folder in store.folders(table)]
-        n_bytes = sum(Files(store.spark, path).size(path) for path in paths)
-        n_tasks = max(_MIN_TASKS, n_bytes // _FILE_BYTES)
-        if len(paths) > 1 or n_files(store, table) > 2 * n_tasks:
-            store.replace(table, store.read(table).coalesce(n_tasks))
+        folders = store.folders(table)
+        n_tasks = _n_tasks(store, folders)
+        if len(folders) > 1 or (not table.searched_by and n_files(store, table) > 2 * n_tasks):
+            store.replace(table, store.read(table).coalesce(n_tasks), store.n_rows(folders))
     store.commit()
 
 
+def compact_recent(store: Store) -> None:
+    """Merge each table's newest folders wherever four of about one size have gathered.
+
+    Done after every run, this keeps the number of folders, and the number of times that any row is
+    rewritten, logarithmic in the number of runs. A large old folder is left alone until the newer
+    ones have grown to its size, and an adopted one always. The caller commits.
+    """
+
+    def merge(table: Table, first: int) -> None:
+        folders = store.folders(table)[first:]
+        n_rows, n_tasks = store.n_rows(folders), _n_tasks(store, folders)
+        store.rewrite(table, first, lambda rows: rows.coalesce(n_tasks))
+        if not table.key and store.n_rows(store.folders(table)[first:]) != n_rows:
+            raise OSError(f"The newest folders of {table.name} no longer have all their rows.")
+
+    steps = []
+    for table in store.tables():
+        sizes = [store.n_rows([folder]) for folder in store.folders(table)]
+        if (first := first_to_merge(sizes)) < len(sizes):
+            steps.append(partial(merge, table, first))
+    side_by_side(store.spark, *steps)
+
+
+def first_to_merge(sizes: Sequence[int | None]) -> int:
+    """How many folders of these sizes, oldest first, stay as they are. The rest become one.
+
+    A folder's tier is the logarithm of its size, or of a newer one's if that is larger. A merge
+    that would fill the next tier takes that in too, so that its rows are written only once.
+    """
+    known = list(takewhile(lambda size: size is not None, reversed(sizes)))[::-1]
+    n_unknown, first = len(sizes) - len(known), len(known)
+    while True:
+        tiers = list(accumulate(map(_tier, reversed(known)), max))[::-1]
+        full = [tier for tier, n_folders in Counter(tiers).items() if n_folders >= _FAN_IN]
+        if not full:
+            return n_unknown + first
+        first = tiers.index(max(full))
+        known[first:] = [sum(known[first:])]
+
+
 def n_files(store: Store, table: Table) -> int:
     """How many data files a reader of the whole table opens."""
     return len(store.read_files(table).inputFiles())
+
+
+def _tier(n_rows: int) -> int:
+    return 0 if n_rows < _FAN_IN else 1 + _tier(n_rows // _FAN_IN)
+
+
+def _n_tasks(store: Store, folders: Sequence[str]) -> int:
+    n_bytes = sum(Files(store.spark, path).size(path) for path in map(store.locate, folders))
+    return max(_MIN_TASKS, n_bytes // _FILE_BYTES)

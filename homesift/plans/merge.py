@@ -1,26 +1,52 @@
 """Bringing cleaned ads into a store. The caller commits, so a failed write changes nothing."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from homesift.operators.merging import as_ad_states, first_per_ad, latest_ad_states, new_ads
+from homesift.operators.merging import (
+    as_ad_states,
+    first_per_ad,
+    latest_ad_states,
+    measured_ads,
+    new_ads,
+)
 from homesift.operators.skew import Measured, measured
-from homesift.sources.listing_store import LATEST_LISTINGS, LISTINGS, LISTINGS_ARE_DISTINCT
+from homesift.session import side_by_side
+from homesift.sources.listing_store import (
+    LATEST_LISTINGS,
+    LISTINGS,
+    LISTINGS_ARE_DISTINCT,
+    add_ad_keys,
+    stored_ad_keys,
+)
 from homesift.sources.store import Store
 from homesift.sources.tables import conformed
 
 
-def merge_ads(store: Store, ads: DataFrame | Measured, order: Sequence[str]) -> DataFrame:
+def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append the ads that the listings lack, the first of each by ``order``, and return them.
 
-    A history that was taken over may repeat ads, so the first merge rewrites it without repeats.
-    Every later one only reads the stored keys.
+    The first merge stores the keys of all listings. Every later one reads no listing, and only
+    those files of the keys that may hold one of its own.
     """
-    if store.has(LISTINGS) and not store.notes.get(LISTINGS_ARE_DISTINCT):
+    batch, _ = side_by_side(store.spark, partial(measured_ads, ads), partial(drop_repeats, store))
+    inserted = append_new_ads(store, batch, order)
+    add_ad_keys(store)
+    return inserted
+
+
+def drop_repeats(store: Store) -> None:
+    """A history that was taken over may repeat ads. Rewrite it without them, once."""
+    if store.folders(LISTINGS) and not store.notes.get(LISTINGS_ARE_DISTINCT):
         store.replace(LISTINGS, first_per_ad(store.read(LISTINGS)))
     store.notes[LISTINGS_ARE_DISTINCT] = True
-    return store.add(LISTINGS, new_ads(ads, order, store.read(LISTINGS)))
+
+
+def append_new_ads(store: Store, ads: Measured, order: Sequence[str]) -> DataFrame:
+    """The step of ``merge_ads`` between ``drop_repeats`` and ``add_ad_keys``."""
+    return store.add(LISTINGS, new_ads(ads, order, partial(stored_ad_keys, store)))
 
 
 def upsert_latest(store: Store, ads: DataFrame) -> None:

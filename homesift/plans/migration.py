@@ -17,10 +17,14 @@ def import_tables(
 ) -> DataFrame:
     """Write the best file of each installation to ``<folder>/listings``.
 
+    ``files`` has a row for each file with its ``csv_text``, or a row for each ``record``.
     ``<folder>/file_report`` gets the state of every file, so that corrupt ones can be followed up.
     """
-    states = write_table(legacy.file_states(files), f"{folder}/file_report")
-    listings = legacy.imported_listings(files, legacy.restore_choices(files, states), vocabulary)
+    check, read = legacy.file_states, legacy.imported_listings
+    if "csv_text" not in files.columns:
+        check, read = legacy.record_states, legacy.imported_records
+    states = write_table(check(files), f"{folder}/file_report")
+    listings = read(files, legacy.restore_choices(files, states), vocabulary)
     return write_table(listings, f"{folder}/listings")
 
 

@@ -1,34 +1,111 @@
-"""The one safety copy of a table, which is a store of its own."""
+"""The one safety copy of some tables, which is a store of its own.
+
+Its manifest has the size and the checksum of every file. A backup therefore keeps only those
+folders of the one before that it finds intact, and a restore refuses a copy that is not.
+"""
+
+import logging
+from collections.abc import Collection, Sequence
+from functools import partial
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from homesift.functions.sql import constant
+from homesift.session import side_by_side
 from homesift.sources.files import Files
 from homesift.sources.store import Store, Table, is_adopted
 
-# The copy's notes: which folder of the source each of its own holds, and the source's notes then.
+_log = logging.getLogger(__name__)
+
+# The copy's notes: which folder of the source each of its own holds, and the files of each.
 _COPIES = "copies"
+_FILES = "files"
+# The source's notes when the copy was taken, and the folders of all its tables.
 SOURCE_NOTES = "source_notes"
+SOURCE_FOLDERS = "source_folders"
+
+
+class Damage(NamedTuple):
+    """A file of a copy that is ``missing`` (or unreadable), ``changed`` or ``unexpected``."""
+
+    folder: str
+    name: str
+    fault: str
+
+
+class DamagedBackupError(OSError):
+    """The safety copy is not as it was written."""
+
 
+class _File(NamedTuple):
+    n_bytes: int
+    # None if the file was only listed.
+    sha256: str | None
+    modified_millis: int
 
-def write_backup(source: Store, table: Table, path: str) -> None:
-    """Make the copy under ``path`` equal to the table. The earlier one counts until it is whole.
 
-    A store's folders never change, so only those that the copy lacks are read and written.
+_Folders = dict[str, dict[str, _File]]
+
+
+def write_backup(
+    source: Store, tables: Table | Sequence[Table], path: str, scrub_bytes: int | None = None
+) -> list[Damage]:
+    """Make the copy under ``path`` equal to the tables. The earlier one counts until it is whole.
+
+    A store's folders never change, so only those are copied that the earlier copy lacks or holds in
+    a damaged state. Returns the damage that was found and repaired.
+
+    All kept files are read to verify them, unless they exceed ``scrub_bytes``. Then all are still
+    listed, and those that were modified are read, but of the others only so many bytes: a different
+    share each time, so that frequent backups of a large table find silent decay in their turn.
     """
-    backup = Store(source.spark, path)
+    tables = [tables] if isinstance(tables, Table) else tables
+    backup = Store(source.spark, path, salvage=True)
     is_source = Files(source.spark, path).qualified(path) == _qualified(source)
     if is_source or (backup.tables() and _COPIES not in backup.notes):
         raise FileExistsError(f"{path} holds a store that is not a safety copy.")
 
-    earlier, copies = backup.notes.get(_COPIES, {}), {}
-    for folder in source.folders(table):
-        if folder not in earlier or is_adopted(folder):
-            backup.add(table, source.read_files(table, [folder]))
-            earlier[folder] = backup.folders(table)[-1]
-        copies[folder] = earlier[folder]
-    backup.set_folders(table, list(copies.values()))
-    backup.notes = {_COPIES: copies, SOURCE_NOTES: source.notes}
+    wanted = {folder: table for table in tables for folder in source.folders(table)}
+    recorded = _recorded_files(backup)
+    copies = {
+        folder: copy
+        for folder, copy in backup.notes.get(_COPIES, {}).items()
+        if folder in wanted and copy in recorded and not is_adopted(folder)
+    }
+    files = {copy: recorded[copy] for copy in copies.values()}
+
+    def copy_anew(folders: Sequence[str]) -> list[str]:
+        steps = (partial(_copy, source, wanted[folder], folder, backup) for folder in folders)
+        copies.update(zip(folders, side_by_side(source.spark, *steps)))
+        return [copies[folder] for folder in folders]
+
+    new = copy_anew([folder for folder in wanted if folder not in copies])
+    found = _inspected(backup, copies.values(), _is_due(backup, files, new, scrub_bytes))
+    if damage := _differences(files, found):
+        _log.warning("Repairing %d files of the copy at %s, first %s", len(damage), path, damage[0])
+        spoilt = {file.folder for file in damage}
+        found |= _inspected(backup, copy_anew([it for it in wanted if copies[it] in spoilt]))
+
+    for table in tables:
+        backup.set_folders(_as_stored(table), [copies[folder] for folder in source.folders(table)])
+    backup.notes = {
+        _COPIES: copies,
+        _FILES: {
+            copy: {name: it if it.sha256 else files[copy][name] for name, it in found[copy].items()}
+            for copy in copies.values()
+        },
+        SOURCE_NOTES: source.notes,
+        SOURCE_FOLDERS: [folder for table in source.tables() for folder in source.folders(table)],
+    }
     backup.commit()
+    return damage
+
+
+def has_backup(spark: SparkSession, path: str) -> bool:
+    """Whether a copy was ever finished under ``path``, whatever has become of it."""
+    return Store(spark, path, salvage=True).version > 0
 
 
 def open_backup(spark: SparkSession, path: str) -> Store:
@@ -39,5 +116,81 @@ def open_backup(spark: SparkSession, path: str) -> Store:
     return backup
 
 
+def damage_in(backup: Store) -> list[Damage]:
+    """Read every file of a copy, and return those that are not as they were written."""
+    recorded = _recorded_files(backup)
+    return _differences(recorded, _inspected(backup, recorded))
+
+
+def _copy(source: Store, table: Table, folder: str, backup: Store) -> str:
+    copy = backup.write_folder(_as_stored(table), source.read_files(table, [folder]))
+    if source.n_rows([folder]) not in (None, backup.n_rows([copy])):
+        raise OSError(f"{source.locate(folder)} no longer has the rows that were written to it.")
+    return copy
+
+
+def _as_stored(table: Table) -> Table:
+    """The table as plain rows, so that a copied folder keeps its place among the layers."""
+    return Table(table.name, table.file_schema)
+
+
+def _recorded_files(backup: Store) -> _Folders:
+    folders = backup.notes.get(_FILES, {})
+    return {it: {name: _File(*file) for name, file in folders[it].items()} for it in folders}
+
+
+def _is_due(backup: Store, kept: _Folders, new: Sequence[str], scrub_bytes: int | None) -> str:
+    """Which files are read in this backup."""
+    files = [file for folder in kept.values() for file in folder.values()]
+    n_bytes = sum(file.n_bytes for file in files)
+    if scrub_bytes is None or n_bytes <= scrub_bytes:
+        return "true"
+    # A power of two changes seldom as the table grows, so no file keeps missing its turn.
+    n_turns = 1 << (ceil(n_bytes / max(scrub_bytes, 1)) - 1).bit_length()
+    return f"""array_contains({constant(new, "array<string>")}, folder)
+        OR modified_millis > {max(file.modified_millis for file in files)}
+        OR crc32(name) % {n_turns} = {backup.version % n_turns}"""
+
+
+def _inspected(backup: Store, folders: Collection[str], is_due: str = "true") -> _Folders:
+    """The files that these folders hold now. The executors read those that are due."""
+    found: _Folders = {folder: {} for folder in folders}
+    paths = list(filter(Files(backup.spark, backup.path).exists, map(backup.locate, folders)))
+    if not paths:
+        return found
+    reader = backup.spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
+    )
+    place = "_metadata.file_path, '^.*/([^/]+/[0-9]{9}-[0-9a-f]{12})/(.*)'"
+    files = reader.load(paths).selectExpr(
+        f"regexp_extract({place}, 1) AS folder",
+        f"regexp_extract({place}, 2) AS name",
+        "unix_millis(_metadata.file_modification_time) AS modified_millis",
+        *("length", "content"),
+    )
+    read, listed = (
+        files.where(condition).selectExpr("folder", "name", "length", checksum, "modified_millis")
+        for condition, checksum in ((is_due, "sha2(content, 256)"), (f"NOT ({is_due})", "NULL"))
+    )
+    for folder, name, *file in read.union(listed).collect():
+        found[folder][name] = _File(*file)
+    return found
+
+
+def _differences(recorded: _Folders, found: _Folders) -> list[Damage]:
+    def fault(then: _File | None, now: _File | None) -> str | None:
+        if then is None or now is None:
+            return "unexpected" if now else "missing"
+        is_same = now.n_bytes == then.n_bytes and now.sha256 in (None, then.sha256)
+        return None if is_same else "changed"
+
+    return [
+        Damage(folder, name, kind)
+        for folder, files in recorded.items()
+        for name in sorted({*files, *found[folder]})
+        if (kind := fault(files.get(name), found[folder].get(name)))
+    ]
+
+
 def _qualified(store: Store) -> str:
     return Files(store.spark, store.path).qualified(store.path)

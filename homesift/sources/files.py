@@ -36,6 +36,10 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def largest_size(self, path: str) -> int:
+        """The bytes of a file, or of the largest one in a folder."""
+        return max((it.getLen() for it in self._system.listStatus(self._path(path))), default=0)
+
     def parquet_columns(self, path: str) -> list[str] | None:
         """The columns of one of the Parquet files under ``path``; ``None`` if there is none.
 
@@ -65,6 +69,12 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder to a path that is still free."""
+        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        ends = self._system, self._path(source), self._system, self._path(target)
+        copier.copy(*ends, False, False, self._system.getConf())
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:

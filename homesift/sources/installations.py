@@ -1,7 +1,7 @@
 """The folders of old single-machine installations, gathered as ``<root>/<region number>/...``.
 
-Each file is read as one value: its records may span lines, and their order matters. A file once had
-to fit one machine's memory, so it fits a task's.
+Their tables and seen lists are read in splits, so they may be of any size. A log, with its two
+lines for each run, is read as one value.
 """
 
 import re
@@ -9,20 +9,23 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.text import matched
+from homesift.operators.skew import saved
 from homesift.sources.files import Files
+from homesift.sources.split_csv import read_records
 
 
-def read_table_files(spark: SparkSession, root: str) -> DataFrame:
-    """The installations' CSV files, in the columns of ``legacy_files``."""
-    return _whole_files(spark, root, "*.csv").selectExpr(
-        "xxhash64(file_path) AS file_id", "pref", "file_name", "value AS csv_text"
-    )
+def read_table_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``record`` of their CSV files with its ``row_no``, ``pref`` and file's id and name."""
+    records = read_records(spark, root, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    file = ("xxhash64(file_path) AS file_id", "substring_index(file_path, '/', -1) AS file_name")
+    return saved(records.selectExpr(*file, _region(spark, root, "file_path"), "row_no", "record"))
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of their ``log.txt``, in the columns of ``log_lines``, counted within each log."""
     lines = r"posexplode(split(btrim(value, '\n'), '\n')) AS (line_id, log_text)"
-    logs = _whole_files(spark, root, "log.txt").selectExpr("pref", lines)
+    logs = spark.read.text(root, wholetext=True, pathGlobFilter="log.txt", recursiveFileLookup=True)
+    logs = logs.selectExpr(_region(spark, root, "_metadata.file_path"), lines)
     return logs.selectExpr("bigint(line_id) AS line_id", "pref", "log_text")
 
 
@@ -32,10 +35,7 @@ def read_seen_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.selectExpr("value AS url", "string(NULL) AS outcome", "0L AS run_id")
 
 
-def _whole_files(spark: SparkSession, root: str, names: str) -> DataFrame:
-    files = spark.read.text(root, wholetext=True, pathGlobFilter=names, recursiveFileLookup=True)
+def _region(spark: SparkSession, root: str, file_path: str) -> str:
     depth = len(re.split("/+", Files(spark, root).qualified(root)))
-    region = matched("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}([^/]+)/")
-    return files.selectExpr(
-        "_metadata.file_path", "_metadata.file_name", f"bigint({region}) AS pref", "value"
-    )
+    folder = matched(file_path, f"^(?:[^/]+/+){{{depth}}}([^/]+)/")
+    return f"bigint({folder}) AS pref"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
 from homesift.operators.ledger import clean_lines
-from homesift.operators.merging import with_listing_ids
-from homesift.operators.skew import KEY_HASH
+from homesift.operators.merging import with_ad_key, with_listing_ids
+from homesift.operators.skew import KEY_HASH, Measured
 from homesift.sources.store import Store, Table
 
 # Taken-over rows are placed by ``listing_id``, fed ones by ``record_id``, crawled ones by link.
@@ -14,6 +14,8 @@ _PLACES = {"record_id": "bigint", "crawl_id": "bigint", "page_no": "int", "link_
 LISTINGS = Table(
     "listings", {**schemas.LISTINGS, **_PLACES}, required=schemas.REQUIRED_COLUMNS["listings"]
 )
+# The key of each listing, so that a merge need not read the listings.
+AD_KEYS = Table("ad_keys", {"ad_key": "string"}, searched_by=("ad_key",))
 # Lines that were taken over may have stray white space; the store's own entries are exact.
 INHERITED_LEDGER = Table(
     "inherited_ledger", schemas.URL_LEDGER, required=schemas.REQUIRED_COLUMNS["url_ledger"]
@@ -36,6 +38,28 @@ LATEST_LISTINGS = Table(
     key=("ad_key",),
 )
 
+# What the crawls that arrive in pieces still wait for.
+CRAWL_STARTS = Table(
+    "crawl_starts", {"crawl_id": "bigint", "started_at": "timestamp_ntz"}, key=("crawl_id",)
+)
+PENDING_LINKS = Table(
+    "pending_links",
+    {
+        "crawl_id": "bigint",
+        "page_no": "int",
+        "url": "string",
+        "fetched_at": "timestamp_ntz",
+        "fetched": "boolean",
+        "hrefs": "array<string>",
+    },
+    key=("crawl_id", "page_no"),
+)
+UNMATCHED_PAGES = Table("unmatched_pages", {**schemas.PAGE_SNAPSHOTS, "batch_no": "bigint"})
+OPEN_CRAWL_TABLES = (CRAWL_STARTS, PENDING_LINKS, UNMATCHED_PAGES)
+
+# The name under which the stream that fills these tables keeps its progress.
+INGEST_JOB = "ingest"
+
 # The store's notes.
 FINISHED_RUNS = "run_ids"
 FINISHED_DAYS = "run_days"
@@ -63,18 +87,35 @@ def whole_ledger(store: Store) -> DataFrame:
     return clean_lines(store.read(INHERITED_LEDGER)).unionByName(store.read(LEDGER))
 
 
-def attempted_urls(store: Store) -> DataFrame:
-    """The ``url`` of every entry of the whole ledger, in the form that is quickest to search."""
-    own = store.read_files(LEDGER).select("url", KEY_HASH)
+def attempted_urls(store: Store, batch: Measured) -> DataFrame:
+    """The ``url`` of each entry in those files of the whole ledger that ``batch`` may match."""
+    own = store.read_files_for(LEDGER, batch).select("url", KEY_HASH)
     if store.has(INHERITED_URLS):
-        return own.union(store.read_files(INHERITED_URLS))
+        return own.union(store.read_files_for(INHERITED_URLS, batch))
     return own.union(clean_lines(store.read(INHERITED_LEDGER)).selectExpr("url", "xxhash64(url)"))
 
 
 def add_inherited_urls(store: Store) -> None:
     """Write ``INHERITED_URLS``, unless that was done before."""
     if store.has(INHERITED_LEDGER) and not store.has(INHERITED_URLS):
-        store.add(INHERITED_URLS, clean_lines(store.read(INHERITED_LEDGER)))
+        lines = clean_lines(store.read(INHERITED_LEDGER))
+        store.add(INHERITED_URLS, lines.select("url").distinct())
+
+
+def stored_ad_keys(store: Store, batch: Measured) -> DataFrame:
+    """The ``ad_key`` of at least those listings that share it with a row of ``batch``."""
+    if _has_keys_of(store, store.folders(LISTINGS)):
+        return store.read_files_for(AD_KEYS, batch)
+    return with_ad_key(store.read(LISTINGS))
+
+
+def add_ad_keys(store: Store) -> None:
+    """Add the keys of the newest listings to ``AD_KEYS``, or write it anew if it lacks others."""
+    folders = store.folders(LISTINGS)
+    write = store.replace
+    if _has_keys_of(store, folders[:-1]):
+        write, folders = store.add, folders[-1:]
+    write(AD_KEYS, with_ad_key(store.read_files(LISTINGS, folders)), store.n_rows(folders))
 
 
 def numbered_listings(store: Store) -> DataFrame:
@@ -82,3 +123,8 @@ def numbered_listings(store: Store) -> DataFrame:
     if not store.has(LISTINGS):
         raise FileNotFoundError(f"There are no listings at {store.path}.")
     return with_listing_ids(store.read(LISTINGS), ["run_id", *_PLACES]).select(*schemas.LISTINGS)
+
+
+def _has_keys_of(store: Store, listing_folders: list[str]) -> bool:
+    """Listings are only appended, so their keys are complete if there are as many."""
+    return store.n_rows(store.folders(AD_KEYS)) == store.n_rows(listing_folders)

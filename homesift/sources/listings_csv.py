@@ -1,14 +1,16 @@
 """Listings as CSV, for spreadsheets and dataframe libraries."""
 
 import re
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions import csv_text
-from homesift.functions.sql import constant, quote, with_columns, with_costly_columns
+from homesift.functions.sql import constant, quote, quote_all, with_columns, with_costly_columns
 from homesift.functions.text import parsed_json
 from homesift.schemas import LISTINGS, Schema, ddl
 from homesift.sources.files import Files
+from homesift.sources.split_csv import read_records
 from homesift.sources.tables import conformed
 
 # RFC 4180, with every one of Spark's defaults switched off that would alter a value.
@@ -22,8 +24,9 @@ _DIALECT = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# A file with line breaks inside values can't be split, so its size limits a reader's parallelism.
+# Splitting a file with line breaks inside values costs a shuffle, so an export writes small ones.
 _RECORDS_PER_FILE = 250_000
+_LARGEST_WHOLE_FILE = 512 * 1024 * 1024
 # A file with a column for every label is read whole. It holds the fewer records the wider they are.
 _WIDE_FILE_BYTES = 16 * 1024 * 1024
 _VALUE_BYTES_PER_RECORD = 256
@@ -45,16 +48,25 @@ def write_listings_csv(listings: DataFrame, path: str, schema: Schema = LISTINGS
     writer.mode("overwrite").csv(path)
 
 
-def read_listings_csv(spark: SparkSession, path: str, schema: Schema = LISTINGS) -> DataFrame:
+def read_listings_csv(
+    spark: SparkSession, path: str, schema: Schema = LISTINGS, in_splits: bool | None = None
+) -> DataFrame:
     """Read an export with declared types, matching columns by their header.
 
     A value that doesn't fit its type, or a file with another header than the first, fails the job.
+    Read ``in_splits``, a file is shared by many tasks and gives the same rows. By default that is
+    done if any file is too large for one task.
     """
     header = _header(spark, path)
     nested = {name for name in header if _is_nested(schema.get(name, ""))}
     flat = {name: "string" if name in nested else schema.get(name, "string") for name in header}
-    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.schema(ddl(flat)).csv(path)
+    if in_splits is None:
+        in_splits = Files(spark, path).largest_size(path) > _LARGEST_WHOLE_FILE
+    if in_splits:
+        rows = _typed_records(read_records(spark, path), flat)
+    else:
+        reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
+        rows = reader.schema(ddl(flat)).csv(path)
     parsed = {name: parsed_json(name, schema[name], mode="FAILFAST") for name in nested}
     return conformed(with_columns(rows, **parsed), schema)
 
@@ -114,6 +126,18 @@ def read_label_columns_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _typed_records(records: DataFrame, schema: Schema) -> DataFrame:
+    is_data = f"""CASE
+        WHEN record IS NULL THEN raise_error('A quote is never closed in ' || file_path)
+        WHEN row_no > 0 THEN true
+        WHEN {csv_text.values("record")} = array({quote_all(schema)}) THEN false
+        ELSE raise_error('Another header than the first in ' || file_path) END"""
+    options = {name: _DIALECT[name] for name in _DIALECT if name != "lineSep"}
+    options = quote_all(chain(*options.items(), ["mode", "FAILFAST"]))
+    parsed = f"from_csv(record, {quote(ddl(schema))}, map({options}))"
+    return records.where(is_data).selectExpr(f"inline_outer(array({parsed}))")
+
+
 def _quoted(text: str) -> str:
     return '"' + text.replace('"', '""') + '"'
 

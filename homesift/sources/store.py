@@ -12,16 +12,18 @@ A store has one writer at a time. Manifests before the newest are only a record
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.functions.sql import with_columns
 from homesift.operators.skew import KEY_HASH, Measured, first_per_key, measured, narrowed
 from homesift.schemas import Schema
+from homesift.sources import key_index
 from homesift.sources.files import Files
 from homesift.sources.tables import conformed, never_null, read_table, require_columns
 
@@ -34,7 +36,7 @@ class Table:
     schema: Schema
     # If there is a key, a later row replaces an earlier one of that key.
     key: Sequence[str] = ()
-    # The files are sorted by a stored hash of these columns, so a search can skip most of each.
+    # The files are laid out by a hash of these columns, so that a search opens few of them.
     searched_by: Sequence[str] = ()
     # The columns that adopted files must have. The first is never null in them.
     required: Sequence[str] = ()
@@ -49,19 +51,20 @@ class Table:
 class Store:
     """The store at ``path`` as of its last commit, with any changes made through this object.
 
-    A missing store is empty. An unreadable one raises, so that it is never taken for empty.
+    A missing store is empty. An unreadable one raises, so that it is never taken for empty, unless
+    it is opened to ``salvage`` its last commit that can be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, salvage: bool = False) -> None:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._version = self._newest_version()
-        manifest = {"tables": {}, "notes": {}}
-        if self._version:
-            manifest = json.loads(self._files.read_text(self._manifest(self._version)))
+        self.version = self._newest_version()
+        manifest = self._newest_manifest(salvage)
         self._folders: dict[str, list[str]] = manifest["tables"]
         self._tables = {entry["name"]: Table(**entry) for entry in manifest.get("definitions", ())}
+        # For each of the store's own folders: its ``n_rows``, and any filter's ``block_bits``.
+        self._facts: dict[str, dict[str, int | None]] = manifest.get("folders", {})
         # Small facts that are committed together with the tables, such as which runs are done.
         self.notes: dict[str, Any] = manifest["notes"]
 
@@ -77,6 +80,11 @@ class Store:
         """The names of the table's folders, oldest first. Only adopted ones hold a colon."""
         return list(self._folders.get(table.name, ()))
 
+    def n_rows(self, folders: Sequence[str]) -> int | None:
+        """How many rows were written to these folders; ``None`` if that is not known of all."""
+        counts = [self._facts.get(folder, {}).get("n_rows") for folder in folders]
+        return None if None in counts else sum(counts)
+
     def locate(self, folder: str) -> str:
         """The path of one of those folders."""
         return folder if is_adopted(folder) else f"{self.path}/{folder}"
@@ -96,28 +104,73 @@ class Store:
         unchanged = first.join(F.broadcast(changed.rows), same_key, "left_anti")
         return unchanged.select(*table.schema).union(_newest(table, changes))
 
-    def read_matching(self, table: Table, batch: Measured) -> DataFrame:
-        """The rows of a table with a key whose key ``batch`` has. No other row is shuffled."""
-        rows = _newest(table, narrowed(self.read_files(table), batch, table.key))
-        return rows if batch.fits_broadcast else rows.join(batch.rows, list(table.key), "left_semi")
+    def read_matching(self, table: Table, batch: Measured, by: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table with a key whose key ``batch`` has. No other row is shuffled.
+
+        They may also be matched ``by`` some columns of the key.
+        """
+        by = list(by or table.key)
+        rows = _newest(table, narrowed(self.read_files(table), batch, by))
+        rows = rows if batch.fits_broadcast else rows.join(batch.rows, by, "left_semi")
+        return rows.select(*table.schema)
+
+    def read_files_for(self, table: Table, batch: Measured) -> DataFrame:
+        """Those files of a table that is ``searched_by`` a key that may hold one of ``batch``."""
+        block_bits = {
+            self.locate(folder): self._facts.get(folder, {}).get("block_bits")
+            for folder in self.folders(table)
+        }
+        return self._scan(table, key_index.paths_to_open(block_bits, batch, table.searched_by))
 
     def read_files(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """Everything that is stored in the table's folders, or in some of them."""
         folders = self.folders(table) if folders is None else folders
         own = [self.locate(folder) for folder in folders if not is_adopted(folder)]
-        rows = read_table(self.spark, table.file_schema, *own)
+        rows = self._scan(table, own)
         if adopted := list(filter(is_adopted, folders)):
             foreign = read_table(self.spark, table.file_schema, *adopted)
             rows = never_null(foreign, table.required[:1]).select(*rows.columns).union(rows)
         return rows
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows``, or upsert them if the table has a key. Returns them as written."""
-        return self._write(table, rows, after=self.folders(table))
+    def add(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Append ``rows``, or upsert them if the table has a key. Returns them as written.
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        The layout of a searched table depends on their number. Unless they are cheap to compute and
+        ``n_rows`` bounds it, they are saved and counted first.
+        """
+        return self._write(table, rows, self.folders(table), n_rows)
+
+    def replace(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        return self._write(table, rows, after=[])
+        return self._write(table, rows, [], n_rows)
+
+    def rewrite(self, table: Table, n_kept: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave the oldest ``n_kept`` folders alone, and replace the others by their ``change``."""
+        folders = self.folders(table)
+        rows = self.read_files(table, folders[n_kept:])
+        rows = _newest(table, rows) if table.key else rows
+        self._write(table, change(rows), folders[:n_kept], self.n_rows(folders[n_kept:]))
+
+    def write_folder(
+        self, table: Table, rows: DataFrame, layer: int = 0, n_rows: int | None = None
+    ) -> str:
+        """Write a folder that is not yet part of the table, and return its name."""
+        folder = f"{table.name}/{self.version + 1:09d}-{uuid.uuid4().hex[:12]}"
+        rows = conformed(rows, table.schema)
+        if table.key:
+            rows = with_columns(rows, _layer=str(layer))
+        if table.searched_by and n_rows is None:
+            rows, n_rows, *_ = measured(rows)
+        written, path, block_bits = Observation(), self.locate(folder), None
+        rows = rows.observe(written, F.expr("count(*) AS n_rows"))
+        if table.searched_by:
+            block_bits = key_index.write_indexed(rows, table.searched_by, path, n_rows)
+        else:
+            rows.write.parquet(path)
+        # A count before a shuffle would include the tasks that were repeated.
+        n_rows = self._scan(table, [path]).count() if block_bits else written.get["n_rows"]
+        self._facts[folder] = {"n_rows": n_rows, "block_bits": block_bits}
+        return folder
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of a table where it lies, without copying it."""
@@ -133,16 +186,17 @@ class Store:
 
     def commit(self) -> None:
         """Show all changes to readers at once. Fails if another writer committed meanwhile."""
-        version = self._version + 1
+        version = self.version + 1
         manifest = {"version": version, "tables": self._folders, "notes": self.notes}
         manifest["definitions"] = [asdict(table) for table in self.tables()]
+        manifest["folders"] = {it: self._facts[it] for it in self._used() if it in self._facts}
         self._files.publish_text(self._manifest(version), json.dumps(manifest, indent=1))
-        self._version = version
+        self.version = version
         self._files.write_text(self._hint, str(version))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed attempts, for a retention policy to remove."""
-        used = {folder for folders in self._folders.values() for folder in folders}
+        used = set(self._used())
         return [
             self.locate(folder)
             for table in self._folders
@@ -168,17 +222,30 @@ class Store:
         names = self._files.names_in(f"{self.path}/manifests")
         return int(names[-1].removesuffix(".json")) if names else 0
 
-    def _write(self, table: Table, rows: DataFrame, after: list[str]) -> DataFrame:
-        folder = f"{table.name}/{self._version + 1:09d}-{uuid.uuid4().hex[:12]}"
-        rows = conformed(rows, table.schema)
-        if table.key:
-            rows = with_columns(rows, _layer=str(len(after)))
-        if table.searched_by:
-            rows = rows.withColumn(KEY_HASH, F.xxhash64(*table.searched_by))
-            rows = rows.sortWithinPartitions(KEY_HASH)
-        rows.write.parquet(self.locate(folder))
+    def _newest_manifest(self, salvage: bool) -> dict[str, Any]:
+        for version in range(self.version, 0, -1):
+            try:
+                manifest = json.loads(self._files.read_text(self._manifest(version)))
+                if not isinstance(manifest, dict) or not {"tables", "notes"} <= manifest.keys():
+                    raise ValueError(f"{self._manifest(version)} is not a manifest.")
+                return manifest
+            except (ValueError, Py4JJavaError):
+                if not salvage:
+                    raise
+        return {"tables": {}, "notes": {}}
+
+    def _used(self) -> list[str]:
+        return [folder for folders in self._folders.values() for folder in folders]
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        return read_table(self.spark, table.file_schema, *paths, recursiveFileLookup=True)
+
+    def _write(
+        self, table: Table, rows: DataFrame, after: list[str], n_rows: int | None
+    ) -> DataFrame:
+        folder = self.write_folder(table, rows, len(after), n_rows)
         self.set_folders(table, [*after, folder])
-        return read_table(self.spark, table.schema, self.locate(folder))
+        return self.read_files(table, [folder]).select(*table.schema)
 
 
 def is_adopted(folder: str) -> bool:

@@ -14,11 +14,11 @@ from homesift.wording import Labels, Vocabulary
 _MAX_WORDING_ROWS = 10_000
 
 
-def read_table(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
+def read_table(spark: SparkSession, schema: Schema, *paths: str, **options: bool) -> DataFrame:
     """The Parquet files under ``paths``, which may be none. Columns that a file lacks are null."""
     if not paths:
         return conformed(spark.range(0).limit(0).select(), schema)
-    return spark.read.schema(ddl(schema)).parquet(*paths)
+    return spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:

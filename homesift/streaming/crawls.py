@@ -1,5 +1,7 @@
 """Jobs on a stream of page snapshots. Each returns a writer for the caller to start."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,11 +11,12 @@ from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import classify, index_pages
 from homesift.operators.skew import look_up, measured, not_in
 from homesift.plans.ingest import add_daily_runs
-from homesift.schemas import PAGE_SNAPSHOTS, SNAPSHOT_KEY
+from homesift.plans.open_crawls import add_crawl_pieces
+from homesift.schemas import SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_RULES, DEFAULT_SITE, SiteProfile, SiteRules
-from homesift.sources.listing_store import add_inherited_urls, attempted_urls
+from homesift.sources.listing_store import INGEST_JOB, add_inherited_urls, attempted_urls
 from homesift.sources.store import Store, Table
-from homesift.streaming.feeds import arrived, into_store
+from homesift.streaming.feeds import into_store
 
 _RESULTS = ("ok", "gone", "throttled", "server_error", "other")
 _HOURLY_COUNTS = ("n_fetches", *(f"n_{result}" for result in _RESULTS))
@@ -21,7 +24,6 @@ _FETCH = {"crawl_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz"}
 _LINK = ("crawl_id", "url")
 _LONGEST_DELAY = "INTERVAL 24 HOURS"
 
-CRAWL_FILES = Table("crawl_files", {"crawl_id": "bigint", "file_path": "string"})
 URL_QUEUE = Table("url_queue", {"url": "string", "crawl_id": "bigint"}, searched_by=("url",))
 FETCH_RESULTS = Table("fetch_results", {**_FETCH, "page_kind": "string", "result": "string"})
 HOURLY_HEALTH = Table(
@@ -51,16 +53,12 @@ def ingest_crawls(
 ) -> DataStreamWriter:
     """Ingest crawls as they arrive, with one run per crawl day of each batch.
 
-    If a crawl may arrive ``in_pieces``, the store notes which files hold it. A batch then rereads
-    the files of the crawls that it continues, and no others; the ledger skips what is done.
+    The safety copy is brought up to date before every batch, so a restore undoes the last one
+    alone. If a crawl may arrive ``in_pieces``, the store keeps its pending links and unmatched
+    pages for the batches that continue it. No file is read by more than one batch.
     """
-
-    def apply(store: Store, batch: DataFrame) -> None:
-        add_daily_runs(store, _with_earlier_pieces(store, batch) if in_pieces else batch, rules)
-
-    if in_pieces:
-        snapshots = snapshots.select("*", "_metadata.file_path")
-    return into_store(snapshots, store_path, "ingest", apply)
+    apply = partial(add_crawl_pieces if in_pieces else add_daily_runs, rules=rules)
+    return into_store(snapshots, store_path, INGEST_JOB, apply)
 
 
 def queue_new_urls(
@@ -76,10 +74,11 @@ def queue_new_urls(
     """
 
     def apply(store: Store, links: DataFrame) -> None:
-        urls = links.groupBy("url").agg(*exprs("min(crawl_id) AS crawl_id"))
-        attempted = attempted_urls(Store(store.spark, ledger_store) if ledger_store else store)
-        known = attempted.union(store.read_files(URL_QUEUE).select(*attempted.columns))
-        store.add(URL_QUEUE, not_in(measured(urls), known, ["url"]))
+        urls = measured(links.groupBy("url").agg(*exprs("min(crawl_id) AS crawl_id")))
+        ledger = Store(store.spark, ledger_store) if ledger_store else store
+        attempted = attempted_urls(ledger, urls)
+        known = attempted.union(store.read_files_for(URL_QUEUE, urls).select(*attempted.columns))
+        store.add(URL_QUEUE, not_in(urls, known, ["url"]))
         add_inherited_urls(store)
 
     pages = with_card_hrefs(index_pages(snapshots, site).where("fetched"), site)
@@ -154,13 +153,3 @@ def link_delays(store: Store) -> DataFrame:
     followed = store.read(LINK_DELAYS).where("page_at IS NOT NULL")
     delay = "CAST(page_at - linked_at AS INTERVAL SECOND)"
     return with_columns(followed, delay_seconds=f"double(CAST({delay} AS decimal(18, 6)))")
-
-
-def _with_earlier_pieces(store: Store, batch: DataFrame) -> DataFrame:
-    """The batch's snapshots, and those that earlier batches brought of the same crawls."""
-    noted = store.read(CRAWL_FILES)
-    pieces = store.add(CRAWL_FILES, batch.select(*CRAWL_FILES.schema).distinct())
-    touched = measured(pieces.select("crawl_id").distinct(), span_of="crawl_id")
-    files = look_up(noted, touched, ["crawl_id"]).select("file_path").distinct().collect()
-    earlier = arrived(store.spark, PAGE_SNAPSHOTS, [file.file_path for file in files])
-    return batch.drop("file_path").unionByName(look_up(earlier, touched, ["crawl_id"]))

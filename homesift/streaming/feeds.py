@@ -5,16 +5,16 @@ keep it in the store's tables rather than in executors' state stores: there it c
 shared with batch jobs, and a hot key can be aggregated before it is shuffled.
 """
 
-import re
-from collections.abc import Callable, Iterable
-from urllib.parse import unquote
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from homesift.plans.maintenance import compact_recent
 from homesift.schemas import Schema, ddl
 from homesift.sources.store import Store
-from homesift.sources.tables import read_table
+from homesift.sources.stream_progress import checkpoint_to_resume, last_batch, note_batch
 
 
 def arrivals(
@@ -27,20 +27,14 @@ def arrivals(
     return reader.parquet(folder)
 
 
-def arrived(spark: SparkSession, schema: Schema, file_uris: Iterable[str]) -> DataFrame:
-    """Some files that a stream has read, by their ``_metadata.file_path``, as a plain table."""
-    # Spark reports a path as an encoded URI, but expects one as a glob pattern.
-    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in file_uris)
-    return read_table(spark, schema, *paths)
-
-
 def into_store(
-    stream: DataFrame, store_path: str, job: str, apply: Callable[[Store, DataFrame], None]
+    stream: DataFrame, store_path: str, job: str, apply: Callable[[Store, DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` for each batch and commits its tables with the batch's id.
 
-    After a crash Spark replays the last batch, which the id shows to be done already. The writer
-    drains what has arrived and stops; give it another trigger to keep it running.
+    After a crash Spark replays the last batch, which the id shows to be done already. After a
+    restore the next start reads the files of the withdrawn batches again. The writer drains what
+    has arrived and stops; give it another trigger to keep it running.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,14 +42,18 @@ def into_store(
         # Batch ids count per checkpoint, and the query's id names the checkpoint.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = Store(spark, store_path)
-        committed = store.notes.setdefault("last_batches", {})
-        if batch_id > committed.get(query_id, -1):
+        n_behind = batch_id - last_batch(store.notes, query_id)
+        if n_behind > 1:
+            raise RuntimeError(f"Batches were withdrawn from {store_path}. Start the job again.")
+        if n_behind == 1:
             apply(store, batch)
-            committed[query_id] = batch_id
+            compact_recent(store)
+            note_batch(store, job, query_id, batch_id)
             store.commit()
 
-    return (
-        stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{store_path}/checkpoints/{job}")
-        .trigger(availableNow=True)
-    )
+    class ResumingWriter(DataStreamWriter):
+        def start(self, *args: Any, **options: Any) -> StreamingQuery:
+            folder = checkpoint_to_resume(Store(stream.sparkSession, store_path), job)
+            return super().start(*args, **options, checkpointLocation=folder)
+
+    return ResumingWriter(stream).foreachBatch(commit_batch).trigger(availableNow=True)

@@ -15,6 +15,7 @@ from homesift.operators.history import (
     updated_price_summaries,
 )
 from homesift.operators.skew import measured
+from homesift.plans.merge import merge_ads
 from homesift.plans.records import sort_records
 from homesift.sources.store import Store, Table
 from homesift.streaming.feeds import into_store
@@ -60,6 +61,14 @@ def clean_records(
     return into_store(records, store_path, "clean", partial(sort_records, vocabulary=vocabulary))
 
 
+def merge_records(
+    records: DataFrame, store_path: str, vocabulary: Vocabulary = GREEK_VOCABULARY
+) -> DataStreamWriter:
+    """Clean the records, and append to the listings the first of each ad that they lack."""
+    ads = cleaned(validate(records), vocabulary)
+    return into_store(ads, store_path, "merge", partial(merge_ads, order=["record_id"]))
+
+
 def track_prices(records: DataFrame, store_path: str) -> DataStreamWriter:
     """Upsert into ``TRACKED_PRICES`` the ads that each batch has records of.
 

@@ -14,28 +14,51 @@ from homesift.streaming.feeds import arrivals
 
 N_DELIVERIES = 3
 
+# Makes the writer of a stream job from its input and the path of its store.
+Job = Callable[[DataFrame, str], DataStreamWriter]
+
 
 def in_any_order(rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Deal all rows out to deliveries in turn, which parts copies and makes most rows late."""
     return with_columns(rows, delivery=f"monotonically_increasing_id() % {n_deliveries}")
 
 
+def in_pieces(snapshots: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+    """Deal the snapshots out by their URLs, which parts most pages from their links."""
+    return with_columns(snapshots, delivery=f"crc32(url) % {n_deliveries}")
+
+
+def in_record_order(records: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+    """Give each delivery one stretch of the record ids."""
+    first, last = records.selectExpr("min(record_id)", "max(record_id)").fillna(0).first()
+    place = f"CAST(record_id AS decimal(20)) - {first}"
+    return with_columns(records, delivery=f"({place}) * {n_deliveries} DIV {last - first + 1}")
+
+
 def in_day_order(snapshots: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Give each delivery the whole crawls that started in one stretch of days."""
-    first_day = "unix_date(date(min(fetched_at))) AS day"
-    crawls = snapshots.groupBy("crawl_id").agg(*exprs(first_day))
-    crawls = measured(crawls, figures=["coalesce(min(day), 0)", "coalesce(max(day), 0)"])
-    first, last = crawls.figures
+    dated, first, last = _with_crawl_day(snapshots)
     delivery = f"(day - {first}) * {n_deliveries} DIV {last - first + 1}"
-    return with_columns(look_up(snapshots, crawls, ["crawl_id"]), delivery=delivery).drop("day")
+    return with_columns(dated, delivery=delivery).drop("day")
+
 
+def last_day_apart(snapshots: DataFrame) -> DataFrame:
+    """Deliver the whole crawls of all days but the last, and then those of the last."""
+    dated, _, last = _with_crawl_day(snapshots)
+    return with_columns(dated, delivery=f"int(day = {last})").drop("day")
 
-def replay(
-    rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], store_path: str
-) -> Store:
+
+def replay(rows: DataFrame, job: Job, store_path: str) -> Store:
+    """The store after ``deliver``."""
+    deliver(rows, job, store_path)
+    return Store(rows.sparkSession, store_path)
+
+
+def deliver(rows: DataFrame, job: Job, store_path: str) -> DataStreamWriter:
     """Land ``rows`` one ``delivery`` at a time, and let ``job`` drain each into the store and stop.
 
-    Every delivery after the first thus resumes from the job's saved progress.
+    Every delivery after the first thus resumes from the job's saved progress. Returns the job's
+    writer, which may be started again.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "replay")
@@ -48,4 +71,12 @@ def replay(
     for number in sorted(int(name.partition("=")[2]) for name in files.names_in(staging)):
         files.rename(f"{staging}/delivery={number}", f"{landing}/{number}")
         writer.start().awaitTermination()
-    return Store(spark, store_path)
+    return writer
+
+
+def _with_crawl_day(snapshots: DataFrame) -> tuple[DataFrame, int, int]:
+    """Add the number of the ``day`` on which each crawl started. Also the first and last one."""
+    first_day = "unix_date(date(min(fetched_at))) AS day"
+    crawls = snapshots.groupBy("crawl_id").agg(*exprs(first_day))
+    crawls = measured(crawls, figures=["coalesce(min(day), 0)", "coalesce(max(day), 0)"])
+    return look_up(snapshots, crawls, ["crawl_id"]), *crawls.figures

@@ -52,7 +52,16 @@ def test_migrate_then_ingest_stream_and_export(spark, tmp_path):
     assert column_of(Store(spark, store).read(RUNS), "run_id") == [1, 2]
 
     main(["restore", store])
-    assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B"]
+    assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B", "C"]
+    main(["stream", f"{tmp_path}/landing", store])
+    assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B", "C", "D"]
+
+    main(["verify", store])
+    for path in tmp_path.glob("store/backup/listings/*/*.parquet"):
+        # Corrupted for the test.
+        path.write_text("not Parquet")
+    with pytest.raises(SystemExit, match="listings/"):
+        main(["verify", store])
 
 
 def test_rules_come_from_a_json_file(spark, data_root, tmp_path):

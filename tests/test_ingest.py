@@ -9,6 +9,7 @@ from homesift import schemas
 from homesift.operators.discovery import LINK_ORDER, new_links_by_run
 from homesift.plans.ingest import ingest, ingest_by_day, record_attempts
 from homesift.plans.maintenance import back_up_listings, compact, restore_listings
+from homesift.sources.backup import DamagedBackupError
 from homesift.sources.listing_store import LEDGER, LISTINGS, REJECTS, RUNS, start_store
 from homesift.sources.store import Store
 from tests.helpers import column_of, frame, rows_of
@@ -103,7 +104,7 @@ def test_a_run_that_dies_after_its_last_write_shows_nothing_and_can_be_redone(sp
     store = ingest(crawls(spark, FIRST_CRAWL), str(tmp_path), 1)
     assert run_counts(store) == {1: COUNTS[1]}
     assert store.read(LEDGER).count() == 3
-    assert len(store.unused_folders()) == 4
+    assert len(store.unused_folders()) == len(store.tables()) == 5
 
 
 @pytest.mark.parametrize("corrupt", ["listings", "ledger"])
@@ -164,7 +165,7 @@ def test_a_missing_or_unreadable_backup_leaves_the_store_untouched(spark, tmp_pa
     # A corrupt file, made up for the test.
     (next(tmp_path.glob("backup/listings/*")) / "torn.parquet").write_text("not Parquet")
     before = files_under(tmp_path / "manifests")
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(DamagedBackupError, match="torn.parquet"):
         restore_listings(store)
     assert files_under(tmp_path / "manifests") == before
 
