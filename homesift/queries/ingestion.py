@@ -1,9 +1,11 @@
 """Runs of the ingest, whole and in parts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.operators import discovery, pages
-from homesift.operators.ledger import clean_lines, seen_urls
+from homesift.operators.ledger import clean_lines, seen_urls, unattempted_urls
 from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import measured
 from homesift.plans import fetcher, ingest
@@ -13,7 +15,14 @@ from homesift.queries import views
 from homesift.session import new_work_folder
 from homesift.site_profile import SiteRules
 from homesift.sources import ledger_files
-from homesift.sources.listing_store import LEDGER, LISTINGS, RUNS, start_store
+from homesift.sources.listing_store import (
+    LEDGER,
+    LISTINGS,
+    RUNS,
+    add_inherited_urls,
+    attempted_urls,
+    start_store,
+)
 from homesift.sources.snapshots import read_snapshots, write_snapshots_json
 from homesift.sources.store import Store
 from homesift.sources.tables import InputTables
@@ -100,6 +109,15 @@ def discover_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetcher.write_work_list(tables.snapshots_to_parse(), seen, folder)
 
 
+def unattempted_feed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs of the feed that no run has attempted, looked up in the ledger's index."""
+    tables = InputTables(spark, data_dir)
+    store = start_store(spark, new_work_folder(spark, "store"), ledger=tables.path("url_ledger"))
+    add_inherited_urls(store)
+    store.commit()
+    return unattempted_urls(tables.raw_listings(), partial(attempted_urls, store))
+
+
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page to use for each new URL, or that it still waits for the fetcher."""
     tables = InputTables(spark, data_dir)

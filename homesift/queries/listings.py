@@ -29,9 +29,7 @@ def merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = start_store(spark, new_work_folder(spark, "store"), tables.path("listings"))
     merge_ads(store, _cleaned_records(tables), ["record_id"])
     store.commit()
-    return with_ad_key(store.read(LISTINGS)).selectExpr(
-        "ad_key", "listing_id", "run_id", "record_id", "url", "fetched_at", *views.CLEAN_AD
-    )
+    return with_ad_key(store.read(LISTINGS)).selectExpr(*views.MERGED_LISTING)
 
 
 def upsert_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +73,14 @@ def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_csv.read_listings_csv(spark, folder).selectExpr(*views.STORED_LISTING)
 
 
+def read_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings as they are loaded from CSV by tasks that each read only a split of a file."""
+    folder = new_work_folder(spark, "csv")
+    listings_csv.write_listings_csv(InputTables(spark, data_dir).listings(), folder)
+    loaded = listings_csv.read_listings_csv(spark, folder, in_splits=True)
+    return loaded.selectExpr(*views.STORED_LISTING)
+
+
 def export_label_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of a CSV export in which every unknown label has a column of its own."""
     folder = new_work_folder(spark, "label-columns")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesift.analytics import geography, market, models
+from homesift.analytics import geography, market, models, places
 from homesift.analytics.free_text import TEXT_FIELDS, fill_from_text, text_conflicts
 from homesift.analytics.price_index import price_index
 from homesift.analytics.sketches import unit_price_quantiles
-from homesift.sources.tables import InputTables
+from homesift.session import new_work_folder
+from homesift.sources.tables import InputTables, write_table
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,13 @@ def supply_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.supply_hotspots(InputTables(spark, data_dir).listings())
 
 
+def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each ad: the one that it spells in any way, or else the nearest on the map."""
+    listings = InputTables(spark, data_dir).listings()
+    known = write_table(places.places(listings), new_work_folder(spark, "places"))
+    return places.resolved_locations(listings, known)
+
+
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair asking price for each recent ad, learned from the older ones."""
     return models.estimate_prices(InputTables(spark, data_dir).listings())

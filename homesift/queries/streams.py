@@ -4,16 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homesift.functions.sql import exprs
 from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import look_up
+from homesift.plans.drills import rewind_drill
+from homesift.plans.open_crawls import pending_links, unmatched_pages
 from homesift.plans.records import CLEAN_RECORDS, QUARANTINE
 from homesift.queries import views
 from homesift.queries.ingestion import new_store
 from homesift.session import new_work_folder
-from homesift.sources.listing_store import LISTINGS, RUNS
+from homesift.sources.listing_store import LEDGER, LISTINGS, RUNS, start_store
 from homesift.sources.tables import InputTables
 from homesift.streaming import crawls, records
-from homesift.streaming.replay import in_any_order, in_day_order, replay
+from homesift.streaming.replay import in_any_order, in_day_order, in_pieces, in_record_order, replay
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,37 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ad_key(added).selectExpr("ad_key", "run_day", "url", "fetched_at", *views.CLEAN_AD)
 
 
+def ingest_crawl_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each new URL when every crawl arrives in pieces, and the ad that it added."""
+    tables = InputTables(spark, data_dir)
+    job = partial(crawls.ingest_crawls, rules=tables.rules(), in_pieces=True)
+    store = replay(in_pieces(tables.page_snapshots()), job, new_store(spark, tables).path)
+    added = with_ad_key(store.read(LISTINGS).where("crawl_id IS NOT NULL"))
+    facts = (
+        store.read(LEDGER)
+        .selectExpr("url", "outcome AS state", "string(NULL) AS ad_key")
+        .union(added.selectExpr("url", "NULL", "ad_key"))
+        .union(pending_links(store).selectExpr("url", "'pending_link'", "NULL"))
+        .union(unmatched_pages(store).selectExpr("url", "'unmatched_page'", "NULL"))
+    )
+    return facts.groupBy("url").agg(*exprs("min(state) AS state", "min(ad_key) AS ad_key"))
+
+
+def rewind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see as the stream's last batch is undone by a restore, and then done again."""
+    tables = InputTables(spark, data_dir)
+    return rewind_drill(tables.page_snapshots(), new_store(spark, tables).path, tables.rules())
+
+
+def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings after the feed is merged in batch by batch, each against the stored ad keys."""
+    tables = InputTables(spark, data_dir)
+    store = start_store(spark, new_work_folder(spark, "store"), tables.path("listings"))
+    job = partial(records.merge_records, vocabulary=tables.vocabulary())
+    store = replay(in_record_order(tables.raw_listings(), n_deliveries=6), job, store.path)
+    return with_ad_key(store.read(LISTINGS)).selectExpr(*views.MERGED_LISTING)
+
+
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's queue: each new ad URL once, from the first page that linked it."""
     tables = InputTables(spark, data_dir)

@@ -7,3 +7,4 @@ RAW_AD = (*FIELDS, "name", "description", *POSITION)
 CLEAN_AD = (*RAW_AD, "negotiable")
 N_EXTRA = "coalesce(array_size(extra_attrs), 0) AS n_extra"
 STORED_LISTING = ("listing_id", "run_id", "url", "fetched_at", *CLEAN_AD, N_EXTRA)
+MERGED_LISTING = ("ad_key", "listing_id", "run_id", "record_id", "url", "fetched_at", *CLEAN_AD)

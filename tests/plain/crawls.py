@@ -3,6 +3,7 @@
 Each public method is named after the query whose result it gives.
 """
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ _KEY = ("crawl_id", "url", "fetched_at")
 _AD = (*schemas.FIELDS, "name", "description", "lat", "lon")
 _LISTING = ("ad_key", "url", "fetched_at", *_AD, "negotiable")
 
+_Crawls = dict[int, list[Row]]
+
 
 def pick(row: Row, *names: str) -> Row:
     return {name: row.get(name) for name in names}
@@ -44,6 +47,11 @@ def _links(page: Row) -> list[Row]:
     return [{**where, "link_pos": place, "url": url} for place, url in cards if url is not None]
 
 
+def _by_day(crawls: _Crawls) -> list[_Crawls]:
+    days = grouped(crawls, lambda crawl: min(page["fetched_at"] for page in crawls[crawl]).date())
+    return [{crawl: crawls[crawl] for crawl in days[day]} for day in sorted(days)]
+
+
 @dataclass
 class _Walk:
     """One crawl's way through its list."""
@@ -269,6 +277,41 @@ class PlainCrawls:
         listings = self._after_daily_runs.listings.values()
         return [pick(ad, "run_day", *_LISTING) for ad in listings if "run_day" in ad]
 
+    def rewind_stream(self) -> list[Row]:
+        earlier = self._first_store()
+        for crawls in _by_day(self._crawls)[:-1]:
+            self._run(earlier, crawls)
+        whole = self._after_daily_runs
+        return [
+            {
+                "phase": phase,
+                "n_added": sum(run["inserted"] for run in store.runs),
+                "n_attempts": len(store.outcomes),
+                "n_rejects": sum(run["rejected"] for run in store.runs),
+                "last_day": max((run["run_day"] for run in store.runs), default=None),
+            }
+            for phase, store in (("streamed", whole), ("restored", earlier), ("resumed", whole))
+        ]
+
+    def ingest_crawl_pieces(self) -> list[Row]:
+        pieces = grouped(self._snapshots, lambda page: zlib.crc32(page["url"].encode()) % 3)
+        store, arrived = self._first_store(), defaultdict(list)
+        for number in sorted(pieces):
+            for page in pieces[number]:
+                arrived[page["crawl_id"]].append(page)
+            touched = {page["crawl_id"]: arrived[page["crawl_id"]] for page in pieces[number]}
+            for crawls in _by_day(touched):
+                self._run(store, crawls)
+
+        index = (page for page in self._snapshots if page["page_no"] is not None)
+        index = map(_best, grouped(index, itemgetter("crawl_id", "page_no")).values())
+        linked = (link["url"] for page in index if page["fetched"] for link in _links(page))
+        states = dict.fromkeys((ad["url"] for ad in self._ads), "unmatched_page")
+        states |= dict.fromkeys(linked, "pending_link")
+        states = {url: states[url] for url in states.keys() - store.seen} | store.outcomes
+        added = {ad["url"]: key for key, ad in store.listings.items() if "run_day" in ad}
+        return [{"url": url, "state": states[url], "ad_key": added.get(url)} for url in states]
+
     def rebuild_offers(self) -> list[Row]:
         offers = {}
         for page in sorted(self._ads, key=itemgetter("fetched_at", "crawl_id", "url")):
@@ -429,20 +472,20 @@ class PlainCrawls:
         listings = {ad["ad_key"]: ad for ad in reversed(self._stored)}
         return _Store({line["url"] for line in self._ledger}, listings)
 
-    def _discover(self, crawl_ids: Iterable[int], seen: set[str]) -> list[Row]:
+    def _discover(self, crawls: _Crawls, seen: set[str]) -> list[Row]:
         found = {}
-        for crawl_id in sorted(crawl_ids):
-            for link in self._walk(crawl_id).links:
+        for crawl_id in sorted(crawls):
+            for link in _Walk.through(crawls[crawl_id]).links:
                 found.setdefault(link["url"], pick(link, "url", "crawl_id", "page_no", "link_pos"))
         return [link for url, link in found.items() if url not in seen]
 
-    def _run(self, store: _Store, crawl_ids: list[int]) -> None:
-        snapshots = [page for crawl_id in crawl_ids for page in self._crawls[crawl_id]]
+    def _run(self, store: _Store, crawls: _Crawls) -> None:
+        snapshots = [page for crawl in crawls.values() for page in crawl]
         by_url = grouped(snapshots, itemgetter("url"))
         started = min((page["fetched_at"] for page in snapshots), default=None)
         run_day = started and started.date()
         counts = dict.fromkeys(("new_urls", "pending", "rejected", "accepted", "inserted"), 0)
-        for url in map(itemgetter("url"), self._discover(crawl_ids, store.seen)):
+        for url in map(itemgetter("url"), self._discover(crawls, store.seen)):
             counts["new_urls"] += 1
             if url not in by_url:
                 counts["pending"] += 1
@@ -461,15 +504,12 @@ class PlainCrawls:
     @cached_property
     def _after_one_run(self) -> _Store:
         store = self._first_store()
-        self._run(store, list(self._crawls))
+        self._run(store, self._crawls)
         return store
 
     @cached_property
     def _after_daily_runs(self) -> _Store:
-        days = defaultdict(list)
-        for crawl_id, snapshots in self._crawls.items():
-            days[min(page["fetched_at"] for page in snapshots).date()].append(crawl_id)
         store = self._first_store()
-        for day in sorted(days):
-            self._run(store, days[day])
+        for crawls in _by_day(self._crawls):
+            self._run(store, crawls)
         return store
