@@ -55,7 +55,7 @@ def setting(rows: DataFrame, name: str) -> int:
 def saved(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
     ensure_checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
 
 
 def saved_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
@@ -219,6 +219,19 @@ def not_in(batch: Measured, history: History, keys: Sequence[str]) -> DataFrame:
     return batch.rows.join(known_keys(history, batch, keys), list(keys), "left_anti")
 
 
+def _without_runaway_estimate(rows: DataFrame) -> DataFrame:
+    """Let saved rows forget an estimate of their size that no table could have.
+
+    A checkpoint inherits the estimate of its plan, and each join multiplies two. In a loop their
+    digits so multiply with every pass, until the driver takes minutes to compute one.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return rows
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), rows._jdf.schema(), False)
+    return DataFrame(fresh, spark)
+
+
 def _filter_blocks(rows: DataFrame) -> int:
     """The size of the largest Bloom filter that may be broadcast."""
     return setting(rows, BROADCAST_BYTES) // (bloom.BYTES_PER_BLOCK + _ROW_OVERHEAD_BYTES)

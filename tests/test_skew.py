@@ -19,6 +19,7 @@ from homesift.operators.skew import (
     measured,
     narrowed,
     salted_join,
+    saved,
 )
 from tests.helpers import LARGE_SCALE_SETTINGS, column_of, frame, rows_of, session_settings
 
@@ -65,6 +66,15 @@ def test_a_batch_beyond_any_one_filter_still_thins_out_the_history(spark, stored
     assert len(passed) < 9000
 
 
+def test_a_loop_of_saved_joins_does_not_inflate_the_estimate_of_its_size(spark, capsys):
+    rows = spark.range(0, 5, 1, 1)
+    for _ in range(6):
+        rows = saved(rows.join(rows, "id", "left").join(rows, "id", "left"))
+    rows.explain("cost")
+    assert "E+" not in capsys.readouterr().out
+    assert column_of(rows, "id") == list(range(5))
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark):
     rows = spark.range(90_000).selectExpr("nullif(id % 30000, 0) AS key")
     counted = HotKeys(rows, ["key"], rows_per_task=2).with_task_counts(rows)
