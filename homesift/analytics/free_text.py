@@ -1,7 +1,7 @@
 """Facts that an ad states in its heading or description instead of in their fields.
 
 A wrong value is worse than a gap. So a text gives a value only if it states exactly one, as a whole
-word, not as a range, and not in a remark about a plan or about something other than the home.
+word, not as a range, not denied, and not in a remark about a plan or about anything but the home.
 """
 
 import unicodedata
@@ -35,6 +35,7 @@ _LEVELS = {"υπογειο": -1, "ημιυπογειο": -0.5, "ισογειο":
 _HOME = "ακινητο σπιτι διαμερισμα κατοικια μεζονετα κτιριο οικοδομη πολυκατοικια ετοσ"
 _ELSEWHERE = "διπλα απεναντι κοντα χωριστα σχεδιαζεται προβλεπεται προβλεπονται δυνατοτητα θα"
 _ANNEXES = "αποθηκη παρκινγκ γκαραζ σταθμευσησ καταστημα"
+_NEGATIONS = "δεν δε οχι ουτε"
 
 _STARTS = r"(?<![\p{L}\p{N}])"
 _ENDS = r"(?![\p{L}\p{N}])"
@@ -44,12 +45,12 @@ def _any_of(words: Iterable[str]) -> str:
     return "|".join(words.split() if isinstance(words, str) else words)
 
 
-# A sentence whose subject is not the home, or its rest from a word that turns away from the home.
+# A sentence whose subject is not the home, or its rest from a word that denies or turns away.
 _OTHER_SUBJECT = (
     rf"(?<![\p{{L}}\p{{N}}] )(?:ο|η|το|οι|τα) (?![0-9])"
     rf"(?!(?:\p{{L}}+ )?(?:{_any_of(_HOME)}|{_any_of(_TYPES)}){_ENDS})"
 )
-_TURN = rf"(?:{_any_of(_ELSEWHERE)}){_ENDS}|(?:{_any_of(_ANNEXES)}) στ"
+_TURN = rf"(?:{_any_of(_ELSEWHERE)}|{_any_of(_NEGATIONS)}){_ENDS}|(?:{_any_of(_ANNEXES)}) στ"
 _ASIDE = rf"{_STARTS}(?:{_OTHER_SUBJECT}|{_TURN})[^.,!;\n]*"
 
 _NUMBER = rf"[0-9]{{1,2}}|{_any_of(_NUMBERS)}"

@@ -174,6 +174,8 @@ def test_free_text_gives_the_right_value_or_none(spark):
         "Με 2 υπνοδωμάτια. Έχει 3 υπνοδωμάτια.": {},
         "Το σχολείο χτίστηκε το 1950. Ο ιδιοκτήτης μένει στον 2ο όροφο.": {},
         "Έχει αποθήκη στο υπόγειο. Σχεδιάζεται ανακαίνιση το 2030. Υπνοδωμάτιο: 14 τ.μ.": {},
+        "Δεν είναι γκαρσονιέρα. ΟΧΙ στο ισόγειο, ούτε με 2 μπάνια.": {},
+        "Τριάρι και όχι δυάρι, στον 2ο όροφο": {"type": "Three Room", "floor": 2},
         "ΕΞΟΧΙΚΗ\xa0ΚΑΤΟΙΚΙΑ ΜΕ ΔΥΟ ΛΟΥΤΡΑ": {"type": "Cottage", "bathrooms": 2},
         normalize("NFD", "Το δυάρι είναι στον τρίτο όροφο"): {"type": "Two Room", "floor": 3},
         "Όροφος: Ημιυπόγειο. Υ/Δ: 1 Μπάνια: 2": {"floor": -0.5, "bedrooms": 1, "bathrooms": 2},
