@@ -13,15 +13,16 @@ from pyspark.sql.types import StructType
 
 from homesift.functions.sql import quote_all, with_columns
 from homesift.llm.arrays import weighted_slices
-from homesift.llm.turn_automaton import ROLES, START, STATES, UNKNOWN, Step, TurnRules, chained
+from homesift.llm.turn_automaton import START, UNKNOWN, Step, TurnRules, chained
 from homesift.operators.sequences import in_order
-from homesift.operators.skew import HotKeys, saved_with
+from homesift.operators.skew import HotKeys, look_up, saved_with
 
 _PART = ["conversation", "part"]
-_TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "text", "copy_id"]
 # The states around a whole conversation. The last is open, and follows from the cheapest ending.
-_WHOLE = {"before": str(START), "after": "int(NULL)", "is_last": "true"}
-_RENDERED = """text string, roles array<string>,
+_WHOLE = {"before": str(START), "after": "int(NULL)"}
+_KEYS = ["conv_id", "part", "n_parts"]
+_RENDERED = """text string, roles array<string>, continues_message boolean,
     assistant_spans array<struct<start: int, stop: int>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, cost double"""
 _TURNS_AT_ONCE = 4096
@@ -56,35 +57,38 @@ def repair_and_render(
     Dynamic programming over the automaton of ``rules`` chooses the cheapest mix of merging a turn
     into the message before it, relabelling it, and inserting empty messages. No text is lost.
 
-    The result has a row for each ``conv_id`` and ``part``: the rendered ``text``, the ``roles`` of
-    the messages that start in it, the ``assistant_spans`` of characters to train on, and its
-    numbers of turns and repairs and their ``cost``. A part has at most ``part_turns`` turns, so an
-    ordinary conversation has only part 0. A longer one is still repaired as a whole, though no task
-    ever holds it. The texts of its parts, joined in order, are the conversation.
-
-    Roles are read without regard to case and surrounding spaces; any other role, or null, is
-    unknown. A null text is empty, a null turn number comes last, and rows without a ``conv_id``
-    form one conversation. Exact repeats of a turn count once, and turns with one number are ordered
+    The result has a row for each ``conv_id`` and ``part`` of its ``n_parts``: the rendered
+    ``text``, the ``roles`` of its messages, the ``assistant_spans`` of characters to train on, and
+    its numbers of turns and repairs and their ``cost``. A part has at most ``part_turns`` turns, so
+    an ordinary conversation has one. A longer one is still repaired as a whole, though no task ever
+    holds it. Every part consists of whole, closed messages. One whose first turn was merged into
+    the last of the part before opens that message anew, and says so in ``continues_message``.
+
+    Roles are read without regard to case and surrounding spaces. One that the rules don't name, or
+    null, is unknown, and its text is never among the spans. A null text is empty, a text of any
+    length stays whole, a null turn number comes last, and rows without a ``conv_id`` form one
+    conversation. Exact repeats of a numbered turn count once, and turns with one number are ordered
     by role and text. Other columns are ignored, and an empty table gives an empty result.
     """
     if part_turns < 2:
         raise ValueError("A part must have room for two turns.")
-    role_no = f"array_position(array({quote_all(ROLES)}), lower(trim(role)))"
+    role_no = f"array_position(array({quote_all(rules.states)}), lower(trim(role)))"
     rows = turns.selectExpr(
         "struct(conv_id) AS conversation",
         "turn IS NULL AS is_unnumbered",
         "turn",
         f"int(coalesce(nullif({role_no}, 0) - 1, {UNKNOWN})) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
+        "if(turn IS NULL, monotonically_increasing_id(), 0) AS copy_id",
     )
     rows = HotKeys(rows, ["conversation"], part_turns).with_task_counts(rows)
     short = _as_parts(with_columns(rows.where("_n_tasks = 1"), part="0L"))
     long = _long_conversations(rows.where("_n_tasks > 1"), rules, part_turns)
-    parts = with_columns(short, **_WHOLE).unionByName(long)
+    parts = with_columns(short, n_parts="1L", **_WHOLE).unionByName(long)
     parts = with_columns(parts, conv_id="conversation.conv_id").drop("conversation")
 
     rendered = StructType.fromDDL(_RENDERED)
-    schema = StructType([parts.schema["conv_id"], parts.schema["part"], *rendered])
+    schema = StructType([*parts.select(*_KEYS).schema, *rendered])
     render = partial(_render_parts, rules, template, to_arrow_schema(rendered))
     return parts.mapInArrow(render, schema)
 
@@ -106,6 +110,8 @@ def _long_conversations(rows: DataFrame, rules: TurnRules, part_turns: int) -> D
     numbered = with_columns(numbered.rows, part=f"(nth - 1) DIV {part_turns}")
     parts, (last_part,) = saved_with(_as_parts(numbered), "coalesce(max(part), 0)")
     transfers = parts.select(*_PART, transfer_of("roles").alias("transfer"))
+    lengths = parts.groupBy("conversation").agg(F.expr("count(*) AS n_parts"))
+    parts = look_up(parts, lengths, ["conversation"])
     return parts.join(_states(transfers, last_part, rules, part_turns), _PART)
 
 
@@ -118,11 +124,12 @@ def _states(parts: DataFrame, last_part: int, rules: TurnRules, group_size: int)
 
     @F.arrow_udf("binary")
     def product_of(groups: pa.Array) -> pa.Array:
-        return _packed(map(chained, _unpacked(groups)))
+        return _packed(map(chained, _unpacked(groups, rules)))
 
     @F.arrow_udf("array<int>")
     def states_of(groups: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        states = map(rules.states_around, _unpacked(groups), before.to_pylist(), after.to_pylist())
+        transfers = _unpacked(groups, rules)
+        states = map(rules.states_around, transfers, before.to_pylist(), after.to_pylist())
         return pa.array(list(states), pa.list_(pa.int32()))
 
     groups = parts.groupBy("conversation", F.expr(f"part DIV {group_size} AS group_no"))
@@ -135,8 +142,7 @@ def _states(parts: DataFrame, last_part: int, rules: TurnRules, group_size: int)
         groups = groups.join(_states(products, last_part // group_size, rules, group_size), _PART)
 
     members = f"""transform(transfers, (transfer, n) -> named_struct(
-        'part', part * {group_size} + n, 'before', states[n], 'after', states[n + 1],
-        'is_last', is_last AND n = size(transfers) - 1))"""
+        'part', part * {group_size} + n, 'before', states[n], 'after', states[n + 1]))"""
     solved = groups.withColumn("states", states_of("transfers", "before", "after"))
     return solved.selectExpr("conversation", f"inline({members})")
 
@@ -145,8 +151,8 @@ def _packed(transfers: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([transfer.tobytes() for transfer in transfers], pa.binary())
 
 
-def _unpacked(groups: pa.Array) -> Iterator[np.ndarray]:
-    shape = (-1, len(STATES), len(STATES))
+def _unpacked(groups: pa.Array, rules: TurnRules) -> Iterator[np.ndarray]:
+    shape = (-1, len(rules.states), len(rules.states))
     return (np.frombuffer(b"".join(group.as_py())).reshape(shape) for group in groups)
 
 
@@ -158,23 +164,23 @@ def _render_parts(
         for some in weighted_slices(batch["roles"].value_lengths().to_numpy(), _TURNS_AT_ONCE):
             rendered = []
             for part in batch[some].to_pylist():
-                writer = _PartWriter(template, part["before"])
+                writer = _PartWriter(template, rules.states)
                 steps = repair(tuple(part["roles"]), part["before"], part["after"])
                 for step, role, text in zip(steps, part["roles"], part["texts"]):
                     writer.add_turn(step, role, text)
-                if part["is_last"]:
-                    writer.finish(rules.ending(steps[-1].role), rules.insert)
+                is_last = part["part"] + 1 == part["n_parts"]
+                writer.finish(rules.ending(steps[-1].role) if is_last else (), rules.insert)
                 rendered.append(writer.result())
             columns = pa.RecordBatch.from_pylist(rendered, schema).columns
-            keys = batch[some].select(["conv_id", "part"])
+            keys = batch[some].select(_KEYS)
             yield pa.record_batch([*keys.columns, *columns], [*keys.schema.names, *schema.names])
 
 
 class _PartWriter:
-    """Renders one part. A message is closed only by the next, as that part may continue it."""
+    """Renders one part as whole messages."""
 
-    def __init__(self, template: ChatTemplate, state: int) -> None:
-        self._template, self._is_open = template, state != START
+    def __init__(self, template: ChatTemplate, names: tuple[str, ...]) -> None:
+        self._template, self._names, self._continues_message = template, names, False
         self._pieces: list[str] = []
         self._length = 0
         self._roles: list[str] = []
@@ -184,13 +190,14 @@ class _PartWriter:
     def add_turn(self, step: Step, given_role: int, text: str) -> None:
         """Write a turn as ``step`` says."""
         self._insert(step.inserted)
-        if step.is_merged:
+        if step.is_merged and self._roles:
             self._write(self._template.joiner)
         else:
+            self._continues_message |= step.is_merged
             self._open(step.role)
         start = self._length
         self._write(self._template.defused(text))
-        if ROLES[step.role] == "assistant":
+        if self._names[step.role] == "assistant" and given_role != UNKNOWN:
             self._spans.append({"start": start, "stop": self._length})
         self._totals["n_turns"] += 1
         self._totals["n_merged"] += step.is_merged
@@ -198,15 +205,20 @@ class _PartWriter:
         self._totals["cost"] += step.cost
 
     def finish(self, inserted: tuple[int, ...], cost_of_each: float) -> None:
-        """End the conversation, after these empty messages."""
+        """End the part, after these empty messages."""
         self._insert(inserted)
         self._totals["cost"] += cost_of_each * len(inserted)
         self._write(self._template.closing)
 
     def result(self) -> dict:
         """The part's row."""
-        text = "".join(self._pieces)
-        return {"text": text, "roles": self._roles, "assistant_spans": self._spans, **self._totals}
+        return {
+            "text": "".join(self._pieces),
+            "roles": self._roles,
+            "continues_message": self._continues_message,
+            "assistant_spans": self._spans,
+            **self._totals,
+        }
 
     def _insert(self, roles: tuple[int, ...]) -> None:
         for role in roles:
@@ -214,11 +226,10 @@ class _PartWriter:
         self._totals["n_inserted"] += len(roles)
 
     def _open(self, role: int) -> None:
-        if self._is_open:
+        if self._roles:
             self._write(self._template.closing)
-        self._write(self._template.opening.format(role=ROLES[role]))
-        self._roles.append(ROLES[role])
-        self._is_open = True
+        self._write(self._template.opening.format(role=self._names[role]))
+        self._roles.append(self._names[role])
 
     def _write(self, text: str) -> None:
         self._pieces.append(text)

@@ -3,16 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
-from itertools import product, starmap
+from itertools import chain, product, starmap
 from math import inf
 from typing import NamedTuple
 
 import numpy as np
 
-ROLES = ("system", "user", "assistant")
-# A state is the role of the last message. A turn's role is a number in ``ROLES``, or ``UNKNOWN``.
-STATES = (*ROLES, "start")
-START = UNKNOWN = len(ROLES)
+# A state is the role of the last message, as a number in ``TurnRules.states``. So is a turn's role.
+START = UNKNOWN = 0
 
 
 def _alternating() -> dict[str, tuple[str, ...]]:
@@ -20,7 +18,8 @@ def _alternating() -> dict[str, tuple[str, ...]]:
         "start": ("system", "user"),
         "system": ("user",),
         "user": ("assistant",),
-        "assistant": ("user",),
+        "assistant": ("user", "tool"),
+        "tool": ("assistant", "tool"),
     }
 
 
@@ -38,19 +37,30 @@ class TurnRules:
     """An automaton of legal turns, and what each kind of repair costs.
 
     By default there may be one system message, after which user and assistant alternate, and the
-    assistant has the last word. ``label`` is the cost of giving a role to a turn with no known one.
+    assistant has the last word. Between two of its messages there may be results of tools.
+
+    A turn with a ``fixed`` role keeps it, and no other turn or empty message is given one.
+    ``label`` is the cost of giving a role to a turn with no known one.
     """
 
     follows: Mapping[str, Sequence[str]] = field(default_factory=_alternating)
     final: Sequence[str] = ("assistant",)
+    fixed: Sequence[str] = ("tool",)
     merge: float = 2
     insert: float = 3
     relabel: float = 3.5
     label: float = 1
 
     def __post_init__(self) -> None:
-        if any(self.ending(state) is None for state in range(len(STATES))):
+        if any(self.ending(state) is None for state in range(len(self.states))):
             raise ValueError("A final role must be reachable from every role.")
+        if np.isinf(self._step_costs.min(axis=2)).any():
+            raise ValueError("Every fixed role must be reachable from every role.")
+
+    @cached_property
+    def states(self) -> tuple[str, ...]:
+        """The start, and every role that these rules name."""
+        return tuple(dict.fromkeys(["start", *self.follows, *chain(*self.follows.values())]))
 
     def transfer_costs(self, roles: Sequence[int]) -> np.ndarray:
         """The least cost of repairing these turns, by the state before them and that after them."""
@@ -62,7 +72,7 @@ class TurnRules:
         This is the Viterbi path through their ``transfer_costs``. Unless a state is given for
         ``after`` them, the conversation ends there. Ties go to the state with the lower number.
         """
-        numbers = np.arange(len(STATES))
+        numbers = np.arange(len(self.states))
         costs, choices = np.where(numbers == before, 0, inf), []
         for transfer in transfers:
             through = costs[:, None] + transfer
@@ -82,12 +92,14 @@ class TurnRules:
 
     def ending(self, state: int) -> tuple[int, ...] | None:
         """The roles of the fewest empty messages after which a conversation may end."""
-        finals = [STATES.index(role) for role in self.final]
+        finals = [self.states.index(role) for role in self.final]
         paths = [self._paths[state][final] for final in finals if final in self._paths[state]]
         return () if state in finals else min(paths, key=len, default=None)
 
     def _step(self, role: int, state: int, new_role: int) -> Step:
         naming = 0 if role == new_role else self.label if role == UNKNOWN else self.relabel
+        if role != new_role and {self.states[role], self.states[new_role]} & set(self.fixed):
+            naming = inf
         merging = self.merge if new_role == state != START else inf
         options = [Step(new_role, (), True, naming + merging)]
         if path := self._paths[state].get(new_role):
@@ -96,21 +108,22 @@ class TurnRules:
 
     @cached_property
     def _step_costs(self) -> np.ndarray:
-        numbers = range(len(STATES))
+        numbers = range(len(self.states))
         steps = starmap(self._step, product(numbers, repeat=3))
-        return np.array([step.cost for step in steps]).reshape([len(STATES)] * 3)
+        return np.array([step.cost for step in steps]).reshape([len(self.states)] * 3)
 
     @cached_property
     def _paths(self) -> list[dict[int, tuple[int, ...]]]:
         """From each state, the shortest non-empty sequence of messages that ends in each role."""
         all_paths = []
-        for origin in range(len(STATES)):
+        for origin in range(len(self.states)):
             paths, frontier = {}, [(origin, ())]
             for state, path in frontier:
-                for role in map(ROLES.index, self.follows.get(STATES[state], ())):
+                for role in map(self.states.index, self.follows.get(self.states[state], ())):
                     if role not in paths:
                         paths[role] = (*path, role)
-                        frontier.append((role, paths[role]))
+                        if self.states[role] not in self.fixed:
+                            frontier.append((role, paths[role]))
             all_paths.append(paths)
         return all_paths
 

@@ -40,10 +40,19 @@ def parts_of(rendered) -> dict[int, list[dict]]:
 
 
 def messages(parts: list[dict]) -> list[tuple[str, str]]:
-    text = "".join(part["text"] for part in parts)
-    found = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", text, re.DOTALL)
-    assert "".join(f"<|im_start|>{role}\n{body}<|im_end|>\n" for role, body in found) == text
-    return found
+    """Those of a conversation, each of whose parts must be well formed on its own."""
+    whole = []
+    for part in parts:
+        found = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", part["text"], re.DOTALL)
+        rendered = "".join(f"<|im_start|>{role}\n{body}<|im_end|>\n" for role, body in found)
+        assert (rendered, len(parts)) == (part["text"], part["n_parts"])
+        assert part["roles"] == [role for role, _ in found]
+        if part["continues_message"]:
+            (role, start), (same_role, rest) = whole.pop(), found[0]
+            assert role == same_role
+            found[0] = role, f"{start}\n\n{rest}"
+        whole += found
+    return whole
 
 
 @cache
@@ -72,7 +81,6 @@ def test_every_short_conversation_gets_a_legal_repair_of_the_least_cost(spark, p
     for conv_id, letters in enumerate(outlines):
         parts, repaired = found[conv_id], messages(found[conv_id])
         assert LEGAL.fullmatch("".join(role[0] for role, _ in repaired))
-        assert [role for part in parts for role in part["roles"]] == [role for role, _ in repaired]
         assert sum(part["cost"] for part in parts) == least_cost(letters)
         bodies = " ".join(body for _, body in repaired)
         assert bodies.split() == [f"t{n}" for n in range(len(letters))]
@@ -110,6 +118,26 @@ def test_huge_conversations_are_split_into_bounded_parts_at_no_extra_cost(spark)
         assert LEGAL.fullmatch("".join(role[0] for role, _ in messages(parts)))
 
 
+def test_a_conversation_just_over_one_part_gives_two_well_formed_rows(spark):
+    parts = parts_of(repair_and_render(conversations(spark, ["ua" * 513])))[0]
+    assert [len(part["roles"]) for part in parts] == [1024, 2]
+    assert [body for _, body in messages(parts)] == [f"t{n}" for n in range(1026)]
+
+
+def test_the_output_of_a_tool_keeps_its_role_and_is_never_trained_on(spark):
+    chats = [["user", "assistant", "tool"], ["tool", "tool", "assistant"], ["user", "function"]]
+    rows = [(n, at, role, role) for n, roles in enumerate(chats) for at, role in enumerate(roles)]
+    parts = rows_of(repair_and_render(turns_of(spark, rows)).sort("conv_id"))
+    initials = ["".join(role[0] for role in part["roles"]) for part in parts]
+    trained = [[it["text"][s["start"] : s["stop"]] for s in it["assistant_spans"]] for it in parts]
+    assert (initials, trained) == (["uata", "uatta", "ua"], [["assistant"], ["assistant"], []])
+
+
+def test_equal_turns_without_numbers_all_count(spark):
+    [parts] = parts_of(repair_and_render(turns_of(spark, [(1, None, "user", "yes")] * 2))).values()
+    assert "".join(body for _, body in messages(parts)).count("yes") == 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "long " * 1_000_000
     rows = [
