@@ -5,8 +5,10 @@ p[d]`` tokens to each domain ``d``. The rates are fitted so that these totals me
 least squares with one unknown per document. Everything runs in built-in functions.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,8 @@ from homesift.llm.columns import joined_by_key, keyed, restored
 from homesift.llm.domains import DomainClassifier, uniform
 from homesift.operators.skew import saved_with
 
+_log = logging.getLogger(__name__)
+
 _STEPS_PER_SAVE = 5
 
 
@@ -24,19 +28,20 @@ class Mixture:
 
     ``weights`` are the domains' relative shares of the tokens; a domain that it omits gets none. No
     document is used more than ``max_rate`` times on average. ``n_tokens`` is the size of the mix.
-    By default it is that of the corpus, or less if a domain would run out at ``max_rate``. A domain
-    without any tokens is left out, and targets that can't be met are approached as far as they can.
+    By default it is the ``corpus_share`` of the corpus's tokens. A domain without any tokens is
+    left out. One that has too few gives what it can and falls short, and costs the others nothing.
 
-    The fit stops when the totals are within ``tolerance`` of the mix's size from their targets,
-    when they no longer move, or after ``max_steps``.
+    The fit ends when the totals are within ``tolerance`` of the mix's size from their targets, or
+    can come no nearer. If that takes more than ``max_steps``, it fails.
     """
 
     weights: Mapping[str, float]
     max_rate: float = 4.0
     n_tokens: int | None = None
+    corpus_share: float = 1.0
     seed: int = 0
     tolerance: float = 1e-4
-    max_steps: int = 200
+    max_steps: int = 1000
 
     def __post_init__(self) -> None:
         if min(self.weights.values()) < 0 or sum(self.weights.values()) <= 0 or self.max_rate <= 0:
@@ -48,34 +53,62 @@ class Mixture:
             raise ValueError(f"The classifier does not know the domains {sorted(unknown)}.")
         weights = [self.weights.get(name, 0) * (has >= 1) for name, has in zip(domains, supplies)]
         shares = [weight / (sum(weights) or 1) for weight in weights]
-        limits = (self.max_rate * has / share for has, share in zip(supplies, shares) if share)
-        size = min([sum(supplies), *limits]) if self.n_tokens is None else self.n_tokens
+        size = self.corpus_share * sum(supplies) if self.n_tokens is None else self.n_tokens
         return [share * size for share in shares]
 
 
-def with_mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+class Fit(NamedTuple):
+    """How near the rates came to the targets. All amounts are expected tokens."""
+
+    n_steps: int
+    targets: dict[str, float]
+    totals: dict[str, float]
+    # The largest distance of a total from its target, as a share of the mix's size.
+    residual: float
+    # What each domain lacks that is short by more than the tolerance.
+    shortfalls: dict[str, float]
+
+
+def log_fit(fit: Fit) -> None:
+    """Report a fit, with a warning if any domain falls short."""
+    level = logging.WARNING if fit.shortfalls else logging.INFO
+    short = {name: round(n_tokens) for name, n_tokens in fit.shortfalls.items()}
+    message = "Fitted the mix in %d steps to a residual of %.2g. Tokens short of target: %s"
+    _log.log(level, message, fit.n_steps, fit.residual, short)
+
+
+Report = Callable[[Fit], None]
+
+
+def with_mixing_rates(
+    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report = log_fit
+) -> DataFrame:
     """Add ``n_tokens``, the map ``posteriors``, the fitted ``rate``, and ``n_copies``.
 
     ``n_copies`` is the rate rounded up or down by a hash of the document, so that it is the rate on
-    average. Tokens are the runs between white space.
+    average. Tokens are the runs between white space. ``report`` is told how well the rates fit.
 
-    A null or blank text has no tokens, and the priors for posteriors. Rows with equal id and text
-    each count, and get equal results. A null id is an id like any other. Other columns are carried
-    along, unless a result has their name.
+    A null or blank text has no tokens, and the priors for posteriors. A text of any length counts
+    whole. Rows with equal id and text each count, and get equal results. A null id is an id like
+    any other. Other columns are carried along, unless a result has their name. No rows give none.
     """
     shares = ", ".join(f"{quote(name)}, share_{n}" for n, name in enumerate(classifier.domains))
     results = {"n_tokens": "n_tokens", "posteriors": f"map({shares})"}
-    rated = _rated(docs, classifier, mixture)
+    rated = _rated(docs, classifier, mixture, report)
     return restored(rated, docs, **results, rate="rate", n_copies="n_copies")
 
 
-def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+def mix(
+    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report = log_fit
+) -> DataFrame:
     """Each row as many times as ``with_mixing_rates`` says, with its columns unchanged."""
-    rated = _rated(docs, classifier, mixture)
+    rated = _rated(docs, classifier, mixture, report)
     return restored(with_columns(rated, copy="explode(array_repeat(true, n_copies))"), docs)
 
 
-def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:
+def fit_rates(
+    memberships: DataFrame, domains: Sequence[str], mixture: Mixture, report: Report = log_fit
+) -> DataFrame:
     """Add a ``rate`` to rows of ``n_rows``, ``n_tokens`` and the ``share_<n>`` of each domain.
 
     This is accelerated projected gradient descent (Beck and Teboulle, 2009) from equal rates. The
@@ -92,10 +125,12 @@ def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture)
     start = float(min(sum(targets) / sum(supplies) if sum(supplies) else 1, mixture.max_rate))
     rows = with_columns(rows, rate=f"{start!r}D", last_rate=f"{start!r}D")
     totals = last_totals = [start * supply for supply in supplies]
-    streak = 0
-    for step_no in range(1, mixture.max_steps + 1):
-        if _distance(totals, targets) <= slack:
-            break
+    streak = step_no = 0
+    while _distance(totals, targets) > slack:
+        if step_no == mixture.max_steps:
+            fit = _fit(step_no, domains, targets, totals, slack)
+            raise ArithmeticError(f"The mixing rates did not converge: {fit}")
+        step_no += 1
         momentum = streak / (streak + 3)
         ahead = [now + momentum * (now - last) for now, last in zip(totals, last_totals)]
         slopes = [(a - b) / max(supply, 1) for a, b, supply in zip(ahead, targets, supplies)]
@@ -114,16 +149,27 @@ def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture)
             break
         is_worse = _loss(totals, targets, supplies) > _loss(last_totals, targets, supplies)
         streak = 0 if is_still or is_worse else streak + 1
+    report(_fit(step_no, domains, targets, totals, slack))
     return rows.drop("last_rate")
 
 
-def _rated(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+def _fit(
+    n_steps: int, domains: Sequence[str], targets: list[float], totals: list[float], slack: float
+) -> Fit:
+    wanted, reached = dict(zip(domains, targets)), dict(zip(domains, totals))
+    short = {name: gap for name in domains if (gap := wanted[name] - reached[name]) > slack}
+    return Fit(n_steps, wanted, reached, _distance(totals, targets) / (sum(targets) or 1), short)
+
+
+def _rated(
+    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report
+) -> DataFrame:
     work = keyed(docs)
     # Plain columns are grouped faster than a struct, which counts with a row for every token.
     fields = work.select("doc_key.*").columns
     memberships = classifier.memberships(work.select("doc_key.*", "text"), fields)
     memberships = with_columns(memberships, doc_key=f"struct({', '.join(fields)})").drop(*fields)
-    rated = joined_by_key(work, fit_rates(memberships, classifier.domains, mixture))
+    rated = joined_by_key(work, fit_rates(memberships, classifier.domains, mixture, report))
     chance = uniform("doc_key", str(mixture.seed))
     return with_columns(rated, n_copies=f"int(floor(rate + {chance}))")
 

@@ -8,6 +8,8 @@ from homesift.llm.quality import QualityModel, train_quality_model
 N_SHARDS = 16
 # The shares of the training tokens that the languages should have.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.18, "es": 0.13}
+# The share of its tokens that the pipeline keeps when it mixes, as it repeats no document.
+MIXED_SHARE = 0.8
 # The labels of these documents are kept for measuring the quality model.
 IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
 

@@ -2,10 +2,12 @@
 
 import math
 import re
+import zlib
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import combinations, pairwise
 
+import numpy as np
 import xxhash
 
 
@@ -80,7 +82,9 @@ def filled_lines(lines: list[str]) -> list[int]:
     return [number for number, line in enumerate(lines) if line.strip(" \t\r\v\f")]
 
 
-def line_chunks(lines: list[str], window: int = 2, mean: int = 1) -> list[tuple[int, int]]:
+def line_chunks(
+    lines: list[str], window: int = 2, mean: int = 1, with_blank_ends: bool = True
+) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64(line.encode(), 42).intdigest() for line in lines]
     filled, borders = filled_lines(lines), []
     for number in filled:
@@ -90,20 +94,77 @@ def line_chunks(lines: list[str], window: int = 2, mean: int = 1) -> list[tuple[
         if number in (filled[0], filled[-1]) or (rolling - (rolling >> 63 << 64)) % mean == 0:
             borders.append(number)
     chunks = [(first, last + 1) for first, last in pairwise(borders)]
-    return sorted({(0, chunks[0][1]), *chunks, (chunks[-1][0], len(lines))}) if chunks else []
+    if not (chunks and with_blank_ends):
+        return chunks
+    return sorted({(0, chunks[0][1]), *chunks, (chunks[-1][0], len(lines))})
 
 
-def without_repeated_chunks(texts: Mapping[int, str | None], **sizes: int) -> dict[int, str | None]:
-    seen, results = set(), {}
+def repeated_lines(texts: Mapping[int, str | None], **sizes: int) -> dict[int, set[int]]:
+    seen, removed = set(), {doc_id: set() for doc_id in texts}
     for doc_id, text in sorted(texts.items()):
-        lines, removed = (text or "").split("\n"), set()
+        lines = (text or "").split("\n")
         for start, stop in line_chunks(lines, **sizes):
             if (chunk := tuple(lines[start:stop])) in seen:
-                removed.update(range(start, stop))
+                removed[doc_id].update(range(start, stop))
             seen.add(chunk)
-        kept = (line for number, line in enumerate(lines) if number not in removed)
-        results[doc_id] = None if text is None else "\n".join(kept)
-    return results
+    return removed
+
+
+def without_repeated_chunks(texts: Mapping[int, str | None]) -> dict[int, str | None]:
+    def kept(text: str, removed: set[int]) -> str:
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed)
+
+    return {n: texts[n] and kept(texts[n], lines) for n, lines in repeated_lines(texts).items()}
+
+
+def shuffled_position(row_no: int, n_rows: int, seed: int) -> int:
+    def split_mix(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= n_rows)
+    left, right = divmod(row_no, side)
+    for number in range(6):
+        left, right = right, left ^ split_mix(right ^ split_mix(split_mix(seed) + number)) % side
+    position = right * side + left
+    return position if position < n_rows else shuffled_position(position, n_rows, seed)
+
+
+def record_offsets(archive: bytes, is_compressed: bool) -> Iterator[int]:
+    rest = archive
+    while rest:
+        yield len(archive) - len(rest)
+        if is_compressed:
+            inflater = zlib.decompressobj(wbits=31)
+            inflater.decompress(rest)
+            rest = inflater.unused_data
+        else:
+            head, _, rest = rest.partition(b"\r\n\r\n")
+            rest = rest[int(re.search(rb"Content-Length: (\d+)", head)[1]) + 4 :]
+
+
+def posteriors(examples: list[tuple[str, str]], domains: list[str], text: str) -> np.ndarray:
+    def features(words: str) -> list[int]:
+        return [xxhash.xxh64(word.encode(), 42).intdigest() % 2**16 for word in words.split()]
+
+    texts = [[example for name, example in examples if name == domain] for domain in domains]
+    counts = [Counter(features(" ".join(own))) for own in texts]
+    floor, tokens = 0.5 * len(domains) / sum(map(Counter.total, counts)), features(text)
+    evidence = [sum(math.log(own[it] / own.total() + floor) for it in tokens) for own in counts]
+    odds = np.exp(np.array(evidence) / math.sqrt(len(tokens))) * list(map(len, texts))
+    return odds / odds.sum()
+
+
+def least_squares_rates(tokens: np.ndarray, targets: np.ndarray, max_rate: float) -> np.ndarray:
+    """Set each document's rate in turn to the best one given all others, again and again."""
+    rates, supplies = np.zeros(len(tokens)), tokens.sum(axis=0)
+    for _ in range(500):
+        for n, own in enumerate(tokens):
+            step = (targets - rates @ tokens) @ (own / supplies) / (own @ (own / supplies))
+            rates[n] = min(max(rates[n] + step, 0), max_rate)
+    return rates
 
 
 def bm25_rankings(docs: Iterable[tuple], items: Iterable[tuple], k: int, k1: int, b: int) -> list:

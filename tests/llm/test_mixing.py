@@ -9,6 +9,7 @@ import pytest
 from homesift.llm.domains import train_domain_classifier
 from homesift.llm.mixing import Mixture, fit_rates, mix, with_mixing_rates
 from tests.helpers import frame, rows_of
+from tests.llm import plain
 from tests.llm.corpus import assert_carried, documents, prose, with_clashing_columns
 
 SYLLABLES = {"north": "ka lo mi", "south": "zu ve xo", "it's west": "bra dre fli"}
@@ -70,12 +71,51 @@ def test_targets_out_of_reach_get_the_least_loss_that_a_search_of_all_rates_find
     assert losses(fitted(spark, shares, tokens, mixture)) <= losses(grid).min() * 1.001
 
 
-def test_by_default_a_mix_is_as_large_as_its_scarcest_domain_allows():
+def test_the_size_of_a_mix_does_not_depend_on_its_scarcest_domain():
     mixture = Mixture({"a": 1, "b": 1, "absent": 2}, max_rate=2)
-    assert mixture.targets(["a", "b", "absent", "other"], [900, 100, 0, 50]) == [200, 200, 0, 0]
+    assert mixture.targets(["a", "b", "absent", "other"], [900, 100, 0, 50]) == [525, 525, 0, 0]
     assert mixture.targets(["a", "b", "absent"], [600, 400, 0]) == [500, 500, 0]
 
 
+def test_a_scarce_domain_is_reported_and_costs_the_others_nothing(spark, classifier):
+    random, fits = Random(4), []
+    truth = dict(enumerate([*[DOMAINS[0]] * 600, *[DOMAINS[1]] * 397, *[DOMAINS[2]] * 3]))
+    docs = documents(spark, {n: prose(random, 50, SYLLABLES[name]) for n, name in truth.items()})
+    mixture = Mixture(dict(zip(DOMAINS, [0.5, 0.4, 0.1])), max_rate=1, corpus_share=0.8)
+    mixed = rows_of(mix(docs, classifier, mixture, fits.append))
+    kept = Counter(truth[row["doc_id"]] for row in mixed)
+    assert kept == pytest.approx(dict(zip(DOMAINS, [400, 320, 3])), rel=0.1)
+    [fit] = fits
+    assert fit.shortfalls == pytest.approx({DOMAINS[2]: 77 * 50}, rel=1e-3)
+    assert fit.residual == pytest.approx(77 / 800, rel=1e-3)
+
+
+def test_a_fit_that_runs_out_of_steps_fails(spark):
+    shares = np.random.default_rng(3).dirichlet([1.5, 0.7, 0.5], 300)
+    with pytest.raises(ArithmeticError, match="did not converge.*residual"):
+        fitted(spark, shares, np.full(300, 10), Mixture(dict.fromkeys(DOMAINS, 1), max_steps=2))
+
+
+def test_posteriors_and_totals_equal_a_plain_classifier_and_solver(spark):
+    random = Random(5)
+    examples = [(name, prose(random, 80, SYLLABLES[name])) for name in [*DOMAINS * 4, DOMAINS[0]]]
+    words = " ".join(text for _, text in examples).split()
+    texts = [" ".join(random.choices([*words, "unseen"], k=1 + n % 9)) for n in range(99)]
+    labelled = frame(spark, LABELLED, ({"domain": name, "text": text} for name, text in examples))
+    mixture = Mixture(dict(zip(DOMAINS, [0.1, 0.2, 0.7])), max_rate=1.5)
+    rated = with_mixing_rates(
+        documents(spark, enumerate(texts)), train_domain_classifier(labelled, DOMAINS), mixture
+    )
+    rows = rows_of(rated.sort("doc_id"))
+
+    shares = np.array([plain.posteriors(examples, DOMAINS, text) for text in texts])
+    found = np.array([[share for _, share in row["posteriors"]] for row in rows])
+    assert found == pytest.approx(shares, abs=2e-3)
+    tokens = shares * [[len(text.split())] for text in texts]
+    best = plain.least_squares_rates(tokens, tokens.sum() * np.array([0.1, 0.2, 0.7]), 1.5)
+    assert [row["rate"] for row in rows] @ tokens == pytest.approx(best @ tokens, rel=0.01)
+
+
 def test_odd_rows_and_clashing_columns(spark, classifier):
     north, south = "ka lo mi ka " * 50_000, "zu ve xo zu " * 50_000
     rows = [(1, north)] * 3 + [(None, south), (2, None), (2, " \n")]
