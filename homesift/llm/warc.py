@@ -13,12 +13,10 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +24,7 @@ from pyspark.sql.types import StructType
 from homesift.functions.sql import exprs, with_columns
 from homesift.llm import warc_records
 from homesift.llm.arrays import weighted_slices
+from homesift.llm.shared_files import locate
 from homesift.operators.skew import look_up, saved, saved_with
 from homesift.sources.files import Files
 from homesift.sources.tables import write_table
@@ -57,7 +56,8 @@ def write_archives(
 
     A null ``html`` is an empty payload. A null or empty URL is written as ``about:blank``, and what
     is not printable ASCII in one is percent-encoded. A page without an id is never revisited.
-    Repeated rows get a record each, of the same type. Other columns are ignored.
+    Repeated rows get a record each, of the same type. A page or a URL of any length is written
+    whole. Other columns are ignored, and an empty table gives an empty manifest.
     """
     files = Files(pages.sparkSession, folder)
     if files.names_in(folder, with_hidden=True):
@@ -149,7 +149,7 @@ def _write_files(
     records = map(warc_records.gzip_member, records) if compress else records
     for first in records:
         path = f"{folder}/pages-{uuid.uuid4().hex}.warc{'.gz' if compress else ''}"
-        system, location = _locate(path)
+        system, location = locate(path)
         length = 0
         with system.open_output_stream(location, None, _BUFFER_BYTES) as file:
             for record in chain([first], records):
@@ -209,11 +209,6 @@ def _read_splits(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
-
-
 def _opened(path: str) -> BinaryIO:
-    system, location = _locate(path)
+    system, location = locate(path)
     return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)

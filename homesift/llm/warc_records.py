@@ -17,9 +17,6 @@ _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PRINTABLE = "".join(map(chr, range(33, 127)))
-# These bound the work that a look-alike inside a payload can cause.
-_MAX_FIELDS = 256
-_MAX_LINE_BYTES = 1 << 24
 _INFLATED_AT_ONCE = 1 << 13
 
 
@@ -113,13 +110,10 @@ def _read_fields(file: BinaryIO) -> dict[str, str] | None:
     if not _VERSION_LINE.fullmatch(file.readline(16)):
         return None
     fields: dict[str, str] = {}
-    for _ in range(_MAX_FIELDS):
-        line = file.readline(_MAX_LINE_BYTES)
+    while (line := file.readline()).endswith(b"\r\n"):
         name, colon, value = line.partition(b":")
         if line == b"\r\n":
             return fields
-        if not line.endswith(b"\r\n"):
-            return None
         if fields and line.startswith((b" ", b"\t")):
             fields[next(reversed(fields))] += " " + line.strip().decode(errors="replace")
         elif colon:

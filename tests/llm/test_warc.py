@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from homesift.llm.warc import list_archives, read_archives, write_archives
 from homesift.schemas import PAGES
 from tests.helpers import frame, rows_of
+from tests.llm import plain
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -42,6 +43,18 @@ def test_payloads_full_of_look_alikes_come_back_exactly(spark, tmp_path, compres
     found = read_folder(spark, tmp_path / "a b", split_bytes=split_bytes)
     assert archives.count() > 1
     assert sorted((row["page_id"], row["payload"].decode()) for row in found) == list(htmls.items())
+    assert sorted((Path(row["path"]).name, row["offset"]) for row in found) == [
+        (path.name, offset)
+        for path in sorted(tmp_path.glob("a b/pages-*"))
+        for offset in plain.record_offsets(path.read_bytes(), compress)
+    ]
+
+
+def test_a_record_may_have_any_number_of_header_lines_of_any_length(spark, tmp_path):
+    lines = b"WARC-Concurrent-To: <urn:x>\r\n" * 1000 + b"Note: " + b"x" * 17_000_000 + b"\r\n"
+    wordy = record(b"wordy").replace(b"Content-Length", lines + b"Content-Length")
+    (tmp_path / "wordy.warc").write_bytes(wordy + record(b"plain"))
+    assert sorted(row["payload"] for row in read_folder(spark, tmp_path)) == [b"plain", b"wordy"]
 
 
 def test_foreign_files_with_archives_inside_their_records(spark, tmp_path):
