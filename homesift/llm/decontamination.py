@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in a corpus, with a Wu-Manber search over whole texts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -9,16 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.functions.sql import with_columns
 from homesift.llm.arrays import offsets_of, unrolled, weighted_slices, word_lists
 from homesift.llm.columns import TEXT_BYTES, restored, set_aside
+from homesift.llm.shared_files import Stored
 from homesift.llm.wu_manber import PatternSet
-from homesift.operators.skew import saved
+from homesift.session import new_work_folder
+from homesift.sources.files import Files
 
 _SPACE = ord(" ")
 # Words consist of ASCII letters and digits and of all other characters beyond ASCII.
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 _SEARCHED_AT_ONCE = 1 << 20
+# A task keeps the tables of so many blocks, and loads the others anew for each batch of texts.
+_RESIDENT_BLOCKS = 8
 
 
 def with_benchmark_hits(
@@ -31,16 +35,19 @@ def with_benchmark_hits(
     row gains ``n_words``, ``hit_words`` (the positions of those words, from 0) and ``item_ids``
     (the items that have such a window, as sorted strings).
 
-    The corpus is never shuffled. Every task gets the search tables of about ``block_bytes`` of the
-    benchmark, and a larger benchmark takes one pass for each such block.
+    The corpus is read once, and neither shuffled nor saved. The search tables of a benchmark of up
+    to ``block_bytes`` travel with the tasks. A larger one is cut into such blocks, whose tables are
+    built by tasks and passed on through the shared folder.
 
-    A null text has no words, whether it is a document's or an item's. Items that share an id count
-    as one. An item without an id hits words but is not listed. Each row is judged by its text
-    alone, and other columns are carried along, unless a result has their name.
+    A null text has no words, whether it is a document's or an item's, and one of any length is
+    searched whole. Items that share an id count as one. An item without an id hits words but is not
+    listed. Each row is judged by its text alone, and other columns are carried along, unless a
+    result has their name. No documents give no rows, and no items give no hits.
     """
     found = _searched(docs, benchmark, window_words, block_bytes)
-    results = {"hit_words": "sort_array(hit_words)", "item_ids": "sort_array(item_ids)"}
-    return restored(found, docs, n_words="n_words", **results)
+    item_ids = "sort_array(array_distinct(array_compact(found.item_ids)))"
+    words = {"n_words": "found.n_words", "hit_words": "found.hit_words"}
+    return restored(found, docs, **words, item_ids=item_ids)
 
 
 def drop_contaminated(
@@ -48,42 +55,49 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``with_benchmark_hits`` finds nothing, with their columns unchanged."""
     found = _searched(docs, benchmark, window_words, block_bytes)
-    return restored(found.where("size(hit_words) = 0"), docs)
+    return restored(found.where("size(found.hit_words) = 0"), docs)
 
 
 def _searched(
     docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
 ) -> DataFrame:
-    work = with_columns(set_aside(docs, "text"), hit_words="array()", item_ids="array()")
-    for block_no, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        item_ids, texts = [item.item_id for item in items], [item.bytes for item in items]
-        windows = _Windows(item_ids, texts, window_words)
-        # Saving the earlier passes keeps their tables out of this one's tasks.
-        work = _with_hits_of(saved(work) if block_no else work, windows)
-    return work
+    loaders = _block_loaders(benchmark, window_words, block_bytes)
 
-
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
+    @F.arrow_udf("n_words bigint, hit_words array<int>, item_ids array<string>")
+    def hits_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        resident = [load() for load in loaders[:_RESIDENT_BLOCKS]]
+        for texts in batches:
+            parts = weighted_slices(pc.binary_length(texts).to_numpy() + 3, _SEARCHED_AT_ONCE)
+            searches = [_Search(texts[part].to_pylist()) for part in parts]
+            for windows in chain(resident, (load() for load in loaders[_RESIDENT_BLOCKS:])):
+                for search in searches:
+                    search.look_for(windows)
+            yield pa.concat_arrays([search.result() for search in searches])
+
+    return set_aside(docs, "text").withColumn("found", hits_in(F.expr(TEXT_BYTES)))
+
+
+def _block_loaders(
+    benchmark: DataFrame, window_words: int, block_bytes: int
+) -> list[Callable[[], "_Windows"]]:
+    """For each block of the benchmark, a function with which a task gets its search tables."""
     items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", f"{TEXT_BYTES} AS bytes")
-    n_bytes = items.selectExpr("sum(length(bytes) + 32)").first()[0] or 1
-    n_blocks = ceil(n_bytes / block_bytes)
-    for block_no in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id, bytes), {n_blocks}) = {block_no}")
-        yield block.distinct().collect()
+    n_blocks = ceil((items.selectExpr("sum(length(bytes) + 32)").first()[0] or 1) / block_bytes)
+    if n_blocks == 1:
+        windows = _Windows(items.distinct().toArrow(), window_words)
+        return [lambda: windows]
 
+    folder = new_work_folder(benchmark.sparkSession, "search-tables")
+    Files(benchmark.sparkSession, folder).make_folder(folder)
 
-def _with_hits_of(work: DataFrame, windows: "_Windows") -> DataFrame:
-    @F.arrow_udf("n_words bigint, hit_words array<int>, item_ids array<string>")
-    def hits_in(texts: pa.Array) -> pa.Array:
-        parts = weighted_slices(pc.binary_length(texts).to_numpy() + 3, _SEARCHED_AT_ONCE)
-        return pa.concat_arrays([windows.hits_in(texts[part].to_pylist()) for part in parts])
+    def build(block: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([Stored.of(_Windows(block, window_words), folder)._asdict()])
 
-    return with_columns(
-        work.withColumn("found", hits_in(F.expr(TEXT_BYTES))),
-        n_words="found.n_words",
-        hit_words="array_union(hit_words, found.hit_words)",
-        item_ids="array_union(item_ids, array_compact(found.item_ids))",
-    ).drop("found")
+    block_no = F.expr(f"int(pmod(xxhash64(item_id, bytes), {n_blocks}))")
+    blocks = items.distinct().withColumn("block", block_no).repartitionById(n_blocks, "block")
+    schema = "path string, pickled binary, array_bytes array<bigint>"
+    stored = blocks.groupBy("block").applyInArrow(build, schema)
+    return [Stored(*block).loaded for block in stored.collect()]
 
 
 class _Words:
@@ -107,34 +121,52 @@ class _Words:
 class _Windows:
     """The windows of some items, each with the spaces around it so that only whole words match."""
 
-    def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], size: int) -> None:
-        items = _Words(texts)
+    def __init__(self, block: pa.Table, size: int) -> None:
+        items = _Words(block["bytes"].to_pylist())
         sizes = np.minimum(items.n_words, size)
-        self._item_ids = pa.array(item_ids, pa.string())
+        self.item_ids = pa.array(block["item_id"].to_pylist(), pa.string())
         self._items, nth = unrolled(np.where(sizes, items.n_words - sizes + 1, 0))
         self._sizes = sizes[self._items]
         first = items.first_word[self._items] + nth
         starts, ends = items.spaces[first], items.spaces[first + self._sizes] + 1
         self._patterns = PatternSet(items.data, starts, ends - starts)
 
-    def hits_in(self, texts: Sequence[bytes]) -> pa.StructArray:
-        """For each text its number of words, the words that are hit, and the items that occur."""
-        docs, n_items = _Words(texts), max(len(self._item_ids), 1)
-        is_hit, pairs = np.zeros(len(docs.spaces), bool), np.zeros(0, np.int64)
-        for positions, windows in self._patterns.search(docs.data):
+    def occurrences(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The position, the number of words and the item of each window in a text, in portions."""
+        for positions, windows in self._patterns.search(text):
+            yield positions, self._sizes[windows], self._items[windows]
+
+
+class _Search:
+    """What has been found in some texts so far."""
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        self._docs = _Words(texts)
+        self._is_hit = np.zeros(len(self._docs.spaces), bool)
+        self._rows, self._item_ids = [], []
+
+    def look_for(self, windows: _Windows) -> None:
+        """Mark the words that these windows hit, and note their items for each text."""
+        docs, n_items, pairs = self._docs, max(len(windows.item_ids), 1), np.zeros(0, np.int64)
+        for positions, sizes, items in windows.occurrences(docs.data):
             first = docs.spaces.searchsorted(positions)
-            occurrence, nth = unrolled(self._sizes[windows])
-            is_hit[first[occurrence] + nth] = True
+            occurrence, nth = unrolled(sizes)
+            self._is_hit[first[occurrence] + nth] = True
             rows = docs.first_word.searchsorted(first, "right") - 1
-            pairs = np.union1d(pairs, rows * n_items + self._items[windows])
+            pairs = np.union1d(pairs, rows * n_items + items)
+        self._rows.append(pairs // n_items)
+        self._item_ids.append(windows.item_ids.take(pairs % n_items))
 
-        hits = is_hit.nonzero()[0]
+    def result(self) -> pa.StructArray:
+        """For each text its number of words, the words that are hit, and the items that occur."""
+        docs, hits, rows = self._docs, self._is_hit.nonzero()[0], np.concatenate(self._rows)
         hit_bounds = hits.searchsorted(docs.first_word)
         hit_words = hits - docs.first_word[:-1].repeat(np.diff(hit_bounds))
-        item_bounds = pairs.searchsorted(np.arange(len(texts) + 1) * n_items)
+        item_bounds = offsets_of(np.bincount(rows, minlength=len(docs.n_words)))
+        item_ids = pa.concat_arrays(self._item_ids).take(rows.argsort())
         fields = {
             "n_words": pa.array(docs.n_words),
             "hit_words": pa.ListArray.from_arrays(hit_bounds, hit_words.astype(np.int32)),
-            "item_ids": pa.ListArray.from_arrays(item_bounds, self._item_ids.take(pairs % n_items)),
+            "item_ids": pa.ListArray.from_arrays(item_bounds, item_ids),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

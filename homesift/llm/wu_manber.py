@@ -21,13 +21,19 @@ class PatternSet:
     """Patterns that are given as ``starts`` and ``lengths`` within one string of bytes."""
 
     def __init__(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> None:
-        self._words, self._starts, self._lengths = eight_bytes(data), starts, lengths
+        self._padded = np.frombuffer(data + bytes(8), np.uint8)
+        self._starts, self._lengths = starts, lengths
         classes = np.digitize(lengths, _LENGTH_CLASSES)
         self._tables = [
             _Tables(self._words, starts, lengths, np.flatnonzero(classes == length_class))
             for length_class in np.unique(classes)
         ]
 
+    @property
+    def _words(self) -> np.ndarray:
+        """Like ``eight_bytes``. Kept as an attribute, this view would be stored eightfold."""
+        return np.ndarray((len(self._padded) - 8,), "<u8", self._padded, strides=(1,))
+
     def search(self, text: bytes) -> Iterator[Occurrences]:
         """The position and the pattern number of every occurrence, in portions of bounded size."""
         words = eight_bytes(text)

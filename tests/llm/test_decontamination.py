@@ -42,8 +42,8 @@ def test_wu_manber_finds_every_occurrence_of_patterns_of_any_length(random, alph
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 1000])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1000, 40])
+def test_hits_equal_brute_force_with_one_block_of_items_or_many(spark, block_bytes):
     random = Random(1)
     items = [(n, prose(random, size)) for n, size in enumerate([3, 9, 10, 11, 30, 30], start=7)]
     items += [(1, None), (2, "?!"), (3, "Éa_B2"), (4, "ha " * 12), items[2], (100, items[4][1])]
@@ -61,6 +61,17 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, block_bytes):
     assert ["100", "11"] in [result["item_ids"] for result in found.values()]
 
 
+def test_many_blocks_of_items_take_one_scan_and_no_copy_of_the_corpus(spark, monkeypatch, capsys):
+    docs = spark.range(99).selectExpr("id AS doc_id", "'see item ' || id AS text")
+    monkeypatch.setattr(type(docs), "checkpoint", None)
+    items = benchmark(spark, [(n, f"Item {n}") for n in range(0, 99, 2)])
+    kept = drop_contaminated(docs, items, block_bytes=100)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Range"), plan.count("Python"), plan.count("Exchange")) == (1, 1, 0)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == list(range(1, 99, 2))
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     found = hits_of(spark, {1: "word " * 1_000_000 + "The End"}, [(5, "the end")])
     assert list(found[1].values()) == [1_000_002, [1_000_000, 1_000_001], ["5"]]
