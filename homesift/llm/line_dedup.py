@@ -1,29 +1,29 @@
 """Removing blocks of lines that recur across a corpus, with built-in functions only.
 
-Texts are cut into chunks, each of which starts with the last line of the one before it. By default
-every non-blank line is a boundary, so a chunk is two such lines and the blank ones between them.
-Any repeated block is a chain of these, and is found whole whatever stands around it.
+Texts are cut into content-defined *chunks*, wherever a rolling hash of the last few lines'
+hashes is a multiple of a small number. A block is therefore cut alike wherever it stands, and most
+of a repeated one goes in whole chunks. Its ends share their chunks with other lines, so the chunks
+that stay are searched again by their *pairs* of neighbouring non-blank lines.
 
-A caller may ask for fewer boundaries, and then misses short blocks and the ends of long ones. They
-lie where a rolling hash of the last few lines' hashes is a multiple of a small number.
+Each chunk and each pair starts with the last line of the one before it. Any repeated block is thus
+a chain of them, and is found whole whatever stands around it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from homesift.functions.sql import let, with_columns, with_costly_columns
+from homesift.functions.sql import exprs, let, with_columns, with_costly_columns
 from homesift.llm.columns import keyed, restored, split_off_hot_ids
 from homesift.operators.skew import JoinKind, salted_join, saved
 
 _LINES = r"split(text, '\n')"
 
 
-def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 1) -> DataFrame:
-    """Overlapping chunks of two or more non-blank lines: ``doc_key``, ``chunk``, ``chunk_hash``.
+def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 3) -> DataFrame:
+    """The chunks and the pairs of each ``doc_key``, as a ``chunk`` and its ``chunk_hash``.
 
     A ``chunk`` is the lines from ``start`` up to ``stop``, counted from 0. The rolling hash covers
-    ``window_lines`` lines, and ends a chunk at one non-blank line in ``mean_lines``. If a text has
-    two non-blank lines, all its lines lie in a chunk.
+    ``window_lines`` lines, and ends a chunk at one non-blank line in ``mean_lines``. A pair has the
+    chunk that holds it as its ``parent``; a chunk has none.
     """
     if not 1 <= window_lines <= 64 or mean_lines < 1:
         raise ValueError("window_lines must lie between 1 and 64, and mean_lines be at least 1.")
@@ -34,109 +34,132 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, mean_lines: int = 1) ->
         filled=r"filter(sequence(1, size(lines)), stop -> lines[stop - 1] RLIKE '\\S')",
     )
     is_cut = f"n IN (0, size(filled) - 1) OR pmod({_rolling_hash(window_lines)}, {mean_lines}) = 0"
-    chunks = let("cuts", f"filter(filled, (stop, n) -> {is_cut})", _chunks_between)
-    described = f"named_struct('chunk', chunk, 'chunk_hash', xxhash64({_part('hashes')}))"
+    places = f"filter(sequence(0, size(filled) - 1), n -> {is_cut})"
+    chunks = let("cuts", places, _chunks_between)
+    chunk_hash = f"xxhash64({_part('hashes', 'it.chunk')}, it.parent IS NULL)"
+    described = f"struct(it.chunk, it.parent, {chunk_hash} AS chunk_hash)"
     return hashed.where("size(filled) > 1").selectExpr(
-        "doc_key", f"inline(transform({chunks}, chunk -> {described}))"
+        "doc_key", f"inline(transform({chunks}, it -> {described}))"
     )
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window_lines: int = 2, mean_lines: int = 1
+    docs: DataFrame, window_lines: int = 2, mean_lines: int = 3
 ) -> DataFrame:
-    """Remove every chunk of ``line_chunks`` whose exact bytes are also an earlier chunk.
+    """Remove every chunk whose exact bytes are also an earlier chunk, and then every such pair.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. ``text``
     is replaced by the remaining lines, and each row gains ``removed_chunks``, the maximal removed
-    runs (``start``, ``stop``), and ``n_removed_lines``. Lines end at LF alone, and a line that
-    recurs without a non-blank neighbour is never removed.
+    runs (``start``, ``stop``), ``n_removed_lines``, and ``n_chunked_lines``, those of them that
+    went in whole chunks. Only the last depends on the sizes of ``line_chunks``. Lines end at LF
+    alone, and a line that recurs without a non-blank neighbour is never removed.
 
     Hashes select the candidates, so that only their bytes are shuffled and compared.
 
     A null text stays null, and a text that loses all its lines is empty. Rows without an id come
     last, and different texts under one id are ordered by their hash. Rows with equal id and text
     are one document, and each gets its result. Other columns are carried along, unless a result
-    has their name.
+    has their name. A text of any length is cut to its end, and no rows give no rows.
     """
     chunks = saved(line_chunks(docs, window_lines, mean_lines))
     repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    candidates = saved(_per_document(salted_join(chunks, repeated, ["chunk_hash"]), "candidates"))
+    candidates = saved(salted_join(chunks, repeated, ["chunk_hash"]).drop("chunk_hash").distinct())
 
     ordinary, hot = (rows.drop("doc_id") for rows in split_off_hot_ids(keyed(docs)))
-    # Both uses of the texts read this one shuffle.
+    # All uses of the texts read this one shuffle.
     ordinary = ordinary.repartition("doc_key")
 
     def texts_with(table: DataFrame, how: JoinKind) -> DataFrame:
         spread = salted_join(hot, table, ["doc_key"], how)
         return ordinary.join(table, "doc_key", how).unionByName(spread)
 
-    content = rf"named_struct('chunk', chunk, 'content', array_join({_part('lines')}, '\n'))"
-    contents = let("lines", _LINES, lambda _: f"transform(candidates, chunk -> {content})")
-    firsts = (
-        texts_with(candidates, "inner")
-        .selectExpr("doc_key", f"inline({contents})")
-        .groupBy("content")
-        .agg(F.expr("min(struct(doc_key, chunk)) AS first"))
-        .select("first.*")
-    )
-    verdicts = _removed_runs(candidates.join(_per_document(firsts, "firsts"), "doc_key", "left"))
+    def repeats_among(listed: DataFrame) -> DataFrame:
+        content = rf"struct(chunk, array_join({_part('lines')}, '\n') AS content)"
+        contents = let("lines", _LINES, lambda _: f"transform(chunks, chunk -> {content})")
+        per_document = listed.groupBy("doc_key").agg(*exprs("collect_set(chunk) AS chunks"))
+        firsts = (
+            texts_with(per_document, "inner")
+            .selectExpr("doc_key", f"inline({contents}) AS (chunk, content)")
+            .groupBy("content")
+            .agg(*exprs("min(struct(doc_key, chunk)) AS first"))
+        )
+        return listed.join(firsts.select("first.*"), ["doc_key", "chunk"], "left_anti")
+
+    whole = repeats_among(candidates.where("parent IS NULL"))
+    gone = whole.selectExpr("doc_key", "chunk AS parent")
+    pairs = candidates.where("parent IS NOT NULL").join(gone, ["doc_key", "parent"], "left_anti")
+    verdicts = _removed_runs(whole.unionByName(repeats_among(pairs)))
     removed = "coalesce(runs, array())"
     return restored(
         with_columns(texts_with(verdicts, "left"), doc_id="doc_key.id", removed=removed),
         docs,
         text=f"if(size(removed) = 0, text, {let('lines', _LINES, _remaining_text)})",
         removed_chunks="removed",
-        n_removed_lines="aggregate(removed, 0, (total, chunk) -> total + chunk.stop - chunk.start)",
+        n_removed_lines=_n_lines("removed"),
+        n_chunked_lines="coalesce(n_chunked_lines, 0)",
     )
 
 
 def _rolling_hash(window_lines: int) -> str:
-    """The cyclic polynomial of the hashes of the lines before ``stop``."""
+    """The cyclic polynomial of the hashes of the lines up to the ``n``-th non-blank one."""
     terms = []
     for age in range(window_lines):
-        line = f"coalesce(get(hashes, stop - {age + 1}), 0L)"
+        line = f"coalesce(get(hashes, filled[n] - {age + 1}), 0L)"
         terms.append(f"(shiftleft({line}, {age}) | shiftrightunsigned({line}, {-age % 64}))")
     return " ^ ".join(terms)
 
 
 def _chunks_between(cuts: str) -> str:
-    """The chunks from each cut's line to the next one's.
+    """The chunk from each cut to the next, and its pairs. Cuts count the non-blank lines.
 
-    Blank lines at an end of the text get a further chunk, so that they hide no repeat beside them.
+    Blank lines at an end of the text get a further pair, so that they hide no repeat beside them.
     """
-    head = _chunk("0", f"{cuts}[1]")
-    inner = _chunk(f"{cuts}[n] - 1", "stop")
-    tail = _chunk(f"element_at({cuts}, -2) - 1", "size(lines)")
+
+    def between(first: str, last: str) -> str:
+        return _chunk(f"filled[{first}] - 1", f"filled[{last}]")
+
+    def entry(chunk: str, parent: str = _chunk("0", "0")) -> str:
+        return f"named_struct('chunk', {chunk}, 'parent', {parent})"
+
+    whole = between(f"{cuts}[k]", "next")
+    pairs = f"transform(sequence({cuts}[k], next - 1), n -> {entry(between('n', 'n + 1'), whole)})"
+    family = f"concat(array({entry(whole, 'NULL')}), {pairs})"
+    head = entry(_chunk("0", "filled[1]"))
+    tail = entry(_chunk("element_at(filled, -2) - 1", "size(lines)"))
     return f"""concat(
-        if({cuts}[0] > 1, array({head}), array()),
-        transform(slice({cuts}, 2, size({cuts})), (stop, n) -> {inner}),
-        if(element_at({cuts}, -1) < size(lines), array({tail}), array()))"""
+        if(filled[0] > 1, array({head}), array()),
+        flatten(transform(slice({cuts}, 2, size({cuts})), (next, k) -> {family})),
+        if(element_at(filled, -1) < size(lines), array({tail}), array()))"""
 
 
 def _chunk(start: str, stop: str) -> str:
     return f"named_struct('start', {start}, 'stop', {stop})"
 
 
-def _part(array: str) -> str:
-    return f"slice({array}, chunk.start + 1, chunk.stop - chunk.start)"
+def _part(array: str, chunk: str = "chunk") -> str:
+    return f"slice({array}, {chunk}.start + 1, {chunk}.stop - {chunk}.start)"
 
 
-def _per_document(chunks: DataFrame, name: str) -> DataFrame:
-    return chunks.groupBy("doc_key").agg(F.collect_set("chunk").alias(name))
+def _removed_runs(repeats: DataFrame) -> DataFrame:
+    """Merge each document's repeated chunks and pairs into ``runs``, and count the former's."""
+    listed = repeats.groupBy("doc_key").agg(
+        *exprs(
+            "sort_array(collect_list(chunk)) AS later",
+            "sort_array(collect_list(if(parent IS NULL, chunk, NULL))) AS whole",
+        )
+    )
+    n_chunked_lines = f"{_n_lines(_runs('whole'))} AS n_chunked_lines"
+    return listed.selectExpr("doc_key", f"{_runs('later')} AS runs", n_chunked_lines)
 
 
-def _removed_runs(found: DataFrame) -> DataFrame:
-    """Merge each document's ``candidates`` that are not among its ``firsts`` into ``runs``."""
-    # Sorted together, the firsts stand twice. array_except would take quadratic time on structs.
-    found = with_costly_columns(
-        found, listed="sort_array(concat(candidates, coalesce(firsts, array())))"
-    )
-    is_first = "chunk <=> get(listed, n - 1) OR chunk <=> get(listed, n + 1)"
-    found = with_costly_columns(found, later=f"filter(listed, (chunk, n) -> NOT ({is_first}))")
-    opening = "filter(later, (chunk, n) -> n = 0 OR chunk.start > later[n - 1].stop)"
-    closing = "filter(later, (chunk, n) -> n = size(later) - 1 OR chunk.stop < later[n + 1].start)"
-    runs = f"zip_with({opening}, {closing}, (first, last) -> {_chunk('first.start', 'last.stop')})"
-    return found.selectExpr("doc_key", f"{runs} AS runs")
+def _runs(chunks: str) -> str:
+    opening = f"filter({chunks}, (it, n) -> coalesce(it.start > get({chunks}, n - 1).stop, true))"
+    closing = f"filter({chunks}, (it, n) -> coalesce(it.stop < get({chunks}, n + 1).start, true))"
+    return f"zip_with({opening}, {closing}, (first, last) -> {_chunk('first.start', 'last.stop')})"
+
+
+def _n_lines(runs: str) -> str:
+    return f"aggregate({runs}, 0, (total, run) -> total + run.stop - run.start)"
 
 
 def _remaining_text(lines: str) -> str:
