@@ -7,12 +7,15 @@ its path, so no tree is ever stored, and each task walks its own vectors down th
 Only coarse codes travel to the leaves. A leaf narrows its members down to *buckets* of those that
 may be linked, and whole vectors are shuffled only to be verified in these. A bucket that many trees
 agree on is verified once.
+
+A large group of near copies overfills a leaf of every tree. It is taken out as one *crowd*, whose
+pairs are settled once, and the leaves compare its members only with the vectors outside it.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log, sqrt
+from math import acos, ceil, cos, log, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -24,13 +27,15 @@ from homesift.llm.arrays import flat_bytes, offsets_of, scrambled, slices
 from homesift.llm.coarse_vectors import SCREENING_SLACK, encoded, may_be_close
 from homesift.llm.columns import restored, set_aside
 from homesift.operators.components import with_components
-from homesift.operators.skew import look_up, measured, salted_join, saved, saved_with
+from homesift.operators.skew import Measured, look_up, measured, salted_join, saved, saved_with
 
 _NORMAL = NormalDist()
 _MIN_TREES = 8
 _VALUES_AT_ONCE = 1 << 19
 # Double precision errs by far less than this, so no clique holds a pair that is not linked.
 _ROUNDING_SLACK = 1e-9
+# A crowd reaches this many times the greatest linking angle from a pivot.
+_CROWD_WIDTH = 1.5
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
 # These 128 bits stand for a vector when the results are joined back to the rows.
@@ -95,14 +100,15 @@ def with_embedding_groups(
     verified in double precision; see ``Forest.sized_for`` for the chance of finding one.
 
     Equal vectors go through the forest as one. No pair ever becomes a row: a bucket returns only
-    each member's number of links and one edge. In a leaf that no plane can split, the near copies
-    of one vector are proven to be linked without comparing their pairs. All its other pairs are
-    compared, in tiles that are spread over the tasks.
+    each member's number of links and one edge. Those members of a crowd that lie close to its
+    centroid are proven to be linked without comparing their pairs. All its other pairs are
+    compared, each in one of the tiles that are spread over the tasks.
 
     A vector that is null or zero or has a null or non-finite component links with nothing, nor does
     one without an id, which is kept with a null ``component_id``. Only vectors of one length are
     compared. Repeated rows are linked to each other, and rows that only share an id are each judged
-    by their own vector. Other columns are carried along, unless a result has their name.
+    by their own vector. Other columns are carried along, unless a result has their name. A vector
+    of any length is compared whole, and no rows give no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 <= spill <= 1):
         raise ValueError("min_cosine, recall and spill must lie between 0 and 1.")
@@ -116,8 +122,7 @@ def with_embedding_groups(
     forest = Forest.sized_for(n_vectors, min_cosine, recall, leaf_size, spill, seed)
     buckets = _buckets(distinct, forest, min_cosine, 4 * leaf_size)
     placed = saved(look_up(distinct.drop("first_id"), buckets, ["node"]))
-    placed = _with_cliques(placed, min_cosine, 2 * leaf_size)
-    found = saved(_compared(placed, min_cosine, 2 * leaf_size).union(_clique_links(placed)))
+    found = saved(_links(placed, min_cosine, leaf_size))
     counts = found.groupBy("node").agg(*exprs("sum(n_links) AS n_links"))
     nodes = with_columns(distinct, digest=_DIGEST).drop("vector").join(counts, "node", "left")
     nodes = nodes.where("n_links > 0 OR n_copies > 1")
@@ -164,26 +169,63 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
-def _with_cliques(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Add the ``clique`` of each vector that has one. Any two members of a clique are linked.
-
-    A crowded bucket has a random member for its pivot, which most likely belongs to the crowd. Two
-    vectors within half the greatest linking angle of one pivot are within that angle of each other.
-    """
+def _links(placed: DataFrame, min_cosine: float, leaf_size: int) -> DataFrame:
+    """Rows of a ``node``, some of its ``n_links``, and a ``hub`` that they reach."""
     members = with_columns(placed, bucket="explode(buckets)")
-    crowded = measured(members.groupBy("bucket").count().where(f"count > {tile_size}"))
+    crowded = measured(members.groupBy("bucket").count().where(f"count > {2 * leaf_size}"))
     if not crowded.n_rows:
-        return with_columns(placed, clique="bigint(NULL)")
+        return _compared(with_columns(placed, clique="bigint(NULL)"), min_cosine, 4 * leaf_size)
+
+    placed = saved(placed.join(_crowds(members, crowded, min_cosine), "node", "left"))
+    crowds = _with_cliques(placed.where("crowd IS NOT NULL"), min_cosine)
+    # In the leaves' buckets a crowd passes for a clique, as its pairs are counted in its own.
+    in_leaves = placed.withColumnRenamed("crowd", "clique")
+    in_crowds = with_columns(crowds, buckets="array(crowd)").drop("crowd")
+    compared = _compared(in_leaves.unionByName(in_crowds), min_cosine, 4 * leaf_size)
+    return compared.union(_clique_links(crowds))
 
+
+def _crowds(members: DataFrame, crowded: Measured, min_cosine: float) -> DataFrame:
+    """The ``crowd`` of each ``node`` that has one.
+
+    A crowded bucket has a random member for its pivot, and gathers the members near that. Each
+    gathering then joins the largest that it overlaps. It does so only once, so no chain of them can
+    make a crowd of vectors that are far apart.
+    """
     pivots = look_up(members, crowded, ["bucket"]).groupBy("bucket", "count")
-    pivots = pivots.agg(*exprs("min_by(vector, xxhash64(vector)) AS pivot"))
-    pivots = with_columns(pivots, pivot=_unit("pivot"))
-    products = f"zip_with({_unit('vector')}, pivot, (a, b) -> a * b)"
-    is_near = f"{_sum(products)} >= {sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK!r}D"
-    near = look_up(members, pivots, ["bucket"]).where(is_near)
-    # The largest bucket is the likeliest to hold the whole crowd.
-    cliques = near.groupBy("node").agg(*exprs("max(struct(count, bucket)).bucket AS clique"))
-    return saved(placed.join(cliques, "node", "left"))
+    pivots = pivots.agg(*exprs("min_by(vector, xxhash64(vector, bucket)) AS pivot"))
+    near = look_up(members, with_columns(pivots, pivot=_unit("pivot")), ["bucket"])
+    near = near.where(f"{_cosine_to('pivot')} >= {cos(_CROWD_WIDTH * acos(min_cosine))!r}D")
+    near = saved(near.selectExpr("node", "bucket", "struct(count, bucket) AS largest"))
+
+    largest, pairs = exprs("max(largest) AS largest"), near.drop("largest")
+    of_buckets = pairs.join(near.groupBy("node").agg(*largest), "node").groupBy("bucket")
+    of_nodes = look_up(pairs, of_buckets.agg(*largest), ["bucket"]).groupBy("node").agg(*largest)
+    return of_nodes.selectExpr("node", "xxhash64(largest.bucket) AS crowd")
+
+
+def _with_cliques(crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """Add the ``clique`` of each vector that has one. Any two members of a clique are linked.
+
+    Two vectors within half the greatest linking angle of their crowd's centroid are within that
+    angle of each other.
+    """
+    centroids = (
+        crowds.selectExpr("crowd", f"posexplode({_unit('vector')}) AS (axis, x)")
+        .groupBy("crowd", "axis")
+        .agg(*exprs("sum(x) AS x"))
+        .groupBy("crowd")
+        .agg(*exprs("sort_array(collect_list(struct(axis, x))).x AS centroid"))
+        .where("exists(centroid, x -> x != 0)")
+    )
+    centroids = with_columns(centroids, centroid=_unit("centroid"))
+    is_near = f"{_cosine_to('centroid')} >= {sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK!r}D"
+    centred = look_up(crowds, centroids, ["crowd"], "left")
+    return saved(with_columns(centred, clique=f"if({is_near}, crowd, NULL)").drop("centroid"))
+
+
+def _cosine_to(unit: str) -> str:
+    return _sum(f"zip_with({_unit('vector')}, {unit}, (a, b) -> a * b)")
 
 
 def _unit(vector: str) -> str:
@@ -223,7 +265,7 @@ def _compared(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame
                 f"int(ceil(max({in_clique}) / {tile_size})) AS n_crowded",
             )
         )
-        .where("is_large")
+        .where("is_large OR n_loose = 0")
     )
     members = look_up(members, shapes, ["bucket"], "left").fillna({"n_loose": 1, "n_crowded": 0})
     lot = "xxhash64(vector, bucket)"
@@ -293,8 +335,8 @@ def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     is_link &= values[left] @ values[right].T / np.outer(norms[left], norms[right]) >= min_cosine
     is_link &= ~_share_smaller_bucket(tile["buckets"].combine_chunks(), left, right, bucket)
     n_links = np.zeros(len(nodes), np.int64)
-    n_links[left] += is_link @ n_copies[right]
-    n_links[right] += n_copies[left] @ is_link
+    n_links[left] += np.einsum("ij,j->i", is_link, n_copies[right])
+    n_links[right] += np.einsum("ij,i->j", is_link, n_copies[left])
     linked = n_links.nonzero()[0]
     hubs = _least_connected(len(nodes), left, right, is_link)[linked]
     return pa.table({"node": nodes[linked], "n_links": n_links[linked], "hub": nodes[hubs]})
@@ -319,8 +361,17 @@ def _least_connected(
     n_rows: int, left: np.ndarray, right: np.ndarray, is_link: np.ndarray
 ) -> np.ndarray:
     """For each row of a tile, the first one that the tile's links connect it to."""
-    a, b = is_link.nonzero()
-    a, b, roots = left[a], right[b], np.arange(n_rows)
+    roots = np.arange(n_rows)
+    # One link of each row settles nearly all of a dense tile, whose links are then never listed.
+    for ours, theirs, links in ((left, right, is_link), (right, left, is_link.T)):
+        if (linked := links.any(axis=1)).any():
+            roots = _united(roots, ours[linked], theirs[links.argmax(axis=1)[linked]])
+    a, b = (is_link & (roots[left, None] != roots[right])).nonzero()
+    return _united(roots, left[a], right[b])
+
+
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    a, b = roots[a], roots[b]
     while len(a):
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots != roots[roots]).any():
