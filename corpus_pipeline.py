@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written to the shared folder and read
 again, so a lost executor never sends the job back further than the start of the current stage.
+
+Every stage reads whole texts of any length, gives no rows for an empty table, and carries further
+columns along unchanged, whatever their names.
 """
 
 from argparse import ArgumentParser
@@ -22,30 +25,50 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects. Without examples of both labels, all rows stay."""
+    """Drop what the quality ranker rejects. Without examples of both labels, all rows stay.
+
+    A null text is scored as an empty one, and a very long one whole. Repeated rows share their
+    verdict. Columns of any name are kept, and no rows give none.
+    """
     return drop_low_quality(docs, recipe.quality_model(docs, recipe.table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies. Blank texts are a group."""
+    """Keep the row with the smallest id of each group of near copies, and of repeated rows one.
+
+    Null and blank texts are one group, and a very long text is fingerprinted whole. Columns of any
+    name are kept, and no rows give none.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item. Null texts hold none."""
+    """Drop the documents that hold a passage of a benchmark item, each repeat of them too.
+
+    Null and empty texts hold none, and a very long one is searched to its end. Columns of any name
+    are kept, and no rows give none.
+    """
     return drop_contaminated(docs, recipe.table(spark, sf_dir, "benchmark"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest mix with the target shares that repeats no document.
+    """Keep a set share of the tokens, as near to the languages' targets as no repeats allow.
 
-    A document's language is judged from its text, so one that states none is mixed like any other.
+    A language that has too few tokens keeps them all, and its shortfall is logged. A document's
+    language is judged from its whole text, so one that states none is mixed like any other. Null
+    and empty texts have no tokens, and are kept by chance. Repeated rows share their fate. Columns
+    of any name are kept, and no rows give none.
     """
-    return mix(docs, recipe.language_classifier(docs), Mixture(recipe.LANGUAGE_WEIGHTS, max_rate=1))
+    mixture = Mixture(recipe.LANGUAGE_WEIGHTS, max_rate=1, corpus_share=recipe.MIXED_SHARE)
+    return mix(docs, recipe.language_classifier(docs), mixture)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its own ``row_no``, ``shard`` and ``slot``."""
+    """Give every row, repeated or not, its own ``row_no``, ``shard`` and ``slot``.
+
+    A null, empty or very long text is placed too. These three columns replace any of their names,
+    all others are kept, and no rows give none.
+    """
     return with_shards(docs, recipe.N_SHARDS)
 
 
