@@ -197,7 +197,8 @@ def with_quality(
 
     The threshold is a quantile of ``docs``; see ``QualityModel.threshold``. Only the whole ``text``
     enters a score, and a null text counts as empty. Equal texts score alike and are never told
-    apart. Other columns are carried along, unless the result has their name.
+    apart. Other columns are carried along, unless the result has their name. A text of any length
+    is measured to its end, and no rows give no rows.
     """
     return restored(_scored(docs, model, reject_share), docs, score="score")
 

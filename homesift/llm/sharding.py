@@ -78,7 +78,7 @@ def with_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     Rows without an id come last, and rows with one id are ordered by their other columns. Repeated
     rows get a place each, however many there are. Other columns are carried along, unless a result
-    has their name.
+    has their name. A null, empty or very long text is a row like any other, and no rows give none.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

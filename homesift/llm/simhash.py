@@ -78,6 +78,7 @@ def with_simhash_groups(
     Null and blank texts have the fingerprint 0, which links like any other. Rows without an id come
     last in their group, and a group of only such rows has a null ``component_id``. Rows with equal
     id and text get equal results. Other columns are carried along, unless a result has their name.
+    A text of any length is fingerprinted whole, and no rows give no rows.
     """
     work = keyed(docs)
     grouped = joined_by_key(work, _groups(work, shingle_words, max_distance))

@@ -58,7 +58,8 @@ def remove_repeated_strings(
 
     A null text is empty. Rows without an id come last, and different texts under one id are
     ordered by their hash. Rows with equal id and text are one document, and each gets its result.
-    Other columns are carried along, unless a result has their name.
+    Other columns are carried along, unless a result has their name. A text of any length is
+    searched whole, and no rows give no rows.
     """
     if not 8 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_PREFIX}.")

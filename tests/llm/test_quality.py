@@ -37,6 +37,22 @@ def model(spark):
     return train_quality_model(documents(spark, texts), judged)
 
 
+def test_the_weights_equal_those_of_plain_gradient_descent_over_all_pairs():
+    random = np.random.default_rng(1)
+    signals = np.zeros((40, N_SIGNALS))
+    signals[:, -3:] = values = random.random((40, 3))
+    is_good = values @ [3, -2, 0] + random.normal(size=40) > 0.5
+    pairs = [(good, bad) for good in range(40) for bad in range(40) if is_good[good] > is_good[bad]]
+
+    scaled, weights = values / (values.std(axis=0) + 0.02), np.zeros(3)
+    differences = np.array([scaled[good] - scaled[bad] for good, bad in pairs])
+    for _ in range(3000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += upsets @ differences / len(pairs) - 0.01 * weights
+    ranker = fit_ranker(signals, np.array(pairs), ridge=0.01)
+    assert ranker.strengths(signals) == pytest.approx(scaled @ weights, abs=1e-6)
+
+
 def test_noisy_preferences_recover_the_strengths_behind_them():
     random = np.random.default_rng(0)
     signals = np.zeros((500, N_SIGNALS))

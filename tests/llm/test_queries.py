@@ -16,7 +16,7 @@ from homesift.llm.recipe import LANGUAGE_WEIGHTS, N_SHARDS, table
 from homesift.sources.tables import write_table
 from tests.helpers import assert_same_rows, rows_of, run_sql, stored_rows
 from tests.llm import plain
-from tests.llm.corpus import CLASHING_NAMES, assert_carried
+from tests.llm.corpus import CLASHING_NAMES, assert_carried, with_clashing_columns
 
 PIPELINE_TABLES = ("documents", "labels", "benchmark")
 
@@ -104,16 +104,21 @@ def test_simhash_groups_equal_brute_force(spark, folder, texts):
     assert_same_rows(rows_of(queries.simhash_groups(spark, folder)), expected)
 
 
-def test_embedding_groups_recall_the_links_of_brute_force(spark, data_root):
-    stored = stored_rows(f"{data_root}/sf0.1", "embeddings")
+def test_embedding_groups_recall_the_links_of_brute_force(spark, data_root, tmp_path):
+    stored, random = stored_rows(f"{data_root}/sf0.1", "embeddings"), np.random.default_rng(0)
+    # Near copies that are made up for the test, with cosines on both sides of the threshold.
+    for vec_id, row in enumerate(stored[:300] * 2, 10**6):
+        noisy = row["embedding"] + random.normal(0, 0.05, len(row["embedding"]))
+        stored.append({"vec_id": vec_id, "embedding": noisy.tolist()})
+    pq.write_table(pa.Table.from_pylist(stored), tmp_path / "embeddings.parquet")
     vectors = np.array([row["embedding"] for row in stored])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     n_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
     expected = {row["vec_id"]: n for row, n in zip(stored, n_links)}
-    found = rows_of(queries.embedding_groups(spark, f"{data_root}/sf0.1"))
+    found = rows_of(queries.embedding_groups(spark, str(tmp_path)))
     assert len(found) == len(stored)
     assert all(row["n_links"] <= expected[row["vec_id"]] for row in found)
-    assert sum(row["n_links"] for row in found) >= 0.98 * sum(expected.values())
+    assert sum(row["n_links"] for row in found) >= 0.98 * sum(expected.values()) > 1000
 
 
 def test_shuffled_shards_hold_every_document_once(spark, folder, texts):
@@ -209,6 +214,33 @@ def test_the_pipeline_copes_with_odd_rows_and_clashing_columns(spark, data_root,
     assert len({row["text"] for row in rows}) == len(rows) > 50
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_copes_with_empty_and_very_long_texts(spark, data_root, name, stage):
+    folder = f"{data_root}/sf0.001"
+    stored = pq.read_table(f"{folder}/documents.parquet")
+    leak = max((row["text"] for row in stored_rows(folder, "benchmark")), key=len)
+    long = " ".join(f"word{n}" for n in range(300_000))
+    # Texts that are made up for the test.
+    odd = {-6: None, -5: "", -4: " \n", -3: long, -2: long, -1: f"{long[::-1]} {leak}"}
+    rows = [*stored.to_pylist(), *({"doc_id": n, "text": text} for n, text in odd.items())]
+    docs = spark.createDataFrame(pa.Table.from_pylist(rows, stored.schema)).repartition(3)
+
+    kept = rows_of(stage(spark, with_clashing_columns(docs), folder))
+    assert_carried(kept, *(["Shard"] if name == "sharding" else []))
+    texts = {row["doc_id"]: row["text"] for row in kept if row["doc_id"] < 0}
+    assert texts.items() <= odd.items()
+    expected = {"near_dedup": {-6, -3, -1}, "decontamination": {*odd} - {-1}, "sharding": {*odd}}
+    assert texts.keys() == expected.get(name, texts.keys())
+
+
+def test_three_documents_of_a_language_do_not_shrink_the_mix(spark, folder, caplog):
+    docs = table(spark, folder, "documents")
+    spanish = docs.where("lang = 'es'").sort("doc_id").limit(3)
+    scarce = docs.where("lang != 'es'").union(spanish)
+    assert corpus_pipeline.mix_languages(spark, scarce, folder).count() > 0.6 * scarce.count()
+    assert re.search("short of target: .*'es'", caplog.text)
+
+
 def test_the_pipeline_copes_with_empty_tables(spark, folder, tmp_path):
     empty = write_tables(folder, tmp_path, lambda _, stored: stored[:0])
     assert rows_of(corpus_pipeline.run(spark, empty)) == []

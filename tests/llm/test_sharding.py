@@ -10,6 +10,7 @@ import pytest
 from homesift.llm.sharding import FeistelPermutation, with_shards, write_shards
 from homesift.operators.skew import ROWS_PER_TASK
 from tests.helpers import rows_of, session_settings
+from tests.llm import plain
 from tests.llm.corpus import assert_carried, documents, with_clashing_columns
 
 
@@ -38,7 +39,7 @@ def test_neither_the_input_order_nor_another_seed_shows_in_the_shuffle():
 @pytest.mark.usefixtures("at_any_scale")
 def test_places_follow_from_the_order_of_the_ids_alone(spark):
     ids = list(range(-300, 700, 3))
-    positions = FeistelPermutation(len(ids), seed=5).positions_of(np.arange(len(ids)))
+    positions = [plain.shuffled_position(number, len(ids), seed=5) for number in range(len(ids))]
     docs = documents(spark, {doc_id: "copy" for doc_id in reversed(ids)})
     found = with_shards(docs, 7, seed=5).sort("doc_id").select("row_no", "slot", "shard").collect()
     assert found == [(number, *divmod(position, 7)) for number, position in enumerate(positions)]
