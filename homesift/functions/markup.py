@@ -19,7 +19,10 @@ from homesift.functions.sql import let, quote
 from homesift.functions.text import extract, extract_all, matched
 from homesift.site_profile import Selector
 
-_TAGS_PER_STRETCH = 128
+_MIN_TAGS_PER_STRETCH = 16
+_PIECES_PER_BLOCK = 64
+# The places of the first token of an element's content, and of the one after its last.
+_SPAN_START, _SPAN_STOP = "int(shiftright(span, 32) + 1)", f"int(span % {2**32})"
 
 
 def elements(html: str, selector: Selector, outermost: bool = False) -> str:
@@ -40,6 +43,40 @@ def elements(html: str, selector: Selector, outermost: bool = False) -> str:
     return let("page", html, search)
 
 
+def element_pieces(html: str, selector: Selector) -> str:
+    """``elements`` as a struct in which no markup appears twice, however deeply they nest.
+
+    If ``spans`` is null, each of the ``pieces`` is an element. Else the elements are these pieces
+    ``joined`` by the spans, and so are the elements' texts the pieces' texts.
+    """
+
+    def by_stack(tokens: str) -> str:
+        return f"named_struct('pieces', {tokens}, 'spans', {_spans_of(tokens, selector)})"
+
+    def pieces(page: str, found: str) -> str:
+        contents = f"transform({found}, content -> substr(content, 2))"
+        return f"""if(array_contains({found}, ''), {let("tokens", _tokens(page), by_stack)},
+                      named_struct('pieces', {contents}, 'spans', NULL))"""
+
+    def search(page: str) -> str:
+        found = extract_all(page, patterns.each_element(selector), 2)
+        return let("found", found, partial(pieces, page))
+
+    return let("page", html, search)
+
+
+def joined(pieces: str, spans: str) -> str:
+    """The pieces of each span as one text. A long span takes whole blocks, each joined once."""
+    size = _PIECES_PER_BLOCK
+    first, last = f"int(({_SPAN_START} + {size - 1}) DIV {size})", f"int({_SPAN_STOP} DIV {size})"
+    block = _between(pieces, f"n * {size}", f"(n + 1) * {size}")
+    text = f"""if({first} >= {last}, {_between(pieces, _SPAN_START, _SPAN_STOP)}, concat(
+        {_between(pieces, _SPAN_START, f"{first} * {size}")}, {_between("blocks", first, last)},
+        {_between(pieces, f"{last} * {size}", _SPAN_STOP)}))"""
+    blocks = f"transform(sequence(0, int(size({pieces}) DIV {size})), n -> {block})"
+    return let("blocks", blocks, lambda _: f"transform({spans}, span -> {text})")
+
+
 def first_element(html: str, selector: Selector) -> str:
     """The content of the first element that ``selector`` matches, or null."""
 
@@ -92,12 +129,23 @@ def _elements_by_stack(html: str, selector: Selector, outermost: bool = False) -
     """``elements`` for any markup at all."""
 
     def contents(tokens: str) -> str:
-        start, end = "int(shiftright(span, 32))", f"int(span % {2**32})"
-        between = f"array_join(slice({tokens}, {start} + 2, {end} - {start} - 1), '')"
-        spans = partial(_spans, n_tokens=f"size({tokens})", outermost=outermost)
-        return f"transform({let('tags', _tags(tokens, selector), spans)}, span -> {between})"
+        content = _between(tokens, _SPAN_START, _SPAN_STOP)
+        return f"transform({_spans_of(tokens, selector, outermost)}, span -> {content})"
+
+    return let("tokens", _tokens(html), contents)
+
 
-    return let("tokens", extract_all(html, f"[^<]+|{patterns.markup()}|<", 0), contents)
+def _tokens(html: str) -> str:
+    return extract_all(html, f"[^<]+|{patterns.markup()}|<", 0)
+
+
+def _between(pieces: str, start: str, stop: str) -> str:
+    return f"array_join(slice({pieces}, {start} + 1, {stop} - {start}), '')"
+
+
+def _spans_of(tokens: str, selector: Selector, outermost: bool = False) -> str:
+    spans = partial(_spans, n_tokens=f"size({tokens})", outermost=outermost)
+    return let("tags", _tags(tokens, selector), spans)
 
 
 def _tags(tokens: str, selector: Selector) -> str:
@@ -115,7 +163,8 @@ def _spans(tags: str, n_tokens: str, outermost: bool) -> str:
     """For each selected element, the places of its start tag and of whatever ends it.
 
     A fold copies its state at every step. So the two places share one long, and the tags are folded
-    in short stretches, each of which starts without the spans that were found before it.
+    in stretches of about the root of their number. A stretch has only the innermost open tags in
+    its state, and counts how many of the ``outer`` ones it has closed.
     """
 
     def spans_with(closed: str, until: str) -> str:
@@ -123,27 +172,37 @@ def _spans(tags: str, n_tokens: str, outermost: bool) -> str:
             filter({closed}, opened -> opened.selected),
             opened -> shiftleft(bigint(opened.place), 32) + {until})"""
 
-    def starting_with(open_tags: str) -> str:
-        return f"""CAST(struct({open_tags}, array()) AS struct<
-            open: array<struct<name: string, place: int, selected: boolean>>,
-            spans: array<bigint>>)"""
-
-    is_outermost = "tag.selected AND NOT array_contains(state.open.selected, true)"
-    new = f"struct(tag.name, tag.place, {is_outermost} AS selected)" if outermost else "tag"
-    n_closed = "int(array_position(state.open.name, substr(tag.name, 2)))"
+    def state(open_tags: str, spans: str = "state.spans", n_gone: str = "state.n_gone") -> str:
+        return f"named_struct('open', {open_tags}, 'spans', {spans}, 'n_gone', {n_gone})"
+
+    length = f"greatest(int(sqrt(size({tags})) / 2), {_MIN_TAGS_PER_STRETCH})"
+    no_spans = "CAST(array() AS array<bigint>)"
+    outer = "slice(so_far.open, state.n_gone + 1, size(so_far.open))"
+    is_inside = "array_contains(state.open.selected, true) OR known.selected_at > state.n_gone"
+    new = f"struct(tag.name, tag.place, tag.selected AND NOT ({is_inside}) AS selected)"
+    new = new if outermost else "tag"
+
+    n_inner = "int(array_position(state.open.name, substr(tag.name, 2)))"
+    n_outer = f"""if(array_contains(known.names, substr(tag.name, 2)),
+                     int(array_position({outer}.name, substr(tag.name, 2))), 0)"""
+    closed_inner = spans_with(f"slice(state.open, 1, {n_inner})", "tag.place")
+    closed_outer = spans_with(f"state.open || slice({outer}, 1, {n_outer})", "tag.place")
     stretch = f"""aggregate(
-        slice({tags}, first_tag, {_TAGS_PER_STRETCH}),
-        {starting_with("so_far.open")},
+        slice({tags}, first_tag, {length}),
+        {state(f"slice(so_far.open, 1, {length})", no_spans, length)},
         (state, tag) -> CASE
-            WHEN tag.name = '' THEN named_struct(
-                'open', state.open, 'spans', {spans_with(f"array({new})", "tag.place + 1")})
-            WHEN startswith(tag.name, '/') THEN named_struct(
-                'open', slice(state.open, {n_closed} + 1, size(state.open)),
-                'spans', {spans_with(f"slice(state.open, 1, {n_closed})", "tag.place")})
-            ELSE named_struct('open', array({new}) || state.open, 'spans', state.spans) END,
-        state -> named_struct('open', state.open, 'spans', so_far.spans || state.spans))"""
+            WHEN tag.name = ''
+                THEN {state("state.open", spans_with(f"array({new})", "tag.place + 1"))}
+            WHEN NOT startswith(tag.name, '/') THEN {state(f"array({new}) || state.open")}
+            WHEN {n_inner} > 0
+                THEN {state(f"slice(state.open, {n_inner} + 1, size(state.open))", closed_inner)}
+            WHEN {n_outer} > 0 THEN {state("array()", closed_outer, f"state.n_gone + {n_outer}")}
+            ELSE state END,
+        state -> {state(f"state.open || {outer}", "so_far.spans || state.spans")})"""
+    known = """struct(array_distinct(so_far.open.name) AS names,
+                      array_position(so_far.open.selected, true) AS selected_at)"""
     return f"""aggregate(
-        sequence(1, size({tags}) + 1, {_TAGS_PER_STRETCH}),
-        {starting_with("array()")},
-        (so_far, first_tag) -> {stretch},
+        sequence(1, size({tags}) + 1, {length}),
+        {state(f"slice({tags}, 1, 0)", no_spans, "0")},
+        (so_far, first_tag) -> {let("known", known, lambda _: stretch)},
         state -> sort_array({spans_with("state.open", n_tokens)}))"""

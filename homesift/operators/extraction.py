@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from homesift.functions.markup import elements, first_attribute, first_element, text_of
-from homesift.functions.sql import constant, quote, with_columns, with_costly_columns
+from homesift.functions.markup import (
+    element_pieces,
+    elements,
+    first_attribute,
+    first_element,
+    joined,
+    text_of,
+)
+from homesift.functions.sql import constant, let, quote, with_columns, with_costly_columns
 from homesift.functions.text import strip
 from homesift.functions.urls import map_position
 from homesift.operators.pages import IS_FETCHED, ad_pages, index_pages, without_copies
@@ -11,8 +18,9 @@ from homesift.schemas import FIELDS, RAW_AD, SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_SITE, SiteProfile
 from homesift.wording import CELL_DECORATION, GREEK_LABELS, Labels
 
+_N_TABLE_CELLS = "coalesce(array_size(table_cells.spans), size(table_cells.pieces))"
 # Cells pair by position, so one stray cell would shift every later value to the wrong label.
-_CELLS_PAIR_UP = "size(table_cells) % 2 = 0 AND size(list_cells) % 2 = 0"
+_CELLS_PAIR_UP = f"{_N_TABLE_CELLS} % 2 = 0 AND size(list_cells) % 2 = 0"
 
 
 def page_texts(snapshots: DataFrame) -> DataFrame:
@@ -117,14 +125,21 @@ def _with_cells(pages: DataFrame, site: SiteProfile) -> DataFrame:
     lists = elements("html", site.attribute_list, outermost=True)
     pages = with_costly_columns(
         pages,
-        table_cells=elements("html", site.table_cell),
+        table_cells=element_pieces("html", site.table_cell),
         list_cells=f"flatten(transform({lists}, items -> {elements('items', site.list_cell)}))",
     )
-    trimmed = strip(text_of("cell"), CELL_DECORATION)
+
+    def whole_cells(texts: str) -> str:
+        listed = f"slice({texts}, size(table_cells.pieces) + 1, size(list_cells))"
+        in_table = joined(texts, "table_cells.spans")
+        return f"if(table_cells.spans IS NULL, {texts}, {in_table} || {listed})"
+
+    texts = f"transform(table_cells.pieces || list_cells, cell -> {text_of('cell')})"
+    trimmed = strip("cell", CELL_DECORATION)
     return with_costly_columns(
         pages,
-        cells=f"transform(table_cells || list_cells, cell -> {trimmed})",
-        n_table_cells="size(table_cells)",
+        cells=f"transform({let('texts', texts, whole_cells)}, cell -> {trimmed})",
+        n_table_cells=_N_TABLE_CELLS,
         cells_pair_up=_CELLS_PAIR_UP,
     )
 

@@ -14,7 +14,7 @@ from homesift.schemas import PAGE_SNAPSHOTS
 from homesift.site_profile import DEFAULT_SITE, Selector
 from tests.awkward_tables import tag_soup
 from tests.helpers import evaluate, frame, rows_of
-from tests.plain.markup import parse
+from tests.plain.markup import Element, parse
 from tests.site import snapshot
 
 
@@ -173,3 +173,28 @@ def test_each_cell_of_nested_or_unclosed_lists_counts_once(spark):
     for number, expected in enumerate(cases.values()):
         assert [c["cell_text"] for c in cells if c["crawl_id"] == number] == list(expected)
         assert reasons[number] == ("odd_cells" if len(expected) % 2 else None)
+
+
+def deep_soup(random: Random) -> str:
+    """Hundreds of open tags, which end one by one, many at once, or never."""
+    opening = ["<td class=value>", "<tr>", "<b>", "<i>", "a&amp;", "<td class='title'/>", "</font>"]
+    closing = ["</td>", "</tr>", "</b>", "</i>", "β"]
+    runs = random.choices([opening, opening, closing, ["<div>"], ["</div>"]], k=12)
+    pieces = (random.choices(run, k=random.randrange(80) if run[1:] else 1) for run in runs)
+    return "".join(map("".join, pieces))
+
+
+def test_cells_under_hundreds_of_open_tags_read_as_the_standard_parser_reads_them(spark):
+    random = Random(2)
+    htmls = [deep_soup(random) for _ in range(150)]
+    pages = frame(spark, PAGE_SNAPSHOTS, (snapshot(n, "/ad", html) for n, html in enumerate(htmls)))
+    cells = ad_cells(pages).sort("crawl_id", "cell_pos").select("crawl_id", "cell_text").collect()
+    assert cells == [(n, td.text) for n, html in enumerate(htmls) for td in parse(html).find("td")]
+
+    def outermost(element: Element) -> list[str]:
+        children = (it for it in element.children if isinstance(it, Element))
+        return [element.text] if element.tag == "div" else sum(map(outermost, children), [])
+
+    divisions = elements("text", Selector("div"), outermost=True)
+    expected = {html: outermost(parse(html)) for html in htmls}
+    check(spark, f"transform({divisions}, it -> {text_of('it')})", expected)
