@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import IS_FETCHED, best_snapshot, index_pages
+from homesift.operators.positions import can_fetch_by_position, fetched_by_position
 from homesift.operators.skew import (
     History,
     Measured,
@@ -112,15 +113,24 @@ def attach_pages(
     """Give each link the best snapshot of its URL, with its crawl as ``page_crawl_id``.
 
     A link without any snapshot is pending: its ``fetched`` is null. Bodies are shuffled once, and
-    each task sends at most one per URL.
+    each task sends at most one per linked URL. If the links are too many to broadcast, snapshots in
+    Parquet files are chosen on their keys, and only the chosen bodies leave the scan.
     """
     keys = [*scope, "url"]
     pages = snapshots.withColumnRenamed("crawl_id", "page_crawl_id")
     pages = with_columns(pages, fetched=IS_FETCHED)
     if how == "inner" and links.fits_broadcast:
         return best_snapshot(look_up(pages, links, keys), keys, "page_crawl_id")
-    best = best_snapshot(narrowed(pages, links, keys), keys, "page_crawl_id")
-    return links.rows.join(best.hint("merge"), keys, how)
+
+    def chosen(candidates: DataFrame) -> DataFrame:
+        best = best_snapshot(narrowed(candidates, links, keys), keys, "page_crawl_id")
+        return best.join(links.rows, keys, "left_semi")
+
+    if not links.fits_broadcast and can_fetch_by_position(pages):
+        pages = fetched_by_position(pages, chosen)
+    else:
+        pages = narrowed(pages, links, keys)
+    return links.rows.join(best_snapshot(pages, keys, "page_crawl_id").hint("merge"), keys, how)
 
 
 def parsed_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:

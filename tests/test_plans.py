@@ -5,7 +5,7 @@ import re
 import pytest
 
 from homesift.analytics.market import cheapest_offers
-from homesift.operators import skew
+from homesift.operators import discovery, skew
 from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.components import component_labels
 from homesift.operators.discovery import attach_pages
@@ -61,6 +61,26 @@ def test_attaching_pages_shuffles_each_urls_best_body_once(tables, plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
+@pytest.mark.parametrize("limit", ["60000", "15000"])
+def test_links_beyond_any_broadcast_shuffle_no_body_but_their_own(
+    spark, tmp_path, plan_of, monkeypatch, limit
+):
+    fetches = ("id crawl_id", "'/ad/' || id % 40000 url", "if(id % 7 = 0, 404, 200) status")
+    bodies = ("'body ' || id AS html", "TIMESTAMP_NTZ '2025-01-01' AS fetched_at")
+    spark.range(0, 140_000, 1, 4).selectExpr(*fetches, *bodies).write.parquet(f"{tmp_path}/pages")
+    snapshots = read_snapshots(spark, f"{tmp_path}/pages")
+    urls = spark.range(-50, 40_000, 10).selectExpr("'/ad/' || id AS url")
+    expected = sorted(attach_pages(measured(urls), snapshots).collect())
+
+    plans, sent, save, best = [], [], skew.saved, discovery.best_snapshot
+    monkeypatch.setattr(skew, "saved", lambda rows: plans.append(plan_of(rows)) or save(rows))
+    monkeypatch.setattr(discovery, "best_snapshot", lambda *it: sent.append(it[0]) or best(*it))
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        assert sorted(attach_pages(measured(urls), snapshots).collect()) == expected
+    assert n_shuffles_of("html", "".join(plans)) == 0
+    assert sent[-1].count() == 4000
+
+
 def test_a_merge_reads_only_the_keys_of_history_and_shuffles_the_batch_once(tables, plan_of):
     batch = cleaned(validate(tables.raw_listings()))
     plan = plan_of(new_ads(batch, ["record_id"], tables.listings()))
