@@ -102,14 +102,18 @@ def top_per_key(
 
 
 class HotKeys:
-    """The keys of ``rows`` that are too large for one task."""
+    """The keys of ``rows`` that are too large for one task. A row counts ``weight`` times."""
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_task: int | None = None,
+        weight: str = "1",
     ) -> None:
         self._types = {key: rows.schema[key].dataType for key in keys}
         limit = rows_per_task or setting(rows, ROWS_PER_TASK)
-        sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _n_tasks"))
+        sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(sum({weight}) / {limit})) AS _n_tasks"))
         hot = self._with_cell(sizes.where("_n_tasks > 1"))
         self._cells = F.broadcast(hot.groupBy("_cell").agg(F.expr("max(_n_tasks) AS _n_tasks")))
 
