@@ -41,6 +41,8 @@ _PIECE_END = b"\xff"
 _STRETCHES_AT_ONCE = 1 << 14
 _SUFFIXES_AT_ONCE = 1 << 15
 _REMEMBERED_BYTES = 1 << 25
+# A route is hot by its bytes, of which so many count as one row: by default beyond 16 MB.
+_BYTES_PER_ROW = 32
 
 
 def remove_repeated_strings(
@@ -126,7 +128,8 @@ def _with_runs(found: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, stretches: DataFrame, min_bytes: int) -> DataFrame:
-    hot = HotKeys(stretches.where("is_frequent"), ["route"])
+    weight = f"(n_windows + {min_bytes}) / {_BYTES_PER_ROW}"
+    hot = HotKeys(stretches.where("is_frequent"), ["route"], weight=weight)
     stretch = "struct(start, n_windows, route, is_frequent, is_frequent AND _n_tasks > 1 AS is_hot)"
     per_document = (
         hot.with_task_counts(stretches)
