@@ -26,6 +26,7 @@ from homesift.sources.listing_store import (
     LEDGER,
     LISTINGS,
     LISTINGS_ARE_DISTINCT,
+    MERGE_JOB,
     OPEN_CRAWL_TABLES,
     REJECTS,
     RUNS,
@@ -93,7 +94,8 @@ def restore_listings(store: Store, path: str | None = None) -> None:
             store.rewrite(table, n_older, lambda rows: rows.where(is_kept))
     for note in (FINISHED_RUNS, FINISHED_DAYS):
         store.notes[note] = sorted(set(store.notes.get(note, ())) & set(then.get(note, ())))
-    withdraw_batches(store, INGEST_JOB, then)
+    for job in (INGEST_JOB, MERGE_JOB):
+        withdraw_batches(store, job, then)
     store.notes[LISTINGS_ARE_DISTINCT] = then.get(LISTINGS_ARE_DISTINCT, False)
     store.notes.pop(HIGHEST_INHERITED_RUN, None)
     store.commit()

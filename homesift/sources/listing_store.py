@@ -57,8 +57,9 @@ PENDING_LINKS = Table(
 UNMATCHED_PAGES = Table("unmatched_pages", {**schemas.PAGE_SNAPSHOTS, "batch_no": "bigint"})
 OPEN_CRAWL_TABLES = (CRAWL_STARTS, PENDING_LINKS, UNMATCHED_PAGES)
 
-# The name under which the stream that fills these tables keeps its progress.
+# The names under which the streams that add listings keep their progress.
 INGEST_JOB = "ingest"
+MERGE_JOB = "merge"
 
 # The store's notes.
 FINISHED_RUNS = "run_ids"

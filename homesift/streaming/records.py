@@ -15,8 +15,10 @@ from homesift.operators.history import (
     updated_price_summaries,
 )
 from homesift.operators.skew import measured
+from homesift.plans.maintenance import back_up_before_run
 from homesift.plans.merge import merge_ads
 from homesift.plans.records import sort_records
+from homesift.sources.listing_store import MERGE_JOB
 from homesift.sources.store import Store, Table
 from homesift.streaming.feeds import into_store
 from homesift.wording import GREEK_VOCABULARY, Vocabulary
@@ -64,9 +66,16 @@ def clean_records(
 def merge_records(
     records: DataFrame, store_path: str, vocabulary: Vocabulary = GREEK_VOCABULARY
 ) -> DataStreamWriter:
-    """Clean the records, and append to the listings the first of each ad that they lack."""
-    ads = cleaned(validate(records), vocabulary)
-    return into_store(ads, store_path, "merge", partial(merge_ads, order=["record_id"]))
+    """Clean the records, and append to the listings the first of each ad that they lack.
+
+    The listings are backed up before every batch, so a restore undoes the last one alone.
+    """
+
+    def apply(store: Store, ads: DataFrame) -> None:
+        back_up_before_run(store)
+        merge_ads(store, ads, ["record_id"])
+
+    return into_store(cleaned(validate(records), vocabulary), store_path, MERGE_JOB, apply)
 
 
 def track_prices(records: DataFrame, store_path: str) -> DataStreamWriter:

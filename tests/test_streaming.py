@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from homesift import schemas
 from homesift.plans.ingest import ingest
+from homesift.plans.maintenance import restore_listings
 from homesift.sources.listing_store import LISTINGS
 from homesift.sources.store import Store, Table
 from homesift.streaming import crawls, records
 from homesift.streaming.feeds import arrivals, into_store
-from homesift.streaming.replay import replay
+from homesift.streaming.replay import deliver, replay
 from tests.helpers import arrow_table, column_of, frame, rows_of
 from tests.site import BASE_URL, ad_page, index_page, snapshot
 
@@ -62,6 +63,17 @@ def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
     assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A", "B", "C"]
 
 
+def test_merged_records_that_a_restore_withdrew_come_back(spark, tmp_path):
+    offer = {"transaction": "Πώληση", "area": "50", "price": "500"}
+    batches = ([{**offer, "record_id": number, "code": code}] for number, code in enumerate("AB"))
+    feed, path = deliveries(spark, schemas.RAW_LISTINGS, *batches), str(tmp_path)
+    writer = deliver(feed, records.merge_records, path)
+    restore_listings(Store(spark, path))
+    assert column_of(Store(spark, path).read(LISTINGS), "code") == ["A"]
+    writer.start().awaitTermination()
+    assert column_of(Store(spark, path).read(LISTINGS), "code") == ["A", "B"]
+
+
 def test_a_late_record_takes_its_place_among_the_prices(spark, tmp_path):
     def record(day: int, price: str):
         offer = {"code": "A", "transaction": "Πώληση", "area": "50", "price": price}
