@@ -17,20 +17,31 @@ from homesift.operators.skew import BROADCAST_BYTES, saved, saved_with, setting
 # What one of Spark's bitmaps covers, and what it takes with its keys.
 _ROWS_PER_BITMAP = 32_768
 _BITMAP_BYTES = _ROWS_PER_BITMAP // 8 + 64
-_POSITION = {
+POSITION = {
     "_file": "xxhash64(_metadata.file_path)",
     "_stretch": f"_metadata.row_index DIV {_ROWS_PER_BITMAP}",
     "_bit": f"int(_metadata.row_index % {_ROWS_PER_BITMAP})",
 }
 _IS_CHOSEN = "getbit(int(conv(hex(substr(_bitmap, int(_bit DIV 8) + 1, 1)), 16, 10)), _bit % 8) = 1"
+# The steps of a plan that never make two rows of one.
+_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "View"}
 
 
 def can_fetch_by_position(rows: DataFrame) -> bool:
     """Whether the rows still know their places in Parquet files, and a bitmap may be broadcast."""
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
-    types = (hidden.apply(n).dataType().catalogString() for n in range(hidden.size()))
-    n_scans = sum("row_index:" in data_type for data_type in types)
-    return n_scans == 1 and setting(rows, BROADCAST_BYTES) >= _BITMAP_BYTES
+    columns = (hidden.apply(n) for n in range(hidden.size()))
+    # Spark gives the hidden column another name if the files have one of that name.
+    names = [it.name() for it in columns if "row_index:" in it.dataType().catalogString()]
+    return names == ["_metadata"] and setting(rows, BROADCAST_BYTES) >= _BITMAP_BYTES
+
+
+def have_distinct_positions(rows: DataFrame) -> bool:
+    """Whether the rows can be fetched by position, and no two of them can share one."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in _ROW_BY_ROW:
+        step = step.children().head()
+    return step.children().isEmpty() and can_fetch_by_position(rows)
 
 
 def fetched_by_position(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -39,7 +50,7 @@ def fetched_by_position(rows: DataFrame, choose: Callable[[DataFrame], DataFrame
     If the bitmaps exceed a broadcast, they are taken some files at a time. Each file is still read
     only once for its chosen rows.
     """
-    located = with_columns(rows, **_POSITION)
+    located = with_columns(rows, **POSITION)
     bitmaps = choose(located).groupBy("_file", "_stretch")
     bitmaps = bitmaps.agg(*exprs("bitmap_construct_agg(_bit) AS _bitmap"))
     bitmaps, (n_bitmaps,) = saved_with(bitmaps, "count(*)")
@@ -48,7 +59,7 @@ def fetched_by_position(rows: DataFrame, choose: Callable[[DataFrame], DataFrame
     def fetched(is_in_part: str) -> DataFrame:
         part = F.broadcast(bitmaps.where(is_in_part))
         marked = located.where(is_in_part).join(part, ["_file", "_stretch"])
-        return marked.where(_IS_CHOSEN).drop("_bitmap", *_POSITION)
+        return marked.where(_IS_CHOSEN).drop("_bitmap", *POSITION)
 
     if n_parts <= 1:
         return fetched("true")
