@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
-from homesift.plans import archive, fetcher, ingest, maintenance, migration, open_crawls
+from homesift.plans import archive, fetcher, healing, ingest, maintenance, migration, open_crawls
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
 from homesift.site_profile import SiteRules
@@ -57,6 +57,7 @@ _ARGUMENTS = {
     "--read-from": {"help": "another job's store, whose ledger or listings this one only reads"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
+    "--dry-run": {"help": "only list the damage", "action": "store_true"},
     "--close-before": {
         "help": "stop waiting for more pieces of the crawls that started before this day",
         "type": date.fromisoformat,
@@ -146,6 +147,21 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("\n".join(f"{it.fault}: {it.folder}/{it.name}" for it in damage))
 
 
+def _heal(spark: SparkSession, args: Namespace) -> None:
+    """Read the whole store and replace its damaged folders. Fail with a list of any that remain."""
+    store = Store(spark, args.store)
+    if not store.version:
+        raise FileNotFoundError(f"There is no store at {store.path}.")
+    if args.dry_run:
+        mended, remaining = [], healing.faults_in(store)
+    else:
+        mended, remaining = healing.heal(store, args.backup)
+    for fault in mended:
+        print(f"mended {fault.kind}: {fault.folder}")
+    if remaining:
+        raise SystemExit("\n".join(f"{fault.kind}: {fault.folder}" for fault in remaining))
+
+
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Put the safety copy in place of the listings, and withdraw the runs since it was taken."""
     maintenance.restore_listings(Store(spark, args.store), args.backup)
@@ -182,6 +198,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "export": (_export, ["store", "output", "--csv"]),
     "back-up": (_back_up, ["store", "--backup"]),
     "verify": (_verify, ["store", "--backup"]),
+    "heal": (_heal, ["store", "--backup", "--dry-run"]),
     "restore": (_restore, ["store", "--backup"]),
     "compact": (_compact, ["store", "--close-before"]),
     "query": (_query, ["name", "data_dir", "--output"]),

@@ -31,7 +31,7 @@ from homesift.sources.listing_store import (
     REJECTS,
     RUNS,
 )
-from homesift.sources.store import Store, Table
+from homesift.sources.store import Store, Table, require_same_rows
 from homesift.sources.stream_progress import withdraw_batches
 
 # How much of the safety copy a run reads again to verify it.
@@ -104,13 +104,15 @@ def restore_listings(store: Store, path: str | None = None) -> None:
 def compact(store: Store, *tables: Table) -> None:
     """Rewrite the tables, by default all, as few large files without the rows that were replaced.
 
-    Readers see the same rows before and after. A table that is compact already is left alone.
+    Readers see the same rows before and after, and rows that have decayed are not carried over
+    as good ones. A table that is compact already is left alone.
     """
     for table in filter(store.has, tables or store.tables()):
         folders = store.folders(table)
         n_tasks = _n_tasks(store, folders)
         if len(folders) > 1 or (not table.searched_by and n_files(store, table) > 2 * n_tasks):
             store.replace(table, store.read(table).coalesce(n_tasks), store.n_rows(folders))
+            _require_intact(store, table, folders, store.folders(table))
     store.commit()
 
 
@@ -124,10 +126,9 @@ def compact_recent(store: Store) -> None:
 
     def merge(table: Table, first: int) -> None:
         folders = store.folders(table)[first:]
-        n_rows, n_tasks = store.n_rows(folders), _n_tasks(store, folders)
+        n_tasks = _n_tasks(store, folders)
         store.rewrite(table, first, lambda rows: rows.coalesce(n_tasks))
-        if not table.key and store.n_rows(store.folders(table)[first:]) != n_rows:
-            raise OSError(f"The newest folders of {table.name} no longer have all their rows.")
+        _require_intact(store, table, folders, store.folders(table)[first:])
 
     steps = []
     for table in store.tables():
@@ -159,6 +160,14 @@ def n_files(store: Store, table: Table) -> int:
     return len(store.read_files(table).inputFiles())
 
 
+def _require_intact(store: Store, table: Table, folders: list[str], merged: list[str]) -> None:
+    """A merge by key drops the rows that were replaced, so only then are the folders read again."""
+    if not table.key:
+        require_same_rows(store, folders, store, merged)
+    elif store.written_content(folders) not in (None, store.present_content(table, folders)):
+        raise OSError(f"{table.name} no longer has the rows that were written to it.")
+
+
 def _tier(n_rows: int) -> int:
     return 0 if n_rows < _FAN_IN else 1 + _tier(n_rows // _FAN_IN)
 

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from homesift.functions.sql import constant
 from homesift.session import side_by_side
 from homesift.sources.files import Files
-from homesift.sources.store import Store, Table, is_adopted
+from homesift.sources.store import Store, Table, is_adopted, require_same_rows
 
 _log = logging.getLogger(__name__)
 
@@ -122,10 +122,14 @@ def damage_in(backup: Store) -> list[Damage]:
     return _differences(recorded, _inspected(backup, recorded))
 
 
+def copy_of_folder(backup: Store, folder: str) -> str | None:
+    """The folder of a copy that holds this one of its source, if there is any."""
+    return backup.notes.get(_COPIES, {}).get(folder)
+
+
 def _copy(source: Store, table: Table, folder: str, backup: Store) -> str:
     copy = backup.write_folder(_as_stored(table), source.read_files(table, [folder]))
-    if source.n_rows([folder]) not in (None, backup.n_rows([copy])):
-        raise OSError(f"{source.locate(folder)} no longer has the rows that were written to it.")
+    require_same_rows(source, [folder], backup, [copy])
     return copy
 
 

@@ -14,12 +14,13 @@ a batch that lacks it. A folder with one task's worth of keys is a single file w
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.functions.sql import quote, with_columns
 from homesift.operators import bloom
 from homesift.operators.skew import BROADCAST_BYTES, KEY_HASH, ROWS_PER_TASK, Measured, setting
+from homesift.sources.files import Files
 from homesift.sources.tables import read_table
 
 _FILTER = {"folder": "string", "bucket": "int", **bloom.SCHEMA}
@@ -42,13 +43,18 @@ def write_indexed(rows: DataFrame, keys: Sequence[str], path: str, n_rows: int)
     rows.write.partitionBy("bucket").parquet(path)
 
     block_bits = max(_bits_to_number(n_rows / bloom.KEYS_PER_BLOCK), bucket_bits)
-    hashes = read_table(rows.sparkSession, {KEY_HASH: "bigint", "bucket": "int"}, path)
-    hashes = with_columns(hashes.toDF("key_hash", "bucket"), block=_block(block_bits))
-    blocks = with_columns(bloom.blocks_of(hashes, "bucket"), folder=quote(_name(path)))
-    blocks.write.parquet(_filter_path(path))
+    _filter_of(rows.sparkSession, path, block_bits).write.parquet(_filter_path(path))
     return block_bits
 
 
+def has_true_filter(spark: SparkSession, path: str, block_bits: int) -> bool:
+    """Whether a folder's filter still has every block that its keys give, and so hides none."""
+    if not Files(spark, path).exists(_filter_path(path)):
+        return False
+    stored = read_table(spark, _FILTER, _filter_path(path))
+    return _filter_of(spark, path, block_bits).select(*_FILTER).subtract(stored).isEmpty()
+
+
 def paths_to_open(
     block_bits: Mapping[str, int | None], batch: Measured, keys: Sequence[str]
 ) -> list[str]:
@@ -72,6 +78,12 @@ def paths_to_open(
     return [*small, *(f"{filtered[name]}/bucket={bucket}" for name, bucket in buckets)]
 
 
+def _filter_of(spark: SparkSession, path: str, block_bits: int) -> DataFrame:
+    hashes = read_table(spark, {KEY_HASH: "bigint", "bucket": "int"}, path)
+    hashes = with_columns(hashes.toDF("key_hash", "bucket"), block=_block(block_bits))
+    return with_columns(bloom.blocks_of(hashes, "bucket"), folder=quote(_name(path)))
+
+
 def _block(bits: int) -> str:
     """The first bits of ``key_hash`` after a 1, which keeps filters of different sizes apart."""
     return f"{1 << bits}L | shiftrightunsigned(key_hash, {64 - bits})"

@@ -99,8 +99,13 @@ def attempted_urls(store: Store, batch: Measured) -> DataFrame:
 def add_inherited_urls(store: Store) -> None:
     """Write ``INHERITED_URLS``, unless that was done before."""
     if store.has(INHERITED_LEDGER) and not store.has(INHERITED_URLS):
-        lines = clean_lines(store.read(INHERITED_LEDGER))
-        store.add(INHERITED_URLS, lines.select("url").distinct())
+        write_inherited_urls(store)
+
+
+def write_inherited_urls(store: Store) -> None:
+    """Derive all of ``INHERITED_URLS`` from the inherited ledger."""
+    lines = clean_lines(store.read(INHERITED_LEDGER))
+    store.replace(INHERITED_URLS, lines.select("url").distinct())
 
 
 def stored_ad_keys(store: Store, batch: Measured) -> DataFrame:
@@ -113,10 +118,17 @@ def stored_ad_keys(store: Store, batch: Measured) -> DataFrame:
 def add_ad_keys(store: Store) -> None:
     """Add the keys of the newest listings to ``AD_KEYS``, or write it anew if it lacks others."""
     folders = store.folders(LISTINGS)
-    write = store.replace
     if _has_keys_of(store, folders[:-1]):
-        write, folders = store.add, folders[-1:]
-    write(AD_KEYS, with_ad_key(store.read_files(LISTINGS, folders)), store.n_rows(folders))
+        newest = folders[-1:]
+        store.add(AD_KEYS, with_ad_key(store.read_files(LISTINGS, newest)), store.n_rows(newest))
+    else:
+        write_ad_keys(store)
+
+
+def write_ad_keys(store: Store) -> None:
+    """Derive all of ``AD_KEYS`` from the listings."""
+    n_rows = store.n_rows(store.folders(LISTINGS))
+    store.replace(AD_KEYS, with_ad_key(store.read_files(LISTINGS)), n_rows)
 
 
 def numbered_listings(store: Store) -> DataFrame:

@@ -14,13 +14,13 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.functions.sql import with_columns
+from homesift.functions.sql import exprs, with_columns
 from homesift.operators.skew import KEY_HASH, Measured, first_per_key, measured, narrowed
 from homesift.schemas import Schema
 from homesift.sources import key_index
@@ -48,6 +48,14 @@ class Table:
         return {**self.schema, **layer, **({KEY_HASH: "bigint"} if self.searched_by else {})}
 
 
+class Content(NamedTuple):
+    """What some rows amount to, in whatever order and files they lie."""
+
+    n_rows: int
+    # The sum of the rows' hashes.
+    digest: int
+
+
 class Store:
     """The store at ``path`` as of its last commit, with any changes made through this object.
 
@@ -63,7 +71,7 @@ class Store:
         manifest = self._newest_manifest(salvage)
         self._folders: dict[str, list[str]] = manifest["tables"]
         self._tables = {entry["name"]: Table(**entry) for entry in manifest.get("definitions", ())}
-        # For each of the store's own folders: its ``n_rows``, and any filter's ``block_bits``.
+        # For each of the store's own folders: its ``Content``, and any filter's ``block_bits``.
         self._facts: dict[str, dict[str, int | None]] = manifest.get("folders", {})
         # Small facts that are committed together with the tables, such as which runs are done.
         self.notes: dict[str, Any] = manifest["notes"]
@@ -82,9 +90,23 @@ class Store:
 
     def n_rows(self, folders: Sequence[str]) -> int | None:
         """How many rows were written to these folders; ``None`` if that is not known of all."""
-        counts = [self._facts.get(folder, {}).get("n_rows") for folder in folders]
+        counts = [self.fact(folder, "n_rows") for folder in folders]
         return None if None in counts else sum(counts)
 
+    def written_content(self, folders: Sequence[str]) -> Content | None:
+        """What was written to these folders; ``None`` if that is not known of all."""
+        digests = [self.fact(folder, "digest") for folder in folders]
+        return None if None in digests else Content(self.n_rows(folders), sum(digests))
+
+    def present_content(self, table: Table, folders: Sequence[str]) -> Content:
+        """Read these folders whole, to see what they hold now."""
+        rows = self.read_files(table, folders)
+        return Content(*map(int, rows.selectExpr(*_content(table)).first()))
+
+    def fact(self, folder: str, name: str) -> int | None:
+        """A figure that was noted when the folder was written."""
+        return self._facts.get(folder, {}).get(name)
+
     def locate(self, folder: str) -> str:
         """The path of one of those folders."""
         return folder if is_adopted(folder) else f"{self.path}/{folder}"
@@ -116,10 +138,7 @@ class Store:
 
     def read_files_for(self, table: Table, batch: Measured) -> DataFrame:
         """Those files of a table that is ``searched_by`` a key that may hold one of ``batch``."""
-        block_bits = {
-            self.locate(folder): self._facts.get(folder, {}).get("block_bits")
-            for folder in self.folders(table)
-        }
+        block_bits = {self.locate(it): self.fact(it, "block_bits") for it in self.folders(table)}
         return self._scan(table, key_index.paths_to_open(block_bits, batch, table.searched_by))
 
     def read_files(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
@@ -162,14 +181,18 @@ class Store:
         if table.searched_by and n_rows is None:
             rows, n_rows, *_ = measured(rows)
         written, path, block_bits = Observation(), self.locate(folder), None
-        rows = rows.observe(written, F.expr("count(*) AS n_rows"))
+        figures = exprs(*_content(table))
+        rows = rows.observe(written, *figures)
         if table.searched_by:
             block_bits = key_index.write_indexed(rows, table.searched_by, path, n_rows)
         else:
             rows.write.parquet(path)
         # A count before a shuffle would include the tasks that were repeated.
-        n_rows = self._scan(table, [path]).count() if block_bits else written.get["n_rows"]
-        self._facts[folder] = {"n_rows": n_rows, "block_bits": block_bits}
+        if block_bits:
+            facts = self._scan(table, [path]).agg(*figures).first().asDict()
+        else:
+            facts = written.get
+        self._facts[folder] = {**facts, "digest": int(facts["digest"]), "block_bits": block_bits}
         return folder
 
     def adopt(self, table: Table, path: str) -> None:
@@ -253,5 +276,21 @@ def is_adopted(folder: str) -> bool:
     return ":" in folder
 
 
+def require_same_rows(
+    source: Store, folders: Sequence[str], target: Store, copies: Sequence[str]
+) -> None:
+    """Fail unless ``copies`` were given what was once written to ``folders``, as far as is known."""
+    for figure in (Store.n_rows, Store.written_content):
+        if figure(source, folders) not in (None, figure(target, copies)):
+            places = " or ".join(map(source.locate, folders))
+            raise OSError(f"{places} no longer has the rows that were written to it.")
+
+
+def _content(table: Table) -> list[str]:
+    columns = ", ".join(f"`{name}`" for name in table.file_schema if name != KEY_HASH)
+    digest = f"coalesce(sum(CAST(xxhash64({columns}) AS decimal(28))), 0)"
+    return ["count(*) AS n_rows", f"string({digest}) AS digest"]
+
+
 def _newest(table: Table, layers: DataFrame) -> DataFrame:
     return first_per_key(layers, table.key, ["_layer DESC"]).select(*table.schema)
