@@ -4,7 +4,7 @@ Two session settings tune them: ``spark.homesift.broadcastBytes``, the size of t
 that is broadcast, and ``spark.homesift.rowsPerTask``, the number of rows beyond which a key is hot.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 from typing import Any, Literal, NamedTuple
@@ -37,11 +37,20 @@ class Measured(NamedTuple):
     rows: DataFrame
     n_rows: int
     fits_broadcast: bool
-    # A condition that all the rows meet, with which a joined table can skip files at its scan.
-    span: str = "true"
+    # The least and the greatest value of some whole-number columns; both None if there is none.
+    ranges: Mapping[str, tuple[int | None, int | None]] = {}
     # The values of any further aggregates that were asked for.
     figures: Sequence[Any] = ()
 
+    @property
+    def span(self) -> str:
+        """A condition that all rows meet, with which a joined table can skip files at its scan."""
+        conditions = (
+            "false" if low is None else f"{column} BETWEEN {low} AND {high}"
+            for column, (low, high) in self.ranges.items()
+        )
+        return " AND ".join(conditions) or "true"
+
 
 # A large table, or a function that reads only those of its files that may match a batch.
 History = DataFrame | Callable[[Measured], DataFrame]
@@ -77,12 +86,12 @@ def measured(
     """
     fields = [rows.schema[name] for name in broadcast_columns or rows.columns]
     width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, fields)])
-    span = f"'{span_of} BETWEEN ' || min({span_of}) || ' AND ' || max({span_of})"
-    span = f"coalesce({span}, 'false')" if span_of else "'true'"
-    rows, (n_rows, n_bytes, condition, *values) = saved_with(
-        rows, "count(*)", f"coalesce(sum({width}), 0)", span, *figures
+    ends = (f"{end}({span_of or 0})" for end in ("min", "max"))
+    rows, (n_rows, n_bytes, low, high, *values) = saved_with(
+        rows, "count(*)", f"coalesce(sum({width}), 0)", *ends, *figures
     )
-    return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), condition, values)
+    ranges = {span_of: (low, high)} if span_of else {}
+    return Measured(rows, n_rows, n_bytes <= setting(rows, BROADCAST_BYTES), ranges, values)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

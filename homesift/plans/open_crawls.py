@@ -54,7 +54,7 @@ def add_crawl_pieces(store: Store, pieces: DataFrame, rules: SiteRules = DEFAULT
     crawls, (urls, seen) = side_by_side(
         store.spark, partial(date_crawls, index, starts, rules.site), look_into_ledger
     )
-    held = look_up(store.read(UNMATCHED_PAGES), touched, _CRAWL, "left_semi")
+    held = look_up(store.read_files_for(UNMATCHED_PAGES, touched), touched, _CRAWL, "left_semi")
     runs = daily_runs(store, crawls, _snapshots(pieces, held), seen)
     # Chosen on the URLs alone, so that bodies are read only from the batches that hold a match.
     matches = look_up(held, runs.work._replace(rows=runs.work.rows.select("url")), ["url"])

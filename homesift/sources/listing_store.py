@@ -40,7 +40,10 @@ LATEST_LISTINGS = Table(
 
 # What the crawls that arrive in pieces still wait for.
 CRAWL_STARTS = Table(
-    "crawl_starts", {"crawl_id": "bigint", "started_at": "timestamp_ntz"}, key=("crawl_id",)
+    "crawl_starts",
+    {"crawl_id": "bigint", "started_at": "timestamp_ntz"},
+    key=("crawl_id",),
+    ranged_by="crawl_id",
 )
 PENDING_LINKS = Table(
     "pending_links",
@@ -53,8 +56,11 @@ PENDING_LINKS = Table(
         "hrefs": "array<string>",
     },
     key=("crawl_id", "page_no"),
+    ranged_by="crawl_id",
+)
+UNMATCHED_PAGES = Table(
+    "unmatched_pages", {**schemas.PAGE_SNAPSHOTS, "batch_no": "bigint"}, ranged_by="crawl_id"
 )
-UNMATCHED_PAGES = Table("unmatched_pages", {**schemas.PAGE_SNAPSHOTS, "batch_no": "bigint"})
 OPEN_CRAWL_TABLES = (CRAWL_STARTS, PENDING_LINKS, UNMATCHED_PAGES)
 
 # The names under which the streams that add listings keep their progress.

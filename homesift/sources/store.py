@@ -40,6 +40,8 @@ class Table:
     searched_by: Sequence[str] = ()
     # The columns that adopted files must have. The first is never null in them.
     required: Sequence[str] = ()
+    # A whole-number column that grows with time. The manifest has each folder's range of it.
+    ranged_by: str | None = None
 
     @property
     def file_schema(self) -> Schema:
@@ -71,7 +73,7 @@ class Store:
         manifest = self._newest_manifest(salvage)
         self._folders: dict[str, list[str]] = manifest["tables"]
         self._tables = {entry["name"]: Table(**entry) for entry in manifest.get("definitions", ())}
-        # For each of the store's own folders: its ``Content``, and any filter's ``block_bits``.
+        # For each of the store's own folders: its ``Content``, any range and any ``block_bits``.
         self._facts: dict[str, dict[str, int | None]] = manifest.get("folders", {})
         # Small facts that are committed together with the tables, such as which runs are done.
         self.notes: dict[str, Any] = manifest["notes"]
@@ -132,13 +134,20 @@ class Store:
         They may also be matched ``by`` some columns of the key.
         """
         by = list(by or table.key)
-        rows = _newest(table, narrowed(self.read_files(table), batch, by))
+        if set(table.searched_by) <= set(by):
+            rows = self.read_files_for(table, batch)
+        else:
+            rows = self.read_files(table, self._folders_in_range(table, batch))
+        rows = _newest(table, narrowed(rows, batch, by))
         rows = rows if batch.fits_broadcast else rows.join(batch.rows, by, "left_semi")
         return rows.select(*table.schema)
 
     def read_files_for(self, table: Table, batch: Measured) -> DataFrame:
-        """Those files of a table that is ``searched_by`` a key that may hold one of ``batch``."""
-        block_bits = {self.locate(it): self.fact(it, "block_bits") for it in self.folders(table)}
+        """Those of the table's files that may match ``batch``, by their range and their keys."""
+        folders = self._folders_in_range(table, batch)
+        if not table.searched_by:
+            return self.read_files(table, folders)
+        block_bits = {self.locate(folder): self.fact(folder, "block_bits") for folder in folders}
         return self._scan(table, key_index.paths_to_open(block_bits, batch, table.searched_by))
 
     def read_files(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
@@ -181,7 +190,8 @@ class Store:
         if table.searched_by and n_rows is None:
             rows, n_rows, *_ = measured(rows)
         written, path, block_bits = Observation(), self.locate(folder), None
-        figures = exprs(*_content(table))
+        ends = (f"min({table.ranged_by}) AS low", f"max({table.ranged_by}) AS high")
+        figures = exprs(*_content(table), *(ends if table.ranged_by else ()))
         rows = rows.observe(written, *figures)
         if table.searched_by:
             block_bits = key_index.write_indexed(rows, table.searched_by, path, n_rows)
@@ -257,6 +267,18 @@ class Store:
                     raise
         return {"tables": {}, "notes": {}}
 
+    def _folders_in_range(self, table: Table, batch: Measured) -> list[str]:
+        """Decided on the manifest alone, so the other folders are not even listed."""
+        if table.ranged_by not in batch.ranges:
+            return self.folders(table)
+        first, last = batch.ranges[table.ranged_by]
+
+        def may_match(folder: str) -> bool:
+            low, high = self.fact(folder, "low"), self.fact(folder, "high")
+            return low is None or (low <= last and first <= high)
+
+        return [] if first is None else list(filter(may_match, self.folders(table)))
+
     def _used(self) -> list[str]:
         return [folder for folders in self._folders.values() for folder in folders]
 

@@ -25,7 +25,9 @@ _LINK = ("crawl_id", "url")
 _LONGEST_DELAY = "INTERVAL 24 HOURS"
 
 URL_QUEUE = Table("url_queue", {"url": "string", "crawl_id": "bigint"}, searched_by=("url",))
-FETCH_RESULTS = Table("fetch_results", {**_FETCH, "page_kind": "string", "result": "string"})
+FETCH_RESULTS = Table(
+    "fetch_results", {**_FETCH, "page_kind": "string", "result": "string"}, ranged_by="crawl_id"
+)
 HOURLY_HEALTH = Table(
     "hourly_health",
     {
@@ -35,7 +37,7 @@ HOURLY_HEALTH = Table(
     },
     key=("hour_start", "page_kind"),
 )
-SIGHTINGS = Table("sightings", {**_FETCH, "is_link": "boolean"})
+SIGHTINGS = Table("sightings", {**_FETCH, "is_link": "boolean"}, ranged_by="crawl_id")
 LINK_DELAYS = Table(
     "link_delays",
     {
@@ -93,7 +95,7 @@ def watch_fetch_health(
 
     def apply(store: Store, fetches: DataFrame) -> None:
         distinct = measured(fetches.distinct(), span_of="crawl_id")
-        unseen = not_in(distinct, store.read(FETCH_RESULTS), SNAPSHOT_KEY)
+        unseen = not_in(distinct, store.read_files_for(FETCH_RESULTS, distinct), SNAPSHOT_KEY)
         counts = store.add(FETCH_RESULTS, unseen).selectExpr(
             f"{hour_start('fetched_at')} AS hour_start",
             "page_kind",
@@ -128,8 +130,9 @@ def match_links_to_pages(
 
     def apply(store: Store, batch: DataFrame) -> None:
         touched = store.add(SIGHTINGS, batch).select(*_LINK).distinct()
-        sightings = store.read(SIGHTINGS)
-        links = look_up(sightings, measured(touched, span_of="crawl_id"), _LINK).where("is_link")
+        touched = measured(touched, span_of="crawl_id")
+        sightings = store.read_files_for(SIGHTINGS, touched)
+        links = look_up(sightings, touched, _LINK).where("is_link")
         first_links = links.groupBy(*_LINK).agg(*exprs("min(fetched_at) AS linked_at"))
         linked = look_up(sightings, measured(first_links, span_of="crawl_id"), _LINK)
         follows = f"NOT is_link AND fetched_at BETWEEN linked_at AND linked_at + {_LONGEST_DELAY}"

@@ -41,6 +41,7 @@ TRACKED_PRICES = Table(
         "n_rises": "bigint",
     },
     key=("ad_key",),
+    searched_by=("ad_key",),
 )
 ALERTS = Table(
     "alerts",

@@ -117,6 +117,30 @@ def test_prices_that_come_in_order_never_read_the_earlier_ones(spark, tmp_path):
     assert (ad["n_records"], ad["n_cuts"]) == (2, 1)
 
 
+@pytest.mark.parametrize(
+    ("job", "state", "result"),
+    [
+        (crawls.watch_fetch_health, crawls.FETCH_RESULTS, crawls.HOURLY_HEALTH),
+        (crawls.match_links_to_pages, crawls.SIGHTINGS, crawls.LINK_DELAYS),
+    ],
+    ids=["fetch health", "link delays"],
+)
+def test_a_new_crawl_opens_no_file_of_the_earlier_ones(spark, tmp_path, job, state, result):
+    def deliver(crawl_id: int) -> None:
+        pages = [index_page(crawl_id, 1, "/a", hours=5 * crawl_id)]
+        frame(spark, schemas.PAGE_SNAPSHOTS, pages).write.parquet(f"{tmp_path}/landing/{crawl_id}")
+        stream = arrivals(spark, schemas.PAGE_SNAPSHOTS, f"{tmp_path}/landing")
+        job(stream, f"{tmp_path}/store").start().awaitTermination()
+
+    deliver(1)
+    assert (earlier := list(tmp_path.glob(f"store/{state.name}/*/*.parquet")))
+    for path in earlier:
+        # Corrupted for the test, so that any read of the history would fail.
+        path.write_text("not Parquet")
+    deliver(2)
+    assert Store(spark, f"{tmp_path}/store").read(result).count() == 2
+
+
 def test_the_url_queue_runs_beside_the_ingest_and_reads_its_ledger(spark, tmp_path):
     landing, homes, queue = (f"{tmp_path}/{name}" for name in ("landing", "homes", "queue"))
     first = [index_page(1, 1, "/a"), ad_page(1, "/a", code="A")]
