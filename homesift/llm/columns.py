@@ -1,8 +1,11 @@
 """How the operators identify documents and carry a caller's columns along."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homesift.operators.positions import fetched_by_position, have_distinct_positions
 from homesift.operators.skew import ROWS_PER_TASK, HotKeys, JoinKind, salted_join, setting
 
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
@@ -59,5 +62,13 @@ def joined_by_key(work: DataFrame, table: DataFrame, how: JoinKind = "inner") ->
     return ordinary.join(table, "doc_key", how).unionByName(spread)
 
 
+def chosen_in_place(work: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps. Those read from Parquet are picked out at the scan.
+
+    Only the columns that ``choose`` looks at are then shuffled, and so no text.
+    """
+    return fetched_by_position(work, choose) if have_distinct_positions(work) else choose(work)
+
+
 def _aside(position: int) -> str:
     return f"_carried_{position}"

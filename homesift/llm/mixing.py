@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from homesift.functions.sql import quote, with_columns
-from homesift.llm.columns import joined_by_key, keyed, restored
+from homesift.llm.columns import chosen_in_place, joined_by_key, keyed, restored
 from homesift.llm.domains import DomainClassifier, uniform
 from homesift.operators.skew import saved_with
 
@@ -94,7 +94,8 @@ def with_mixing_rates(
     """
     shares = ", ".join(f"{quote(name)}, share_{n}" for n, name in enumerate(classifier.domains))
     results = {"n_tokens": "n_tokens", "posteriors": f"map({shares})"}
-    rated = _rated(docs, classifier, mixture, report)
+    work = keyed(docs)
+    rated = joined_by_key(work, _rates(work, classifier, mixture, report))
     return restored(rated, docs, **results, rate="rate", n_copies="n_copies")
 
 
@@ -102,7 +103,11 @@ def mix(
     docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report = log_fit
 ) -> DataFrame:
     """Each row as many times as ``with_mixing_rates`` says, with its columns unchanged."""
-    rated = _rated(docs, classifier, mixture, report)
+    work = keyed(docs)
+    used = _rates(work, classifier, mixture, report).where("n_copies > 0")
+    if mixture.max_rate <= 1:
+        return restored(chosen_in_place(work, lambda rows: joined_by_key(rows, used)), docs)
+    rated = joined_by_key(work, used)
     return restored(with_columns(rated, copy="explode(array_repeat(true, n_copies))"), docs)
 
 
@@ -161,15 +166,14 @@ def _fit(
     return Fit(n_steps, wanted, reached, _distance(totals, targets) / (sum(targets) or 1), short)
 
 
-def _rated(
-    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report
+def _rates(
+    work: DataFrame, classifier: DomainClassifier, mixture: Mixture, report: Report
 ) -> DataFrame:
-    work = keyed(docs)
     # Plain columns are grouped faster than a struct, which counts with a row for every token.
     fields = work.select("doc_key.*").columns
     memberships = classifier.memberships(work.select("doc_key.*", "text"), fields)
     memberships = with_columns(memberships, doc_key=f"struct({', '.join(fields)})").drop(*fields)
-    rated = joined_by_key(work, fit_rates(memberships, classifier.domains, mixture, report))
+    rated = fit_rates(memberships, classifier.domains, mixture, report)
     chance = uniform("doc_key", str(mixture.seed))
     return with_columns(rated, n_copies=f"int(floor(rate + {chance}))")
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from homesift.llm.arrays import slices
 from homesift.llm.columns import TEXT_BYTES, restored, set_aside
 from homesift.llm.text_signals import N_SIGNALS, N_SUMMARIES, text_signals
+from homesift.operators.positions import POSITION, fetched_by_position, have_distinct_positions
+from homesift.operators.skew import saved
 
 _KNOT_QUANTILES = [0.02, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.98]
 _PAIRS_PER_EXAMPLE = 4
@@ -206,8 +208,20 @@ def with_quality(
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, reject_share: float | None = None
 ) -> DataFrame:
-    """The rows that ``with_quality`` scores at 0.5 or more, with their columns unchanged."""
-    return restored(_scored(docs, model, reject_share).where("score >= 0.5"), docs)
+    """The rows that ``with_quality`` scores at 0.5 or more, with their columns unchanged.
+
+    Texts that are read from Parquet are measured once, and the good ones picked out at the scan.
+    """
+    work = set_aside(docs, "text")
+    if not have_distinct_positions(work):
+        return restored(_scored(docs, model, reject_share).where("score >= 0.5"), docs)
+
+    def good(rows: DataFrame) -> DataFrame:
+        strengths = saved(rows.select(*POSITION, model.ranker.strength_of_text().alias("strength")))
+        score = score_of("strength", model.threshold(strengths, reject_share))
+        return strengths.where(f"{score} >= 0.5")
+
+    return restored(fetched_by_position(work, good), docs)
 
 
 def _scored(docs: DataFrame, model: QualityModel, reject_share: float | None) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from homesift.functions.sql import constant, with_columns
 from homesift.llm.arrays import word_lists
-from homesift.llm.columns import TEXT_BYTES, joined_by_key, keyed, restored
+from homesift.llm.columns import TEXT_BYTES, chosen_in_place, joined_by_key, keyed, restored
 from homesift.operators.components import with_components
-from homesift.operators.skew import salted_join, saved
+from homesift.operators.skew import first_per_key, salted_join, saved
 
 _SEED = 42
 
@@ -90,7 +90,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Exactly one row of each group of ``with_simhash_groups``, with its columns unchanged."""
     work = keyed(docs)
     firsts = _groups(work, shingle_words, max_distance).where("doc_key = first_key")
-    return restored(joined_by_key(work, firsts, "left_semi").dropDuplicates(["doc_key"]), docs)
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return first_per_key(joined_by_key(rows, firsts, "left_semi"), ["doc_key"], ["doc_id"])
+
+    return restored(chosen_in_place(work, one_of_each), docs)
 
 
 def _groups(work: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
