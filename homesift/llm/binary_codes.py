@@ -2,16 +2,14 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from math import log2
 
 import numpy as np
 
-from homesift.llm.arrays import offsets_of, slices, unrolled, weighted_slices
+from homesift.llm.arrays import offsets_of, run_bounds, unrolled
 
 WORD_BITS = 64
 _ROTATION_STEPS = 50
-_LOOKED_UP_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -72,58 +70,43 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray) -> None:
         per_word = round(WORD_BITS / min(max(log2(len(codes) + 1), 4), 16))
-        cuts = [WORD_BITS * n // per_word for n in range(per_word + 1)]
-        self._tables = [
-            _SubstringTable(codes, word, low, high - low)
-            for word in range(codes.shape[1])
-            for low, high in pairwise(cuts)
-        ]
+        cuts = WORD_BITS * np.arange(per_word + 1) // per_word
+        self._words = np.arange(codes.shape[1]).repeat(per_word)
+        self._shifts = np.tile(cuts[:-1], codes.shape[1])
+        self._n_values = np.tile(1 << np.diff(cuts), codes.shape[1])
+        # The buckets of all tables lie one after another, so that a query opens them in one go.
+        self._first_buckets = offsets_of(self._n_values)
+
+        buckets = (self._substrings(codes) + self._first_buckets[:-1]).ravel()
+        self._rows = (buckets.argsort(kind="stable") // len(self._words)).astype(np.int32)
+        self._codes = codes[self._rows]
+        self._sizes = np.bincount(buckets, minlength=self._first_buckets[-1])
+        self._ends = self._sizes.cumsum()
 
-    def within(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every query and row whose codes differ in at most ``radius`` bits, once, in portions.
+    def within(self, queries: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's number, and in order the rows whose codes differ in at most ``radius`` bits.
 
         The tables' radii, each plus one, add up to more than ``radius``. So by the pigeonhole
-        principle such a pair is within that of some table, and the first of them reports it.
+        principle such a row is within that of some table.
         """
-        radii = [(radius - n) // len(self._tables) for n in range(len(self._tables))]
-        for number, table in enumerate(self._tables[: radius + 1]):
-            for query, row, difference in table.probe(queries, radii[number], radius):
-                is_new = np.ones(len(query), bool)
-                for earlier, its_radius in zip(self._tables[:number], radii):
-                    is_new &= np.bitwise_count(earlier.substrings(difference)) > its_radius
-                yield query[is_new], row[is_new]
-
-
-class _SubstringTable:
-    """The codes in the order of one substring, with the start of each value's bucket."""
-
-    def __init__(self, codes: np.ndarray, word: int, shift: int, width: int) -> None:
-        self._word, self._shift, self._n_values = word, shift, 1 << width
-        substrings = self.substrings(codes)
-        self._rows = substrings.argsort(kind="stable")
-        self._codes = codes[self._rows]
-        self._sizes = np.bincount(substrings, minlength=self._n_values)
-        self._starts = offsets_of(self._sizes)
-
-    def substrings(self, codes: np.ndarray) -> np.ndarray:
-        """This table's bits of each code, as a number."""
-        return (codes[:, self._word] >> self._shift & self._n_values - 1).view(np.int64)
-
-    def probe(
-        self, queries: np.ndarray, radius: int, whole_radius: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Open the buckets within ``radius``, and keep the codes within ``whole_radius``."""
-        flips = np.flatnonzero(np.bitwise_count(np.arange(self._n_values)) <= radius)
-        for some in slices(len(queries), _LOOKED_UP_AT_ONCE // len(flips)):
-            buckets = (self.substrings(queries[some])[:, None] ^ flips).ravel()
-            askers = np.arange(some.start, some.stop).repeat(len(flips))
-            sizes = self._sizes[buckets]
-            for part in weighted_slices(sizes, _LOOKED_UP_AT_ONCE):
-                probe, nth = unrolled(sizes[part])
-                query, place = askers[part][probe], self._starts[buckets[part]][probe] + nth
-                difference = self._codes.take(place, axis=0) ^ queries.take(query, axis=0)
-                close = np.flatnonzero(n_set_bits(difference) <= whole_radius)
-                yield query[close], self._rows[place[close]], difference[close]
+        tables, flips = unrolled(self._n_values)
+        is_probed = np.bitwise_count(flips) <= (radius - tables) // len(self._words)
+        tables, flips = tables[is_probed], flips[is_probed]
+        first_buckets = self._first_buckets[tables]
+        for query, substrings in enumerate(self._substrings(queries)):
+            entries = self._entries_of(first_buckets + (substrings.take(tables) ^ flips))
+            distances = n_set_bits(self._codes.take(entries, axis=0) ^ queries[query])
+            rows = np.sort(self._rows.take(entries.compress(distances <= radius)))
+            yield query, rows.take(run_bounds(rows)[:-1])
+
+    def _substrings(self, codes: np.ndarray) -> np.ndarray:
+        """A row for each code, with each table's bits of it as a number."""
+        return codes.view(np.int64)[:, self._words] >> self._shifts & self._n_values - 1
+
+    def _entries_of(self, buckets: np.ndarray) -> np.ndarray:
+        sizes = self._sizes.take(buckets)
+        shifts = (self._ends.take(buckets) - sizes.cumsum()).repeat(sizes)
+        return shifts + np.arange(len(shifts))
 
 
 def _lifted(vectors: np.ndarray, max_norm: float) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from homesift.functions.sql import with_columns
 from homesift.llm.arrays import slices, unrolled
 from homesift.llm.binary_codes import WORD_BITS, Coder, MultiIndex, n_set_bits
-from homesift.llm.tiles import Leaders, Side, search_in_tiles
+from homesift.llm.tiles import Side, search_in_tiles
 from homesift.operators.skew import saved, saved_with, top_per_key
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
@@ -146,23 +146,34 @@ def _nearest_in_tile(
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     portion = _MULTIPLIED_AT_ONCE // length + 1
 
-    index, leaders = MultiIndex(coder.row_codes(vectors)), Leaders(len(queries), k, -inf)
-    for query, row in index.within(coder.query_codes(queries), radius):
-        scores = np.empty(len(query))
-        for some in slices(len(query), portion):
-            left, right = queries.take(query[some], axis=0), vectors.take(row[some], axis=0)
-            np.einsum("ij,ij->i", left, right, out=scores[some])
-        scores[query_ids[query] == ids[row]] = -inf
-        leaders.offer(query, row, scores)
+    best = []
+    index = MultiIndex(coder.row_codes(vectors))
+    for query, rows in index.within(coder.query_codes(queries), radius):
+        rows = rows.compress(ids.take(rows) != query_ids[query])
+        scores = np.empty(len(rows))
+        for some in slices(len(rows), portion):
+            np.einsum("ij,j->i", vectors.take(rows[some], axis=0), queries[query], out=scores[some])
+        best.append(rows[_highest(scores, k)])
 
     # Summed strictly in order, equal vectors get equal scores on any kind of processor.
-    query, row, scores = leaders.pairs()
+    query = unrolled(np.fromiter(map(len, best), int))[0]
+    row, scores = np.concatenate([np.zeros(0, int), *best]), np.empty(len(query))
     for some in slices(len(query), portion):
         scores[some] = (queries[query[some]] * vectors[row[some]]).cumsum(axis=1)[:, -1]
     asked = {"query_no": block["query_no"].take(query), "query_id": query_ids[query]}
     return pa.table({**asked, "vec_id": ids[row], "score": scores})
 
 
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores. Of equal ones, the first are taken."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    # Products that overflow both ways give no number, and such a score comes last.
+    scores = np.fmax(scores, -inf)
+    last = np.partition(scores, -k)[-k]
+    return np.concatenate([np.flatnonzero(scores > last), np.flatnonzero(scores == last)])[:k]
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
     """The first ``length`` components of each vector in double precision, padded with zeros."""
     vectors = pa.table(rows)["vector"].combine_chunks()
