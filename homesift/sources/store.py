@@ -301,7 +301,7 @@ def is_adopted(folder: str) -> bool:
 def require_same_rows(
     source: Store, folders: Sequence[str], target: Store, copies: Sequence[str]
 ) -> None:
-    """Fail unless ``copies`` were given what was once written to ``folders``, as far as is known."""
+    """Fail unless ``copies`` were given what was written to ``folders``, as far as is known."""
     for figure in (Store.n_rows, Store.written_content):
         if figure(source, folders) not in (None, figure(target, copies)):
             places = " or ".join(map(source.locate, folders))
