@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift import schemas
 from homesift.plans import archive, fetcher, healing, ingest, maintenance, migration, open_crawls
+from homesift.plans.mirroring import mirror_store, recover_store
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
 from homesift.site_profile import SiteRules
@@ -43,6 +44,7 @@ _ARGUMENTS = {
     "plan": {"help": "Parquet table of planned crawls"},
     "installations": {"help": "folder with one old installation per region number"},
     "output": {"help": "folder to write"},
+    "mirror": {"help": "folder of the copy of the whole store, best on other storage"},
     "name": {"help": "name of the query", "choices": all_queries(), "metavar": "name"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "--output": {"help": "write the result here as Parquet instead of showing it"},
@@ -57,6 +59,7 @@ _ARGUMENTS = {
     "--read-from": {"help": "another job's store, whose ledger or listings this one only reads"},
     "--csv": {"help": "write CSV in place of an earlier export", "action": "store_true"},
     "--backup": {"help": "folder of the safety copy, inside the store by default"},
+    "--mirror": {"help": "folder of a mirror, for what the safety copy lacks"},
     "--dry-run": {"help": "only list the damage", "action": "store_true"},
     "--close-before": {
         "help": "stop waiting for more pieces of the crawls that started before this day",
@@ -155,7 +158,7 @@ def _heal(spark: SparkSession, args: Namespace) -> None:
     if args.dry_run:
         mended, remaining = [], healing.faults_in(store)
     else:
-        mended, remaining = healing.heal(store, args.backup)
+        mended, remaining = healing.heal(store, args.backup, args.mirror)
     for fault in mended:
         print(f"mended {fault.kind}: {fault.folder}")
     if remaining:
@@ -167,6 +170,16 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     maintenance.restore_listings(Store(spark, args.store), args.backup)
 
 
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Bring a copy of the whole store up to date, with the progress of its stream jobs."""
+    mirror_store(Store(spark, args.store), args.mirror)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Make a new store from a mirror, in which all jobs go on where the mirrored ones stood."""
+    recover_store(spark, args.mirror, args.store)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one folder, and list the folders that are no longer used."""
     store = Store(spark, args.store)
@@ -198,8 +211,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "export": (_export, ["store", "output", "--csv"]),
     "back-up": (_back_up, ["store", "--backup"]),
     "verify": (_verify, ["store", "--backup"]),
-    "heal": (_heal, ["store", "--backup", "--dry-run"]),
+    "heal": (_heal, ["store", "--backup", "--mirror", "--dry-run"]),
     "restore": (_restore, ["store", "--backup"]),
+    "mirror": (_mirror, ["store", "mirror"]),
+    "recover": (_recover, ["mirror", "store"]),
     "compact": (_compact, ["store", "--close-before"]),
     "query": (_query, ["name", "data_dir", "--output"]),
 }

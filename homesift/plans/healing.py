@@ -5,7 +5,7 @@ cure for a bad run. For a lost or decayed file it is far too much: here no run i
 intact folder of the listings is written again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -53,16 +53,18 @@ def faults_in(store: Store) -> list[Fault]:
     return [Fault(*place, kind) for place, kind in zip(own, kinds) if kind]
 
 
-def heal(store: Store, path: str | None = None) -> Healing:
+def heal(store: Store, path: str | None = None, mirror_path: str | None = None) -> Healing:
     """Mend, in one commit, every fault for which there is an intact source.
 
-    A folder comes back from the safety copy under ``path``, in its old place among the others. A
-    filter is built again from its folder, and the ad keys and inherited URLs from their tables. A
-    folder that the copy lacks stays as it is; if the last run wrote it, a restore withdraws it.
+    A folder comes back from the safety copy under ``path``, or else from the mirror, in its old
+    place among the others. A filter is built again from its folder, and the ad keys and inherited
+    URLs from their tables. A folder that neither copy has intact stays as it is; if the last run
+    wrote it, a restore withdraws it.
     """
-    backup = Store(store.spark, path or backup_path(store), salvage=True)
+    paths = filter(None, [path or backup_path(store), mirror_path])
+    copies = [Store(store.spark, it, salvage=True) for it in paths]
     faults = faults_in(store)
-    remaining = [fault for fault in faults if not _replace_folder(store, backup, fault)]
+    remaining = [fault for fault in faults if not _replace_folder(store, copies, fault)]
 
     damaged = {fault.table.name for fault in remaining}
     if INHERITED_URLS.name in damaged:
@@ -76,12 +78,15 @@ def heal(store: Store, path: str | None = None) -> Healing:
     return Healing(mended, remaining)
 
 
-def _replace_folder(store: Store, backup: Store, fault: Fault) -> bool:
+def _replace_folder(store: Store, copies: Sequence[Store], fault: Fault) -> bool:
     table, folder, kind = fault
     source, origin = store, folder
     if kind != "bad_filter":
-        source, origin = backup, copy_of_folder(backup, folder)
-        if origin is None or _fault_in(backup, table, origin):
+        for source in copies:
+            origin = copy_of_folder(source, folder)
+            if origin and not _fault_in(source, table, origin):
+                break
+        else:
             return False
     folders, rows = store.folders(table), source.read_files(table, [origin])
     layer = folders.index(folder)

@@ -10,10 +10,8 @@ from homesift.sources.backup import (
     SOURCE_FOLDERS,
     SOURCE_NOTES,
     Damage,
-    DamagedBackupError,
-    damage_in,
     has_backup,
-    open_backup,
+    open_intact_backup,
     write_backup,
 )
 from homesift.sources.files import Files
@@ -74,9 +72,7 @@ def restore_listings(store: Store, path: str | None = None) -> None:
     The ledger entries, rejects and counts of those runs go in the same commit. The runs, their days
     and their batches of the stream no longer count as finished, so their ads are ingested again.
     """
-    backup = open_backup(store.spark, path or backup_path(store))
-    if damage := damage_in(backup):
-        raise DamagedBackupError(f"{backup.path} has {len(damage)} bad files, first {damage[0]}.")
+    backup = open_intact_backup(store.spark, path or backup_path(store))
     for table in _BACKED_UP:
         if backup.folders(table):
             store.replace(table, backup.read(table))

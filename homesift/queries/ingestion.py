@@ -8,7 +8,7 @@ from homesift.operators import discovery, pages
 from homesift.operators.ledger import clean_lines, seen_urls, unattempted_urls
 from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import measured
-from homesift.plans import fetcher, ingest
+from homesift.plans import fetcher, ingest, mirroring
 from homesift.plans.archive import write_offers
 from homesift.plans.drills import recovery_drill, restore_drill
 from homesift.queries import views
@@ -26,6 +26,7 @@ from homesift.sources.listing_store import (
 from homesift.sources.snapshots import read_snapshots, write_snapshots_json
 from homesift.sources.store import Store
 from homesift.sources.tables import InputTables
+from homesift.streaming.replay import in_day_order
 
 
 def new_store(spark: SparkSession, tables: InputTables) -> Store:
@@ -68,6 +69,18 @@ def restore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_drill(tables.snapshots_to_parse(), store.path, run_id, tables.rules())
 
 
+def recover_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of each crawl day, if the later half is run on a store made from a mirror."""
+    tables = InputTables(spark, data_dir)
+    snapshots, rules = tables.snapshots_to_parse(), tables.rules()
+    first_half = in_day_order(snapshots, n_deliveries=2).where("delivery = 0").drop("delivery")
+    mirror = new_work_folder(spark, "mirror")
+    store = ingest.ingest_by_day(first_half, new_store(spark, tables).path, rules)
+    mirroring.mirror_store(store, mirror)
+    store = mirroring.recover_store(spark, mirror, new_work_folder(spark, "store"))
+    return ingest.ingest_by_day(snapshots, store.path, rules).read(RUNS)
+
+
 def rebuild_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct homes on offer and their unit prices, from the page archive alone."""
     tables = InputTables(spark, data_dir)

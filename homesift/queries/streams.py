@@ -14,9 +14,17 @@ from homesift.queries import views
 from homesift.queries.ingestion import new_store
 from homesift.session import new_work_folder
 from homesift.sources.listing_store import LEDGER, LISTINGS, RUNS, start_store
+from homesift.sources.store import Store
 from homesift.sources.tables import InputTables
 from homesift.streaming import crawls, records
-from homesift.streaming.replay import in_any_order, in_day_order, in_pieces, in_record_order, replay
+from homesift.streaming.replay import (
+    in_any_order,
+    in_day_order,
+    in_pieces,
+    in_record_order,
+    replay,
+    replay_with_failover,
+)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +94,15 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     job = partial(records.clean_records, vocabulary=tables.vocabulary())
     store = replay(in_any_order(tables.raw_listings()), job, new_work_folder(spark, "store"))
-    values = ("transaction", "price", "area", "price_per_sqm", "upload_date")
-    return (
-        store.read(QUARANTINE)
-        .select("record_id", "reject_reason", "code")
-        .unionByName(store.read(CLEAN_RECORDS).select("record_id", "code", *values), True)
-    )
+    return _sorted_records(store)
+
+
+def failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the feed exactly once, though the job moves to a mirror that lags behind."""
+    tables = InputTables(spark, data_dir)
+    job = partial(records.clean_records, vocabulary=tables.vocabulary())
+    feed = in_any_order(tables.raw_listings())
+    return _sorted_records(replay_with_failover(feed, job, new_work_folder(spark, "failover")))
 
 
 def stream_price_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +120,12 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store = replay(in_any_order(tables.raw_listings()), job, new_work_folder(spark, "store"))
     return store.read(records.ALERTS)
+
+
+def _sorted_records(store: Store) -> DataFrame:
+    values = ("transaction", "price", "area", "price_per_sqm", "upload_date")
+    return (
+        store.read(QUARANTINE)
+        .select("record_id", "reject_reason", "code")
+        .unionByName(store.read(CLEAN_RECORDS).select("record_id", "code", *values), True)
+    )

@@ -5,10 +5,10 @@ folders of the one before that it finds intact, and a restore refuses a copy tha
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from math import ceil
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -50,23 +50,23 @@ _Folders = dict[str, dict[str, _File]]
 
 
 def write_backup(
-    source: Store, tables: Table | Sequence[Table], path: str, scrub_bytes: int | None = None
+    source: Store,
+    tables: Table | Sequence[Table],
+    path: str,
+    scrub_bytes: int | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> list[Damage]:
     """Make the copy under ``path`` equal to the tables. The earlier one counts until it is whole.
 
     A store's folders never change, so only those are copied that the earlier copy lacks or holds in
-    a damaged state. Returns the damage that was found and repaired.
+    a damaged state. Any ``notes`` are committed with it. Returns the damage that was repaired.
 
     All kept files are read to verify them, unless they exceed ``scrub_bytes``. Then all are still
     listed, and those that were modified are read, but of the others only so many bytes: a different
     share each time, so that frequent backups of a large table find silent decay in their turn.
     """
     tables = [tables] if isinstance(tables, Table) else tables
-    backup = Store(source.spark, path, salvage=True)
-    is_source = Files(source.spark, path).qualified(path) == _qualified(source)
-    if is_source or (backup.tables() and _COPIES not in backup.notes):
-        raise FileExistsError(f"{path} holds a store that is not a safety copy.")
-
+    backup = copy_to_replace(source, tables, path)
     wanted = {folder: table for table in tables for folder in source.folders(table)}
     recorded = _recorded_files(backup)
     copies = {
@@ -91,6 +91,7 @@ def write_backup(
     for table in tables:
         backup.set_folders(_as_stored(table), [copies[folder] for folder in source.folders(table)])
     backup.notes = {
+        **(notes or {}),
         _COPIES: copies,
         _FILES: {
             copy: {name: it if it.sha256 else files[copy][name] for name, it in found[copy].items()}
@@ -103,6 +104,18 @@ def write_backup(
     return damage
 
 
+def copy_to_replace(source: Store, tables: Sequence[Table], path: str) -> Store:
+    """What lies under ``path``, if a copy of these tables may take its place."""
+    backup = Store(source.spark, path, salvage=True)
+    is_source = _qualified(backup) == _qualified(source)
+    if is_source or (backup.tables() and _COPIES not in backup.notes):
+        raise FileExistsError(f"{path} holds a store that is not a safety copy.")
+    held = {table.name for table in backup.tables() if backup.folders(table)}
+    if others := sorted(held - {table.name for table in tables}):
+        raise FileExistsError(f"{path} also holds a copy of {', '.join(others)}.")
+    return backup
+
+
 def has_backup(spark: SparkSession, path: str) -> bool:
     """Whether a copy was ever finished under ``path``, whatever has become of it."""
     return Store(spark, path, salvage=True).version > 0
@@ -116,6 +129,14 @@ def open_backup(spark: SparkSession, path: str) -> Store:
     return backup
 
 
+def open_intact_backup(spark: SparkSession, path: str) -> Store:
+    """The copy under ``path``, once all its files are found as they were written."""
+    backup = open_backup(spark, path)
+    if damage := damage_in(backup):
+        raise DamagedBackupError(f"{backup.path} has {len(damage)} bad files, first {damage[0]}.")
+    return backup
+
+
 def damage_in(backup: Store) -> list[Damage]:
     """Read every file of a copy, and return those that are not as they were written."""
     recorded = _recorded_files(backup)

@@ -3,6 +3,7 @@
 import re
 import uuid
 from contextlib import closing, suppress
+from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -40,6 +41,17 @@ class Files:
         """The bytes of a file, or of the largest one in a folder."""
         return max((it.getLen() for it in self._system.listStatus(self._path(path))), default=0)
 
+    def checksums(self, folder: str) -> dict[str, str]:
+        """The SHA-256 of each small file anywhere under a folder, but for the hidden ones."""
+        found, root = {}, f"{self.qualified(folder)}/"
+        entries = self._system.listFiles(self._path(folder), True) if self.exists(folder) else None
+        while entries is not None and entries.hasNext():
+            path = entries.next().getPath()
+            if not re.search("(^|/)[._]", name := path.toString().removeprefix(root)):
+                with closing(self._system.open(path)) as stream:
+                    found[name] = sha256(stream.readAllBytes()).hexdigest()
+        return found
+
     def parquet_columns(self, path: str) -> list[str] | None:
         """The columns of one of the Parquet files under ``path``; ``None`` if there is none.
 
@@ -70,9 +82,10 @@ class Files:
             raise OSError(f"Could not rename {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
-        """Copy a small file or folder to a path that is still free."""
+        """Copy a small file or folder to a path that is still free, on any storage."""
         copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        ends = self._system, self._path(source), self._system, self._path(target)
+        target_system = self._path(target).getFileSystem(self._system.getConf())
+        ends = self._system, self._path(source), target_system, self._path(target)
         copier.copy(*ends, False, False, self._system.getConf())
 
     def read_text(self, path: str) -> str:

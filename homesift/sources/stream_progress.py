@@ -68,3 +68,32 @@ def checkpoint_to_resume(store: Store, job: str) -> str:
             files.copy(f"{current}/{name}", f"{draft}/{name}")
     files.rename(draft, following)
     return following
+
+
+def copy_checkpoints(store: Store, target: str) -> dict[str, str]:
+    """Copy the checkpoints of all jobs to a new folder, and return the checksum of each file.
+
+    A job may be running. Its copy is then ahead of ``store``, as if batches had been withdrawn.
+    """
+    files, copies = Files(store.spark, store.path), Files(store.spark, target)
+    source = f"{store.path}/checkpoints"
+    for job in files.names_in(source):
+        copies.make_folder(f"{target}/{job}")
+        # Spark writes a batch to its logs in the opposite order, so no entry lacks an earlier one.
+        for log in ("commits", "offsets", "sources", "metadata"):
+            if files.exists(f"{source}/{job}/{log}"):
+                files.copy(f"{source}/{job}/{log}", f"{target}/{job}/{log}")
+    return copies.checksums(target)
+
+
+def install_checkpoints(store: Store, source: str, checksums: Mapping[str, str]) -> None:
+    """Give a new store the checkpoints that ``copy_checkpoints`` made, unless it has them."""
+    files, copies = Files(store.spark, store.path), Files(store.spark, source)
+    target, draft = f"{store.path}/checkpoints", f"{store.path}/.{uuid.uuid4().hex}"
+    if copies.checksums(source) != checksums:
+        raise OSError(f"The checkpoints at {source} are not as they were written.")
+    if checksums and not files.exists(target):
+        copies.copy(source, draft)
+        files.rename(draft, target)
+    if files.checksums(target) != checksums:
+        raise FileExistsError(f"{target} holds the checkpoints of another store.")

@@ -1,12 +1,14 @@
 """Backfilling a stream job from a stored table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.skew import look_up, measured
+from homesift.plans.mirroring import mirror_store, recover_store
 from homesift.session import new_work_folder
 from homesift.sources.files import Files
 from homesift.sources.store import Store
@@ -54,12 +56,39 @@ def replay(rows: DataFrame, job: Job, store_path: str) -> Store:
     return Store(rows.sparkSession, store_path)
 
 
+def replay_with_failover(rows: DataFrame, job: Job, folder: str) -> Store:
+    """Like ``replay``, but the last delivery goes to a store that was recovered from a mirror.
+
+    The mirror dates from the first delivery, so the job must also do those in between again.
+    """
+    spark, (stream, deliveries) = rows.sparkSession, _staged(rows)
+    path, mirror = f"{folder}/store", f"{folder}/mirror"
+    for number, land in enumerate(deliveries):
+        if 0 < number == len(deliveries) - 1:
+            path = recover_store(spark, mirror, f"{folder}/recovered").path
+        land()
+        job(stream, path).start().awaitTermination()
+        if number == 0:
+            mirror_store(Store(spark, path), mirror)
+    return Store(spark, path)
+
+
 def deliver(rows: DataFrame, job: Job, store_path: str) -> DataStreamWriter:
     """Land ``rows`` one ``delivery`` at a time, and let ``job`` drain each into the store and stop.
 
     Every delivery after the first thus resumes from the job's saved progress. Returns the job's
     writer, which may be started again.
     """
+    stream, deliveries = _staged(rows)
+    writer = job(stream, store_path)
+    for land in deliveries:
+        land()
+        writer.start().awaitTermination()
+    return writer
+
+
+def _staged(rows: DataFrame) -> tuple[DataFrame, list[Callable[[], None]]]:
+    """The stream of a new landing folder, and for each delivery in order a step that lands it."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "replay")
     staging, landing = f"{folder}/staging", f"{folder}/landing"
@@ -67,11 +96,9 @@ def deliver(rows: DataFrame, job: Job, store_path: str) -> DataStreamWriter:
     files = Files(spark, folder)
     files.make_folder(landing)
     schema = {name: data_type for name, data_type in rows.dtypes if name != "delivery"}
-    writer = job(arrivals(spark, schema, landing), store_path)
-    for number in sorted(int(name.partition("=")[2]) for name in files.names_in(staging)):
-        files.rename(f"{staging}/delivery={number}", f"{landing}/{number}")
-        writer.start().awaitTermination()
-    return writer
+    numbers = sorted(int(name.partition("=")[2]) for name in files.names_in(staging))
+    steps = [partial(files.rename, f"{staging}/delivery={n}", f"{landing}/{n}") for n in numbers]
+    return arrivals(spark, schema, landing), steps
 
 
 def _with_crawl_day(snapshots: DataFrame) -> tuple[DataFrame, int, int]:

@@ -277,6 +277,9 @@ class PlainCrawls:
         listings = self._after_daily_runs.listings.values()
         return [pick(ad, "run_day", *_LISTING) for ad in listings if "run_day" in ad]
 
+    def recover_store(self) -> list[Row]:
+        return self.ingest_scheduled_runs()
+
     def rewind_stream(self) -> list[Row]:
         earlier = self._first_store()
         for crawls in _by_day(self._crawls)[:-1]:
