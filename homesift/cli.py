@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homesift import schemas
 from homesift.plans import archive, fetcher, healing, ingest, maintenance, migration, open_crawls
 from homesift.plans.mirroring import mirror_store, recover_store
+from homesift.plans.rollback import withdraw_runs
 from homesift.queries.catalog import all_queries
 from homesift.session import start_session
 from homesift.site_profile import SiteRules
@@ -45,6 +46,7 @@ _ARGUMENTS = {
     "installations": {"help": "folder with one old installation per region number"},
     "output": {"help": "folder to write"},
     "mirror": {"help": "folder of the copy of the whole store, best on other storage"},
+    "first_run": {"help": "id of the earliest run to undo", "type": int},
     "name": {"help": "name of the query", "choices": all_queries(), "metavar": "name"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "--output": {"help": "write the result here as Parquet instead of showing it"},
@@ -170,6 +172,11 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     maintenance.restore_listings(Store(spark, args.store), args.backup)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Undo a run and all runs since, and list their ids."""
+    print(*withdraw_runs(Store(spark, args.store), args.first_run), sep="\n")
+
+
 def _mirror(spark: SparkSession, args: Namespace) -> None:
     """Bring a copy of the whole store up to date, with the progress of its stream jobs."""
     mirror_store(Store(spark, args.store), args.mirror)
@@ -213,6 +220,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "verify": (_verify, ["store", "--backup"]),
     "heal": (_heal, ["store", "--backup", "--mirror", "--dry-run"]),
     "restore": (_restore, ["store", "--backup"]),
+    "withdraw": (_withdraw, ["store", "first_run"]),
     "mirror": (_mirror, ["store", "mirror"]),
     "recover": (_recover, ["mirror", "store"]),
     "compact": (_compact, ["store", "--close-before"]),

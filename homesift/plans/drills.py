@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homesift.functions.sql import exprs, quote, with_columns
 from homesift.operators.ledger import seen_urls
 from homesift.plans.ingest import ingest
 from homesift.plans.maintenance import back_up_listings, compact, n_files, restore_listings
+from homesift.plans.rollback import withdraw_runs
 from homesift.site_profile import DEFAULT_RULES, SiteRules
 from homesift.sources.listing_store import (
     FINISHED_DAYS,
@@ -21,7 +22,7 @@ from homesift.sources.listing_store import (
 )
 from homesift.sources.store import Store, Table
 from homesift.streaming.crawls import ingest_crawls
-from homesift.streaming.replay import deliver, last_day_apart
+from homesift.streaming.replay import deliver, last_days_apart
 
 
 class _Stopped(Exception):
@@ -83,18 +84,8 @@ def rewind_drill(
     Returns what a reader of the store counts in each ``phase``.
     """
     spark = snapshots.sparkSession
-
-    def look(phase: str) -> DataFrame:
-        store = Store(spark, store_path)
-        amounts = {
-            "n_added": (store.read(LISTINGS).where("crawl_id IS NOT NULL"), "1L"),
-            "n_attempts": (store.read(LEDGER), "1L"),
-            "n_rejects": (store.read(REJECTS), "1L"),
-        }
-        last_day = max(map(quote, store.notes.get(FINISHED_DAYS, ())), default="NULL")
-        return with_columns(_totals(phase, amounts), last_day=f"date({last_day})")
-
-    writer = deliver(last_day_apart(snapshots), partial(ingest_crawls, rules=rules), store_path)
+    look = partial(_stream_counts, spark, store_path)
+    writer = deliver(last_days_apart(snapshots), partial(ingest_crawls, rules=rules), store_path)
     phases, store = [look("streamed")], Store(spark, store_path)
     if not store.has(RUNS):
         back_up_listings(store)
@@ -104,6 +95,25 @@ def rewind_drill(
     return reduce(DataFrame.unionByName, [*phases, look("resumed")])
 
 
+def rollback_drill(
+    snapshots: DataFrame, store_path: str, n_days: int, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Stream the crawls, withdraw the batches of the last days at once, and start the stream again.
+
+    Returns what a reader of the store counts in each ``phase``.
+    """
+    spark, job = snapshots.sparkSession, partial(ingest_crawls, rules=rules)
+    look = partial(_stream_counts, spark, store_path)
+    writer = deliver(last_days_apart(snapshots, n_days), job, store_path)
+    phases, store = [look("streamed")], Store(spark, store_path)
+    if days := store.notes.get(FINISHED_DAYS):
+        recent = store.read(RUNS).where(f"datediff({quote(max(days))}, run_day) < {n_days}")
+        withdraw_runs(store, recent.selectExpr("min(run_id)").first()[0])
+    phases.append(look("withdrawn"))
+    writer.start().awaitTermination()
+    return reduce(DataFrame.unionByName, [*phases, look("resumed")])
+
+
 def compaction_drill(store: Store, tables: Mapping[str, Table]) -> DataFrame:
     """Compact a store, and count the rows and URLs of each run in the named tables afterwards."""
     before = {name: n_files(store, table) for name, table in tables.items()}
@@ -132,6 +142,17 @@ def _counts(store: Store, phase: str, total_name: str, per_run: str) -> DataFram
     return _totals(phase, amounts)
 
 
+def _stream_counts(spark: SparkSession, store_path: str, phase: str) -> DataFrame:
+    store = Store(spark, store_path)
+    amounts = {
+        "n_added": (store.read(LISTINGS).where("crawl_id IS NOT NULL"), "1L"),
+        "n_attempts": (store.read(LEDGER), "1L"),
+        "n_rejects": (store.read(REJECTS), "1L"),
+    }
+    last_day = max(map(quote, store.notes.get(FINISHED_DAYS, ())), default="NULL")
+    return with_columns(_totals(phase, amounts), last_day=f"date({last_day})")
+
+
 def _totals(phase: str, amounts: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Stored files never change, so this sums the tables as they are now, whenever it is run."""
     named = [

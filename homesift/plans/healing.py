@@ -5,7 +5,7 @@ cure for a bad run. For a lost or decayed file it is far too much: here no run i
 intact folder of the listings is written again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -42,12 +42,13 @@ class Healing(NamedTuple):
     remaining: list[Fault]
 
 
-def faults_in(store: Store) -> list[Fault]:
-    """Read all of the store's own folders, and compare each with what was written to it.
+def faults_in(store: Store, only: Container[str] | None = None) -> list[Fault]:
+    """Read the store's own folders, or ``only`` some, and compare each with what was written to it.
 
     No row is shuffled, and two numbers per folder reach the driver.
     """
     own = [(t, folder) for t in store.tables() for folder in store.folders(t)]
+    own = [(table, folder) for table, folder in own if only is None or folder in only]
     own = [(table, folder) for table, folder in own if not is_adopted(folder)]
     kinds = side_by_side(store.spark, *(partial(_fault_in, store, *place) for place in own))
     return [Fault(*place, kind) for place, kind in zip(own, kinds) if kind]

@@ -1,9 +1,10 @@
 """Looking after a store: its safety copy, and the growing number of its files."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate, takewhile
+from typing import Any
 
 from homesift.session import side_by_side
 from homesift.sources.backup import (
@@ -88,13 +89,18 @@ def restore_listings(store: Store, path: str | None = None) -> None:
         for table in filter(store.has, (LEDGER, REJECTS, RUNS)):
             n_older = len(list(takewhile(is_older, store.folders(table))))
             store.rewrite(table, n_older, lambda rows: rows.where(is_kept))
+    withdraw_progress(store, then)
+    store.commit()
+
+
+def withdraw_progress(store: Store, then: Mapping[str, Any]) -> None:
+    """Let only the runs, days and batches in these earlier notes be done. The caller commits."""
     for note in (FINISHED_RUNS, FINISHED_DAYS):
         store.notes[note] = sorted(set(store.notes.get(note, ())) & set(then.get(note, ())))
     for job in (INGEST_JOB, MERGE_JOB):
         withdraw_batches(store, job, then)
     store.notes[LISTINGS_ARE_DISTINCT] = then.get(LISTINGS_ARE_DISTINCT, False)
     store.notes.pop(HIGHEST_INHERITED_RUN, None)
-    store.commit()
 
 
 def compact(store: Store, *tables: Table) -> None:

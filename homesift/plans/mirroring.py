@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from homesift.session import side_by_side
 from homesift.sources.backup import (
+    SOURCE_FOLDERS,
     SOURCE_NOTES,
     Damage,
     copy_to_replace,
@@ -20,12 +21,15 @@ from homesift.sources.backup import (
     write_backup,
 )
 from homesift.sources.files import Files
+from homesift.sources.listing_store import RECOVERED_FROM
 from homesift.sources.store import Store, Table, require_same_rows
 from homesift.sources.stream_progress import copy_checkpoints, install_checkpoints
 
-# The mirror's own notes: how its source laid each table out, and its copy of the checkpoints.
+# The mirror's own notes: a name for its present state, which commit of its source that is, how the
+# source laid each table out, and the checksums of its copy of the checkpoints.
+_STATE_ID = "state_id"
+_SOURCE_VERSION = "source_version"
 _LAYOUTS = "layouts"
-_CHECKPOINTS = "checkpoints"
 _CHECKPOINT_FILES = "checkpoint_files"
 
 
@@ -34,18 +38,22 @@ def mirror_store(store: Store, path: str, scrub_bytes: int | None = None) -> lis
 
     Like a backup, this copies only the folders that are new or damaged, and the earlier mirror
     counts until the new one is whole. The store is only read, so its writer may keep running.
+    The mirror of another store is never replaced, even by one that was started at the same path.
     """
     if not store.version:
         raise FileNotFoundError(f"There is no store at {store.path}.")
     if _lies_within(store.spark, path, store.path):
         raise ValueError(f"A mirror at {path} would be lost together with its store.")
-    copy_to_replace(store, store.tables(), path)
+    mirror = copy_to_replace(store, store.tables(), path)
+    if _STATE_ID in mirror.notes and not _goes_on_from(store, mirror):
+        raise FileExistsError(f"{path} is the mirror of another store than {store.path}.")
 
-    checkpoints = f"checkpoints/{uuid.uuid4().hex}"
+    state_id = uuid.uuid4().hex
     notes = {
+        _STATE_ID: state_id,
+        _SOURCE_VERSION: store.version,
         _LAYOUTS: [asdict(table) for table in store.tables()],
-        _CHECKPOINTS: checkpoints,
-        _CHECKPOINT_FILES: copy_checkpoints(store, f"{path}/{checkpoints}"),
+        _CHECKPOINT_FILES: copy_checkpoints(store, f"{path}/checkpoints/{state_id}"),
     }
     return write_backup(store, store.tables(), path, scrub_bytes, notes)
 
@@ -58,18 +66,18 @@ def recover_store(spark: SparkSession, mirror_path: str, path: str) -> Store:
     filters are built again. A damaged mirror is refused, and a stopped recovery is started again.
     """
     mirror, store = open_intact_backup(spark, mirror_path), Store(spark, path)
-    if _LAYOUTS not in mirror.notes:
+    if _STATE_ID not in mirror.notes:
         raise FileNotFoundError(f"{mirror_path} holds a safety copy, not a mirror.")
     if store.version:
         raise FileExistsError(f"There is already a store at {path}.")
 
-    checkpoints = f"{mirror_path}/{mirror.notes[_CHECKPOINTS]}"
+    checkpoints = f"{mirror_path}/checkpoints/{mirror.notes[_STATE_ID]}"
     install_checkpoints(store, checkpoints, mirror.notes[_CHECKPOINT_FILES])
     tables = [Table(**layout) for layout in mirror.notes[_LAYOUTS]]
     steps = (partial(_recovered_folders, mirror, table, store) for table in tables)
     for table, folders in zip(tables, side_by_side(spark, *steps)):
         store.set_folders(table, folders)
-    store.notes = mirror.notes[SOURCE_NOTES]
+    store.notes = {**mirror.notes[SOURCE_NOTES], RECOVERED_FROM: mirror.notes[_STATE_ID]}
     store.commit()
     return store
 
@@ -83,6 +91,17 @@ def _recovered_folders(mirror: Store, table: Table, store: Store) -> list[str]:
     return folders
 
 
+def _goes_on_from(store: Store, mirror: Store) -> bool:
+    """Whether the store was recovered from the mirror as it is, or once had the same folders."""
+    if store.notes.get(RECOVERED_FROM) == mirror.notes[_STATE_ID]:
+        return True
+    if store.version < mirror.notes[_SOURCE_VERSION]:
+        return False
+    then = Store(store.spark, store.path, version=mirror.notes[_SOURCE_VERSION])
+    folders = [folder for table in then.tables() for folder in then.folders(table)]
+    return folders == mirror.notes[SOURCE_FOLDERS]
+
+
 def _lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     inner, outer = (f"{Files(spark, it).qualified(it)}/" for it in (path, folder))
     return inner.startswith(outer)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homesift.functions.sql import exprs
 from homesift.operators.merging import with_ad_key
 from homesift.operators.skew import look_up
-from homesift.plans.drills import rewind_drill
+from homesift.plans.drills import rewind_drill, rollback_drill
 from homesift.plans.open_crawls import pending_links, unmatched_pages
 from homesift.plans.records import CLEAN_RECORDS, QUARANTINE
 from homesift.queries import views
@@ -58,6 +58,13 @@ def rewind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewind_drill(tables.page_snapshots(), new_store(spark, tables).path, tables.rules())
 
 
+def roll_back_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see as the batches of the last two days are withdrawn at once, and redone."""
+    tables = InputTables(spark, data_dir)
+    store = new_store(spark, tables)
+    return rollback_drill(tables.page_snapshots(), store.path, n_days=2, rules=tables.rules())
+
+
 def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings after the feed is merged in batch by batch, each against the stored ad keys."""
     tables = InputTables(spark, data_dir)

@@ -72,6 +72,7 @@ FINISHED_RUNS = "run_ids"
 FINISHED_DAYS = "run_days"
 HIGHEST_INHERITED_RUN = "inherited_run_id"
 LISTINGS_ARE_DISTINCT = "listings_are_distinct"
+RECOVERED_FROM = "recovered_from"
 
 
 def start_store(

@@ -7,7 +7,7 @@ could see and nothing that its next attempt must clean up, and no data file is e
     <store>/manifests/000000007.json
     <store>/<table>/000000007-<random>/part-*.parquet
 
-A store has one writer at a time. Manifests before the newest are only a record of its history.
+A store has one writer at a time. Manifests before the newest are the record of its history.
 """
 
 import json
@@ -62,14 +62,17 @@ class Store:
     """The store at ``path`` as of its last commit, with any changes made through this object.
 
     A missing store is empty. An unreadable one raises, so that it is never taken for empty, unless
-    it is opened to ``salvage`` its last commit that can be read.
+    it is opened to ``salvage`` its last commit that can be read. An earlier ``version`` can be read
+    while its folders are kept, but takes no commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, salvage: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, salvage: bool = False, version: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self.version = self._newest_version()
+        self.version = self._newest_version() if version is None else version
         manifest = self._newest_manifest(salvage)
         self._folders: dict[str, list[str]] = manifest["tables"]
         self._tables = {entry["name"]: Table(**entry) for entry in manifest.get("definitions", ())}
@@ -217,6 +220,11 @@ class Store:
         """Let the table consist of these folders, which are already written."""
         self._tables[table.name], self._folders[table.name] = table, list(folders)
 
+    def revert(self, table: Table, earlier: "Store") -> None:
+        """Let the table consist of the folders that it had in an earlier version of this store."""
+        self.set_folders(table, earlier.folders(table))
+        self._facts |= earlier._facts
+
     def commit(self) -> None:
         """Show all changes to readers at once. Fails if another writer committed meanwhile."""
         version = self.version + 1

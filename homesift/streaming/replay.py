@@ -44,10 +44,10 @@ def in_day_order(snapshots: DataFrame, n_deliveries: int = N_DELIVERIES) -> Data
     return with_columns(dated, delivery=delivery).drop("day")
 
 
-def last_day_apart(snapshots: DataFrame) -> DataFrame:
-    """Deliver the whole crawls of all days but the last, and then those of the last."""
+def last_days_apart(snapshots: DataFrame, n_days: int = 1) -> DataFrame:
+    """Deliver the whole crawls of all but the last calendar days, and then those day by day."""
     dated, _, last = _with_crawl_day(snapshots)
-    return with_columns(dated, delivery=f"int(day = {last})").drop("day")
+    return with_columns(dated, delivery=f"greatest(day - {last} + {n_days}, 0)").drop("day")
 
 
 def replay(rows: DataFrame, job: Job, store_path: str) -> Store:

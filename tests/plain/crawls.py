@@ -281,8 +281,15 @@ class PlainCrawls:
         return self.ingest_scheduled_runs()
 
     def rewind_stream(self) -> list[Row]:
+        return self._undone_and_resumed(1, "restored")
+
+    def roll_back_stream(self) -> list[Row]:
+        days = [run["run_day"] for run in self._after_daily_runs.runs]
+        return self._undone_and_resumed(sum((days[-1] - day).days < 2 for day in days), "withdrawn")
+
+    def _undone_and_resumed(self, n_runs: int, undone: str) -> list[Row]:
         earlier = self._first_store()
-        for crawls in _by_day(self._crawls)[:-1]:
+        for crawls in _by_day(self._crawls)[:-n_runs]:
             self._run(earlier, crawls)
         whole = self._after_daily_runs
         return [
@@ -293,7 +300,7 @@ class PlainCrawls:
                 "n_rejects": sum(run["rejected"] for run in store.runs),
                 "last_day": max((run["run_day"] for run in store.runs), default=None),
             }
-            for phase, store in (("streamed", whole), ("restored", earlier), ("resumed", whole))
+            for phase, store in (("streamed", whole), (undone, earlier), ("resumed", whole))
         ]
 
     def ingest_crawl_pieces(self) -> list[Row]:

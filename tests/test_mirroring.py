@@ -150,6 +150,20 @@ def test_a_stopped_recovery_shows_nothing_and_is_started_again(spark, tmp_path,
     assert append_numbers(landing, recover_store(spark, mirror, new).path) == [0]
 
 
+def test_a_store_that_started_afresh_does_not_replace_the_mirror(prices, tmp_path, mirror):
+    spark, fresh = prices.spark, Store(prices.spark, f"{tmp_path}/fresh")
+    mirror_store(prices, mirror)
+    fresh.add(PRICES, spark.range(1))
+    fresh.commit()
+    with pytest.raises(FileExistsError, match="mirror of another store"):
+        mirror_store(fresh, mirror)
+
+    recovered = recover_store(spark, mirror, f"{tmp_path}/new")
+    assert [mirror_store(recovered, mirror) for _ in range(2)] == [[], []]
+    with pytest.raises(FileExistsError, match="mirror of another store"):
+        mirror_store(prices, mirror)
+
+
 def test_nothing_takes_the_place_of_a_store_or_of_a_fuller_copy(prices, tmp_path, mirror):
     spark = prices.spark
     prices.add(LISTINGS, spark.range(1).toDF("listing_id"))
