@@ -10,6 +10,8 @@ finds nearly all elements. Where it reports that it can't tell an element's end,
 the page's tags, with a stack of the open ones, takes over.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
@@ -100,12 +102,23 @@ def first_attribute(
 
     With ``inside``, only the first element that it matches is searched.
     """
-    anywhere = patterns.first_attribute(selector, name)
-    if inside is None:
-        return decode_attribute(matched(html, anywhere))
-    # Whatever comes before any end tag is certainly inside, which mostly saves finding the end.
-    early = matched(html, patterns.leading_attribute(inside, selector, name))
-    return decode_attribute(f"coalesce({early}, {matched(first_element(html, inside), anywhere)})")
+    return decode_attribute(_encoded_attribute(html, selector, name, inside))
+
+
+def attribute_in_each(
+    html: str, each: Selector, selector: Selector, name: str, inside: Selector | None = None
+) -> str:
+    """The ``first_attribute`` in each of some ``elements``, mostly read in the same pass."""
+    path = [selector] if inside is None else [inside, selector]
+    search = _encoded_attribute("item", selector, name, inside)
+    value = decode_attribute(f"if(left(item, 1) IN ('>', '/'), {search}, substr(item, 2))")
+
+    def items(page: str) -> str:
+        found = extract_all(page, *patterns.each_attribute(each, path, name))
+        by_stack = f"transform({_elements_by_stack(page, each)}, content -> '>' || content)"
+        return let("found", found, lambda it: f"if(array_contains({it}, ''), {by_stack}, {it})")
+
+    return f"transform({let('page', html, items)}, item -> {value})"
 
 
 def text_of(html: str) -> str:
@@ -125,6 +138,71 @@ def text_of(html: str) -> str:
     return let("source", html, text)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """Several selections that share one pass over a page, instead of reading it once each.
+
+    The column ``parts`` must hold the value of ``scan``. That is null where the selected elements
+    nest or their ends are unclear, and each selection then reads that page on its own.
+    """
+
+    html: str
+    parts: str
+    # The selector with the most elements, whose start tags are not kept.
+    main: Selector
+    others: Sequence[Selector]
+
+    def scan(self) -> str:
+        """All selected elements of the page."""
+        found = extract_all(self.html, patterns.each_part(self.main, self.others), 2)
+        return let("found", found, lambda it: f"if(array_contains({it}, ''), NULL, {it})")
+
+    def element_pieces(self) -> str:
+        """``element_pieces`` for the main selector."""
+        found = f"filter({self.parts}, part -> startswith(part, '>'))"
+        pieces = f"transform({found}, part -> substr(part, 2))"
+        alone = element_pieces(self.html, self.main)
+        return self._or_else(f"named_struct('pieces', {pieces}, 'spans', NULL)", alone)
+
+    def outermost_elements(self, selector: Selector) -> str:
+        """The outermost ``elements`` for one of the other selectors."""
+        contents = f"transform({self._of(selector)}, part -> {self._content('part')})"
+        return self._or_else(contents, elements(self.html, selector, outermost=True))
+
+    def first_element(self, selector: Selector) -> str:
+        """``first_element`` for one of the other selectors."""
+        content = self._content(f"get({self._of(selector)}, 0)")
+        return self._or_else(content, first_element(self.html, selector))
+
+    def first_attribute(self, selector: Selector, name: str) -> str:
+        """``first_attribute`` for one of the other selectors."""
+        source = self._or_else(f"get({self._of(selector)}, 0)", self.html)
+        return first_attribute(source, selector, name)
+
+    def _of(self, selector: Selector) -> str:
+        # A pattern decodes the whole part first, so most are ruled out by their names.
+        starts = [f"<{tag}" for tag in selector.tags.split()]
+        named = " OR ".join(f"lower(left(part, {len(it)})) = lower({quote(it)})" for it in starts)
+        is_selected = f"({named}) AND part RLIKE {quote(patterns.selected_start(selector))}"
+        return f"filter({self.parts}, part -> startswith(part, '<') AND {is_selected})"
+
+    def _or_else(self, shared: str, alone: str) -> str:
+        return f"if({self.parts} IS NULL, {alone}, {shared})"
+
+    @staticmethod
+    def _content(part: str) -> str:
+        return f"regexp_replace({part}, {quote(patterns.leading_tag())}, '')"
+
+
+def _encoded_attribute(html: str, selector: Selector, name: str, inside: Selector | None) -> str:
+    anywhere = patterns.first_attribute(selector, name)
+    if inside is None:
+        return matched(html, anywhere)
+    # Whatever comes before any end tag is certainly inside, which mostly saves finding the end.
+    early = matched(html, patterns.leading_attribute(inside, selector, name))
+    return f"coalesce({early}, {matched(first_element(html, inside), anywhere)})"
+
+
 def _elements_by_stack(html: str, selector: Selector, outermost: bool = False) -> str:
     """``elements`` for any markup at all."""
 

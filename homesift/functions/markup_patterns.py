@@ -6,6 +6,7 @@ something that can't fail.
 """
 
 import re
+from collections.abc import Sequence
 
 from homesift.site_profile import Selector
 
@@ -16,6 +17,8 @@ _VERBATIM_TAGS = "script style"
 _CHILDLESS_TAGS = f"{_VOID_TAGS} {_VERBATIM_TAGS}"
 # How many levels of elements inside a selected one a pattern follows.
 _DEPTH = 6
+# The same for the elements that it passes on its way to an attribute.
+_PASSED_DEPTH = 2
 
 _TAG_NAME = r"(?>[a-zA-Z][^\s/>]*)"
 _NAME_ENDS = r"(?![^\s/>])"
@@ -65,6 +68,27 @@ def each_element(selector: Selector) -> str:
     return r"\G" + _next_element(selector, guard=f"(?!{_named(selector.tags)})")
 
 
+def each_part(main: Selector, others: Sequence[Selector]) -> str:
+    """``each_element`` for several selectors. For the ``others``, group 2 has the whole start tag.
+
+    It is also empty if an element closes itself, holds a selected one, or is of both kinds.
+    """
+    content = _whole_content(guard=f"(?!{_selected(main, *others)})")
+    tag = _TAG_NAME + _ATTRIBUTES
+    passed, kept = (f"(?:<(?!{_selected(*kind)}){tag})?+" for kind in (others, [main]))
+    return rf"\G{_before(main, *others)}(?=<({_TAG_NAME})){passed}({kept}{content}|)"
+
+
+def selected_start(selector: Selector) -> str:
+    """Matches a text that starts with a selected tag."""
+    return f"^<{_selected(selector)}"
+
+
+def leading_tag() -> str:
+    """The start tag with which a text begins."""
+    return f"^<{_START_TAG}"
+
+
 def first_attribute(selector: Selector, name: str) -> str:
     """Group 1 is the value of the attribute ``name`` in the first selected start tag."""
     return f"^{_up_to(selector)}{_tag_with_attribute(name)}"
@@ -76,6 +100,27 @@ def leading_attribute(container: Selector, selector: Selector, name: str) -> str
     return f"{opened}{_up_to(selector, guard='(?!/)')}{_tag_with_attribute(name)}"
 
 
+def each_attribute(selector: Selector, path: Sequence[Selector], name: str) -> tuple[str, int]:
+    """Like ``each_element``, with the number of its group, but it may go straight to an attribute.
+
+    Each selector of ``path`` picks its first element inside the one before. If only closed elements
+    lie on the way and the last one's attribute is quoted, the group is that quote and the value.
+    """
+    guard = f"(?!{_named(selector.tags)})"
+
+    def into(place: int, step: Selector) -> str:
+        tag = f"<(?={_selected(step)})"
+        closed = _content(_PASSED_DEPTH, f"{guard}(?!{_selected(step)})", f"step{place}tag")
+        return f">(?>(?>[^<]*){tag}|{closed}{tag}){guard}{_TAG_NAME}"
+
+    steps = _ATTRIBUTES.join(into(place, step) for place, step in enumerate(path))
+    shortcut = rf"""(?:{steps}{_attribute_named(name, "(?!=)")}=(?=["']))?+"""
+    rest = f"""["']{_ATTRIBUTES}/?>"""
+    found = f"""((?>"[^"]*|'[^']*)(?={rest})|{_whole_content(guard)}|/|)(?:{rest})?+"""
+    pattern = rf"\G{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}{shortcut}{found}"
+    return pattern, 2 + _PASSED_DEPTH * len(path)
+
+
 def _one_of(words: str) -> str:
     return "|".join(map(re.escape, words.split()))
 
@@ -101,9 +146,12 @@ def _after_bracket(verbatim_content: str = ".*?") -> str:
     return f"{_END_TAG}|{_verbatim_element(verbatim_content)}|{_START_TAG}|{_COMMENT}"
 
 
-def _attribute_named(name: str) -> str:
-    """From the end of a tag's name to the end of the name of its first attribute ``name``."""
-    other = rf"(?!(?i:{name})[\s/>=])[^\s/>][^\s/>=]*(?:\s*={_VALUE})?"
+def _attribute_named(name: str, guard: str = "") -> str:
+    """From the end of a tag's name to the end of the name of its first attribute ``name``.
+
+    Every attribute on the way must pass the look-ahead ``guard``.
+    """
+    other = rf"{guard}(?!(?i:{name})[\s/>=])[^\s/>][^\s/>=]*(?:\s*={_VALUE})?"
     return rf"(?:[\s/]+|{other})*+(?i:{name})"
 
 
@@ -140,34 +188,47 @@ def _class_conditions(selector: Selector) -> str:
     return "".join(f"(?={assignment}(?:{'|'.join(forms)}))" for forms in conditions)
 
 
+def _selected(*selectors: Selector) -> str:
+    """The name of a start tag that any of the selectors matches."""
+    return "|".join(_named(it.tags) + _class_conditions(it) for it in selectors)
+
+
 def _up_to(selector: Selector, guard: str = "") -> str:
     """Everything up to and including the bracket of the next selected start tag.
 
     Every tag on the way must pass the look-ahead ``guard``.
     """
+    return f"{_before(selector, guard=guard)}<{guard}"
+
+
+def _before(*selectors: Selector, guard: str = "") -> str:
+    tags = " ".join([*(it.tags for it in selectors), _VERBATIM_TAGS])
     # Most tags are passed on their first letter, without trying the longer alternatives.
-    unrelated = f"{_END_TAG}|(?!{_letter_of(f'{selector.tags} {_VERBATIM_TAGS}', 0)}){_START_TAG}"
-    selected = _named(selector.tags) + _class_conditions(selector)
-    passed = f"{unrelated}|(?!{selected})(?:{_after_bracket()}|)"
-    return f"(?>[^<]*)(?:<{guard}(?:{passed})[^<]*)*+<{guard}"
+    unrelated = f"{_END_TAG}|(?!{_letter_of(tags, 0)}){_START_TAG}"
+    passed = f"{unrelated}|(?!{_selected(*selectors)})(?:{_after_bracket()}|)"
+    return f"(?>[^<]*)(?:<{guard}(?:{passed})[^<]*)*+"
 
 
-def _content(depth: int, guard: str) -> str:
+def _content(depth: int, guard: str, group: str = "tag") -> str:
     """Text and elements, nested up to ``depth``, as far as an end tag that closes none of them.
 
-    It also stops before a tag that fails the look-ahead ``guard``.
+    It also stops before a tag that fails the look-ahead ``guard``. Each level has one ``group``.
     """
     # Two letters rule out most tags, which saves trying each of these names.
     initials = _letter_of(_CHILDLESS_TAGS, 0) + _letter_of(_CHILDLESS_TAGS, 1)
     children = [f"(?={initials})(?:{_verbatim_element()}|{_named(_VOID_TAGS)}{_ATTRIBUTES}>)"]
     if depth:
-        end = rf"</(?i:\k<tag{depth}>){_NAME_ENDS}[^>]*>?|(?=</[a-zA-Z])|\z"
-        rest = f">{_content(depth - 1, guard)}(?:{end})|/>"
-        children.append(f"(?<tag{depth}>{_TAG_NAME}){_ATTRIBUTES}(?:{rest})")
+        end = rf"</(?i:\k<{group}{depth}>){_NAME_ENDS}[^>]*>?|(?=</[a-zA-Z])|\z"
+        rest = f">{_content(depth - 1, guard, group)}(?:{end})|/>"
+        children.append(f"(?<{group}{depth}>{_TAG_NAME}){_ATTRIBUTES}(?:{rest})")
     child = "|".join([*children, _COMMENT, _LONE_BRACKET])
     return f"(?>[^<]*)(?:<(?!/[a-zA-Z]){guard}(?:{child})[^<]*)*+"
 
 
+def _whole_content(guard: str) -> str:
+    """From the end of a start tag, whose name is group 1, to the end of its element."""
+    return rf">{_content(_DEPTH, guard)}(?=</(?i:\1){_NAME_ENDS}|\z)"
+
+
 def _next_element(selector: Selector, guard: str = "") -> str:
-    content = rf">{_content(_DEPTH, guard)}(?=</(?i:\1){_NAME_ENDS}|\z)"
-    return f"{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}({content}|/|)"
+    return f"{_up_to(selector)}({_TAG_NAME}){_ATTRIBUTES}({_whole_content(guard)}|/|)"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,11 @@ from pyspark.sql import DataFrame
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.extraction import card_links, with_card_hrefs
 from homesift.operators.pages import IS_FETCHED, best_snapshot, index_pages
-from homesift.operators.positions import can_fetch_by_position, fetched_by_position
+from homesift.operators.positions import (
+    can_fetch_by_position,
+    fetched_by_position,
+    have_distinct_positions,
+)
 from homesift.operators.skew import (
     History,
     Measured,
@@ -25,6 +30,9 @@ from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # The order in which links are met, which decides between two ads with one code.
 LINK_ORDER = ("crawl_id", "page_no", "link_pos")
+# A sort is fast only where the first eight bytes of its key differ, and those of URLs never do.
+_URL_HASH = "xxhash64(url) AS url_hash"
+_LINKS_PER_TASK = 50_000
 
 
 class Coverage(NamedTuple):
@@ -77,7 +85,8 @@ def covered_links(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
 
 def new_links(links: DataFrame, seen: History) -> DataFrame:
     """The first sighting of each URL that is not among the ``seen`` ones."""
-    first = first_per_key(links.select("url", *LINK_ORDER), ["url"], LINK_ORDER)
+    links = links.selectExpr(_URL_HASH, "url", *LINK_ORDER)
+    first = first_per_key(links, ["url_hash", "url"], LINK_ORDER).drop("url_hash")
     return not_in(measured(first), seen, ["url"])
 
 
@@ -128,6 +137,8 @@ def attach_pages(
 
     if not links.fits_broadcast and can_fetch_by_position(pages):
         pages = fetched_by_position(pages, chosen)
+        if how == "inner" and have_distinct_positions(snapshots):
+            return _joined_unsorted(links, pages, keys)
     else:
         pages = narrowed(pages, links, keys)
     return links.rows.join(best_snapshot(pages, keys, "page_crawl_id").hint("merge"), keys, how)
@@ -139,6 +150,14 @@ def parsed_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
     return with_card_hrefs(pages, site).drop("html", "status")
 
 
+def _joined_unsorted(links: Measured, pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Stream one page per key past the links. A task holds a bounded share of those alone."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * max(ceil(links.n_rows / (_LINKS_PER_TASK * cores)), 1)
+    shares = links.rows.repartition(n_tasks, *keys).hint("shuffle_hash")
+    return shares.join(pages.repartition(n_tasks, *keys), keys)
+
+
 def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
     pages = parsed_index_pages(snapshots, site)
     return saved(best_snapshot(pages, ["crawl_id", "page_no"]).drop("url"))

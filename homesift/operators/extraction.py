@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from homesift.functions.markup import (
-    element_pieces,
+    Outline,
+    attribute_in_each,
     elements,
-    first_attribute,
     first_element,
     joined,
     text_of,
@@ -31,8 +31,7 @@ def page_texts(snapshots: DataFrame) -> DataFrame:
 
 def with_card_hrefs(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Add ``hrefs``, with one entry for each card on the page: its link, or null if it has none."""
-    href = first_attribute("card", site.card_link, "href", inside=site.card_body)
-    hrefs = f"transform({elements('html', site.card)}, card -> {href})"
+    hrefs = attribute_in_each("html", site.card, site.card_link, "href", inside=site.card_body)
     return with_costly_columns(pages, hrefs=hrefs)
 
 
@@ -87,7 +86,7 @@ def ad_attributes(
 def ad_details(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The ``name``, ``description`` and ``coordinates`` of each fetched ad page."""
     details = _details(site)
-    pages = with_costly_columns(ad_pages(snapshots, site).where(IS_FETCHED), **details)
+    pages = with_costly_columns(_fetched_ad_pages(snapshots, site), **details)
     return without_copies(pages.select(*SNAPSHOT_KEY, *details))
 
 
@@ -100,12 +99,13 @@ def parse_ads(
     feeds no field are kept in ``extra_attrs``.
     """
     kept = [column for column in pages.columns if column != "html"]
-    pages = _with_cells(with_columns(pages, html=f"if({IS_FETCHED}, html, NULL)"), site)
+    pages = _with_parts(with_columns(pages, html=f"if({IS_FETCHED}, html, NULL)"), site)
     pages = with_columns(
-        pages,
+        _with_cells(pages, site),
         reject_reason="""CASE WHEN html IS NULL THEN 'fetch_failed'
                               WHEN NOT cells_pair_up THEN 'odd_cells' END""",
         html="if(cells_pair_up, html, NULL)",
+        _parts="if(cells_pair_up, _parts, NULL)",
         cells="if(cells_pair_up, cells, NULL)",
     )
     known = constant([label for names in labels.values() for label in names], "array<string>")
@@ -120,12 +120,26 @@ def parse_ads(
     return _with_pairs(pages).selectExpr(*kept, "reject_reason", *columns)
 
 
+def _outline(site: SiteProfile) -> Outline:
+    others = (site.attribute_list, site.heading, site.text_block, site.map_button)
+    return Outline("html", "_parts", site.table_cell, others)
+
+
+def _with_parts(pages: DataFrame, site: SiteProfile) -> DataFrame:
+    """Read each ad page once, for both its cells and its details."""
+    return with_costly_columns(pages, _parts=_outline(site).scan())
+
+
+def _fetched_ad_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
+    return _with_parts(ad_pages(snapshots, site).where(IS_FETCHED), site)
+
+
 def _with_cells(pages: DataFrame, site: SiteProfile) -> DataFrame:
     """Add the trimmed texts as ``cells``, ``n_table_cells`` and ``cells_pair_up``."""
-    lists = elements("html", site.attribute_list, outermost=True)
+    lists = _outline(site).outermost_elements(site.attribute_list)
     pages = with_costly_columns(
         pages,
-        table_cells=element_pieces("html", site.table_cell),
+        table_cells=_outline(site).element_pieces(),
         list_cells=f"flatten(transform({lists}, items -> {elements('items', site.list_cell)}))",
     )
 
@@ -145,7 +159,7 @@ def _with_cells(pages: DataFrame, site: SiteProfile) -> DataFrame:
 
 
 def _distinct_pages_with_cells(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
-    pages = _with_cells(ad_pages(snapshots, site).where(IS_FETCHED), site)
+    pages = _with_cells(_fetched_ad_pages(snapshots, site), site)
     return without_copies(pages.select(*SNAPSHOT_KEY, "cells", "n_table_cells", "cells_pair_up"))
 
 
@@ -168,10 +182,11 @@ def _field_value(names: list[str]) -> str:
 
 
 def _details(site: SiteProfile) -> dict[str, str]:
-    paragraphs = elements(first_element("html", site.text_block), site.paragraph)
+    page = _outline(site)
+    paragraphs = elements(page.first_element(site.text_block), site.paragraph)
     description = text_of(f"get({paragraphs}, {site.description_paragraph})")
     return {
-        "name": text_of(first_element("html", site.heading)),
+        "name": text_of(page.first_element(site.heading)),
         "description": strip(strip(description, " \n"), "()"),
-        "coordinates": map_position(first_attribute("html", site.map_button, "href"), site),
+        "coordinates": map_position(page.first_attribute(site.map_button, "href"), site),
     }

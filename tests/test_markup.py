@@ -8,14 +8,15 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from homesift.functions.markup import elements, first_attribute, first_element, text_of
-from homesift.operators.extraction import ad_cells, parse_ads
+from homesift.functions.markup import Outline, elements, first_attribute, first_element, text_of
+from homesift.operators.extraction import ad_cells, ad_details, parse_ads, with_card_hrefs
 from homesift.schemas import PAGE_SNAPSHOTS
 from homesift.site_profile import DEFAULT_SITE, Selector
 from tests.awkward_tables import tag_soup
 from tests.helpers import evaluate, frame, rows_of
+from tests.plain import pages as plain
 from tests.plain.markup import Element, parse
-from tests.site import snapshot
+from tests.site import BASE_URL, snapshot
 
 
 def texts_of(selector: Selector) -> str:
@@ -198,3 +199,64 @@ def test_cells_under_hundreds_of_open_tags_read_as_the_standard_parser_reads_the
     divisions = elements("text", Selector("div"), outermost=True)
     expected = {html: outermost(parse(html)) for html in htmls}
     check(spark, f"transform({divisions}, it -> {text_of('it')})", expected)
+
+
+def site_soup(random: Random, tags: list[str], depth: int) -> str:
+    """Nested elements, of which a few are unclosed, self-closed, commented out or ended twice."""
+
+    def element(tag: str) -> str:
+        start, end = f"<{tag.format(random.randrange(90))}>", f"</{tag.split()[0]}>"
+        inner = site_soup(random, tags, depth - 1) if depth and random.random() < 0.6 else ""
+        whole = start + random.choice(["", "α", " 1 < 2 ", "<p>β</p><p>(γ&amp;δ)"]) + inner + end
+        odd = [start + inner, f"{start[:-1]} />", f"<!--{start}-->", f"<script>{start}</script>"]
+        return whole if random.random() < 0.9 else random.choice([*odd, whole + end])
+
+    return "".join(map(element, random.choices(tags, k=random.randint(1, 3))))
+
+
+def test_card_links_read_as_the_standard_parser_reads_them(spark):
+    tags = [
+        *('article class="classi-list-item"', "article", "div", "b", "br"),
+        *("DIV class=classi-list-item-body", "div class='row classi-list-item-body'"),
+        *('a class="image-content" href="/{}&amp;"', "A HREF='>{}' class=image-content"),
+        *("a class=image-content href=/{}", "a class=image-content", "a href='/other'"),
+        'a class=image-content href=""',
+    ]
+    random = Random(3)
+    htmls = [site_soup(random, tags, depth=5) for _ in range(4000)]
+    pages = frame(spark, {"html": "string"}, ({"html": html} for html in htmls))
+    found = [row["hrefs"] for row in rows_of(with_card_hrefs(pages))]
+    urls = [[None if href is None else BASE_URL + href for href in hrefs] for hrefs in found]
+    assert urls == list(map(plain.card_urls, htmls))
+
+
+def test_the_parts_of_an_ad_read_as_the_standard_parser_reads_them(spark):
+    tags = [
+        *("td class=value", "TD class='title' id='>'", "td", "dl class=attribute", "dl"),
+        *("dt", "dd", "H1", "b", "div", 'div class="classi-text mrg-top-md"'),
+        *("a class='btn btn-secondary'", 'a class="btn btn-secondary" href="/maps/place/{},2"'),
+    ]
+    random = Random(4)
+    htmls = [site_soup(random, tags, depth=number % 3) for number in range(4000)]
+    pages = frame(spark, PAGE_SNAPSHOTS, (snapshot(n, "/ad", html) for n, html in enumerate(htmls)))
+    cells = ad_cells(pages).sort("crawl_id", "cell_pos").select("crawl_id", "section", "cell_text")
+    assert cells.collect() == [
+        (number, section, text)
+        for number, html in enumerate(htmls)
+        for section, texts in plain.cells(html).items()
+        for text in texts
+    ]
+    details = ad_details(pages).sort("crawl_id").select("name", "description", "coordinates.*")
+    assert rows_of(details) == list(map(plain.details, htmls))
+
+
+def test_one_pass_finds_all_parts_unless_they_overlap_or_end_unclearly(spark):
+    outline = Outline("text", "parts", Selector("td"), [Selector("h1"), Selector("td", "wide")])
+    cases = {
+        "<h1 id=a>b</h1><!--<td>--><tr><td><i>c</i></td><td>d": ["<h1 id=a>b", "><i>c</i>", ">d"],
+        "<p>nothing</p>": [],
+        "<td><h1>a</h1></td>": None,
+        "<td class=wide>a</td>": None,
+        "<h1>a</stray></h1>": None,
+    }
+    check(spark, outline.scan(), cases)

@@ -81,6 +81,22 @@ def test_links_beyond_any_broadcast_shuffle_no_body_but_their_own(
     assert sent[-1].count() == 4000
 
 
+def test_bodies_that_were_chosen_on_their_keys_are_never_sorted(spark, tmp_path, plan_of):
+    fetches = ("id % 6000 crawl_id", "'/ad/' || id % 2000 url", "200 status")
+    bodies = ("'body ' || id % 6000 AS html", "TIMESTAMP_NTZ '2025-01-01' AS fetched_at")
+    spark.range(0, 9000, 1, 2).selectExpr(*fetches, *bodies).write.parquet(f"{tmp_path}/pages")
+    snapshots = read_snapshots(spark, f"{tmp_path}/pages")
+    urls = spark.range(-50, 2000, 2).selectExpr("'/ad/' || id AS url")
+    expected = attach_pages(measured(urls), snapshots, how="inner")
+
+    with session_settings(spark, {BROADCAST_BYTES: "15000"}):
+        attached = attach_pages(measured(urls), snapshots, how="inner")
+    plan = plan_of(attached)
+    assert not re.search(r"^\(\d+\) Sort\nInput .*html#", plan, re.MULTILINE)
+    assert n_shuffles_of("html", plan) == 1
+    assert sorted(attached.select(*expected.columns).collect()) == sorted(expected.collect())
+
+
 def test_a_merge_reads_only_the_keys_of_history_and_shuffles_the_batch_once(tables, plan_of):
     batch = cleaned(validate(tables.raw_listings()))
     plan = plan_of(new_ads(batch, ["record_id"], tables.listings()))
