@@ -16,6 +16,11 @@ from homesift.streaming.feeds import arrivals
 
 N_DELIVERIES = 3
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+# A row group is read by one task, so none is larger than the smallest split that Spark makes.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 # Makes the writer of a stream job from its input and the path of its store.
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -92,7 +97,7 @@ def _staged(rows: DataFrame) -> tuple[DataFrame, list[Callable[[], None]]]:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "replay")
     staging, landing = f"{folder}/staging", f"{folder}/landing"
-    rows.write.partitionBy("delivery").parquet(staging)
+    _write_deliveries(rows, staging)
     files = Files(spark, folder)
     files.make_folder(landing)
     schema = {name: data_type for name, data_type in rows.dtypes if name != "delivery"}
@@ -101,6 +106,18 @@ def _staged(rows: DataFrame) -> tuple[DataFrame, list[Callable[[], None]]]:
     return arrivals(spark, schema, landing), steps
 
 
+def _write_deliveries(rows: DataFrame, path: str) -> None:
+    """Each task keeps a file open per delivery, where Spark would first sort and spill its rows."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    settings.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    try:
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(path)
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def _with_crawl_day(snapshots: DataFrame) -> tuple[DataFrame, int, int]:
     """Add the number of the ``day`` on which each crawl started. Also the first and last one."""
     first_day = "unix_date(date(min(fetched_at))) AS day"

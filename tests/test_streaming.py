@@ -50,6 +50,21 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(
     assert column_of(Store(spark, f"{tmp_path}/store").read(NUMBERS), "id") == [0, 1, 2]
 
 
+def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, tmp_path):
+    def job(stream, path):
+        task_numbers = "spark_partition_id() AS id"
+        return into_store(
+            stream, path, "tasks", lambda to, rows: to.add(NUMBERS, rows.selectExpr(task_numbers))
+        )
+
+    text = "sha2(string(id), 512) AS text"
+    rows = spark.range(0, 160_000, 1, 1).selectExpr(text, "0 AS delivery")
+    tasks = replay(rows, job, str(tmp_path)).read(NUMBERS)
+    assert tasks.count() == 160_000
+    assert tasks.distinct().count() >= 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
     landing, store = f"{tmp_path}/landing zone", f"{tmp_path}/store"
     pieces = [
