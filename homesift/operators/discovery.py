@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from homesift.functions.sql import exprs, with_columns
 from homesift.operators.extraction import card_links, with_card_hrefs
-from homesift.operators.pages import IS_FETCHED, best_snapshot, index_pages
+from homesift.operators.pages import IS_FETCHED, best_snapshot, index_pages, with_index_pages_marked
 from homesift.operators.positions import (
     can_fetch_by_position,
     fetched_by_position,
@@ -26,6 +26,7 @@ from homesift.operators.skew import (
     not_in,
     saved,
 )
+from homesift.schemas import SNAPSHOT_KEY
 from homesift.site_profile import DEFAULT_SITE, SiteProfile
 
 # The order in which links are met, which decides between two ads with one code.
@@ -60,14 +61,23 @@ def coverage(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Coverage
 
     Pages beyond that one are not part of the list, even if they hold cards.
     """
-    pages = _best_index_pages(snapshots, site)
+    pages = _best_index_pages(parsed_index_pages(snapshots, site))
     stops = measured(_crawls(pages).drop("started_at"))
     return Coverage(_covered(pages, stops), stops.rows)
 
 
 def dated_crawls(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DatedCrawls:
     """Find when each crawl started in the same pass as how far it got."""
-    return date_crawls(_best_index_pages(snapshots, site), snapshots, site)
+    return date_crawls(_best_index_pages(parsed_index_pages(snapshots, site)), snapshots, site)
+
+
+def skimmed_crawls(snapshots: DataFrame, site: SiteProfile) -> tuple[DatedCrawls, DataFrame]:
+    """``dated_crawls`` and the saved keys of all snapshots, from a single pass over them."""
+    pages = with_index_pages_marked(snapshots, site)
+    pages = with_columns(pages, html="if(fetched AND page_no IS NOT NULL, html, NULL)")
+    fetches = saved(with_card_hrefs(pages, site).drop("html", "status"))
+    best = _best_index_pages(fetches.where("page_no IS NOT NULL"))
+    return date_crawls(best, fetches, site), fetches.select(*SNAPSHOT_KEY)
 
 
 def date_crawls(pages: DataFrame, fetches: DataFrame, site: SiteProfile) -> DatedCrawls:
@@ -104,13 +114,13 @@ def new_links_by_run(links: DataFrame, snapshots: DataFrame, seen: History) -> D
     ]
     per_run = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
-        .groupBy("url", "run_id")
+        .groupBy(*exprs(_URL_HASH), "url", "run_id")
         .agg(*exprs("min(link) AS link", "any(has_page) AS has_page", "any(is_seen) AS is_seen"))
     )
     settled = with_columns(
         per_run.where("link IS NOT NULL OR is_seen"),
-        is_new="any(is_seen) OVER (PARTITION BY url) IS NULL",
-        last_run_id="min(if(has_page, run_id, NULL)) OVER (PARTITION BY url)",
+        is_new="any(is_seen) OVER (PARTITION BY url_hash, url) IS NULL",
+        last_run_id="min(if(has_page, run_id, NULL)) OVER (PARTITION BY url_hash, url)",
     )
     new = settled.where("is_new AND run_id <= coalesce(last_run_id, run_id)")
     return new.selectExpr("run_id", "url", "link.*", "has_page IS NOT NULL AS has_page")
@@ -158,8 +168,7 @@ def _joined_unsorted(links: Measured, pages: DataFrame, keys: list[str]) -> Data
     return shares.join(pages.repartition(n_tasks, *keys), keys)
 
 
-def _best_index_pages(snapshots: DataFrame, site: SiteProfile) -> DataFrame:
-    pages = parsed_index_pages(snapshots, site)
+def _best_index_pages(pages: DataFrame) -> DataFrame:
     return saved(best_snapshot(pages, ["crawl_id", "page_no"]).drop("url"))
 
 

@@ -35,6 +35,15 @@ def index_pages(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataF
     return classify(candidates, site).where("page_no IS NOT NULL")
 
 
+def with_index_pages_marked(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """``classify``, in which exactly the ``index_pages`` get a ``page_no``."""
+    is_candidate = f"contains(url, {quote(site.index_path)})"
+    if PAGE_KIND in snapshots.columns:
+        is_candidate += f" AND {PAGE_KIND} = 'index'"
+    page_no = f"if({is_candidate}, page_no, NULL)"
+    return with_columns(classify(snapshots, site), page_no=page_no).drop(PAGE_KIND)
+
+
 def ad_pages(snapshots: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The snapshots of all other pages."""
     return _of_kind(snapshots, "ad").where(f"{index_page_no('url', site)} IS NULL")

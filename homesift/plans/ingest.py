@@ -25,6 +25,7 @@ from homesift.operators.discovery import (
     dated_crawls,
     new_links,
     new_links_by_run,
+    skimmed_crawls,
 )
 from homesift.operators.extraction import parse_ads
 from homesift.operators.ledger import ledger_entries
@@ -106,14 +107,22 @@ def ingest_by_day(snapshots: DataFrame, store_path: str, rules: SiteRules = DEFA
     return store
 
 
-def add_daily_runs(store: Store, snapshots: DataFrame, rules: SiteRules = DEFAULT_RULES) -> int:
+def add_daily_runs(
+    store: Store, snapshots: DataFrame, rules: SiteRules = DEFAULT_RULES, streamed: bool = False
+) -> int:
     """Write, without committing, one run for each crawl day in ``snapshots``. Returns how many.
 
     Crawls that come late for a finished day get a further run, so their ads are not lost.
+
+    Spark reads every column of a ``streamed`` batch, whichever are asked for. So its keys are saved
+    along with its links, and it is read only once more, for the ad pages.
     """
-    crawls = dated_crawls(snapshots, rules.site)
+    if streamed:
+        crawls, fetches = skimmed_crawls(snapshots, rules.site)
+    else:
+        crawls, fetches = dated_crawls(snapshots, rules.site), snapshots
     if crawls.days:
-        runs = daily_runs(store, crawls, snapshots, partial(attempted_urls, store))
+        runs = daily_runs(store, crawls, fetches, partial(attempted_urls, store))
         do_runs(store, runs, snapshots, rules)
     return len(crawls.days)
 

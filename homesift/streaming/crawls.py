@@ -59,8 +59,8 @@ def ingest_crawls(
     alone. If a crawl may arrive ``in_pieces``, the store keeps its pending links and unmatched
     pages for the batches that continue it. No file is read by more than one batch.
     """
-    apply = partial(add_crawl_pieces if in_pieces else add_daily_runs, rules=rules)
-    return into_store(snapshots, store_path, INGEST_JOB, apply)
+    apply = add_crawl_pieces if in_pieces else partial(add_daily_runs, streamed=True)
+    return into_store(snapshots, store_path, INGEST_JOB, partial(apply, rules=rules))
 
 
 def queue_new_urls(

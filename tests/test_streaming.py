@@ -65,6 +65,16 @@ def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_batch_is_read_once_for_its_links_and_once_for_its_ads(spark, tmp_path):
+    landing, store = f"{tmp_path}/landing", f"{tmp_path}/store"
+    pages = [index_page(1, 1, "/a", "/b"), ad_page(1, "/a", code="A"), ad_page(1, "/c", code="C")]
+    frame(spark, schemas.PAGE_SNAPSHOTS, pages).write.parquet(landing)
+    query = crawls.ingest_crawls(arrivals(spark, schemas.PAGE_SNAPSHOTS, landing), store).start()
+    query.awaitTermination()
+    assert column_of(Store(spark, store).read(LISTINGS), "code") == ["A"]
+    assert sum(batch["numInputRows"] for batch in query.recentProgress) == 2 * len(pages)
+
+
 def test_a_crawl_that_arrives_in_pieces_is_ingested_whole(spark, tmp_path):
     landing, store = f"{tmp_path}/landing zone", f"{tmp_path}/store"
     pieces = [
