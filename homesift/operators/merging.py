@@ -30,6 +30,22 @@ def first_per_ad(rows: DataFrame, order: Sequence[str] = ("listing_id",)) -> Dat
     return first_per_key(with_ad_key(rows), ["ad_key"], order)
 
 
+def without_repeats(listings: DataFrame) -> DataFrame:
+    """``first_per_ad`` of stored listings, which shuffles only the rows of the repeated ads.
+
+    These are found on the hashes of the keys. If they are too many to broadcast, all rows move.
+    """
+    ads = with_columns(with_ad_key(listings), _ad_hash="xxhash64(ad_key)")
+    repeated = measured(ads.groupBy("_ad_hash").count().where("count > 1").drop("count"))
+    if not repeated.fits_broadcast:
+        return first_per_ad(listings)
+    single, rivals = (
+        ads.join(repeated.rows.hint("broadcast"), "_ad_hash", how).drop("_ad_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(first_per_ad(rivals))
+
+
 def counted_first_per_ad(listings: DataFrame) -> DataFrame:
     """``first_per_ad`` with ``n_rows``, the number of rows that each ad had."""
     row = f"struct({', '.join(listings.columns)})"

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from homesift.operators.merging import (
     as_ad_states,
-    first_per_ad,
     latest_ad_states,
     measured_ads,
     new_ads,
+    without_repeats,
 )
 from homesift.operators.skew import Measured, measured
 from homesift.session import side_by_side
@@ -40,7 +40,7 @@ def merge_ads(store: Store, ads: DataFrame, order: Sequence[str]) -> DataFrame:
 def drop_repeats(store: Store) -> None:
     """A history that was taken over may repeat ads. Rewrite it without them, once."""
     if store.folders(LISTINGS) and not store.notes.get(LISTINGS_ARE_DISTINCT):
-        store.replace(LISTINGS, first_per_ad(store.read(LISTINGS)))
+        store.replace(LISTINGS, without_repeats(store.read(LISTINGS)))
     store.notes[LISTINGS_ARE_DISTINCT] = True
 
 

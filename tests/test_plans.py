@@ -5,7 +5,7 @@ import re
 import pytest
 
 from homesift.analytics.market import cheapest_offers
-from homesift.operators import discovery, skew
+from homesift.operators import discovery, merging, skew
 from homesift.operators.cleaning import cleaned, validate
 from homesift.operators.components import component_labels
 from homesift.operators.discovery import attach_pages
@@ -15,10 +15,12 @@ from homesift.operators.merging import new_ads
 from homesift.operators.pages import index_pages
 from homesift.operators.skew import BROADCAST_BYTES, measured, narrowed
 from homesift.plans.archive import write_by_page_kind
+from homesift.plans.merge import drop_repeats
+from homesift.sources.listing_store import LISTINGS
 from homesift.sources.snapshots import read_snapshots
 from homesift.sources.store import Store, Table
 from homesift.sources.tables import InputTables
-from tests.helpers import LARGE_SCALE_SETTINGS, column_of, session_settings
+from tests.helpers import LARGE_SCALE_SETTINGS, column_of, frame, session_settings
 
 
 @pytest.fixture
@@ -104,6 +106,23 @@ def test_a_merge_reads_only_the_keys_of_history_and_shuffles_the_batch_once(tabl
     assert n_shuffles_of("description", plan) == 1
 
 
+@pytest.mark.parametrize("limit, n_shuffled", [("1000", 6), ("-1", 9)])
+def test_dropping_repeats_shuffles_only_the_repeated_ads_if_they_are_few(
+    spark, tmp_path, monkeypatch, limit, n_shuffled
+):
+    ads = [{"code": "A"}, {"code": "B"}, {"code": "A"}, {"url": "A"}, {"url": "A"}, {}, {}, {}]
+    rows = [{**ad, "listing_id": number} for number, ad in enumerate(ads)]
+    store = Store(spark, str(tmp_path))
+    store.add(LISTINGS, frame(spark, LISTINGS.schema, [*reversed(rows), rows[-1]]))
+
+    sent, first = [], merging.first_per_key
+    monkeypatch.setattr(merging, "first_per_key", lambda *it: sent.append(it[0]) or first(*it))
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        drop_repeats(store)
+    assert column_of(store.read(LISTINGS), "listing_id") == [0, 1, 3, 5, 6, 7]
+    assert [shuffled.count() for shuffled in sent] == [n_shuffled]
+
+
 def test_reports_limit_each_group_before_the_shuffle_and_skip_the_texts(tables, plan_of):
     plan = plan_of(cheapest_offers(tables.listings()))
     assert "row_number(), 1, Partial" in plan
